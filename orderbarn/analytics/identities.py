@@ -1,8 +1,8 @@
 """Customer records that are one person, because a chain of shared e-mail addresses and phones connects them.
 
-Components are found by alternating the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014), which never add links and shorten any chain geometrically. The small-star step is widened to a whole
-partition, which finishes most components in the first pass.
+Components are found by repeating the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
+(2014), which never add links and shorten any chain geometrically. Before each pass, every partition contracts the
+links that it happens to hold, which settles most small components at once.
 """
 
 from collections.abc import Iterator
@@ -47,8 +47,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         unsettled = aggregate(roles, ["node"], "sum(is_child) > 0 AND count(*) > 1 AS is_unsettled").where("is_unsettled")
         if unsettled.isEmpty():
             return links
-        grandparents = aggregate(links, ["id AS node"], "min(parent) AS grandparent").withColumnRenamed("node", "parent")
-        links = join_summary(links, grandparents, ["parent"]).selectExpr("id", "coalesce(grandparent, parent) AS parent")
+        links = _shorten(links)
+
+
+def _shorten(links: DataFrame) -> DataFrame:
+    """Keep each id's smallest parent and hang its other parents on that one; then let every link skip a generation."""
+    smallest = aggregate(links, ["id"], "min(parent) AS smallest")
+    rehung = join_summary(links, smallest, ["id"], "inner").where("parent != smallest").select("parent", "smallest")
+    single = smallest.union(rehung).toDF("id", "parent")
+    skipping = join_summary(single, smallest.toDF("parent", "grandparent"), ["parent"])
+    return skipping.selectExpr("id", "coalesce(grandparent, parent) AS parent")
 
 
 def _link_to_local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -106,10 +106,18 @@ def product_order_ratio(orders: DataFrame, items: DataFrame) -> DataFrame:
     return join_summary(sold, shop_sizes, SHOP).selectExpr("* EXCEPT (shop_orders)", f"{percentage} AS percentage")
 
 
-def order_rows(named_orders: DataFrame, items: DataFrame, how: str = "left") -> DataFrame:
-    """One row per line of orders that already have their ``customer_name``, in no particular order."""
+def order_rows(named_orders: DataFrame, items: DataFrame, keep_lineless: DataFrame | None = None) -> DataFrame:
+    """One row per line of orders that already have their ``customer_name``, in no particular order.
+
+    Those of the orders ``keep_lineless`` that have no line get an empty one. An outer join would do the same, but
+    Spark could then not split an order with very many lines over several tasks.
+    """
     lines = items.selectExpr("order_id", "id AS line_id", "product_name", "quantity", "unit")
-    return named_orders.withColumnRenamed("id", "order_id").join(lines, "order_id", how)
+    if keep_lineless is not None:
+        with_lines = items.select("order_id").distinct()
+        lineless = keep_lineless.selectExpr("id AS order_id").join(with_lines, "order_id", "left_anti")
+        lines = lines.unionByName(lineless, allowMissingColumns=True)
+    return lines.join(named_orders.withColumnRenamed("id", "order_id"), "order_id")
 
 
 def _newest_first(rows: DataFrame) -> DataFrame:
@@ -119,7 +127,7 @@ def _newest_first(rows: DataFrame) -> DataFrame:
 
 def order_list(customers: DataFrame, orders: DataFrame, items: DataFrame, newest_first: bool = True) -> DataFrame:
     """Every order with its buyer, one row per line and one for an order without lines."""
-    rows = order_rows(with_customer_name(orders, customers), items)
+    rows = order_rows(with_customer_name(orders, customers), items, keep_lineless=orders)
     return _newest_first(rows) if newest_first else rows.selectExpr(*ORDER_LIST_COLUMNS)
 
 
@@ -152,10 +160,10 @@ def search_orders(customers: DataFrame, orders: DataFrame, items: DataFrame, sea
     if search.customer_email is not None:
         customers = customers.where(F.col("email") == search.customer_email)
         orders = orders.join(customers.selectExpr("id AS customer_id"), "customer_id", "left_semi")
-    named_orders = with_customer_name(orders, customers)
     if search.product_contains is None:
-        return _newest_first(order_rows(named_orders, items))
-    return _newest_first(order_rows(named_orders, items.where(F.col("product_name").contains(search.product_contains)), "inner"))
+        return order_list(customers, orders, items)
+    matching_lines = items.where(F.col("product_name").contains(search.product_contains))
+    return _newest_first(order_rows(with_customer_name(orders, customers), matching_lines))
 
 
 def latest_orders(customers: DataFrame, orders: DataFrame, items: DataFrame, page_size: int = 20) -> DataFrame:

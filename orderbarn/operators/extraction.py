@@ -156,17 +156,14 @@ def find_base_json(pages: DataFrame, responses: DataFrame) -> DataFrame:
 
 def _prefer_responses(searched: DataFrame, base_pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Replace what was found in a page by the last usable response that its job got for its order key."""
-    keys = f"array(struct(1, 'api_url', {_URL_KEY}), struct(2, 'api_link', {_LINK_KEY}))"
-    asked = (
-        base_pages.selectExpr("page_id", "job_id", f"inline({keys}) AS (rank, api_method, order_key)")
-        .where("job_id IS NOT NULL AND order_key IS NOT NULL")
-        .distinct()
-    )
+    lookup, has_lookup = ["job_id", "order_key"], "job_id IS NOT NULL AND order_key IS NOT NULL"
+    keys = f"stack(2, 1, 'api_url', {_URL_KEY}, 2, 'api_link', {_LINK_KEY}) AS (rank, api_method, order_key)"
+    asked = base_pages.selectExpr("page_id", "job_id", keys).where(has_lookup)
     # Only responses that some page asks for are parsed.
-    wanted = responses.join(asked.select("job_id", "order_key").distinct(), ["job_id", "order_key"], "left_semi")
+    wanted = join_summary(responses.where(has_lookup), asked.select(*lookup).distinct(), lookup, "left_semi")
     usable = compute_once(wanted, usable=json_values.is_usable_body("raw")).where("usable")
-    latest = aggregate(usable, ["job_id", "order_key"], "max(struct(captured_at, doc_id, raw)) AS response")
-    answered = join_summary(asked, latest, ["job_id", "order_key"], "inner")
+    latest = aggregate(usable, lookup, "max_by(struct(doc_id, raw), struct(captured_at, doc_id)) AS response")
+    answered = join_summary(asked, latest, lookup, "inner")
     best = aggregate(answered, ["page_id"], "min(struct(rank, api_method, response.doc_id, response.raw)) AS answer")
     return searched.join(best, "page_id", "left").selectExpr(
         "* EXCEPT (method, json_text, answer)",

@@ -47,8 +47,9 @@ def visible_orders(customers: DataFrame, orders: DataFrame, viewer: str | None,
 def strict_order_lists(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """What the order table shows each owner under the strict policy, for all owners in one pass."""
     own_customers = customers.selectExpr("id AS customer_id", "user_id", "name AS customer_name")
-    named_orders = orders.where("user_id IS NOT NULL").join(own_customers, ["customer_id", "user_id"], "left")
-    return order_rows(named_orders, items).selectExpr(*ORDER_LIST_COLUMNS)
+    owned = orders.where("user_id IS NOT NULL")
+    named_orders = owned.join(own_customers, ["customer_id", "user_id"], "left")
+    return order_rows(named_orders, items, keep_lineless=owned).selectExpr(*ORDER_LIST_COLUMNS)
 
 
 def visibility_by_user(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderbarn.functions.amounts import total
 from orderbarn.operators import dashboard, summary_updates, visibility
-from orderbarn.operators.frames import aggregate
+from orderbarn.operators.frames import aggregate, join_summary
 from orderbarn.operators.merge import fold_changes
 from orderbarn.operators.reconciliation import control_totals
 from orderbarn.operators.writes import screen_upserts
@@ -105,7 +105,7 @@ def summary_changes(
         former_orders = items.join(item_changes.select("id").distinct(), "id", "left_semi").selectExpr("order_id AS id")
         touched = scratch.stage(touched.union(former_orders).distinct())
     old_orders = orders.join(touched, "id", "left_semi")
-    old_items = items.join(touched.toDF("order_id"), "order_id", "left_semi")
+    old_items = join_summary(items, touched.toDF("order_id"), ["order_id"], "left_semi")
     new_orders = fold_changes(old_orders, order_changes, ORDERS)
     new_items = old_items if item_changes is None else fold_changes(old_items, item_changes, ORDER_ITEMS)
     deltas = summary_updates.customer_deltas(

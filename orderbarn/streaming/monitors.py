@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderbarn.functions.dates import utc_day
 from orderbarn.functions.urls import is_login_redirect
-from orderbarn.operators.frames import aggregate
+from orderbarn.operators.frames import aggregate, join_summary
 from orderbarn.operators.merge import as_changes
 from orderbarn.operators.requests import job_status
 from orderbarn.schemas import AUDIT_TIMES, COUNT, INSTANT, TEXT, Table, of_type
@@ -51,7 +51,10 @@ def track_job_status(
             JOB_REQUESTS: batch.where("feed IS NULL").selectExpr(*JOB_REQUESTS.columns),
             JOB_CAPTURES: batch.where("feed IS NOT NULL").selectExpr(*JOB_CAPTURES.columns),
         }
-        so_far = (store.read(log).join(jobs, "job_id", "left_semi").unionByName(rows).distinct() for log, rows in arrived.items())
+        so_far = (
+            join_summary(store.read(log), jobs, ["job_id"], "left_semi").unionByName(rows).distinct()
+            for log, rows in arrived.items()
+        )
         # A job's captures only grow, so their number orders the versions of its status.
         changes = as_changes(job_status(*so_far), JOB_STATUS, "requested_at", "captures", datetime.now(UTC))
         return [Write("amend", JOB_STATUS, scratch.stage(changes)), *(Write("append", log, rows) for log, rows in arrived.items())]

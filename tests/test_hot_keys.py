@@ -63,7 +63,9 @@ def test_runs_over_slices(busy_writes, slices):
 
 
 def test_identities_over_long_chains_and_one_address_for_a_third_of_all(export, chance, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # Partitions so small that Spark splits them, and the links of one id end up in several tasks.
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
     shuffled = [f"s{number}" for number in chance.sample(range(300), 300)]
     ascending = [f"a{number:03d}" for number in range(300)]
     records = [
