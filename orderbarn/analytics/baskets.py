@@ -18,7 +18,7 @@ _OWNER = ["user_id", "owner_orders"]
 def frequent_product_sets(
     orders: DataFrame, items: DataFrame, max_size: int = 4, min_orders: int = 3, min_percent: float = 1
 ) -> DataFrame:
-    """Per owner, every set of 2 to ``max_size`` products in at least ``min_orders`` and ``min_percent`` of their orders."""
+    """Each set of 2 to ``max_size`` products in at least ``min_orders``, and ``min_percent``, of an owner's orders."""
     is_frequent = f"order_count >= {int(min_orders)} AND order_count * 100 >= owner_orders * {float(min_percent)}"
     baskets = _baskets(orders, items, is_frequent)
     found = []
@@ -43,7 +43,9 @@ def _baskets(orders: DataFrame, items: DataFrame, is_frequent: str) -> DataFrame
     named = items.where(f"product_name != '{UNNAMED_PRODUCT}'").select("order_id", "product_name")
     contents = named.join(owned, "order_id").distinct()
     sizes = aggregate(owned, ["user_id"], "count(*) AS owner_orders")
-    products = join_summary(aggregate(contents, ["user_id", "product_name"], "count(*) AS order_count"), sizes, ["user_id"])
+    products = join_summary(
+        aggregate(contents, ["user_id", "product_name"], "count(*) AS order_count"), sizes, ["user_id"]
+    )
     kept = join_summary(contents, products.where(is_frequent), ["user_id", "product_name"], "inner")
     baskets = aggregate(kept, [*_OWNER, "order_id"], "sort_array(collect_list(product_name)) AS rest")
     return baskets.selectExpr(*_OWNER, "CAST(array() AS array<string>) AS prefix", "rest", "1L AS orders")

@@ -30,8 +30,12 @@ def predict_cancellations(orders: DataFrame, learn_before: date) -> DataFrame:
         f"status <=> '{CANCELLED}' AS cancelled",
         *(f"{value} AS {feature}" for feature, (value, _) in FEATURES.items()),
     )
-    values = described.where(f"order_date < {instant(learn_before)}").unpivot("cancelled", list(FEATURES), "feature", "value")
-    counts = stage(aggregate(values, ["feature", "value"], "count(*) AS orders", "count_if(cancelled) AS cancellations"))
+    values = described.where(f"order_date < {instant(learn_before)}").unpivot(
+        "cancelled", list(FEATURES), "feature", "value"
+    )
+    counts = stage(
+        aggregate(values, ["feature", "value"], "count(*) AS orders", "count_if(cancelled) AS cancellations")
+    )
     # Half an order of each kind keeps the rate off 0 and 1, whatever the history.
     smoothed = "(coalesce(sum(cancellations), 0) + 0.5D) / (coalesce(sum(orders), 0) + 1)"
     (overall,) = counts.where("feature = 'payment'").selectExpr(smoothed).first()
@@ -40,7 +44,9 @@ def predict_cancellations(orders: DataFrame, learn_before: date) -> DataFrame:
     scored = described.where(f"order_date >= {instant(learn_before)}")
     for feature, (_, prior) in FEATURES.items():
         own_odds = f"(cancellations + {prior * overall}D) / (orders - cancellations + {prior * (1 - overall)}D)"
-        effects = counts.where(f"feature = '{feature}'").selectExpr(f"value AS {feature}", f"{own_odds} / {odds}D AS {feature}_effect")
+        effects = counts.where(f"feature = '{feature}'").selectExpr(
+            f"value AS {feature}", f"{own_odds} / {odds}D AS {feature}_effect"
+        )
         scored = join_summary(scored, effects, [feature])
     shifted = " * ".join([f"{odds}D", *(f"coalesce({feature}_effect, 1)" for feature in FEATURES)])
     return scored.selectExpr("order_id", "cancelled", f"1 / (1 + 1 / ({shifted})) AS risk")

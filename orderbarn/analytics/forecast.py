@@ -63,4 +63,6 @@ def _orders_per_weight(training: DataFrame, days: int) -> DataFrame:
         for weekday in range(7)
     )
     rates = ", ".join(f"{level} * {factor} / sum({_weight(SHARE_HALF_LIFE)})" for factor in rhythm)
-    return aggregate(training, [], f"array({rates}) AS rates").selectExpr("posexplode(rates) AS (weekday, orders_per_weight)")
+    return aggregate(training, [], f"array({rates}) AS rates").selectExpr(
+        "posexplode(rates) AS (weekday, orders_per_weight)"
+    )

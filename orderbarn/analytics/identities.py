@@ -31,9 +31,8 @@ def _contact_links(customers: DataFrame) -> DataFrame:
     cleaned = customers.selectExpr(
         "id", "lower(trim(email)) AS email", f"regexp_replace({nfkc('phone')}, '[^0-9]', '') AS digits"
     )
-    contacts = cleaned.selectExpr(
-        "id", "explode(array(IF(email != '', 'mail:' || email, NULL), IF(digits RLIKE '[1-9]', 'tel:' || digits, NULL))) AS contact"
-    ).where("contact IS NOT NULL")
+    mail, phone = "IF(email != '', 'mail:' || email, NULL)", "IF(digits RLIKE '[1-9]', 'tel:' || digits, NULL)"
+    contacts = cleaned.selectExpr("id", f"explode(array({mail}, {phone})) AS contact").where("contact IS NOT NULL")
     shared = aggregate(contacts, ["contact"], "min(id) AS parent", "count(*) AS records").where("records > 1")
     return join_summary(contacts, shared, ["contact"], "inner").where("id != parent").select("id", "parent")
 
@@ -44,7 +43,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Rebalancing keeps a partition at the advisory size even if one id has a large share of the links.
         links = stage(links.hint("rebalance", "id").mapInArrow(_link_to_local_roots, _LINKS))
         roles = links.selectExpr("stack(2, id, 1, parent, 0) AS (node, is_child)")
-        unsettled = aggregate(roles, ["node"], "sum(is_child) > 0 AND count(*) > 1 AS is_unsettled").where("is_unsettled")
+        unsettled = aggregate(
+            roles, ["node"], "sum(is_child) > 0 AND count(*) > 1 AS is_unsettled"
+        ).where("is_unsettled")
         if unsettled.isEmpty():
             return links
         links = _shorten(links)

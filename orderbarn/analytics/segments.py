@@ -49,14 +49,18 @@ def _standardise(buyers: DataFrame) -> DataFrame:
     ).first()
     # Ten digits drop the noise that the order of adding leaves in the moments.
     scaled = (
-        f"({axis} - {moment[0]:.10e}) / {moment[1]:.10e}" if moment else "0D" for axis, moment in zip(_AXES.values(), moments)
+        f"({axis} - {moment[0]:.10e}) / {moment[1]:.10e}" if moment else "0D"
+        for axis, moment in zip(_AXES.values(), moments)
     )
     return buyers.selectExpr("*", *(f"{value} AS {name}" for name, value in zip(_AXES, scaled)))
 
 
 def _histogram(points: DataFrame) -> np.ndarray:
     """One row per occupied cell, in a fixed order: the number of its points, and their mean."""
-    cell = [f"least(greatest(rint({axis} * {_CELLS_PER_UNIT}), {-_CELL_LIMIT}), {_CELL_LIMIT}) AS cell_{axis}" for axis in _AXES]
+    cell = [
+        f"least(greatest(rint({axis} * {_CELLS_PER_UNIT}), {-_CELL_LIMIT}), {_CELL_LIMIT}) AS cell_{axis}"
+        for axis in _AXES
+    ]
     rows = aggregate(points, cell, "count(*)", *(f"avg({axis})" for axis in _AXES)).collect()
     return np.array([row[len(cell) :] for row in sorted(rows)]).round(10)
 
@@ -113,7 +117,9 @@ def _settle(points: DataFrame, centres: np.ndarray, segments: int) -> tuple[np.n
             # A segment is empty: start it again from the point that fits its own segment worst.
             centres = np.vstack([means, max(outliers).point])
             previous, previous_spend = centres, None
-        elif previous_spend and sum(group.moved for group in groups) <= _TOLERANCE * sum(group.buyers for group in groups):
+        elif previous_spend and sum(group.moved for group in groups) <= _TOLERANCE * sum(
+            group.buyers for group in groups
+        ):
             return previous, previous_spend
         else:
             previous, previous_spend = centres[[group.centre for group in groups]], [group.spend for group in groups]

@@ -22,11 +22,13 @@ from orderbarn.sources.files import stage
 
 
 def unreadable_pages(pages: DataFrame, profiles: Mapping[str, ListProfile] = PROFILES) -> DataFrame:
-    """The distinct list pages of supported platforms on which no row selector finds anything, with their ``elements``."""
+    """The distinct lists of supported platforms in which no row selector finds anything, with their ``elements``."""
     lists = pages.withColumn("platform", F.lower("platform")).where(
         f"platform IN ({literals(profiles)}) AND NOT {is_login_redirect('url')}"
     )
-    known = " ".join(f"WHEN {literal(platform)} THEN array({literals(profile.rows)})" for platform, profile in profiles.items())
+    known = " ".join(
+        f"WHEN {literal(platform)} THEN array({literals(profile.rows)})" for platform, profile in profiles.items()
+    )
     is_readable = f"exists(elements, element -> arrays_overlap(element.selectors, CASE platform {known} END))"
     outlined = compute_once(lists.withColumn("elements", outline(F.col("html"))), is_readable=is_readable)
     return outlined.where("NOT is_readable").drop("is_readable").distinct()
@@ -52,9 +54,12 @@ def learn_selectors(
         "count_if(is_right) / count(*) AS precision",
     )
     # A class survives the next inserted column, where a position does not.
-    best_first = "PARTITION BY platform, field ORDER BY matches DESC, precision DESC, startswith(selector, 'td:'), selector"
+    preference = "matches DESC, precision DESC, startswith(selector, 'td:'), selector"
+    best_first = f"PARTITION BY platform, field ORDER BY {preference}"
     good = scores.where(f"matches >= {int(min_matches)} AND precision >= {float(min_precision)}")
-    return good.selectExpr("platform", "field", f"row_number() OVER ({best_first}) AS rank", "selector", "matches", "precision").where(
+    return good.selectExpr(
+        "platform", "field", f"row_number() OVER ({best_first}) AS rank", "selector", "matches", "precision"
+    ).where(
         f"rank <= {int(per_field)}"
     )
 
@@ -65,7 +70,9 @@ def extend_profiles(learned: DataFrame, profiles: Mapping[str, ListProfile] = PR
     for platform, field, _, selector in sorted(learned.select("platform", "field", "rank", "selector").collect()):
         additions[platform][field].append(selector)
     return {
-        platform: replace(profile, **{field: (*new, *getattr(profile, field)) for field, new in additions[platform].items()})
+        platform: replace(
+            profile, **{field: (*new, *getattr(profile, field)) for field, new in additions[platform].items()}
+        )
         for platform, profile in profiles.items()
     }
 
@@ -95,17 +102,24 @@ def _labelled_rows(outlined: DataFrame, named_orders: DataFrame) -> DataFrame:
     label = f"struct(position, id, {_as_name('customer_name')} AS name, total_amount AS total) AS label"
     labels = aggregate(ids.selectExpr("page_id", label), ["page_id"], "sort_array(collect_list(label)) AS labels")
 
-    start, end = "coalesce(get(labels, n - 1).position, -1) + 1", "coalesce(get(labels, n + 1).position, size(elements))"
+    start = "coalesce(get(labels, n - 1).position, -1) + 1"
+    end = "coalesce(get(labels, n + 1).position, size(elements))"
     around = f"""filter(sequence({start}, label.position), outer ->
         outer < label.position AND outer + elements[outer].descendants BETWEEN label.position AND {end} - 1)"""
     fields_shown = " + ".join(
-        f"int(exists(row.inside, element -> coalesce({test}, false)))" for test in _shows("element.text", "label.").values()
+        f"int(exists(row.inside, element -> coalesce({test}, false)))"
+        for test in _shows("element.text", "label.").values()
     )
-    options = f"transform({around}, outer -> struct(outer AS position, elements[outer].selectors AS selectors, {descendants('outer')} AS inside))"
+    options = f"""transform({around}, outer ->
+        struct(outer AS position, elements[outer].selectors AS selectors, {descendants('outer')} AS inside))"""
     best = f"array_max(transform({options}, row -> struct({fields_shown} AS fields_shown, row AS row, label AS label)))"
     found = outlined.join(labels, "page_id").selectExpr("platform", f"inline(transform(labels, (label, n) -> {best}))")
     return found.where("fields_shown > 1").selectExpr(
-        "platform", "label.*", "row.selectors", "row.inside", "array_distinct(flatten(row.inside.selectors)) AS selectors_inside"
+        "platform",
+        "label.*",
+        "row.selectors",
+        "row.inside",
+        "array_distinct(flatten(row.inside.selectors)) AS selectors_inside",
     )
 
 

@@ -18,7 +18,7 @@ _NAMES_PER_SALT = 1000
 
 
 def similar_product_names(orders: DataFrame, items: DataFrame, threshold: Decimal = Decimal("0.7")) -> DataFrame:
-    """All pairs of one owner's product names whose character pairs have a Jaccard similarity of at least ``threshold``."""
+    """The pairs of an owner's product names whose character bigrams reach a Jaccard similarity of ``threshold``."""
     names = stage(_names(orders, items))
     pairs = _candidates(_rare_grams(names, threshold), threshold)
     for side in "ab":
@@ -47,7 +47,9 @@ def _names(orders: DataFrame, items: DataFrame) -> DataFrame:
 def _rare_grams(names: DataFrame, threshold: Decimal) -> DataFrame:
     """The prefix of each name: its rarest grams, each with the number of grams ``left`` from it on."""
     grams = names.selectExpr("name_id", "user_id", "size(grams) AS size", "explode(grams) AS gram")
-    counted = join_summary(grams, aggregate(grams, ["user_id", "gram"], "count(*) AS names"), ["user_id", "gram"], "inner")
+    counted = join_summary(
+        grams, aggregate(grams, ["user_id", "gram"], "count(*) AS names"), ["user_id", "gram"], "inner"
+    )
     ranked = counted.selectExpr("*", "row_number() OVER (PARTITION BY name_id ORDER BY names DESC, gram) AS left")
     return ranked.where(f"left >= {threshold} * size AND names > 1").selectExpr(
         "user_id", "gram", f"int(ceil(names / {_NAMES_PER_SALT})) AS salts", "struct(size, name_id, left) AS name"

@@ -22,6 +22,18 @@ from orderbarn.vocabulary import PLATFORMS
 Command = Callable[[SparkSession, Namespace], object]
 
 _STORED = {table.name: table for table in schemas.STORED_TABLES}
+# The tables to which every batch of a stream adds a folder, and which later batches read.
+_GROWING_TABLES = (
+    *schemas.STORED_TABLES,
+    loading.RESPONSES.refused,
+    loading.PAGE_DOCUMENTS.refused,
+    loading.PAGE_DOCUMENTS.landed_ids,
+    loading.QUARANTINED_PAGES,
+    listing.LIST_ORDERS,
+    monitors.JOB_REQUESTS,
+    monitors.JOB_CAPTURES,
+    monitors.JOB_STATUS,
+)
 QUERIES = {
     name: function
     for module in (analytics, dashboard, documents, governance, lists, pages, store, streams)
@@ -85,6 +97,11 @@ def _run_time(args: Namespace) -> datetime:
     return args.run_time or datetime.now(UTC)
 
 
+def _edit(job: Callable[..., bool], spark: SparkSession, args: Namespace) -> bool:
+    table = _STORED[args.table]
+    return job(_batch(spark, args, schemas.WRITE_FEEDS[table]), table, Store(spark, args.store), _run_time(args))
+
+
 @_command("store import-from output")
 def set_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the stored tables that are absent."""
@@ -131,22 +148,19 @@ def migrate_scraped(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("table input store run-time")
 def upsert(spark: SparkSession, args: Namespace) -> bool:
     """Apply the upserts of a batch of writes."""
-    table = _STORED[args.table]
-    batch = _batch(spark, args, schemas.WRITE_FEEDS[table])
-    return editing.apply_upserts(batch, table, Store(spark, args.store), _run_time(args))
+    return _edit(editing.apply_upserts, spark, args)
 
 
-@_command("input store")
-def delete_orders(spark: SparkSession, args: Namespace) -> bool:
-    """Apply the deletes of a batch of order writes; the orders' lines go with them."""
-    return editing.delete_orders(_batch(spark, args, schemas.ORDER_WRITES), Store(spark, args.store))
+@_command("table input store run-time")
+def delete(spark: SparkSession, args: Namespace) -> bool:
+    """Apply the deletes of a batch of writes, whoever sent them."""
+    return _edit(editing.apply_deletes, spark, args)
 
 
-@_command("input store run-time")
-def delete_customers(spark: SparkSession, args: Namespace) -> bool:
-    """Apply the deletes of a batch of customer writes; the customers' orders stay."""
-    batch = _batch(spark, args, schemas.CUSTOMER_WRITES)
-    return editing.delete_customers(batch, Store(spark, args.store), _run_time(args))
+@_command("table input store run-time")
+def apply_permitted(spark: SparkSession, args: Namespace) -> bool:
+    """Apply those updates and deletes of a batch that the row policies allow."""
+    return _edit(editing.apply_permitted_changes, spark, args)
 
 
 @_command("store run-time output")
@@ -175,9 +189,9 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("store")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge pending changes into the stored tables, and print the folders that are no longer used."""
+    """Rewrite the tables that many batches have added to, and print the folders that are no longer used."""
     opened = Store(spark, args.store)
-    opened.compact(*schemas.STORED_TABLES)
+    opened.compact(*_GROWING_TABLES)
     print(*opened.superseded_folders(), sep="\n")
 
 

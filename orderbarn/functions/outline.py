@@ -5,8 +5,7 @@ step runs in Python on Arrow batches. Choosing rows and fields is left to Spark.
 """
 
 import re
-from collections.abc import Collection, Iterator
-from functools import cached_property
+from collections.abc import Collection, Iterable
 from html import unescape
 
 import pyarrow as pa
@@ -16,9 +15,11 @@ from pyspark.sql import functions as F
 from orderbarn.functions.markup import COMMENT, NAME_END, RAW_TEXT_ELEMENTS, TAG_REST, raw_text
 from orderbarn.functions.text import WHITE_SPACE
 
+# The text up to the next piece of markup, and that piece: a raw-text element, a tag or a comment.
 _TOKEN = re.compile(
-    rf"([^<]++)|<({'|'.join(RAW_TEXT_ELEMENTS)}){NAME_END}({TAG_REST})>{raw_text(r'\2')}"
-    rf"|<(/?)([a-z][^\s/>]*+)({TAG_REST})(>?)|{COMMENT}|(<)",
+    r"((?:[^<]++|<(?![a-z/!?]))*+)"
+    rf"(?:<({'|'.join(RAW_TEXT_ELEMENTS)}){NAME_END}({TAG_REST})>{raw_text(r'\2')}"
+    rf"|<(/?)([a-z][^\s/>]*+)({TAG_REST})(>?)|{COMMENT})?",
     re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
@@ -50,45 +51,48 @@ _ENDS_PREVIOUS = {
     "body": (("head",), _SCOPES),
     "table": (("table",), _SCOPES),
 }
+# Browsers stop nesting at this depth too; deeper elements become siblings.
+_MAX_DEPTH = 512
 
 _ELEMENT = pa.struct(
-    [("selectors", pa.list_(pa.string())), ("descendants", pa.int32()), ("text", pa.string()), ("order_id", pa.string())]
+    {"selectors": pa.list_(pa.string()), "descendants": pa.int32(), "text": pa.string(), "order_id": pa.string()}
 )
 _ELEMENTS = "array<struct<selectors: array<string>, descendants: int, text: string, order_id: string>>"
 
 
 class _StartTag:
-    """A start tag. Pages repeat the same few, so equal ones are shared and their attributes read once."""
+    """A start tag with the class and attribute selectors that it matches."""
 
     def __init__(self, name: str, rest: str):
-        self.name, self.rest = name.lower(), rest
+        attributes = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(rest))}
+        classes = filter(None, _SPACES.split(unescape(attributes.pop("class", ""))))
+        self.name = name.lower()
+        self.selectors = [f".{key}" for key in classes] + [f"[{key}]" for key in attributes]
+        self.order_id = unescape(attributes["data-order-id"]) if "data-order-id" in attributes else None
 
-    @cached_property
-    def attributes(self) -> dict[str, str]:
-        return {name.lower(): unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(self.rest))}
 
-    @cached_property
-    def selectors(self) -> list[str]:
-        classes = filter(None, _SPACES.split(self.attributes.get("class", "")))
-        return [f".{name}" for name in classes] + [f"[{name}]" for name in self.attributes if name != "class"]
+class _StartTags(dict):
+    """Start tags by name and attribute text. Pages repeat the same few, so each is read once."""
+
+    def __missing__(self, source: tuple[str, str]) -> _StartTag:
+        return self.setdefault(source, _StartTag(*source))
 
 
 class _Tree:
     """A page's tree. A node is a text or a pair of a start tag and the list of its child nodes."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, tags: _StartTags):
         self.top: list = []
         self.open = [("html", self.top)]
-        tags: dict[tuple[str, str], _StartTag] = {}
-        for text, raw_name, raw_rest, slash, name, rest, complete, bracket in _TOKEN.findall(html):
-            if text or bracket:
-                self._add(unescape(text or bracket), may_stay_in_table=text.isspace())
-            elif raw_name:
-                self._add((_StartTag(raw_name, raw_rest), []), may_stay_in_table=True)
-            elif slash:
+        for text, raw_name, raw_rest, slash, name, rest, complete in _TOKEN.findall(html):
+            if text:
+                self._add(unescape(text), may_stay_in_table=text.isspace())
+            if slash:
                 self._end(name.lower())
             elif complete:
-                self._start(tags.get((name, rest)) or tags.setdefault((name, rest), _StartTag(name, rest)))
+                self._start(tags[name, rest])
+            elif raw_name:
+                self._add((tags[raw_name, raw_rest], []), may_stay_in_table=True)
 
     def _find(self, names: Collection[str], limits: Collection[str]) -> int:
         """The depth of the innermost open element of these names, or 0 if one of ``limits`` comes first."""
@@ -106,7 +110,9 @@ class _Tree:
 
     def _add(self, node: object, may_stay_in_table: bool) -> None:
         name, children = self.open[-1]
-        if name in _TABLE_FRAME and not may_stay_in_table:
+        if len(self.open) > _MAX_DEPTH and not isinstance(node, str):
+            self.open[_MAX_DEPTH - 1][1].append(node)
+        elif name in _TABLE_FRAME and not may_stay_in_table:
             # Browsers move whatever stands between the cells of a table in front of the table.
             self.open[self._find(("table",), ()) - 1][1].insert(-1, node)
         else:
@@ -126,8 +132,8 @@ class _Tree:
         if name in _BLOCKS:
             self._close(("p",), _STRUCTURAL)
         children: list = []
-        hidden = name == "template" or (name == "input" and tag.attributes.get("type", "").lower() == "hidden")
-        self._add((tag, [] if hidden else children), may_stay_in_table=hidden or bool(parents))
+        is_inert = name == "template"
+        self._add((tag, [] if is_inert else children), may_stay_in_table=is_inert or bool(parents))
         if name not in _VOID:
             self.open.append((name, children))
 
@@ -139,49 +145,44 @@ class _Tree:
         elif name == "table" or name in _TABLE_PARENTS:
             self._close((name,), _TABLE_SCOPES)
         elif name in _BLOCKS:
-            self._close(_HEADINGS if name in _HEADINGS else (name,), _SCOPES | {"ol", "ul"} if name == "li" else _SCOPES)
+            self._close(
+                _HEADINGS if name in _HEADINGS else (name,), _SCOPES | {"ol", "ul"} if name == "li" else _SCOPES
+            )
         else:
             self._close((name,), () if name == "template" else _STRUCTURAL)
 
 
-def _with_selectors(nodes: list) -> Iterator[tuple[object, list[str]]]:
-    """Pair sibling nodes with the selectors that they match; table cells are also known by their position."""
-    last = next((node for node in reversed(nodes) if not isinstance(node, str)), None)
+def _flatten(nodes: list, wanted: frozenset[str] | None, elements: list, texts: list[str]) -> list:
+    """Add the wanted elements in and below ``nodes`` to ``elements``, and all of their text to ``texts``."""
     position = 0
     for node in nodes:
         if isinstance(node, str):
-            yield node, []
+            texts.append(node)
             continue
+        tag, children = node
         position += 1
-        selectors = node[0].selectors
-        if node[0].name == "td":
-            ends = ["td:first-child"] * (position == 1) + ["td:last-child"] * (node is last)
+        selectors = tag.selectors
+        if tag.name == "td":
+            is_last = node is next(sibling for sibling in reversed(nodes) if not isinstance(sibling, str))
+            ends = ["td:first-child"] * (position == 1) + ["td:last-child"] * is_last
             selectors = [*selectors, f"td:nth-child({position})", *ends]
-        yield node, selectors
-
-
-def page_elements(html: str | None, wanted: frozenset[str] | None = None) -> list[tuple]:
-    """One page's entry of ``outline``."""
-    elements: list = []
-    texts: list[str] = []
-    walk = [(_with_selectors(_Tree(html or "").top), None)]
-    while walk:
-        for node, selectors in walk[-1][0]:
-            if isinstance(node, str):
-                texts.append(node)
-                continue
-            listed = bool(selectors) and (wanted is None or not wanted.isdisjoint(selectors))
-            walk.append((_with_selectors(node[1]), (len(elements), len(texts), node[0], selectors) if listed else None))
-            elements += [None] * listed
-            break
+        if selectors and (wanted is None or not wanted.isdisjoint(selectors)):
+            index, first_text = len(elements), len(texts)
+            elements.append(None)
+            _flatten(children, wanted, elements, texts)
+            text = _SPACES.sub(" ", "".join(texts[first_text:])).strip(WHITE_SPACE)
+            elements[index] = (selectors, len(elements) - index - 1, text, tag.order_id)
         else:
-            if started := walk.pop()[1]:
-                index, first_text, tag, selectors = started
-                text = _SPACES.sub(" ", "".join(texts[first_text:])).strip(WHITE_SPACE)
-                elements[index] = (selectors, len(elements) - index - 1, text, tag.attributes.get("data-order-id"))
+            _flatten(children, wanted, elements, texts)
     return elements
 
 
+def page_elements(pages: Iterable[str | None], wanted: frozenset[str] | None = None) -> list[list[tuple]]:
+    """The values of ``outline`` for a batch of pages."""
+    tags = _StartTags()
+    return [_flatten(_Tree(html or "", tags).top, wanted, [], []) for html in pages]
+
+
 def outline(html: Column, wanted: Collection[str] | None = None) -> Column:
     """A page's elements in document order: those that match one of the ``wanted`` selectors, or any selector.
 
@@ -193,6 +194,6 @@ def outline(html: Column, wanted: Collection[str] | None = None) -> Column:
 
     @F.arrow_udf(_ELEMENTS)
     def page_outline(pages: pa.Array) -> pa.Array:
-        return pa.array([page_elements(page, wanted) for page in pages.to_pylist()], pa.list_(_ELEMENT))
+        return pa.array(page_elements(pages.to_pylist(), wanted), pa.list_(_ELEMENT))
 
     return page_outline(html)

@@ -60,11 +60,15 @@ def findings_by_table(violations: DataFrame, insert_verdicts: DataFrame) -> Data
     tables = ", ".join(f"('{table.name}')" for table in _MUST_EXIST)
     findings = union_feeds(
         violations,
-        insert_verdicts.where("verdict != 'accepted'").selectExpr("table_name", "'refused_write' AS rule", "1L AS row_count"),
+        insert_verdicts.where("verdict != 'accepted'").selectExpr(
+            "table_name", "'refused_write' AS rule", "1L AS row_count"
+        ),
         violations.sparkSession.sql(f"VALUES {tables} AS tables(table_name)"),
     )
     by_rule = (f"sum(IF(rule = '{rule}', row_count, 0)) AS {column}" for rule, column in _FINDINGS.items())
-    return aggregate(findings, ["table_name"], *by_rule, "coalesce(sum(row_count), 0) AS findings").orderBy("table_name")
+    return aggregate(
+        findings, ["table_name"], *by_rule, "coalesce(sum(row_count), 0) AS findings"
+    ).orderBy("table_name")
 
 
 def column_profile(stored: Mapping[Table, DataFrame]) -> DataFrame:
@@ -77,7 +81,9 @@ def column_profile(stored: Mapping[Table, DataFrame]) -> DataFrame:
         )
         cells.append(rows.selectExpr(f"{len(columns)} AS first", f"posexplode(array({values})) AS (offset, value)"))
         for position, (name, kind) in enumerate(rows.dtypes, start=1):
-            columns.append(f"({len(columns)}, '{table.name}', '{name}', {position}, '{kind}', {name not in table.required})")
+            columns.append(
+                f"({len(columns)}, '{table.name}', '{name}', {position}, '{kind}', {name not in table.required})"
+            )
     per_value = aggregate(union_feeds(*cells), ["first + offset AS column_no", "value"], "count(*) AS copies")
     per_column = aggregate(
         per_value,
@@ -100,7 +106,8 @@ def check_required_fields(stored: Mapping[Table, DataFrame]) -> DataFrame:
         blanks = {None: "bigint(NULL)", "string": f"count_if({column} = '')"}.get(kind, "0L")
         complete = f"IF({nulls} = 0, '✓', '✗')" if column in table.required else "'N/A'"
         return f"""named_struct('table_name', '{table.name}', 'column_name', '{column}',
-            'present', '{'✓' if kind else '✗'}', 'complete', {complete}, 'null_rows', {nulls}, 'blank_rows', {blanks})"""
+            'present', '{'✓' if kind else '✗'}', 'complete', {complete},
+            'null_rows', {nulls}, 'blank_rows', {blanks})"""
 
     reports = []
     for table, rows in stored.items():

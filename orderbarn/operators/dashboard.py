@@ -148,7 +148,11 @@ class OrderFilter:
 
 def search_orders(customers: DataFrame, orders: DataFrame, items: DataFrame, search: OrderFilter) -> DataFrame:
     """The rows of ``order_list`` that pass the search. Each filter is applied to its own table, at the scan."""
-    for column, wanted in {"user_id": search.user_id, "customer_id": search.customer_id, "job_id": search.job_id}.items():
+    for column, wanted in {
+        "user_id": search.user_id,
+        "customer_id": search.customer_id,
+        "job_id": search.job_id,
+    }.items():
         if wanted is not None:
             orders = orders.where(F.col(column) == wanted)
     for column, choices in {"platform": search.platforms, "status": search.statuses}.items():
@@ -172,7 +176,15 @@ def latest_orders(customers: DataFrame, orders: DataFrame, items: DataFrame, pag
     # Spark keeps only each task's best rows per owner before it shuffles, so a large owner stays small.
     page = orders.withColumn("position", F.row_number().over(newest_first)).where(F.col("position") <= page_size)
     return with_line_figures(with_customer_name(page, customers), items).selectExpr(
-        "user_id", "position", "id AS order_id", "order_date", "platform", "status", "total_amount", "customer_name", "line_count"
+        "user_id",
+        "position",
+        "id AS order_id",
+        "order_date",
+        "platform",
+        "status",
+        "total_amount",
+        "customer_name",
+        "line_count",
     )
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from orderbarn.functions import json_values
-from orderbarn.functions.text import literals
+from orderbarn.functions.text import first_group, literals
 from orderbarn.operators.documents import accepted, item_changes, with_header
 from orderbarn.operators.frames import aggregate, join_summary
 from orderbarn.operators.merge import merge_changes
@@ -22,7 +22,12 @@ def field_census(documents: DataFrame) -> DataFrame:
     headers = (
         with_header(documents, "map<string, variant>")
         .where("_header IS NOT NULL")
-        .selectExpr("doc_id", "platform", "captured_at", f"map_entries(transform_values(_header, (key, value) -> {state})) AS fields")
+        .selectExpr(
+            "doc_id",
+            "platform",
+            "captured_at",
+            f"map_entries(transform_values(_header, (key, value) -> {state})) AS fields",
+        )
         .distinct()
     )
     # An extra entry without a key stands for the document itself, so one pass also counts each platform's documents.
@@ -39,7 +44,13 @@ def field_census(documents: DataFrame) -> DataFrame:
     )
     platform_sizes = counts.where("field_name IS NULL").selectExpr("platform", "present_docs AS documents")
     return join_summary(counts.where("field_name IS NOT NULL"), platform_sizes, ["platform"]).selectExpr(
-        "platform", "field_name", "present_docs", "documents - present_docs AS absent_docs", "null_docs", "empty_docs", "first_seen"
+        "platform",
+        "field_name",
+        "present_docs",
+        "documents - present_docs AS absent_docs",
+        "null_docs",
+        "empty_docs",
+        "first_seen",
     )
 
 
@@ -79,17 +90,11 @@ def id_collisions(parsed: DataFrame, orders: DataFrame) -> DataFrame:
             "order_id", "user_id", "platform", "IF(user_id != '', struct(captured_at, doc_id, user_id), NULL) AS sent"
         ),
     )
-    distinct_claims = aggregate(
-        claims,
-        ["order_id", "nullif(user_id, '') AS owner", "lower(platform) AS platform"],
-        "max(stored_user_id) AS stored_user_id",
-        "max(sent) AS sent",
-    )
     per_order = aggregate(
-        distinct_claims,
+        claims,
         ["order_id"],
-        "count(DISTINCT owner) AS owner_count",
-        "count(DISTINCT platform) AS platform_count",
+        "count(DISTINCT nullif(user_id, '')) AS owner_count",
+        "count(DISTINCT lower(platform)) AS platform_count",
         "max(stored_user_id) AS stored_user_id",
         "coalesce(max(sent).user_id, max(stored_user_id)) AS final_user_id",
     )
@@ -97,18 +102,17 @@ def id_collisions(parsed: DataFrame, orders: DataFrame) -> DataFrame:
     return contested.selectExpr("*", "coalesce(stored_user_id != final_user_id, false) AS taken_over")
 
 
-def stale_items(parsed: DataFrame, stored_items: DataFrame, run_time: datetime) -> DataFrame:
-    """The lines that loading the documents leaves behind, because the order's current version has fewer.
+def stale_items(parsed: DataFrame, items: DataFrame) -> DataFrame:
+    """The lines that are none of those which the last accepted document of their order has."""
+    line_count = "max_by(size(lines), struct(captured_at, doc_id)) AS current_lines"
+    current = aggregate(accepted(parsed), ["order_id"], line_count)
+    digits = first_group("substring(id, length(order_id) + 1)", r"\A-([1-9][0-9]*)\z")
+    is_current = f"startswith(id, order_id) AND try_cast({digits} AS int) <= current_lines"
+    stale = join_summary(items, current, ["order_id"], "inner").where(f"({is_current}) IS NOT TRUE")
+    return stale.selectExpr("id", "order_id", "product_name", "quantity", "subtotal", "current_lines")
+
 
-    ``stored_items`` is the line table with its history columns, before or after that load.
-    """
+def stale_items_after_load(parsed: DataFrame, stored_items: DataFrame, run_time: datetime) -> DataFrame:
+    """The lines that loading the documents would leave stale. ``stored_items`` has its history columns."""
     versions = stage(accepted(parsed).select("doc_id", "captured_at", "order_id", "verdict", "lines"))
-    current = aggregate(versions, ["order_id"], "max_by(size(lines), struct(captured_at, doc_id)) AS current_lines")
-    loaded = merge_changes(stored_items, item_changes(versions, run_time), ORDER_ITEMS)
-    suffix = "substring(id, length(order_id) + 1)"
-    line_no = f"IF(startswith(id, order_id) AND {suffix} RLIKE '\\\\A-[1-9][0-9]*\\\\z', -try_cast({suffix} AS bigint), NULL)"
-    return (
-        join_summary(loaded, current, ["order_id"], "inner")
-        .where(f"coalesce({line_no} > current_lines, true)")
-        .select("id", "order_id", "product_name", "quantity", "subtotal", "current_lines")
-    )
+    return stale_items(versions, merge_changes(stored_items, item_changes(versions, run_time), ORDER_ITEMS))

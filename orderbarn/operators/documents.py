@@ -66,6 +66,12 @@ def read_bodies(documents: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def usable_documents(documents: DataFrame) -> DataFrame:
+    """The responses whose body is strict JSON that holds something."""
+    allow_repeated_json_keys(documents.sparkSession)
+    return compute_once(documents, usable=json_values.is_usable_body("raw")).where("usable").drop("usable")
+
+
 def with_header(documents: DataFrame, kind: str) -> DataFrame:
     """Add the parsed body as ``_json`` and its header, cast to ``kind``, as ``_header``.
 

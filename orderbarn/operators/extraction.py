@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderbarn.functions import json_values, markup, urls
+from orderbarn.functions.arrays import first_passing, first_where
 from orderbarn.functions.dates import utc_week
 from orderbarn.functions.text import first_group, literal
-from orderbarn.operators.documents import SAVED_COUNTS
+from orderbarn.operators.documents import SAVED_COUNTS, usable_documents
 from orderbarn.operators.frames import aggregate, compute_once, join_summary
 from orderbarn.schemas import ENVELOPE
 from orderbarn.session import allow_repeated_json_keys
@@ -46,12 +47,14 @@ _SCRIPTS = f"""transform({markup.elements('html', 'script')}, tag -> named_struc
     'type', {markup.attribute('tag', 'type')},
     'data_json', {markup.attribute('tag', 'data-json')},
     'body', {markup.body('tag')}))"""
-_NEXT_DATA = f"get(filter(scripts, script -> script.id = '{NEXT_DATA_ID}'), 0).body"
+_NEXT_DATA = first_where("scripts", "script", f"script.id = '{NEXT_DATA_ID}'", "script.body")
+_DATA_JSON = first_where(
+    "scripts", "script", "script.data_json || script.body != ''", "IF(script.body = '', script.data_json, script.body)"
+)
+_HREFS = f"transform({markup.elements('html', 'a')}, tag -> {markup.attribute('tag', 'href')})"
+_FIRST_LINKED_ORDER = first_where(_HREFS, "href", f"contains(href, '{urls.ORDER_PATH}')", urls.order_key("href"))
+_LINK_KEY = f"IF({urls.is_order_index('url')}, {_FIRST_LINKED_ORDER}, NULL)"
 _URL_KEY = f"coalesce({urls.order_key('target_url')}, {urls.order_key('url')})"
-_ORDER_LINKS = f"""filter(
-    transform({markup.elements('html', 'a')}, tag -> {markup.attribute('tag', 'href')}),
-    href -> contains(href, '{urls.ORDER_PATH}'))"""
-_LINK_KEY = f"IF({urls.is_order_index('url')}, get(transform({_ORDER_LINKS}, href -> {urls.order_key('href')}), 0), NULL)"
 
 
 def _in_code(pattern: str) -> str:
@@ -73,14 +76,13 @@ def _match(method: str, pattern: str) -> str:
     return f"get(transform({matches}, found -> {_candidate(method, 'found')}), 0)"
 
 
-_DATA_JSON = """get(filter(
-    transform(filter(scripts, script -> script.data_json IS NOT NULL), script -> IF(script.body = '', script.data_json, script.body)),
-    value -> value != ''), 0)"""
 _DECLARED = f"array({_candidate('next_data', _NEXT_DATA)}, {_candidate('data_json', _DATA_JSON)})"
 _GENERIC_CANDIDATES = f"""concat(
     {_DECLARED},
-    transform(scripts, script -> coalesce({_match('initial_state', INITIAL_STATE)}, {_match('order_data', ORDER_DATA)})),
-    transform(filter(scripts, script -> script.type = '{JSON_LD_TYPE}'), script -> {_candidate('json_ld', 'script.body')}))"""
+    transform(scripts, script -> coalesce(
+        {_match('initial_state', INITIAL_STATE)},
+        {_match('order_data', ORDER_DATA)})),
+    transform(scripts, script -> IF(script.type = '{JSON_LD_TYPE}', {_candidate('json_ld', 'script.body')}, NULL)))"""
 _BASE_CANDIDATES = f"""concat(
     {_DECLARED},
     transform(scripts, script -> coalesce(
@@ -90,8 +92,7 @@ _BASE_CANDIDATES = f"""concat(
 
 def _first_json(candidates: str, kind: str) -> str:
     """The first candidate whose ``json_text`` is strict JSON; later ones are not parsed."""
-    valid = json_values.is_json("candidate.json_text")
-    return f"aggregate({candidates}, CAST(NULL AS {kind}), (best, candidate) -> coalesce(best, IF({valid}, candidate, NULL)))"
+    return first_passing(candidates, "candidate", json_values.is_json("candidate.json_text"), kind)
 
 
 def _with_scripts(pages: DataFrame) -> DataFrame:
@@ -137,7 +138,10 @@ def classify_urls(pages: DataFrame) -> DataFrame:
 def order_keys(pages: DataFrame, api_prefix: str) -> DataFrame:
     """The order key in a page's address or, on an index page, in its first order link; and the address to fetch."""
     keys = pages.selectExpr(
-        "page_id", f"{_URL_KEY} AS url_key", f"{urls.numeric_order_key('url')} AS numeric_key", f"{_LINK_KEY} AS link_key"
+        "page_id",
+        f"{_URL_KEY} AS url_key",
+        f"{urls.numeric_order_key('url')} AS numeric_key",
+        f"{_LINK_KEY} AS link_key",
     )
     return keys.distinct().withColumn("api_url", F.concat(F.lit(api_prefix), F.coalesce("url_key", "link_key")))
 
@@ -161,8 +165,8 @@ def _prefer_responses(searched: DataFrame, base_pages: DataFrame, responses: Dat
     asked = base_pages.selectExpr("page_id", "job_id", keys).where(has_lookup)
     # Only responses that some page asks for are parsed.
     wanted = join_summary(responses.where(has_lookup), asked.select(*lookup).distinct(), lookup, "left_semi")
-    usable = compute_once(wanted, usable=json_values.is_usable_body("raw")).where("usable")
-    latest = aggregate(usable, lookup, "max_by(struct(doc_id, raw), struct(captured_at, doc_id)) AS response")
+    last_response = "max_by(struct(doc_id, raw), struct(captured_at, doc_id)) AS response"
+    latest = aggregate(usable_documents(wanted), lookup, last_response)
     answered = join_summary(asked, latest, lookup, "inner")
     best = aggregate(answered, ["page_id"], "min(struct(rank, api_method, response.doc_id, response.raw)) AS answer")
     return searched.join(best, "page_id", "left").selectExpr(
@@ -179,7 +183,7 @@ def page_documents(pages: DataFrame, responses: DataFrame) -> DataFrame:
     ``doc_id`` is the page's id and ``raw`` its document. Without one, ``failure`` says why: 'bad_request' if no
     target was given, else 'no_html', 'login', 'no_script' or 'no_json'. Only those pages keep their ``html``.
     """
-    candidates = f"CASE WHEN NOT {_IS_REQUESTED} THEN NULL WHEN {_IS_BASE} THEN {_BASE_CANDIDATES} ELSE {_GENERIC_CANDIDATES} END"
+    candidates = f"IF({_IS_REQUESTED}, IF({_IS_BASE}, {_BASE_CANDIDATES}, {_GENERIC_CANDIDATES}), NULL)"
     failure = f"""CASE
         WHEN NOT {_IS_REQUESTED} THEN 'bad_request'
         WHEN coalesce(html, '') = '' THEN 'no_html'
@@ -188,7 +192,13 @@ def page_documents(pages: DataFrame, responses: DataFrame) -> DataFrame:
         ELSE 'no_json'
     END"""
     searched = _search(pages, candidates).selectExpr(
-        "page_id", "url", *ENVELOPE, "method", "json_text", f"{failure} AS failure", "IF(method = 'none', html, NULL) AS html"
+        "page_id",
+        "url",
+        *ENVELOPE,
+        "method",
+        "json_text",
+        f"{failure} AS failure",
+        "IF(method = 'none', html, NULL) AS html",
     )
     found = _prefer_responses(searched.distinct(), pages.where(f"{_IS_BASE} AND {_IS_REQUESTED}"), responses)
     return found.selectExpr(
@@ -237,13 +247,17 @@ def coverage(parsed: DataFrame) -> DataFrame:
         "count(*) AS pages",
         "count_if(verdict = 'accepted') AS orders_saved",
     )
-    return by_method.withColumn("share", F.col("pages") / F.sum("pages").over(Window.partitionBy("platform", "week_start")))
+    return by_method.withColumn(
+        "share", F.col("pages") / F.sum("pages").over(Window.partitionBy("platform", "week_start"))
+    )
 
 
 def unwrap_page_props(pages: DataFrame) -> DataFrame:
     """The framework data of each page that has some, reduced to ``props.pageProps`` where that holds the order."""
     bodies = _with_scripts(pages).selectExpr("page_id", f"{_NEXT_DATA} AS body")
-    objects = compute_once(bodies, data=json_values.parse("body")).where(f"{json_values.get('data', '', 'struct<>')} IS NOT NULL")
+    objects = compute_once(bodies, data=json_values.parse("body")).where(
+        f"{json_values.get('data', '', 'struct<>')} IS NOT NULL"
+    )
     holds_order = " OR ".join(json_values.has_key("data", ".props.pageProps", key) for key in ("order", "order_header"))
     content = f"IF(unwrapped, {json_values.get('data', '.props.pageProps')}, {json_values.get('data')})"
     chosen = objects.selectExpr("*", f"{holds_order} AS unwrapped").selectExpr("*", f"{content} AS content")
@@ -282,6 +296,23 @@ def recover_headers(pages: DataFrame) -> DataFrame:
     return _first_per_page(hits, "json_text")
 
 
+def rescued_documents(pages: DataFrame) -> DataFrame:
+    """A document feed from the two searches that the regular run leaves out, with the ``method`` that served.
+
+    'page_props' is the order inside the framework's wrapper; 'recovered_header' is a header in script code.
+    """
+    unwrapped = unwrap_page_props(pages).where("unwrapped").selectExpr(
+        "page_id",
+        "1 AS rank",
+        "'page_props' AS method",
+        "coalesce(get_json_object(document, '$.order'), document) AS raw",
+    )
+    recovered = recover_headers(pages).selectExpr("page_id", "2", "'recovered_header'", "json_text")
+    best = aggregate(unwrapped.union(recovered), ["page_id"], "min_by(struct(method, raw), rank) AS best")
+    envelopes = pages.select("page_id", *ENVELOPE).distinct()
+    return best.join(envelopes, "page_id").selectExpr("page_id AS doc_id", *ENVELOPE, "best.*")
+
+
 def _scripts_naming_a_header(pages: DataFrame) -> DataFrame:
     return _script_rows(pages.where("contains(html, 'order_header')")).where("contains(body, 'order_header')")
 

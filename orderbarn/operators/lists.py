@@ -1,7 +1,7 @@
 """Order lists: reading id, buyer and total from the rows of a captured list page.
 
 Every platform has several layouts, so a profile names selectors to try in order. Pages are outlined and
-searched where they are read, without a shuffle.
+searched where they are read; only the rows found are shuffled, to drop pages that were delivered twice.
 """
 
 from collections.abc import Mapping
@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderbarn.functions.arrays import first_passing, first_where
 from orderbarn.functions.outline import outline
 from orderbarn.functions.text import literal, literals
 from orderbarn.functions.urls import is_login_redirect
@@ -90,13 +91,18 @@ def scrape_pages(
     screened = pages.selectExpr(
         "page_id", "lower(platform) AS platform", "user_id", "job_id", "captured_at", f"{skipped} AS skipped", "html"
     )
-    wanted = {selector for profile in profiles.values() for field in SELECTOR_FIELDS for selector in getattr(profile, field)}
+    wanted = {
+        selector for profile in profiles.values() for field in SELECTOR_FIELDS for selector in getattr(profile, field)
+    }
     outlined = screened.withColumns(
-        {"elements": outline(F.expr("IF(skipped IS NULL, html, NULL)"), wanted), "profile": F.expr(_profile_of(profiles))}
+        {
+            "elements": outline(F.expr("IF(skipped IS NULL, html, NULL)"), wanted),
+            "profile": F.expr(_profile_of(profiles)),
+        }
     )
-    row_selector = """aggregate(profile.rows, CAST(NULL AS string), (winner, selector) -> coalesce(
-        winner, IF(exists(elements, element -> array_contains(element.selectors, selector)), selector, NULL)))"""
-    positions = "array_compact(transform(elements, (element, i) -> IF(array_contains(element.selectors, row_selector), i, NULL)))"
+    finds_rows = f"exists(elements, element -> {_matches('selector')})"
+    row_selector = first_passing("profile.rows", "selector", finds_rows, "string")
+    positions = f"array_compact(transform(elements, (element, i) -> IF({_matches('row_selector')}, i, NULL)))"
     located = compute_once(outlined, row_selector=row_selector).selectExpr("*", f"{positions} AS positions")
     taken = f"slice(positions, 1, {int(row_limit)})" if row_limit else "positions"
     return located.selectExpr(
@@ -112,6 +118,10 @@ def scrape_pages(
     ).distinct()
 
 
+def _matches(selector: str) -> str:
+    return f"array_contains(element.selectors, {selector})"
+
+
 def descendants(position: str) -> str:
     """The elements inside the one at this position of the array ``elements``."""
     # Picking by index takes time for these elements only, where ``slice`` would walk the whole page for each row.
@@ -120,8 +130,9 @@ def descendants(position: str) -> str:
 
 def _field(selectors: str, value: str = "element.text") -> str:
     """The first non-empty value among each selector's first match in the array ``inside``."""
-    first_match = f"get(transform(filter(inside, element -> array_contains(element.selectors, selector)), element -> {value}), 0)"
-    return f"aggregate({selectors}, CAST(NULL AS string), (found, selector) -> IF(found != '', found, coalesce({first_match}, found)))"
+    first_match = first_where("inside", "element", _matches("selector"), value)
+    next_try = f"IF(found != '', found, coalesce({first_match}, found))"
+    return f"aggregate({selectors}, CAST(NULL AS string), (found, selector) -> {next_try})"
 
 
 _ID_VALUE = "IF(element.text = '' AND profile.id_from_attribute, element.order_id, element.text)"
@@ -133,7 +144,9 @@ _ROW_FIELDS = f"""named_struct(
 
 def _profile_of(profiles: Mapping[str, ListProfile]) -> str:
     def as_struct(profile: ListProfile) -> str:
-        lists = ", ".join(f"'{field}', CAST(array({literals(getattr(profile, field))}) AS array<string>)" for field in SELECTOR_FIELDS)
+        lists = ", ".join(
+            f"'{field}', CAST(array({literals(getattr(profile, field))}) AS array<string>)" for field in SELECTOR_FIELDS
+        )
         return f"named_struct({lists}, 'id_from_attribute', {profile.id_from_attribute})"
 
     cases = " ".join(f"WHEN {literal(platform)} THEN {as_struct(profile)}" for platform, profile in profiles.items())
@@ -163,7 +176,13 @@ def flat_rows(scraped: DataFrame) -> DataFrame:
 def page_report(scraped: DataFrame) -> DataFrame:
     """What was found on each scraped page, and how much of it is kept."""
     return scraped.selectExpr(
-        "page_id", "job_id", "platform", "outcome", "row_selector", "rows_found", "CAST(size(rows) AS bigint) AS rows_saved"
+        "page_id",
+        "job_id",
+        "platform",
+        "outcome",
+        "row_selector",
+        "rows_found",
+        "CAST(size(rows) AS bigint) AS rows_saved",
     )
 
 

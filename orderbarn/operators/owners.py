@@ -18,12 +18,18 @@ def infer_owners(customers: DataFrame, orders: DataFrame) -> DataFrame:
         "IF(min(user_id) = max(user_id), min(user_id), NULL) AS only_owner",
         "IF(min(platform) = max(platform), min(platform), NULL) AS only_platform",
     )
-    outcome = "CASE WHEN user_id IS NOT NULL THEN 'kept' WHEN owners = 1 THEN 'assigned' WHEN owners > 1 THEN 'conflict' ELSE 'unknown' END"
+    outcome = """CASE
+        WHEN user_id IS NOT NULL THEN 'kept'
+        WHEN owners = 1 THEN 'assigned'
+        WHEN owners > 1 THEN 'conflict'
+        ELSE 'unknown'
+    END"""
+    is_repaired = "(user_id IS NULL AND only_owner IS NOT NULL) OR (platform IS NULL AND only_platform IS NOT NULL)"
     return customers.join(evidence, "id", "left").selectExpr(
         "* EXCEPT (user_id, platform, owners, only_owner, only_platform)",
         "coalesce(user_id, only_owner) AS user_id",
         "coalesce(platform, only_platform) AS platform",
         "coalesce(owners, 0) AS owner_count",
         f"{outcome} AS outcome",
-        "(user_id IS NULL AND only_owner IS NOT NULL) OR (platform IS NULL AND only_platform IS NOT NULL) AS is_repaired",
+        f"{is_repaired} AS is_repaired",
     )

@@ -15,7 +15,11 @@ def mismatched_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     compared = with_line_figures(orders, items, "sum(subtotal) AS subtotal").selectExpr(
         "id AS order_id", "user_id", "platform", "total_amount", "line_count", f"{expected} AS expected_total"
     )
-    finding = "CASE WHEN line_count = 0 THEN 'no_lines' WHEN total_amount > expected_total THEN 'total_higher' ELSE 'total_lower' END"
+    finding = """CASE
+        WHEN line_count = 0 THEN 'no_lines'
+        WHEN total_amount > expected_total THEN 'total_higher'
+        ELSE 'total_lower'
+    END"""
     return compared.where("total_amount != expected_total").selectExpr(
         "*", f"CAST(total_amount - expected_total AS {TOTAL}) AS difference", f"{finding} AS finding"
     )
@@ -23,7 +27,9 @@ def mismatched_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def compare_scraped(normalised: DataFrame, orders: DataFrame) -> DataFrame:
     """For each order seen on a list, how its last sighting compares with the stored order."""
-    sightings = normalised.where("order_id IS NOT NULL").select("order_id", "captured_at", "row_id", "user_id", "total_amount")
+    sightings = normalised.where("order_id IS NOT NULL").select(
+        "order_id", "captured_at", "row_id", "user_id", "total_amount"
+    )
     seen = aggregate(
         sightings.distinct(),
         ["order_id"],

@@ -38,21 +38,32 @@ def _successor(state: str, outcome: str) -> str:
 
 
 def replay_order_writes(writes: DataFrame, orders: DataFrame, slices: int | None = None) -> DataFrame:
-    """What becomes of each distinct write when each sees the effects of those sent before it, and the order after it."""
+    """What becomes of each distinct write, which sees the effects of those before it, and of its order."""
     distinct = writes.selectExpr(
-        "write_id", "sent_at", "caller_id", "op", "id", "user_id", "platform IS NOT NULL AND order_date IS NOT NULL AS is_complete"
+        "write_id",
+        "sent_at",
+        "caller_id",
+        "op",
+        "id",
+        "user_id",
+        "platform IS NOT NULL AND order_date IS NOT NULL AS is_complete",
     ).distinct()
     # A write can only change an order that is absent, ownerless or its caller's.
     reachable = f"array_distinct(array({_ABSENT}, {_OWNERLESS}, {_present('caller_id')}))"
-    moves = f"map_from_entries(transform({reachable}, before -> struct(before, {_successor('before', _outcome('before'))})))"
+    after = _successor("before", _outcome("before"))
+    moves = f"map_from_entries(transform({reachable}, before -> struct(before, {after})))"
     events = (
         distinct.where(_IS_VALID)
         .join(orders.selectExpr("id", f"{_present('user_id')} AS stored"), "id", "left")
         .selectExpr("* EXCEPT (stored)", f"coalesce(stored, {_ABSENT}) AS initial", f"{moves} AS moves")
     )
-    judged = run_state_machine(events, ["sent_at", "write_id"], slices).selectExpr("*", f"{_outcome('state')} AS outcome")
+    judged = run_state_machine(
+        events, ["sent_at", "write_id"], slices
+    ).selectExpr("*", f"{_outcome('state')} AS outcome")
     replayed = judged.selectExpr("write_id", "id", "outcome", f"{_successor('state', 'outcome')} AS state")
-    invalid = distinct.where(f"NOT {_IS_VALID}").selectExpr("write_id", "id", "'invalid' AS outcome", f"{_ABSENT} AS state")
+    invalid = distinct.where(f"NOT {_IS_VALID}").selectExpr(
+        "write_id", "id", "'invalid' AS outcome", f"{_ABSENT} AS state"
+    )
     return replayed.unionByName(invalid).selectExpr(
         "write_id", "id", "outcome", f"state != {_ABSENT} AS exists_after", f"{_owner('state')} AS owner_after"
     )

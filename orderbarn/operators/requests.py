@@ -21,7 +21,8 @@ def route_requests(requests: DataFrame) -> DataFrame:
     checked = resolved.selectExpr(
         "*",
         f"""CASE
-            WHEN run_kind IN ('simple', 'list') THEN IF(platform IN ({literals(PLATFORMS)}), NULL, 'unsupported_platform')
+            WHEN run_kind IN ('simple', 'list')
+                THEN IF(platform IN ({literals(PLATFORMS)}), NULL, 'unsupported_platform')
             WHEN run_kind = 'generic' THEN IF(login_url != '' AND target_url != '', NULL, 'missing_url')
             ELSE 'unknown_kind'
         END AS reason""",
@@ -32,7 +33,25 @@ def route_requests(requests: DataFrame) -> DataFrame:
         WHEN platform = 'base' THEN 'base_document'
         ELSE 'embedded_json'
     END"""
-    return checked.selectExpr("job_id", "user_id", "platform", "reason IS NULL AS accepted", f"{route} AS route", "reason")
+    return checked.selectExpr(
+        "job_id", "user_id", "platform", "reason IS NULL AS accepted", f"{route} AS route", "reason"
+    )
+
+
+def answers(routed: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each routed request's ``status``, from the number of ``records`` that each of its pages saved.
+
+    It is 'refused', 'started' while no page has come in, 'success' if anything was saved, and otherwise 'error'.
+    """
+    per_job = aggregate(saved, ["job_id"], "count(*) AS pages", "sum(records) AS records_saved")
+    status = """CASE
+        WHEN NOT accepted THEN 'refused'
+        WHEN pages = 0 THEN 'started'
+        WHEN records_saved > 0 THEN 'success'
+        ELSE 'error'
+    END"""
+    counted = routed.join(per_job, "job_id", "left").fillna(0)
+    return counted.selectExpr("job_id", "route", "reason", "pages", "records_saved", f"{status} AS status")
 
 
 def lineage(requests: DataFrame, orders: DataFrame, scraped_rows: DataFrame) -> DataFrame:

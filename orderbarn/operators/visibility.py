@@ -5,7 +5,6 @@ owns its order, and to nobody if that order is missing.
 """
 
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +39,15 @@ def visible_orders(customers: DataFrame, orders: DataFrame, viewer: str | None,
     )
     shown = visible_rows(orders, viewer, strict).join(contacts, "customer_id", "left")
     return shown.selectExpr(
-        "id", "user_id", "platform", "order_date", "status", "total_amount", "customer_id", "customer_name", "customer_email"
+        "id",
+        "user_id",
+        "platform",
+        "order_date",
+        "status",
+        "total_amount",
+        "customer_id",
+        "customer_name",
+        "customer_email",
     )
 
 
@@ -56,7 +63,9 @@ def visibility_by_user(customers: DataFrame, orders: DataFrame, items: DataFrame
     """How many rows of each table every user sees under the strict policy, and with ownerless rows shared."""
     owned = union_feeds(
         customers.selectExpr("user_id", f"1 AS {CUSTOMERS.name}"),
-        with_line_figures(orders, items).selectExpr("user_id", f"1 AS {ORDERS.name}", f"line_count AS {ORDER_ITEMS.name}"),
+        with_line_figures(orders, items).selectExpr(
+            "user_id", f"1 AS {ORDERS.name}", f"line_count AS {ORDER_ITEMS.name}"
+        ),
     )
     names = [table.name for table in STORED_TABLES]
     per_user = aggregate(owned, ["user_id"], *(f"coalesce(sum({name}), 0) AS {name}" for name in names))
@@ -75,35 +84,25 @@ def _with_order_owner(rows: DataFrame, orders: DataFrame, order_id: str, name: s
     return rows.join(orders.selectExpr(f"id AS {order_id}", f"struct(user_id) AS {name}"), order_id, "left")
 
 
-def judge_inserts(writes: DataFrame, table: Table, orders: DataFrame) -> DataFrame:
-    """The inserts and upserts among the writes to ``table``, each with a ``verdict`` on its caller's right to make it."""
-    inserts = writes.where("op IN ('insert', 'upsert')")
-    if table is ORDER_ITEMS:
-        inserts = _with_order_owner(inserts, orders, "order_id", "sent")
-    else:
-        inserts = inserts.selectExpr("*", "struct(user_id) AS sent")
-    verdict = f"CASE WHEN sent IS NULL THEN 'no_order' WHEN {is_allowed('sent.user_id')} THEN 'accepted' ELSE 'foreign_owner' END"
-    return inserts.selectExpr(*writes.columns, f"{verdict} AS verdict")
-
-
-class SplitWrites(NamedTuple):
-    accepted: DataFrame
-    refused: DataFrame
-
+def judge_inserts(writes: Mapping[Table, DataFrame], orders: DataFrame) -> DataFrame:
+    """The distinct inserts and upserts among the writes to each table, with their ``table_name``.
 
-def split_inserts(judged: DataFrame) -> SplitWrites:
-    """Judged inserts as two outputs that add up to the input."""
-    return SplitWrites(judged.where("verdict = 'accepted'"), judged.where("verdict != 'accepted'"))
-
-
-def insert_verdicts(writes: Mapping[Table, DataFrame], orders: DataFrame) -> DataFrame:
-    """The verdict on every distinct insert and upsert to the given tables."""
-    return union_feeds(
-        *(
-            judge_inserts(rows, table, orders).selectExpr(f"'{table.name}' AS table_name", "write_id", "id", "caller_id", "verdict")
-            for table, rows in writes.items()
-        )
-    ).distinct()
+    The ``verdict`` on the caller's right to make one is 'accepted', 'foreign_owner' or, for a line, 'no_order'.
+    """
+    verdict = f"""CASE
+        WHEN sent IS NULL THEN 'no_order'
+        WHEN {is_allowed('sent.user_id')} THEN 'accepted'
+        ELSE 'foreign_owner'
+    END"""
+    judged = []
+    for table, rows in writes.items():
+        inserts = rows.where("op IN ('insert', 'upsert')").distinct()
+        if table is ORDER_ITEMS:
+            inserts = _with_order_owner(inserts, orders, "order_id", "sent")
+        else:
+            inserts = inserts.selectExpr("*", "struct(user_id) AS sent")
+        judged.append(inserts.selectExpr(f"'{table.name}' AS table_name", *rows.columns, f"{verdict} AS verdict"))
+    return union_feeds(*judged)
 
 
 def judge_changes(writes: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
@@ -114,12 +113,16 @@ def judge_changes(writes: DataFrame, table: Table, stored: Mapping[Table, DataFr
     """
     changes = writes.where("op IN ('update', 'delete')")
     if table is ORDER_ITEMS:
-        located = changes.join(stored[table].selectExpr("id", "true AS is_found", "order_id AS stored_order_id"), "id", "left")
+        located = changes.join(
+            stored[table].selectExpr("id", "true AS is_found", "order_id AS stored_order_id"), "id", "left"
+        )
         located = _with_order_owner(located, stored[ORDERS], "stored_order_id", "current")
         located = _with_order_owner(located, stored[ORDERS], "order_id", "sent")
         moves_away = f"order_id IS NOT NULL AND (sent IS NULL OR NOT {is_allowed('sent.user_id')})"
     else:
-        located = changes.join(stored[table].selectExpr("id", "true AS is_found", "struct(user_id) AS current"), "id", "left")
+        located = changes.join(
+            stored[table].selectExpr("id", "true AS is_found", "struct(user_id) AS current"), "id", "left"
+        )
         moves_away = f"NOT {is_allowed('user_id')}"
     verdict = f"""CASE
         WHEN is_found IS NULL THEN 'not_found'
@@ -134,7 +137,9 @@ def change_verdicts(writes: Mapping[Table, DataFrame], stored: Mapping[Table, Da
     """The verdict on every distinct update and delete to the given tables."""
     return union_feeds(
         *(
-            judge_changes(rows, table, stored).selectExpr(f"'{table.name}' AS table_name", "write_id", "id", "op", "verdict")
+            judge_changes(rows, table, stored).selectExpr(
+                f"'{table.name}' AS table_name", "write_id", "id", "op", "verdict"
+            )
             for table, rows in writes.items()
         )
     ).distinct()

@@ -40,36 +40,44 @@ RULES = {
     ),
     ORDER_ITEMS: UpsertRules(
         needed=("order_id", "product_name", "price", "subtotal"),
-        defaults={"quantity": "coalesce(nullif(quantity, 0), 1)", "unit": f"coalesce(nullif(unit, ''), '{STORE_UNIT}')"},
+        defaults={
+            "quantity": "coalesce(nullif(quantity, 0), 1)",
+            "unit": f"coalesce(nullif(unit, ''), '{STORE_UNIT}')",
+        },
     ),
 }
 
 
-def screen_upserts(writes: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
-    """The distinct upserts among the writes, as sent, with the ``reason`` why each is rejected, or null.
-
-    A write fails alone for 'no_id', 'overflow' or an 'unknown_parent'. The remaining writes to a new id fail together,
-    as 'incomplete', if between them they leave a needed field out. ``new_row`` is null for writes to stored ids.
-    """
-    rules = RULES[table]
-    upserts = writes.where("op = 'upsert'").distinct()
-    is_orphan = "false"
+def with_faults(writes: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
+    """Add each write's own ``fault``: 'no_id', 'overflow', 'unknown_parent', or null if it has none."""
+    linked, is_orphan = writes, "false"
     if table in PARENTS:
         column, parent = PARENTS[table]
-        upserts = upserts.join(stored[parent].selectExpr(f"id AS {column}", "true AS has_parent"), column, "left")
+        linked = writes.join(stored[parent].selectExpr(f"id AS {column}", "true AS has_parent"), column, "left")
         is_orphan = f"{column} IS NOT NULL AND has_parent IS NULL"
     fault = f"""CASE
         WHEN coalesce(id, '') = '' THEN 'no_id'
         WHEN {out_of_range(*table.amounts)} THEN 'overflow'
         WHEN {is_orphan} THEN 'unknown_parent'
     END"""
-    checked = upserts.selectExpr(*writes.columns, f"{fault} AS fault")
+    return linked.selectExpr(*writes.columns, f"{fault} AS fault")
 
+
+def screen_upserts(writes: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
+    """The distinct upserts among the writes, as sent, with the ``reason`` why each is rejected, or null.
+
+    The faultless writes to a new id fail together, as 'incomplete', if between them they leave a needed field out.
+    ``new_row`` tells which fields they leave out, and is null for writes to stored ids.
+    """
+    rules = RULES[table]
+    checked = with_faults(writes.where("op = 'upsert'").distinct(), table, stored)
     lacking = ", ".join(
         f"'lacks_{column}', count(IF(fault IS NULL, {rules.defaults.get(column, column)}, NULL)) = 0"
         for column in (*rules.needed, *rules.insert_defaults)
     )
-    new_rows = aggregate(checked, ["id"], f"named_struct({lacking}) AS new_row").join(stored[table].select("id"), "id", "left_anti")
+    new_rows = aggregate(
+        checked, ["id"], f"named_struct({lacking}) AS new_row"
+    ).join(stored[table].select("id"), "id", "left_anti")
     is_incomplete = " OR ".join(f"new_row.lacks_{column}" for column in rules.needed)
     return join_summary(checked, new_rows, ["id"]).selectExpr(
         *writes.columns, "new_row", f"coalesce(fault, IF({is_incomplete}, 'incomplete', NULL)) AS reason"
@@ -83,7 +91,9 @@ def upsert_changes(screened: DataFrame, table: Table, run_time: datetime) -> Dat
         **rules.defaults,
         **{column: f"IF(new_row.lacks_{column}, {value}, {column})" for column, value in rules.insert_defaults.items()},
     }
-    completed = screened.where("reason IS NULL").withColumns({column: F.expr(value) for column, value in fields.items()})
+    completed = screened.where("reason IS NULL").withColumns(
+        {column: F.expr(value) for column, value in fields.items()}
+    )
     return as_changes(completed, table, "sent_at", "write_id", run_time)
 
 

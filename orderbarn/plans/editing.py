@@ -1,27 +1,41 @@
 """Jobs that change stored rows directly: upserts, deletes and repairs."""
 
+from collections.abc import Mapping
 from datetime import datetime
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderbarn.functions.dates import instant
+from orderbarn.operators import visibility
+from orderbarn.operators.merge import as_changes, merge_changes
 from orderbarn.operators.owners import infer_owners
-from orderbarn.operators.writes import ids_to_delete, screen_upserts, unlink_customers, upsert_changes, without_ids
+from orderbarn.operators.writes import (
+    ids_to_delete,
+    screen_upserts,
+    unlink_customers,
+    upsert_changes,
+    with_faults,
+    without_ids,
+)
 from orderbarn.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, TEXT, WRITE_FEEDS, Table
 from orderbarn.sources.files import Scratch, stage
-from orderbarn.sources.store import Store, Write
+from orderbarn.sources.store import Store, UpsertMode, Write
 
 # For each stored table, the writes to it that were rejected.
 REJECTED_WRITES = {
-    table: Table(f"rejected_{feed.name}", {**feed.columns, "reason": TEXT}, feed.key) for table, feed in WRITE_FEEDS.items()
+    table: Table(f"rejected_{feed.name}", {**feed.columns, "reason": TEXT}, feed.key)
+    for table, feed in WRITE_FEEDS.items()
 }
+_SENT_FIELDS = {name: kind for feed in WRITE_FEEDS.values() for name, kind in feed.columns.items()}
+SCREENED_INSERTS = Table(
+    "screened_inserts",
+    {"table_name": TEXT, **_SENT_FIELDS, "verdict": TEXT, "accepted": "boolean"},
+    partitioned_by=("accepted",),
+)
 
 
-def upsert_writes(
-    screened: DataFrame, table: Table, run_time: datetime, mode: Literal["merge", "amend"]
-) -> tuple[Write, Write]:
+def upsert_writes(screened: DataFrame, table: Table, run_time: datetime, mode: UpsertMode) -> tuple[Write, Write]:
     """The upsert of the screened writes that passed, and the record of those that did not."""
     return (
         Write(mode, table, upsert_changes(screened, table, run_time)),
@@ -36,26 +50,58 @@ def apply_upserts(writes: DataFrame, table: Table, store: Store, run_time: datet
         return store.commit(*upsert_writes(screened, table, run_time, "merge"))
 
 
-def delete_orders(writes: DataFrame, store: Store) -> bool:
-    """Delete the orders that the writes' deletes name, together with their lines. False if none is stored."""
+def apply_deletes(writes: DataFrame, table: Table, store: Store, run_time: datetime) -> bool:
+    """Delete the rows that the deletes among the writes name. False if none of them is stored.
+
+    An order takes its lines with it. A customer's orders stay, without the customer.
+    """
     with Scratch(store.spark) as scratch:
-        ids = scratch.stage(ids_to_delete(writes, store.read(ORDERS)))
-        return not ids.isEmpty() and store.commit(
-            Write("replace", ORDERS, without_ids(store.read_for_rewrite(ORDERS), ids)),
-            Write("replace", ORDER_ITEMS, without_ids(store.read_for_rewrite(ORDER_ITEMS), ids, "order_id")),
-        )
+        ids = scratch.stage(ids_to_delete(writes, store.read(table)))
+        remaining = Write("replace", table, without_ids(store.read_for_rewrite(table), ids))
+        return not ids.isEmpty() and store.commit(remaining, *_consequences(ids, table, store, run_time))
+
+
+def _consequences(deleted_ids: DataFrame, table: Table, store: Store, run_time: datetime) -> list[Write]:
+    """What deleting rows of a table does to its child table."""
+    if table is CUSTOMERS:
+        return [Write("replace", ORDERS, unlink_customers(store.read_for_rewrite(ORDERS), deleted_ids, run_time))]
+    if table is ORDERS:
+        lines = without_ids(store.read_for_rewrite(ORDER_ITEMS), deleted_ids, "order_id")
+        return [Write("replace", ORDER_ITEMS, lines)]
+    return []
 
 
-def delete_customers(writes: DataFrame, store: Store, run_time: datetime) -> bool:
-    """Erase the customers that the writes' deletes name; their orders stay, without them. False if none is stored."""
+def apply_permitted_changes(writes: DataFrame, table: Table, store: Store, run_time: datetime) -> bool:
+    """Apply those updates and deletes that the row policies allow their callers, and keep the others with their reason.
+
+    Each write is judged against the store as it was before the batch. Updates set exactly the fields that they send,
+    and a row that is both updated and deleted is gone.
+    """
+    stored = store.read_stored()
+    judged = with_faults(visibility.judge_changes(writes.distinct(), table, stored), table, stored)
     with Scratch(store.spark) as scratch:
-        ids = scratch.stage(ids_to_delete(writes, store.read(CUSTOMERS)))
-        return not ids.isEmpty() and store.commit(
-            Write("replace", CUSTOMERS, without_ids(store.read_for_rewrite(CUSTOMERS), ids)),
-            Write("replace", ORDERS, unlink_customers(store.read_for_rewrite(ORDERS), ids, run_time)),
+        judged = scratch.stage(judged.selectExpr("*", "coalesce(nullif(verdict, 'allowed'), fault) AS reason"))
+        updates = as_changes(judged.where("reason IS NULL AND op = 'update'"), table, "sent_at", "write_id", run_time)
+        deleted_ids = scratch.stage(judged.where("reason IS NULL AND op = 'delete'").select("id").distinct())
+        updated = merge_changes(store.read_for_rewrite(table), updates, table)
+        return not judged.isEmpty() and store.commit(
+            Write("replace", table, without_ids(updated, deleted_ids)),
+            *_consequences(deleted_ids, table, store, run_time),
+            Write("append", REJECTED_WRITES[table], judged.where("reason IS NOT NULL")),
         )
 
 
+def screen_inserts(writes: Mapping[Table, DataFrame], store: Store) -> tuple[DataFrame, DataFrame]:
+    """Split the inserts and upserts to each table into those that their callers may make, and the refused ones.
+
+    The two outputs are written as folders of their own, with every field that was sent, and add up to the input.
+    """
+    judged = visibility.judge_inserts(writes, store.read(ORDERS))
+    store.commit(Write("replace", SCREENED_INSERTS, judged.selectExpr("*", "verdict = 'accepted' AS accepted")))
+    screened = store.read(SCREENED_INSERTS)
+    return screened.where("accepted").drop("accepted"), screened.where("NOT accepted").drop("accepted")
+
+
 def backfill_customer_owners(store: Store, run_time: datetime) -> DataFrame:
     """Give customers the owner and platform that their orders agree on. Returns the outcome for each customer."""
     inferred = stage(infer_owners(store.read_for_rewrite(CUSTOMERS), store.read(ORDERS)))

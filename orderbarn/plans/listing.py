@@ -21,7 +21,12 @@ LIST_ORDERS = Table(
 )
 SCRAPED_ORDERS = Table(
     "scraped_orders",
-    {"row_id": "bigint", **of_type(TEXT, "user_id", "platform"), **_FLAT_ORDER, **of_type(TEXT, "job_id", "order_date", "status")},
+    {
+        "row_id": "bigint",
+        **of_type(TEXT, "user_id", "platform"),
+        **_FLAT_ORDER,
+        **of_type(TEXT, "job_id", "order_date", "status"),
+    },
     key=("row_id",),
 )
 QUARANTINED_ROWS = Table(
@@ -56,7 +61,9 @@ def collect_platform_lists(
     pages: DataFrame, store: Store, platform: str, row_limit: int | None = DEFAULT_ROW_LIMIT
 ) -> DataFrame:
     """The list run of one platform, which reads only that platform's pages."""
-    return collect_lists(pages.where(F.lower("platform") == platform.lower()), store, lists.profiles_for(platform), row_limit)
+    return collect_lists(
+        pages.where(F.lower("platform") == platform.lower()), store, lists.profiles_for(platform), row_limit
+    )
 
 
 def append_scraped_rows(rows: DataFrame, store: Store) -> bool:

@@ -3,19 +3,28 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Literal, Self
+from typing import Self
 
 from pyspark.sql import DataFrame
 
-from orderbarn.functions import json_values
 from orderbarn.functions.dates import utc_day
 from orderbarn.operators import extraction
-from orderbarn.operators.documents import customer_changes, item_changes, job_report, order_changes, parse_documents, refusals
-from orderbarn.operators.frames import compute_once, spread
+from orderbarn.operators.document_audits import stale_items
+from orderbarn.operators.documents import (
+    customer_changes,
+    item_changes,
+    job_report,
+    order_changes,
+    parse_documents,
+    refusals,
+    usable_documents,
+)
+from orderbarn.operators.frames import spread
+from orderbarn.operators.writes import without_ids
 from orderbarn.schemas import COUNT, CUSTOMERS, ENVELOPE, ORDER_ITEMS, ORDERS, TEXT, Table, of_type
-from orderbarn.session import allow_repeated_json_keys
+from orderbarn.sources.feeds import empty_table
 from orderbarn.sources.files import Scratch, stage
-from orderbarn.sources.store import Store, Write
+from orderbarn.sources.store import Store, UpsertMode, Write
 
 
 @dataclass(frozen=True)
@@ -53,12 +62,12 @@ QUARANTINED_PAGES = Table(
 # The reports of the latest run.
 _SAVED = of_type(COUNT, "customers_saved", "orders_saved", "items_saved")
 JOB_REPORT = Table("job_report", {"job_id": TEXT, "documents": COUNT, **_SAVED, **of_type(TEXT, "status", "message")})
-PAGE_REPORT = Table("page_report", {"page_id": "bigint", **of_type(TEXT, "job_id", "outcome"), "success": "boolean", **_SAVED})
+PAGE_REPORT = Table(
+    "page_report", {"page_id": "bigint", **of_type(TEXT, "job_id", "outcome"), "success": "boolean", **_SAVED}
+)
 
 
-def upserts(
-    parsed: DataFrame, run_time: datetime, mode: Literal["merge", "amend"], carry_owner: bool = False
-) -> list[Write]:
+def upserts(parsed: DataFrame, run_time: datetime, mode: UpsertMode, carry_owner: bool = False) -> list[Write]:
     """The writes of parsed documents to the customer, order and line tables, in that order."""
     return [
         Write(mode, CUSTOMERS, customer_changes(parsed, run_time, carry_owner)),
@@ -75,11 +84,10 @@ def parse_for_load(documents: DataFrame) -> DataFrame:
 
 def ingest_documents(documents: DataFrame, store: Store, run_time: datetime, carry_owner: bool = False) -> DataFrame:
     """The whole load of API responses: land, parse, quarantine, upsert. Returns the saved records per job."""
-    parsed = parse_documents(spread(documents.distinct(), documents))
     if documents.isEmpty():
-        return job_report(parsed)
+        return empty_table(store.spark, JOB_REPORT)
     with Scratch(store.spark) as scratch:
-        parsed = scratch.stage(parsed)
+        parsed = scratch.stage(parse_documents(spread(documents.distinct(), documents)))
         store.commit(
             *upserts(parsed, run_time, "merge", carry_owner),
             *RESPONSES.land(parsed.where("outcome != 'no_json'")),
@@ -114,16 +122,21 @@ def ingest_in_batches(
 
 def land_documents(documents: DataFrame, store: Store) -> bool:
     """Archive the usable documents as UTF-8 JSON files without loading them. Returns whether there were any."""
-    allow_repeated_json_keys(store.spark)
-    usable = compute_once(spread(documents), usable=json_values.is_usable_body("raw")).where("usable")
     with Scratch(store.spark) as scratch:
-        return store.commit(*RESPONSES.land(scratch.stage(usable.distinct())))
+        return store.commit(*RESPONSES.land(scratch.stage(usable_documents(spread(documents)).distinct())))
 
 
 def check_documents(documents: DataFrame, store: Store) -> DataFrame:
     """Judge each distinct document and quarantine the refused ones, without loading any."""
     checked = parse_for_load(documents).selectExpr(
-        "doc_id", *ENVELOPE, "outcome", "IF(outcome = 'ok', size(lines), NULL) AS line_count", "order_id", "order_date", "verdict", "raw"
+        "doc_id",
+        *ENVELOPE,
+        "outcome",
+        "IF(outcome = 'ok', size(lines), NULL) AS line_count",
+        "order_id",
+        "order_date",
+        "verdict",
+        "raw",
     )
     checked = stage(checked.distinct())
     store.commit(RESPONSES.quarantine(checked))
@@ -151,14 +164,20 @@ def load_order_items(documents: DataFrame, store: Store, run_time: datetime) ->
         return store.commit(Write("merge", ORDER_ITEMS, scratch.stage(changes)))
 
 
+def purge_stale_items(documents: DataFrame, store: Store) -> bool:
+    """After a load of these documents, delete the lines that the current versions of their orders no longer have."""
+    items = store.read_for_rewrite(ORDER_ITEMS)
+    with Scratch(store.spark) as scratch:
+        stale = scratch.stage(stale_items(parse_for_load(documents), items).select("id"))
+        return not stale.isEmpty() and store.commit(Write("replace", ORDER_ITEMS, without_ids(items, stale)))
+
+
 def parse_pages(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Each distinct page with its document, parsed. ``responses`` are only looked up."""
     return parse_documents(spread(extraction.page_documents(spread(pages), responses), pages))
 
 
-def page_writes(
-    parsed: DataFrame, run_time: datetime, mode: Literal["merge", "amend"], carry_owner: bool = False
-) -> list[Write]:
+def page_writes(parsed: DataFrame, run_time: datetime, mode: UpsertMode, carry_owner: bool = False) -> list[Write]:
     """Everything that the staged result of ``parse_pages`` writes."""
     found = parsed.where("failure IS NULL")
     return [
@@ -173,16 +192,33 @@ def collect_pages(
     pages: DataFrame, responses: DataFrame, store: Store, run_time: datetime, carry_owner: bool = False
 ) -> DataFrame:
     """The whole single-order run: extract, land, parse, quarantine, upsert. Returns the result of each page."""
-    parsed = parse_pages(pages, responses)
     if pages.isEmpty():
-        return extraction.page_results(parsed)
+        return empty_table(store.spark, PAGE_REPORT)
     with Scratch(store.spark) as scratch:
-        parsed = scratch.stage(parsed)
+        parsed = scratch.stage(parse_pages(pages, responses))
         report = Write("replace", PAGE_REPORT, extraction.page_results(parsed))
         store.commit(*page_writes(parsed, run_time, "merge", carry_owner), report)
     return store.read(PAGE_REPORT)
 
 
+def rescue_pages(pages: DataFrame, store: Store, run_time: datetime) -> DataFrame:
+    """Give a second chance to the pages of the latest ``collect_pages`` run that saved no order.
+
+    Returns the method, the order id and the verdict for each page on which the further searches find something.
+    """
+    fruitless = store.read(PAGE_REPORT).where("orders_saved = 0 AND outcome != 'bad_request'")
+    with Scratch(store.spark) as scratch:
+        pages = scratch.stage(pages.join(fruitless, "page_id", "left_semi"))
+        parsed = stage(parse_documents(extraction.rescued_documents(spread(pages))).drop("raw"))
+    store.commit(*upserts(parsed, run_time, "amend"))
+    return parsed.selectExpr(
+        "doc_id AS page_id",
+        "method",
+        "IF(outcome = 'ok', order_id, NULL) AS order_id",
+        "coalesce(verdict, outcome) AS verdict",
+    )
+
+
 def quarantine_pages(pages: DataFrame, responses: DataFrame, store: Store) -> bool:
     """Keep the source of the pages that yield no document, without loading the others."""
     fruitless = extraction.pages_without_json(extraction.page_documents(spread(pages), responses))

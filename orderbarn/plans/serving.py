@@ -25,10 +25,18 @@ _ORDER_ROW = {
     **of_type(AMOUNT, "quantity", "total_amount"),
 }
 ORDER_SUMMARY = Table("order_summary", {**_SHOP, **summary_updates.FIGURES})
-WEEKLY_ORDER_TREND = Table("weekly_order_trend", {**_SHOP, "day_of_week": "int", "day_name": TEXT, "order_count": COUNT})
+WEEKLY_ORDER_TREND = Table(
+    "weekly_order_trend", {**_SHOP, "day_of_week": "int", "day_name": TEXT, "order_count": COUNT}
+)
 PRODUCT_ORDER_RATIO = Table(
     "product_order_ratio",
-    {**_SHOP, "product_name": TEXT, "order_count": COUNT, **of_type(TOTAL, "total_quantity", "total_amount"), "percentage": "decimal(5,2)"},
+    {
+        **_SHOP,
+        "product_name": TEXT,
+        "order_count": COUNT,
+        **of_type(TOTAL, "total_quantity", "total_amount"),
+        "percentage": "decimal(5,2)",
+    },
 )
 ORDER_LIST = Table("order_list", _ORDER_ROW)
 # The published views, each with the column that its control total adds up.
@@ -50,7 +58,9 @@ def create_tables(store: Store, exports: Mapping[Table, DataFrame] | None = None
     store.commit(*(Write("replace", table, rows) for table, rows in contents.items() if not store.has(table)))
 
 
-def set_up_store(store: Store, exports: Mapping[Table, DataFrame] | None = None, as_of: date | None = None) -> DataFrame:
+def set_up_store(
+    store: Store, exports: Mapping[Table, DataFrame] | None = None, as_of: date | None = None
+) -> DataFrame:
     """Create the absent tables and define the views. Returns control totals, read from the store, as proof."""
     create_tables(store, exports)
     define_views(store, as_of)
@@ -63,11 +73,34 @@ def define_views(store: Store, as_of: date | None = None) -> None:
         view.createOrReplaceTempView(name)
 
 
-def views_for(store: Store, viewer: str | None, strict: bool = False, as_of: date | None = None) -> dict[str, DataFrame]:
+def define_visible_tables(store: Store, strict: bool = False) -> None:
+    """Offer this session's SQL the views ``visible_customers``, ``visible_orders`` and ``visible_order_items``.
+
+    They show what the user in the session variable ``viewer`` may see: ``SET VARIABLE viewer = '...'``.
+    """
+    customers, orders, items = (f"unfiltered_{table.name}" for table in STORED_TABLES)
+    for name, rows in zip((customers, orders, items), store.read_stored().values()):
+        rows.createOrReplaceTempView(name)
+    is_visible = "user_id = session.viewer" if strict else visibility.is_allowed("user_id", "session.viewer")
+    definitions = {
+        "visible_customers": f"SELECT * FROM {customers} WHERE {is_visible}",
+        "visible_orders": f"SELECT * FROM {orders} WHERE {is_visible}",
+        "visible_order_items": f"SELECT * FROM {items} WHERE order_id IN (SELECT id FROM visible_orders)",
+    }
+    store.spark.sql("DECLARE OR REPLACE VARIABLE viewer STRING")
+    for name, definition in definitions.items():
+        store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {definition}")
+
+
+def views_for(
+    store: Store, viewer: str | None, strict: bool = False, as_of: date | None = None
+) -> dict[str, DataFrame]:
     """The four dashboard views over only those rows that the viewer may see."""
     customers, orders, items = store.read_stored().values()
     # Every view reaches lines through their orders, so hiding an order hides its lines.
-    return dashboard.views(*(visibility.visible_rows(rows, viewer, strict) for rows in (customers, orders)), items, as_of)
+    return dashboard.views(
+        *(visibility.visible_rows(rows, viewer, strict) for rows in (customers, orders)), items, as_of
+    )
 
 
 def refresh_dashboard(store: Store, publication: Store, as_of: date | None = None) -> DataFrame:
@@ -78,10 +111,14 @@ def refresh_dashboard(store: Store, publication: Store, as_of: date | None = Non
     views = dashboard.views(*store.read_stored().values(), as_of)
     publication.commit(*(Write("replace", table, views[table.name]) for table in PUBLISHED))
     figures = (
-        publication.read(table).selectExpr(f"'{table.name}' AS view_name", "user_id", f"CAST({column} AS {TOTAL}) AS figure")
+        publication.read(table).selectExpr(
+            f"'{table.name}' AS view_name", "user_id", f"CAST({column} AS {TOTAL}) AS figure"
+        )
         for table, column in PUBLISHED.items()
     )
-    return aggregate(union_feeds(*figures), ["view_name", "user_id"], "count(*) AS row_count", f"{total('figure')} AS control_total")
+    return aggregate(
+        union_feeds(*figures), ["view_name", "user_id"], "count(*) AS row_count", f"{total('figure')} AS control_total"
+    )
 
 
 def publish_summary(store: Store) -> None:
@@ -96,7 +133,9 @@ def summary_changes(
 
     A summary that is missing, or older than another job's write to the orders or lines, is first written afresh.
     """
-    if not store.has(ORDER_SUMMARY) or store.written_in(ORDER_SUMMARY) < max(map(store.written_in, (ORDERS, ORDER_ITEMS))):
+    if not store.has(ORDER_SUMMARY) or store.written_in(ORDER_SUMMARY) < max(
+        map(store.written_in, (ORDERS, ORDER_ITEMS))
+    ):
         publish_summary(store)
     orders, items = store.read_for_rewrite(ORDERS), store.read_for_rewrite(ORDER_ITEMS)
     touched = order_changes.select("id").distinct()
@@ -131,7 +170,9 @@ def upsert_orders_with_summary(writes: DataFrame, store: Store, run_time: dateti
 
 def export_owner_order_lists(store: Store, publication: Store) -> None:
     """Publish every owner's order table under the strict policy, laid out for ``read_owner_order_list``."""
-    rows = visibility.strict_order_lists(*store.read_stored().values()).withColumn("owner_bucket", _bucket(F.col("user_id")))
+    rows = visibility.strict_order_lists(*store.read_stored().values()).withColumn(
+        "owner_bucket", _bucket(F.col("user_id"))
+    )
     # Rebalancing splits the bucket of a large owner over as many tasks as it needs.
     clustered = rows.hint("rebalance", "owner_bucket").sortWithinPartitions("owner_bucket", "user_id")
     publication.commit(Write("replace", OWNER_ORDER_LISTS, clustered))

@@ -36,7 +36,9 @@ def land_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
 def screen_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document can be parsed; the raw text of void ones is quarantined."""
     data = Dataset(spark, folder)
-    return loading.check_documents(data.read(ORDER_DOCUMENTS), data.empty_store()).select("doc_id", "outcome", "line_count")
+    return loading.check_documents(
+        data.read(ORDER_DOCUMENTS), data.empty_store()
+    ).select("doc_id", "outcome", "line_count")
 
 
 def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,4 +135,13 @@ def order_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def stale_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that stay behind when orders are loaded again with fewer lines."""
     stored_items = Dataset(spark, folder).store().read_for_rewrite(ORDER_ITEMS)
-    return document_audits.stale_items(_parsed(spark, folder), stored_items, RUN_TIME)
+    return document_audits.stale_items_after_load(_parsed(spark, folder), stored_items, RUN_TIME)
+
+
+def purge_stale_order_items(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The line table after the documents' lines are loaded and the stale ones deleted."""
+    data = Dataset(spark, folder)
+    store = data.store()
+    loading.load_order_items(data.read(ORDER_DOCUMENTS), store, run_time)
+    loading.purge_stale_items(data.read(ORDER_DOCUMENTS), store)
+    return store.read(ORDER_ITEMS)

@@ -256,3 +256,5 @@ JOIN ({_PARSED} SELECT order_id, last(len(entries) ORDER BY captured_at, doc_id)
       FROM accepted GROUP BY order_id) USING (order_id)
 WHERE NOT list_contains([order_id || '-' || n FOR n IN range(1, current_lines + 1)], id)
 """
+
+PURGE_STALE_ORDER_ITEMS = f"SELECT * FROM ({LOAD_ORDER_ITEMS}) ANTI JOIN ({STALE_ORDER_ITEMS}) USING (id)"

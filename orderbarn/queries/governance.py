@@ -1,11 +1,23 @@
 """Row policies, audits of the stored tables, and the trail of collection jobs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderbarn.operators import audits, reconciliation, requests, visibility
-from orderbarn.plans import serving
-from orderbarn.queries.dataset import VIEWER, Dataset
-from orderbarn.schemas import COLLECT_JOBS, CUSTOMERS, ORDER_ITEMS, ORDERS, SCRAPED_ROWS, STORED_TABLES
+from orderbarn.plans import dispatching, editing, serving
+from orderbarn.queries.dataset import RUN_TIME, VIEWER, Dataset
+from orderbarn.schemas import (
+    COLLECT_JOBS,
+    CUSTOMERS,
+    DETAIL_PAGES,
+    LIST_PAGES,
+    ORDER_DOCUMENTS,
+    ORDER_ITEMS,
+    ORDERS,
+    SCRAPED_ROWS,
+    STORED_TABLES,
+)
 
 
 def visible_orders(spark: SparkSession, folder: str, viewer: str | None = VIEWER) -> DataFrame:
@@ -34,8 +46,8 @@ def visibility_by_user(spark: SparkSession, folder: str) -> DataFrame:
 def check_insert_rights(spark: SparkSession, folder: str) -> DataFrame:
     """The pending inserts that their callers may make, together with those that the policies refuse."""
     data = Dataset(spark, folder)
-    accepted, refused = visibility.split_inserts(visibility.insert_verdicts(data.writes(), data.read(ORDERS)))
-    return accepted.union(refused)
+    accepted, refused = editing.screen_inserts(data.writes(), data.store())
+    return accepted.union(refused).select("table_name", "write_id", "id", "caller_id", "verdict")
 
 
 def scope_updates_and_deletes(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +66,8 @@ def findings_by_table(spark: SparkSession, folder: str) -> DataFrame:
     """Violations and refused writes per stored table."""
     data = Dataset(spark, folder)
     stored, writes = data.stored(), data.writes()
-    return audits.findings_by_table(audits.constraint_violations(stored, writes), visibility.insert_verdicts(writes, stored[ORDERS]))
+    violations = audits.constraint_violations(stored, writes)
+    return audits.findings_by_table(violations, visibility.judge_inserts(writes, stored[ORDERS]))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +91,13 @@ def dispatch_job_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.route_requests(Dataset(spark, folder).read(COLLECT_JOBS))
 
 
+def run_requested_jobs(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Run the captures of every accepted request into the store, and give each request its answer."""
+    data = Dataset(spark, folder)
+    feeds = data.tables(COLLECT_JOBS, DETAIL_PAGES, LIST_PAGES, ORDER_DOCUMENTS)
+    return dispatching.run_requests(*feeds, data.store(), run_time)
+
+
 def job_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """The stored and scraped orders that each job collected."""
     return requests.lineage(*Dataset(spark, folder).tables(COLLECT_JOBS, ORDERS, SCRAPED_ROWS))

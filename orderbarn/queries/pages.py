@@ -57,7 +57,10 @@ def classify_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each detail or list capture reached the admin area or got stuck signing in."""
     data = Dataset(spark, folder)
     return union_feeds(
-        *(extraction.classify_urls(data.read(feed)).selectExpr(f"'{feed.name}' AS source", "*") for feed in (DETAIL_PAGES, LIST_PAGES))
+        *(
+            extraction.classify_urls(data.read(feed)).selectExpr(f"'{feed.name}' AS source", "*")
+            for feed in (DETAIL_PAGES, LIST_PAGES)
+        )
     )
 
 
@@ -80,6 +83,15 @@ def collect_order_pages(spark: SparkSession, folder: str, run_time: datetime = R
     return loading.collect_pages(*data.tables(DETAIL_PAGES, ORDER_DOCUMENTS), data.store(), run_time)
 
 
+def rescue_unsaved_pages(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """After the regular run, load the wrapped orders and nested headers of the pages that saved no order."""
+    data = Dataset(spark, folder)
+    store = data.empty_store()
+    pages, responses = data.tables(DETAIL_PAGES, ORDER_DOCUMENTS)
+    loading.collect_pages(pages, responses, store, run_time)
+    return loading.rescue_pages(pages, store, run_time)
+
+
 def pages_to_dashboard(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """From captured pages and an empty store to the summary view that a new user first sees."""
     data = Dataset(spark, folder)

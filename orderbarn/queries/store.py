@@ -46,8 +46,10 @@ def delete_orders_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """The orders and lines that remain after the pending order deletes."""
     data = Dataset(spark, folder)
     store = data.store()
-    editing.delete_orders(data.read(ORDER_WRITES), store)
-    orders = store.read(ORDERS).selectExpr(f"'{ORDERS.name}' AS table_name", "id", "id AS order_id", "total_amount AS amount")
+    editing.apply_deletes(data.read(ORDER_WRITES), ORDERS, store, RUN_TIME)
+    orders = store.read(ORDERS).selectExpr(
+        f"'{ORDERS.name}' AS table_name", "id", "id AS order_id", "total_amount AS amount"
+    )
     return orders.union(store.read(ORDER_ITEMS).selectExpr(f"'{ORDER_ITEMS.name}'", "id", "order_id", "subtotal"))
 
 
@@ -55,7 +57,15 @@ def delete_customers_set_null(spark: SparkSession, folder: str, run_time: dateti
     """The order table after the pending customer deletes."""
     data = Dataset(spark, folder)
     store = data.store()
-    editing.delete_customers(data.read(CUSTOMER_WRITES), store, run_time)
+    editing.apply_deletes(data.read(CUSTOMER_WRITES), CUSTOMERS, store, run_time)
+    return store.read(ORDERS)
+
+
+def apply_permitted_order_changes(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The order table after those pending updates and deletes that the row policies allow."""
+    data = Dataset(spark, folder)
+    store = data.store()
+    editing.apply_permitted_changes(data.read(ORDER_WRITES), ORDERS, store, run_time)
     return store.read(ORDERS)
 
 

@@ -89,6 +89,21 @@ SELECT o.* REPLACE (IF(d.id IS NULL, customer_id, NULL) AS customer_id,
 FROM shop_orders o LEFT JOIN deleted d ON d.id = o.customer_id
 """
 
+_PERMITTED = """
+SELECT w.* REPLACE (try_cast(w.total_amount AS DECIMAL(10, 2)) AS total_amount,
+                    try_cast(w.shipping_fee AS DECIMAL(10, 2)) AS shipping_fee,
+                    try_cast(w.tax AS DECIMAL(10, 2)) AS tax),
+       write_id AS sent_id
+FROM order_writes w JOIN shop_orders o USING (id)
+WHERE (o.user_id IS NULL OR o.user_id = caller_id) AND (op = 'delete' OR w.user_id IS NULL OR w.user_id = caller_id)
+  AND greatest(abs(w.total_amount), abs(w.shipping_fee), abs(w.tax), 0) < 100000000
+  AND (w.customer_id IS NULL OR w.customer_id IN (SELECT id FROM shop_customers))
+"""
+APPLY_PERMITTED_ORDER_CHANGES = f"""
+SELECT * FROM ({merged("shop_orders", f"{_PERMITTED} AND op = 'update'")})
+ANTI JOIN ({_PERMITTED} AND op = 'delete') USING (id)
+"""
+
 BACKFILL_CUSTOMER_OWNERS = """
 SELECT c.id,
        coalesce(c.user_id, IF(count(DISTINCT o.user_id) = 1, max(o.user_id), NULL)) AS user_id,

@@ -26,7 +26,9 @@ def stream_order_summary(spark: SparkSession, folder: str, run_time: datetime =
     data = Dataset(spark, folder)
     store = data.store()
     serving.publish_summary(store)
-    data.replay([ORDER_DOCUMENTS], lambda documents: ingest.ingest_documents(documents, store.root, run_time, keep_summary=True))
+    data.replay(
+        [ORDER_DOCUMENTS], lambda documents: ingest.ingest_documents(documents, store.root, run_time, keep_summary=True)
+    )
     return Store(spark, store.root).read(serving.ORDER_SUMMARY)
 
 
@@ -51,7 +53,9 @@ def stream_dedup_documents(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     root, table = data.empty_store().root, ingest.DISTINCT_DOCUMENTS
     data.replay([ORDER_DOCUMENTS], lambda documents: ingest.drop_repeated_bodies(documents, root))
-    return read_table(spark, f"{root}/{table.name}", table).select("platform", "user_id", "content_hash", "raw_bytes", "doc_id")
+    return read_table(spark, f"{root}/{table.name}", table).select(
+        "platform", "user_id", "content_hash", "raw_bytes", "doc_id"
+    )
 
 
 def stream_job_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,7 +112,9 @@ SCRAPED_ROWS = Table(
 
 def _writes_to(table: Table, name: str) -> Table:
     """The feed of unchecked changes to ``table``; its amounts may be larger than the table can hold."""
-    fields = {column: SENT_AMOUNT if column in table.amounts else table.columns[column] for column in value_columns(table)}
+    fields = {
+        column: SENT_AMOUNT if column in table.amounts else table.columns[column] for column in value_columns(table)
+    }
     head = {"write_id": "bigint", "sent_at": INSTANT, **of_type(TEXT, "caller_id", "op", "id")}
     return Table(name, {**head, **fields}, key=("write_id",))
 

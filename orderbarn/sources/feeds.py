@@ -44,7 +44,11 @@ def with_job(
     """Tag captures with the run that made them. An argument wins over the rows' own value unless it is empty."""
     given = {"platform": platform, "user_id": user_id, "job_id": job_id}
     return rows.withColumns(
-        {name: F.lit(value or None).cast("string") for name, value in given.items() if value or name not in rows.columns}
+        {
+            name: F.lit(value or None).cast("string")
+            for name, value in given.items()
+            if value or name not in rows.columns
+        }
     )
 
 

@@ -26,6 +26,8 @@ from orderbarn.sources.files import Folder
 MAX_CHANGE_FOLDERS = 32
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
+UpsertMode = Literal["merge", "amend"]
+
 
 @dataclass(frozen=True)
 class Write:
@@ -38,7 +40,7 @@ class Write:
     All modes but ``replace`` look at ``rows`` first and write nothing if there are none, so stage costly rows.
     """
 
-    mode: Literal["replace", "append", "merge", "amend"]
+    mode: Literal["replace", "append"] | UpsertMode
     table: Table
     rows: DataFrame
     # For ``append``: a table with the same keys that is cheaper to search.
@@ -108,7 +110,9 @@ class Store:
 
     def compact(self, *tables: Table) -> None:
         """Rewrite those of the tables that have grown to several folders."""
-        scattered = [table for table in tables if len(self._folders(table, "rows") + self._folders(table, "changes")) > 1]
+        scattered = [
+            table for table in tables if len(self._folders(table, "rows") + self._folders(table, "changes")) > 1
+        ]
         self.commit(*(Write("replace", table, self.read_for_rewrite(table)) for table in scattered))
 
     def superseded_folders(self) -> list[str]:

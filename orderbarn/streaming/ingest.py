@@ -17,7 +17,9 @@ from orderbarn.sources.files import Scratch
 from orderbarn.sources.store import Store, Write
 from orderbarn.streaming.sinks import drop_copies, into_store, resumable
 
-DISTINCT_DOCUMENTS = Table("distinct_documents", {**ORDER_DOCUMENTS.columns, "content_hash": TEXT, "raw_bytes": "bigint"})
+DISTINCT_DOCUMENTS = Table(
+    "distinct_documents", {**ORDER_DOCUMENTS.columns, "content_hash": TEXT, "raw_bytes": "bigint"}
+)
 
 
 def ingest_documents(
@@ -38,7 +40,9 @@ def ingest_documents(
         customers, orders, items = loading.upserts(parsed, run_time or datetime.now(UTC), "amend")
         writes = [customers, orders, items, loading.RESPONSES.quarantine(parsed)]
         if keep_summary:
-            writes.append(serving.summary_write(store, serving.summary_changes(store, scratch, orders.rows, items.rows)))
+            writes.append(
+                serving.summary_write(store, serving.summary_changes(store, scratch, orders.rows, items.rows))
+            )
         return writes
 
     return into_store(resumable(documents, root, "documents", interval), root, plan)
@@ -77,4 +81,6 @@ def drop_repeated_bodies(documents: DataFrame, root: str, interval: str | None =
         "*", "sha2(raw, 256) AS content_hash", "bigint(octet_length(raw)) AS raw_bytes"
     )
     distinct = drop_copies(hashed, ["platform", "user_id", "content_hash"])
-    return resumable(distinct, root, DISTINCT_DOCUMENTS.name, interval).start(f"{root}/{DISTINCT_DOCUMENTS.name}", "parquet")
+    return resumable(
+        distinct, root, DISTINCT_DOCUMENTS.name, interval
+    ).start(f"{root}/{DISTINCT_DOCUMENTS.name}", "parquet")

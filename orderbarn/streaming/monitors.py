@@ -18,10 +18,14 @@ from orderbarn.streaming.sinks import drop_copies, into_store, resumable
 
 JOB_REQUESTS = Table("job_requests", {"job_id": TEXT, "requested_at": INSTANT}, ("job_id",))
 JOB_CAPTURES = Table(
-    "job_captures", {"capture_id": "bigint", **of_type(TEXT, "feed", "job_id"), "captured_at": INSTANT}, ("capture_id", "feed")
+    "job_captures",
+    {"capture_id": "bigint", **of_type(TEXT, "feed", "job_id"), "captured_at": INSTANT},
+    ("capture_id", "feed"),
 )
 JOB_STATUS = Table(
-    "job_status", {"job_id": TEXT, "captures": COUNT, "first_capture": INSTANT, "status": TEXT, **AUDIT_TIMES}, ("job_id",)
+    "job_status",
+    {"job_id": TEXT, "captures": COUNT, "first_capture": INSTANT, "status": TEXT, **AUDIT_TIMES},
+    ("job_id",),
 )
 
 _DAILY_COUNTS = {"platform": TEXT, "capture_day": "date", **of_type(COUNT, "pages", "redirects")}
@@ -57,7 +61,10 @@ def track_job_status(
         )
         # A job's captures only grow, so their number orders the versions of its status.
         changes = as_changes(job_status(*so_far), JOB_STATUS, "requested_at", "captures", datetime.now(UTC))
-        return [Write("amend", JOB_STATUS, scratch.stage(changes)), *(Write("append", log, rows) for log, rows in arrived.items())]
+        return [
+            Write("amend", JOB_STATUS, scratch.stage(changes)),
+            *(Write("append", log, rows) for log, rows in arrived.items()),
+        ]
 
     return into_store(resumable(events, root, JOB_STATUS.name, interval), root, plan)
 
@@ -73,15 +80,24 @@ def track_login_redirects(pages: DataFrame, root: str, interval: str | None = No
         f"IF({is_redirect} AND user_id != '', user_id, NULL) AS affected_owner",
     )
     running = aggregate(
-        drop_copies(captures, ["page_id"]), [*day, "affected_owner"], "count(*) AS pages", "count_if(is_redirect) AS redirects"
+        drop_copies(captures, ["page_id"]),
+        [*day, "affected_owner"],
+        "count(*) AS pages",
+        "count_if(is_redirect) AS redirects",
     )
 
     def plan(updated: DataFrame, store: Store, scratch: Scratch) -> list[Write]:
         # Running counts only grow, so the larger of the old and the updated one is current.
         both = store.read(OWNER_REDIRECTS).unionByName(updated)
-        owners = scratch.stage(aggregate(both, [*day, "affected_owner"], "max(pages) AS pages", "max(redirects) AS redirects"))
+        owners = scratch.stage(
+            aggregate(both, [*day, "affected_owner"], "max(pages) AS pages", "max(redirects) AS redirects")
+        )
         daily = aggregate(
-            owners, day, "sum(pages) AS pages", "sum(redirects) AS redirects", "count(affected_owner) AS owners_affected"
+            owners,
+            day,
+            "sum(pages) AS pages",
+            "sum(redirects) AS redirects",
+            "count(affected_owner) AS owners_affected",
         )
         return [Write("replace", OWNER_REDIRECTS, owners), Write("replace", DAILY_REDIRECTS, daily)]
 

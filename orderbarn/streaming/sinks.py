@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderbarn.sources.files import Scratch
-from orderbarn.sources.store import Store, Write
+from orderbarn.sources.store import ConcurrentCommit, Store, Write
 
+_COMMIT_ATTEMPTS = 5
 _COPY_SALTS = 64
 
 
@@ -24,12 +25,21 @@ def resumable(stream: DataFrame, root: str, name: str, interval: str | None) ->
 def into_store(
     writer: DataStreamWriter, root: str, plan: Callable[[DataFrame, Store, Scratch], Iterable[Write]]
 ) -> StreamingQuery:
-    """Start the stream, and commit the writes that ``plan`` makes of each batch together."""
+    """Start the stream, and commit the writes that ``plan`` makes of each batch together.
+
+    Other streams and jobs may write to the same store. A batch that one of them overtakes is planned again.
+    """
 
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
-        store = Store(batch.sparkSession, root)
-        with Scratch(store.spark) as scratch:
-            store.commit(*plan(batch, store, scratch))
+        for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
+            store = Store(batch.sparkSession, root)
+            try:
+                with Scratch(store.spark) as scratch:
+                    store.commit(*plan(batch, store, scratch))
+                return
+            except ConcurrentCommit:
+                if not attempts_left:
+                    raise
 
     return writer.foreachBatch(commit_batch).start()
 

@@ -74,7 +74,9 @@ def group(pattern: str, text: str | None) -> str | None:
 def embedded_json(html: str | None, base: bool = False) -> tuple[str, str | None]:
     found = scripts(html)
     offers = [("next_data", text) for tag, text in found if tag.get("id") == "__NEXT_DATA__"][:1]
-    offers += [("data_json", value) for tag, text in found if "data-json" in tag and (value := text or tag["data-json"])][:1]
+    offers += [
+        ("data_json", value) for tag, text in found if "data-json" in tag and (value := text or tag["data-json"])
+    ][:1]
     for _, text in found:
         patterns = {"initial_state": r"window\.__INITIAL_STATE__\s*=\s*(\{.+?\});"}
         if not base:
@@ -105,7 +107,9 @@ def page_documents(pages: list[dict], responses: list[dict]) -> dict[int, tuple[
         is_base = page["platform"] == "base"
         method, text = embedded_json(page["html"], is_base)
         asked = zip(("api_url", "api_link"), ((page["job_id"], key) for key in page_keys(page))) if is_base else ()
-        answers = [(how, latest[key]["doc_id"], latest[key]["raw"]) for how, key in asked if None not in key and key in latest]
+        answers = [
+            (how, latest[key]["doc_id"], latest[key]["raw"]) for how, key in asked if None not in key and key in latest
+        ]
         documents[page["page_id"]] = (*answers, (method, None, text))[0]
     return documents
 
@@ -117,7 +121,9 @@ def select(scope: Element, selector: str) -> list[Element]:
         children = [child for child in parent if child.tag != "#text"]
         cells = {"td:first-child": children[:1], "td:nth-child(2)": children[1:2], "td:last-child": children[-1:]}
         matches.update(child for child in cells.get(selector, ()) if child.tag == "td")
-        matches.update(child for child in children if selector in (f".{name}" for name in child.get("class", "").split()))
+        matches.update(
+            child for child in children if selector in (f".{name}" for name in child.get("class", "").split())
+        )
         matches.update(child for child in children if selector in (f"[{name}]" for name in child.attrib))
     return [element for element in scope.iter() if element in matches]
 
@@ -154,7 +160,9 @@ def flat_list_rows(pages: list[dict]) -> list[tuple]:
         for number, (order_id, name, total) in enumerate(list_rows(page)[2][:10], start=1):
             stand_in = f"{page['platform'].upper()}-{number}-{int(page['captured_at'].timestamp())}"
             platform = page["platform"].lower()
-            flat.append((page["page_id"], number, platform, order_id or stand_in, name, total, page["user_id"], page["job_id"]))
+            flat.append(
+                (page["page_id"], number, platform, order_id or stand_in, name, total, page["user_id"], page["job_id"])
+            )
     return flat
 
 

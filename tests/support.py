@@ -96,7 +96,9 @@ def assert_same_rows(frame, expected) -> None:
         return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in found)
 
     actual, wanted = counted(rows(frame)), counted(expected)
-    assert {"surplus": list(actual - wanted)[:3], "missing": list(wanted - actual)[:3]} == {"surplus": [], "missing": []}
+    assert {
+        "surplus": list(actual - wanted)[:3], "missing": list(wanted - actual)[:3]
+    } == {"surplus": [], "missing": []}
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -45,7 +45,9 @@ def test_the_summary_counts_a_total_once_per_line_unless_it_is_exact(data):
 
 
 def test_product_shares_count_orders_without_lines_and_skip_ownerless_shops(data):
-    shares = rows(dashboard.product_order_ratio(*data.tables(ORDERS, ORDER_ITEMS)), "user_id", "product_name", "percentage")
+    shares = rows(
+        dashboard.product_order_ratio(*data.tables(ORDERS, ORDER_ITEMS)), "user_id", "product_name", "percentage"
+    )
     assert set(shares) == {("u1", "A", 50), ("u1", "B", 50), (None, "A", None)}
 
 
@@ -88,11 +90,23 @@ def test_search(data, search, expected):
     ],
 )
 def test_a_viewer_sees_their_own_rows_and_the_shared_ones(data, viewer, strict, expected):
-    assert dict(rows(serving.views_for(data.store(), viewer, strict)["order_list"], "order_id", "customer_name")) == expected
+    assert dict(
+        rows(serving.views_for(data.store(), viewer, strict)["order_list"], "order_id", "customer_name")
+    ) == expected
     items = visibility.visible_items(*data.tables(ORDER_ITEMS, ORDERS), viewer, strict)
     assert {order_id for (order_id,) in rows(items, "order_id")} == expected.keys() - {"2"}
 
 
+def test_sql_views_follow_the_viewer_variable(data):
+    serving.define_visible_tables(data.store())
+    counts = ", ".join(
+        f"(SELECT count(*) FROM visible_{name}) AS {name}" for name in ("customers", "orders", "order_items")
+    )
+    for viewer, expected in {"NULL": (1, 1, 1), "'u1'": (1, 3, 3), "'u2'": (2, 1, 1)}.items():
+        data.spark.sql(f"SET VARIABLE viewer = {viewer}")
+        assert rows(data.spark.sql(f"SELECT {counts}")) == [expected]
+
+
 def test_audits_report_a_missing_column_and_cover_empty_tables(export):
     empty = export()
     checks = audits.check_required_fields({CUSTOMERS: empty.read(CUSTOMERS).drop("name", "platform")})

@@ -37,8 +37,22 @@ def test_only_exactly_one_strict_value_is_json(feed):
         "true": "boolean",
         "\tnull": "null",
     }
-    invalid = [None, "", " \n", "NaN", '{"a": Infinity}', "{} x", "{}{}", "1,2", "{}]", "{},0]", "[1,]", "{'a': 1}", "01"]
-    invalid += ['"a\nb"', "{} // note", "﻿{}", "[" * 5000, "🍅" * 600]
+    invalid = [
+        None,
+        "",
+        " \n",
+        "NaN",
+        '{"a": Infinity}',
+        "{} x",
+        "{}{}",
+        "1,2",
+        "{}]",
+        "{},0]",
+        "[1,]",
+        "{'a': 1}",
+        "01",
+    ]
+    invalid += ['"a\nb"', "{} // note", "\N{BYTE ORDER MARK}{}", "[" * 5000, "🍅" * 600]
     result = keyed(documents.read_bodies(feed([*valid, *invalid])).drop("order_key"))
     expected = [(True, kind, None) for kind in valid.values()] + [(False, None, raw and raw[:500]) for raw in invalid]
     assert result == dict(enumerate(expected))
@@ -119,7 +133,9 @@ def test_customer_comes_from_the_account_or_else_from_the_buyer(check):
         {
             body(buyer=buyer): ("5", "5", "佐藤", "b@mail.example", "1", "9990001", "北県 2F"),
             body(buyer=buyer, crm_customer={}): (None, "", "", "", "", "9990001", "北県 2F"),
-            body(buyer={"mail_address": "m", "tel": "2"}, crm_customer={"name": " N "}): ("m", "", " N ", "m", "2", "", ""),
+            body(
+                buyer={"mail_address": "m", "tel": "2"}, crm_customer={"name": " N "}
+            ): ("m", "", " N ", "m", "2", "", ""),
             body(crm_customer={"customer_id": 0, "id": "c"}): ("c", "c", "", "", "", "", ""),
             json.dumps({"order_header": {"id": 1}, "buyer": buyer}): (None, "", "", "", "", "", ""),
         },
@@ -155,7 +171,10 @@ def test_verdicts_apply_in_order(export):
 
 def test_line_defaults(feed):
     lines = [{"amount": 0, "quantity": 0, "price": 100, "barcode": "49"}, {"amount": "0", "price": 100}, {}, {}]
-    bodies = [body(orders=lines), body(items=[{"id": 6, "name": "米", "quantity": 3, "unit_price": "20", "barcode": "49"}])]
+    bodies = [
+        body(orders=lines),
+        body(items=[{"id": 6, "name": "米", "quantity": 3, "unit_price": "20", "barcode": "49"}]),
+    ]
     assert sorted(rows(documents.order_lines(documents.parse_documents(feed(bodies))))) == [
         (0, 1, "", "商品名不明", 1, "個", 100, 100, "49"),
         (0, 2, "", "商品名不明", 0, "個", 100, 0, ""),
@@ -179,6 +198,12 @@ def test_lines_are_rounded_and_saved_all_or_none(feed):
 
 
 def test_census_tells_absent_null_and_empty_apart(feed):
-    bodies = ['{"a": null, "a": 0, "B": "0"}', '{"order_header": {"a": null}, "beside": 1}', "{}", "[1]", '{"order_header": 1}']
+    bodies = [
+        '{"a": null, "a": 0, "B": "0"}',
+        '{"order_header": {"a": null}, "beside": 1}',
+        "{}",
+        "[1]",
+        '{"order_header": 1}',
+    ]
     census = document_audits.field_census(feed(bodies))
     assert keyed(census.drop("platform", "first_seen")) == {"a": (2, 1, 1, 1), "B": (1, 2, 0, 0)}

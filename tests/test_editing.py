@@ -39,7 +39,10 @@ def test_line_upserts_default_quantity_and_unit_but_keep_the_subtotal(export):
     data = export(
         shop_orders=[order("A")],
         shop_order_items=[line("A", 1, quantity=Decimal(5), unit="箱")],
-        item_writes=[write(1, "upsert", "A-1", quantity=Decimal(0), price=Decimal(7)), write(2, "upsert", "A-2", order_id="A")],
+        item_writes=[
+            write(1, "upsert", "A-1", quantity=Decimal(0), price=Decimal(7)),
+            write(2, "upsert", "A-2", order_id="A"),
+        ],
     )
     store = data.store()
     editing.apply_upserts(data.read(ITEM_WRITES), ORDER_ITEMS, store, NOW)
@@ -49,7 +52,7 @@ def test_line_upserts_default_quantity_and_unit_but_keep_the_subtotal(export):
 def test_batches_without_effect_write_nothing(export, store):
     writes = export(customer_writes=[write(1, "delete", "unknown")]).read(CUSTOMER_WRITES)
     assert not editing.apply_upserts(writes, CUSTOMERS, store, NOW)
-    assert not editing.delete_customers(writes, store, NOW)
+    assert not editing.apply_deletes(writes, CUSTOMERS, store, NOW)
     assert not files_under(store.root)
 
 
@@ -62,18 +65,41 @@ def test_deletes_reach_only_the_children_of_stored_rows(export):
         customer_writes=[write(1, "delete", "c"), write(2, "delete", "gone"), write(3, "update", "d")],
     )
     store = data.store()
-    editing.delete_orders(data.read(ORDER_WRITES), store)
-    editing.delete_customers(data.read(CUSTOMER_WRITES), store, NOW)
+    editing.apply_deletes(data.read(ORDER_WRITES), ORDERS, store, NOW)
+    editing.apply_deletes(data.read(CUSTOMER_WRITES), CUSTOMERS, store, NOW)
     assert keyed(store.read(ORDERS), "id", "customer_id", "updated_at") == {"B": (None, NOW), "C": ("gone", None)}
     assert sorted(rows(store.read(ORDER_ITEMS), "id")) == [("B-1",), ("gone-1",)]
     assert rows(store.read(CUSTOMERS), "id") == [("d",)]
 
 
+def test_callers_change_only_the_lines_of_orders_that_they_may_see(export):
+    data = export(
+        shop_orders=[order("mine", user_id="me"), order("shared"), order("theirs", user_id="them")],
+        shop_order_items=[line(key, 1) for key in ("mine", "shared", "theirs", "gone")],
+        item_writes=[
+            write(1, "update", "mine-1", caller_id="me", sku="changed"),
+            write(2, "update", "mine-1", caller_id="me", order_id="theirs"),
+            write(3, "update", "mine-1", caller_id="me", price=Decimal(10**8)),
+            write(4, "delete", "mine-1"),
+            write(5, "delete", "shared-1"),
+            write(6, "delete", "gone-1", caller_id="me"),
+            write(7, "update", "unknown", caller_id="me"),
+        ],
+    )
+    store = data.store()
+    editing.apply_permitted_changes(data.read(ITEM_WRITES), ORDER_ITEMS, store, NOW)
+    assert keyed(store.read(ORDER_ITEMS), "id", "sku") == {"mine-1": "changed", "theirs-1": None, "gone-1": None}
+    rejected = keyed(store.read(editing.REJECTED_WRITES[ORDER_ITEMS]), "write_id", "reason")
+    assert rejected == {2: "moves_away", 3: "overflow", 4: "hidden", 6: "hidden", 7: "not_found"}
+
+
 def test_backfill_writes_the_repaired_customers(export):
     orders = [("c", "u1", "base"), ("c", None, "base"), ("d", "u1", "base"), ("d", "u2", "BASE")]
     store = export(
         shop_customers=[customer("c", phone="1"), customer("d")],
-        shop_orders=[order(str(n), customer_id=key, user_id=user, platform=shop) for n, (key, user, shop) in enumerate(orders)],
+        shop_orders=[
+            order(str(n), customer_id=key, user_id=user, platform=shop) for n, (key, user, shop) in enumerate(orders)
+        ],
     ).store()
     assert keyed(editing.backfill_customer_owners(store, NOW), "id", "outcome") == {"c": "assigned", "d": "conflict"}
     assert keyed(store.read(CUSTOMERS), "id", "user_id", "platform", "phone", "updated_at") == {
@@ -102,7 +128,7 @@ def test_the_summary_follows_orders_between_shops_and_notices_other_writers(expo
     )
     store = data.store()
     serving.publish_summary(store)
-    editing.delete_orders(data.read(ORDER_WRITES), store)
+    editing.apply_deletes(data.read(ORDER_WRITES), ORDERS, store, NOW)
     assert keyed(serving.upsert_orders_with_summary(data.read(ORDER_WRITES), store, NOW).drop("platform")) == {
         "leaves": ("removed", None, None, None, None),
         "arrives": ("added", 1, 200, 2, 1),

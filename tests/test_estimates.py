@@ -100,7 +100,9 @@ def test_cancellation_risk_does_not_look_at_the_scored_statuses(spark, folder):
         "* EXCEPT (status, job_id, created_at, updated_at)",
         "IF(order_date < TIMESTAMP '2025-04-01T00:00:00Z', status, NULL) AS status",
     )
-    risks = [keyed(predict_cancellations(known, CUT_OFF), "order_id", "risk") for known in (orders, blinded.repartition(5))]
+    risks = [
+        keyed(predict_cancellations(known, CUT_OFF), "order_id", "risk") for known in (orders, blinded.repartition(5))
+    ]
     assert risks[0] == risks[1]
 
 

@@ -47,6 +47,7 @@ def test_the_first_candidate_that_is_json_ends_the_search(feed):
         DATA("{broken") + DATA("[2]") + CODE(ORDER_DATA) + CODE(STATE): ("order_data", '{"o":1}'),
         NEXT('{"a": NaN}') + CODE(ORDER_DATA + STATE): ("initial_state", '{"s":\n1}'),
         CODE('window.__INITIAL_STATE__ = {"s":"};"};' + ORDER_DATA) + LINKED("[1] x") + LINKED("7"): ("json_ld", "7"),
+        CODE(f'var orderData = {{"long": "{"a🍅" * 100_000}"}};'): ("order_data", f'{{"long": "{"a🍅" * 100_000}"}}'),
         NEXT("{ }") + LINKED("[4]"): ("none", None),
         None: ("none", None),
     }
@@ -87,10 +88,15 @@ def test_base_pages_prefer_the_last_usable_response_of_their_job(export):
 
 
 def test_order_keys(export):
-    decoys = '<link href="/orders/order/L"><!-- <a href="/orders/order/C"> --><script>"<a href=/orders/order/S>"</script>'
+    decoys = '<link href="/orders/order/L"><!-- <a href="/orders/order/C"> -->'
+    decoys += '<script>"<a href=/orders/order/S>"</script>'
     pages = [
         page(1, None, target_url="/ORDERS/Order/aB1-2", url="/orders/order/77x"),
-        page(2, decoys + '<abbr href="/orders/order/B"><a href="/Orders/order/U"><A HREF=/orders/order/&#75;2>', url="/orders/"),
+        page(
+            2,
+            decoys + '<abbr href="/orders/order/B"><a href="/Orders/order/U"><A HREF=/orders/order/&#75;2>',
+            url="/orders/",
+        ),
         page(3, '<a href="/orders/order/-"><a href="/orders/order/later">', url="/orders/"),
         page(4, '<a href="/orders/order/K">', target_url=None, url=None),
     ]
@@ -103,8 +109,12 @@ def test_order_keys(export):
 
 
 def test_page_props_are_unwrapped_only_if_they_hold_an_order(feed):
-    wrapped = [{"props": {"pageProps": inner}, "é": 1, "Z": 2} for inner in ({"order": None, "b": 1}, {"x": 1}, ["order"])]
-    result = keyed(extraction.unwrap_page_props(feed([*(NEXT(json.dumps(value)) for value in wrapped), NEXT("{}"), NEXT("[1]")])))
+    wrapped = [
+        {"props": {"pageProps": inner}, "é": 1, "Z": 2} for inner in ({"order": None, "b": 1}, {"x": 1}, ["order"])
+    ]
+    result = keyed(
+        extraction.unwrap_page_props(feed([*(NEXT(json.dumps(value)) for value in wrapped), NEXT("{}"), NEXT("[1]")]))
+    )
     assert {number: (*head, json.loads(text)) for number, (*head, text) in result.items()} == {
         0: (True, "b,order", {"order": None, "b": 1}),
         1: (False, "Z,props,é", wrapped[1]),

@@ -52,7 +52,10 @@ def test_replay_over_slices(busy_writes, slices):
 
 @pytest.mark.parametrize("slices", [3, 60])
 def test_runs_over_slices(busy_writes, slices):
-    events = sorted(table_rows(busy_writes.folder, "order_writes"), key=lambda row: (repr(row["id"]), row["sent_at"], row["write_id"]))
+    events = sorted(
+        table_rows(busy_writes.folder, "order_writes"),
+        key=lambda row: (repr(row["id"]), row["sent_at"], row["write_id"]),
+    )
     expected = []
     for key, own in groupby(events, lambda row: row["id"]):
         runs = [(status, [row["sent_at"] for row in run]) for status, run in groupby(own, lambda row: row["status"])]
@@ -73,7 +76,9 @@ def test_identities_over_long_chains_and_one_address_for_a_third_of_all(export,
         for number, chain in enumerate((shuffled, ascending), start=1)
         for place, key in enumerate(chain)
     ]
-    records += [customer(f"shared{number}", email=chance.choice(["x@mail.example", "X@mail.example "])) for number in range(300)]
+    records += [
+        customer(f"shared{number}", email=chance.choice(["x@mail.example", "X@mail.example "])) for number in range(300)
+    ]
     records += [customer(key, email=" ", phone="000-0000") for key in ("～", "🍅")]
     records += [customer(f"{key}9", phone="9") for key in ("～", "🍅")]
     data = export(shop_customers=records)
@@ -105,7 +110,9 @@ def test_product_sets_with_one_giant_order(export, chance):
     contents["giant"] = [*"abcdefgh", *(f"rare {number}" for number in range(3000))]
     data = export(
         shop_orders=[order(key, user_id="u") for key in contents],
-        shop_order_items=[line(key, n, product_name=name) for key, names in contents.items() for n, name in enumerate(names)],
+        shop_order_items=[
+            line(key, n, product_name=name) for key, names in contents.items() for n, name in enumerate(names)
+        ],
     )
     expected = [("u", subset, count, count / 401) for subset, count in counts.items() if count >= 5]
     assert_same_rows(baskets.frequent_product_sets(*data.tables(ORDERS, ORDER_ITEMS)), expected)

@@ -26,14 +26,17 @@ from tests.support import at, customer, files_under, keyed, order, page, rows
         ("<div class=x>a</i></li>b<img class=x>c<div/>d</div>e</div>f", ["abcde", ""]),
         ("<DIV CLASS='y\tx' class=z>\n a \n&nbsp;b&#x3000;c&yen;　</DIV>", ["a \xa0b　c¥"]),
         ('<i class="X x-y" title="class=x">a</i>', []),
-        ("<p class=x>1 < 2<!-- <b class=x> --><script>'<b class=x>'</script><template><b class=x>t</template>", ["1 < 2"]),
+        (
+            "<p class=x>1 < 2<!-- <b class=x> --><script>'<b class=x>'</script><template><b class=x>t</template>",
+            ["1 < 2"],
+        ),
         ('<p class=x>a<b class="x', ["a"]),
         ("<div>" * 5000 + "<p class=x>deep", ["deep"]),
     ],
     ids=lambda value: str(value)[:30],
 )
 def test_markup_is_nested_as_a_browser_nests_it(html, texts):
-    assert [text for _, _, text, _ in page_elements(html, frozenset([".x"]))] == texts
+    assert [text for _, _, text, _ in page_elements([html], frozenset([".x"]))[0]] == texts
 
 
 def test_fields_fall_back_from_selector_to_selector(export):
@@ -101,7 +104,9 @@ def test_displayed_totals(export):
         None: None,
     }
     feed = export(scraped_rows=[scraped_row(number, "A", total=text) for number, text in enumerate(expected)])
-    assert keyed(scraped.normalise(feed.read(SCRAPED_ROWS)), "row_id", "total_amount") == dict(enumerate(expected.values()))
+    assert keyed(
+        scraped.normalise(feed.read(SCRAPED_ROWS)), "row_id", "total_amount"
+    ) == dict(enumerate(expected.values()))
 
 
 def test_appending_takes_batches_without_optional_columns_and_saves_a_row_once(export, store):
@@ -116,7 +121,11 @@ def test_appending_takes_batches_without_optional_columns_and_saves_a_row_once(e
 
 
 def test_migration_leaves_stored_orders_alone_and_inserts_nothing_twice(export):
-    feed = [scraped_row(1, "A", total="9"), scraped_row(2, " Ｂ ", customer="Sato"), scraped_row(3, "C", customer="Sato")]
+    feed = [
+        scraped_row(1, "A", total="9"),
+        scraped_row(2, " Ｂ ", customer="Sato"),
+        scraped_row(3, "C", customer="Sato"),
+    ]
     feed += [scraped_row(4, "取得不可"), scraped_row(5, "C", platform=" ")]
     data = export(scraped_rows=feed, shop_orders=[order("A")])
     store = data.store()
@@ -129,7 +138,8 @@ def test_migration_leaves_stored_orders_alone_and_inserts_nothing_twice(export):
 
 def test_selectors_learned_from_stored_orders_read_the_held_out_ones(export):
     def entry(number: int) -> str:
-        return f"""<div class="ui entry"><div class="ui head"><a class="ui ref">N{number}</a><i class="ui">July</i></div>
+        return f"""<div class="ui entry">
+            <div class="ui head"><a class="ui ref">N{number}</a><i class="ui">July</i></div>
             <span class="ui who">name　of c{number}</span><span class="ui fee">¥500</span>
             <span class="ui sum">¥{1000 + number:,}</span></div>"""
 
@@ -140,6 +150,11 @@ def test_selectors_learned_from_stored_orders_read_the_held_out_ones(export):
         shop_customers=[customer(f"c{n}") for n in known],
     )
     learned = analytics.learn_list_selectors(data.spark, data.folder).where("rank = 1")
-    assert keyed(learned, "field", "selector") == {"rows": ".entry", "order_id": ".ref", "customer": ".who", "total": ".sum"}
+    assert keyed(learned, "field", "selector") == {
+        "rows": ".entry",
+        "order_id": ".ref",
+        "customer": ".who",
+        "total": ".sum",
+    }
     recovered = keyed(analytics.recover_redesigned_lists(data.spark, data.folder), "order_id", "customer_name", "total")
     assert recovered == {f"N{n}": (f"name　of c{n}", f"¥{1000 + n:,}") for n in range(12)}

@@ -1,12 +1,11 @@
 """The jobs that load documents and pages, in batch and as streams. Broken inputs are made up for the tests."""
 
-import json
 from pathlib import Path
 
 import pytest
 
 from orderbarn.operators import dashboard
-from orderbarn.plans import listing, loading, serving
+from orderbarn.plans import dispatching, listing, loading, serving
 from orderbarn.queries import documents, documents_sql
 from orderbarn.queries.dataset import RUN_TIME
 from orderbarn.schemas import (
@@ -19,9 +18,22 @@ from orderbarn.schemas import (
     ORDERS,
 )
 from orderbarn.sources.feeds import read_stream, read_table
-from orderbarn.sources.store import Store
-from orderbarn.streaming import ingest, monitors
-from tests.support import assert_same_rows, at, body, customer, document, files_under, keyed, line, order, page, rows, sql_rows
+from orderbarn.sources.store import Store, Write
+from orderbarn.streaming import ingest, monitors, sinks
+from tests.support import (
+    assert_same_rows,
+    at,
+    body,
+    customer,
+    document,
+    files_under,
+    keyed,
+    line,
+    order,
+    page,
+    rows,
+    sql_rows,
+)
 
 # Listed in the order of arrival: the newest version of order A comes first, and leaves its owner unsaid.
 FEED = [
@@ -62,6 +74,10 @@ def deliver(export, tmp_path):
     return arrive
 
 
+def carrying(raw: str) -> str:
+    return f'<script id="__NEXT_DATA__">{raw}</script>'
+
+
 def assert_loaded(data, root: str) -> None:
     store = Store(data.spark, root)
     for table, sql in LOADED.items():
@@ -99,7 +115,10 @@ def test_empty_batches_write_nothing(export, store):
 
 
 def test_a_stopped_load_is_completed_from_written_state(data, export):
-    batches = {name: export(order_documents=part).read(ORDER_DOCUMENTS) for name, part in {"a": FEED[:3], "b": FEED[3:]}.items()}
+    batches = {
+        name: export(order_documents=part).read(ORDER_DOCUMENTS)
+        for name, part in {"a": FEED[:3], "b": FEED[3:]}.items()
+    }
     store = data.store()
     loading.ingest_in_batches(batches, store, RUN_TIME, stop_after=("a", ORDERS))
     assert ("B",) in rows(store.read(ORDERS), "id")
@@ -122,7 +141,9 @@ def test_a_restarted_stream_with_late_documents_equals_the_batch_load(data, deli
     root = data.store().root
     deliver(ORDER_DOCUMENTS, FEED[:3])
     for delivery in (FEED[3:5], FEED[5:] + FEED[:1]):
-        ingest.ingest_documents(deliver(ORDER_DOCUMENTS, delivery), root, RUN_TIME, keep_summary=True).awaitTermination()
+        ingest.ingest_documents(
+            deliver(ORDER_DOCUMENTS, delivery), root, RUN_TIME, keep_summary=True
+        ).awaitTermination()
         store = Store(data.spark, root)
         recomputed = dashboard.order_summary(store.read(ORDERS), store.read(ORDER_ITEMS))
         assert_same_rows(store.read(serving.ORDER_SUMMARY), rows(recomputed))
@@ -130,11 +151,16 @@ def test_a_restarted_stream_with_late_documents_equals_the_batch_load(data, deli
 
 
 def test_the_page_run_sorts_every_page_and_can_be_repeated(export, store):
-    def carrying(raw: str) -> str:
-        return f'<script id="__NEXT_DATA__">{raw}</script>'
-
-    pages = [page(1, carrying(body(orders=[{}, {}])))] * 2 + [page(2, carrying(body(""))), page(3, carrying(body("B")), target_url="")]
-    pages += [page(4, ""), page(5, "<p>", url="/TWO_FACTOR"), page(6, "<script></script>"), page(7, carrying("{broken"))]
+    pages = [page(1, carrying(body(orders=[{}, {}])))] * 2 + [
+        page(2, carrying(body(""))),
+        page(3, carrying(body("B")), target_url=""),
+    ]
+    pages += [
+        page(4, ""),
+        page(5, "<p>", url="/TWO_FACTOR"),
+        page(6, "<script></script>"),
+        page(7, carrying("{broken")),
+    ]
     feeds = export(detail_pages=pages).tables(DETAIL_PAGES, ORDER_DOCUMENTS)
     for _ in range(2):
         report = loading.collect_pages(*feeds, store, RUN_TIME)
@@ -155,6 +181,73 @@ def test_the_page_run_sorts_every_page_and_can_be_repeated(export, store):
     assert sorted(rows(store.read(ORDER_ITEMS), "id")) == [("A-1",), ("A-2",)]
 
 
+def test_wrapped_orders_and_nested_headers_are_rescued(export, store):
+    def wrapped(props: str) -> str:
+        return carrying(f'{{"props": {{"pageProps": {props}}}}}')
+
+    htmls = [carrying(body("regular")), wrapped(body("B")), wrapped(f'{{"order": {body("C")}}}')]
+    htmls += [f"<script>boot({body(key, buyer={'id': 'c'})})</script>" for key in ("D", "")] + ["<p>nothing here"]
+    pages, responses = export(
+        detail_pages=[page(*pair) for pair in enumerate(htmls)] * 2
+    ).tables(DETAIL_PAGES, ORDER_DOCUMENTS)
+    loading.collect_pages(pages, responses, store, RUN_TIME)
+    assert keyed(loading.rescue_pages(pages, store, RUN_TIME)) == {
+        1: ("page_props", "B", "accepted"),
+        2: ("page_props", "C", "accepted"),
+        3: ("recovered_header", "D", "accepted"),
+        4: ("recovered_header", "", "no_id"),
+    }
+    assert keyed(store.read(ORDERS), "id", "customer_id") == {"regular": None, "B": None, "C": None, "D": "c"}
+
+
+def test_a_refused_request_starts_no_run_and_fails_no_other(export, store):
+    def request(job_id: str, run_kind: str, platform: str, login_url: str = "/login") -> dict:
+        addresses = {"login_url": login_url, "target_url": "/orders"}
+        return {"job_id": job_id, "run_kind": run_kind, "platform": platform, "user_id": "u", **addresses}
+
+    listed = '<p class="order-row"><b class="order-id">N1</b>'
+    data = export(
+        collect_jobs=[
+            *(request(job_id, "generic", "marche") for job_id in ("single", "fruitless", "waiting")),
+            request("no url", "generic", "base", login_url=""),
+            request("simple", "simple", "ignored"),
+            request("unsupported", "list", "marche"),
+        ],
+        detail_pages=[
+            page(1, carrying(body("A", orders=[{}])), job_id="single"),
+            page(2, carrying(body("B")), job_id="no url"),
+            page(3, "<p>", job_id="fruitless"),
+        ],
+        list_pages=[page(1, listed, job_id="simple"), page(2, listed, job_id="unsupported"), page(3, listed)],
+    )
+    answers = dispatching.run_requests(
+        *data.tables(COLLECT_JOBS, DETAIL_PAGES, LIST_PAGES, ORDER_DOCUMENTS), store, RUN_TIME
+    )
+    assert keyed(answers, "job_id", "status", "pages", "records_saved") == {
+        "single": ("success", 1, 2),
+        "simple": ("success", 1, 1),
+        "fruitless": ("error", 1, 0),
+        "waiting": ("started", 0, 0),
+        **dict.fromkeys(("no url", "unsupported"), ("refused", 0, 0)),
+    }
+    assert rows(store.read(ORDERS), "id", "platform", "user_id") == [("A", "marche", "u")]
+    assert rows(store.read(listing.LIST_ORDERS), "page_id", "platform") == [(1, "base")]
+
+
+def test_a_batch_that_another_job_overtakes_is_planned_again(store, deliver):
+    seen_versions = []
+
+    def plan(batch, opened, _scratch):
+        seen_versions.append(opened.version)
+        store.commit(progress={"other job": "done"})
+        return [Write("append", ORDER_DOCUMENTS, batch)]
+
+    writer = sinks.resumable(deliver(ORDER_DOCUMENTS, FEED[:1]), store.root, "overtaken", None)
+    sinks.into_store(writer, store.root, plan).awaitTermination()
+    assert seen_versions == [0, 1]
+    assert rows(Store(store.spark, store.root).read(ORDER_DOCUMENTS), "doc_id") == [(5,)]
+
+
 def test_copies_on_both_sides_of_a_restart_count_once(store, deliver):
     shown = page(1, '<p class="order-row"><b class="order-id">N1</b>')
     redirected = page(2, None, url="/login", user_id="u", platform="Shopify")
@@ -165,11 +258,18 @@ def test_copies_on_both_sides_of_a_restart_count_once(store, deliver):
         monitors.track_login_redirects(pages, store.root).awaitTermination()
     store = Store(store.spark, store.root)
     assert rows(store.read(listing.LIST_ORDERS), "page_id", "order_id") == [(1, "N1")]
-    assert keyed(store.read(monitors.DAILY_REDIRECTS).drop("platform")) == {at().date(): (3, 2, 1), at(days=-9).date(): (1, 1, 0)}
+    assert keyed(
+        store.read(monitors.DAILY_REDIRECTS).drop("platform")
+    ) == {at().date(): (3, 2, 1), at(days=-9).date(): (1, 1, 0)}
 
 
 def test_bodies_are_remembered_across_a_restart(store, deliver):
-    later = [document(2, "{}", captured_at=at(days=-400)), document(3, "{ }"), document(4, "{}", user_id=""), document(5, None)]
+    later = [
+        document(2, "{}", captured_at=at(days=-400)),
+        document(3, "{ }"),
+        document(4, "{}", user_id=""),
+        document(5, None),
+    ]
     for delivery in ([document(1, "{}")], later):
         ingest.drop_repeated_bodies(deliver(ORDER_DOCUMENTS, delivery), store.root).awaitTermination()
     kept = read_table(store.spark, f"{store.root}/{ingest.DISTINCT_DOCUMENTS.name}", ingest.DISTINCT_DOCUMENTS)
@@ -183,10 +283,18 @@ def test_captures_count_whether_they_arrive_before_or_after_their_request(store,
     on_the_limit = page(1, None, job_id="a", captured_at=at(400))
     deliveries = [
         ([request("b"), request("c"), request("d", "list")], [on_the_limit], [document(99, None, job_id="c")]),
-        ([request("a")], [on_the_limit], [document(1, None, job_id="a", captured_at=at(500)), document(401, None, job_id="b")]),
+        (
+            [request("a")],
+            [on_the_limit],
+            [document(1, None, job_id="a", captured_at=at(500)), document(401, None, job_id="b")],
+        ),
     ]
     for delivery in deliveries:
         streams = map(deliver, (COLLECT_JOBS, DETAIL_PAGES, ORDER_DOCUMENTS), delivery)
         monitors.track_job_status(*streams, store.root).awaitTermination()
     status = Store(store.spark, store.root).read(monitors.JOB_STATUS)
-    assert keyed(status, "job_id", "captures", "status") == {"a": (2, "in_time"), "b": (1, "late"), "c": (0, "no_capture")}
+    assert keyed(status, "job_id", "captures", "status") == {
+        "a": (2, "in_time"),
+        "b": (1, "late"),
+        "c": (0, "no_capture"),
+    }

@@ -84,7 +84,9 @@ def test_order_keys_from_pages(spark, folder, detail_pages):
     for page in detail_pages:
         url_key, link_key = models.page_keys(page)
         api_url = (url_key or link_key) and pages.ORDER_API + (url_key or link_key)
-        expected.append((page["page_id"], url_key, models.group("/orders/order/([0-9]+)", page["url"]), link_key, api_url))
+        expected.append(
+            (page["page_id"], url_key, models.group("/orders/order/([0-9]+)", page["url"]), link_key, api_url)
+        )
     assert_same_rows(pages.order_keys_from_pages(spark, folder), expected)
 
 
@@ -131,7 +133,9 @@ def test_quarantine_pages(spark, folder, detail_pages, found, script_rows):
             "no_json": True,
         }
         if page["target_url"] and found[page["page_id"]][0] == "none":
-            expected.append((page["page_id"], page["url"], page["job_id"], next(filter(reasons.get, reasons)), page["html"]))
+            expected.append(
+                (page["page_id"], page["url"], page["job_id"], next(filter(reasons.get, reasons)), page["html"])
+            )
     assert_same_rows(pages.quarantine_pages(spark, folder), expected)
 
 
@@ -139,7 +143,11 @@ def test_collect_order_pages(spark, folder, detail_pages, found, saved_counts):
     expected = []
     for page in detail_pages:
         counts = saved_counts[page["page_id"]]
-        outcomes = {"bad_request": not page["target_url"], "no_json": found[page["page_id"]][0] == "none", "saved": any(counts)}
+        outcomes = {
+            "bad_request": not page["target_url"],
+            "no_json": found[page["page_id"]][0] == "none",
+            "saved": any(counts),
+        }
         outcome = next(filter(outcomes.get, outcomes), "nothing_saved")
         expected.append((page["page_id"], page["job_id"], outcome, outcome == "saved", *counts))
     assert_same_rows(pages.collect_order_pages(spark, folder), expected)
@@ -161,11 +169,15 @@ def test_extraction_coverage(spark, folder, detail_pages, found, saved_counts):
 
 
 def test_pages_to_dashboard(spark, folder, store_of_pages):
-    assert_same_rows(pages.pages_to_dashboard(spark, folder), store_of_pages.sql(dashboard_sql.ORDER_SUMMARY).fetchall())
+    assert_same_rows(
+        pages.pages_to_dashboard(spark, folder), store_of_pages.sql(dashboard_sql.ORDER_SUMMARY).fetchall()
+    )
 
 
 def test_stream_collect_pages(spark, folder, store_of_pages):
-    assert_same_rows(streams.stream_collect_pages(spark, folder), store_of_pages.sql(dashboard_sql.ORDER_LIST).fetchall())
+    assert_same_rows(
+        streams.stream_collect_pages(spark, folder), store_of_pages.sql(dashboard_sql.ORDER_LIST).fetchall()
+    )
 
 
 @pytest.fixture(scope="module")
@@ -197,7 +209,9 @@ def test_backfill_order_lists(spark, folder):
     for page in by_time(table_rows(folder, "list_pages")):
         for number, (order_id, *shown) in enumerate(models.list_rows(page)[2], start=1):
             if order_id:
-                sightings[page["platform"].lower(), page["user_id"], order_id].append((page["captured_at"], number, shown))
+                sightings[
+                    page["platform"].lower(), page["user_id"], order_id
+                ].append((page["captured_at"], number, shown))
     expected = [
         (*key, *seen[-1][2], len(seen), seen[0][0], seen[-1][0], all(number > 10 for _, number, _ in seen))
         for key, seen in sightings.items()
@@ -245,7 +259,9 @@ def test_reconcile_scraped_orders(spark, folder, scraped):
             "total_differs": row["total_amount"] != order.get("total_amount"),
         }
         finding = next(filter(findings.get, findings), "agrees")
-        expected.append((order_id, row["user_id"], sightings[order_id], row["total_amount"], order.get("total_amount"), finding))
+        expected.append(
+            (order_id, row["user_id"], sightings[order_id], row["total_amount"], order.get("total_amount"), finding)
+        )
     assert_same_rows(lists.reconcile_scraped_orders(spark, folder), expected)
 
 
@@ -256,7 +272,12 @@ def test_replay_order_writes(spark, folder):
 
 def test_stream_dedup_documents(spark, folder):
     keys = {
-        row["doc_id"]: (row["platform"], row["user_id"], sha256(row["raw"].encode()).hexdigest(), len(row["raw"].encode()))
+        row["doc_id"]: (
+            row["platform"],
+            row["user_id"],
+            sha256(row["raw"].encode()).hexdigest(),
+            len(row["raw"].encode()),
+        )
         for row in table_rows(folder, "order_documents")
         if row["raw"] is not None
     }
@@ -266,7 +287,9 @@ def test_stream_dedup_documents(spark, folder):
 
 
 def test_resolve_customer_identities(spark, folder):
-    assert_same_rows(analytics.resolve_customer_identities(spark, folder), models.people(table_rows(folder, "shop_customers")))
+    assert_same_rows(
+        analytics.resolve_customer_identities(spark, folder), models.people(table_rows(folder, "shop_customers"))
+    )
 
 
 def test_similar_product_names(spark, folder):

@@ -14,7 +14,7 @@ def queries_with_sql():
         if module.name.endswith("_sql"):
             functions = vars(import_module(module.name.removesuffix("_sql")))
             for name, sql in vars(import_module(module.name)).items():
-                if name.isupper() and name.lower() in functions:
+                if name[0].isupper() and name.lower() in functions:
                     yield pytest.param(functions[name.lower()], sql, id=name.lower())
 
 
