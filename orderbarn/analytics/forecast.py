@@ -16,8 +16,8 @@ from orderbarn.operators.frames import aggregate
 # Half-lives in days: a shop's share of all orders drifts slowly, while their overall level follows the season.
 SHARE_HALF_LIFE = 180
 LEVEL_HALF_LIFE = 21
-# As if this many further orders had been spread evenly over the week; it tames the rhythm of a young store.
-WEEKDAY_PRIOR = 140
+# With this many orders in all, trend and rhythm get half of their weight; the rest goes to each shop's plain mean.
+ORDERS_FOR_HALF_TRUST = 1000
 
 
 def forecast_daily_orders(orders: DataFrame, first_day: date, last_day: date, horizon: int = 14) -> DataFrame:
@@ -44,7 +44,7 @@ def forecast_daily_orders(orders: DataFrame, first_day: date, last_day: date, ho
         f"date_add(DATE '{last_day}', position + 1) AS forecast_day",
         "actual_orders",
         f"training_orders / {days} AS baseline",
-        "weight * orders_per_weight AS predicted_orders",
+        f"trust * weight * orders_per_weight + (1 - trust) * training_orders / {days} AS predicted_orders",
     )
 
 
@@ -56,13 +56,16 @@ def _weight(half_life: int) -> str:
 def _orders_per_weight(training: DataFrame, days: int) -> DataFrame:
     """For each ``weekday``, counted back from the last training day, all shops' forecast over all shops' weight."""
     one_order_a_day = 1e6 * sum(0.5 ** (age / LEVEL_HALF_LIFE) for age in range(days))
-    level = f"sum({_weight(LEVEL_HALF_LIFE)}) / double({one_order_a_day})"
-    rhythm = (
-        f"(count_if(pmod(age, 7) = {weekday}) + double({WEEKDAY_PRIOR / 7}))"
-        f" / (count(*) * double({len(range(weekday, days, 7)) / days}) + double({WEEKDAY_PRIOR / 7}))"
-        for weekday in range(7)
-    )
-    rates = ", ".join(f"{level} * {factor} / sum({_weight(SHARE_HALF_LIFE)})" for factor in rhythm)
-    return aggregate(training, [], f"array({rates}) AS rates").selectExpr(
-        "posexplode(rates) AS (weekday, orders_per_weight)"
+    level = f"sum({_weight(LEVEL_HALF_LIFE)}) / {one_order_a_day}D"
+    rates = []
+    for weekday in range(7):
+        share_of_days = max(len(range(weekday, days, 7)), 1) / days
+        rhythm = f"count_if(pmod(age, 7) = {weekday}) / count(*) / {share_of_days}D"
+        rates.append(f"{level} * {rhythm} / sum({_weight(SHARE_HALF_LIFE)})")
+    pooled = aggregate(
+        training,
+        [],
+        f"count(*) / (count(*) + {ORDERS_FOR_HALF_TRUST}) AS trust",
+        f"IF(count(*) = 0, NULL, array({', '.join(rates)})) AS rates",
     )
+    return pooled.selectExpr("trust", "posexplode(rates) AS (weekday, orders_per_weight)")

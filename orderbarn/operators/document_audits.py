@@ -104,7 +104,7 @@ def id_collisions(parsed: DataFrame, orders: DataFrame) -> DataFrame:
 
 def stale_items(parsed: DataFrame, items: DataFrame) -> DataFrame:
     """The lines that are none of those which the last accepted document of their order has."""
-    line_count = "max_by(size(lines), struct(captured_at, doc_id)) AS current_lines"
+    line_count = "max_by(size(line_amounts), struct(captured_at, doc_id)) AS current_lines"
     current = aggregate(accepted(parsed), ["order_id"], line_count)
     digits = first_group("substring(id, length(order_id) + 1)", r"\A-([1-9][0-9]*)\z")
     is_current = f"startswith(id, order_id) AND try_cast({digits} AS int) <= current_lines"
@@ -114,5 +114,7 @@ def stale_items(parsed: DataFrame, items: DataFrame) -> DataFrame:
 
 def stale_items_after_load(parsed: DataFrame, stored_items: DataFrame, run_time: datetime) -> DataFrame:
     """The lines that loading the documents would leave stale. ``stored_items`` has its history columns."""
-    versions = stage(accepted(parsed).select("doc_id", "captured_at", "order_id", "verdict", "lines"))
+    versions = stage(
+        accepted(parsed).select("doc_id", "captured_at", "order_id", "verdict", "line_amounts", "line_labels")
+    )
     return stale_items(versions, merge_changes(stored_items, item_changes(versions, run_time), ORDER_ITEMS))

@@ -94,9 +94,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     ``outcome`` is 'ok', or why the whole document is void: 'no_json', 'bad_shape' or 'bad_number'. ``verdict`` is
     null for a void document; otherwise 'accepted', or why the store rejects the order: 'no_id', 'no_platform',
     'bad_date' or 'overflow'. ``customer_key`` is null unless there is a customer to save. The other customer and
-    order fields and the array ``lines`` mean something only where the outcome is 'ok'.
+    order fields, ``line_amounts`` and ``line_labels`` mean something only where the outcome is 'ok'.
     """
-    fields = {**_customer_fields(), **_order_fields(), "lines": _lines()}
+    fields = {**_customer_fields(), **_order_fields(), **_line_fields()}
     read = with_header(documents, _HEADER).selectExpr("*", *(f"{value} AS {name}" for name, value in fields.items()))
     screened = compute_once(read, outcome=_outcome(), order_date=parse_instant("order_date_text"))
     return screened.selectExpr(
@@ -153,17 +153,24 @@ def _order_fields() -> dict[str, str]:
     }
 
 
-def _lines() -> str:
-    """The lines of ``orders``, or failing that of ``items``. ``given_subtotal`` is null where none is stated."""
+def _line_fields() -> dict[str, str]:
+    """The lines of ``orders``, or failing that of ``items``. ``given_subtotal`` is null where none is stated.
+
+    Amounts and labels are two arrays, so that a job which only judges documents does not pay for the labels.
+    """
+    lines = "coalesce(_header.orders, _header.items, array())"
     barcode = "IF(_header.orders IS NULL, NULL, line.barcode)"
-    return f"""transform(coalesce(_header.orders, _header.items, array()), line -> IF(line IS NULL, NULL, named_struct(
-        'product_id', {first_text('line.item_id', 'line.id')},
-        'product_name', {first_text('line.name', default=UNNAMED_PRODUCT)},
-        'quantity', {first_number('line.amount', 'line.quantity', default=1)},
-        'unit', {first_text('line.unit', default=DOCUMENT_UNIT)},
-        'price', {first_number('line.price', 'line.unit_price', default=0)},
-        'given_subtotal', {first_number('line.subtotal', 'line.price_total')},
-        'sku', {first_text('line.variation_id', 'line.item_identifier', barcode)})))"""
+    return {
+        "line_amounts": f"""transform({lines}, line -> IF(line IS NULL, NULL, named_struct(
+            'quantity', {first_number('line.amount', 'line.quantity', default=1)},
+            'price', {first_number('line.price', 'line.unit_price', default=0)},
+            'given_subtotal', {first_number('line.subtotal', 'line.price_total')})))""",
+        "line_labels": f"""transform({lines}, line -> named_struct(
+            'product_id', {first_text('line.item_id', 'line.id')},
+            'product_name', {first_text('line.name', default=UNNAMED_PRODUCT)},
+            'unit', {first_text('line.unit', default=DOCUMENT_UNIT)},
+            'sku', {first_text('line.variation_id', 'line.item_identifier', barcode)}))""",
+    }
 
 
 _SUBTOTAL = "coalesce(line.given_subtotal, line.price * line.quantity)"
@@ -175,9 +182,9 @@ def _outcome() -> str:
     )
     return f"""CASE
         WHEN _json IS NULL OR {json_values.is_empty_body('raw')} THEN 'no_json'
-        WHEN _header IS NULL OR {misshapen_part} OR exists(lines, line -> line IS NULL) THEN 'bad_shape'
+        WHEN _header IS NULL OR {misshapen_part} OR exists(line_amounts, line -> line IS NULL) THEN 'bad_shape'
         WHEN isnan(total_amount) OR isnan(shipping_fee) OR isnan(tax)
-            OR exists(lines, line -> isnan(line.quantity) OR isnan(line.price) OR isnan(line.given_subtotal))
+            OR exists(line_amounts, line -> isnan(line.quantity) OR isnan(line.price) OR isnan(line.given_subtotal))
             THEN 'bad_number'
         ELSE 'ok'
     END"""
@@ -195,14 +202,13 @@ def _verdict() -> str:
 
 
 # A document's lines are saved all or none, and only with their order.
-_LINES_ARE_SAVED = (
-    f"verdict <=> 'accepted' AND NOT exists(lines, line -> {out_of_range('line.quantity', 'line.price', _SUBTOTAL)})"
-)
+_LINES_ARE_SAVED = f"""verdict <=> 'accepted'
+    AND NOT exists(line_amounts, line -> {out_of_range('line.quantity', 'line.price', _SUBTOTAL)})"""
 # The records that one parsed document writes.
 SAVED_COUNTS = (
     "CAST(customer_key IS NOT NULL AS bigint) AS customers_saved",
     "CAST(verdict <=> 'accepted' AS bigint) AS orders_saved",
-    f"CAST(IF({_LINES_ARE_SAVED}, size(lines), 0) AS bigint) AS items_saved",
+    f"CAST(IF({_LINES_ARE_SAVED}, size(line_amounts), 0) AS bigint) AS items_saved",
 )
 
 
@@ -227,20 +233,24 @@ def order_headers(parsed: DataFrame) -> DataFrame:
     return parsed.where("outcome = 'ok'").selectExpr("doc_id", *ORDER_FIELDS).distinct()
 
 
-def order_lines(parsed: DataFrame) -> DataFrame:
-    """The lines of each readable document, numbered from 1, neither rounded nor checked."""
-    lines = parsed.where("outcome = 'ok'").selectExpr("doc_id", "posexplode(lines) AS (position, line)")
-    return lines.selectExpr(
-        "doc_id",
-        "position + 1 AS line_no",
-        "line.product_id",
-        "line.product_name",
+def _line_rows(parsed: DataFrame, *carried: str) -> DataFrame:
+    pairs = "transform(line_amounts, (line, i) -> struct(i + 1 AS line_no, line, line_labels[i] AS label))"
+    return parsed.selectExpr(*carried, f"inline({pairs}) AS (line_no, line, label)").selectExpr(
+        *carried,
+        "line_no",
+        "label.product_id",
+        "label.product_name",
         "line.quantity",
-        "line.unit",
+        "label.unit",
         "line.price",
         f"{_SUBTOTAL} AS subtotal",
-        "line.sku",
-    ).distinct()
+        "label.sku",
+    )
+
+
+def order_lines(parsed: DataFrame) -> DataFrame:
+    """The lines of each readable document, numbered from 1, neither rounded nor checked."""
+    return _line_rows(parsed.where("outcome = 'ok'"), "doc_id").distinct()
 
 
 def customer_changes(parsed: DataFrame, run_time: datetime, carry_owner: bool = False) -> DataFrame:
@@ -274,21 +284,12 @@ def order_changes(parsed: DataFrame, run_time: datetime) -> DataFrame:
 
 def item_changes(parsed: DataFrame, run_time: datetime) -> DataFrame:
     """What the accepted documents send to the line table. A line's id is its order's, a hyphen and its number."""
-    lines = parsed.selectExpr(
-        "order_id", "captured_at", "doc_id", f"posexplode(IF({_LINES_ARE_SAVED}, lines, NULL)) AS (position, line)"
-    )
-    items = lines.selectExpr(
-        "concat(order_id, '-', position + 1) AS id",
-        "order_id",
-        "line.product_id",
-        "line.product_name",
-        f"{to_amount('IF(line.quantity = 0, 1, line.quantity)')} AS quantity",
-        "line.unit",
-        f"{to_amount('line.price')} AS price",
-        f"{to_amount(_SUBTOTAL)} AS subtotal",
-        "line.sku",
-        "captured_at",
-        "doc_id",
+    items = _line_rows(parsed.where(_LINES_ARE_SAVED), "order_id", "captured_at", "doc_id").selectExpr(
+        "* EXCEPT (quantity, price, subtotal)",
+        "concat(order_id, '-', line_no) AS id",
+        f"{to_amount('IF(quantity = 0, 1, quantity)')} AS quantity",
+        f"{to_amount('price')} AS price",
+        f"{to_amount('subtotal')} AS subtotal",
     )
     return as_changes(items, ORDER_ITEMS, "captured_at", "doc_id", run_time)
 

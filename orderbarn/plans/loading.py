@@ -11,6 +11,7 @@ from orderbarn.functions.dates import utc_day
 from orderbarn.operators import extraction
 from orderbarn.operators.document_audits import stale_items
 from orderbarn.operators.documents import (
+    CONTACT_FIELDS,
     customer_changes,
     item_changes,
     job_report,
@@ -132,7 +133,7 @@ def check_documents(documents: DataFrame, store: Store) -> DataFrame:
         "doc_id",
         *ENVELOPE,
         "outcome",
-        "IF(outcome = 'ok', size(lines), NULL) AS line_count",
+        "IF(outcome = 'ok', size(line_amounts), NULL) AS line_count",
         "order_id",
         "order_date",
         "verdict",
@@ -153,7 +154,7 @@ def load_customers(documents: DataFrame, store: Store, run_time: datetime, carry
 def load_orders(documents: DataFrame, store: Store, run_time: datetime) -> bool:
     """Upsert only the documents' orders, and keep the rejected ones with their reason."""
     with Scratch(store.spark) as scratch:
-        parsed = scratch.stage(parse_for_load(documents).drop("lines", "name", "phone", "postal_code", "address"))
+        parsed = scratch.stage(parse_for_load(documents).drop("line_amounts", "line_labels", *CONTACT_FIELDS))
         return store.commit(Write("merge", ORDERS, order_changes(parsed, run_time)), RESPONSES.quarantine(parsed))
 
 

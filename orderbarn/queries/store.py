@@ -1,7 +1,6 @@
 """Setting up, changing and publishing the three stored tables."""
 
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +8,8 @@ from orderbarn.operators import replay
 from orderbarn.plans import editing, publishing, serving
 from orderbarn.queries.dataset import AS_OF, RUN_TIME, Dataset
 from orderbarn.schemas import CUSTOMER_WRITES, CUSTOMERS, ORDER_ITEMS, ORDER_WRITES, ORDERS, WRITE_FEEDS, Table
-from orderbarn.sources.database import Database
+from orderbarn.sources.database import Database, throwaway_database
+from orderbarn.sources.files import stage
 
 DATABASE_URL_SETTING = "spark.orderbarn.database.url"
 
@@ -85,8 +85,10 @@ def publish_store_to_database(spark: SparkSession, folder: str) -> DataFrame:
     The database is the JDBC address in the session's ``DATABASE_URL_SETTING``. Without one, a local session uses an
     in-memory database that only its own process sees.
     """
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
-    if url is None and spark.sparkContext.master.partition("[")[0] != "local":
+    store = Dataset(spark, folder).store()
+    if url := spark.conf.get(DATABASE_URL_SETTING, None):
+        return publishing.publish_store(store, Database(spark, url))
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors can reach.")
-    database = Database(spark, url or f"jdbc:derby:memory:{uuid4().hex};create=true")
-    return publishing.publish_store(Dataset(spark, folder).store(), database)
+    with throwaway_database(spark) as database:
+        return stage(publishing.publish_store(store, database))

@@ -52,7 +52,8 @@ def stream_dedup_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One copy of each distinct response body per shop."""
     data = Dataset(spark, folder)
     root, table = data.empty_store().root, ingest.DISTINCT_DOCUMENTS
-    data.replay([ORDER_DOCUMENTS], lambda documents: ingest.drop_repeated_bodies(documents, root))
+    cores = spark.sparkContext.defaultParallelism
+    data.replay([ORDER_DOCUMENTS], lambda arriving: ingest.drop_repeated_bodies(arriving, root, state_partitions=cores))
     return read_table(spark, f"{root}/{table.name}", table).select(
         "platform", "user_id", "content_hash", "raw_bytes", "doc_id"
     )
@@ -70,5 +71,6 @@ def stream_login_redirects(spark: SparkSession, folder: str) -> DataFrame:
     """Login redirects of list captures per platform and day."""
     data = Dataset(spark, folder)
     root = data.empty_store().root
-    data.replay([LIST_PAGES], lambda pages: monitors.track_login_redirects(pages, root))
+    cores = spark.sparkContext.defaultParallelism
+    data.replay([LIST_PAGES], lambda pages: monitors.track_login_redirects(pages, root, state_partitions=cores))
     return Store(spark, root).read(monitors.DAILY_REDIRECTS)

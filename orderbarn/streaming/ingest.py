@@ -15,7 +15,7 @@ from orderbarn.plans.listing import LIST_ORDERS
 from orderbarn.schemas import ORDER_DOCUMENTS, TEXT, Table
 from orderbarn.sources.files import Scratch
 from orderbarn.sources.store import Store, Write
-from orderbarn.streaming.sinks import drop_copies, into_store, resumable
+from orderbarn.streaming.sinks import drop_copies, into_store, resumable, state_partitioned
 
 DISTINCT_DOCUMENTS = Table(
     "distinct_documents", {**ORDER_DOCUMENTS.columns, "content_hash": TEXT, "raw_bytes": "bigint"}
@@ -72,7 +72,9 @@ def collect_lists(
     return into_store(resumable(pages, root, "list_pages", interval), root, plan)
 
 
-def drop_repeated_bodies(documents: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+def drop_repeated_bodies(
+    documents: DataFrame, root: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep the first copy of each distinct body per shop, in a Parquet feed that other streams can follow.
 
     The feed is the folder ``DISTINCT_DOCUMENTS.name`` under ``root``. State holds digests only, never bodies.
@@ -80,7 +82,8 @@ def drop_repeated_bodies(documents: DataFrame, root: str, interval: str | None =
     hashed = documents.where("raw IS NOT NULL").selectExpr(
         "*", "sha2(raw, 256) AS content_hash", "bigint(octet_length(raw)) AS raw_bytes"
     )
-    distinct = drop_copies(hashed, ["platform", "user_id", "content_hash"])
-    return resumable(
-        distinct, root, DISTINCT_DOCUMENTS.name, interval
-    ).start(f"{root}/{DISTINCT_DOCUMENTS.name}", "parquet")
+    writer = resumable(
+        drop_copies(hashed, ["platform", "user_id", "content_hash"]), root, DISTINCT_DOCUMENTS.name, interval
+    )
+    with state_partitioned(documents.sparkSession, state_partitions):
+        return writer.start(f"{root}/{DISTINCT_DOCUMENTS.name}", "parquet")

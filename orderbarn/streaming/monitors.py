@@ -14,7 +14,7 @@ from orderbarn.schemas import AUDIT_TIMES, COUNT, INSTANT, TEXT, Table, of_type
 from orderbarn.sources.feeds import union_feeds
 from orderbarn.sources.files import Scratch
 from orderbarn.sources.store import Store, Write
-from orderbarn.streaming.sinks import drop_copies, into_store, resumable
+from orderbarn.streaming.sinks import drop_copies, into_store, resumable, state_partitioned
 
 JOB_REQUESTS = Table("job_requests", {"job_id": TEXT, "requested_at": INSTANT}, ("job_id",))
 JOB_CAPTURES = Table(
@@ -69,7 +69,9 @@ def track_job_status(
     return into_store(resumable(events, root, JOB_STATUS.name, interval), root, plan)
 
 
-def track_login_redirects(pages: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+def track_login_redirects(
+    pages: DataFrame, root: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep ``DAILY_REDIRECTS`` current: list captures that an expired session sent to a login page."""
     day, is_redirect = ["platform", "capture_day"], is_login_redirect("url")
     captures = pages.selectExpr(
@@ -101,4 +103,5 @@ def track_login_redirects(pages: DataFrame, root: str, interval: str | None = No
         )
         return [Write("replace", OWNER_REDIRECTS, owners), Write("replace", DAILY_REDIRECTS, daily)]
 
-    return into_store(resumable(running, root, DAILY_REDIRECTS.name, interval).outputMode("update"), root, plan)
+    with state_partitioned(pages.sparkSession, state_partitions):
+        return into_store(resumable(running, root, DAILY_REDIRECTS.name, interval).outputMode("update"), root, plan)

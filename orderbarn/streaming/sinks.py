@@ -1,8 +1,9 @@
 """Running a stream into a store."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -44,6 +45,22 @@ def into_store(
     return writer.foreachBatch(commit_batch).start()
 
 
+@contextmanager
+def state_partitioned(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Give a stateful stream that is started in this block its own number of partitions, or else the session's.
+
+    The number is fixed at the first start and never adapted, and every batch pays for each partition. About one
+    per core is right.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def drop_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Pass on one row per key, for ever.
 
