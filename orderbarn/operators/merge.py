@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from orderbarn.functions.dates import instant
 from orderbarn.operators.frames import aggregate
-from orderbarn.schemas import Table, value_columns
+from orderbarn.schemas import AUDIT_TIMES, Table, value_columns
 from orderbarn.sources.feeds import conform
 
 _SENT = "struct<micros: bigint, id: bigint>"
@@ -30,6 +30,16 @@ def with_history(table: Table) -> Table:
     return replace(table, columns={**table.columns, "_sent": _SENT, "_sent_earlier": f"struct<{earlier}>"})
 
 
+def narrow_table(table: Table, *columns: str) -> Table:
+    """The table with only some of its value columns. Columns merge independently, so it stands by itself."""
+    return replace(table, columns={name: table.columns[name] for name in (*table.key, *columns, *AUDIT_TIMES)})
+
+
+def narrow_changes(changes: DataFrame, narrow: Table) -> DataFrame:
+    """The part of the changes that concerns a ``narrow_table``."""
+    return conform(changes.drop("_sent_earlier"), with_history(narrow))
+
+
 def as_changes(rows: DataFrame, table: Table, sent_at: str, sent_id: str, run_time: datetime) -> DataFrame:
     """Turn rows into changes to ``table`` that take effect in the order of the columns ``sent_at``, ``sent_id``."""
     stamped = rows.selectExpr(

@@ -62,5 +62,7 @@ def changed_shops(summary: DataFrame, deltas: DataFrame, orders_before: DataFram
 
 def apply_changes(summary: DataFrame, changes: DataFrame) -> DataFrame:
     """The summary with ``changed_shops`` merged in, and without the shops that have no orders left."""
-    untouched = join_summary(summary, changes.select(*SHOP), SHOP, "left_anti")
-    return untouched.unionByName(changes.where("change != 'removed'").drop("change"))
+    figures = ", ".join(FIGURES)
+    both = summary.unionByName(changes, allowMissingColumns=True)
+    current = aggregate(both, SHOP, f"max_by(struct({figures}), change IS NOT NULL) AS figures")
+    return current.where("figures.total_orders IS NOT NULL").select(*SHOP, "figures.*")

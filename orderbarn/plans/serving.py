@@ -1,21 +1,17 @@
 """Jobs that set the store up and serve the dashboard from it."""
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderbarn.functions.amounts import total
 from orderbarn.operators import dashboard, summary_updates, visibility
-from orderbarn.operators.frames import aggregate, join_summary
-from orderbarn.operators.merge import fold_changes
+from orderbarn.operators.frames import aggregate
 from orderbarn.operators.reconciliation import control_totals
-from orderbarn.operators.writes import screen_upserts
-from orderbarn.plans.editing import upsert_writes
-from orderbarn.schemas import AMOUNT, COUNT, INSTANT, ORDER_ITEMS, ORDERS, STORED_TABLES, TEXT, TOTAL, Table, of_type
+from orderbarn.schemas import AMOUNT, COUNT, INSTANT, STORED_TABLES, TEXT, TOTAL, Table, of_type
 from orderbarn.sources.feeds import empty_table, union_feeds
-from orderbarn.sources.files import Scratch, stage
 from orderbarn.sources.store import Store, Write
 
 _SHOP = of_type(TEXT, *dashboard.SHOP)
@@ -121,60 +117,12 @@ def refresh_dashboard(store: Store, publication: Store, as_of: date | None = Non
     )
 
 
-def publish_summary(store: Store) -> None:
-    """Write ``ORDER_SUMMARY`` into the store from all of its orders."""
-    store.commit(Write("replace", ORDER_SUMMARY, dashboard.order_summary(store.read(ORDERS), store.read(ORDER_ITEMS))))
-
-
-def summary_changes(
-    store: Store, scratch: Scratch, order_changes: DataFrame, item_changes: DataFrame | None = None
-) -> DataFrame:
-    """The shops of ``ORDER_SUMMARY`` that these changes will move, worked out from the orders that they touch.
-
-    A summary that is missing, or older than another job's write to the orders or lines, is first written afresh.
-    """
-    if not store.has(ORDER_SUMMARY) or store.written_in(ORDER_SUMMARY) < max(
-        map(store.written_in, (ORDERS, ORDER_ITEMS))
-    ):
-        publish_summary(store)
-    orders, items = store.read_for_rewrite(ORDERS), store.read_for_rewrite(ORDER_ITEMS)
-    touched = order_changes.select("id").distinct()
-    if item_changes is not None:
-        # A changed line may so far have belonged to another order.
-        former_orders = items.join(item_changes.select("id").distinct(), "id", "left_semi").selectExpr("order_id AS id")
-        touched = scratch.stage(touched.union(former_orders).distinct())
-    old_orders = orders.join(touched, "id", "left_semi")
-    old_items = join_summary(items, touched.toDF("order_id"), ["order_id"], "left_semi")
-    new_orders = fold_changes(old_orders, order_changes, ORDERS)
-    new_items = old_items if item_changes is None else fold_changes(old_items, item_changes, ORDER_ITEMS)
-    deltas = summary_updates.customer_deltas(
-        dashboard.summary_contributions(old_orders, old_items), dashboard.summary_contributions(new_orders, new_items)
-    )
-    return summary_updates.changed_shops(store.read(ORDER_SUMMARY), scratch.stage(deltas), orders)
-
-
-def summary_write(store: Store, changes: DataFrame) -> Write:
-    return Write("replace", ORDER_SUMMARY, summary_updates.apply_changes(store.read(ORDER_SUMMARY), changes))
-
-
-def upsert_orders_with_summary(writes: DataFrame, store: Store, run_time: datetime) -> DataFrame:
-    """Apply order upserts and bring ``ORDER_SUMMARY`` up to date in the same commit. Returns the shops that changed."""
-    with Scratch(store.spark) as scratch:
-        screened = scratch.stage(screen_upserts(writes, ORDERS, store.read_stored()))
-        upsert, rejects = upsert_writes(screened, ORDERS, run_time, "amend")
-        changes = stage(summary_changes(store, scratch, upsert.rows))
-        if not screened.isEmpty():
-            store.commit(upsert, rejects, summary_write(store, changes))
-    return changes
-
-
 def export_owner_order_lists(store: Store, publication: Store) -> None:
     """Publish every owner's order table under the strict policy, laid out for ``read_owner_order_list``."""
-    rows = visibility.strict_order_lists(*store.read_stored().values()).withColumn(
-        "owner_bucket", _bucket(F.col("user_id"))
-    )
+    rows = visibility.strict_order_lists(*store.read_stored().values())
+    bucketed = rows.withColumn("owner_bucket", _bucket(F.col("user_id")))
     # Rebalancing splits the bucket of a large owner over as many tasks as it needs.
-    clustered = rows.hint("rebalance", "owner_bucket").sortWithinPartitions("owner_bucket", "user_id")
+    clustered = bucketed.hint("rebalance", "owner_bucket").sortWithinPartitions("owner_bucket", "user_id")
     publication.commit(Write("replace", OWNER_ORDER_LISTS, clustered))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderbarn.operators import dashboard, reports
 from orderbarn.operators.dashboard import OrderFilter
-from orderbarn.plans import serving
+from orderbarn.plans import live_summary, serving
 from orderbarn.queries.dataset import AS_OF, RUN_TIME, VIEWER, Dataset
 from orderbarn.schemas import ORDER_ITEMS, ORDER_WRITES, ORDERS, STORED_TABLES
 
@@ -65,8 +65,8 @@ def refresh_changed_summaries(spark: SparkSession, folder: str, run_time: dateti
     """Write the summary, apply the order upserts to it, and list the shops whose figures changed."""
     data = Dataset(spark, folder)
     store = data.store()
-    serving.publish_summary(store)
-    return serving.upsert_orders_with_summary(data.read(ORDER_WRITES), store, run_time)
+    live_summary.publish_summary(store)
+    return live_summary.upsert_orders(data.read(ORDER_WRITES), store, run_time)
 
 
 def rolling_order_trend(spark: SparkSession, folder: str) -> DataFrame:

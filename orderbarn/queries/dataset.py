@@ -4,13 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderbarn.schemas import COLLECT_JOBS, STORED_TABLES, WRITE_FEEDS, Table
 from orderbarn.sources.feeds import read_stream, read_table
-from orderbarn.sources.files import Scratch
+from orderbarn.sources.files import Folder, Scratch
 from orderbarn.sources.store import Store
 
 # Fixed rather than taken from the clock, so that a query gives the same rows whenever it runs.
@@ -57,14 +58,21 @@ class Dataset:
         cuts = [first + (last + 1 - first) * step // count for step in range(count + 1)]
         return [rows.where(f"{arrival} >= {start} AND {arrival} < {end}") for start, end in pairwise(cuts)]
 
-    def replay(self, feeds: list[Table], start: Callable[..., StreamingQuery], deliveries: int = 3) -> None:
+    def replay(self, feeds: list[Table], start: Callable[..., StreamingQuery]) -> None:
         """Send whole feeds through a streaming job, which ``start`` starts from one stream per feed.
 
-        The rows arrive as files in several deliveries. The job stops after each and resumes from its saved progress.
+        The rows arrive as files in three batches. The job stops after the first, and resumes from its saved progress.
         """
-        with Scratch(self.spark) as inbox:
-            folders = {feed: f"{inbox.path}/{feed.name}" for feed in feeds}
-            for delivery in zip(*(self.batches(feed, deliveries) for feed in feeds)):
-                for folder, rows in zip(folders.values(), delivery):
-                    rows.write.mode("append").parquet(folder)
-                start(*(read_stream(self.spark, folder, feed) for feed, folder in folders.items())).awaitTermination()
+        batches = {feed: self.batches(feed, 3) for feed in feeds}
+        with Scratch(self.spark) as scratch:
+            for arrived in (slice(0, 1), slice(1, None)):
+                start(*(self._deliver(batches[feed][arrived], feed, scratch) for feed in feeds)).awaitTermination()
+
+    def _deliver(self, batches: list[DataFrame], feed: Table, scratch: Scratch) -> DataFrame:
+        """Add batches to the feed's inbox, and return a stream that works them off in as many steps."""
+        inbox = Folder(self.spark, f"{scratch.path}/{feed.name}")
+        earlier = set(inbox.names())
+        for batch in batches:
+            batch.write.mode("append").parquet(inbox.path)
+        new_files = [name for name in inbox.names() if name.endswith(".parquet") and name not in earlier]
+        return read_stream(self.spark, inbox.path, feed, max_files=ceil(len(new_files) / len(batches)))

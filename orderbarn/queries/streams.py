@@ -1,11 +1,11 @@
-"""The streaming jobs, run to their end over archived feeds, with a stop and a restart between deliveries."""
+"""The streaming jobs, run to their end over archived feeds, with one stop and restart on the way."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderbarn.operators import dashboard
-from orderbarn.plans import listing, serving
+from orderbarn.plans import listing, live_summary, serving
 from orderbarn.queries.dataset import RUN_TIME, Dataset
 from orderbarn.schemas import COLLECT_JOBS, DETAIL_PAGES, LIST_PAGES, ORDER_DOCUMENTS, ORDERS
 from orderbarn.sources.feeds import read_table
@@ -25,7 +25,7 @@ def stream_order_summary(spark: SparkSession, folder: str, run_time: datetime =
     """The headline figures, kept current batch by batch while documents arrive."""
     data = Dataset(spark, folder)
     store = data.store()
-    serving.publish_summary(store)
+    live_summary.publish_summary(store)
     data.replay(
         [ORDER_DOCUMENTS], lambda documents: ingest.ingest_documents(documents, store.root, run_time, keep_summary=True)
     )

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderbarn.operators import lists
 from orderbarn.operators.frames import spread
-from orderbarn.plans import loading, serving
+from orderbarn.plans import live_summary, loading
 from orderbarn.plans.listing import LIST_ORDERS
 from orderbarn.schemas import ORDER_DOCUMENTS, TEXT, Table
 from orderbarn.sources.files import Scratch
@@ -40,9 +40,8 @@ def ingest_documents(
         customers, orders, items = loading.upserts(parsed, run_time or datetime.now(UTC), "amend")
         writes = [customers, orders, items, loading.RESPONSES.quarantine(parsed)]
         if keep_summary:
-            writes.append(
-                serving.summary_write(store, serving.summary_changes(store, scratch, orders.rows, items.rows))
-            )
+            changes = live_summary.summary_changes(store, scratch, orders.rows, items.rows)
+            writes.append(live_summary.summary_write(store, changes))
         return writes
 
     return into_store(resumable(documents, root, "documents", interval), root, plan)

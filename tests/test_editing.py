@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from orderbarn.operators import dashboard
-from orderbarn.plans import editing, serving
+from orderbarn.plans import editing, live_summary, serving
 from orderbarn.schemas import CUSTOMER_WRITES, CUSTOMERS, ITEM_WRITES, ORDER_ITEMS, ORDER_WRITES, ORDERS
 from tests.support import assert_same_rows, at, customer, files_under, keyed, line, order, rows, write
 
@@ -127,9 +127,9 @@ def test_the_summary_follows_orders_between_shops_and_notices_other_writers(expo
         ],
     )
     store = data.store()
-    serving.publish_summary(store)
+    live_summary.publish_summary(store)
     editing.apply_deletes(data.read(ORDER_WRITES), ORDERS, store, NOW)
-    assert keyed(serving.upsert_orders_with_summary(data.read(ORDER_WRITES), store, NOW).drop("platform")) == {
+    assert keyed(live_summary.upsert_orders(data.read(ORDER_WRITES), store, NOW).drop("platform")) == {
         "leaves": ("removed", None, None, None, None),
         "arrives": ("added", 1, 200, 2, 1),
         None: ("changed", 3, 200, 1, 2),
