@@ -23,9 +23,8 @@ from orderbarn.sources.files import stage
 
 def unreadable_pages(pages: DataFrame, profiles: Mapping[str, ListProfile] = PROFILES) -> DataFrame:
     """The distinct lists of supported platforms in which no row selector finds anything, with their ``elements``."""
-    lists = pages.withColumn("platform", F.lower("platform")).where(
-        f"platform IN ({literals(profiles)}) AND NOT {is_login_redirect('url')}"
-    )
+    is_list = f"platform IN ({literals(profiles)}) AND NOT {is_login_redirect('url')}"
+    lists = pages.withColumn("platform", F.lower("platform")).where(is_list)
     known = " ".join(
         f"WHEN {literal(platform)} THEN array({literals(profile.rows)})" for platform, profile in profiles.items()
     )
@@ -57,11 +56,8 @@ def learn_selectors(
     preference = "matches DESC, precision DESC, startswith(selector, 'td:'), selector"
     best_first = f"PARTITION BY platform, field ORDER BY {preference}"
     good = scores.where(f"matches >= {int(min_matches)} AND precision >= {float(min_precision)}")
-    return good.selectExpr(
-        "platform", "field", f"row_number() OVER ({best_first}) AS rank", "selector", "matches", "precision"
-    ).where(
-        f"rank <= {int(per_field)}"
-    )
+    ranked = good.selectExpr("*", f"row_number() OVER ({best_first}) AS rank").where(F.col("rank") <= per_field)
+    return ranked.select("platform", "field", "rank", "selector", "matches", "precision")
 
 
 def extend_profiles(learned: DataFrame, profiles: Mapping[str, ListProfile] = PROFILES) -> dict[str, ListProfile]:

@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,11 @@ _OPTIONS = {
     "responses": {"required": True, "help": "Parquet files of API responses"},
     "run-time": {"type": datetime.fromisoformat, "help": "stamped on written rows (default: now)"},
     "carry-owner": {"action": "store_true", "help": "save customers with the run's owner and platform"},
+    "mode": {
+        "choices": ("merge", "amend"),
+        "default": "merge",
+        "help": "rewrite the tables, or write only the changes, which suits a small batch to a large store",
+    },
     "platforms": {"nargs": "+", "default": PLATFORMS, "type": str.lower, "choices": PLATFORMS},
     "row-limit": {"type": int, "default": DEFAULT_ROW_LIMIT, "help": "rows per page, 0 for all"},
     "table": {"required": True, "choices": _STORED},
@@ -110,19 +116,21 @@ def set_up(spark: SparkSession, args: Namespace) -> DataFrame:
     return serving.set_up_store(Store(spark, args.store), exports)
 
 
-@_command(f"{_CAPTURES} store run-time carry-owner output")
+@_command(f"{_CAPTURES} store run-time carry-owner mode output")
 def ingest_documents(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a batch of API responses."""
     batch = _captures(spark, args, schemas.ORDER_DOCUMENTS)
-    return loading.ingest_documents(batch, Store(spark, args.store), _run_time(args), args.carry_owner)
+    return loading.ingest_documents(batch, Store(spark, args.store), _run_time(args), args.carry_owner, args.mode)
 
 
-@_command(f"{_CAPTURES} responses store run-time carry-owner output")
+@_command(f"{_CAPTURES} responses store run-time carry-owner mode output")
 def collect_pages(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the orders of a batch of detail pages."""
     batch = _captures(spark, args, schemas.DETAIL_PAGES)
     responses = read_table(spark, args.responses, schemas.ORDER_DOCUMENTS)
-    return loading.collect_pages(batch, responses, Store(spark, args.store), _run_time(args), args.carry_owner)
+    return loading.collect_pages(
+        batch, responses, Store(spark, args.store), _run_time(args), args.carry_owner, args.mode
+    )
 
 
 @_command(f"{_CAPTURES} store platforms row-limit output")
@@ -145,10 +153,10 @@ def migrate_scraped(spark: SparkSession, args: Namespace) -> DataFrame:
     return listing.migrate_scraped_orders(batch, Store(spark, args.store), _run_time(args))
 
 
-@_command("table input store run-time")
+@_command("table input store run-time mode")
 def upsert(spark: SparkSession, args: Namespace) -> bool:
     """Apply the upserts of a batch of writes."""
-    return _edit(editing.apply_upserts, spark, args)
+    return _edit(partial(editing.apply_upserts, mode=args.mode), spark, args)
 
 
 @_command("table input store run-time")

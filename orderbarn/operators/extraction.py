@@ -5,24 +5,18 @@ the first that is strict JSON ends the search. Pages are searched where they are
 shuffled, to drop pages that were delivered twice.
 """
 
-import json
-import re
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderbarn.functions import json_values, markup, urls
-from orderbarn.functions.arrays import first_passing, first_where
+from orderbarn.functions.arrays import first_where
 from orderbarn.functions.dates import utc_week
-from orderbarn.functions.text import first_group, literal
+from orderbarn.functions.text import literal
 from orderbarn.operators.documents import SAVED_COUNTS, usable_documents
 from orderbarn.operators.frames import aggregate, compute_once, join_summary
+from orderbarn.operators.scripts import NEXT_DATA, first_json, in_code, with_scripts
 from orderbarn.schemas import ENVELOPE
-from orderbarn.session import allow_repeated_json_keys
 
-NEXT_DATA_ID = "__NEXT_DATA__"
 JSON_LD_TYPE = "application/ld+json"
 
 # Assignments in script code that hold an order document.
@@ -31,23 +25,10 @@ ORDER_DATA = r"var\s+orderData\s*=\s*(\{.+?\});"
 # On base pages: the sign of an order header in script code, and the object around it that is then taken.
 HEADER_SIGN = r"""order_header["']?\s*:\s*\{.+?\}(?=,|\s*$|\s*\})"""
 HEADER_OBJECT = r'(\{.*?"order_header".*?\})'
-# The three patterns of the optional header search, in order.
-HEADER_PATTERNS = (
-    r'(\{[^{}]*"order_header"[^{}]*\{[^{}]*\})',
-    r'(\{.*?"order_header"\s*:\s*\{.*?\})',
-    r"""order_header["']?\s*:\s*(\{.+?\})(?=\s*[,}])""",
-)
-_HEADER_START = re.compile(r"""order_header["']?\s*:\s*(?=\{)""")
 
 _IS_BASE = "platform <=> 'base'"
 _IS_REQUESTED = "coalesce(target_url, '') != ''"
 _CANDIDATE = "struct<method: string, json_text: string>"
-_SCRIPTS = f"""transform({markup.elements('html', 'script')}, tag -> named_struct(
-    'id', {markup.attribute('tag', 'id')},
-    'type', {markup.attribute('tag', 'type')},
-    'data_json', {markup.attribute('tag', 'data-json')},
-    'body', {markup.body('tag')}))"""
-_NEXT_DATA = first_where("scripts", "script", f"script.id = '{NEXT_DATA_ID}'", "script.body")
 _DATA_JSON = first_where(
     "scripts", "script", "script.data_json || script.body != ''", "IF(script.body = '', script.data_json, script.body)"
 )
@@ -57,26 +38,17 @@ _LINK_KEY = f"IF({urls.is_order_index('url')}, {_FIRST_LINKED_ORDER}, NULL)"
 _URL_KEY = f"coalesce({urls.order_key('target_url')}, {urls.order_key('url')})"
 
 
-def _in_code(pattern: str) -> str:
-    """A pattern for script code: dots match line ends, and white space is Unicode's.
-
-    One that opens with a brace and then skips anything can only match from the first brace. Saying so spares
-    a fresh search from every other brace.
-    """
-    return "(?sdU)" + (r"\A[^{]*+" if pattern.startswith(r"(\{.*?") else "") + pattern
-
-
 def _candidate(method: str, json_text: str) -> str:
     return f"named_struct('method', '{method}', 'json_text', {json_text})"
 
 
 def _match(method: str, pattern: str) -> str:
     """The candidate of a script's first match, null without one."""
-    matches = f"regexp_extract_all(script.body, {literal(_in_code(pattern))}, 1)"
+    matches = f"regexp_extract_all(script.body, {literal(in_code(pattern))}, 1)"
     return f"get(transform({matches}, found -> {_candidate(method, 'found')}), 0)"
 
 
-_DECLARED = f"array({_candidate('next_data', _NEXT_DATA)}, {_candidate('data_json', _DATA_JSON)})"
+_DECLARED = f"array({_candidate('next_data', NEXT_DATA)}, {_candidate('data_json', _DATA_JSON)})"
 _GENERIC_CANDIDATES = f"""concat(
     {_DECLARED},
     transform(scripts, script -> coalesce(
@@ -86,23 +58,13 @@ _GENERIC_CANDIDATES = f"""concat(
 _BASE_CANDIDATES = f"""concat(
     {_DECLARED},
     transform(scripts, script -> coalesce(
-        IF(script.body RLIKE {literal(_in_code(HEADER_SIGN))}, {_match('order_header', HEADER_OBJECT)}, NULL),
+        IF(script.body RLIKE {literal(in_code(HEADER_SIGN))}, {_match('order_header', HEADER_OBJECT)}, NULL),
         {_match('initial_state', INITIAL_STATE)})))"""
 
 
-def _first_json(candidates: str, kind: str) -> str:
-    """The first candidate whose ``json_text`` is strict JSON; later ones are not parsed."""
-    return first_passing(candidates, "candidate", json_values.is_json("candidate.json_text"), kind)
-
-
-def _with_scripts(pages: DataFrame) -> DataFrame:
-    allow_repeated_json_keys(pages.sparkSession)
-    return compute_once(pages, scripts=_SCRIPTS)
-
-
 def _search(pages: DataFrame, candidates: str) -> DataFrame:
     """Add ``scripts``, and the ``method`` and ``json_text`` of the winning candidate. An empty value is no find."""
-    searched = compute_once(_with_scripts(pages), winner=_first_json(candidates, _CANDIDATE))
+    searched = compute_once(with_scripts(pages), winner=first_json(candidates, _CANDIDATE))
     is_found = f"NOT {json_values.is_empty_body('winner.json_text')}"
     return searched.selectExpr(
         "* EXCEPT (winner)",
@@ -111,23 +73,6 @@ def _search(pages: DataFrame, candidates: str) -> DataFrame:
     )
 
 
-def _script_rows(pages: DataFrame) -> DataFrame:
-    scripts = pages.selectExpr("page_id", f"posexplode({_SCRIPTS}) AS (position, script)")
-    return scripts.where("script.body != ''").selectExpr(
-        "page_id",
-        "position + 1 AS script_no",
-        "script.id AS script_id",
-        "script.type AS script_type",
-        "script.data_json IS NOT NULL AS has_data_json",
-        "script.body",
-    )
-
-
-def list_scripts(pages: DataFrame) -> DataFrame:
-    """One row per script that has a body, numbered among all of its page's scripts."""
-    return _script_rows(pages).distinct()
-
-
 def classify_urls(pages: DataFrame) -> DataFrame:
     """Tell from each page's final address whether the capture reached the admin area or got stuck signing in."""
     return pages.selectExpr(
@@ -247,89 +192,4 @@ def coverage(parsed: DataFrame) -> DataFrame:
         "count(*) AS pages",
         "count_if(verdict = 'accepted') AS orders_saved",
     )
-    return by_method.withColumn(
-        "share", F.col("pages") / F.sum("pages").over(Window.partitionBy("platform", "week_start"))
-    )
-
-
-def unwrap_page_props(pages: DataFrame) -> DataFrame:
-    """The framework data of each page that has some, reduced to ``props.pageProps`` where that holds the order."""
-    bodies = _with_scripts(pages).selectExpr("page_id", f"{_NEXT_DATA} AS body")
-    objects = compute_once(bodies, data=json_values.parse("body")).where(
-        f"{json_values.get('data', '', 'struct<>')} IS NOT NULL"
-    )
-    holds_order = " OR ".join(json_values.has_key("data", ".props.pageProps", key) for key in ("order", "order_header"))
-    content = f"IF(unwrapped, {json_values.get('data', '.props.pageProps')}, {json_values.get('data')})"
-    chosen = objects.selectExpr("*", f"{holds_order} AS unwrapped").selectExpr("*", f"{content} AS content")
-    return chosen.selectExpr(
-        "page_id",
-        "unwrapped",
-        "array_join(sort_array(map_keys(CAST(content AS map<string, variant>))), ',') AS top_keys",
-        "IF(unwrapped, to_json(content), body) AS document",
-    ).distinct()
-
-
-def search_header_patterns(pages: DataFrame) -> DataFrame:
-    """Each page's first order header that one of ``HEADER_PATTERNS`` captures whole.
-
-    The patterns stop at the first closing brace, so they miss a header that holds an object; see ``recover_headers``.
-    """
-    allow_repeated_json_keys(pages.sparkSession)
-    candidates = ", ".join(
-        f"named_struct('pattern_no', {number}, 'json_text', {first_group('body', _in_code(pattern))})"
-        for number, pattern in enumerate(HEADER_PATTERNS, start=1)
-    )
-    hit = _first_json(f"array({candidates})", "struct<pattern_no: int, json_text: string>")
-    hits = compute_once(_scripts_naming_a_header(pages), hit=hit).where("hit IS NOT NULL")
-    return _first_per_page(hits, "hit.pattern_no, hit.json_text")
-
-
-def recover_headers(pages: DataFrame) -> DataFrame:
-    """Each page's first order header that is a complete JSON object, however deeply nested, as source text."""
-
-    @F.arrow_udf("array<string>")
-    def first_header(bodies: pa.Array) -> pa.Array:
-        decode = json.JSONDecoder(parse_constant=_refuse_constant, parse_int=str).raw_decode
-        return pa.array([_first_header(body, decode) for body in bodies.to_pylist()], pa.list_(pa.string()))
-
-    hits = _scripts_naming_a_header(pages).withColumn("json_text", F.explode(first_header("body")))
-    return _first_per_page(hits, "json_text")
-
-
-def rescued_documents(pages: DataFrame) -> DataFrame:
-    """A document feed from the two searches that the regular run leaves out, with the ``method`` that served.
-
-    'page_props' is the order inside the framework's wrapper; 'recovered_header' is a header in script code.
-    """
-    unwrapped = unwrap_page_props(pages).where("unwrapped").selectExpr(
-        "page_id",
-        "1 AS rank",
-        "'page_props' AS method",
-        "coalesce(get_json_object(document, '$.order'), document) AS raw",
-    )
-    recovered = recover_headers(pages).selectExpr("page_id", "2", "'recovered_header'", "json_text")
-    best = aggregate(unwrapped.union(recovered), ["page_id"], "min_by(struct(method, raw), rank) AS best")
-    envelopes = pages.select("page_id", *ENVELOPE).distinct()
-    return best.join(envelopes, "page_id").selectExpr("page_id AS doc_id", *ENVELOPE, "best.*")
-
-
-def _scripts_naming_a_header(pages: DataFrame) -> DataFrame:
-    return _script_rows(pages.where("contains(html, 'order_header')")).where("contains(body, 'order_header')")
-
-
-def _first_per_page(hits: DataFrame, fields: str) -> DataFrame:
-    return aggregate(hits, ["page_id"], f"min(struct(script_no, {fields})) AS first").select("page_id", "first.*")
-
-
-def _first_header(body: str, decode: Callable[[str, int], tuple[object, int]]) -> list[str]:
-    """Spark can parse a value that is followed by other text, but cannot tell where it ends. Python's decoder can."""
-    for sign in _HEADER_START.finditer(body):
-        try:
-            return [body[sign.end() : decode(body, sign.end())[1]]]
-        except (ValueError, RecursionError):
-            continue
-    return []
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+    return by_method.selectExpr("*", "pages / sum(pages) OVER (PARTITION BY platform, week_start) AS share")

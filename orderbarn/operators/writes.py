@@ -64,13 +64,13 @@ def with_faults(writes: DataFrame, table: Table, stored: Mapping[Table, DataFram
 
 
 def screen_upserts(writes: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
-    """The distinct upserts among the writes, as sent, with the ``reason`` why each is rejected, or null.
+    """The upserts among the writes, as sent, with the ``reason`` why each is rejected, or null.
 
     The faultless writes to a new id fail together, as 'incomplete', if between them they leave a needed field out.
     ``new_row`` tells which fields they leave out, and is null for writes to stored ids.
     """
     rules = RULES[table]
-    checked = with_faults(writes.where("op = 'upsert'").distinct(), table, stored)
+    checked = with_faults(writes.where("op = 'upsert'"), table, stored)
     lacking = ", ".join(
         f"'lacks_{column}', count(IF(fault IS NULL, {rules.defaults.get(column, column)}, NULL)) = 0"
         for column in (*rules.needed, *rules.insert_defaults)

@@ -39,15 +39,17 @@ def upsert_writes(screened: DataFrame, table: Table, run_time: datetime, mode: U
     """The upsert of the screened writes that passed, and the record of those that did not."""
     return (
         Write(mode, table, upsert_changes(screened, table, run_time)),
-        Write("append", REJECTED_WRITES[table], screened.where("reason IS NOT NULL")),
+        Write("append", REJECTED_WRITES[table], screened.where("reason IS NOT NULL").distinct()),
     )
 
 
-def apply_upserts(writes: DataFrame, table: Table, store: Store, run_time: datetime) -> bool:
+def apply_upserts(
+    writes: DataFrame, table: Table, store: Store, run_time: datetime, mode: UpsertMode = "merge"
+) -> bool:
     """Merge the upserts among the writes into a stored table, and keep the rejected ones with their reason."""
     with Scratch(store.spark) as scratch:
         screened = scratch.stage(screen_upserts(writes, table, store.read_stored()))
-        return store.commit(*upsert_writes(screened, table, run_time, "merge"))
+        return store.commit(*upsert_writes(screened, table, run_time, mode))
 
 
 def apply_deletes(writes: DataFrame, table: Table, store: Store, run_time: datetime) -> bool:

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from orderbarn.functions.dates import utc_day
-from orderbarn.operators import extraction
+from orderbarn.operators import extraction, second_search
 from orderbarn.operators.document_audits import stale_items
 from orderbarn.operators.documents import (
     CONTACT_FIELDS,
@@ -83,14 +83,16 @@ def parse_for_load(documents: DataFrame) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (raw)", "IF(verdict = 'accepted', NULL, raw) AS raw")
 
 
-def ingest_documents(documents: DataFrame, store: Store, run_time: datetime, carry_owner: bool = False) -> DataFrame:
+def ingest_documents(
+    documents: DataFrame, store: Store, run_time: datetime, carry_owner: bool = False, mode: UpsertMode = "merge"
+) -> DataFrame:
     """The whole load of API responses: land, parse, quarantine, upsert. Returns the saved records per job."""
     if documents.isEmpty():
         return empty_table(store.spark, JOB_REPORT)
     with Scratch(store.spark) as scratch:
         parsed = scratch.stage(parse_documents(spread(documents.distinct(), documents)))
         store.commit(
-            *upserts(parsed, run_time, "merge", carry_owner),
+            *upserts(parsed, run_time, mode, carry_owner),
             *RESPONSES.land(parsed.where("outcome != 'no_json'")),
             RESPONSES.quarantine(parsed),
             Write("replace", JOB_REPORT, job_report(parsed)),
@@ -190,7 +192,12 @@ def page_writes(parsed: DataFrame, run_time: datetime, mode: UpsertMode, carry_o
 
 
 def collect_pages(
-    pages: DataFrame, responses: DataFrame, store: Store, run_time: datetime, carry_owner: bool = False
+    pages: DataFrame,
+    responses: DataFrame,
+    store: Store,
+    run_time: datetime,
+    carry_owner: bool = False,
+    mode: UpsertMode = "merge",
 ) -> DataFrame:
     """The whole single-order run: extract, land, parse, quarantine, upsert. Returns the result of each page."""
     if pages.isEmpty():
@@ -198,7 +205,7 @@ def collect_pages(
     with Scratch(store.spark) as scratch:
         parsed = scratch.stage(parse_pages(pages, responses))
         report = Write("replace", PAGE_REPORT, extraction.page_results(parsed))
-        store.commit(*page_writes(parsed, run_time, "merge", carry_owner), report)
+        store.commit(*page_writes(parsed, run_time, mode, carry_owner), report)
     return store.read(PAGE_REPORT)
 
 
@@ -210,7 +217,7 @@ def rescue_pages(pages: DataFrame, store: Store, run_time: datetime) -> DataFram
     fruitless = store.read(PAGE_REPORT).where("orders_saved = 0 AND outcome != 'bad_request'")
     with Scratch(store.spark) as scratch:
         pages = scratch.stage(pages.join(fruitless, "page_id", "left_semi"))
-        parsed = stage(parse_documents(extraction.rescued_documents(spread(pages))).drop("raw"))
+        parsed = stage(parse_documents(second_search.rescued_documents(spread(pages))).drop("raw"))
     store.commit(*upserts(parsed, run_time, "amend"))
     return parsed.selectExpr(
         "doc_id AS page_id",

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderbarn.operators import extraction
+from orderbarn.operators import extraction, scripts, second_search
 from orderbarn.operators.frames import spread
 from orderbarn.plans import loading, serving
 from orderbarn.queries.dataset import AS_OF, RUN_TIME, Dataset
@@ -20,7 +20,7 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_scripts(spark: SparkSession, folder: str) -> DataFrame:
     """The script elements of each page, in document order."""
-    return extraction.list_scripts(_pages(spark, folder))
+    return scripts.script_rows(_pages(spark, folder)).distinct()
 
 
 def extract_generic_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,17 +40,17 @@ def order_keys_from_pages(spark: SparkSession, folder: str, api_prefix: str = OR
 
 def unwrap_page_props(spark: SparkSession, folder: str) -> DataFrame:
     """Orders taken out of the page framework's wrapper."""
-    return extraction.unwrap_page_props(_pages(spark, folder))
+    return second_search.unwrap_page_props(_pages(spark, folder))
 
 
 def extract_order_header(spark: SparkSession, folder: str) -> DataFrame:
     """Flat order headers found in script code by three patterns."""
-    return extraction.search_header_patterns(_pages(spark, folder))
+    return second_search.search_header_patterns(_pages(spark, folder))
 
 
 def recover_order_header(spark: SparkSession, folder: str) -> DataFrame:
     """Whole nested order headers found in script code."""
-    return extraction.recover_headers(_pages(spark, folder))
+    return second_search.recover_headers(_pages(spark, folder))
 
 
 def classify_page_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def size(self) -> int:
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._new_path(self._path, name))
         try:

@@ -16,14 +16,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbarn.operators.merge import merge_changes, with_history
+from orderbarn.operators.merge import fold_changes, merge_changes, with_history
 from orderbarn.schemas import STORED_TABLES, Table
 from orderbarn.session import tune
 from orderbarn.sources.feeds import conform, empty_table
 from orderbarn.sources.files import Folder
 
-# The number of change folders from which reading costs more than rewriting the table once.
+# At this many change folders they are folded into one, or into the table once they have this share of its size.
 MAX_CHANGE_FOLDERS = 32
+MAX_CHANGE_SHARE = 0.25
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 UpsertMode = Literal["merge", "amend"]
@@ -138,31 +139,45 @@ class Store:
             return empty_table(self.spark, layout)
         return self.spark.read.load(paths, table.file_format, layout.schema, **_options(table))
 
+    def _size(self, table: Table, kind: str) -> int:
+        return sum(Folder(self.spark, self._location(table, folder)).size() for folder in self._folders(table, kind))
+
     def _write(self, write: Write) -> dict[str, list[str]] | None:
         """Write a new folder and return the table's entry for the next commit record, or None for an empty batch."""
-        mode, table, rows = write.mode, write.table, write.rows
-        if mode == "append":
-            lowest, highest = rows.selectExpr(f"min({table.key[0]})", f"max({table.key[0]})").first()
-            if lowest is None:
-                return None
-            # Ids are given out on arrival, so their range lets the scan skip most of the table's history.
-            known = self.read(write.key_index or table).where(F.col(table.key[0]).between(lowest, highest))
-            rows = rows.join(known, list(table.key), "left_anti")
-        elif mode != "replace" and rows.isEmpty():
+        if write.mode == "replace":
+            return {"rows": [self._save(write.table, write.rows)], "changes": []}
+        return self._append(write) if write.mode == "append" else self._upsert(write)
+
+    def _append(self, write: Write) -> dict[str, list[str]] | None:
+        table, leading_key = write.table, write.table.key[0]
+        lowest, highest = write.rows.selectExpr(f"min({leading_key})", f"max({leading_key})").first()
+        if lowest is None:
+            return None
+        # Feed ids are given out on arrival, so their range lets the scan skip most of the table's history.
+        known = self.read(write.key_index or table).where(F.col(leading_key).between(lowest, highest))
+        added = self._save(table, write.rows.join(known, list(table.key), "left_anti"))
+        return {"rows": [*self._folders(table, "rows"), added], "changes": self._folders(table, "changes")}
+
+    def _upsert(self, write: Write) -> dict[str, list[str]] | None:
+        table, changes = write.table, write.rows
+        if changes.isEmpty():
             return None
         kept, pending = self._folders(table, "rows"), self._folders(table, "changes")
-        if mode == "merge" or (mode == "amend" and len(pending) >= MAX_CHANGE_FOLDERS):
-            changes = self._load(table, "changes").unionByName(rows) if pending else rows
-            mode, rows = "replace", merge_changes(self._load(table, "rows"), changes, table)
+        if write.mode == "amend" and len(pending) < MAX_CHANGE_FOLDERS:
+            return {"rows": kept, "changes": [*pending, self._save(table, changes)]}
+        stored = self._load(table, "rows")
+        if pending:
+            changes = self._load(table, "changes").unionByName(changes)
+        if write.mode == "amend" and self._size(table, "changes") < MAX_CHANGE_SHARE * self._size(table, "rows"):
+            return {"rows": kept, "changes": [self._save(table, fold_changes(stored.limit(0), changes, table))]}
+        return {"rows": [self._save(table, merge_changes(stored, changes, table))], "changes": []}
+
+    def _save(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self.version + 1:08d}-{uuid4().hex}"
         conform(rows, _layout(table)).write.save(
             self._location(table, folder), table.file_format, partitionBy=list(table.partitioned_by), **_options(table)
         )
-        if mode == "replace":
-            return {"rows": [folder], "changes": []}
-        if mode == "append":
-            return {"rows": [*kept, folder], "changes": pending}
-        return {"rows": kept, "changes": [*pending, folder]}
+        return folder
 
     def _record(self, entries: Mapping[str, dict], progress: Mapping[str, object]) -> bool:
         tables = {name: {**entry, "version": self.version + 1} for name, entry in entries.items()}

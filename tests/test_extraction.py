@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from orderbarn.operators import extraction
+from orderbarn.operators import extraction, second_search
+from orderbarn.operators.scripts import script_rows
 from orderbarn.schemas import DETAIL_PAGES, ORDER_DOCUMENTS
 from tests.support import at, document, keyed, page, rows
 
@@ -36,7 +37,7 @@ def test_scripts_are_found_as_a_browser_finds_them(feed):
         "<b>" * 200_000 + "<script>" + "<" * 200_000: [(1, None, None, False, "<" * 200_000)],
         None: [],
     }
-    found = sorted(rows(extraction.list_scripts(feed(expected))))
+    found = sorted(rows(script_rows(feed(expected))))
     assert found == [(number, *script) for number, scripts in enumerate(expected.values()) for script in scripts]
 
 
@@ -113,7 +114,9 @@ def test_page_props_are_unwrapped_only_if_they_hold_an_order(feed):
         {"props": {"pageProps": inner}, "é": 1, "Z": 2} for inner in ({"order": None, "b": 1}, {"x": 1}, ["order"])
     ]
     result = keyed(
-        extraction.unwrap_page_props(feed([*(NEXT(json.dumps(value)) for value in wrapped), NEXT("{}"), NEXT("[1]")]))
+        second_search.unwrap_page_props(
+            feed([*(NEXT(json.dumps(value)) for value in wrapped), NEXT("{}"), NEXT("[1]")])
+        )
     )
     assert {number: (*head, json.loads(text)) for number, (*head, text) in result.items()} == {
         0: (True, "b,order", {"order": None, "b": 1}),
@@ -132,5 +135,5 @@ def test_patterns_find_flat_headers_and_recovery_finds_nested_ones(feed):
             CODE('order_header: {"cut": {"off": 1}'),
         ]
     )
-    assert keyed(extraction.search_header_patterns(pages)) == {0: (2, 3, flat)}
-    assert keyed(extraction.recover_headers(pages)) == {0: (2, flat), 1: (1, nested)}
+    assert keyed(second_search.search_header_patterns(pages)) == {0: (2, 3, flat)}
+    assert keyed(second_search.recover_headers(pages)) == {0: (2, flat), 1: (1, nested)}

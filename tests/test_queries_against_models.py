@@ -8,7 +8,7 @@ from hashlib import sha256
 
 import pytest
 
-from orderbarn.operators.extraction import HEADER_PATTERNS
+from orderbarn.operators.second_search import HEADER_PATTERNS
 from orderbarn.queries import analytics, dashboard_sql, documents_sql, lists, pages, store, streams
 from orderbarn.vocabulary import PLATFORMS
 from tests import models

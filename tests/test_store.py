@@ -41,7 +41,9 @@ def test_opening_finds_the_latest_of_many_commits(store):
         assert Store(store.spark, store.root).progress("job") == number
 
 
-def test_changes_give_the_same_table_in_any_order_and_mode(export, monkeypatch):
+@pytest.mark.parametrize("change_share", [0, 1000], ids=["folded into the table", "folded among themselves"])
+def test_changes_give_the_same_table_in_any_order_and_mode(export, monkeypatch, change_share):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SHARE", change_share)
     monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
     chance = random.Random(1)
     fields = ("name", "email", "phone")
@@ -55,8 +57,8 @@ def test_changes_give_the_same_table_in_any_order_and_mode(export, monkeypatch):
         before = expected.get(row["id"], [None] * 3)
         expected[row["id"]] = [old if row[field] is None else row[field] for field, old in zip(fields, before)]
 
-    store = export(shop_customers=[customer("a", email="stored"), customer("z", updated_at=at(-5))]).store()
-    exported = files_under(store.read(CUSTOMERS).inputFiles()[0].removeprefix("file:").rpartition("/")[0])
+    data = export(shop_customers=[customer("a", email="stored"), customer("z", updated_at=at(-5))])
+    store, exported = data.store(), files_under(data.folder)
     chance.shuffle(writes)
     for start, mode in zip((0, 10, 20, 30, 5, 40), ("merge", "amend", "amend", "amend", "merge", "amend")):
         batch = export(customer_writes=writes[start : start + 20]).read(CUSTOMER_WRITES)
@@ -74,7 +76,7 @@ def test_changes_give_the_same_table_in_any_order_and_mode(export, monkeypatch):
     current = {Path(file).parent.name for file in store.read(CUSTOMERS).inputFiles()}
     superseded = {Path(folder).name for folder in store.superseded_folders()}
     assert (len(current), len(superseded), current & superseded) == (1, 6, set())
-    assert all(file.exists() for file in exported)
+    assert files_under(data.folder) == exported
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_goes_with_its_block(spark):
