@@ -1,23 +1,31 @@
-"""Strict JSON parsing and the loose typing of order documents, on Spark's VARIANT type.
+"""Strict JSON, and the loose typing of order documents.
 
-Spark's parser stops after the first value and ignores what follows it. To refuse trailing text, a body is
-parsed as the array ``[body, checksum]``: the checksum only comes out second if the body is exactly one value.
+Two of Spark's readers share the work. VARIANT tells whether a body is valid and what shape it has, and it knows an
+explicit null from an absent key. But it decodes strings with the JVM's default charset, which garbles Japanese on
+executors without a UTF-8 locale, so values and key names are always read with ``from_json``.
+
+Both stop after the first value and ignore what follows. To refuse trailing text, a body is parsed as the array
+``[body, checksum]``: the checksum only comes out second if the body is exactly one value.
 """
 
 from orderbarn.functions.text import literal
 
-# The values that count as "not given", as Spark prints them and as a body may spell them.
-_EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+# What counts as not given: as Spark prints it, leaving out null and "", and as a body may spell it.
+_EMPTY_VALUES = "false,0,0.0,-0.0,[],{}"
 _EMPTY_BODY = r'\A\s*+(?:null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|""|\[\s*\]|\{\s*\})\s*\z'
 _NUMERIC_TEXT = r"\A *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
+# ``from_json`` gives the same text for "0" as for 0. Strings that could pass for another type, even when spelled with
+# escapes, therefore carry a mark of two Unicode noncharacters while they are read.
+_BEFORE_LOOKALIKE = r'"(?=[-0ft\[{\\])(?=(?:true|false|-?0(?:\.0)?|\[\]|\{\})"|[-0.a-z\[{]{0,4}\\u00)'
+_TEXT_MARK = chr(0xFDD0) + chr(0xFDEF)
 
 
 def _parse_with_checksum(body: str) -> str:
     return f"try_parse_json(concat('[', {body}, ',', xxhash64({body}), ']'))"
 
 
-def _checksum_is_second(parsed: str, body: str) -> str:
-    return f"(try_variant_get({parsed}, '$[1]', 'bigint') <=> xxhash64({body}))"
+def _checksum_is_second(shape: str, body: str) -> str:
+    return f"(try_variant_get({shape}, '$[1]', 'bigint') <=> xxhash64({body}))"
 
 
 def is_json(body: str) -> str:
@@ -25,26 +33,6 @@ def is_json(body: str) -> str:
     return _checksum_is_second(_parse_with_checksum(body), body)
 
 
-def parse(body: str) -> str:
-    """The parsed body, to be read with ``get``; null unless it is strict JSON."""
-    return f"get(filter(array({_parse_with_checksum(body)}), pair -> {_checksum_is_second('pair', body)}), 0)"
-
-
-def get(parsed: str, path: str = "", kind: str = "variant") -> str:
-    """The value at a path such as ``.props.pageProps``; null if it is absent or not of that type.
-
-    As a VARIANT, an explicit JSON null is a value, which tells it apart from an absent key.
-    """
-    return f"try_variant_get({parsed}, '$[0]{path}', {literal(kind)})"
-
-
-def has_key(parsed: str, path: str, key: str) -> str:
-    """Whether the value at a path is an object with this key, whatever the key holds. Never null."""
-    # Asking for an object with no known fields first spares copying a large value.
-    member = f"{path}.{key}"
-    return f"({get(parsed, member, 'struct<>')} IS NOT NULL OR {get(parsed, member)} IS NOT NULL)"
-
-
 def is_empty_body(body: str) -> str:
     """Whether a valid body holds null, false, 0, "", [] or {}."""
     return f"({body} RLIKE {literal(_EMPTY_BODY)})"
@@ -63,23 +51,76 @@ def root_kind(body: str) -> str:
     END"""
 
 
-def is_filled(value: str) -> str:
-    """Whether a VARIANT is given, that is, not absent, null, false, 0 or empty. The text "0" is given."""
-    return f"(find_in_set(to_json({value}), {literal(','.join(_EMPTY_VALUES))}) = 0)"
+def shape_of(body: str) -> str:
+    """The parsed body for the next three functions, which take paths such as ``.props``. Null unless strict JSON."""
+    return f"get(filter(array({_parse_with_checksum(body)}), pair -> {_checksum_is_second('pair', body)}), 0)"
+
+
+def _get(shape: str, path: str, kind: str) -> str:
+    return f"try_variant_get({shape}, '$[0]{path}', '{kind}')"
+
+
+def is_object(shape: str, path: str = "") -> str:
+    return f"({_get(shape, path, 'struct<>')} IS NOT NULL)"
 
 
-def first_text(*values: str, default: str = "") -> str:
-    """The first filled value as text; what is not text becomes its compact JSON."""
-    choices = " ".join(f"WHEN {is_filled(value)} THEN CAST({value} AS string)" for value in values)
-    return f"CASE {choices} ELSE {literal(default)} END"
+def is_present(shape: str, path: str) -> str:
+    """Whether a path exists, whatever it holds. The tests are ordered so that no large value is copied."""
+    is_other_value, is_null = (f"{_get(shape, path, kind)} IS NOT NULL" for kind in ("string", "variant"))
+    return f"({is_object(shape, path)} OR {is_other_value} OR {is_null})"
 
 
-def first_number(*values: str, default: int | None = None) -> str:
-    """The first filled value as a double, or NaN if it is neither a number, true nor numeric text."""
-    choices = " ".join(f"WHEN {is_filled(value)} THEN {_number(value)}" for value in values)
+def holds_only_objects(shape: str, path: str) -> str:
+    """Whether all elements of the array at a path are objects; null if there is no array."""
+    return f"forall({_get(shape, path, 'array<struct<>>')}, element -> element IS NOT NULL)"
+
+
+def read_fields(body: str, fields: str) -> str:
+    """A struct of the body's ``fields``, whose leaves are declared as strings and are for the next three functions.
+
+    Next to them, ``is_plain`` tells that the body is strict JSON without any null, and that every object and array is
+    where it is declared. Such a body needs no ``shape_of``; the fields of any other count only if it proves valid.
+    """
+    marked = f"regexp_replace({body}, {literal(_BEFORE_LOOKALIKE)}, '\"{_TEXT_MARK}')"
+    read = f"""from_json(
+        concat('{{"pair":[', {marked}, ',{{"checksum":', xxhash64({body}), '}}]}}'),
+        'pair array<struct<{fields}, checksum: string>>, irregular string',
+        map('columnNameOfCorruptRecord', 'irregular',
+            'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+    is_plain = f"""read.irregular IS NULL AND get(read.pair, 1).checksum <=> string(xxhash64({body}))
+        AND NOT contains({body}, 'null')"""
+    return f"transform(array({read}), read -> struct(get(read.pair, 0) AS fields, {is_plain} AS is_plain))[0]"
+
+
+def text(field: str) -> str:
+    """A field as text; what is not text becomes its compact JSON."""
+    return f"replace({field}, '{_TEXT_MARK}')"
+
+
+def first_text(*fields: str, default: str = "") -> str:
+    """The first field that is not absent, null, false, 0 or empty, as text. The text "0" does count."""
+    choices = " ".join(f"WHEN {_is_filled(field)} THEN {field}" for field in fields)
+    return text(f"CASE {choices} ELSE {literal(default)} END")
+
+
+def first_number(*fields: str, default: int | None = None) -> str:
+    """The same choice as a double, or NaN if it is neither a number, true nor numeric text."""
+    choices = " ".join(f"WHEN {_is_filled(field)} THEN {_number(field)}" for field in fields)
     return f"CASE {choices} ELSE {'NULL' if default is None else default} END"
 
 
-def _number(value: str) -> str:
-    readable = f"schema_of_variant({value}) != 'STRING' OR CAST({value} AS string) RLIKE {literal(_NUMERIC_TEXT)}"
-    return f"coalesce(IF({readable}, try_cast({value} AS double), NULL), double('NaN'))"
+def _is_filled(field: str) -> str:
+    return f"find_in_set({field}, ',{_EMPTY_VALUES}') = 0"
+
+
+def _number(field: str) -> str:
+    # A number beyond the range of a double is read as the word Infinity in quotes.
+    others = """map('true', 1D, '"Infinity"', double('inf'), '"-Infinity"', double('-inf'))"""
+    return f"""IF({text(field)} RLIKE {literal(_NUMERIC_TEXT)}, double({text(field)}),
+        coalesce(try_element_at({others}, {field}), double('NaN')))"""
+
+
+def fill_state(variant: str) -> str:
+    """'null', 'empty' (false, 0, "", [] or {}) or 'filled'."""
+    is_empty = f"""find_in_set(to_json({variant}), '"",{_EMPTY_VALUES}') > 0"""
+    return f"IF({variant} IS NULL OR is_variant_null({variant}), 'null', IF({is_empty}, 'empty', 'filled'))"

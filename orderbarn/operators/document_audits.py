@@ -4,13 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from orderbarn.functions import json_values
+from orderbarn.functions.json_values import fill_state, is_object, is_present, shape_of
 from orderbarn.functions.text import first_group, literals
-from orderbarn.operators.documents import accepted, item_changes, with_header
-from orderbarn.operators.frames import aggregate, join_summary
+from orderbarn.operators.documents import accepted, item_changes
+from orderbarn.operators.frames import aggregate, compute_once, join_summary
 from orderbarn.operators.merge import merge_changes
 from orderbarn.operators.sequences import value_runs
 from orderbarn.schemas import ORDER_ITEMS
+from orderbarn.session import allow_repeated_json_keys
 from orderbarn.sources.feeds import union_feeds
 from orderbarn.sources.files import stage
 from orderbarn.vocabulary import DEFAULT_STATUS, PAYMENT_NAMES, STATUS_NAMES
@@ -18,18 +19,21 @@ from orderbarn.vocabulary import DEFAULT_STATUS, PAYMENT_NAMES, STATUS_NAMES
 
 def field_census(documents: DataFrame) -> DataFrame:
     """Per platform and header key, how many documents have it, lack it, or leave it null or empty."""
-    state = f"CASE WHEN is_variant_null(value) THEN 'null' WHEN NOT {json_values.is_filled('value')} THEN 'empty' END"
-    headers = (
-        with_header(documents, "map<string, variant>")
-        .where("_header IS NOT NULL")
-        .selectExpr(
-            "doc_id",
-            "platform",
-            "captured_at",
-            f"map_entries(transform_values(_header, (key, value) -> {state})) AS fields",
-        )
-        .distinct()
-    )
+    allow_repeated_json_keys(documents.sparkSession)
+    header = f"""CASE
+        WHEN {is_object('shape', '.order_header')} THEN from_json(raw, 'order_header map<string, variant>').order_header
+        WHEN {is_object('shape')} AND NOT {is_present('shape', '.order_header')}
+            THEN from_json(raw, 'map<string, variant>')
+    END"""
+    opened = compute_once(compute_once(documents, shape=shape_of("raw")), header=header).where("header IS NOT NULL")
+    # The map keeps repeated keys, of which the last counts.
+    entries, keys = "map_entries(header)", "map_keys(header)"
+    last_ones = f"filter({entries}, (entry, i) -> NOT array_contains(slice({keys}, i + 2, size(header)), entry.key))"
+    counted = f"IF(size(array_distinct({keys})) = size(header), {entries}, {last_ones})"
+    described = f"named_struct('key', entry.key, 'state', {fill_state('entry.value')})"
+    headers = opened.selectExpr(
+        "doc_id", "platform", "captured_at", f"transform({counted}, entry -> {described}) AS fields"
+    ).distinct()
     # An extra entry without a key stands for the document itself, so one pass also counts each platform's documents.
     fields = headers.selectExpr("platform", "captured_at", "explode(array_append(fields, NULL)) AS field")
     counts = stage(
@@ -37,8 +41,8 @@ def field_census(documents: DataFrame) -> DataFrame:
             fields,
             ["platform", "field.key AS field_name"],
             "count(*) AS present_docs",
-            "count_if(field.value = 'null') AS null_docs",
-            "count_if(field.value = 'empty') AS empty_docs",
+            "count_if(field.state = 'null') AS null_docs",
+            "count_if(field.state = 'empty') AS empty_docs",
             "min(captured_at) AS first_seen",
         )
     )

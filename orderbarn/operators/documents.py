@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from orderbarn.functions import json_values
 from orderbarn.functions.amounts import out_of_range, to_amount
 from orderbarn.functions.dates import parse_instant
-from orderbarn.functions.json_values import first_number, first_text
+from orderbarn.functions.json_values import first_number, first_text, holds_only_objects, is_object, is_present
 from orderbarn.functions.text import translate, trim_white_space
 from orderbarn.operators.frames import aggregate, compute_once
 from orderbarn.operators.merge import as_changes
-from orderbarn.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
+from orderbarn.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, TEXT, of_type
 from orderbarn.session import allow_repeated_json_keys
 from orderbarn.vocabulary import DEFAULT_STATUS, DOCUMENT_UNIT, PAYMENT_NAMES, STATUS_NAMES, UNNAMED_PRODUCT
 
@@ -28,28 +28,32 @@ SAVED_MESSAGE = "保存レコード: 顧客=%d, 注文=%d, 商品=%d"
 NOTHING_SAVED_MESSAGE = "データが保存されませんでした"
 
 
-def _object(keys: str, **typed: str) -> str:
-    """The type to which a JSON object is cast: its known keys, whose values keep their JSON type."""
-    fields = {**dict.fromkeys(keys.split(), "variant"), **typed}
-    return "struct<" + ", ".join(f"{key}: {kind}" for key, kind in fields.items()) + ">"
+def _declare(fields: dict[str, str]) -> str:
+    return ", ".join(f"{key}: {kind}" for key, kind in fields.items())
+
+
+def _object(keys: str, **nested: str) -> str:
+    """The type as which a JSON object is read: its known keys as text, and the objects within it."""
+    return f"struct<{_declare(of_type(TEXT, *keys.split()) | nested)}>"
 
 
 _LINE = _object(
     "item_id id name amount quantity price unit_price subtotal price_total unit "
     "variation_id item_identifier barcode status"
 )
-_HEADER = _object(
-    "unique_key order_id id order_date payment total_amount shipping_fee tax_amount",
-    time_info=_object("ordered"),
-    price_info=_object("total shipping_fee tax"),
-    crm_customer=_object("customer_id id name mail_address email tel phone"),
-    buyer=_object(
+_HEADER = {
+    **of_type(TEXT, *"unique_key order_id id order_date payment total_amount shipping_fee tax_amount".split()),
+    "time_info": _object("ordered"),
+    "price_info": _object("total shipping_fee tax"),
+    "crm_customer": _object("customer_id id name mail_address email tel phone"),
+    "buyer": _object(
         "id buyer_id last_name first_name mail_address email tel phone",
         address=_object("zip_code postal_code prefecture address_1 address_2"),
     ),
-    orders=f"array<{_LINE}>",
-    items=f"array<{_LINE}>",
-)
+    **of_type(f"array<{_LINE}>", "orders", "items"),
+}
+# The header is the root's order_header if that key exists, and otherwise the root itself.
+_ROOT = _declare({**_HEADER, "order_header": f"struct<{_declare(_HEADER)}>"})
 _NESTED_OBJECTS = ("time_info", "price_info", "crm_customer", "buyer", "buyer.address")
 
 
@@ -72,20 +76,35 @@ def usable_documents(documents: DataFrame) -> DataFrame:
     return compute_once(documents, usable=json_values.is_usable_body("raw")).where("usable").drop("usable")
 
 
-def with_header(documents: DataFrame, kind: str) -> DataFrame:
-    """Add the parsed body as ``_json`` and its header, cast to ``kind``, as ``_header``.
+def _form() -> str:
+    """What the fields in ``_read`` cannot tell about a body, or null if it is not JSON.
 
-    The header is the root's ``order_header`` if that key exists, else the root. It is null unless it is an object.
+    That is whether all that must be an object is one (``is_well_shaped``), which key has its ``lines``, and whether
+    it has a payment key although no payment was read (``has_payment``).
     """
-    allow_repeated_json_keys(documents.sparkSession)
-    parsed = compute_once(documents, _json=json_values.parse("raw"))
-    located = parsed.selectExpr("*", f"{json_values.has_key('_json', '', 'order_header')} AS _nested")
-    return compute_once(located, _header=_in_header("", kind))
 
+    def inspect(header: str) -> str:
+        orders, items = (holds_only_objects("shape", f"{header}.{key}") for key in ("orders", "items"))
+        parts = (f"{header}.{path}" for path in _NESTED_OBJECTS)
+        parts_fit = " AND ".join(f"({is_object('shape', part)} OR NOT {is_present('shape', part)})" for part in parts)
+        return f"""named_struct(
+            'is_well_shaped', {is_object('shape', header)} AND {parts_fit} AND coalesce({orders}, {items}, true),
+            'lines', CASE WHEN {orders} THEN 'orders' WHEN {items} THEN 'items' ELSE 'none' END,
+            'has_payment', {is_present('shape', f'{header}.payment')})"""
+
+    plain = "named_struct('is_well_shaped', true, 'lines', 'either', 'has_payment', false)"
+    return f"""IF(_read.is_plain, {plain}, transform(array({json_values.shape_of('raw')}), shape -> CASE
+        WHEN {is_present('shape', '.order_header')} THEN {inspect('.order_header')}
+        WHEN shape IS NOT NULL THEN {inspect('')}
+    END)[0])"""
 
-def _in_header(path: str, kind: str = "variant") -> str:
-    nested, at_root = json_values.get("_json", f".order_header{path}", kind), json_values.get("_json", path, kind)
-    return f"IF(_nested, {nested}, {at_root})"
+
+def _with_header(documents: DataFrame) -> DataFrame:
+    """Add the ``_form`` of each body, and the fields of its ``_header``."""
+    allow_repeated_json_keys(documents.sparkSession)
+    read = compute_once(documents, _read=json_values.read_fields("raw", _ROOT))
+    at_root = ", ".join(f"'{key}', _read.fields.{key}" for key in _HEADER)
+    return compute_once(read, _form=_form(), _header=f"coalesce(_read.fields.order_header, named_struct({at_root}))")
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -97,7 +116,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     order fields, ``line_amounts`` and ``line_labels`` mean something only where the outcome is 'ok'.
     """
     fields = {**_customer_fields(), **_order_fields(), **_line_fields()}
-    read = with_header(documents, _HEADER).selectExpr("*", *(f"{value} AS {name}" for name, value in fields.items()))
+    read = _with_header(documents).selectExpr("*", *(f"{value} AS {name}" for name, value in fields.items()))
     screened = compute_once(read, outcome=_outcome(), order_date=parse_instant("order_date_text"))
     return screened.selectExpr(
         *documents.columns,
@@ -140,14 +159,20 @@ def _customer_fields() -> dict[str, str]:
     }
 
 
+# An array that was read does not count if its key is repeated later with something else.
+_ORDERS = "IF(_form.lines IN ('orders', 'either'), _header.orders, NULL)"
+_ITEMS = "IF(_form.lines IN ('items', 'either'), _header.items, NULL)"
+
+
 def _order_fields() -> dict[str, str]:
-    payment = translate("CAST(_header.payment AS string)", PAYMENT_NAMES)
+    payment = translate(json_values.text("_header.payment"), PAYMENT_NAMES)
+    status = first_text(f"get({_ORDERS}, 0).status", default=DEFAULT_STATUS)
     return {
         "order_id": _text("unique_key", "order_id", "id"),
         "order_date_text": _text("time_info.ordered", "order_date"),
-        "status": translate(first_text("get(_header.orders, 0).status", default=DEFAULT_STATUS), STATUS_NAMES),
+        "status": translate(status, STATUS_NAMES),
         "total_amount": _amount("price_info.total", "total_amount"),
-        "payment_method": f"IF(_header.payment IS NULL, '', {payment})",
+        "payment_method": f"coalesce({payment}, IF(_form.has_payment, NULL, ''))",
         "shipping_fee": _amount("price_info.shipping_fee", "shipping_fee"),
         "tax": _amount("price_info.tax", "tax_amount"),
     }
@@ -158,13 +183,13 @@ def _line_fields() -> dict[str, str]:
 
     Amounts and labels are two arrays, so that a job which only judges documents does not pay for the labels.
     """
-    lines = "coalesce(_header.orders, _header.items, array())"
-    barcode = "IF(_header.orders IS NULL, NULL, line.barcode)"
+    lines = f"coalesce({_ORDERS}, {_ITEMS}, array())"
+    barcode = f"IF({_ORDERS} IS NULL, NULL, line.barcode)"
     return {
-        "line_amounts": f"""transform({lines}, line -> IF(line IS NULL, NULL, named_struct(
+        "line_amounts": f"""transform({lines}, line -> named_struct(
             'quantity', {first_number('line.amount', 'line.quantity', default=1)},
             'price', {first_number('line.price', 'line.unit_price', default=0)},
-            'given_subtotal', {first_number('line.subtotal', 'line.price_total')})))""",
+            'given_subtotal', {first_number('line.subtotal', 'line.price_total')}))""",
         "line_labels": f"""transform({lines}, line -> named_struct(
             'product_id', {first_text('line.item_id', 'line.id')},
             'product_name', {first_text('line.name', default=UNNAMED_PRODUCT)},
@@ -177,12 +202,9 @@ _SUBTOTAL = "coalesce(line.given_subtotal, line.price * line.quantity)"
 
 
 def _outcome() -> str:
-    misshapen_part = " OR ".join(
-        f"(_header.{path} IS NULL AND {_in_header(f'.{path}')} IS NOT NULL)" for path in _NESTED_OBJECTS
-    )
     return f"""CASE
-        WHEN _json IS NULL OR {json_values.is_empty_body('raw')} THEN 'no_json'
-        WHEN _header IS NULL OR {misshapen_part} OR exists(line_amounts, line -> line IS NULL) THEN 'bad_shape'
+        WHEN _form IS NULL OR {json_values.is_empty_body('raw')} THEN 'no_json'
+        WHEN NOT _form.is_well_shaped THEN 'bad_shape'
         WHEN isnan(total_amount) OR isnan(shipping_fee) OR isnan(tax)
             OR exists(line_amounts, line -> isnan(line.quantity) OR isnan(line.price) OR isnan(line.given_subtotal))
             THEN 'bad_number'

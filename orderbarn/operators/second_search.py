@@ -27,17 +27,13 @@ _HEADER_START = re.compile(r"""order_header["']?\s*:\s*(?=\{)""")
 def unwrap_page_props(pages: DataFrame) -> DataFrame:
     """The framework data of each page that has some, reduced to ``props.pageProps`` where that holds the order."""
     bodies = with_scripts(pages).selectExpr("page_id", f"{NEXT_DATA} AS body")
-    is_object = f"{json_values.get('data', '', 'struct<>')} IS NOT NULL"
-    objects = compute_once(bodies, data=json_values.parse("body")).where(is_object)
-    holds_order = " OR ".join(json_values.has_key("data", ".props.pageProps", key) for key in ("order", "order_header"))
-    content = f"IF(unwrapped, {json_values.get('data', '.props.pageProps')}, {json_values.get('data')})"
-    chosen = objects.selectExpr("*", f"{holds_order} AS unwrapped").selectExpr("*", f"{content} AS content")
-    return chosen.selectExpr(
-        "page_id",
-        "unwrapped",
-        "array_join(sort_array(map_keys(CAST(content AS map<string, variant>))), ',') AS top_keys",
-        "IF(unwrapped, to_json(content), body) AS document",
-    ).distinct()
+    objects = compute_once(bodies, shape=json_values.shape_of("body")).where(json_values.is_object("shape"))
+    holds_order = (json_values.is_present("shape", f".props.pageProps.{key}") for key in ("order", "order_header"))
+    page_props = "from_json(body, 'props struct<pageProps: string>').props.pageProps"
+    flagged = objects.selectExpr("*", f"{' OR '.join(holds_order)} AS unwrapped")
+    chosen = flagged.selectExpr("*", f"IF(unwrapped, {page_props}, body) AS document")
+    top_keys = "array_join(sort_array(array_distinct(json_object_keys(document))), ',')"
+    return chosen.selectExpr("page_id", "unwrapped", f"{top_keys} AS top_keys", "document").distinct()
 
 
 def search_header_patterns(pages: DataFrame) -> DataFrame:

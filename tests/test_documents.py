@@ -1,14 +1,17 @@
 """Parsing of order documents. The broken bodies here are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
 
 from orderbarn.operators import document_audits, documents
+from orderbarn.queries import documents as document_queries
+from orderbarn.queries import documents_sql
 from orderbarn.schemas import ORDER_DOCUMENTS
-from tests.support import at, body, document, keyed, rows
+from tests.support import assert_same_rows, at, body, document, keyed, rows, sql_rows
 
 
 @pytest.fixture
@@ -75,6 +78,7 @@ def test_one_bad_field_voids_the_whole_document(check):
             body(orders=None, items=["rice"]),
             body(orders=[{"price": "1,500"}, 3]),
             '{"id": 1, "buyer": {}, "buyer": null}',
+            '{"id": 1, "buyer": {}, "buyer": [{"姓": 1, "名": 2}]}',
         ],
         "bad_number": [
             *(body(total_amount=value) for value in ("1,500", "１２", "true", "NaN", "Infinity", "1d", "0x10", " ", [1])),
@@ -118,6 +122,11 @@ def test_ids_and_codes(check):
             body(unique_key="0", payment=None, items=[{"status": "unpaid"}]): ("0", "未処理", None),
             body([1, "a"], payment="CVS ", orders=[{"status": "on hold"}]): ('[1,"a"]', "on hold", "CVS "),
             body(True, payment=0, orders=[{"status": ""}]): ("true", "未処理", "0"),
+            body({"z": "0", "あ": 1.0}): ('{"z":"0","あ":1.0}', "未処理", ""),
+            body('ends in "0', payment="[]"): ('ends in "0', "未処理", "[]"),
+            r'{"unique_key": 0e0, "order_id": "f\u0061lse", "id": 1}': ("false", "未処理", ""),
+            '{"orders": [{"status": "unpaid"}], "orders": "none", "id": 2}': ("2", "未処理", ""),
+            '{"items": [{}, "unused", {"id": 0}], "orders": [{"status": "unpaid"}], "id": 3}': ("3", "入金待ち", ""),
             body("false"): ("false", "未処理", ""),
             body("a,b", unique_key={}): ("a,b", "未処理", ""),
             '{"order_id": 12345678901234567890123, "order_id": 7}': ("7", "未処理", ""),
@@ -199,11 +208,66 @@ def test_lines_are_rounded_and_saved_all_or_none(feed):
 
 def test_census_tells_absent_null_and_empty_apart(feed):
     bodies = [
-        '{"a": null, "a": 0, "B": "0"}',
+        '{"a": null, "a": 0, "名": "0"}',
         '{"order_header": {"a": null}, "beside": 1}',
         "{}",
         "[1]",
         '{"order_header": 1}',
     ]
     census = document_audits.field_census(feed(bodies))
-    assert keyed(census.drop("platform", "first_seen")) == {"a": (2, 1, 1, 1), "B": (1, 2, 0, 0)}
+    assert keyed(census.drop("platform", "first_seen")) == {"a": (2, 1, 1, 1), "名": (1, 2, 0, 0)}
+
+
+def test_randomly_damaged_documents_parse_as_their_sql_says(export):
+    chance = random.Random(3)
+    scalars = [
+        "null",
+        "0",
+        "false",
+        "true",
+        '""',
+        '"0"',
+        '"true"',
+        "7",
+        "2.5",
+        '" 12 "',
+        '"米"',
+        '"cvs"',
+        "[]",
+        "{}",
+        "[1]",
+    ]
+    line_keys = "item_id id name amount quantity price unit_price subtotal unit variation_id barcode status"
+    members = {
+        "time_info": "ordered",
+        "price_info": "total shipping_fee tax",
+        "crm_customer": "customer_id id name email tel",
+        "buyer": "id last_name first_name mail_address email tel phone address",
+        "address": "zip_code postal_code prefecture address_1",
+        "order_header": "unique_key id payment tax_amount time_info price_info crm_customer buyer orders orders items",
+    }
+
+    def made_up(keys: str) -> str:
+        chosen = chance.choices(keys.split(), k=chance.randrange(5))
+        return "{" + ", ".join(f'"{key}" : {value_of(key)}' for key in chosen) + "}"
+
+    def value_of(key: str) -> str:
+        if key in members and chance.random() < 0.85:
+            return made_up(members[key])
+        if key in ("orders", "items") and chance.random() < 0.75:
+            lines = (made_up(line_keys) if chance.random() < 0.9 else value_of("") for _ in range(chance.randrange(3)))
+            return f"[{','.join(lines)}]"
+        return chance.choice(scalars)
+
+    def damaged(raw: str) -> str:
+        cut = chance.randrange(len(raw) + 1)
+        return raw[:cut] + chance.choice(
+            ["", "]", "}", ",", "NaN", ",1", "'"]
+        ) + raw[cut + chance.choice([0, 1, 999]) :]
+
+    bodies = [made_up(chance.choice(["order_header", members["order_header"]])) for _ in range(4000)]
+    bodies += map(damaged, bodies[:1000])
+    data = export(order_documents=[document(*pair) for pair in enumerate(bodies)])
+    for name in ("screen_documents", "parse_customers", "parse_orders", "parse_order_items", "document_field_census"):
+        expected = sql_rows(data.folder, getattr(documents_sql, name.upper()))
+        assert_same_rows(getattr(document_queries, name)(data.spark, data.folder), expected)
