@@ -130,7 +130,7 @@ def land_documents(documents: DataFrame, store: Store) -> bool:
 
 
 def check_documents(documents: DataFrame, store: Store) -> DataFrame:
-    """Judge each distinct document and quarantine the refused ones, without loading any."""
+    """Check each distinct document and quarantine the refused ones, without loading any."""
     checked = parse_for_load(documents).selectExpr(
         "doc_id",
         *ENVELOPE,

@@ -23,6 +23,8 @@ def build_session(app_name: str = "orderbarn", master: str | None = None, **sett
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One batch of a stream generates more classes than the default cache holds, and would compile them anew.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **settings,
         }
     )

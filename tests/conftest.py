@@ -22,7 +22,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # Far from UTC and from UTF-8, so that a result that leans on the time zone or the JVM's charset shows.
-        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "Asia/Tokyo",
     }
     session = build_session("orderbarn-tests", "local[*]", **settings)

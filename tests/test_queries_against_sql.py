@@ -1,17 +1,20 @@
 """Every query that has SQL beside it returns exactly what DuckDB makes of that SQL."""
 
+import random
+from decimal import Decimal
 from importlib import import_module
 from pkgutil import iter_modules
 
 import pytest
 
-from orderbarn import queries
-from tests.support import assert_same_rows, duck
+from orderbarn import queries, schemas
+from orderbarn.queries.dataset import VIEWER
+from tests.support import TABLES, assert_same_rows, at, duck, sql_rows, write_tables
 
 
-def queries_with_sql():
+def queries_with_sql(*areas: str):
     for module in iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql"):
+        if module.name.endswith(tuple(f"{area}_sql" for area in areas) or "_sql"):
             functions = vars(import_module(module.name.removesuffix("_sql")))
             for name, sql in vars(import_module(module.name)).items():
                 if name[0].isupper() and name.lower() in functions:
@@ -28,3 +31,44 @@ def test_query_equals_its_sql(spark, folder, connection, query, sql):
     result, expected = query(spark, folder), connection.sql(sql)
     assert result.columns == list(expected.columns)
     assert_same_rows(result, expected.fetchall())
+
+
+@pytest.fixture(scope="module")
+def odd_folder(tmp_path_factory) -> str:
+    """Small made-up tables of few and odd values, so that nulls, blanks, ties and collisions are the rule."""
+    chance = random.Random(5)
+    ids = ["", " ", "a", "A", "～", "🍅", *map(str, range(30))]
+    users = ["", "u", VIEWER]
+    amounts = [Decimal(text) for text in ("0", "-1.5", "0.01", "7", "99999999.99")]
+    values = {
+        **dict.fromkeys(("id", "customer_id", "order_id", "job_id"), ids),
+        **dict.fromkeys(("user_id", "caller_id"), users),
+        "platform": ["", "base", "BASE", "rakuten"],
+        "status": ["", "対応済", "キャンセル", "入金待ち"],
+        "op": ["upsert", "upsert", "insert", "update", "delete", "Upsert"],
+        "run_kind": ["generic", "list", "simple", "other"],
+        schemas.TEXT: ["", "kg", "KG"],
+        schemas.AMOUNT: amounts,
+        schemas.SENT_AMOUNT: [*amounts, *amounts, Decimal(-(10**8))],
+        schemas.INSTANT: [at(seconds, days) for days in (0, -1, -8, -15, -30000) for seconds in (0, -0.000001)],
+    }
+    never_null = {"op", "run_kind", "sent_at", "captured_at", "requested_at"}
+
+    def made_up(table: schemas.Table, key: object) -> dict:
+        row = {table.key[0]: key}
+        for column, kind in list(table.columns.items())[1:]:
+            is_given = column in never_null or column in table.required or chance.random() < 0.7
+            row[column] = chance.choice(values.get(column) or values[kind]) if is_given else None
+        return row
+
+    rows = {}
+    for table in TABLES:
+        is_feed = table.columns[table.key[0]] == "bigint"
+        distinct = [made_up(table, key) for key in (range(-5, 90) if is_feed else ids[:6] + chance.sample(ids[6:], 18))]
+        rows[table.name] = distinct + distinct[:20] * is_feed
+    return write_tables(tmp_path_factory.mktemp("odd") / "tables", rows)
+
+
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql("dashboard", "governance", "store", "lists")))
+def test_query_equals_its_sql_on_odd_values(spark, odd_folder, query, sql):
+    assert_same_rows(query(spark, odd_folder), sql_rows(odd_folder, sql))
