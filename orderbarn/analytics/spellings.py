@@ -2,7 +2,9 @@
 
 This is an exact similarity join by prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection", 2008). With each name's grams sorted from rare to common, two similar names must share one of their first
-few. Only those are joined on, so a gram that most of an owner's names have brings no pairs together.
+few. Only those are joined on, so a gram that most of an owner's names have brings no pairs together. Names
+that share a rare gram by chance, as serial numbers do, are then told apart inside the join by a 64-bit digest of their
+grams (Sandes et al., "Bitmap Filter", 2017).
 """
 
 from decimal import Decimal
@@ -46,19 +48,23 @@ def _names(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def _rare_grams(names: DataFrame, threshold: Decimal) -> DataFrame:
     """The prefix of each name: its rarest grams, each with the number of grams ``left`` from it on."""
-    grams = names.selectExpr("name_id", "user_id", "size(grams) AS size", "explode(grams) AS gram")
+    digest = "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, pmod(hash(gram), 64)))"
+    digested = compute_once(names, size="size(grams)", bits=digest)
+    grams = digested.selectExpr("name_id", "user_id", "size", "bits", "explode(grams) AS gram")
     counted = join_summary(
         grams, aggregate(grams, ["user_id", "gram"], "count(*) AS names"), ["user_id", "gram"], "inner"
     )
     ranked = counted.selectExpr("*", "row_number() OVER (PARTITION BY name_id ORDER BY names DESC, gram) AS left")
     return ranked.where(f"left >= {threshold} * size AND names > 1").selectExpr(
-        "user_id", "gram", f"int(ceil(names / {_NAMES_PER_SALT})) AS salts", "struct(size, name_id, left) AS name"
+        "user_id", "gram", f"int(ceil(names / {_NAMES_PER_SALT})) AS salts", "struct(size, name_id, left, bits) AS name"
     )
 
 
 def _candidates(prefixes: DataFrame, threshold: Decimal) -> DataFrame:
-    """Pairs that share a prefix gram, and have enough grams left from there on to reach the threshold."""
-    needed = f"{threshold} * (a.size + b.size)"
+    """Pairs that share a prefix gram, and may share enough further ones to reach the threshold."""
+    over, under = threshold.as_integer_ratio()
+    # Each differing bit stands for at least one gram that only one of the two names has.
+    most_shared = "least(a.left, b.left, (a.size + b.size - bit_count(a.bits ^ b.bits)) div 2)"
     # The smaller name of a pair needs a larger share of its grams, so fewer of them can be the first shared one.
     smaller = prefixes.where(f"name.left * {1 + threshold} >= {2 * threshold} * name.size").selectExpr(
         "user_id", "gram", "explode(sequence(0, salts - 1)) AS salt", "name AS a"
@@ -66,7 +72,7 @@ def _candidates(prefixes: DataFrame, threshold: Decimal) -> DataFrame:
     larger = prefixes.selectExpr("user_id", "gram", "pmod(hash(name.name_id), salts) AS salt", "name AS b")
     return (
         smaller.join(larger, ["user_id", "gram", "salt"])
-        .where(f"a < b AND least(a.left, b.left) * {1 + threshold} >= {needed}")
+        .where(f"{most_shared} * {over + under} >= {over} * (a.size + b.size) AND a < b")
         .selectExpr("a.name_id AS id_a", "b.name_id AS id_b")
         .distinct()
     )

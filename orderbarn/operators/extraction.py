@@ -107,7 +107,7 @@ def _prefer_responses(searched: DataFrame, base_pages: DataFrame, responses: Dat
     """Replace what was found in a page by the last usable response that its job got for its order key."""
     lookup, has_lookup = ["job_id", "order_key"], "job_id IS NOT NULL AND order_key IS NOT NULL"
     keys = f"stack(2, 1, 'api_url', {_URL_KEY}, 2, 'api_link', {_LINK_KEY}) AS (rank, api_method, order_key)"
-    asked = base_pages.selectExpr("page_id", "job_id", keys).where(has_lookup)
+    asked = base_pages.selectExpr("page_id", "job_id", keys).where(has_lookup).distinct()
     # Only responses that some page asks for are parsed.
     wanted = join_summary(responses.where(has_lookup), asked.select(*lookup).distinct(), lookup, "left_semi")
     last_response = "max_by(struct(doc_id, raw), struct(captured_at, doc_id)) AS response"

@@ -106,12 +106,12 @@ def judge_inserts(writes: Mapping[Table, DataFrame], orders: DataFrame) -> DataF
 
 
 def judge_changes(writes: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
-    """The updates and deletes among the writes to ``table``, each judged alone against the stored rows.
+    """The distinct updates and deletes among the writes to ``table``, each judged alone against the stored rows.
 
     The ``verdict`` is 'not_found', 'hidden' (the caller may not see the row), 'moves_away' (they could not see it
     after the update) or 'allowed'.
     """
-    changes = writes.where("op IN ('update', 'delete')")
+    changes = writes.where("op IN ('update', 'delete')").distinct()
     if table is ORDER_ITEMS:
         located = changes.join(
             stored[table].selectExpr("id", "true AS is_found", "order_id AS stored_order_id"), "id", "left"
@@ -135,11 +135,9 @@ def judge_changes(writes: DataFrame, table: Table, stored: Mapping[Table, DataFr
 
 def change_verdicts(writes: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame]) -> DataFrame:
     """The verdict on every distinct update and delete to the given tables."""
-    return union_feeds(
-        *(
-            judge_changes(rows, table, stored).selectExpr(
-                f"'{table.name}' AS table_name", "write_id", "id", "op", "verdict"
-            )
-            for table, rows in writes.items()
-        )
-    ).distinct()
+    verdicts = []
+    for table, rows in writes.items():
+        deciding = rows.select("write_id", "id", "op", "caller_id", "order_id" if table is ORDER_ITEMS else "user_id")
+        judged = judge_changes(deciding, table, stored)
+        verdicts.append(judged.selectExpr(f"'{table.name}' AS table_name", "write_id", "id", "op", "verdict"))
+    return union_feeds(*verdicts)

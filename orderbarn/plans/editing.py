@@ -39,7 +39,7 @@ def upsert_writes(screened: DataFrame, table: Table, run_time: datetime, mode: U
     """The upsert of the screened writes that passed, and the record of those that did not."""
     return (
         Write(mode, table, upsert_changes(screened, table, run_time)),
-        Write("append", REJECTED_WRITES[table], screened.where("reason IS NOT NULL").distinct()),
+        Write("append", REJECTED_WRITES[table], screened.where("reason IS NOT NULL")),
     )
 
 
@@ -80,7 +80,7 @@ def apply_permitted_changes(writes: DataFrame, table: Table, store: Store, run_t
     and a row that is both updated and deleted is gone.
     """
     stored = store.read_stored()
-    judged = with_faults(visibility.judge_changes(writes.distinct(), table, stored), table, stored)
+    judged = with_faults(visibility.judge_changes(writes, table, stored), table, stored)
     with Scratch(store.spark) as scratch:
         judged = scratch.stage(judged.selectExpr("*", "coalesce(nullif(verdict, 'allowed'), fault) AS reason"))
         updates = as_changes(judged.where("reason IS NULL AND op = 'update'"), table, "sent_at", "write_id", run_time)

@@ -12,7 +12,7 @@ from orderbarn.operators.frames import aggregate
 from orderbarn.operators.reconciliation import control_totals
 from orderbarn.schemas import AMOUNT, COUNT, INSTANT, STORED_TABLES, TEXT, TOTAL, Table, of_type
 from orderbarn.sources.feeds import empty_table, union_feeds
-from orderbarn.sources.store import Store, Write
+from orderbarn.sources.store import Store, Write, sorted_replacement
 
 _SHOP = of_type(TEXT, *dashboard.SHOP)
 _ORDER_ROW = {
@@ -51,7 +51,7 @@ OWNER_ORDER_LISTS = Table("owner_order_lists", {**_ORDER_ROW, "owner_bucket": "i
 def create_tables(store: Store, exports: Mapping[Table, DataFrame] | None = None) -> None:
     """Create those stored tables that are absent, from their export or else empty."""
     contents = {table: empty_table(store.spark, table) for table in STORED_TABLES} | dict(exports or {})
-    store.commit(*(Write("replace", table, rows) for table, rows in contents.items() if not store.has(table)))
+    store.commit(*(sorted_replacement(table, rows) for table, rows in contents.items() if not store.has(table)))
 
 
 def set_up_store(

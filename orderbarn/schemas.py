@@ -21,6 +21,8 @@ class Table:
     required: tuple[str, ...] = ()
     file_format: str = "parquet"
     partitioned_by: tuple[str, ...] = ()
+    # In place of an index: imports and compactions sort each file by these, so that filters on them skip most of it.
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -50,6 +52,7 @@ CUSTOMERS = Table(
     {**of_type(TEXT, "id", "name", "email", "phone", "postal_code", "address", "platform", "user_id"), **AUDIT_TIMES},
     key=("id",),
     required=("id", "name"),
+    sorted_by=("user_id", "email"),
 )
 ORDERS = Table(
     "shop_orders",
@@ -65,6 +68,7 @@ ORDERS = Table(
     },
     key=("id",),
     required=("id", "platform", "order_date", "total_amount"),
+    sorted_by=("user_id", "platform", "order_date"),
 )
 ORDER_ITEMS = Table(
     "shop_order_items",
@@ -78,6 +82,7 @@ ORDER_ITEMS = Table(
     },
     key=("id",),
     required=("id", "order_id", "product_name", "quantity", "price", "subtotal"),
+    sorted_by=("order_id",),
 )
 # Parents come before their children.
 STORED_TABLES = (CUSTOMERS, ORDERS, ORDER_ITEMS)

@@ -48,6 +48,11 @@ class Write:
     key_index: Table | None = None
 
 
+def sorted_replacement(table: Table, rows: DataFrame) -> Write:
+    """A ``replace`` that also puts the rows of each file into the table's sort order, by default that of its key."""
+    return Write("replace", table, rows.sortWithinPartitions(*table.sorted_by or table.key))
+
+
 class ConcurrentCommit(RuntimeError):
     """Another job committed after this one had opened the store. Open it again and repeat the job."""
 
@@ -114,7 +119,7 @@ class Store:
         scattered = [
             table for table in tables if len(self._folders(table, "rows") + self._folders(table, "changes")) > 1
         ]
-        self.commit(*(Write("replace", table, self.read_for_rewrite(table)) for table in scattered))
+        self.commit(*(sorted_replacement(table, self.read_for_rewrite(table)) for table in scattered))
 
     def superseded_folders(self) -> list[str]:
         """Folders that this state does not use. An operator may remove them once no job has the store open."""

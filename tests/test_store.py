@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -85,3 +86,9 @@ def test_scratch_space_lies_in_the_shared_folder_and_goes_with_its_block(spark):
         assert shared_folder(spark).removeprefix("file:") in scratch.path
         assert files_under(scratch.path)
     assert not files_under(scratch.path)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
