@@ -1,21 +1,10 @@
-"""Customer records that are one person, because a chain of shared e-mail addresses and phones connects them.
+"""Customer records that are one person, because a chain of shared e-mail addresses and phones connects them."""
 
-Components are found by repeating the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014), which never add links and shorten any chain geometrically. Before each pass, every partition contracts the
-links that it happens to hold, which settles most small components at once.
-"""
-
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderbarn.functions.text import nfkc
+from orderbarn.operators.components import connected_components
 from orderbarn.operators.frames import aggregate, join_summary
-from orderbarn.sources.files import stage
-
-# A link always points from a record to one with a smaller id.
-_LINKS = "id string, parent string"
 
 
 def resolve_identities(customers: DataFrame) -> DataFrame:
@@ -35,45 +24,3 @@ def _contact_links(customers: DataFrame) -> DataFrame:
     contacts = cleaned.selectExpr("id", f"explode(array({mail}, {phone})) AS contact").where("contact IS NOT NULL")
     shared = aggregate(contacts, ["contact"], "min(id) AS parent", "count(*) AS records").where("records > 1")
     return join_summary(contacts, shared, ["contact"], "inner").where("id != parent").select("id", "parent")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Relink every linked id, other than the smallest of its component, directly to that smallest id."""
-    while True:
-        # Rebalancing keeps a partition at the advisory size even if one id has a large share of the links.
-        links = stage(links.hint("rebalance", "id").mapInArrow(_link_to_local_roots, _LINKS))
-        roles = links.selectExpr("stack(2, id, 1, parent, 0) AS (node, is_child)")
-        unsettled = aggregate(
-            roles, ["node"], "sum(is_child) > 0 AND count(*) > 1 AS is_unsettled"
-        ).where("is_unsettled")
-        if unsettled.isEmpty():
-            return links
-        links = _shorten(links)
-
-
-def _shorten(links: DataFrame) -> DataFrame:
-    """Keep each id's smallest parent and hang its other parents on that one; then let every link skip a generation."""
-    smallest = aggregate(links, ["id"], "min(parent) AS smallest")
-    rehung = join_summary(links, smallest, ["id"], "inner").where("parent != smallest").select("parent", "smallest")
-    single = smallest.union(rehung).toDF("id", "parent")
-    skipping = join_summary(single, smallest.toDF("parent", "grandparent"), ["parent"])
-    return skipping.selectExpr("id", "coalesce(grandparent, parent) AS parent")
-
-
-def _link_to_local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the links of one partition."""
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while node in parents:
-            parents[node] = parents.get(parents[node], parents[node])
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for ends in zip(batch["id"].to_pylist(), batch["parent"].to_pylist()):
-            smaller, larger = sorted(map(root, ends))
-            if smaller != larger:
-                parents[larger] = smaller
-    if ids := list(parents):
-        yield pa.record_batch({"id": ids, "parent": [root(node) for node in ids]})

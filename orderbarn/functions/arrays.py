@@ -1,4 +1,4 @@
-"""First matches in arrays. ``item`` is the name by which the other arguments refer to an element."""
+"""Searches and scans over arrays. ``item`` is the name by which the other arguments refer to an element."""
 
 
 def first_where(array: str, item: str, condition: str, value: str) -> str:
@@ -9,3 +9,17 @@ def first_where(array: str, item: str, condition: str, value: str) -> str:
 def first_passing(array: str, item: str, test: str, kind: str) -> str:
     """The first element, of type ``kind``, that passes a costly test. The elements after it are not tested."""
     return f"aggregate({array}, CAST(NULL AS {kind}), (passed, {item}) -> coalesce(passed, IF({test}, {item}, NULL)))"
+
+
+def bind(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once, then ``body``, which may mention it as ``name`` any number of times."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def running(array: str, combine: str) -> str:
+    """Fold every prefix with the associative ``combine``, such as ``"{} + {}"``, in log(n) passes over the array."""
+    earlier = "folded[place - shiftleft(1, pass)]"
+    widened = f"IF(place < shiftleft(1, pass), own, {combine.format(earlier, 'own')})"
+    passes = "sequence(0, int(log2(size(unfolded) + 1)))"
+    fold = f"aggregate({passes}, unfolded, (folded, pass) -> transform(folded, (own, place) -> {widened}))"
+    return bind("unfolded", array, fold)

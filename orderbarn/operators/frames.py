@@ -38,3 +38,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
     theirs = {key: f"summary_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
     return rows.join(summary.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Broadcast a staged table of narrow rows if it has few enough. A larger one is left to a shuffle join."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows

@@ -8,6 +8,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The legacy INT96 encoding has no statistics, so date filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Python helpers need several times the size of their batch, outside the heap that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # No row is ever too late, so stream state is never evicted and belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
