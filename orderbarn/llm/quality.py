@@ -26,9 +26,14 @@ _NGRAM_SIZES = (2, 3, 4)
 _CLASSES = 2
 # Every text ends in this word. Its share of the mean tells how short the text is, and an empty text has it alone.
 _END = "</s>"
+# This stands for a word that only repeats the one before it, so that stuffing is known whatever the word.
+_REPEAT = "<〃〃>"
 _CHARACTERS_PER_TASK = 8 << 20
 # A small share is passed over several times in an epoch, until it has made this many steps.
 _MIN_STEPS = 4000
+# A mean is spread over some hundred vectors, so each has to move that much faster than the output layer.
+_VECTOR_RATE = 300
+_NEGLIGIBLE_ERROR = 1e-4
 _BLOCK_ROWS = 4096
 
 
@@ -38,7 +43,10 @@ class Features:
     def __init__(self, texts: pa.StringArray, buckets: int):
         ended = pc.binary_join_element_wise(texts.cast(pa.string()), _END, " ")
         self.tokens = Tokens(pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended)))
-        letters = Characters.of_words(self.tokens.distinct)
+        numbers = self.tokens.numbers
+        is_repeat = (numbers == np.roll(numbers, 1)) & (numbers != numbers[-1])
+        self.tokens.numbers = np.where(is_repeat, len(self.tokens.distinct), numbers)
+        letters = Characters.of_words(pa.concat_arrays([self.tokens.distinct, pa.array([_REPEAT])]))
         words = letters.hashes()
 
         def bucket(hashes: np.ndarray) -> np.ndarray:
@@ -49,10 +57,9 @@ class Features:
         self.owners, self.subwords = map(np.concatenate, zip(*parts))
         self.per_word = np.bincount(self.owners)
         self.per_text = self.tokens.row_sums(self.per_word + 1.0)
-        # A text's first word follows an end mark. All pairs of a word with itself share a row, whatever the word.
-        current = words[self.tokens.numbers]
-        previous = np.roll(current, 1)
-        self.pairs = bucket((previous * BASE ^ current) * (previous != current))
+        # Wherever a text stands in the batch, its first word follows an end mark.
+        in_order = words[self.tokens.numbers]
+        self.pairs = bucket(np.roll(in_order, 1) * BASE ^ in_order)
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean of a value that is given for each table row."""
@@ -89,13 +96,14 @@ class QualityModel:
         return _softmax(np.array([features.means(logits) for logits in self.output @ self.vectors.T]))[1]
 
     def step(self, rows: np.ndarray, shares: np.ndarray, label: int, rate: float) -> None:
-        """Descend on one example's cross-entropy. The step is scaled to move a long text's mean as far as a short one's."""
-        vectors = self.vectors[rows]
+        """Descend on one example's cross-entropy."""
+        vectors = self.vectors.take(rows, axis=0)
         mean = shares @ vectors
         error = _softmax(self.output @ mean)
         error[label] -= 1
-        self.vectors[rows] = vectors - np.outer(shares * (rate / (shares @ shares)), error @ self.output)
-        self.output[:] -= rate * np.outer(error, mean)
+        if error[label] < -_NEGLIGIBLE_ERROR:
+            self.vectors[rows] = vectors - np.outer(shares, _VECTOR_RATE * rate * error @ self.output)
+            self.output[:] -= rate / max(1, mean @ mean) * np.outer(error, mean)
 
 
 def learn_quality(
