@@ -27,8 +27,10 @@ _TOKENS = f"regexp_extract_all(replace(lower({TEXT}), '’', \"'\") || '.', {lit
 # Before any label: one insult that is aimed at nobody scores 0.2; an aimed one, or two, score 0.7.
 _PRIOR_CURVE = (-4.6, 8.0)
 _PRIOR_PRECISION = 0.25
-# The odds that a word is an insult before its documents are seen, and how many of an insult's documents are toxic.
-_ODDS_IF_UNLISTED, _ODDS_IF_LISTED, _TOXIC_SHARE = 0.001, 1000.0, 0.95
+# Also before any label: how many unlisted insults a corpus has, and the odds that a listed word is one in it.
+_UNLISTED_INSULTS, _ODDS_IF_LISTED = 100, 1000
+# How many of an insult's documents are toxic.
+_TOXIC_SHARE = 0.95
 _MIN_SEVERITY = 0.2
 
 
@@ -63,7 +65,7 @@ def learn_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Add, from the whole ``text`` alone, the matched ``clauses``, their summed ``evidence``, and a ``score`` of 0 to 1.
+    """Add, from the whole ``text`` alone, the matched ``clauses``, their summed ``evidence``, and a 0 to 1 ``score``.
 
     A null or empty text has no evidence and gets the lowest score. Rows are judged one by one, so none is added,
     dropped or shuffled.
@@ -79,7 +81,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshol
 def _judge(model: ToxicityModel) -> Column:
     grammar = compose_grammar()
     fixed = {word: (symbol, 1.0) for symbol, words in WORDS.items() if symbol is not Symbol.INSULT for word in words}
-    lexicon = {"": (Symbol.WORD, 1.0)} | {word: (Symbol.INSULT, weight) for word, weight in model.insults.items()} | fixed
+    insults = {word: (Symbol.INSULT, severity) for word, severity in model.insults.items()}
+    lexicon = {"": (Symbol.WORD, 1.0)} | insults | fixed
     words, (symbols, severities) = pa.array(list(lexicon)), map(np.array, zip(*lexicon.values()))
     can_attack, is_stop = np.isin(symbols, [Symbol.INSULT, Symbol.VIOLENCE]), symbols == Symbol.STOP
 
@@ -111,8 +114,8 @@ def _count_words(examples: DataFrame) -> DataFrame:
     toxic text with many near copies would pass for an insult.
     """
     texts = compute_once(examples, tokens=_TOKENS)
-    use = "struct(word, hash(get(tokens, place - 1)) AS earlier, hash(get(tokens, place + 1)) AS later)"
-    uses = texts.where("label = 1").selectExpr("is_spare", "doc_id", f"inline(transform(tokens, (word, place) -> {use}))")
+    use = "struct(word, hash(get(tokens, at - 1)) AS earlier, hash(get(tokens, at + 1)) AS later)"
+    uses = texts.where("label = 1").selectExpr("is_spare", "doc_id", f"inline(transform(tokens, (word, at) -> {use}))")
     settings = "least(count(DISTINCT doc_id), count(DISTINCT earlier, later))"
     toxic = aggregate(uses, ["is_spare", "word"], f"{settings} AS toxic", "0L AS clean")
     words = texts.where("label = 0").selectExpr("is_spare", "explode(array_distinct(tokens)) AS word")
@@ -121,10 +124,11 @@ def _count_words(examples: DataFrame) -> DataFrame:
 
 def _learn_insults(counts: DataFrame, max_insults: int) -> dict[str, float]:
     """A word's severity is the probability that it is an insult rather than a word that toxic texts use by chance."""
-    chance = counts.selectExpr("(nvl(sum(toxic), 0) + 1) / (nvl(sum(toxic + clean), 0) + 2)").first()[0]
+    totals = counts.selectExpr("(nvl(sum(toxic), 0) + 1) / (nvl(sum(toxic + clean), 0) + 2)", "count(DISTINCT word)")
+    chance, vocabulary = totals.first()
     is_listed = f"word IN ({literals(WORDS[Symbol.INSULT])})"
     log_odds = (
-        f"ln(IF({is_listed}, {_ODDS_IF_LISTED}, {_ODDS_IF_UNLISTED}))"
+        f"ln(IF({is_listed}, {_ODDS_IF_LISTED}, {_UNLISTED_INSULTS / max(vocabulary, 100 * _UNLISTED_INSULTS)}))"
         f" + sum(toxic) * {max(log(_TOXIC_SHARE / chance), 0)}D"
         f" + sum(clean) * {min(log((1 - _TOXIC_SHARE) / (1 - chance)), 0)}D"
     )
