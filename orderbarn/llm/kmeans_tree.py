@@ -38,7 +38,8 @@ class KMeansTree:
         def grow(points: np.ndarray) -> Self:
             centres, nearest = _cluster(points, min(branching, ceil(len(points) / leaf_points)), random)
             clusters = (points[nearest == number] for number in range(len(centres)))
-            return cls(centres, [grow(own) if leaf_points < len(own) < len(points) else next(leaves) for own in clusters])
+            children = [grow(own) if leaf_points < len(own) < len(points) else next(leaves) for own in clusters]
+            return cls(centres, children)
 
         return grow(sample)
 

@@ -27,8 +27,9 @@ from orderbarn.llm.kmeans_tree import KMeansTree, directions
 from orderbarn.operators.frames import aggregate
 from orderbarn.sources.files import stage
 
+_IS_USABLE = """vec_id IS NOT NULL AND exists(embedding, part -> part != 0)
+    AND forall(embedding, part -> part IS NOT NULL AND abs(part) < double('inf'))"""
 _FOUND = "query_id bigint, vec_id bigint, score double, leaf int"
-_VISITS = "shard int, is_query boolean, leaves array<int>, vec_id bigint, embedding array<double>"
 # Sizes in numbers of eight bytes: of a shard, and of a block of scores.
 _SHARD_VALUES, _BLOCK_VALUES = 1 << 22, 1 << 20
 _MIN_SHARD_ROWS = 1024
@@ -46,7 +47,7 @@ class Vectors(NamedTuple):
         """Each vector is scaled by a power of two, which changes no cosine and keeps its squares in range."""
         values = pa.chunked_array(rows["embedding"]).combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
-        return cls(rows["vec_id"].to_numpy(), np.ldexp(values, -exponents))
+        return cls(rows["vec_id"].to_numpy(), np.ldexp(values.astype(np.float64), -exponents))
 
     def take(self, rows: np.ndarray | slice) -> "Vectors":
         return Vectors(self.ids[rows], self.values[rows])
@@ -74,12 +75,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
     """Index ``vectors``, calibrate to ``recall``, and search: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Scores are exact cosines in double precision, and ties go to the smaller id. A query never finds its own id, and
-    finds all candidates if there are fewer than ``k``. An id that repeats, on either side, counts once, with the least
-    of its vectors. Without usable vectors or queries, the result is empty.
+    finds all candidates if there are fewer than ``k``. An id that repeats counts once: a candidate with its nearest
+    vector, a query with its least. Without usable vectors or queries, the result is empty.
     """
     if (index := build_index(vectors)) is None:
         return vectors.limit(0).selectExpr("0L AS query_id", "0 AS rank", "0L AS vec_id", "0D AS score")
-    asked = stage(_usable(queries, index.dimensions))
+    asked = stage(_distinct(queries, index))
     return _search(index, asked, k, _calibrate(index, asked, k, recall).visits)
 
 
@@ -91,11 +92,11 @@ def build_index(
     if (commonest := lengths.orderBy(F.desc("count"), "length").first()) is None:
         return None
     dimensions, total = commonest
-    usable = stage(_usable(vectors, dimensions))
+    usable = _usable(vectors, dimensions)
     sample = Vectors.of(bounded_sample(usable, "vec_id", ceil(max_sample_values / dimensions)).toArrow())
     leaf_points = max(leaf_rows * len(sample.ids) / total, _MIN_SAMPLE_PER_LEAF)
     tree = KMeansTree.fit(directions(sample.values), branching, leaf_points)
-    rows = stage(usable.mapInArrow(partial(_file, tree), "vec_id bigint, embedding array<double>, leaf int"))
+    rows = stage(usable.mapInArrow(partial(_file, tree), usable.selectExpr("*", "0 AS leaf").schema))
     sizes = dict(sorted(rows.groupBy("leaf").count().collect()))
     partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard_rows = max(min(total // partitions, _SHARD_VALUES // dimensions), _MIN_SHARD_ROWS)
@@ -104,22 +105,21 @@ def build_index(
 
 def calibrate(index: VectorIndex, queries: DataFrame, k: int = 5, recall: float = 0.95) -> Calibration:
     """Widen the visits until up to 500 of the queries reach ``recall`` with a margin of two standard errors."""
-    return _calibrate(index, stage(_usable(queries, index.dimensions)), k, recall)
+    return _calibrate(index, stage(_distinct(queries, index)), k, recall)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
-    """As ``nearest_neighbours``, for a given index and number of leaves; more are visited if those hold too few rows."""
-    return _search(index, _usable(queries, index.dimensions), k, visits)
-
-
-_IS_USABLE = """
-    vec_id IS NOT NULL AND exists(embedding, part -> part != 0)
-    AND forall(embedding, part -> part IS NOT NULL AND abs(part) < double('inf'))"""
+    """As ``nearest_neighbours``, for a given index and number of leaves; more are visited if they hold too few."""
+    return _search(index, _distinct(queries, index), k, visits)
 
 
 def _usable(vectors: DataFrame, dimensions: int) -> DataFrame:
     rows = vectors.where(_IS_USABLE).where(F.size("embedding") == dimensions)
-    return aggregate(rows, ["bigint(vec_id) AS vec_id"], "CAST(min(embedding) AS array<double>) AS embedding")
+    return rows.selectExpr("bigint(vec_id) AS vec_id", "embedding")
+
+
+def _distinct(queries: DataFrame, index: VectorIndex) -> DataFrame:
+    return aggregate(_usable(queries, index.dimensions), ["vec_id"], "min(embedding) AS embedding")
 
 
 def _pack(sizes: dict[int, int], shard_rows: int) -> dict[int, range]:
@@ -157,14 +157,16 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> Data
     candidates = index.rows.join(layout, "leaf").selectExpr(
         "int(first + pmod(xxhash64(vec_id), parts))", "false", "array(int(leaf))", "vec_id", "embedding"
     )
-    visitors = queries.mapInArrow(partial(_plan_visits, index.tree, index.sizes, index.shards, k, visits), _VISITS)
+    columns = f"shard int, is_query boolean, leaves array<int>, {queries.schema.toNullable().toDDL()}"
+    visitors = queries.mapInArrow(partial(_plan_visits, index.tree, index.sizes, index.shards, k, visits), columns)
     met = visitors.union(candidates).repartition("shard").sortWithinPartitions("shard", "is_query")
     return _ranked(met.mapInArrow(partial(_scan_shards, k), _FOUND), k).select("query_id", "rank", "vec_id", "score")
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
+    pairs = aggregate(found.repartition("query_id"), ["query_id", "vec_id"], "max(score) AS score", "min(leaf) AS leaf")
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return found.selectExpr("*", rank).where(f"rank <= {k}")
+    return pairs.selectExpr("*", rank).where(f"rank <= {k}")
 
 
 def _file(tree: KMeansTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,16 +237,17 @@ def _nearest(queries: Vectors, candidates: Vectors, leaves: np.ndarray | int, k:
     """Each query's ``k`` nearest candidates, shortlisted by a matrix product and then scored pair by pair."""
     leaves = np.broadcast_to(np.int32(leaves), candidates.ids.shape)
     units, step = directions(candidates.values), ceil(_BLOCK_VALUES / len(candidates.ids))
+    # The shortlist leaves room for the query's own row and for repeated ids.
+    place = max(len(np.unique(candidates.ids)) - k - 1, 0)
     for start in range(0, len(queries.ids), step):
         block = queries.take(slice(start, start + step))
         rough = directions(block.values) @ units.T
-        place = max(len(units) - k - 1, 0)
         is_near = rough >= np.partition(rough, place, axis=1)[:, [place]] - _ROUNDING
         rows, columns = np.nonzero(is_near & (block.ids[:, None] != candidates.ids))
         pieces = np.array_split(np.arange(len(rows)), len(rows) * units.shape[1] // _BLOCK_VALUES + 1)
         scores = np.concatenate([_cosines(block.values[rows[at]], candidates.values[columns[at]]) for at in pieces])
-        found = {"query_id": block.ids[rows], "vec_id": candidates.ids[columns], "score": scores, "leaf": leaves[columns]}
-        yield _best(pa.record_batch(found), k)
+        found = [block.ids[rows], candidates.ids[columns], scores, leaves[columns]]
+        yield _best(pa.record_batch(found, ["query_id", "vec_id", "score", "leaf"]), k)
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -253,5 +256,8 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _best(found: pa.RecordBatch, k: int) -> pa.RecordBatch:
     ordered = found.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
-    queries = ordered["query_id"].to_numpy()
-    return ordered.filter(pa.array(np.arange(len(queries)) - np.searchsorted(queries, queries) < k))
+    queries, candidates = ordered["query_id"].to_numpy(), ordered["vec_id"].to_numpy()
+    by_pair = np.lexsort([candidates, queries])
+    repeats = by_pair[1:][(np.diff(queries[by_pair]) == 0) & (np.diff(candidates[by_pair]) == 0)]
+    rows = np.delete(np.arange(len(ordered)), repeats)
+    return ordered.take(rows[np.arange(len(rows)) - np.searchsorted(queries[rows], queries[rows]) < k])
