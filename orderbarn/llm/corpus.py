@@ -58,13 +58,13 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of the documents that a sample of ``max_examples`` labels names.
+    """``doc_id``, ``text`` and ``label`` of the distinct documents that a sample of ``max_examples`` labels names.
 
     ``labels`` has ``doc_id`` and ``label``. Rows without an id, or with a label other than 0 or 1, are ignored.
     """
     usable = labels.selectExpr("doc_id", "int(label) AS label").where("doc_id IS NOT NULL AND label IN (0, 1)")
     sample = F.broadcast(bounded_sample(usable, "doc_id", max_examples))
-    return stage(docs.select("doc_id", "text").join(sample, "doc_id").withColumn("text", F.expr(TEXT)))
+    return stage(docs.select("doc_id", "text").join(sample, "doc_id").withColumn("text", F.expr(TEXT)).distinct())
 
 
 def _quoted(name: str) -> str:

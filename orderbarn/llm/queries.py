@@ -109,7 +109,8 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _training_labels(spark: SparkSession, folder: str, column: str, held_out: str) -> DataFrame:
-    return read_corpus_table(spark, folder, "labels").where(f"NOT {held_out}").selectExpr("doc_id", f"{column} AS label")
+    labels = read_corpus_table(spark, folder, "labels")
+    return labels.where(f"NOT {held_out}").selectExpr("doc_id", f"{column} AS label")
 
 
 def _score_report(scored: DataFrame, held_out: str, threshold: float) -> DataFrame:
@@ -120,4 +121,5 @@ def _span_report(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
     """Counts and a digest of the spans of the given kinds, and the list of all spans."""
     counts = (f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds)
     base = describe_spans(f"filter(spans, span -> span.kind IN ({literals(kinds)}))")
-    return found.selectExpr("doc_id", *counts, f"sha2({base}, 256) AS base_sha256", f"{describe_spans('spans')} AS spans")
+    listings = f"sha2({base}, 256) AS base_sha256", f"{describe_spans('spans')} AS spans"
+    return found.selectExpr("doc_id", *counts, *listings)

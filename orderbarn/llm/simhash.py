@@ -110,7 +110,8 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 def _deal(tree: ShardTree | int, max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shards, points = zip(*route(tree, batch["fingerprint"].to_numpy(), max_distance))
-        yield pa.record_batch({"shard": np.repeat(shards, list(map(len, points))), "fingerprint": np.concatenate(points)})
+        sizes = list(map(len, points))
+        yield pa.record_batch({"shard": np.repeat(shards, sizes), "fingerprint": np.concatenate(points)})
 
 
 def _link(shard: pa.Table, max_distance: int) -> pa.Table:

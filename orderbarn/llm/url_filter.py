@@ -10,12 +10,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderbarn.functions.arrays import bind
 from orderbarn.functions.text import literal, literals
 from orderbarn.llm.corpus import ascii_lower, pack, unpack
 from orderbarn.operators.frames import aggregate, broadcast_if_small, join_summary
 from orderbarn.sources.files import stage
 
 _ADDRESS = "://([^/?#]*)([^?#]*)"
+_LABELS = "length(host) - length(replace(host, '.')) + 1"
 _PREFIX = "bigint(conv(hex(substring(digest, 1, 4)), 16, 10)) AS prefix"
 _MAX_BROADCAST_PREFIXES = 5_000_000
 
@@ -29,9 +31,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """Add ``host``, ``path``, the deciding ``rule`` and its ``verdict`` to rows with a ``url``.
 
     ``rules`` has ``verdict`` (``allow`` or ``block``), ``host`` and ``path``. A rule fits its host and all subdomains
-    if the path starts with its own. The longest rule wins, then the longer host, then ``block``. Without a fitting rule,
-    ``rule`` is null and the verdict is ``default``. Rules without a host or a known verdict are ignored, and a null
-    path is empty.
+    if the path starts with its own. The longest rule wins, then the longer host, then ``block``. Without a fitting
+    rule, ``rule`` is null and the verdict is ``default``. Rules without a host or a known verdict are ignored, and a
+    null path is empty.
 
     The host is what follows the first ``://``, with A-Z in lower case. A null address, or one without ``://``, has an
     empty host and path. Every input row gives one output row, and an empty table gives an empty one.
@@ -59,7 +61,7 @@ def _hashed_rules(rules: DataFrame) -> DataFrame:
         f"{_digest('host', 'path')} AS digest",
         "host || path AS rule",
         "verdict",
-        "size(split(host, '[.]')) AS labels",
+        f"{_LABELS} AS labels",
         "length(path) AS path_length",
     )
 
@@ -68,6 +70,6 @@ def _digests(rules: DataFrame) -> str:
     """An address's expressions. Only the numbers of labels and the path lengths that some rule has are tried."""
     shapes = rules.select("labels", "path_length").distinct().collect() or [(1, 0)]
     listed = ", ".join(f"array({labels}, {length})" for labels, length in sorted(shapes))
-    fitting = f"filter(array({listed}), shape -> shape[1] <= length(path))"
+    fitting = f"filter(array({listed}), shape -> shape[0] <= labels AND shape[1] <= length(path))"
     digest = _digest("substring_index(host, '.', -shape[0])", "left(path, shape[1])")
-    return f"array_distinct(transform({fitting}, shape -> {digest}))"
+    return bind("labels", _LABELS, f"transform({fitting}, shape -> {digest})")
