@@ -5,6 +5,10 @@ them is never mistaken for an element. All repetitions are possessive, which kee
 flat on pages of any length.
 """
 
+from html import unescape
+from html.entities import html5
+
+from orderbarn.functions.arrays import bind
 from orderbarn.functions.text import literal
 
 # Elements whose content is plain text up to their end tag.
@@ -16,6 +20,15 @@ TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 # A comment, a doctype, or a malformed tag that browsers read as a comment.
 COMMENT = r"<!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)|<(?:[!?]|/(?![a-z]))[^>]*+>?"
 _ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?"""
+# Java's patterns cannot recurse. Past this many templates within each other, the outer ones seem to end early.
+_TEMPLATE_LEVELS = 3
+
+# Numbers, and the oldest names, may lack their semicolon.
+_REFERENCE = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
+# All names of the HTML standard with their characters, as one text to search.
+_NAMED = literal("".join(f"\x01{name}={characters}" for name, characters in html5.items()))
+# Browsers read the numbers of these control characters as Windows-1252.
+_WINDOWS_1252 = literal("".join(unescape(f"&#{code};") for code in range(0x80, 0xA0)))
 
 
 def raw_text(name: str) -> str:
@@ -24,15 +37,22 @@ def raw_text(name: str) -> str:
 
 
 def _next_element(name: str) -> str:
-    """Pattern: skip to the next such element and capture what follows its name, with its raw text if it has any."""
-    others = "|".join(f"<{other}{NAME_END}{TAG_REST}>{raw_text(other)}" for other in RAW_TEXT_ELEMENTS if other != name)
-    skipped = rf"[^<]++|(?!<{name}{NAME_END})(?:{COMMENT}|{others}|</?[a-z][^\s/>]*+{TAG_REST}>?|<)"
+    """Pattern: skip to the next such element and capture what follows its name, with its raw text if it has any.
+
+    A template's content is no part of the page. In a drawing, a tag that ends in "/>" has no content, raw or other.
+    """
+    raw = "|".join(f"<{other}{NAME_END}{TAG_REST}>{raw_text(other)}" for other in RAW_TEXT_ELEMENTS)
+    token = plain = rf"{COMMENT}|{raw}|</?[a-z][^\s/>]*+{TAG_REST}>?|<"
+    for _ in range(_TEMPLATE_LEVELS):
+        token = rf"<template{NAME_END}{TAG_REST}>(?:[^<]++|(?!</template{NAME_END})(?:{token}))*+(?:<[^>]*+>)?|{plain}"
+    drawn = rf"[^<]++|(?!<(?:/svg|{name}){NAME_END})(?:<\w{TAG_REST}(?<=/)>|{plain})"
+    drawing = rf"<svg{NAME_END}{TAG_REST}(?<!/)>(?:{drawn})*+"
     content = raw_text(name) if name in RAW_TEXT_ELEMENTS else ""
-    return rf"(?i)\G(?:{skipped})*+<{name}({TAG_REST}>{content})"
+    return rf"(?i)\G(?:[^<]++|(?!<{name}{NAME_END})(?:{drawing}|{token}))*+<{name}({TAG_REST}>{content})"
 
 
 def elements(html: str, name: str) -> str:
-    """A page's elements of one name in document order, as an array to be read with ``attribute`` and ``body``."""
+    """A page's elements of one name in document order, as an array to be read with ``attributes`` and ``body``."""
     return f"regexp_extract_all(coalesce({html}, ''), {literal(_next_element(name))}, 1)"
 
 
@@ -41,17 +61,30 @@ def body(element: str) -> str:
     return f"regexp_extract({element}, {literal(rf'(?s)\A{TAG_REST}>(.*)')}, 1)"
 
 
-def attribute(element: str, name: str) -> str:
-    """An attribute's decoded value: '' if it has none, null if the attribute is absent."""
-    wanted = rf"{name}(?=[\s/>=])"
+def attributes(element: str, *names: str) -> str:
+    """An array of the attributes' decoded values: '' where one has no value, null where it is absent."""
     value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    pattern = rf"(?i)\A(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+{wanted}(?:\s*+=\s*+{value})?"
-    found = f"regexp_extract_all({element}, {literal(pattern)}, 1)"
-    return f"get(transform({found}, encoded -> {decode_entities('encoded')}), 0)"
+
+    def encoded(name: str) -> str:
+        wanted = rf"{name}(?=[\s/>=])"
+        pattern = rf"(?i)\A(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+{wanted}(?:\s*+=\s*+{value})?"
+        return f"get(regexp_extract_all({element}, {literal(pattern)}, 1), 0)"
+
+    return f"transform(array({', '.join(map(encoded, names))}), encoded -> {decode_entities('encoded')})"
 
 
 def decode_entities(text: str) -> str:
-    """Decode numeric and named character entities; a text with an impossible code point stays as it is."""
-    html4 = f"replace({text}, '&apos;', '&#39;')"
-    decoded = f"try_reflect('org.apache.commons.text.StringEscapeUtils', 'unescapeHtml4', {html4})"
-    return f"IF(contains({text}, '&'), coalesce({decoded}, {text}), {text})"
+    """Decode the character references of an attribute value. Quotes, which are nearly all of them, go first."""
+    found = f"substring_index(substring_index({_NAMED}, '\\u0001' || reference || '=', -1), '\\u0001', 1)"
+    digits = "regexp_extract(reference, '#[xX]?0*([^;]+)', 1)"
+    code = f"IF(length({digits}) > 7, 0, int(conv({digits}, IF(reference ILIKE '#x%', 16, 10), 10)))"
+    character = f"""CASE
+        WHEN code = 0 OR code > {0x10FFFF} OR (code >= {0xD800} AND code <= {0xDFFF}) THEN '\\uFFFD'
+        WHEN code >= {0x80} AND code < {0xA0} THEN substring({_WINDOWS_1252}, code - {0x7F}, 1)
+        ELSE decode(unhex('0000FEFF' || lpad(hex(code), 8, '0')), 'UTF-32')
+    END"""
+    meaning = f"IF(startswith(reference, '#'), {bind('code', code, character)}, {found})"
+    piece = bind("meaning", meaning, "IF(meaning = '', piece, meaning || substring(piece, length(reference) + 2))")
+    decoded = bind("reference", f"regexp_extract(piece, {literal(_REFERENCE)}, 1)", piece)
+    pieces = f"""split(replace({text}, '&quot;', '"'), '(?=&)')"""
+    return f"IF(contains({text}, '&'), array_join(transform({pieces}, piece -> {decoded}), ''), {text})"

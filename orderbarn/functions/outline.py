@@ -5,29 +5,29 @@ step runs in Python on Arrow batches. Choosing rows and fields is left to Spark.
 """
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderbarn.functions.markup import COMMENT, NAME_END, RAW_TEXT_ELEMENTS, TAG_REST, raw_text
+from orderbarn.functions.markup import COMMENT, RAW_TEXT_ELEMENTS, TAG_REST, raw_text
 from orderbarn.functions.text import WHITE_SPACE
 
-# The text up to the next piece of markup, and that piece: a raw-text element, a tag or a comment.
+# The text up to the next piece of markup, and that piece: a tag or a comment.
 _TOKEN = re.compile(
-    r"((?:[^<]++|<(?![a-z/!?]))*+)"
-    rf"(?:<({'|'.join(RAW_TEXT_ELEMENTS)}){NAME_END}({TAG_REST})>{raw_text(r'\2')}"
-    rf"|<(/?)([a-z][^\s/>]*+)({TAG_REST})(>?)|{COMMENT})?",
-    re.IGNORECASE | re.ASCII,
+    rf"((?:[^<]++|<(?![a-z/!?]))*+)(?:<(/?)([a-z][^\s/>]*+)({TAG_REST})(>?)|{COMMENT})?", re.IGNORECASE | re.ASCII
 )
+_RAW_TEXT = {name: re.compile(raw_text(name), re.IGNORECASE | re.ASCII) for name in RAW_TEXT_ELEMENTS}
 _ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _SPACES = re.compile(r"[ \t\n\f\r]+")
 
 # Element families of the HTML standard's tree construction rules.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_FOREIGN = ("svg", "math")
 _SCOPES = frozenset("caption html object table td template th".split())
 _BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -51,13 +51,15 @@ _ENDS_PREVIOUS = {
     "body": (("head",), _SCOPES),
     "table": (("table",), _SCOPES),
 }
-# Browsers stop nesting at this depth too; deeper elements become siblings.
-_MAX_DEPTH = 512
+# These can be the rows of a list even if they have no class or attribute, and then go by their name.
+_BARE_ROWS = ("tr", "li")
 
 _ELEMENT = pa.struct(
     {"selectors": pa.list_(pa.string()), "descendants": pa.int32(), "text": pa.string(), "order_id": pa.string()}
 )
 _ELEMENTS = "array<struct<selectors: array<string>, descendants: int, text: string, order_id: string>>"
+# None stands for all selectors.
+Selectors = frozenset[str] | None
 
 
 class _StartTag:
@@ -68,6 +70,10 @@ class _StartTag:
         classes = filter(None, _SPACES.split(unescape(attributes.pop("class", ""))))
         self.name = name.lower()
         self.selectors = [f".{key}" for key in classes] + [f"[{key}]" for key in attributes]
+        if not self.selectors and self.name in _BARE_ROWS:
+            self.selectors = [self.name]
+        self.closes_itself = rest.endswith("/")
+        self.is_hidden_input = self.name == "input" and attributes.get("type", "").lower() == "hidden"
         self.order_id = unescape(attributes["data-order-id"]) if "data-order-id" in attributes else None
 
 
@@ -84,15 +90,24 @@ class _Tree:
     def __init__(self, html: str, tags: _StartTags):
         self.top: list = []
         self.open = [("html", self.top)]
-        for text, raw_name, raw_rest, slash, name, rest, complete in _TOKEN.findall(html):
+        position = 0
+        while position < len(html):
+            token = _TOKEN.match(html, position)
+            (text, slash, name, rest, complete), position = token.groups(), token.end()
             if text:
                 self._add(unescape(text), may_stay_in_table=text.isspace())
             if slash:
                 self._end(name.lower())
+            elif complete and (tag := tags[name, rest]).name not in _RAW_TEXT:
+                self._start(tag)
             elif complete:
-                self._start(tags[name, rest])
-            elif raw_name:
-                self._add((tags[raw_name, raw_rest], []), may_stay_in_table=True)
+                self._add((tag, []), may_stay_in_table=True)
+                if not (self._is_foreign() and tag.closes_itself):
+                    position = _RAW_TEXT[tag.name].match(html, position).end()
+
+    def _is_foreign(self) -> bool:
+        """Inside a drawing or a formula, a tag that ends in "/>" has no content."""
+        return bool(self._find(_FOREIGN, _STRUCTURAL))
 
     def _find(self, names: Collection[str], limits: Collection[str]) -> int:
         """The depth of the innermost open element of these names, or 0 if one of ``limits`` comes first."""
@@ -110,9 +125,7 @@ class _Tree:
 
     def _add(self, node: object, may_stay_in_table: bool) -> None:
         name, children = self.open[-1]
-        if len(self.open) > _MAX_DEPTH and not isinstance(node, str):
-            self.open[_MAX_DEPTH - 1][1].append(node)
-        elif name in _TABLE_FRAME and not may_stay_in_table:
+        if name in _TABLE_FRAME and not may_stay_in_table:
             # Browsers move whatever stands between the cells of a table in front of the table.
             self.open[self._find(("table",), ()) - 1][1].insert(-1, node)
         else:
@@ -130,11 +143,14 @@ class _Tree:
         if name in _ENDS_PREVIOUS:
             self._close(*_ENDS_PREVIOUS[name])
         if name in _BLOCKS:
+            self._close(_FOREIGN, _STRUCTURAL)
             self._close(("p",), _STRUCTURAL)
+            if name in _HEADINGS and self.open[-1][0] in _HEADINGS:
+                self.open.pop()
         children: list = []
         is_inert = name == "template"
-        self._add((tag, [] if is_inert else children), may_stay_in_table=is_inert or bool(parents))
-        if name not in _VOID:
+        self._add((tag, [] if is_inert else children), is_inert or tag.is_hidden_input or bool(parents))
+        if name not in _VOID and not (tag.closes_itself and (name in _FOREIGN or self._is_foreign())):
             self.open.append((name, children))
 
     def _end(self, name: str) -> None:
@@ -148,52 +164,75 @@ class _Tree:
             self._close(
                 _HEADINGS if name in _HEADINGS else (name,), _SCOPES | {"ol", "ul"} if name == "li" else _SCOPES
             )
+        elif name in _FORMATTING:
+            self._end_formatting(name)
         else:
             self._close((name,), () if name == "template" else _STRUCTURAL)
 
+    def _end_formatting(self, name: str) -> None:
+        """The element ends here with all that it holds. Blocks that are still open inside it go on after it."""
+        if depth := self._find((name,), _SCOPES):
+            blocks = [inner for inner, _ in self.open[depth:] if inner in _BLOCKS]
+            del self.open[depth:]
+            for block in blocks:
+                self._start(_StartTag(block, ""))
+
 
-def _flatten(nodes: list, wanted: frozenset[str] | None, elements: list, texts: list[str]) -> list:
-    """Add the wanted elements in and below ``nodes`` to ``elements``, and all of their text to ``texts``."""
+def _with_selectors(nodes: list) -> Iterator[str | tuple[_StartTag, list, list[str]]]:
+    """Sibling nodes, each element with the selectors that its tag and its position give it."""
     position = 0
     for node in nodes:
         if isinstance(node, str):
-            texts.append(node)
+            yield node
             continue
-        tag, children = node
-        position += 1
-        selectors = tag.selectors
-        if tag.name == "td":
+        position, selectors = position + 1, node[0].selectors
+        if node[0].name == "td":
             is_last = node is next(sibling for sibling in reversed(nodes) if not isinstance(sibling, str))
             ends = ["td:first-child"] * (position == 1) + ["td:last-child"] * is_last
             selectors = [*selectors, f"td:nth-child({position})", *ends]
-        if selectors and (wanted is None or not wanted.isdisjoint(selectors)):
-            index, first_text = len(elements), len(texts)
-            elements.append(None)
-            _flatten(children, wanted, elements, texts)
-            text = _SPACES.sub(" ", "".join(texts[first_text:])).strip(WHITE_SPACE)
-            elements[index] = (selectors, len(elements) - index - 1, text, tag.order_id)
+        yield *node, selectors
+
+
+def _flatten(top: list, wanted: Selectors, with_text: Selectors) -> list[tuple]:
+    """The wanted elements in document order. The walk keeps its own stack, so pages may nest to any depth."""
+    elements, texts = [], []
+    pending = [(_with_selectors(top), None)]
+    while pending:
+        for node in pending[-1][0]:
+            if isinstance(node, str):
+                texts.append(node)
+                continue
+            (tag, children, selectors), listed = node, None
+            if selectors and (wanted is None or not wanted.isdisjoint(selectors)):
+                listed = (len(elements), len(texts), selectors, tag.order_id)
+                elements.append(None)
+            pending.append((_with_selectors(children), listed))
+            break
         else:
-            _flatten(children, wanted, elements, texts)
+            if listed := pending.pop()[1]:
+                index, first_text, selectors, order_id = listed
+                has_text = with_text is None or not with_text.isdisjoint(selectors)
+                text = _SPACES.sub(" ", "".join(texts[first_text:])).strip(WHITE_SPACE) if has_text else None
+                elements[index] = (selectors, len(elements) - index - 1, text, order_id)
     return elements
 
 
-def page_elements(pages: Iterable[str | None], wanted: frozenset[str] | None = None) -> list[list[tuple]]:
+def page_elements(pages: Iterable[str | None], wanted: Selectors = None, with_text: Selectors = None) -> list[list]:
     """The values of ``outline`` for a batch of pages."""
     tags = _StartTags()
-    return [_flatten(_Tree(html or "", tags).top, wanted, [], []) for html in pages]
+    return [_flatten(_Tree(html or "", tags).top, wanted, with_text) for html in pages]
 
 
-def outline(html: Column, wanted: Collection[str] | None = None) -> Column:
+def outline(html: Column, wanted: Selectors = None, with_text: Selectors = None) -> Column:
     """A page's elements in document order: those that match one of the ``wanted`` selectors, or any selector.
 
     Each has the ``selectors`` that it matches (``.class``, ``[attribute]``, ``td:nth-child(2)``, ...), its
-    visible ``text``, its data-order-id attribute as ``order_id``, and the number of its listed ``descendants``,
-    which follow it directly in the array.
+    data-order-id attribute as ``order_id``, and the number of its listed ``descendants``, which follow it directly in
+    the array. Those that match one of ``with_text``, by default all, have their visible ``text``.
     """
-    wanted = None if wanted is None else frozenset(wanted)
 
     @F.arrow_udf(_ELEMENTS)
     def page_outline(pages: pa.Array) -> pa.Array:
-        return pa.array(page_elements(pages.to_pylist(), wanted), pa.list_(_ELEMENT))
+        return pa.array(page_elements(pages.to_pylist(), wanted, with_text), pa.list_(_ELEMENT))
 
     return page_outline(html)

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 
 from orderbarn.functions import json_values, markup
-from orderbarn.functions.arrays import first_passing, first_where
+from orderbarn.functions.arrays import bind, first_passing, first_where
 from orderbarn.operators.frames import compute_once
 from orderbarn.session import allow_repeated_json_keys
 
 NEXT_DATA_ID = "__NEXT_DATA__"
 
-_SCRIPTS = f"""transform({markup.elements('html', 'script')}, tag -> named_struct(
-    'id', {markup.attribute('tag', 'id')},
-    'type', {markup.attribute('tag', 'type')},
-    'data_json', {markup.attribute('tag', 'data-json')},
-    'body', {markup.body('tag')}))"""
+_SCRIPT = bind(
+    "given",
+    markup.attributes("tag", "id", "type", "data-json"),
+    f"named_struct('id', given[0], 'type', given[1], 'data_json', given[2], 'body', {markup.body('tag')})",
+)
+_SCRIPTS = f"transform({markup.elements('html', 'script')}, tag -> {_SCRIPT})"
 # The body of the first script with the page framework's data, in the array ``scripts``.
 NEXT_DATA = first_where("scripts", "script", f"script.id = '{NEXT_DATA_ID}'", "script.body")
 

@@ -33,6 +33,13 @@ def test_scripts_are_found_as_a_browser_finds_them(feed):
         "<script id type=''>'<script>' <!-- </scripts></script>": [(1, "", "", False, "'<script>' <!-- </scripts>")],
         "<p title='<script>'><title><script></title><textarea><script></textarea><scripts>x</scripts>": [],
         "<p class=it's>1 < 2<script/>🍅\r\ncut off</scr": [(1, None, None, False, "🍅\r\ncut off</scr")],
+        "<template><template></template><script>'</template>'</script></template><script>a": [
+            (1, None, None, False, "a")
+        ],
+        "<svg><title/><script>a</script></svg><svg/><title/><script>in the title": [(1, None, None, False, "a")],
+        '<script id="&#34id&#x1F345;&lbrace;&colon;&amp;lt;&copy &copy=&copyx&no;&#0;&#128;&#99999999999;&">a': [
+            (1, '"id🍅{:&lt;© &copy=&copyx&no;\ufffd€\ufffd&', None, False, "a")
+        ],
         '<script type="cut off>x</script>': [],
         "<b>" * 200_000 + "<script>" + "<" * 200_000: [(1, None, None, False, "<" * 200_000)],
         None: [],
@@ -49,6 +56,8 @@ def test_the_first_candidate_that_is_json_ends_the_search(feed):
         NEXT('{"a": NaN}') + CODE(ORDER_DATA + STATE): ("initial_state", '{"s":\n1}'),
         CODE('window.__INITIAL_STATE__ = {"s":"};"};' + ORDER_DATA) + LINKED("[1] x") + LINKED("7"): ("json_ld", "7"),
         CODE(f'var orderData = {{"long": "{"a🍅" * 100_000}"}};'): ("order_data", f'{{"long": "{"a🍅" * 100_000}"}}'),
+        '<script data-json="&lbrace;&#34id&quot;&colon;1&rbrace;"></script>': ("data_json", '{"id":1}'),
+        f"<template>{NEXT('[0]')}</template><svg><title/></svg>{NEXT('[1]')}": ("next_data", "[1]"),
         NEXT("{ }") + LINKED("[4]"): ("none", None),
         None: ("none", None),
     }
@@ -100,12 +109,14 @@ def test_order_keys(export):
         ),
         page(3, '<a href="/orders/order/-"><a href="/orders/order/later">', url="/orders/"),
         page(4, '<a href="/orders/order/K">', target_url=None, url=None),
+        page(5, '<a href="&sol;orders&sol;order&sol;K5">', url="/orders/"),
     ]
     assert keyed(extraction.order_keys(export(detail_pages=pages).read(DETAIL_PAGES), "api/")) == {
         1: ("aB1", "77", None, "api/aB1"),
         2: (None, None, "K2", "api/K2"),
         3: (None, None, None, None),
         4: (None, None, None, None),
+        5: (None, None, "K5", "api/K5"),
     }
 
 
