@@ -6,8 +6,12 @@ executors without a UTF-8 locale, so values and key names are always read with `
 
 Both stop after the first value and ignore what follows. To refuse trailing text, a body is parsed as the array
 ``[body, checksum]``: the checksum only comes out second if the body is exactly one value.
+
+VARIANT also refuses valid JSON that is nested too deeply or has too long a string or number. So a long body that it
+refuses is judged again by the grammar alone, and if it is valid, its shape is read from an abridged copy.
 """
 
+from orderbarn.functions.arrays import bind, running
 from orderbarn.functions.text import literal
 
 # What counts as not given: as Spark prints it, leaving out null and "", and as a body may spell it.
@@ -16,21 +20,54 @@ _EMPTY_BODY = r'\A\s*+(?:null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|""|\[\s*\]|\{\
 _NUMERIC_TEXT = r"\A *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 # ``from_json`` gives the same text for "0" as for 0. Strings that could pass for another type, even when spelled with
 # escapes, therefore carry a mark of two Unicode noncharacters while they are read.
-_BEFORE_LOOKALIKE = r'"(?=[-0ft\[{\\])(?=(?:true|false|-?0(?:\.0)?|\[\]|\{\})"|[-0.a-z\[{]{0,4}\\u00)'
-_TEXT_MARK = chr(0xFDD0) + chr(0xFDEF)
-
-
-def _parse_with_checksum(body: str) -> str:
-    return f"try_parse_json(concat('[', {body}, ',', xxhash64({body}), ']'))"
-
-
-def _checksum_is_second(shape: str, body: str) -> str:
-    return f"(try_variant_get({shape}, '$[1]', 'bigint') <=> xxhash64({body}))"
+_BEFORE_LOOKALIKE = (
+    r'"(?=[-0ft\[{\\])(?=(?:true|false|-?0(?:\.0)?|\[\]|\{\})"|[-0.a-z\[{]{0,4}\\u00)(?!(?:[^"\\]++|\\.)*+"\s*+:)'
+)
+_TEXT_MARK, _NUMBER_START, _NUMBER_END = (chr(0xFDD0) + chr(code) for code in (0xFDEF, 0xFDEE, 0xFDED))
+# It also spells fractions anew, as in 1.23456785E7. So those, zero apart, are read as strings between two more marks.
+_FRACTION = r'"(?<=\w")\s*+:\s*+(?=-?[0.]*+[1-9])(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_NO_LIMIT = 2**31 - 1
+# The one limit of ``from_json`` that cannot be lifted is on keys. No key of such a length is read, so it is blanked.
+_LONGEST_KEY = 50_000
+_LONG_KEY = rf'([{{,]\s*+)"(?![\s:,\]}}])(?:[^"\\]|\\.){{{_LONGEST_KEY // 2},}}+"(?=\s*+:)'
+# No shorter body can reach any of VARIANT's limits.
+_SMALLEST_LIMIT = 1000
+
+_TOKEN = (
+    r'[ \t\n\r]*+("(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+    r"|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null|[\[\]{},:])"
+)
+_ONLY_TOKENS = rf"\A(?:{_TOKEN})++[ \t\n\r]*+\z"
+# A value, then arrays and objects without any inside them; s stands for a string and v for any other value.
+_UNNESTED = r"\A[sv](?:\[(?:[sv](?:,[sv])*+)?+\]|\{(?:s:[sv](?:,s:[sv])*+)?+\})*+\z"
+
+
+def _parse(body: str) -> str:
+    pair = f"try_parse_json(concat('[', {body}, ',', xxhash64({body}), ']'))"
+    return bind("pair", pair, f"IF(try_variant_get(pair, '$[1]', 'bigint') = xxhash64({body}), pair, NULL)")
+
+
+def _abridged(body: str) -> str:
+    """A valid body without its deep levels and long tokens, which no question about its shape concerns; else null.
+
+    Sorting the tokens by depth takes every array and object out of its parent, so a pattern can check them all.
+    """
+    opens, closes = "token IN ('[', '{')", "token IN (']', '}')"
+    kind = "CASE WHEN startswith(token, '\"') THEN 's' WHEN contains('[]{},:', token) THEN token ELSE 'v' END"
+    own = f"named_struct('depth', depths[place] + int({closes}), 'place', place, 'kind', {kind})"
+    stand_in = "named_struct('depth', depths[place] - 1, 'place', place, 'kind', 'v')"
+    placed = f"flatten(transform(tokens, (token, place) -> IF({opens}, array({stand_in}, {own}), array({own}))))"
+    shallow = f"filter(tokens, (token, place) -> depths[place] - int({opens}) < {_SMALLEST_LIMIT // 10})"
+    short = f"transform({shallow}, token -> IF(length(token) < {_SMALLEST_LIMIT // 10}, token, '\"...\"'))"
+    is_valid = f"array_join(sort_array({placed}).kind, '') RLIKE {literal(_UNNESTED)}"
+    depths = running(f"transform(tokens, token -> int({opens}) - int({closes}))", "{} + {}")
+    checked = bind("depths", depths, f"IF({is_valid}, array_join({short}, ''), NULL)")
+    return bind("tokens", f"regexp_extract_all({body}, {literal(_TOKEN)}, 1)", checked)
 
 
 def is_json(body: str) -> str:
     """Whether a text is exactly one strict JSON value. Never null."""
-    return _checksum_is_second(_parse_with_checksum(body), body)
+    return f"({shape_of(body)} IS NOT NULL)"
 
 
 def is_empty_body(body: str) -> str:
@@ -53,7 +90,10 @@ def root_kind(body: str) -> str:
 
 def shape_of(body: str) -> str:
     """The parsed body for the next three functions, which take paths such as ``.props``. Null unless strict JSON."""
-    return f"get(filter(array({_parse_with_checksum(body)}), pair -> {_checksum_is_second('pair', body)}), 0)"
+    may_be_valid = f"octet_length({body}) > {_SMALLEST_LIMIT} AND {body} RLIKE {literal(_ONLY_TOKENS)}"
+    given = f"CASE WHEN is_first THEN {body} WHEN {may_be_valid} THEN {_abridged(body)} END"
+    attempt = bind("given", given, _parse("given"))
+    return f"aggregate(array(true, false), CAST(NULL AS variant), (parsed, is_first) -> coalesce(parsed, {attempt}))"
 
 
 def _get(shape: str, path: str, kind: str) -> str:
@@ -81,20 +121,24 @@ def read_fields(body: str, fields: str) -> str:
     Next to them, ``is_plain`` tells that the body is strict JSON without any null, and that every object and array is
     where it is declared. Such a body needs no ``shape_of``; the fields of any other count only if it proves valid.
     """
-    marked = f"regexp_replace({body}, {literal(_BEFORE_LOOKALIKE)}, '\"{_TEXT_MARK}')"
+    blanked = f"""regexp_replace({body}, {literal(_LONG_KEY)}, '$1""')"""
+    readable = f"IF(octet_length({body}) < {_LONGEST_KEY}, {body}, {blanked})"
+    marked = f"regexp_replace({readable}, {literal(_BEFORE_LOOKALIKE)}, '\"{_TEXT_MARK}')"
+    marked = f"""regexp_replace({marked}, {literal(_FRACTION)}, '":"{_NUMBER_START}$1{_NUMBER_END}"')"""
     read = f"""from_json(
         concat('{{"pair":[', {marked}, ',{{"checksum":', xxhash64({body}), '}}]}}'),
         'pair array<struct<{fields}, checksum: string>>, irregular string',
         map('columnNameOfCorruptRecord', 'irregular',
-            'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+            'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+            'maxNestingDepth', '{_NO_LIMIT}', 'maxStringLen', '{_NO_LIMIT}', 'maxNumLen', '{_NO_LIMIT}'))"""
     is_plain = f"""read.irregular IS NULL AND get(read.pair, 1).checksum <=> string(xxhash64({body}))
         AND NOT contains({body}, 'null')"""
     return f"transform(array({read}), read -> struct(get(read.pair, 0) AS fields, {is_plain} AS is_plain))[0]"
 
 
 def text(field: str) -> str:
-    """A field as text; what is not text becomes its compact JSON."""
-    return f"replace({field}, '{_TEXT_MARK}')"
+    """A field as text; what is not text becomes its compact JSON, with numbers spelled as they were sent."""
+    return f"""regexp_replace({field}, '{_TEXT_MARK}|"?{_NUMBER_START}|{_NUMBER_END}"?', '')"""
 
 
 def first_text(*fields: str, default: str = "") -> str:

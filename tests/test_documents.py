@@ -30,6 +30,25 @@ def check(feed):
     return compare
 
 
+def test_validity_does_not_depend_on_size_or_depth(feed):
+    def holding(remark: str, tax: str) -> str:
+        return f'{{"remark": {remark}, "id": "A", "order_date": "2025-06-01", "tax_amount": {tax}}}'
+
+    deep = '[{"a":' * 600 + "%s" + "}]" * 600
+    remarks = dict.fromkeys([deep % "[1, {}]", f'"{"x" * 20_000_001}"', "9" * 2000, f'{{"{"k" * 60_000}": 1}}'], True)
+    remarks |= {deep % broken: False for broken in ("[1 2]", "[1}", '{"a"}', "{1: 2}", "[1,]", "01", "", "1]", "NaN")}
+    bodies = feed(holding(remark, tax) for remark in remarks for tax in ("1", "null"))
+    is_valid = dict(enumerate(valid for valid in remarks.values() for _ in range(2)))
+    assert keyed(documents.read_bodies(bodies), "doc_id", "parse_ok") == is_valid
+    verdicts = keyed(documents.parse_documents(bodies), "doc_id", "coalesce(verdict, outcome)")
+    assert verdicts == {key: "accepted" if valid else "no_json" for key, valid in is_valid.items()}
+
+
+def test_escaped_keys_are_keys_and_numbers_keep_their_spelling(check):
+    ids = {'{"\\u0069d": "A"}': "A", '{"id": 12345678.5}': "12345678.5", '{"id": {"n": 1.50}}': '{"n":1.50}'}
+    check("order_id", ids | {'{"id": 0.00}': "", '{"id": ": 1.5"}': ": 1.5", '{"id": "a\\": 1.5"}': 'a": 1.5'})
+
+
 def test_only_exactly_one_strict_value_is_json(feed):
     valid = {
         ' {"a": 1, "a": 2}\n': "object",
