@@ -43,3 +43,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
 def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Broadcast a staged table of narrow rows if it has few enough. A larger one is left to a shuffle join."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def drop_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """``distinct`` for wide rows that are copies if they agree in a key. Only the rows that do repeat are grouped."""
+    repeated = aggregate(rows, [key], "count(*) AS copies").where("copies > 1").select(key)
+    return rows.join(repeated, key, "left_anti").union(rows.join(repeated, key, "left_semi").dropDuplicates([key]))

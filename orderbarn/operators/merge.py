@@ -15,7 +15,7 @@ from orderbarn.operators.frames import aggregate
 from orderbarn.schemas import AUDIT_TIMES, Table, value_columns
 from orderbarn.sources.feeds import conform
 
-_SENT = "struct<micros: bigint, id: bigint>"
+SENT = "struct<micros: bigint, id: bigint>"
 # Imported values have no sending time and yield to any change.
 _BEFORE_ALL = f"named_struct('micros', {-(2**63)}L, 'id', 0L)"
 
@@ -26,8 +26,8 @@ def with_history(table: Table) -> Table:
     ``_sent`` is when the row's latest change was sent. ``_sent_earlier`` has the time of each value that this
     change left alone; it is nearly all null and costs next to nothing.
     """
-    earlier = ", ".join(f"{column}: {_SENT}" for column in value_columns(table))
-    return replace(table, columns={**table.columns, "_sent": _SENT, "_sent_earlier": f"struct<{earlier}>"})
+    earlier = ", ".join(f"{column}: {SENT}" for column in value_columns(table))
+    return replace(table, columns={**table.columns, "_sent": SENT, "_sent_earlier": f"struct<{earlier}>"})
 
 
 def narrow_table(table: Table, *columns: str) -> Table:
@@ -46,7 +46,7 @@ def as_changes(rows: DataFrame, table: Table, sent_at: str, sent_id: str, run_ti
         "*",
         f"{instant(run_time)} AS created_at",
         f"{instant(run_time)} AS updated_at",
-        f"named_struct('micros', unix_micros({sent_at}), 'id', {sent_id}) AS _sent",
+        f"{sent_stamp(sent_at, sent_id)} AS _sent",
     )
     return conform(stamped, with_history(table))
 
@@ -72,7 +72,7 @@ def fold_changes(stored: DataFrame, changes: DataFrame, table: Table) -> DataFra
     latest = aggregate(
         versions,
         list(table.key),
-        *(f"{_latest_value(column)} AS {column}" for column in columns),
+        *(f"{latest_value(column)} AS {column}" for column in columns),
         "IF(bool_or(is_stored), min(IF(is_stored, created_at, NULL)), min(created_at)) AS created_at",
         "coalesce(max(IF(is_stored, NULL, updated_at)), max(updated_at)) AS updated_at",
         "max(_sent) AS _sent",
@@ -88,6 +88,16 @@ def fold_changes(stored: DataFrame, changes: DataFrame, table: Table) -> DataFra
     )
 
 
-def _latest_value(column: str) -> str:
-    sent = f"coalesce(_sent_earlier.{column}, _sent, {_BEFORE_ALL})"
-    return f"max(IF({column} IS NULL, NULL, named_struct('sent', {sent}, 'value', {column})))"
+def sent_stamp(sent_at: str, sent_id: str) -> str:
+    return f"named_struct('micros', unix_micros({sent_at}), 'id', {sent_id})"
+
+
+def value_sent(column: str) -> str:
+    """SQL: when the value in a column was sent."""
+    return f"coalesce(_sent_earlier.{column}, _sent, {_BEFORE_ALL})"
+
+
+def latest_value(column: str, among: str = "true") -> str:
+    """SQL aggregate: the ``value`` that was sent last, and when it was ``sent``, of the rows that meet a condition."""
+    version = f"named_struct('sent', {value_sent(column)}, 'value', {column})"
+    return f"max(IF({column} IS NOT NULL AND {among}, {version}, NULL))"

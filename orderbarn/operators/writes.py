@@ -1,4 +1,4 @@
-"""Batches of direct writes: the checks and defaults of an upsert, and deletes with their consequences."""
+"""Batches of direct writes: the checks and defaults of an upsert."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderbarn.functions.amounts import out_of_range
-from orderbarn.functions.dates import instant
 from orderbarn.operators.frames import aggregate, join_summary
 from orderbarn.operators.merge import as_changes
 from orderbarn.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PARENTS, Table
@@ -97,22 +96,5 @@ def upsert_changes(screened: DataFrame, table: Table, run_time: datetime) -> Dat
     return as_changes(completed, table, "sent_at", "write_id", run_time)
 
 
-def ids_to_delete(writes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored ids that a delete names. Other ids delete nothing, not even rows that point to them."""
-    return stored.select("id").join(writes.where("op = 'delete'").select("id").distinct(), "id", "left_semi")
-
-
-def without_ids(rows: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
-    """The rows whose ``column`` is none of the ids."""
-    return rows.join(ids.selectExpr(f"id AS {column}"), column, "left_anti").selectExpr(*rows.columns)
-
-
-def unlink_customers(orders: DataFrame, customer_ids: DataFrame, run_time: datetime) -> DataFrame:
-    """All orders, those of these customers updated to have no customer."""
-    flagged = orders.join(customer_ids.selectExpr("id AS customer_id", "true AS is_erased"), "customer_id", "left")
-    return flagged.withColumns(
-        {
-            "customer_id": F.expr("IF(is_erased, NULL, customer_id)"),
-            "updated_at": F.expr(f"IF(is_erased, {instant(run_time)}, updated_at)"),
-        }
-    ).selectExpr(*orders.columns)
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return rows.join(ids.select("id"), "id", "left_anti")

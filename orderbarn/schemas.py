@@ -21,7 +21,7 @@ class Table:
     required: tuple[str, ...] = ()
     file_format: str = "parquet"
     partitioned_by: tuple[str, ...] = ()
-    # In place of an index: imports and compactions sort each file by these, so that filters on them skip most of it.
+    # In place of an index: imports and compactions sort the table by these, so that filters skip most files.
     sorted_by: tuple[str, ...] = ()
 
     @property
@@ -105,6 +105,7 @@ DETAIL_PAGES = Table(
     "detail_pages", {"page_id": "bigint", **of_type(TEXT, "target_url", "url", "html"), **ENVELOPE}, key=("page_id",)
 )
 LIST_PAGES = Table("list_pages", {"page_id": "bigint", **of_type(TEXT, "url", "html"), **ENVELOPE}, key=("page_id",))
+REDESIGNED_PAGES = Table("redesigned_pages", LIST_PAGES.columns, key=("page_id",))
 ORDER_DOCUMENTS = Table(
     "order_documents", {"doc_id": "bigint", **of_type(TEXT, "order_key", "raw"), **ENVELOPE}, key=("doc_id",)
 )

@@ -1,9 +1,12 @@
 """Folders on any Hadoop file system, and scratch space in the cluster's shared checkpoint folder."""
 
+import os
 import tempfile
+from contextlib import closing
 from typing import Self
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,14 +38,23 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. An existing file is never replaced."""
-        draft, target = self._new_path(self._path, f".{uuid4().hex}"), self._new_path(self._path, name)
-        stream = self._file_system.create(draft, False)
+        """Make a new file appear whole or not at all. Of several writers of one name, all but one get FileExistsError.
+
+        An object store does both with an exclusive create. Other file systems would show the file half written, so it
+        is drafted first and then named by a step that refuses to overwrite: a hard link, or HDFS's rename.
+        """
+        scheme, target = self._file_system.getUri().getScheme(), self._new_path(self._path, name)
+        draft = self._new_path(self._path, f".{uuid4().hex}") if scheme in ("file", "hdfs", "viewfs") else target
         try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
+            with closing(self._file_system.create(draft, False)) as stream:
+                stream.write(text.encode())
+        except Py4JJavaError as error:
+            if self.has(name):
+                raise FileExistsError(f"{self.path}/{name}") from error
+            raise
+        if scheme == "file":
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+        elif draft is not target and not self._file_system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
 

@@ -16,15 +16,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderbarn.operators.merge import fold_changes, merge_changes, with_history
-from orderbarn.schemas import STORED_TABLES, Table
+from orderbarn.operators.deletions import DELETIONS, drop_children, drop_deleted, unlink_children
+from orderbarn.operators.merge import merge_changes, with_history
+from orderbarn.schemas import ORDER_ITEMS, ORDERS, PARENTS, STORED_TABLES, Table
 from orderbarn.session import tune
-from orderbarn.sources.feeds import conform, empty_table
+from orderbarn.sources.feeds import conform, empty_table, union_feeds
 from orderbarn.sources.files import Folder
 
-# At this many change folders they are folded into one, or into the table once they have this share of its size.
-MAX_CHANGE_FOLDERS = 32
-MAX_CHANGE_SHARE = 0.25
+# By table name: the column that names a row's parent, the parent's table, and what deleting the parent does.
+_ON_DELETE = {
+    ORDERS.name: (*PARENTS[ORDERS], unlink_children),
+    ORDER_ITEMS.name: (*PARENTS[ORDER_ITEMS], drop_children),
+}
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 UpsertMode = Literal["merge", "amend"]
@@ -34,14 +37,14 @@ UpsertMode = Literal["merge", "amend"]
 class Write:
     """One table's part of a commit.
 
-    ``replace`` makes ``rows`` the whole table. ``append`` adds those whose key is new. The other two modes upsert
-    change rows (see ``operators.merge``): ``merge`` writes the merged table at once, while ``amend`` writes only the
-    changes and leaves merging to readers, so that a small batch costs nothing in proportion to the table.
+    ``replace`` makes ``rows`` the whole table. ``add`` adds them all, and ``append`` those whose key is new. The other
+    two modes upsert change rows (see ``operators.merge``): ``merge`` writes the merged table at once, while ``amend``
+    writes only the changes. Readers merge those in until ``compact`` or a ``merge`` folds them into the table.
 
-    All modes but ``replace`` look at ``rows`` first and write nothing if there are none, so stage costly rows.
+    The last three look at ``rows`` first and write nothing if there are none, so stage costly rows.
     """
 
-    mode: Literal["replace", "append"] | UpsertMode
+    mode: Literal["replace", "add", "append"] | UpsertMode
     table: Table
     rows: DataFrame
     # For ``append``: a table with the same keys that is cheaper to search.
@@ -49,8 +52,8 @@ class Write:
 
 
 def sorted_replacement(table: Table, rows: DataFrame) -> Write:
-    """A ``replace`` that also puts the rows of each file into the table's sort order, by default that of its key."""
-    return Write("replace", table, rows.sortWithinPartitions(*table.sorted_by or table.key))
+    """A ``replace`` in the table's sort order, by default that of its key, so that a filter skips most files."""
+    return Write("replace", table, rows.orderBy(*dict.fromkeys(table.sorted_by + table.key)))
 
 
 class ConcurrentCommit(RuntimeError):
@@ -91,7 +94,13 @@ class Store:
     def read_for_rewrite(self, table: Table) -> DataFrame:
         """The current rows with their history columns, which a job that replaces the table has to keep."""
         rows = self._load(table, "rows")
-        return merge_changes(rows, self._load(table, "changes"), table) if self._folders(table, "changes") else rows
+        if self._folders(table, "changes"):
+            rows = merge_changes(rows, self._load(table, "changes"), table)
+        return self._after_parent_deletes(rows, table)
+
+    def read_versions(self, table: Table) -> DataFrame:
+        """The rows and the pending changes in one scan, unmerged, for a job that needs only some ids."""
+        return self._after_parent_deletes(self._load(table, "rows", "changes"), table)
 
     def link(self, exports: Mapping[Table, str]) -> None:
         """Start tables from existing Parquet exports without copying them. The exports are only ever read."""
@@ -115,11 +124,14 @@ class Store:
         return self._record(entries, progress or {})
 
     def compact(self, *tables: Table) -> None:
-        """Rewrite those of the tables that have grown to several folders."""
-        scattered = [
-            table for table in tables if len(self._folders(table, "rows") + self._folders(table, "changes")) > 1
-        ]
-        self.commit(*(sorted_replacement(table, self.read_for_rewrite(table)) for table in scattered))
+        """Rewrite those of the tables that have grown to several folders, or that may still hold deleted rows."""
+        last_deletion = max(map(self.written_in, DELETIONS.values()))
+
+        def is_due(table: Table) -> bool:
+            is_scattered = len(self._folders(table, "rows")) > 1 or self._folders(table, "changes")
+            return bool(is_scattered) or (table.name in DELETIONS and 0 < self.written_in(table) < last_deletion)
+
+        self.commit(*(sorted_replacement(table, self.read_for_rewrite(table)) for table in filter(is_due, tables)))
 
     def superseded_folders(self) -> list[str]:
         """Folders that this state does not use. An operator may remove them once no job has the store open."""
@@ -137,45 +149,59 @@ class Store:
         """Linked exports are recorded by their full path, the store's own folders by their name."""
         return folder if "/" in folder else f"{self.root}/{table.name}/{folder}"
 
-    def _load(self, table: Table, kind: str) -> DataFrame:
+    def _load(self, table: Table, *kinds: str) -> DataFrame:
         layout = _layout(table)
-        paths = [self._location(table, folder) for folder in self._folders(table, kind)]
+        paths = [self._location(table, folder) for kind in kinds for folder in self._folders(table, kind)]
         if not paths:
             return empty_table(self.spark, layout)
-        return self.spark.read.load(paths, table.file_format, layout.schema, **_options(table))
-
-    def _size(self, table: Table, kind: str) -> int:
-        return sum(Folder(self.spark, self._location(table, folder)).size() for folder in self._folders(table, kind))
+        # Spark discovers partition folders under only one root at a time.
+        roots = paths if table.partitioned_by else [paths]
+        parts = (self.spark.read.load(root, table.file_format, layout.schema, **_options(table)) for root in roots)
+        return self._without_deleted(union_feeds(*parts), table)
+
+    def _without_deleted(self, rows: DataFrame, table: Table) -> DataFrame:
+        deletions = DELETIONS.get(table.name)
+        return drop_deleted(rows, self.read(deletions)) if deletions and self.has(deletions) else rows
+
+    def _after_parent_deletes(self, rows: DataFrame, table: Table) -> DataFrame:
+        if table.name not in _ON_DELETE:
+            return rows
+        column, parent, consequence = _ON_DELETE[table.name]
+        deletions = DELETIONS[parent.name]
+        return consequence(rows, self.read(deletions), column) if self.has(deletions) else rows
 
     def _write(self, write: Write) -> dict[str, list[str]] | None:
         """Write a new folder and return the table's entry for the next commit record, or None for an empty batch."""
+        table, kept, pending = write.table, self._folders(write.table, "rows"), self._folders(write.table, "changes")
         if write.mode == "replace":
-            return {"rows": [self._save(write.table, write.rows)], "changes": []}
-        return self._append(write) if write.mode == "append" else self._upsert(write)
-
-    def _append(self, write: Write) -> dict[str, list[str]] | None:
-        table, leading_key = write.table, write.table.key[0]
-        lowest, highest = write.rows.selectExpr(f"min({leading_key})", f"max({leading_key})").first()
-        if lowest is None:
+            return {"rows": [self._save(table, write.rows)], "changes": []}
+        if write.mode in ("add", "append"):
+            rows = self._unknown_rows(write) if write.mode == "append" else write.rows
+            return None if rows is None else {"rows": [*kept, self._save(table, rows)], "changes": pending}
+        if write.rows.isEmpty():
             return None
-        # Feed ids are given out on arrival, so their range lets the scan skip most of the table's history.
-        known = self.read(write.key_index or table).where(F.col(leading_key).between(lowest, highest))
-        added = self._save(table, write.rows.join(known, list(table.key), "left_anti"))
-        return {"rows": [*self._folders(table, "rows"), added], "changes": self._folders(table, "changes")}
-
-    def _upsert(self, write: Write) -> dict[str, list[str]] | None:
-        table, changes = write.table, write.rows
-        if changes.isEmpty():
-            return None
-        kept, pending = self._folders(table, "rows"), self._folders(table, "changes")
-        if write.mode == "amend" and len(pending) < MAX_CHANGE_FOLDERS:
+        changes = self._without_deleted(write.rows, table)
+        if write.mode == "amend":
             return {"rows": kept, "changes": [*pending, self._save(table, changes)]}
-        stored = self._load(table, "rows")
-        if pending:
-            changes = self._load(table, "changes").unionByName(changes)
-        if write.mode == "amend" and self._size(table, "changes") < MAX_CHANGE_SHARE * self._size(table, "rows"):
-            return {"rows": kept, "changes": [self._save(table, fold_changes(stored.limit(0), changes, table))]}
-        return {"rows": [self._save(table, merge_changes(stored, changes, table))], "changes": []}
+        merged = merge_changes(self._load(table, "rows"), self._load(table, "changes").unionByName(changes), table)
+        return {"rows": [self._save(table, self._after_parent_deletes(merged, table))], "changes": []}
+
+    def _unknown_rows(self, write: Write) -> DataFrame | None:
+        """The rows whose key is new, or None for an empty batch.
+
+        Copies agree in all columns, so only the batch's range of ids and of capture times is searched.
+        """
+        known = self.read(write.key_index or write.table)
+        columns = [name for name in (write.table.key[0], "captured_at") if name in known.columns]
+        numbers = {name: f"unix_micros({name})" if name == "captured_at" else name for name in columns}
+        ranges = write.rows.selectExpr(*(f"array(min({value}), max({value}))" for value in numbers.values())).first()
+        if ranges[0][0] is None:
+            return None
+        for name, ends in zip(columns, ranges):
+            bounds = [F.timestamp_micros(F.lit(end)) if name == "captured_at" else end for end in ends]
+            known = known.where(F.col(name).between(*bounds))
+        unknown = write.rows.join(known, list(write.table.key), "left_anti")
+        return unknown.hint("rebalance", *write.table.partitioned_by) if write.table.partitioned_by else unknown
 
     def _save(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self.version + 1:08d}-{uuid4().hex}"

@@ -70,7 +70,7 @@ def write(write_id: int, op: str, key: str | None, **fields) -> dict:
 
 def table_rows(folder: str, name: str) -> list[dict]:
     """The distinct rows of an exported table."""
-    return list({tuple(row.values()): row for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()}.values())
+    return list({repr(row): row for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()}.values())
 
 
 def records(frame) -> list[dict]:

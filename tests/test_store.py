@@ -1,7 +1,10 @@
 """Commits, and upserts that do not depend on the order of arrival."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +12,6 @@ from pyspark.errors import PySparkException
 
 from orderbarn.operators.merge import as_changes
 from orderbarn.schemas import CUSTOMER_WRITES, CUSTOMERS, ORDERS
-from orderbarn.sources import store as store_module
 from orderbarn.sources.files import Scratch, shared_folder
 from orderbarn.sources.store import ConcurrentCommit, Store, Write
 from tests.support import at, customer, files_under, keyed, order, rows, write
@@ -42,10 +44,31 @@ def test_opening_finds_the_latest_of_many_commits(store):
         assert Store(store.spark, store.root).progress("job") == number
 
 
-@pytest.mark.parametrize("change_share", [0, 1000], ids=["folded into the table", "folded among themselves"])
-def test_changes_give_the_same_table_in_any_order_and_mode(export, monkeypatch, change_share):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SHARE", change_share)
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
+def test_of_racing_writers_exactly_one_commits(store):
+    def commit(writer: Store) -> bool:
+        together.wait()
+        with suppress(ConcurrentCommit):
+            return writer.commit(progress={"winner": id(writer)})
+        return False
+
+    together = Barrier(8)
+    with ThreadPoolExecutor(8) as pool:
+        for _ in range(15):
+            writers = [Store(store.spark, store.root) for _ in range(8)]
+            winners = [id(writer) for writer, has_won in zip(writers, pool.map(commit, writers)) if has_won]
+            assert winners == [Store(store.spark, store.root).progress("winner")]
+
+
+def test_no_number_of_small_batches_rewrites_the_table(export):
+    data = export(shop_customers=[customer("a")], customer_writes=[write(1, "upsert", "b", name="new")])
+    store, changes = data.store(), as_changes(data.read(CUSTOMER_WRITES), CUSTOMERS, "sent_at", "write_id", at())
+    for _ in range(34):
+        store.commit(Write("amend", CUSTOMERS, changes))
+    assert not store.superseded_folders()
+    assert set(data.read(CUSTOMERS).inputFiles()) < set(store.read(CUSTOMERS).inputFiles())
+
+
+def test_changes_give_the_same_table_in_any_order_and_mode(export):
     chance = random.Random(1)
     fields = ("name", "email", "phone")
     writes = [
