@@ -15,6 +15,7 @@ from orderbarn.functions.amounts import total
 from orderbarn.functions.dates import day_of_week, instant, utc_day
 from orderbarn.functions.text import literals
 from orderbarn.operators.frames import aggregate, join_summary
+from orderbarn.sources.files import stage
 from orderbarn.vocabulary import DAY_NAMES
 
 SHOP = ["user_id", "platform"]
@@ -164,18 +165,26 @@ def search_orders(customers: DataFrame, orders: DataFrame, items: DataFrame, sea
     if search.customer_email is not None:
         customers = customers.where(F.col("email") == search.customer_email)
         orders = orders.join(customers.selectExpr("id AS customer_id"), "customer_id", "left_semi")
-    if search.product_contains is None:
+    if search == OrderFilter():
         return order_list(customers, orders, items)
+    if search.product_contains is None:
+        # The order table uses its lines twice, so those of the chosen orders are set aside in one scan.
+        lines = stage(_lines_of(orders, items).select("id", "order_id", "product_name", "quantity", "unit"))
+        return order_list(customers, orders, lines)
     matching_lines = items.where(F.col("product_name").contains(search.product_contains))
     return _newest_first(order_rows(with_customer_name(orders, customers), matching_lines))
 
 
+def _lines_of(orders: DataFrame, items: DataFrame) -> DataFrame:
+    return items.join(orders.selectExpr("id AS order_id"), "order_id", "left_semi")
+
+
 def latest_orders(customers: DataFrame, orders: DataFrame, items: DataFrame, page_size: int = 20) -> DataFrame:
     """Every owner's first page: the newest orders over all platforms, with buyer and line count."""
     newest_first = Window.partitionBy("user_id").orderBy(F.desc("order_date"), "id")
     # Spark keeps only each task's best rows per owner before it shuffles, so a large owner stays small.
     page = orders.withColumn("position", F.row_number().over(newest_first)).where(F.col("position") <= page_size)
-    return with_line_figures(with_customer_name(page, customers), items).selectExpr(
+    return with_line_figures(with_customer_name(page, customers), _lines_of(page, items)).selectExpr(
         "user_id",
         "position",
         "id AS order_id",

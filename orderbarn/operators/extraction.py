@@ -13,9 +13,10 @@ from orderbarn.functions.arrays import first_where
 from orderbarn.functions.dates import utc_week
 from orderbarn.functions.text import literal
 from orderbarn.operators.documents import SAVED_COUNTS, usable_documents
-from orderbarn.operators.frames import aggregate, compute_once, join_summary
+from orderbarn.operators.frames import aggregate, broadcast_if_small, compute_once, join_summary
 from orderbarn.operators.scripts import NEXT_DATA, first_json, in_code, with_scripts
 from orderbarn.schemas import ENVELOPE
+from orderbarn.sources.files import stage
 
 JSON_LD_TYPE = "application/ld+json"
 
@@ -32,10 +33,12 @@ _CANDIDATE = "struct<method: string, json_text: string>"
 _DATA_JSON = first_where(
     "scripts", "script", "script.data_json || script.body != ''", "IF(script.body = '', script.data_json, script.body)"
 )
-_HREFS = f"transform({markup.elements('html', 'a')}, tag -> {markup.attribute('tag', 'href')})"
+_HREFS = f"transform({markup.elements('html', 'a')}, tag -> {markup.attributes('tag', 'href')}[0])"
 _FIRST_LINKED_ORDER = first_where(_HREFS, "href", f"contains(href, '{urls.ORDER_PATH}')", urls.order_key("href"))
 _LINK_KEY = f"IF({urls.is_order_index('url')}, {_FIRST_LINKED_ORDER}, NULL)"
 _URL_KEY = f"coalesce({urls.order_key('target_url')}, {urls.order_key('url')})"
+_ORDER_KEYS = f"array({_URL_KEY}, {_LINK_KEY})"
+_LOOKUP, _HAS_LOOKUP = ["job_id", "order_key"], "job_id IS NOT NULL AND order_key IS NOT NULL"
 
 
 def _candidate(method: str, json_text: str) -> str:
@@ -98,25 +101,31 @@ def find_embedded_json(pages: DataFrame) -> DataFrame:
 
 def find_base_json(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Each base page's document: the API response for its order if its job fetched one, else an embedded one."""
-    base_pages = pages.where(_IS_BASE)
-    searched = _search(base_pages, _BASE_CANDIDATES).select("page_id", "method", "json_text").distinct()
-    return _prefer_responses(searched, base_pages, responses).select("page_id", "method", "doc_id", "json_text")
-
-
-def _prefer_responses(searched: DataFrame, base_pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Replace what was found in a page by the last usable response that its job got for its order key."""
-    lookup, has_lookup = ["job_id", "order_key"], "job_id IS NOT NULL AND order_key IS NOT NULL"
-    keys = f"stack(2, 1, 'api_url', {_URL_KEY}, 2, 'api_link', {_LINK_KEY}) AS (rank, api_method, order_key)"
-    asked = base_pages.selectExpr("page_id", "job_id", keys).where(has_lookup).distinct()
-    # Only responses that some page asks for are parsed.
-    wanted = join_summary(responses.where(has_lookup), asked.select(*lookup).distinct(), lookup, "left_semi")
-    last_response = "max_by(struct(doc_id, raw), struct(captured_at, doc_id)) AS response"
-    latest = aggregate(usable_documents(wanted), lookup, last_response)
-    answered = join_summary(asked, latest, lookup, "inner")
-    best = aggregate(answered, ["page_id"], "min(struct(rank, api_method, response.doc_id, response.raw)) AS answer")
-    return searched.join(best, "page_id", "left").selectExpr(
-        "* EXCEPT (method, json_text, answer)",
-        "coalesce(answer.api_method, method) AS method",
+    searched = _search(pages.where(_IS_BASE), _BASE_CANDIDATES)
+    found = searched.selectExpr("page_id", "job_id", "method", "json_text", f"{_ORDER_KEYS} AS order_keys")
+    return _prefer_responses(found, responses).select("page_id", "method", "doc_id", "json_text")
+
+
+def latest_responses(responses: DataFrame) -> DataFrame:
+    """The last usable response that each job got for each order key, which is all that pages look up."""
+    last = "max_by(struct(doc_id, captured_at, raw), struct(captured_at, doc_id)) AS last"
+    return aggregate(usable_documents(responses.where(_HAS_LOOKUP)), _LOOKUP, last).select(*_LOOKUP, "last.*")
+
+
+def _prefer_responses(found: DataFrame, responses: DataFrame) -> DataFrame:
+    """Replace what was found in a page by the last usable response that its job got for one of its ``order_keys``.
+
+    The finds are staged, so each page is read once. Only responses that some page asks for are parsed, and while the
+    keys are few enough to broadcast, the other responses are not even shuffled.
+    """
+    found = stage(found.distinct())
+    keys = found.selectExpr("page_id", "job_id", "posexplode(order_keys) AS (rank, order_key)").where(_HAS_LOOKUP)
+    wanted = responses.join(broadcast_if_small(keys.select(*_LOOKUP)), _LOOKUP, "left_semi")
+    answered = join_summary(keys, latest_responses(wanted), _LOOKUP, "inner")
+    best = aggregate(answered, ["page_id"], "min(struct(rank, doc_id, raw)) AS answer")
+    return found.join(best, "page_id", "left").selectExpr(
+        "* EXCEPT (method, json_text, order_keys, answer)",
+        "CASE answer.rank WHEN 0 THEN 'api_url' WHEN 1 THEN 'api_link' ELSE method END AS method",
         "answer.doc_id",
         "coalesce(answer.raw, json_text) AS json_text",
     )
@@ -144,9 +153,9 @@ def page_documents(pages: DataFrame, responses: DataFrame) -> DataFrame:
         "json_text",
         f"{failure} AS failure",
         "IF(method = 'none', html, NULL) AS html",
+        f"IF({_IS_BASE} AND {_IS_REQUESTED}, {_ORDER_KEYS}, NULL) AS order_keys",
     )
-    found = _prefer_responses(searched.distinct(), pages.where(f"{_IS_BASE} AND {_IS_REQUESTED}"), responses)
-    return found.selectExpr(
+    return _prefer_responses(searched, responses).selectExpr(
         "page_id AS doc_id",
         "url",
         *ENVELOPE,
@@ -164,24 +173,16 @@ def pages_without_json(documents: DataFrame) -> DataFrame:
     )
 
 
-def page_results(parsed: DataFrame) -> DataFrame:
-    """What each parsed row of ``page_documents`` writes to the store."""
-    counted = parsed.selectExpr("doc_id AS page_id", "job_id", "failure", *SAVED_COUNTS)
+def page_outcomes(parsed: DataFrame) -> DataFrame:
+    """The ``outcome`` of each parsed row of ``page_documents``, with its envelope and what it writes to the store."""
+    counted = parsed.selectExpr("doc_id AS page_id", *ENVELOPE, "failure", *SAVED_COUNTS)
     outcome = """CASE
         WHEN failure = 'bad_request' THEN failure
         WHEN failure IS NOT NULL THEN 'no_json'
         WHEN customers_saved + orders_saved + items_saved > 0 THEN 'saved'
         ELSE 'nothing_saved'
     END"""
-    return counted.selectExpr(
-        "page_id",
-        "job_id",
-        f"{outcome} AS outcome",
-        f"{outcome} = 'saved' AS success",
-        "customers_saved",
-        "orders_saved",
-        "items_saved",
-    )
+    return counted.selectExpr("*", f"{outcome} AS outcome", f"{outcome} = 'saved' AS success")
 
 
 def coverage(parsed: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from decimal import Decimal
 
 import pytest
 
+from orderbarn.operators import extraction
 from orderbarn.operators.dashboard import order_list
 from orderbarn.operators.frames import aggregate, join_summary
 from orderbarn.queries import dashboard, documents, governance, lists, pages
+from orderbarn.sources.files import stage
 from tests.support import line, order
 
 
@@ -54,6 +56,16 @@ def test_addresses_are_classified_without_reading_the_pages(spark, folder, plan_
     assert "html" not in plan_of(pages.classify_page_urls(spark, folder))
 
 
+def test_pages_are_scanned_once_and_unasked_responses_are_not_shuffled(spark, folder, settings, plan_of, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    staged = []
+    monkeypatch.setattr(extraction, "stage", lambda rows: staged.append(rows) or stage(rows))
+    result = pages.extract_base_json(spark, folder)
+    assert [plan_of(rows).count("html:string") for rows in (*staged, result)] == [1, 0]
+    above_responses = plan_of(result).partition("raw:string")[0].rpartition("Exchange")[2]
+    assert "BroadcastHashJoin" in above_responses and "LeftSemi" in above_responses
+
+
 def test_first_pages_are_cut_before_the_shuffle(spark, folder, plan_of):
     assert "row_number(), 20, Partial" in plan_of(dashboard.latest_orders_per_owner(spark, folder))
 
