@@ -109,11 +109,15 @@ def id_collisions(parsed: DataFrame, orders: DataFrame) -> DataFrame:
 def stale_items(parsed: DataFrame, items: DataFrame) -> DataFrame:
     """The lines that are none of those which the last accepted document of their order has."""
     line_count = "max_by(size(line_amounts), struct(captured_at, doc_id)) AS current_lines"
-    current = aggregate(accepted(parsed), ["order_id"], line_count)
+    stale = lines_beyond(items, aggregate(accepted(parsed), ["order_id"], line_count))
+    return stale.selectExpr("id", "order_id", "product_name", "quantity", "subtotal", "current_lines")
+
+
+def lines_beyond(items: DataFrame, versions: DataFrame) -> DataFrame:
+    """The lines of the versions' orders beyond their ``current_lines``, each with its version's columns."""
     digits = first_group("substring(id, length(order_id) + 1)", r"\A-([1-9][0-9]*)\z")
     is_current = f"startswith(id, order_id) AND try_cast({digits} AS int) <= current_lines"
-    stale = join_summary(items, current, ["order_id"], "inner").where(f"({is_current}) IS NOT TRUE")
-    return stale.selectExpr("id", "order_id", "product_name", "quantity", "subtotal", "current_lines")
+    return join_summary(items, versions, ["order_id"], "inner").where(f"({is_current}) IS NOT TRUE")
 
 
 def stale_items_after_load(parsed: DataFrame, stored_items: DataFrame, run_time: datetime) -> DataFrame:

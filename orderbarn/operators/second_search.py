@@ -2,7 +2,8 @@
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,31 +54,37 @@ def search_header_patterns(pages: DataFrame) -> DataFrame:
 
 def recover_headers(pages: DataFrame) -> DataFrame:
     """Each page's first order header that is a complete JSON object, however deeply nested, as source text."""
-
-    @F.arrow_udf("array<string>")
-    def first_header(bodies: pa.Array) -> pa.Array:
-        decode = json.JSONDecoder(parse_constant=_refuse_constant, parse_int=str).raw_decode
-        return pa.array([_first_header(body, decode) for body in bodies.to_pylist()], pa.list_(pa.string()))
-
-    hits = _scripts_naming_a_header(pages).withColumn("json_text", F.explode(first_header("body")))
-    return _first_per_page(hits, "json_text")
+    return _first_per_page(_whole_headers(pages).where("header_no = 0"), "json_text")
 
 
 def rescued_documents(pages: DataFrame) -> DataFrame:
-    """A document feed from the two searches that the regular run leaves out, with the ``method`` that served.
+    """A document feed of all candidates that the further searches find, each with its ``method`` and its ``rank``.
 
-    'page_props' is the order inside the framework's wrapper; 'recovered_header' is a header in script code.
+    'page_props' is the order inside the framework's wrapper, or else the wrapper itself; 'recovered_header' is a header
+    in script code.
     """
-    unwrapped = unwrap_page_props(pages).where("unwrapped").selectExpr(
-        "page_id",
-        "1 AS rank",
-        "'page_props' AS method",
-        "coalesce(get_json_object(document, '$.order'), document) AS raw",
+    inside = "posexplode(array_compact(array(get_json_object(document, '$.order'), document))) AS (place, raw)"
+    props = unwrap_page_props(pages).where("unwrapped").selectExpr("page_id", inside)
+    candidates = props.selectExpr("page_id", "array(0, place) AS rank", "'page_props' AS method", "raw").union(
+        _whole_headers(pages).selectExpr("page_id", "array(script_no, header_no)", "'recovered_header'", "json_text")
     )
-    recovered = recover_headers(pages).selectExpr("page_id", "2", "'recovered_header'", "json_text")
-    best = aggregate(unwrapped.union(recovered), ["page_id"], "min_by(struct(method, raw), rank) AS best")
     envelopes = pages.select("page_id", *ENVELOPE).distinct()
-    return best.join(envelopes, "page_id").selectExpr("page_id AS doc_id", *ENVELOPE, "best.*")
+    return candidates.distinct().join(envelopes, "page_id").withColumnRenamed("page_id", "doc_id")
+
+
+def best_per_page(parsed: DataFrame) -> DataFrame:
+    """Of each page's parsed ``rescued_documents``, the first that is accepted, or else readable, or else any."""
+    best = f"min_by(struct({', '.join(parsed.columns)}), struct(NOT verdict <=> 'accepted', outcome != 'ok', rank))"
+    return aggregate(parsed, ["doc_id"], f"{best} AS best").select("best.*")
+
+
+def _whole_headers(pages: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<string>")
+    def headers(bodies: pa.Array) -> pa.Array:
+        decode = json.JSONDecoder(parse_constant=_refuse_constant, parse_int=str).raw_decode
+        return pa.array([list(_headers(body, decode)) for body in bodies.to_pylist()], pa.list_(pa.string()))
+
+    return _scripts_naming_a_header(pages).select("*", F.posexplode(headers("body")).alias("header_no", "json_text"))
 
 
 def _scripts_naming_a_header(pages: DataFrame) -> DataFrame:
@@ -88,14 +95,14 @@ def _first_per_page(hits: DataFrame, fields: str) -> DataFrame:
     return aggregate(hits, ["page_id"], f"min(struct(script_no, {fields})) AS first").select("page_id", "first.*")
 
 
-def _first_header(body: str, decode: Callable[[str, int], tuple[object, int]]) -> list[str]:
+def _headers(body: str, decode: Callable[[str, int], tuple[object, int]]) -> Iterator[str]:
     """Spark can parse a value that is followed by other text, but cannot tell where it ends. Python's decoder can."""
-    for sign in _HEADER_START.finditer(body):
-        try:
-            return [body[sign.end() : decode(body, sign.end())[1]]]
-        except (ValueError, RecursionError):
-            continue
-    return []
+    position = 0
+    while sign := _HEADER_START.search(body, position):
+        position = sign.end()
+        with suppress(ValueError, RecursionError):
+            position = decode(body, position)[1]
+            yield body[sign.end() : position]
 
 
 def _refuse_constant(name: str) -> None:

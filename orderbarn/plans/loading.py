@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from orderbarn.functions.dates import utc_day
 from orderbarn.operators import extraction, second_search
-from orderbarn.operators.document_audits import stale_items
+from orderbarn.operators.document_audits import lines_beyond
 from orderbarn.operators.documents import (
     CONTACT_FIELDS,
+    accepted,
     customer_changes,
     item_changes,
     job_report,
@@ -20,9 +21,21 @@ from orderbarn.operators.documents import (
     refusals,
     usable_documents,
 )
-from orderbarn.operators.frames import spread
+from orderbarn.operators.frames import drop_repeats, spread
+from orderbarn.operators.merge import as_changes, fold_changes
 from orderbarn.operators.writes import without_ids
-from orderbarn.schemas import COUNT, CUSTOMERS, ENVELOPE, ORDER_ITEMS, ORDERS, TEXT, Table, of_type
+from orderbarn.schemas import (
+    AUDIT_TIMES,
+    COUNT,
+    CUSTOMERS,
+    ENVELOPE,
+    INSTANT,
+    ORDER_ITEMS,
+    ORDERS,
+    TEXT,
+    Table,
+    of_type,
+)
 from orderbarn.sources.feeds import empty_table
 from orderbarn.sources.files import Scratch, stage
 from orderbarn.sources.store import Store, UpsertMode, Write
@@ -38,15 +51,20 @@ class Archive:
 
     @classmethod
     def named(cls, documents: str) -> Self:
-        head, key = {"doc_id": "bigint", **ENVELOPE}, ("doc_id",)
+        head, key, by_time = {"doc_id": "bigint", **ENVELOPE}, ("doc_id",), ("captured_at",)
+        landed = {**head, "capture_day": "date", "raw": TEXT}
         return cls(
-            Table(f"landed_{documents}", {**head, "capture_day": "date", "raw": TEXT}, key, file_format="json"),
-            Table(f"landed_{documents}_index", {"doc_id": "bigint"}, key),
-            Table(f"refused_{documents}", {**head, **of_type(TEXT, "order_id", "reason", "raw")}, key),
+            Table(f"landed_{documents}", landed, key, (), "json", partitioned_by=("capture_day",), sorted_by=by_time),
+            Table(f"landed_{documents}_index", {"doc_id": "bigint", "captured_at": INSTANT}, key, sorted_by=by_time),
+            Table(f"refused_{documents}", head | of_type(TEXT, "order_id", "reason", "raw"), key, sorted_by=by_time),
         )
 
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        return self.landed, self.landed_ids, self.refused
+
     def land(self, usable: DataFrame) -> list[Write]:
-        """Land distinct usable documents once each. The index spares reading the JSON files to know which are new."""
+        """Land distinct usable documents once each, by day. The index tells which are new without reading any JSON."""
         dated = usable.selectExpr("*", f"{utc_day('captured_at')} AS capture_day")
         return [Write("append", self.landed, dated, self.landed_ids), Write("append", self.landed_ids, usable)]
 
@@ -57,6 +75,9 @@ class Archive:
 
 RESPONSES = Archive.named("documents")
 PAGE_DOCUMENTS = Archive.named("page_documents")
+RESCUED_DOCUMENTS = Archive.named("rescued_documents")
+# How many lines the latest version of each order has, among the documents that were given to a purge.
+ORDER_VERSIONS = Table("order_versions", {"id": TEXT, "current_lines": "int", **AUDIT_TIMES}, ("id",))
 QUARANTINED_PAGES = Table(
     "quarantined_pages", {"page_id": "bigint", "url": TEXT, **ENVELOPE, **of_type(TEXT, "reason", "html")}, ("page_id",)
 )
@@ -84,13 +105,13 @@ def parse_for_load(documents: DataFrame) -> DataFrame:
 
 
 def ingest_documents(
-    documents: DataFrame, store: Store, run_time: datetime, carry_owner: bool = False, mode: UpsertMode = "merge"
+    documents: DataFrame, store: Store, run_time: datetime, carry_owner: bool = False, mode: UpsertMode = "amend"
 ) -> DataFrame:
     """The whole load of API responses: land, parse, quarantine, upsert. Returns the saved records per job."""
     if documents.isEmpty():
         return empty_table(store.spark, JOB_REPORT)
     with Scratch(store.spark) as scratch:
-        parsed = scratch.stage(parse_documents(spread(documents.distinct(), documents)))
+        parsed = scratch.stage(parse_documents(spread(drop_repeats(documents, "doc_id"), documents)))
         store.commit(
             *upserts(parsed, run_time, mode, carry_owner),
             *RESPONSES.land(parsed.where("outcome != 'no_json'")),
@@ -167,12 +188,24 @@ def load_order_items(documents: DataFrame, store: Store, run_time: datetime) ->
         return store.commit(Write("merge", ORDER_ITEMS, scratch.stage(changes)))
 
 
-def purge_stale_items(documents: DataFrame, store: Store) -> bool:
-    """After a load of these documents, delete the lines that the current versions of their orders no longer have."""
+def purge_stale_items(documents: DataFrame, store: Store, run_time: datetime) -> bool:
+    """After a load of these documents, delete the lines that the current versions of their orders no longer have.
+
+    The current version is the latest of this and all earlier purges, so batches may come in any order. A line that was
+    sent after that version is never deleted. Returns whether any line was stale.
+    """
     items = store.read_for_rewrite(ORDER_ITEMS)
+    versions = accepted(parse_for_load(documents))
+    counts = versions.selectExpr("*", "order_id AS id", "size(line_amounts) AS current_lines")
     with Scratch(store.spark) as scratch:
-        stale = scratch.stage(stale_items(parse_for_load(documents), items).select("id"))
-        return not stale.isEmpty() and store.commit(Write("replace", ORDER_ITEMS, without_ids(items, stale)))
+        arrived = scratch.stage(as_changes(counts, ORDER_VERSIONS, "captured_at", "doc_id", run_time))
+        known = store.read_versions(ORDER_VERSIONS).join(arrived.select("id").distinct(), "id", "left_semi")
+        current = fold_changes(known, arrived, ORDER_VERSIONS)
+        surplus = lines_beyond(items, current.selectExpr("id AS order_id", "current_lines", "_sent AS decided"))
+        stale = scratch.stage(surplus.where("_sent IS NULL OR _sent < decided").select("id"))
+        purge = [] if stale.isEmpty() else [Write("replace", ORDER_ITEMS, without_ids(items, stale))]
+        store.commit(Write("amend", ORDER_VERSIONS, arrived), *purge)
+    return bool(purge)
 
 
 def parse_pages(pages: DataFrame, responses: DataFrame) -> DataFrame:
@@ -197,14 +230,14 @@ def collect_pages(
     store: Store,
     run_time: datetime,
     carry_owner: bool = False,
-    mode: UpsertMode = "merge",
+    mode: UpsertMode = "amend",
 ) -> DataFrame:
     """The whole single-order run: extract, land, parse, quarantine, upsert. Returns the result of each page."""
     if pages.isEmpty():
         return empty_table(store.spark, PAGE_REPORT)
     with Scratch(store.spark) as scratch:
         parsed = scratch.stage(parse_pages(pages, responses))
-        report = Write("replace", PAGE_REPORT, extraction.page_results(parsed))
+        report = Write("replace", PAGE_REPORT, extraction.page_outcomes(parsed))
         store.commit(*page_writes(parsed, run_time, mode, carry_owner), report)
     return store.read(PAGE_REPORT)
 
@@ -217,8 +250,12 @@ def rescue_pages(pages: DataFrame, store: Store, run_time: datetime) -> DataFram
     fruitless = store.read(PAGE_REPORT).where("orders_saved = 0 AND outcome != 'bad_request'")
     with Scratch(store.spark) as scratch:
         pages = scratch.stage(pages.join(fruitless, "page_id", "left_semi"))
-        parsed = stage(parse_documents(second_search.rescued_documents(spread(pages))).drop("raw"))
-    store.commit(*upserts(parsed, run_time, "amend"))
+        parsed = stage(second_search.best_per_page(parse_documents(second_search.rescued_documents(spread(pages)))))
+    store.commit(
+        *upserts(parsed, run_time, "amend"),
+        *RESCUED_DOCUMENTS.land(parsed.where("outcome != 'no_json'")),
+        RESCUED_DOCUMENTS.quarantine(parsed),
+    )
     return parsed.selectExpr(
         "doc_id AS page_id",
         "method",

@@ -143,5 +143,5 @@ def purge_stale_order_items(spark: SparkSession, folder: str, run_time: datetime
     data = Dataset(spark, folder)
     store = data.store()
     loading.load_order_items(data.read(ORDER_DOCUMENTS), store, run_time)
-    loading.purge_stale_items(data.read(ORDER_DOCUMENTS), store)
+    loading.purge_stale_items(data.read(ORDER_DOCUMENTS), store, run_time)
     return store.read(ORDER_ITEMS)
