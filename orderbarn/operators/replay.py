@@ -1,69 +1,73 @@
-"""Mixed inserts, updates and deletes of orders, applied one after another under the owner rules."""
+"""Mixed inserts, updates and deletes of rows that have an owner, applied one after another under the owner rules."""
 
 from pyspark.sql import DataFrame
 
 from orderbarn.operators.sequences import run_state_machine
 from orderbarn.operators.visibility import is_allowed
 
-# An order is 'absent', 'ownerless', or 'owned by <user id>'.
-_ABSENT, _OWNERLESS, _OWNED = "'absent'", "'ownerless'", "'owned by '"
-_IS_VALID = "coalesce(id != '' AND op IN ('insert', 'upsert', 'update', 'delete'), false)"
+# A row is 'absent', 'ownerless', or 'owned by <user id>'.
+ABSENT, OWNERLESS, _OWNED = "absent", "ownerless", "owned by "
+IS_VALID = "coalesce(id != '' AND op IN ('insert', 'upsert', 'update', 'delete'), false)"
 
 
-def _present(owner: str) -> str:
-    return f"coalesce(concat({_OWNED}, {owner}), {_OWNERLESS})"
+def present(owner: str) -> str:
+    """SQL: the state of a row that this user, or nobody, owns."""
+    return f"coalesce(concat('{_OWNED}', {owner}), '{OWNERLESS}')"
 
 
 def _owner(state: str) -> str:
-    return f"IF(startswith({state}, {_OWNED}), substring({state}, length({_OWNED}) + 1), NULL)"
+    return f"IF(startswith({state}, '{_OWNED}'), substring({state}, {len(_OWNED) + 1}), NULL)"
 
 
 def _outcome(state: str) -> str:
     return f"""CASE
-        WHEN {state} = {_ABSENT} AND op IN ('update', 'delete') THEN 'missing'
-        WHEN {state} != {_ABSENT} AND op = 'insert' THEN 'duplicate'
+        WHEN {state} = '{ABSENT}' AND op IN ('update', 'delete') THEN 'missing'
+        WHEN {state} != '{ABSENT}' AND op = 'insert' THEN 'duplicate'
         WHEN NOT {is_allowed(_owner(state))} OR (op != 'delete' AND NOT {is_allowed('user_id')}) THEN 'denied'
-        WHEN {state} = {_ABSENT} THEN IF(is_complete, 'inserted', 'incomplete')
-        ELSE IF(op = 'delete', 'deleted', 'updated')
+        WHEN op = 'delete' THEN 'deleted'
+        WHEN fault IS NOT NULL THEN fault
+        WHEN {state} = '{ABSENT}' THEN IF(is_complete, 'inserted', 'incomplete')
+        ELSE 'updated'
     END"""
 
 
 def _successor(state: str, outcome: str) -> str:
     return f"""CASE {outcome}
-        WHEN 'deleted' THEN {_ABSENT}
-        WHEN 'inserted' THEN {_present('user_id')}
-        WHEN 'updated' THEN IF(user_id IS NULL, {state}, {_present('user_id')})
+        WHEN 'deleted' THEN '{ABSENT}'
+        WHEN 'inserted' THEN {present('user_id')}
+        WHEN 'updated' THEN IF(user_id IS NULL, {state}, {present('user_id')})
         ELSE {state}
     END"""
 
 
-def replay_order_writes(writes: DataFrame, orders: DataFrame, slices: int | None = None) -> DataFrame:
-    """What becomes of each distinct write, which sees the effects of those before it, and of its order."""
-    distinct = writes.selectExpr(
-        "write_id",
-        "sent_at",
-        "caller_id",
-        "op",
-        "id",
-        "user_id",
-        "platform IS NOT NULL AND order_date IS NOT NULL AS is_complete",
-    ).distinct()
-    # A write can only change an order that is absent, ownerless or its caller's.
-    reachable = f"array_distinct(array({_ABSENT}, {_OWNERLESS}, {_present('caller_id')}))"
+def replay_writes(writes: DataFrame, stored: DataFrame, slices: int | None = None) -> DataFrame:
+    """Add to distinct writes their ``outcome``, and the ``state`` of their row before and ``state_after``.
+
+    Each write tells whether it ``is_complete`` enough to be an insert, and has a ``fault`` if its fields rule it out.
+    """
+    # A write can only change a row that is absent, ownerless or its caller's.
+    reachable = f"array_distinct(array('{ABSENT}', '{OWNERLESS}', {present('caller_id')}))"
     after = _successor("before", _outcome("before"))
     moves = f"map_from_entries(transform({reachable}, before -> struct(before, {after})))"
     events = (
-        distinct.where(_IS_VALID)
-        .join(orders.selectExpr("id", f"{_present('user_id')} AS stored"), "id", "left")
-        .selectExpr("* EXCEPT (stored)", f"coalesce(stored, {_ABSENT}) AS initial", f"{moves} AS moves")
-    )
-    judged = run_state_machine(
-        events, ["sent_at", "write_id"], slices
-    ).selectExpr("*", f"{_outcome('state')} AS outcome")
-    replayed = judged.selectExpr("write_id", "id", "outcome", f"{_successor('state', 'outcome')} AS state")
-    invalid = distinct.where(f"NOT {_IS_VALID}").selectExpr(
-        "write_id", "id", "'invalid' AS outcome", f"{_ABSENT} AS state"
+        writes.where(IS_VALID)
+        .join(stored.selectExpr("id", f"{present('user_id')} AS stored"), "id", "left")
+        .selectExpr("* EXCEPT (stored)", f"coalesce(stored, '{ABSENT}') AS initial", f"{moves} AS moves")
     )
-    return replayed.unionByName(invalid).selectExpr(
-        "write_id", "id", "outcome", f"state != {_ABSENT} AS exists_after", f"{_owner('state')} AS owner_after"
+    sequenced = run_state_machine(events, ["sent_at", "write_id"], slices)
+    invalid = writes.where(f"NOT {IS_VALID}").selectExpr("*", f"'{ABSENT}' AS state", "'invalid' AS outcome")
+    judged = sequenced.selectExpr("*", f"{_outcome('state')} AS outcome").unionByName(invalid)
+    return judged.selectExpr("*", f"{_successor('state', 'outcome')} AS state_after")
+
+
+def replay_order_writes(writes: DataFrame, orders: DataFrame, slices: int | None = None) -> DataFrame:
+    """What becomes of each distinct write, which sees the effects of those before it, and of its order."""
+    checks = "platform IS NOT NULL AND order_date IS NOT NULL AS is_complete", "string(NULL) AS fault"
+    distinct = writes.selectExpr("write_id", "sent_at", "caller_id", "op", "id", "user_id", *checks).distinct()
+    return replay_writes(distinct, orders, slices).selectExpr(
+        "write_id",
+        "id",
+        "outcome",
+        f"state_after != '{ABSENT}' AS exists_after",
+        f"{_owner('state_after')} AS owner_after",
     )

@@ -25,6 +25,21 @@ def cut_into_slices(events: DataFrame, key: str, order: list[str], slices: int |
     return stage(ranged.withColumn("slice", F.spark_partition_id()))
 
 
+def with_earlier(events: DataFrame, key: str, order: list[str], **figures: tuple[str, str]) -> DataFrame:
+    """Add to each event figures over all earlier events of its key. Each is ``"max"`` or ``"sum"``, and of what."""
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_slice = f"OVER (PARTITION BY {key}, slice ORDER BY {', '.join(order)} {earlier})"
+    combine = {"max": "greatest({}, {})", "sum": "nvl({}, 0) + nvl({}, 0)"}
+    of_slice, of_earlier_slices, totals = [], {}, {}
+    for name, (how, value) in figures.items():
+        of_slice.append(f"{how}({value}) AS {name}")
+        of_earlier_slices[name] = F.expr(f"{how}({name}) OVER (PARTITION BY {key} ORDER BY slice {earlier})")
+        totals[name] = F.expr(combine[how].format(name, f"{how}({value}) {in_slice}"))
+    sliced = cut_into_slices(events, key, order)
+    carried = aggregate(sliced, [key, "slice"], *of_slice).withColumns(of_earlier_slices)
+    return join_summary(sliced, carried, [key, "slice"]).withColumns(totals).drop("slice")
+
+
 def value_runs(events: DataFrame, key: str, value: str, order: list[str], slices: int | None = None) -> DataFrame:
     """One row per unbroken run of an equal ``value`` among a key's events, whose first ``order`` column is their time.
 

@@ -7,18 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderbarn.functions.dates import instant
-from orderbarn.operators import visibility
+from orderbarn.operators import visibility, write_log
+from orderbarn.operators.deletions import DELETIONS, drop_children, record_deletions, unlink_children
+from orderbarn.operators.frames import aggregate
 from orderbarn.operators.merge import as_changes, merge_changes
 from orderbarn.operators.owners import infer_owners
-from orderbarn.operators.writes import (
-    ids_to_delete,
-    screen_upserts,
-    unlink_customers,
-    upsert_changes,
-    with_faults,
-    without_ids,
-)
-from orderbarn.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, TEXT, WRITE_FEEDS, Table
+from orderbarn.operators.writes import screen_upserts, upsert_changes, with_faults, without_ids
+from orderbarn.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PARENTS, STORED_TABLES, TEXT, WRITE_FEEDS, Table
+from orderbarn.sources.feeds import union_feeds
 from orderbarn.sources.files import Scratch, stage
 from orderbarn.sources.store import Store, UpsertMode, Write
 
@@ -44,7 +40,7 @@ def upsert_writes(screened: DataFrame, table: Table, run_time: datetime, mode: U
 
 
 def apply_upserts(
-    writes: DataFrame, table: Table, store: Store, run_time: datetime, mode: UpsertMode = "merge"
+    writes: DataFrame, table: Table, store: Store, run_time: datetime, mode: UpsertMode = "amend"
 ) -> bool:
     """Merge the upserts among the writes into a stored table, and keep the rejected ones with their reason."""
     with Scratch(store.spark) as scratch:
@@ -52,25 +48,61 @@ def apply_upserts(
         return store.commit(*upsert_writes(screened, table, run_time, mode))
 
 
-def apply_deletes(writes: DataFrame, table: Table, store: Store, run_time: datetime) -> bool:
+def apply_deletes(
+    writes: DataFrame, table: Table, store: Store, run_time: datetime, mode: UpsertMode = "amend"
+) -> bool:
     """Delete the rows that the deletes among the writes name. False if none of them is stored.
 
-    An order takes its lines with it. A customer's orders stay, without the customer.
+    An order takes its lines with it. A customer's orders stay, without the customer. Ids that are not stored delete
+    nothing, not even rows that point to them. ``amend`` only records the ids, which hides the rows from readers until
+    ``compact`` removes them; ``merge`` also rewrites the tables at once.
     """
+    deletes = writes.where("op = 'delete'").join(store.read(table), "id", "left_semi")
     with Scratch(store.spark) as scratch:
-        ids = scratch.stage(ids_to_delete(writes, store.read(table)))
-        remaining = Write("replace", table, without_ids(store.read_for_rewrite(table), ids))
-        return not ids.isEmpty() and store.commit(remaining, *_consequences(ids, table, store, run_time))
+        deletions = scratch.stage(_deletions(deletes, table, store.read_for_rewrite(table), store, run_time))
+        rewrites = _rewrites(deletions, table, store.read_for_rewrite(table), store) if mode == "merge" else []
+        return not deletions.isEmpty() and store.commit(Write("add", DELETIONS[table.name], deletions), *rewrites)
+
+
+def _deletions(deletes: DataFrame, table: Table, rows: DataFrame, store: Store, run_time: datetime) -> DataFrame:
+    affected = rows.select("id", "_sent")
+    for child, (column, parent) in PARENTS.items():
+        if parent is table:
+            affected = affected.union(store.read_versions(child).select(column, "_sent"))
+    return record_deletions(deletes, affected.where("_sent IS NOT NULL"), run_time)
 
 
-def _consequences(deleted_ids: DataFrame, table: Table, store: Store, run_time: datetime) -> list[Write]:
-    """What deleting rows of a table does to its child table."""
+def _rewrites(deletions: DataFrame, table: Table, rows: DataFrame, store: Store) -> list[Write]:
+    """The table without the deleted rows, and its child table with what follows from that."""
+    tables = {table: without_ids(rows, deletions)}
     if table is CUSTOMERS:
-        return [Write("replace", ORDERS, unlink_customers(store.read_for_rewrite(ORDERS), deleted_ids, run_time))]
+        tables[ORDERS] = unlink_children(store.read_for_rewrite(ORDERS), deletions, "customer_id")
     if table is ORDERS:
-        lines = without_ids(store.read_for_rewrite(ORDER_ITEMS), deleted_ids, "order_id")
-        return [Write("replace", ORDER_ITEMS, lines)]
-    return []
+        tables[ORDER_ITEMS] = drop_children(store.read_for_rewrite(ORDER_ITEMS), deletions, "order_id")
+    return [Write("replace", *replacement) for replacement in tables.items()]
+
+
+def apply_permitted_writes(writes: Mapping[Table, DataFrame], store: Store, run_time: datetime) -> DataFrame:
+    """Apply the writes to all three tables in the order of their sending, as far as the row policies allow.
+
+    The tables change in one commit, in which every refused write is kept with its reason. Returns the number of
+    distinct writes per table and outcome. See ``operators.write_log`` for the rules.
+    """
+    stored = {table: store.read_for_rewrite(table) for table in STORED_TABLES}
+    judged = write_log.judge_writes(writes, stored)
+    remaining = write_log.apply_writes(judged, stored, run_time)
+    changes = []
+    for table, log in judged.items():
+        deletions = record_deletions(write_log.final_deletes(log), stored[table].select("id", "_sent"), run_time)
+        changes += [
+            Write("replace", table, remaining[table]),
+            Write("add", DELETIONS[table.name], deletions),
+            Write("append", REJECTED_WRITES[table], write_log.refusals(log)),
+        ]
+    logs = (log.selectExpr(f"'{table.name}' AS table_name", "outcome") for table, log in judged.items())
+    if not (outcomes := union_feeds(*logs)).isEmpty():
+        store.commit(*changes)
+    return aggregate(outcomes, ["table_name", "outcome"], "count(*) AS writes")
 
 
 def apply_permitted_changes(writes: DataFrame, table: Table, store: Store, run_time: datetime) -> bool:
@@ -84,11 +116,12 @@ def apply_permitted_changes(writes: DataFrame, table: Table, store: Store, run_t
     with Scratch(store.spark) as scratch:
         judged = scratch.stage(judged.selectExpr("*", "coalesce(nullif(verdict, 'allowed'), fault) AS reason"))
         updates = as_changes(judged.where("reason IS NULL AND op = 'update'"), table, "sent_at", "write_id", run_time)
-        deleted_ids = scratch.stage(judged.where("reason IS NULL AND op = 'delete'").select("id").distinct())
         updated = merge_changes(store.read_for_rewrite(table), updates, table)
+        deletes = judged.where("reason IS NULL AND op = 'delete'")
+        deletions = scratch.stage(_deletions(deletes, table, updated, store, run_time))
         return not judged.isEmpty() and store.commit(
-            Write("replace", table, without_ids(updated, deleted_ids)),
-            *_consequences(deleted_ids, table, store, run_time),
+            *_rewrites(deletions, table, updated, store),
+            Write("add", DELETIONS[table.name], deletions),
             Write("append", REJECTED_WRITES[table], judged.where("reason IS NOT NULL")),
         )
 

@@ -9,6 +9,7 @@ from orderbarn.plans import editing, publishing, serving
 from orderbarn.queries.dataset import AS_OF, RUN_TIME, Dataset
 from orderbarn.schemas import CUSTOMER_WRITES, CUSTOMERS, ORDER_ITEMS, ORDER_WRITES, ORDERS, WRITE_FEEDS, Table
 from orderbarn.sources.database import Database, throwaway_database
+from orderbarn.sources.feeds import union_feeds
 from orderbarn.sources.files import stage
 
 DATABASE_URL_SETTING = "spark.orderbarn.database.url"
@@ -23,7 +24,7 @@ def set_up_store(spark: SparkSession, folder: str) -> DataFrame:
 def _upsert(spark: SparkSession, folder: str, table: Table, run_time: datetime) -> DataFrame:
     data = Dataset(spark, folder)
     store = data.store()
-    editing.apply_upserts(data.read(WRITE_FEEDS[table]), table, store, run_time)
+    editing.apply_upserts(data.read(WRITE_FEEDS[table]), table, store, run_time, "merge")
     return store.read(table)
 
 
@@ -46,7 +47,7 @@ def delete_orders_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """The orders and lines that remain after the pending order deletes."""
     data = Dataset(spark, folder)
     store = data.store()
-    editing.apply_deletes(data.read(ORDER_WRITES), ORDERS, store, RUN_TIME)
+    editing.apply_deletes(data.read(ORDER_WRITES), ORDERS, store, RUN_TIME, "merge")
     orders = store.read(ORDERS).selectExpr(
         f"'{ORDERS.name}' AS table_name", "id", "id AS order_id", "total_amount AS amount"
     )
@@ -57,7 +58,7 @@ def delete_customers_set_null(spark: SparkSession, folder: str, run_time: dateti
     """The order table after the pending customer deletes."""
     data = Dataset(spark, folder)
     store = data.store()
-    editing.apply_deletes(data.read(CUSTOMER_WRITES), CUSTOMERS, store, run_time)
+    editing.apply_deletes(data.read(CUSTOMER_WRITES), CUSTOMERS, store, run_time, "merge")
     return store.read(ORDERS)
 
 
@@ -69,6 +70,15 @@ def apply_permitted_order_changes(spark: SparkSession, folder: str, run_time: da
     return store.read(ORDERS)
 
 
+def apply_permitted_writes(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The rows of all three tables after the pending writes are applied in sequence, as far as they are permitted."""
+    data = Dataset(spark, folder)
+    store = data.store()
+    editing.apply_permitted_writes(data.writes(), store, run_time)
+    named = (rows.selectExpr(f"'{table.name}' AS table_name", "*") for table, rows in store.read_stored().items())
+    return union_feeds(*named).selectExpr("* EXCEPT (created_at, updated_at)", "created_at", "updated_at")
+
+
 def replay_order_writes(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of each order write when they are applied in sequence under the owner rules."""
     return replay.replay_order_writes(*Dataset(spark, folder).tables(ORDER_WRITES, ORDERS))

@@ -10,8 +10,46 @@ from html.parser import HTMLParser
 from itertools import combinations, pairwise
 from xml.etree.ElementTree import Element, SubElement
 
-from orderbarn.operators.lists import PROFILES
-
+# Per platform, the selectors of rows, ids, buyers and totals. They are stated here again so that a slip in the
+# library's own list cannot agree with itself.
+SELECTORS = {
+    "base": (
+        ".order-list-row .order-row [data-order-id] .order-item",
+        ".order-id [data-order-id] .order-number td:first-child",
+        ".order-customer .customer-name .buyer-name td:nth-child(2)",
+        ".order-total .total-price .amount td:last-child",
+    ),
+    "shopify": (
+        ".order-row [data-order-id] .Polaris-DataTable__Row",
+        "[data-order-id] .order-id .order-number",
+        ".customer-name .buyer-name [data-customer-name]",
+        ".order-total .total-price [data-total]",
+    ),
+    "rakuten": (
+        ".order-row [data-order-id] .order-list-item .order-item",
+        ".order-id [data-order-id] .order-number .order-no",
+        ".customer-name .buyer-name .orderer-name",
+        ".order-total .total-price .amount .order-amount",
+    ),
+    "furusato": (
+        ".order-row [data-order-id] .order-item .purchase-item .order-list-item",
+        ".order-id [data-order-id] .order-number .purchase-id",
+        ".customer-name .buyer-name .orderer-name",
+        ".order-total .total-price .amount .purchase-amount",
+    ),
+    "tabechoku": (
+        ".order-row [data-order-id] .order-item .order-list-item .order-list-row",
+        ".order-id [data-order-id] .order-number .order-no",
+        ".customer-name .buyer-name .orderer-name .user-name",
+        ".order-total .total-price .amount .order-amount .price",
+    ),
+}
+# The three patterns of the optional header search, likewise.
+HEADER_PATTERNS = (
+    r'(\{[^{}]*"order_header"[^{}]*\{[^{}]*\})',
+    r'(\{.*?"order_header"\s*:\s*\{.*?\})',
+    r"""order_header["']?\s*:\s*(\{.+?\})(?=\s*[,}])""",
+)
 INVALID = object()
 _DECODER = json.JSONDecoder(parse_constant=int)
 
@@ -130,22 +168,23 @@ def select(scope: Element, selector: str) -> list[Element]:
 
 def list_rows(page: dict) -> tuple[str, str | None, list[tuple]]:
     """A list page's outcome, its row selector, and the id (or None), buyer and total of all of its rows."""
-    profile = PROFILES.get((page["platform"] or "").lower())
+    profile = SELECTORS.get(platform := (page["platform"] or "").lower())
     if profile is None or "login" in (page["url"] or "").lower():
         return "login_redirect" if profile else "unsupported_platform", None, []
 
-    def read(row: Element, selectors: tuple[str, ...], attribute: str | None = None) -> str:
+    def read(row: Element, selectors: list[str], attribute: str | None = None) -> str:
         firsts = [element for selector in selectors for element in select(row, selector)[:1]]
         texts = [re.sub(r"(?a)\s+", " ", "".join(first.itertext())).strip() or first.get(attribute) for first in firsts]
         return next(filter(None, texts), "") if texts else None
 
     root = parse_html(page["html"])
-    attribute = "data-order-id" if profile.id_from_attribute else None
-    for selector in profile.rows:
+    attribute = None if platform == "base" else "data-order-id"
+    row_selectors, ids, buyers, totals = map(str.split, profile)
+    for selector in row_selectors:
         fields = [
             (
-                read(row, profile.order_id, attribute) or None,
-                *("取得不可" if text is None else text for text in (read(row, profile.customer), read(row, profile.total))),
+                read(row, ids, attribute) or None,
+                *("取得不可" if text is None else text for text in (read(row, buyers), read(row, totals))),
             )
             for row in select(root, selector)
         ]
@@ -216,6 +255,46 @@ def replayed(writes: list[dict], orders: list[dict]) -> list[tuple]:
     return results
 
 
+def permitted_writes(stored: list[list[dict]], writes: list[list[dict]], now: datetime) -> tuple[list[dict], list[set]]:
+    """The customers, orders and lines by id after their writes, and the ids of the writes that each table refuses."""
+    customers, orders, lines = tables = [{row["id"]: row for row in table} for table in stored]
+    needed = [("name",), ("platform", "order_date"), ("order_id", "product_name", "price", "subtotal")]
+    defaults = [{}, {"status": "未処理", "total_amount": 0, "shipping_fee": 0, "tax": 0}, {"unit": "kg", "quantity": 1}]
+
+    def apply(level: int, key: str | None, op: str, caller: str | None, sent: dict) -> bool:
+        def is_visible(row: dict) -> bool:
+            owned = orders.get(row.get("order_id")) if tables[level] is lines else row
+            return owned is not None and owned.get("user_id") in (None, caller)
+
+        old = tables[level].get(key)
+        if not key or op not in (("upsert", "update", "delete") if old else ("upsert", "insert")):
+            return False
+        if old and not is_visible(old):
+            return False
+        if op == "delete":
+            del tables[level][key]
+            for row in [row for row in orders.values() if level == 0 and row.get("customer_id") == key]:
+                orders[row["id"]] = row | {"customer_id": None, "updated_at": now}
+            for row in [row for row in lines.values() if level == 1 and row["order_id"] == key]:
+                del lines[row["id"]]
+            return True
+        new = (old or {"id": key, "created_at": now, **defaults[level]}) | sent | {"updated_at": now}
+        overflows = any(isinstance(value, Decimal) and abs(value) >= 10**8 for value in sent.values())
+        dangles = "customer_id" in sent and sent["customer_id"] not in customers
+        if overflows or dangles or not is_visible(new) or any(column not in new for column in needed[level]):
+            return False
+        tables[level][key] = new
+        return True
+
+    refused = [set(), set(), set()]
+    sequence = {(row["sent_at"], level, row["write_id"]): row for level, feed in enumerate(writes) for row in feed}
+    for (_, level, write_id), row in sorted(sequence.items()):
+        fields = {column: value for column, value in list(row.items())[5:] if value is not None}
+        if not apply(level, row["id"], row["op"], row["caller_id"], fields):
+            refused[level].add(write_id)
+    return tables, refused
+
+
 def people(customers: list[dict]) -> list[tuple]:
     neighbours = defaultdict(set)
     for row in customers:
