@@ -2,11 +2,13 @@
 
 Wherever a list shows the id of a stored order, the store also knows the buyer and the total that must stand next to
 it. That labels some rows without any manual work, and every selector is scored by how often it reads them right.
+
+A platform may use any number of layouts side by side. A layout goes by its row selector, and fields are learned within
+each. A selector is kept if it is the best that some labelled page offers, so a look-alike that always stands beside a
+better selector is not, however often it happens to be right.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,61 +18,80 @@ from orderbarn.functions.outline import outline
 from orderbarn.functions.text import WHITE_SPACE, literal, literals, nfkc
 from orderbarn.functions.urls import is_login_redirect
 from orderbarn.operators.dashboard import with_customer_name
-from orderbarn.operators.frames import aggregate, compute_once
-from orderbarn.operators.lists import PROFILES, ListProfile, descendants
+from orderbarn.operators.frames import aggregate, compute_once, join_summary
+from orderbarn.operators.lists import PROFILES, SELECTOR_FIELDS, ListProfile, descendants, profile_of, scrape_outlines
 from orderbarn.sources.files import stage
 
+# A class or an attribute survives the next inserted column, where a position or a bare tag does not. Among equals, the
+# two extra misses keep a selector with few tries from beating one that is nearly always right.
+_MERIT = "struct(left(selector, 1) IN ('.', '[') AS is_mark, matches / (tries + 2) AS trust, selector)"
+_RULE = ["platform", "layout", "field", "selector"]
+
+
+def outlined_lists(pages: DataFrame, profiles: Mapping[str, ListProfile] = PROFILES) -> DataFrame:
+    """The distinct lists of supported platforms, login pages apart, with ``elements`` in the place of their HTML."""
+    return _outlined(pages, profiles).distinct()
+
 
 def unreadable_pages(pages: DataFrame, profiles: Mapping[str, ListProfile] = PROFILES) -> DataFrame:
-    """The distinct lists of supported platforms in which no row selector finds anything, with their ``elements``."""
-    is_list = f"platform IN ({literals(profiles)}) AND NOT {is_login_redirect('url')}"
-    lists = pages.withColumn("platform", F.lower("platform")).where(is_list)
-    known = " ".join(
-        f"WHEN {literal(platform)} THEN array({literals(profile.rows)})" for platform, profile in profiles.items()
-    )
-    is_readable = f"exists(elements, element -> arrays_overlap(element.selectors, CASE platform {known} END))"
-    outlined = compute_once(lists.withColumn("elements", outline(F.col("html"))), is_readable=is_readable)
-    return outlined.where("NOT is_readable").drop("is_readable").distinct()
+    """Those of the ``outlined_lists`` in which no known row selector finds anything."""
+    is_readable = f"arrays_overlap(flatten(elements.selectors), ({profile_of(profiles)}).rows)"
+    checked = compute_once(_outlined(pages, profiles), is_readable=is_readable)
+    return checked.where("NOT is_readable").drop("is_readable").distinct()
 
 
 def learn_selectors(
-    outlined: DataFrame,
-    customers: DataFrame,
-    orders: DataFrame,
-    min_matches: int = 2,
-    min_precision: float = 0.6,
-    per_field: int = 3,
+    outlined: DataFrame, customers: DataFrame, orders: DataFrame, min_matches: int = 2, min_precision: float = 0.6
 ) -> DataFrame:
-    """The best ``per_field`` selectors per platform and field, learned from a staged table of ``unreadable_pages``.
+    """The selectors of each platform, ``layout`` and field, best first, learned from a staged table of outlined lists.
 
     ``matches`` counts the labelled rows that a selector gets right, and ``precision`` is their share of its tries.
     """
+
+    def best_per_page(votes: DataFrame) -> DataFrame:
+        votes = stage(votes)
+        scores = aggregate(votes, _RULE, "sum(matches) AS matches", "sum(tries) AS tries")
+        good = scores.where(f"matches >= {int(min_matches)} AND matches / tries >= {float(min_precision)}")
+        offered = join_summary(votes.select("page_id", *_RULE), good, _RULE, "inner")
+        best = f"max_by(struct(layout, selector, matches, tries), {_MERIT}) AS best"
+        return aggregate(offered, ["page_id", "platform", "field"], best).selectExpr("* EXCEPT (best)", "best.*")
+
     rows = stage(_labelled_rows(outlined, with_customer_name(orders, customers)))
-    scores = aggregate(
-        _row_votes(rows).unionByName(_field_votes(rows)),
-        ["platform", "field", "selector"],
-        "count_if(is_right) AS matches",
-        "count_if(is_right) / count(*) AS precision",
+    layouts = stage(best_per_page(_row_votes(rows)))
+    fields = best_per_page(_field_votes(rows.join(layouts.select("page_id", "layout"), "page_id")))
+    rank = f"row_number() OVER (PARTITION BY platform, layout, field ORDER BY {_MERIT} DESC) AS rank"
+    kept = layouts.union(fields).drop("page_id").distinct()
+    return kept.selectExpr("platform", "layout", "field", rank, "selector", "matches", "matches / tries AS precision")
+
+
+def scrape_with_learned(outlined: DataFrame, learned: DataFrame) -> DataFrame:
+    """As ``lists.scrape_pages``, reading each page with the learned layout of which it has the id and the most fields.
+
+    No page is left out: one that no learned layout reads has the outcome 'no_rows'.
+    """
+    on_page = "explode(array_distinct(flatten(elements.selectors))) AS selector"
+    present = outlined.selectExpr("page_id", "platform", on_page)
+    fitting = join_summary(present, stage(learned), ["platform", "selector"], "inner")
+    best = "array_compact(array(min_by(selector, IF(field = '{0}', rank, NULL)))) AS {0}"
+    layouts = aggregate(fitting, ["page_id", "layout"], *map(best.format, SELECTOR_FIELDS), "max(matches) AS matches")
+    fit = "struct(size(customer) + size(total), left(layout, 1) IN ('.', '['), matches, layout)"
+    profile = f"max_by(struct({', '.join(SELECTOR_FIELDS)}, true AS id_from_attribute), {fit}) AS profile"
+    profiles = aggregate(layouts.where("size(rows) > 0 AND size(order_id) > 0"), ["page_id"], profile)
+    scraped = scrape_outlines(outlined.join(profiles, "page_id", "left").selectExpr("*", "string(NULL) AS skipped"))
+    # A bare tag also matches headings and menus, which have none of the fields.
+    orders = "filter(rows, row -> coalesce(row.order_id, row.customer, row.total) IS NOT NULL)"
+    return compute_once(scraped, orders=orders).selectExpr(
+        "* EXCEPT (outcome, rows_found, rows, orders)",
+        "IF(size(orders) > 0, 'saved', 'no_rows') AS outcome",
+        "bigint(size(orders)) AS rows_found",
+        "orders AS rows",
     )
-    # A class survives the next inserted column, where a position does not.
-    preference = "matches DESC, precision DESC, startswith(selector, 'td:'), selector"
-    best_first = f"PARTITION BY platform, field ORDER BY {preference}"
-    good = scores.where(f"matches >= {int(min_matches)} AND precision >= {float(min_precision)}")
-    ranked = good.selectExpr("*", f"row_number() OVER ({best_first}) AS rank").where(F.col("rank") <= per_field)
-    return ranked.select("platform", "field", "rank", "selector", "matches", "precision")
-
-
-def extend_profiles(learned: DataFrame, profiles: Mapping[str, ListProfile] = PROFILES) -> dict[str, ListProfile]:
-    """Profiles for the redesigned pages: the learned selectors first, which are a few per platform and field."""
-    additions: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
-    for platform, field, _, selector in sorted(learned.select("platform", "field", "rank", "selector").collect()):
-        additions[platform][field].append(selector)
-    return {
-        platform: replace(
-            profile, **{field: (*new, *getattr(profile, field)) for field, new in additions[platform].items()}
-        )
-        for platform, profile in profiles.items()
-    }
+
+
+def _outlined(pages: DataFrame, profiles: Mapping[str, ListProfile]) -> DataFrame:
+    is_list = f"platform IN ({literals(profiles)}) AND NOT {is_login_redirect('url')}"
+    lists = pages.withColumn("platform", F.lower("platform")).where(is_list)
+    return lists.withColumn("elements", outline(F.col("html"))).drop("html")
 
 
 def _as_name(text: str) -> str:
@@ -91,9 +112,12 @@ def _labelled_rows(outlined: DataFrame, named_orders: DataFrame) -> DataFrame:
 
     A row holds no other order's id, so the search for it never leaves the stretch between the neighbouring ids.
     """
-    texts = outlined.selectExpr("page_id", "posexplode(elements.text) AS (position, id)").where("id != ''")
-    shown = texts.join(named_orders.select("id", "customer_name", "total_amount"), "id")
-    # Nested elements repeat one text; the innermost of them comes last.
+    # Only the innermost element with a text can be an id, so the text of rows and wrappers is never shuffled.
+    is_innermost = f"element.text != '' AND NOT exists({descendants('position')}, inner -> inner.text != '')"
+    innermost = f"transform(elements, (element, position) -> IF({is_innermost}, element.text, NULL))"
+    texts = outlined.selectExpr("page_id", "platform", f"posexplode({innermost}) AS (position, id)")
+    stored = named_orders.selectExpr("id", "lower(platform) AS platform", "customer_name", "total_amount")
+    shown = texts.join(stored, ["platform", "id"])
     ids = aggregate(shown, ["page_id", "id", "customer_name", "total_amount"], "max(position) AS position")
     label = f"struct(position, id, {_as_name('customer_name')} AS name, total_amount AS total) AS label"
     labels = aggregate(ids.selectExpr("page_id", label), ["page_id"], "sort_array(collect_list(label)) AS labels")
@@ -109,9 +133,12 @@ def _labelled_rows(outlined: DataFrame, named_orders: DataFrame) -> DataFrame:
     options = f"""transform({around}, outer ->
         struct(outer AS position, elements[outer].selectors AS selectors, {descendants('outer')} AS inside))"""
     best = f"array_max(transform({options}, row -> struct({fields_shown} AS fields_shown, row AS row, label AS label)))"
-    found = outlined.join(labels, "page_id").selectExpr("platform", f"inline(transform(labels, (label, n) -> {best}))")
-    return found.where("fields_shown > 1").selectExpr(
+    labelled = f"filter(transform(labels, (label, n) -> {best}), found -> found.fields_shown > 1)"
+    pages = compute_once(outlined.join(labels, "page_id"), labelled=labelled)
+    return pages.selectExpr("page_id", "platform", "size(labelled) AS page_rows", "inline(labelled)").selectExpr(
+        "page_id",
         "platform",
+        "page_rows",
         "label.*",
         "row.selectors",
         "row.inside",
@@ -120,17 +147,17 @@ def _labelled_rows(outlined: DataFrame, named_orders: DataFrame) -> DataFrame:
 
 
 def _row_votes(rows: DataFrame) -> DataFrame:
-    """A row selector is right if it matches the row and nothing inside it."""
+    """A row selector is tried on all labelled rows of a page. It is right if it matches a row and nothing inside."""
     tried = rows.selectExpr("*", "explode(array_union(selectors, selectors_inside)) AS selector")
-    return tried.selectExpr(
-        "platform", "'rows' AS field", "selector", "NOT array_contains(selectors_inside, selector) AS is_right"
-    )
+    matches = "count_if(NOT array_contains(selectors_inside, selector)) AS matches"
+    votes = aggregate(tried, ["page_id", "platform", "selector"], matches, "max(page_rows) AS tries")
+    return votes.selectExpr("*", "selector AS layout", "'rows' AS field")
 
 
 def _field_votes(rows: DataFrame) -> DataFrame:
     """A field selector is right if its first match in the row shows the stored value. An empty match is no try."""
     tried = rows.selectExpr("*", "explode(selectors_inside) AS selector")
-    read = compute_once(tried, text="filter(inside, element -> array_contains(element.selectors, selector))[0].text")
-    tests = ", ".join(f"'{field}', {test}" for field, test in _shows("text").items())
-    votes = read.where("text != ''").selectExpr("platform", "selector", f"stack(3, {tests}) AS (field, is_right)")
-    return votes.where("is_right IS NOT NULL")
+    read = compute_once(tried, texts="filter(inside, element -> array_contains(element.selectors, selector)).text")
+    tests = ", ".join(f"'{field}', IF(texts[0] = '', NULL, {test})" for field, test in _shows("texts[0]").items())
+    votes = read.selectExpr("*", f"stack(3, {tests}) AS (field, is_right)")
+    return aggregate(votes, ["page_id", *_RULE], "count_if(is_right) AS matches", "count(is_right) AS tries")

@@ -17,7 +17,8 @@ from orderbarn.functions.urls import is_login_redirect
 from orderbarn.operators.frames import aggregate, compute_once
 from orderbarn.vocabulary import NOT_FOUND
 
-DEFAULT_ROW_LIMIT = 10
+# The regular list runs read only this many rows of a page.
+REGULAR_ROW_LIMIT = 10
 SELECTOR_FIELDS = ("rows", "order_id", "customer", "total")
 
 
@@ -77,7 +78,7 @@ def profiles_for(*platforms: str) -> dict[str, ListProfile]:
 
 
 def scrape_pages(
-    pages: DataFrame, profiles: Mapping[str, ListProfile] = PROFILES, row_limit: int | None = DEFAULT_ROW_LIMIT
+    pages: DataFrame, profiles: Mapping[str, ListProfile] = PROFILES, row_limit: int | None = None
 ) -> DataFrame:
     """One row per distinct page, with its ``outcome``, its winning ``row_selector`` and the array of its ``rows``.
 
@@ -91,15 +92,15 @@ def scrape_pages(
     screened = pages.selectExpr(
         "page_id", "lower(platform) AS platform", "user_id", "job_id", "captured_at", f"{skipped} AS skipped", "html"
     )
-    wanted = {
-        selector for profile in profiles.values() for field in SELECTOR_FIELDS for selector in getattr(profile, field)
-    }
-    outlined = screened.withColumns(
-        {
-            "elements": outline(F.expr("IF(skipped IS NULL, html, NULL)"), wanted),
-            "profile": F.expr(_profile_of(profiles)),
-        }
-    )
+    fields = frozenset().union(*(profile.order_id + profile.customer + profile.total for profile in profiles.values()))
+    wanted = fields.union(*(profile.rows for profile in profiles.values()))
+    elements = outline(F.expr("IF(skipped IS NULL, html, NULL)"), wanted, with_text=fields)
+    outlined = screened.withColumns({"elements": elements, "profile": F.expr(profile_of(profiles))})
+    return scrape_outlines(outlined, row_limit)
+
+
+def scrape_outlines(outlined: DataFrame, row_limit: int | None = None) -> DataFrame:
+    """``scrape_pages`` for pages that have their ``elements``, their own ``profile``, and why they are ``skipped``."""
     finds_rows = f"exists(elements, element -> {_matches('selector')})"
     row_selector = first_passing("profile.rows", "selector", finds_rows, "string")
     positions = f"array_compact(transform(elements, (element, i) -> IF({_matches('row_selector')}, i, NULL)))"
@@ -142,7 +143,9 @@ _ROW_FIELDS = f"""named_struct(
     'total', {_field('profile.total')})"""
 
 
-def _profile_of(profiles: Mapping[str, ListProfile]) -> str:
+def profile_of(profiles: Mapping[str, ListProfile]) -> str:
+    """SQL: the profile of a row's ``platform``, as a struct."""
+
     def as_struct(profile: ListProfile) -> str:
         lists = ", ".join(
             f"'{field}', CAST(array({literals(getattr(profile, field))}) AS array<string>)" for field in SELECTOR_FIELDS
@@ -153,7 +156,8 @@ def _profile_of(profiles: Mapping[str, ListProfile]) -> str:
     return f"CASE platform {cases} END"
 
 
-def _rows(scraped: DataFrame) -> DataFrame:
+def found_rows(scraped: DataFrame) -> DataFrame:
+    """The rows of scraped pages, with a null ``order_id`` where no selector yields one."""
     return scraped.selectExpr("* EXCEPT (rows)", "posexplode(rows) AS (position, row)").selectExpr(
         "page_id",
         "position + 1 AS row_no",
@@ -170,7 +174,7 @@ def _rows(scraped: DataFrame) -> DataFrame:
 def flat_rows(scraped: DataFrame) -> DataFrame:
     """The rows of scraped pages. One without an id gets a stand-in from its capture time, so that reruns agree."""
     stand_in = "concat_ws('-', upper(platform), row_no, unix_seconds(captured_at))"
-    return _rows(scraped).withColumn("order_id", F.expr(f"coalesce(order_id, {stand_in})")).drop("captured_at")
+    return found_rows(scraped).withColumn("order_id", F.expr(f"coalesce(order_id, {stand_in})")).drop("captured_at")
 
 
 def page_report(scraped: DataFrame) -> DataFrame:
@@ -186,10 +190,10 @@ def page_report(scraped: DataFrame) -> DataFrame:
     )
 
 
-def order_sightings(pages: DataFrame, regular_limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
+def order_sightings(pages: DataFrame, regular_limit: int = REGULAR_ROW_LIMIT) -> DataFrame:
     """Every order that any list shows, as last seen, and whether runs that stop at ``regular_limit`` rows missed it."""
     sightings = aggregate(
-        _rows(scrape_pages(pages, row_limit=None)).where("order_id IS NOT NULL"),
+        found_rows(scrape_pages(pages)).where("order_id IS NOT NULL"),
         ["platform", "user_id", "order_id"],
         "max(struct(captured_at, page_id, row_no, customer_name, total)) AS last",
         "count(*) AS sightings",

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from orderbarn.functions.amounts import total
-from orderbarn.operators.dashboard import with_customer_name, with_line_figures
-from orderbarn.operators.frames import aggregate
+from orderbarn.operators.dashboard import SHOP, with_customer_name, with_line_figures
+from orderbarn.operators.frames import aggregate, join_summary
 from orderbarn.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, TOTAL
 from orderbarn.sources.feeds import union_feeds
 
@@ -83,3 +83,9 @@ def control_totals(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
         f"IF(count(amount) = 0, NULL, {total('amount')}) AS amount",
         "max(updated_at) AS last_update",
     )
+
+
+def with_new_orders(summary: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """Add to each shop of a summary the number and the sales of its orders among ``new_orders``."""
+    added = aggregate(new_orders, SHOP, "count(*) AS new_orders", f"{total('total_amount')} AS new_sales")
+    return join_summary(summary, added, SHOP).fillna(0, ["new_orders", "new_sales"])

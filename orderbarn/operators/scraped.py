@@ -8,7 +8,7 @@ from orderbarn.functions.amounts import displayed_amount
 from orderbarn.functions.dates import instant, parse_instant
 from orderbarn.functions.text import nfkc
 from orderbarn.operators.frames import aggregate, compute_once
-from orderbarn.schemas import SCRAPED_ROWS
+from orderbarn.schemas import SCRAPED_ROWS, Table
 from orderbarn.sources.feeds import conform
 from orderbarn.vocabulary import DEFAULT_STATUS, NOT_FOUND
 
@@ -34,10 +34,10 @@ def flat_orders(rows: DataFrame) -> DataFrame:
     )
 
 
-def normalise(rows: DataFrame) -> DataFrame:
+def normalise(rows: DataFrame, feed: Table = SCRAPED_ROWS) -> DataFrame:
     """Typed order fields for each scraped row, copies included. An unreadable date is replaced by the capture time."""
     folded = compute_once(
-        conform(rows, SCRAPED_ROWS),
+        conform(rows, feed),
         **{f"folded_{column}": f"trim({nfkc(column)})" for column in _DISPLAYED},
         stated_date=parse_instant("order_date"),
     )

@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderbarn.analytics import selectors
 from orderbarn.operators import lists, scraped
 from orderbarn.operators.frames import spread
-from orderbarn.operators.lists import DEFAULT_ROW_LIMIT, PROFILES, ListProfile
-from orderbarn.schemas import AMOUNT, CUSTOMERS, ENVELOPE, INSTANT, ORDERS, TEXT, Table, of_type
+from orderbarn.operators.lists import PROFILES, ListProfile
+from orderbarn.schemas import AMOUNT, CUSTOMERS, ENVELOPE, INSTANT, ORDERS, SCRAPED_ROWS, TEXT, Table, of_type
 from orderbarn.sources.files import Scratch, stage
 from orderbarn.sources.store import Store, Write
 
@@ -29,24 +30,26 @@ SCRAPED_ORDERS = Table(
     },
     key=("row_id",),
 )
-QUARANTINED_ROWS = Table(
-    "quarantined_scraped_rows",
-    {
-        "row_id": "bigint",
-        **of_type(TEXT, "order_id", "customer_name", "status", "reason"),
-        "total_amount": AMOUNT,
-        "order_date": INSTANT,
-        **ENVELOPE,
-    },
-    key=("row_id",),
+_UNPLACED = {
+    **of_type(TEXT, "order_id", "customer_name", "status", "reason"),
+    "total_amount": AMOUNT,
+    "order_date": INSTANT,
+    **ENVELOPE,
+}
+QUARANTINED_ROWS = Table("quarantined_scraped_rows", {"row_id": "bigint", **_UNPLACED}, key=("row_id",))
+QUARANTINED_LIST_ROWS = Table(
+    "quarantined_list_rows", {"page_id": "bigint", "row_no": "int", **_UNPLACED}, key=("page_id", "row_no")
 )
+UNREAD_PAGES = Table("unread_list_pages", {"page_id": "bigint", **ENVELOPE}, key=("page_id",))
+# The rows of list pages as a feed of scraped rows, in the order of their page and their place on it.
+_LIST_ROWS = Table("list_rows", {**SCRAPED_ROWS.columns, "row_id": "struct<page_id: bigint, row_no: int>"})
 
 
 def collect_lists(
     pages: DataFrame,
     store: Store,
     profiles: Mapping[str, ListProfile] = PROFILES,
-    row_limit: int | None = DEFAULT_ROW_LIMIT,
+    row_limit: int | None = None,
 ) -> DataFrame:
     """Scrape the lists of the profiles' platforms into ``LIST_ORDERS``. Returns what became of every page.
 
@@ -58,7 +61,7 @@ def collect_lists(
 
 
 def collect_platform_lists(
-    pages: DataFrame, store: Store, platform: str, row_limit: int | None = DEFAULT_ROW_LIMIT
+    pages: DataFrame, store: Store, platform: str, row_limit: int | None = None
 ) -> DataFrame:
     """The list run of one platform, which reads only that platform's pages."""
     return collect_lists(
@@ -73,12 +76,41 @@ def append_scraped_rows(rows: DataFrame, store: Store) -> bool:
 
 def migrate_scraped_orders(rows: DataFrame, store: Store, run_time: datetime) -> DataFrame:
     """Insert the scraped orders that the store lacks, with their buyers as customers. Returns the new orders' ids."""
+    return _migrate(scraped.normalise(rows), QUARANTINED_ROWS, store, run_time)
+
+
+def load_lists(pages: DataFrame, store: Store, run_time: datetime) -> DataFrame:
+    """The whole list flow: read every row of the pages, and migrate them. Returns the new orders' ids.
+
+    Stored rows stay as they are. A row without a real order id goes to ``QUARANTINED_LIST_ROWS``.
+    """
+    found = lists.found_rows(lists.scrape_pages(spread(pages)))
+    rows = found.selectExpr("*", "struct(page_id, row_no) AS row_id", "customer_name AS customer")
+    return _migrate(scraped.normalise(rows, _LIST_ROWS).select("*", "row_id.*"), QUARANTINED_LIST_ROWS, store, run_time)
+
+
+def collect_redesigned_lists(outlined: DataFrame, store: Store) -> DataFrame:
+    """``collect_lists`` for outlined lists in unknown layouts, whose selectors are learned from the stored orders.
+
+    The pages that stay unread, because too few rows of their layout are in the store, go to ``UNREAD_PAGES``.
+    """
+    outlined = stage(outlined)
+    learned = selectors.learn_selectors(outlined, store.read(CUSTOMERS), store.read(ORDERS))
+    pages = stage(selectors.scrape_with_learned(outlined, learned))
+    store.commit(
+        Write("append", LIST_ORDERS, lists.flat_rows(pages)),
+        Write("append", UNREAD_PAGES, pages.where("outcome = 'no_rows'")),
+    )
+    return lists.page_report(pages)
+
+
+def _migrate(normalised: DataFrame, quarantine: Table, store: Store, run_time: datetime) -> DataFrame:
     with Scratch(store.spark) as scratch:
-        normalised = scratch.stage(scraped.normalise(rows))
+        normalised = scratch.stage(normalised)
         new_orders = stage(scraped.unstored_orders(normalised, store.read(ORDERS), run_time))
         store.commit(
             Write("append", CUSTOMERS, scraped.buyers(new_orders)),
             Write("append", ORDERS, new_orders),
-            Write("append", QUARANTINED_ROWS, scraped.unplaceable(normalised)),
+            Write("append", quarantine, scraped.unplaceable(normalised)),
         )
     return new_orders.select("id")

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderbarn.analytics import baskets, cancellations, forecast, identities, segments, selectors, spellings
-from orderbarn.operators import lists
 from orderbarn.operators.frames import spread
+from orderbarn.plans import listing
 from orderbarn.queries.dataset import Dataset
-from orderbarn.schemas import CUSTOMERS, LIST_PAGES, ORDER_ITEMS, ORDERS
+from orderbarn.schemas import CUSTOMERS, LIST_PAGES, ORDER_ITEMS, ORDERS, REDESIGNED_PAGES
 from orderbarn.sources.files import stage
 
 
@@ -51,8 +51,14 @@ def learn_list_selectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recover_redesigned_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """All order rows of those lists, read with the learned selectors."""
-    pages, customers, orders = Dataset(spark, folder).tables(LIST_PAGES, CUSTOMERS, ORDERS)
-    redesigned = stage(selectors.unreadable_pages(spread(pages)))
-    profiles = selectors.extend_profiles(selectors.learn_selectors(redesigned, customers, orders))
-    return lists.flat_rows(lists.scrape_pages(redesigned, profiles, row_limit=None))
+    """All order rows of those lists, read with the learned selectors. Pages that stay unread are quarantined."""
+    data = Dataset(spark, folder)
+    store = data.store()
+    listing.collect_redesigned_lists(selectors.unreadable_pages(spread(data.read(LIST_PAGES))), store)
+    return store.read(listing.LIST_ORDERS)
+
+
+def collect_redesigned_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn all layouts of the lists captured after a redesign, read every page with its own, and report on each."""
+    data = Dataset(spark, folder)
+    return listing.collect_redesigned_lists(selectors.outlined_lists(spread(data.read(REDESIGNED_PAGES))), data.store())

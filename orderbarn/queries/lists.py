@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orderbarn.operators import lists, reconciliation, scraped
 from orderbarn.operators.dashboard import with_customer_name
 from orderbarn.operators.frames import spread
-from orderbarn.operators.lists import DEFAULT_ROW_LIMIT
-from orderbarn.plans import listing
-from orderbarn.queries.dataset import RUN_TIME, Dataset
+from orderbarn.operators.lists import REGULAR_ROW_LIMIT
+from orderbarn.plans import listing, serving
+from orderbarn.queries.dataset import AS_OF, RUN_TIME, Dataset
 from orderbarn.schemas import CUSTOMERS, LIST_PAGES, ORDERS, SCRAPED_ROWS
 from orderbarn.vocabulary import PLATFORMS
 
@@ -22,27 +22,27 @@ def _collect(spark: SparkSession, folder: str, platform: str, row_limit: int | N
     return store.read(listing.LIST_ORDERS).drop("platform")
 
 
-def collect_base_lists(spark: SparkSession, folder: str, row_limit: int | None = DEFAULT_ROW_LIMIT) -> DataFrame:
+def collect_base_lists(spark: SparkSession, folder: str, row_limit: int | None = REGULAR_ROW_LIMIT) -> DataFrame:
     """The rows that the base list run appends."""
     return _collect(spark, folder, "base", row_limit)
 
 
-def collect_shopify_lists(spark: SparkSession, folder: str, row_limit: int | None = DEFAULT_ROW_LIMIT) -> DataFrame:
+def collect_shopify_lists(spark: SparkSession, folder: str, row_limit: int | None = REGULAR_ROW_LIMIT) -> DataFrame:
     """The rows that the shopify list run appends."""
     return _collect(spark, folder, "shopify", row_limit)
 
 
-def collect_rakuten_lists(spark: SparkSession, folder: str, row_limit: int | None = DEFAULT_ROW_LIMIT) -> DataFrame:
+def collect_rakuten_lists(spark: SparkSession, folder: str, row_limit: int | None = REGULAR_ROW_LIMIT) -> DataFrame:
     """The rows that the rakuten list run appends."""
     return _collect(spark, folder, "rakuten", row_limit)
 
 
-def collect_furusato_lists(spark: SparkSession, folder: str, row_limit: int | None = DEFAULT_ROW_LIMIT) -> DataFrame:
+def collect_furusato_lists(spark: SparkSession, folder: str, row_limit: int | None = REGULAR_ROW_LIMIT) -> DataFrame:
     """The rows that the furusato list run appends."""
     return _collect(spark, folder, "furusato", row_limit)
 
 
-def collect_tabechoku_lists(spark: SparkSession, folder: str, row_limit: int | None = DEFAULT_ROW_LIMIT) -> DataFrame:
+def collect_tabechoku_lists(spark: SparkSession, folder: str, row_limit: int | None = REGULAR_ROW_LIMIT) -> DataFrame:
     """The rows that the tabechoku list run appends."""
     return _collect(spark, folder, "tabechoku", row_limit)
 
@@ -50,7 +50,8 @@ def collect_tabechoku_lists(spark: SparkSession, folder: str, row_limit: int | N
 def collect_all_platform_lists(spark: SparkSession, folder: str, platforms: Sequence[str] = PLATFORMS) -> DataFrame:
     """The list runs of all platforms into one table, reported per page."""
     data = Dataset(spark, folder)
-    return listing.collect_lists(data.read(LIST_PAGES), data.empty_store(), lists.profiles_for(*platforms))
+    profiles = lists.profiles_for(*platforms)
+    return listing.collect_lists(data.read(LIST_PAGES), data.empty_store(), profiles, REGULAR_ROW_LIMIT)
 
 
 def backfill_order_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +84,16 @@ def migrate_scraped_orders(spark: SparkSession, folder: str, run_time: datetime
     )
 
 
+def lists_to_dashboard(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """From captured lists, through new orders and customers in the store, to its summary and what the lists added."""
+    data = Dataset(spark, folder)
+    store = data.store()
+    new_ids = listing.load_lists(data.read(LIST_PAGES), store, run_time)
+    serving.define_views(store, AS_OF)
+    inserted = store.read(ORDERS).join(new_ids, "id", "left_semi")
+    return reconciliation.with_new_orders(spark.table("order_summary"), inserted)
+
+
 def reconcile_scraped_orders(spark: SparkSession, folder: str) -> DataFrame:
     """How each order seen on a list compares with the store."""
     rows, orders = Dataset(spark, folder).tables(SCRAPED_ROWS, ORDERS)

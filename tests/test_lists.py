@@ -4,12 +4,14 @@ from decimal import Decimal
 
 import pytest
 
+from orderbarn.analytics.selectors import unreadable_pages
 from orderbarn.functions.outline import page_elements
 from orderbarn.operators import lists, scraped
 from orderbarn.plans import listing
 from orderbarn.queries import analytics
+from orderbarn.queries.lists import backfill_order_lists, collect_shopify_lists, lists_to_dashboard
 from orderbarn.schemas import CUSTOMERS, LIST_PAGES, ORDERS, SCRAPED_ROWS
-from tests.support import at, customer, files_under, keyed, order, page, rows
+from tests.support import at, customer, files_under, keyed, line, order, page, rows
 
 
 @pytest.mark.parametrize(
@@ -31,6 +33,10 @@ from tests.support import at, customer, files_under, keyed, order, page, rows
             ["1 < 2"],
         ),
         ('<p class=x>a<b class="x', ["a"]),
+        ("<table><tr><td class=x>a</td><input type=HIDDEN class=x><input class=x></table>", ["", "a", ""]),
+        ("<p class=x><svg><title/><path class=x />a</svg><svg/>b<title/><p class=x>in the title", ["ab", ""]),
+        ("<a class=x><div>A5</a></div><span>Sato</span>", ["A5"]),
+        ("<h3 class=x>A6<h4>Sato</h4>", ["A6"]),
         ("<div>" * 5000 + "<p class=x>deep", ["deep"]),
     ],
     ids=lambda value: str(value)[:30],
@@ -65,17 +71,35 @@ def test_a_list_run_reports_every_page_and_appends_each_row_once(export, store):
     pages = [page(1, listed(12)), page(1, listed(12)), page(2, listed(1), url="/LOGIN"), page(3, None, url=None)]
     pages += [page(4, listed(1), platform=None), page(5, listed(1), platform="base ")]
     feed = export(list_pages=pages).read(LIST_PAGES)
-    assert keyed(listing.collect_lists(feed, store).drop("job_id", "platform")) == {
+    assert keyed(listing.collect_lists(feed, store, row_limit=10).drop("job_id", "platform")) == {
         1: ("saved", ".order-row", 12, 10),
         2: ("login_redirect", None, 0, 0),
         3: ("no_rows", None, 0, 0),
         4: ("unsupported_platform", None, 0, 0),
         5: ("unsupported_platform", None, 0, 0),
     }
-    listing.collect_platform_lists(feed, store, "Shopify", row_limit=None)
+    listing.collect_platform_lists(feed, store, "Shopify")
     assert sorted(rows(store.read(listing.LIST_ORDERS), "row_no")) == [(number,) for number in range(1, 13)]
 
 
+def test_misnested_rows_keep_their_ids(export):
+    name = '<span class="customer-name">Sato</span>'
+    pages = [
+        f'<table><tr class="order-row"><input type="hidden" data-order-id="A1"><td>{name}</table>',
+        f'<li class="order-row"><svg><title/></svg><b class="order-id">A2</b>{name}',
+        f'<li class="order-row"><a class="order-id"><div>A5</a></div>{name}',
+        '<li class="order-row"><h3 class="order-id">A6<h4 class="customer-name">Sato</h4>',
+    ]
+    data = export(list_pages=[page(*numbered) for numbered in enumerate(pages)])
+    found = keyed(collect_shopify_lists(data.spark, data.folder), "order_id", "customer_name")
+    assert found == dict.fromkeys(("A1", "A2", "A5", "A6"), "Sato")
+
+
+def test_rows_that_are_never_closed_are_all_found(export):
+    data = export(list_pages=[page(1, listed(700).replace("<li", "<div"))])
+    assert set(rows(backfill_order_lists(data.spark, data.folder), "order_id")) == {(f"N{n}",) for n in range(700)}
+
+
 def test_a_list_run_without_rows_writes_nothing(export, store):
     listing.collect_lists(export(list_pages=[page(1, "<p>no orders yet")]).read(LIST_PAGES), store)
     assert not files_under(store.root)
@@ -136,6 +160,10 @@ def test_migration_leaves_stored_orders_alone_and_inserts_nothing_twice(export):
     assert keyed(store.read(listing.QUARANTINED_ROWS), "row_id", "reason") == {4: "no_id", 5: "no_platform"}
 
 
+def numbered_order(number: int) -> dict:
+    return order(f"N{number}", platform="shopify", customer_id=f"c{number}", total_amount=Decimal(1000 + number))
+
+
 def test_selectors_learned_from_stored_orders_read_the_held_out_ones(export):
     def entry(number: int) -> str:
         return f"""<div class="ui entry">
@@ -146,7 +174,7 @@ def test_selectors_learned_from_stored_orders_read_the_held_out_ones(export):
     known = range(0, 12, 3)
     data = export(
         list_pages=[page(1, f'<div class="ui">{"".join(map(entry, range(12)))}</div>'), page(2, listed(3))],
-        shop_orders=[order(f"N{n}", customer_id=f"c{n}", total_amount=Decimal(1000 + n)) for n in known],
+        shop_orders=list(map(numbered_order, known)),
         shop_customers=[customer(f"c{n}") for n in known],
     )
     learned = analytics.learn_list_selectors(data.spark, data.folder).where("rank = 1")
@@ -158,3 +186,49 @@ def test_selectors_learned_from_stored_orders_read_the_held_out_ones(export):
     }
     recovered = keyed(analytics.recover_redesigned_lists(data.spark, data.folder), "order_id", "customer_name", "total")
     assert recovered == {f"N{n}": (f"name　of c{n}", f"¥{1000 + n:,}") for n in range(12)}
+
+
+def test_every_layout_of_a_platform_is_learned_and_unread_pages_are_kept(export):
+    def marked(layout: int, n: int) -> str:
+        cells = {"id": f"N{n}", "to": f"name of c{n - n % 2}", "by": f"name of c{n}" * (n % 6 != 5), "sum": 1000 + n}
+        inside = "".join(f'<b class="ui {mark}{layout}">{text}</b>' for mark, text in cells.items())
+        return f'<p class="ui row{layout} {"is-new" * (n % 2)}">{inside}</p>'
+
+    pages = ["".join(marked(layout, n) for n in range(6 * layout, 6 * layout + 6)) for layout in range(5)]
+    pages.append("<table><tr><th>Sum" + "".join(f"<tr><td>{1000 + n}<td>N{n}<td>name of c{n}" for n in range(30, 35)))
+    pages.append(marked(9, 99))
+    known = [n for n in range(35) if n % 6 < 3]
+    data = export(
+        list_pages=[page(*numbered) for numbered in enumerate(pages)],
+        shop_orders=list(map(numbered_order, known)),
+        shop_customers=[customer(f"c{n}") for n in known],
+    )
+    store = data.store()
+    listing.collect_redesigned_lists(unreadable_pages(data.read(LIST_PAGES)), store)
+    recovered = keyed(store.read(listing.LIST_ORDERS), "order_id", "customer_name", "total")
+    assert recovered == {f"N{n}": (f"name of c{n}" * (n % 6 != 5), str(1000 + n)) for n in range(35)}
+    assert rows(store.read(listing.UNREAD_PAGES), "page_id") == [(6,)]
+
+
+def test_lists_reach_the_dashboard_once(export):
+    def shown(*orders: tuple[str, str, str]) -> str:
+        row = '<li class="order-row"><b class="order-id">{}</b><b class="customer-name">{}</b><b class="order-total">{}'
+        return "".join(row.format(*fields) for fields in orders)
+
+    first = page(1, shown(("A", "Abe", "¥9"), ("B", "Sato", "¥1"), ("", "Ito", "¥2"), ("取得不可", "", "")), user_id="u")
+    later = page(2, shown(("B", "Sato", "¥2"), ("Ｂ", "Sato", "１，２００円"), ("C", "Sato", "—")), user_id="u")
+    data = export(
+        list_pages=[first, first, later, page(3, listed(12), user_id=""), page(4, listed(20), url="/login")],
+        shop_orders=[order("A", platform="shopify", user_id="u", customer_id="c")],
+        shop_order_items=[line("A", 1), line("A", 2)],
+    )
+    assert keyed(lists_to_dashboard(data.spark, data.folder)) == {
+        "u": ("shopify", 3, 1400, 2, 2, 2, 1200),
+        None: ("shopify", 12, 0, 0, 0, 12, 0),
+    }
+    store, tables = data.store(), (CUSTOMERS, ORDERS, listing.QUARANTINED_LIST_ROWS)
+    listing.load_lists(data.read(LIST_PAGES), store, at())
+    written = [sorted(rows(store.read(table)), key=str) for table in tables]
+    assert listing.load_lists(data.read(LIST_PAGES), store, at(days=1)).isEmpty()
+    assert [sorted(rows(store.read(table)), key=str) for table in tables] == written
+    assert [row[:2] for row in written[2]] == [(1, 3), (1, 4)]
