@@ -1,42 +1,81 @@
 """Keeping a published ``order_summary`` current from the orders that changed, without adding up any shop again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from orderbarn.functions.amounts import total
 from orderbarn.operators.dashboard import SHOP
 from orderbarn.operators.frames import aggregate, join_summary
+from orderbarn.operators.merge import latest_value
 from orderbarn.schemas import COUNT, TOTAL
+from orderbarn.sources.feeds import union_feeds
 
 FIGURES = {"total_orders": COUNT, "total_sales": TOTAL, "total_quantity_kg": TOTAL, "total_customers": COUNT}
 _SHOP_CUSTOMER = [*SHOP, "customer_id"]
 
 
-def customer_deltas(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per shop and customer, the difference between two sets of ``summary_contributions`` of the changed orders."""
-    signed = before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign"))
+def line_totals(items: DataFrame) -> DataFrame:
+    """Per order ``id``, its number of ``lines`` and their ``quantity``."""
+    return aggregate(items, ["order_id AS id"], "count(*) AS lines", f"{total('quantity')} AS quantity")
+
+
+def customer_orders(orders: DataFrame) -> DataFrame:
+    """Per shop and customer, the number of ``orders``."""
+    return aggregate(orders, _SHOP_CUSTOMER, "count(*) AS orders")
+
+
+def line_deltas(stored_lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """By how much changes to lines move ``line_totals``. A changed line may so far have belonged to another order."""
+    signed = _before_and_after(stored_lines, changes, latest=["order_id", "quantity"])
+    deltas = aggregate(signed, ["order_id AS id"], "sum(sign) AS lines", f"{total('sign * quantity')} AS quantity")
+    return deltas.where("id IS NOT NULL AND (lines != 0 OR quantity != 0)")
+
+
+def customer_deltas(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per shop and customer, by how much its ``orders``, ``sales`` and ``quantity`` move.
+
+    ``stored`` holds the versions of orders and their ``line_totals``; ``changes`` holds changes and ``line_deltas``.
+    """
+    signed = _before_and_after(stored, changes, latest=[*_SHOP_CUSTOMER, "total_amount"], summed=["lines", "quantity"])
     deltas = aggregate(
-        signed,
+        signed.where("platform IS NOT NULL"),
         _SHOP_CUSTOMER,
         "sum(sign) AS orders",
-        f"{total('sign * sales')} AS sales",
+        f"{total('sign * total_amount * greatest(lines, 1)')} AS sales",
         f"{total('sign * quantity')} AS quantity",
     )
     return deltas.where("orders != 0 OR sales != 0 OR quantity != 0")
 
 
-def changed_shops(summary: DataFrame, deltas: DataFrame, orders_before: DataFrame) -> DataFrame:
+def _before_and_after(
+    stored: DataFrame, changes: DataFrame, latest: Sequence[str], summed: Sequence[str] = ()
+) -> DataFrame:
+    """Two rows for each changed id: as it was, with ``sign`` -1, and as it will be, with 1. No other id is grouped."""
+    touched = stored.join(changes.select("id").distinct(), "id", "left_semi")
+    versions = union_feeds(touched.selectExpr("*", "true AS is_stored"), changes)
+
+    def state(sign: int, among: str) -> str:
+        fields = [f"{latest_value(name, among)}.value AS {name}" for name in latest]
+        fields += [f"sum(IF({among}, {name}, NULL)) AS {name}" for name in summed]
+        return f"struct({sign} AS sign, {', '.join(fields)})"
+
+    both = aggregate(versions, ["id"], f"array({state(-1, 'is_stored')}, {state(1, 'true')}) AS states")
+    return both.selectExpr("inline(states)")
+
+
+def changed_shops(summary: DataFrame, deltas: DataFrame, counts_before: DataFrame) -> DataFrame:
     """The shops whose figures the deltas move, each with its ``change`` and its new figures (null if 'removed').
 
     Distinct customers do not add up. A shop gains one with their first order and loses one with their last, which
-    is why the earlier orders of the customers concerned are counted.
+    is why the ``customer_orders`` of the customers concerned are looked up.
     """
     moved = deltas.where("orders != 0 AND customer_id IS NOT NULL").select(*_SHOP_CUSTOMER)
-    their_orders = join_summary(orders_before.select(*_SHOP_CUSTOMER), moved, _SHOP_CUSTOMER, "left_semi")
+    earlier = join_summary(counts_before, moved, _SHOP_CUSTOMER, "left_semi").withColumnRenamed("orders", "earlier")
     per_customer = aggregate(
-        deltas.unionByName(their_orders.selectExpr("*", "1 AS earlier"), allowMissingColumns=True),
+        union_feeds(deltas, earlier),
         _SHOP_CUSTOMER,
-        *(f"sum({figure}) AS {figure}" for figure in ("orders", "sales", "quantity")),
-        "count(earlier) AS earlier",
+        *(f"nvl(sum({figure}), 0) AS {figure}" for figure in ("orders", "sales", "quantity", "earlier")),
     )
     steps = per_customer.selectExpr(
         *SHOP,

@@ -1,56 +1,66 @@
-"""Jobs that keep the table ``ORDER_SUMMARY`` in the store in step with its orders and lines."""
+"""Jobs that keep the table ``ORDER_SUMMARY`` in the store in step with its orders and lines.
+
+A batch scans a few columns of each table once, keeps the rows of its own ids, and groups only those.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from orderbarn.operators import summary_updates
-from orderbarn.operators.dashboard import SHOP, order_summary, summary_contributions
-from orderbarn.operators.frames import join_summary
-from orderbarn.operators.merge import fold_changes, narrow_changes, narrow_table
+from orderbarn.operators.dashboard import SHOP, order_summary
+from orderbarn.operators.deletions import DELETIONS
+from orderbarn.operators.merge import narrow_changes, narrow_table
 from orderbarn.operators.writes import screen_upserts
 from orderbarn.plans.editing import upsert_writes
 from orderbarn.plans.serving import ORDER_SUMMARY
-from orderbarn.schemas import ORDER_ITEMS, ORDERS
+from orderbarn.schemas import COUNT, ORDER_ITEMS, ORDERS, TEXT, TOTAL, Table, of_type
+from orderbarn.sources.feeds import empty_table, union_feeds
 from orderbarn.sources.files import Scratch, stage
 from orderbarn.sources.store import Store, Write
 
+# What the summary rests on. The rows of one key add up, so a batch writes only its differences.
+LINE_TOTALS = Table("order_line_totals", {"id": TEXT, "lines": COUNT, "quantity": TOTAL})
+CUSTOMER_ORDERS = Table("shop_customer_orders", {**of_type(TEXT, *SHOP, "customer_id"), "orders": COUNT})
+
 # The columns that the summary depends on.
 _ORDERS = narrow_table(ORDERS, *SHOP, "customer_id", "total_amount")
 _ITEMS = narrow_table(ORDER_ITEMS, "order_id", "quantity")
 
 
 def publish_summary(store: Store) -> None:
-    """Write the summary from all orders, unless no job has written to the orders or lines since it was last written."""
-    last_change = max(store.written_in(ORDERS), store.written_in(ORDER_ITEMS))
-    if not store.has(ORDER_SUMMARY) or store.written_in(ORDER_SUMMARY) < last_change:
-        store.commit(Write("replace", ORDER_SUMMARY, order_summary(store.read(_ORDERS), store.read(_ITEMS))))
+    """Write the summary from all orders, unless no other job has changed orders or lines since it was last written."""
+    last_change = max(map(store.written_in, (ORDERS, ORDER_ITEMS, *DELETIONS.values())))
+    if not store.has(CUSTOMER_ORDERS) or store.written_in(CUSTOMER_ORDERS) < last_change:
+        orders, items = store.read(_ORDERS), store.read(_ITEMS)
+        store.commit(
+            Write("replace", ORDER_SUMMARY, order_summary(orders, items)),
+            Write("replace", LINE_TOTALS, summary_updates.line_totals(items)),
+            Write("replace", CUSTOMER_ORDERS, summary_updates.customer_orders(orders)),
+        )
 
 
-def summary_changes(
-    store: Store, scratch: Scratch, order_changes: DataFrame, item_changes: DataFrame | None = None
-) -> DataFrame:
-    """The shops of the published summary that these changes will move, worked out from the orders that they touch."""
-    publish_summary(store)
-    orders, items = store.read_for_rewrite(_ORDERS), store.read_for_rewrite(_ITEMS)
-    touched = order_changes.select("id").distinct()
-    if item_changes is not None:
-        # A changed line may so far have belonged to another order.
-        changed_lines = items.join(item_changes.select("id").distinct(), "id", "left_semi")
-        touched = scratch.stage(touched.union(changed_lines.select("order_id")).distinct())
-    old_orders = scratch.stage(orders.join(touched, "id", "left_semi"))
-    new_orders = fold_changes(old_orders, narrow_changes(order_changes, _ORDERS), _ORDERS)
-    old_items = new_items = scratch.stage(join_summary(items, touched.toDF("order_id"), ["order_id"], "left_semi"))
-    if item_changes is not None:
-        new_items = fold_changes(old_items, narrow_changes(item_changes, _ITEMS), _ITEMS)
-    before, after = summary_contributions(old_orders, old_items), summary_contributions(new_orders, new_items)
-    deltas = scratch.stage(summary_updates.customer_deltas(before, after))
-    return summary_updates.changed_shops(store.read(ORDER_SUMMARY), deltas, orders)
+class SummaryUpdate:
+    """What changes to orders and lines do to the summary. ``shops`` are those that they move."""
 
+    def __init__(self, store: Store, scratch: Scratch, order_changes: DataFrame, item_changes: DataFrame | None = None):
+        publish_summary(store)
+        self._summary, self._lines = store.read(ORDER_SUMMARY), empty_table(store.spark, LINE_TOTALS)
+        if item_changes is not None:
+            lines = summary_updates.line_deltas(store.read_versions(_ITEMS), narrow_changes(item_changes, _ITEMS))
+            self._lines = scratch.stage(lines)
+        stored = union_feeds(store.read_versions(_ORDERS), store.read(LINE_TOTALS))
+        changes = union_feeds(narrow_changes(order_changes, _ORDERS), self._lines)
+        self._customers = scratch.stage(summary_updates.customer_deltas(stored, changes))
+        self.shops = summary_updates.changed_shops(self._summary, self._customers, store.read(CUSTOMER_ORDERS))
 
-def summary_write(store: Store, changes: DataFrame) -> Write:
-    """The write that merges ``summary_changes`` into the summary. Commit it together with their cause."""
-    return Write("replace", ORDER_SUMMARY, summary_updates.apply_changes(store.read(ORDER_SUMMARY), changes))
+    def writes(self) -> list[Write]:
+        """Commit these together with the changes that cause them."""
+        return [
+            Write("replace", ORDER_SUMMARY, summary_updates.apply_changes(self._summary, self.shops)),
+            Write("add", LINE_TOTALS, self._lines),
+            Write("add", CUSTOMER_ORDERS, self._customers.where("orders != 0")),
+        ]
 
 
 def upsert_orders(writes: DataFrame, store: Store, run_time: datetime) -> DataFrame:
@@ -58,7 +68,8 @@ def upsert_orders(writes: DataFrame, store: Store, run_time: datetime) -> DataFr
     with Scratch(store.spark) as scratch:
         screened = scratch.stage(screen_upserts(writes, ORDERS, store.read_stored()))
         upsert, rejects = upsert_writes(screened, ORDERS, run_time, "amend")
-        changes = stage(summary_changes(store, scratch, upsert.rows))
+        update = SummaryUpdate(store, scratch, upsert.rows)
+        update.shops = stage(update.shops)
         if not screened.isEmpty():
-            store.commit(upsert, rejects, summary_write(store, changes))
-    return changes
+            store.commit(upsert, rejects, *update.writes())
+    return update.shops

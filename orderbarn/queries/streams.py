@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderbarn.operators import dashboard
+from orderbarn.operators.lists import REGULAR_ROW_LIMIT
 from orderbarn.plans import listing, live_summary, serving
 from orderbarn.queries.dataset import RUN_TIME, Dataset
 from orderbarn.schemas import COLLECT_JOBS, DETAIL_PAGES, LIST_PAGES, ORDER_DOCUMENTS, ORDERS
@@ -44,7 +45,7 @@ def stream_list_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The flat order table after all order lists have streamed in."""
     data = Dataset(spark, folder)
     root = data.empty_store().root
-    data.replay([LIST_PAGES], lambda pages: ingest.collect_lists(pages, root))
+    data.replay([LIST_PAGES], lambda pages: ingest.collect_lists(pages, root, REGULAR_ROW_LIMIT))
     return Store(spark, root).read(listing.LIST_ORDERS)
 
 
@@ -73,4 +74,4 @@ def stream_login_redirects(spark: SparkSession, folder: str) -> DataFrame:
     root = data.empty_store().root
     cores = spark.sparkContext.defaultParallelism
     data.replay([LIST_PAGES], lambda pages: monitors.track_login_redirects(pages, root, state_partitions=cores))
-    return Store(spark, root).read(monitors.DAILY_REDIRECTS)
+    return Store(spark, root).read(monitors.DAILY_REDIRECTS).select(*monitors.DAILY_COUNTS)

@@ -1,6 +1,6 @@
 """Streams that bring documents, detail pages and order lists into the store as they arrive.
 
-A batch writes only its own changes, so its cost does not grow with the store.
+A batch writes only its own changes. It does not read the three stored tables, except to keep the summary current.
 """
 
 from datetime import UTC, datetime
@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderbarn.operators import lists
+from orderbarn.operators import extraction, lists
 from orderbarn.operators.frames import spread
 from orderbarn.plans import live_summary, loading
 from orderbarn.plans.listing import LIST_ORDERS
@@ -40,8 +40,7 @@ def ingest_documents(
         customers, orders, items = loading.upserts(parsed, run_time or datetime.now(UTC), "amend")
         writes = [customers, orders, items, loading.RESPONSES.quarantine(parsed)]
         if keep_summary:
-            changes = live_summary.summary_changes(store, scratch, orders.rows, items.rows)
-            writes.append(live_summary.summary_write(store, changes))
+            writes += live_summary.SummaryUpdate(store, scratch, orders.rows, items.rows).writes()
         return writes
 
     return into_store(resumable(documents, root, "documents", interval), root, plan)
@@ -51,16 +50,17 @@ def collect_pages(
     pages: DataFrame, responses: DataFrame, root: str, run_time: datetime | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Treat arriving detail pages as ``loading.collect_pages`` does; ``responses`` is a fixed lookup table."""
+    lookup = stage(extraction.latest_responses(responses))
 
     def plan(batch: DataFrame, _store: Store, scratch: Scratch) -> list[Write]:
-        parsed = scratch.stage(loading.parse_pages(batch, responses))
+        parsed = scratch.stage(loading.parse_pages(batch, lookup))
         return loading.page_writes(parsed, run_time or datetime.now(UTC), "amend")
 
     return into_store(resumable(pages, root, "detail_pages", interval), root, plan)
 
 
 def collect_lists(
-    pages: DataFrame, root: str, row_limit: int | None = lists.DEFAULT_ROW_LIMIT, interval: str | None = None
+    pages: DataFrame, root: str, row_limit: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Scrape arriving order lists of all supported platforms, and append each page's rows exactly once."""
 

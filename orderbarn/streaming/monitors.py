@@ -28,10 +28,8 @@ JOB_STATUS = Table(
     ("job_id",),
 )
 
-_DAILY_COUNTS = {"platform": TEXT, "capture_day": "date", **of_type(COUNT, "pages", "redirects")}
-# The pages of a day, with the redirects of each owner in a row of their own.
-OWNER_REDIRECTS = Table("owner_login_redirects", {**_DAILY_COUNTS, "affected_owner": TEXT})
-DAILY_REDIRECTS = Table("daily_login_redirects", {**_DAILY_COUNTS, "owners_affected": COUNT})
+DAILY_COUNTS = {"platform": TEXT, "capture_day": "date", **of_type(COUNT, "pages", "redirects", "owners_affected")}
+DAILY_REDIRECTS = Table("daily_login_redirects", {"id": TEXT, **DAILY_COUNTS, **AUDIT_TIMES}, ("id",))
 
 
 def track_job_status(
@@ -40,7 +38,7 @@ def track_job_status(
     """Keep ``JOB_STATUS`` current: which single-order runs delivered a capture in time, late, or not yet.
 
     A capture may arrive long before or after its request, so both are logged in narrow tables, and each batch
-    works out afresh only the jobs that it mentions.
+    reads them once, for the jobs that it mentions, and writes only those.
     """
     events = union_feeds(
         requests.where("run_kind = 'generic'").select("job_id", "requested_at"),
@@ -49,21 +47,16 @@ def track_job_status(
     ).where("job_id IS NOT NULL")
 
     def plan(batch: DataFrame, store: Store, scratch: Scratch) -> list[Write]:
-        batch = scratch.stage(batch.distinct())
-        jobs = batch.select("job_id").distinct()
-        arrived = {
-            JOB_REQUESTS: batch.where("feed IS NULL").selectExpr(*JOB_REQUESTS.columns),
-            JOB_CAPTURES: batch.where("feed IS NOT NULL").selectExpr(*JOB_CAPTURES.columns),
-        }
-        so_far = (
-            join_summary(store.read(log), jobs, ["job_id"], "left_semi").unionByName(rows).distinct()
-            for log, rows in arrived.items()
-        )
+        logged = union_feeds(store.read(JOB_REQUESTS), store.read(JOB_CAPTURES)).selectExpr("*", "true AS is_logged")
+        known = join_summary(logged, batch.select("job_id").distinct(), ["job_id"], "left_semi")
+        so_far = scratch.stage(aggregate(union_feeds(batch, known), batch.columns, "count(is_logged) = 0 AS is_new"))
+        logs = {JOB_REQUESTS: so_far.where("feed IS NULL"), JOB_CAPTURES: so_far.where("feed IS NOT NULL")}
+        status = job_status(*(rows.selectExpr(*log.columns) for log, rows in logs.items()))
         # A job's captures only grow, so their number orders the versions of its status.
-        changes = as_changes(job_status(*so_far), JOB_STATUS, "requested_at", "captures", datetime.now(UTC))
+        changes = as_changes(status, JOB_STATUS, "requested_at", "captures", datetime.now(UTC))
         return [
             Write("amend", JOB_STATUS, scratch.stage(changes)),
-            *(Write("append", log, rows) for log, rows in arrived.items()),
+            *(Write("add", log, rows.where("is_new")) for log, rows in logs.items()),
         ]
 
     return into_store(resumable(events, root, JOB_STATUS.name, interval), root, plan)
@@ -72,36 +65,32 @@ def track_job_status(
 def track_login_redirects(
     pages: DataFrame, root: str, interval: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Keep ``DAILY_REDIRECTS`` current: list captures that an expired session sent to a login page."""
-    day, is_redirect = ["platform", "capture_day"], is_login_redirect("url")
-    captures = pages.selectExpr(
-        "page_id",
+    """Keep ``DAILY_REDIRECTS`` current: list captures that an expired session sent to a login page.
+
+    A page is one thing to count, and an owner's first redirect of a day another. Both are counted in the stream's own
+    state, so a batch reads no table and writes only the days that it changes.
+    """
+    is_redirect = is_login_redirect("url")
+    dated = pages.selectExpr(
         "lower(platform) AS platform",
         f"{utc_day('captured_at')} AS capture_day",
         f"{is_redirect} AS is_redirect",
-        f"IF({is_redirect} AND user_id != '', user_id, NULL) AS affected_owner",
+        "stack(2, page_id, NULL, NULL, user_id) AS (page_id, owner)",
     )
+    things = dated.where("page_id IS NOT NULL OR (is_redirect AND owner != '')")
     running = aggregate(
-        drop_copies(captures, ["page_id"]),
-        [*day, "affected_owner"],
-        "count(*) AS pages",
-        "count_if(is_redirect) AS redirects",
+        drop_copies(things, ["platform", "capture_day", "page_id", "owner"]),
+        ["platform", "capture_day"],
+        "count(page_id) AS pages",
+        "count_if(is_redirect) - count(owner) AS redirects",
+        "count(owner) AS owners_affected",
     )
 
-    def plan(updated: DataFrame, store: Store, scratch: Scratch) -> list[Write]:
-        # Running counts only grow, so the larger of the old and the updated one is current.
-        both = store.read(OWNER_REDIRECTS).unionByName(updated)
-        owners = scratch.stage(
-            aggregate(both, [*day, "affected_owner"], "max(pages) AS pages", "max(redirects) AS redirects")
-        )
-        daily = aggregate(
-            owners,
-            day,
-            "sum(pages) AS pages",
-            "sum(redirects) AS redirects",
-            "count(affected_owner) AS owners_affected",
-        )
-        return [Write("replace", OWNER_REDIRECTS, owners), Write("replace", DAILY_REDIRECTS, daily)]
+    def plan(updated: DataFrame, _store: Store, scratch: Scratch) -> list[Write]:
+        days = scratch.stage(updated.selectExpr("to_json(struct(capture_day, platform)) AS id", "*"))
+        # A day's pages only grow, so their number orders the versions of its row.
+        changes = as_changes(days, DAILY_REDIRECTS, "timestamp_micros(0)", "pages", datetime.now(UTC))
+        return [Write("amend", DAILY_REDIRECTS, changes)]
 
     with state_partitioned(pages.sparkSession, state_partitions):
         return into_store(resumable(running, root, DAILY_REDIRECTS.name, interval).outputMode("update"), root, plan)

@@ -3,15 +3,15 @@
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderbarn.sources.files import Scratch
 from orderbarn.sources.store import ConcurrentCommit, Store, Write
 
 _COMMIT_ATTEMPTS = 5
-_COPY_SALTS = 64
 
 
 def resumable(stream: DataFrame, root: str, name: str, interval: str | None) -> DataStreamWriter:
@@ -64,8 +64,14 @@ def state_partitioned(spark: SparkSession, partitions: int | None) -> Iterator[N
 def drop_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Pass on one row per key, for ever.
 
-    A stream's ``dropDuplicates`` has no map-side step, so all copies of a key would meet in one task. A salted
-    pass first thins them out to a few.
+    A stream's ``dropDuplicates`` has no map-side step, so all copies of a key would meet in one task. Each Arrow batch
+    therefore first drops its own repeats, which takes no state and no shuffle.
     """
-    salted = stream.withColumn("salt", F.expr(f"pmod(spark_partition_id(), {_COPY_SALTS})"))
-    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
