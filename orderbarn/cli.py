@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderbarn import schemas
-from orderbarn.operators.lists import DEFAULT_ROW_LIMIT, profiles_for
-from orderbarn.plans import editing, listing, loading, publishing, serving
+from orderbarn.analytics.selectors import outlined_lists
+from orderbarn.operators.deletions import DELETIONS
+from orderbarn.operators.lists import profiles_for
+from orderbarn.plans import editing, listing, loading, publishing, serving, watching
 from orderbarn.queries import analytics, dashboard, documents, governance, lists, pages, store, streams
+from orderbarn.queries.dataset import Dataset
 from orderbarn.session import build_session
 from orderbarn.sources.database import Database
 from orderbarn.sources.feeds import read_captured_files, read_stream, read_table, union_feeds, with_job
@@ -26,14 +29,17 @@ _STORED = {table.name: table for table in schemas.STORED_TABLES}
 # The tables to which every batch of a stream adds a folder, and which later batches read.
 _GROWING_TABLES = (
     *schemas.STORED_TABLES,
-    loading.RESPONSES.refused,
-    loading.PAGE_DOCUMENTS.refused,
-    loading.PAGE_DOCUMENTS.landed_ids,
+    *DELETIONS.values(),
+    *loading.RESPONSES.tables,
+    *loading.PAGE_DOCUMENTS.tables,
     loading.QUARANTINED_PAGES,
+    loading.ORDER_VERSIONS,
     listing.LIST_ORDERS,
     monitors.JOB_REQUESTS,
     monitors.JOB_CAPTURES,
     monitors.JOB_STATUS,
+    monitors.DAILY_REDIRECTS,
+    watching.RUN_LOG,
 )
 QUERIES = {
     name: function
@@ -53,11 +59,11 @@ _OPTIONS = {
     "carry-owner": {"action": "store_true", "help": "save customers with the run's owner and platform"},
     "mode": {
         "choices": ("merge", "amend"),
-        "default": "merge",
-        "help": "rewrite the tables, or write only the changes, which suits a small batch to a large store",
+        "default": "amend",
+        "help": "rewrite the tables, or write only the changes (the default) and leave the rest to compact",
     },
     "platforms": {"nargs": "+", "default": PLATFORMS, "type": str.lower, "choices": PLATFORMS},
-    "row-limit": {"type": int, "default": DEFAULT_ROW_LIMIT, "help": "rows per page, 0 for all"},
+    "row-limit": {"type": int, "help": "rows per page (default: all)"},
     "table": {"required": True, "choices": _STORED},
     "tables": {"required": True, "help": "folder with one <name>.parquet per table"},
     "import-from": {"help": "folder with the three exported tables (default: start empty)"},
@@ -66,6 +72,8 @@ _OPTIONS = {
     "url": {"required": True, "help": "JDBC address of the database"},
     "inbox": {"required": True, "help": "folder in which the feed's Parquet files arrive"},
     "pages": {"required": True, "help": "Parquet files of detail pages"},
+    "lists": {"required": True, "help": "Parquet files of order lists"},
+    "writes": {"required": True, "help": "folder with customer_writes, order_writes and item_writes as Parquet"},
     "interval": {"help": "keep running, with a batch every e.g. '1 minute' (default: stop when caught up)"},
     "max-files": {"type": int, "help": "files per batch"},
     "keep-summary": {"action": "store_true", "help": "keep the store's order_summary table current"},
@@ -140,6 +148,19 @@ def collect_lists(spark: SparkSession, args: Namespace) -> DataFrame:
     return listing.collect_lists(batch, Store(spark, args.store), profiles_for(*args.platforms), args.row_limit)
 
 
+@_command(f"{_CAPTURES} store run-time output")
+def load_lists(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Insert the orders and buyers of a batch of order lists that the store lacks."""
+    return listing.load_lists(_captures(spark, args, schemas.LIST_PAGES), Store(spark, args.store), _run_time(args))
+
+
+@_command(f"{_CAPTURES} store output")
+def collect_redesigned(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Scrape order lists in unknown layouts, with selectors learned from the stored orders."""
+    outlined = outlined_lists(_captures(spark, args, schemas.LIST_PAGES))
+    return listing.collect_redesigned_lists(outlined, Store(spark, args.store))
+
+
 @_command("input store")
 def append_scraped(spark: SparkSession, args: Namespace) -> bool:
     """Insert already scraped rows as they are."""
@@ -159,10 +180,10 @@ def upsert(spark: SparkSession, args: Namespace) -> bool:
     return _edit(partial(editing.apply_upserts, mode=args.mode), spark, args)
 
 
-@_command("table input store run-time")
+@_command("table input store run-time mode")
 def delete(spark: SparkSession, args: Namespace) -> bool:
     """Apply the deletes of a batch of writes, whoever sent them."""
-    return _edit(editing.apply_deletes, spark, args)
+    return _edit(partial(editing.apply_deletes, mode=args.mode), spark, args)
 
 
 @_command("table input store run-time")
@@ -171,6 +192,21 @@ def apply_permitted(spark: SparkSession, args: Namespace) -> bool:
     return _edit(editing.apply_permitted_changes, spark, args)
 
 
+@_command("writes store run-time output")
+def apply_writes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply writes of every kind to all three tables in sequence, as far as the row policies allow."""
+    writes = Dataset(spark, args.writes).writes()
+    return editing.apply_permitted_writes(writes, Store(spark, args.store), _run_time(args))
+
+
+@_command("pages responses lists store output")
+def log_outages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Log how captures went, and list the shops whose collection is down."""
+    feeds = {schemas.DETAIL_PAGES: args.pages, schemas.ORDER_DOCUMENTS: args.responses, schemas.LIST_PAGES: args.lists}
+    captures = (read_table(spark, path, feed) for feed, path in feeds.items())
+    return watching.log_outages(*captures, Store(spark, args.store))
+
+
 @_command("store run-time output")
 def backfill_owners(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give ownerless customers the owner of their orders."""

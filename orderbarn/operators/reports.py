@@ -11,6 +11,8 @@ from orderbarn.operators.frames import aggregate
 from orderbarn.schemas import TOTAL
 from orderbarn.vocabulary import CANCELLED, OPEN_STATUSES, UNPAID
 
+IS_OPEN = f"status IS NULL OR status IN ({literals(OPEN_STATUSES)})"
+
 # 2**14 registers give a standard error of about 0.8%, and exact counts for small groups.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most the group's size divided by this.
@@ -55,7 +57,7 @@ def monthly_sales_rollup(orders: DataFrame) -> DataFrame:
 
 def open_order_backlog(orders: DataFrame, items: DataFrame) -> DataFrame:
     """How much of each product every owner still has to ship, across platforms, with units kept apart."""
-    open_orders = orders.where(f"status IS NULL OR status IN ({literals(OPEN_STATUSES)})")
+    open_orders = orders.where(IS_OPEN)
     return aggregate(
         items.join(open_orders.selectExpr("id AS order_id", "user_id", "status", "order_date"), "order_id"),
         ["user_id", "product_name", "lower(unit) AS unit"],

@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderbarn.operators import audits, reconciliation, requests, visibility
-from orderbarn.plans import dispatching, editing, serving
+from orderbarn.operators import audits, follow_up, lists, reconciliation, requests, visibility
+from orderbarn.operators.frames import spread
+from orderbarn.plans import dispatching, editing, loading, serving, watching
 from orderbarn.queries.dataset import RUN_TIME, VIEWER, Dataset
 from orderbarn.schemas import (
     COLLECT_JOBS,
@@ -101,3 +102,17 @@ def run_requested_jobs(spark: SparkSession, folder: str, run_time: datetime = RU
 def job_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """The stored and scraped orders that each job collected."""
     return requests.lineage(*Dataset(spark, folder).tables(COLLECT_JOBS, ORDERS, SCRAPED_ROWS))
+
+
+def collection_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop's stretches of failed captures. Attempts are logged, and lasting outages listed for notification."""
+    data = Dataset(spark, folder)
+    return watching.log_outages(*data.tables(DETAIL_PAGES, ORDER_DOCUMENTS, LIST_PAGES), data.empty_store())
+
+
+def plan_order_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop's queue of single-order runs once documents are loaded: orders seen only on lists, and open ones."""
+    data = Dataset(spark, folder)
+    store, (pages, responses) = data.store(), data.tables(LIST_PAGES, ORDER_DOCUMENTS)
+    loading.load_orders(responses, store, RUN_TIME)
+    return follow_up.fetch_queue(store.read(ORDERS), lists.found_rows(lists.scrape_pages(spread(pages))), responses)

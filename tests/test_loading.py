@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from orderbarn.operators import dashboard
-from orderbarn.plans import dispatching, listing, loading, serving
+from orderbarn.plans import dispatching, editing, listing, loading, serving, watching
 from orderbarn.queries import documents, documents_sql
 from orderbarn.queries.dataset import RUN_TIME
 from orderbarn.schemas import (
@@ -33,6 +33,7 @@ from tests.support import (
     page,
     rows,
     sql_rows,
+    write,
 )
 
 # Listed in the order of arrival: the newest version of order A comes first, and leaves its owner unsaid.
@@ -137,6 +138,52 @@ def test_stale_lines_come_from_the_store_and_from_earlier_versions(data):
     )
 
 
+@pytest.mark.parametrize("arrival", [(1, 2, 3), (3, 2, 1), (2, 3, 1)])
+def test_load_and_purge_give_the_same_lines_in_any_batch_order(export, store, arrival):
+    line_counts = {1: 4, 2: 1, 3: 3}
+    for number in arrival:
+        version = document(number, body(orders=[{}] * line_counts[number]))
+        batch = export(order_documents=[version]).read(ORDER_DOCUMENTS)
+        loading.load_order_items(batch, store, RUN_TIME)
+        loading.purge_stale_items(batch, store, RUN_TIME)
+    assert sorted(rows(store.read(ORDER_ITEMS), "id")) == [("A-1",), ("A-2",), ("A-3",)]
+
+
+def test_one_document_writes_only_its_own_rows(data):
+    store = data.store()
+    loading.ingest_documents(data.read(ORDER_DOCUMENTS).where("doc_id = 4"), store, RUN_TIME)
+    assert [data.spark.read.parquet(f"{store.root}/{table.name}/*").count() for table in LOADED] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("mode", ["amend", "merge"])
+def test_deleted_rows_stay_deleted_until_a_later_document_sends_them(export, store, mode):
+    def load(*feed: dict) -> list[list[tuple]]:
+        loading.ingest_documents(export(order_documents=list(feed)).read(ORDER_DOCUMENTS), store, RUN_TIME)
+        shown = {CUSTOMERS: ["id"], ORDERS: ["id", "customer_id"], ORDER_ITEMS: ["id"]}
+        return [sorted(rows(store.read(table), *columns)) for table, columns in shown.items()]
+
+    older = [document(number, body(key, buyer={"id": "c"}, orders=[{}, {}])) for number, key in enumerate("AB", 1)]
+    load(*older)
+    deletes = export(customer_writes=[write(5, "delete", "c")], order_writes=[write(0, "delete", "B")]).writes()
+    for table in (CUSTOMERS, ORDERS):
+        editing.apply_deletes(deletes[table], table, store, RUN_TIME, mode)
+    assert load(*older) == [[], [("A", None)], [("A-1",), ("A-2",)]]
+    store.compact(*LOADED)
+    on_disk = [file for file in store.read(CUSTOMERS).inputFiles() if f"/{CUSTOMERS.name}/" in file]
+    assert store.spark.read.parquet(*on_disk).isEmpty()
+    later = document(6, body("B", buyer={"id": "c"}, orders=[{}]))
+    assert load(later, *older) == [[("c",)], [("A", None), ("B", "c")], [("A-1",), ("A-2",), ("B-1",)]]
+
+
+def test_a_late_success_splits_an_outage_and_a_rerun_logs_nothing_twice(export, store):
+    failed = [page(1, None, user_id="u"), page(3, None, user_id="u", url="/login", platform="Shopify")]
+    late = page(2, '<p class="order-row">', user_id="u")
+    for delivery, lasting in ((failed, (1, 2)), ([*failed, late], (3, 1))):
+        watching.log_outages(*export(list_pages=delivery).tables(DETAIL_PAGES, ORDER_DOCUMENTS, LIST_PAGES), store)
+        assert rows(store.read(watching.OPEN_OUTAGES), "first_page_id", "failures") == [lasting]
+    assert keyed(store.read(watching.RUN_LOG), "page_id", "outcome") == {1: "no_rows", 2: "saved", 3: "login_redirect"}
+
+
 def test_a_restarted_stream_with_late_documents_equals_the_batch_load(data, deliver):
     root = data.store().root
     deliver(ORDER_DOCUMENTS, FEED[:3])
@@ -187,17 +234,22 @@ def test_wrapped_orders_and_nested_headers_are_rescued(export, store):
 
     htmls = [carrying(body("regular")), wrapped(body("B")), wrapped(f'{{"order": {body("C")}}}')]
     htmls += [f"<script>boot({body(key, buyer={'id': 'c'})})</script>" for key in ("D", "")] + ["<p>nothing here"]
-    pages, responses = export(
-        detail_pages=[page(*pair) for pair in enumerate(htmls)] * 2
-    ).tables(DETAIL_PAGES, ORDER_DOCUMENTS)
+    htmls += [wrapped('{"order": "desc", ' + body("E")[1:])]
+    htmls += [wrapped('{"order": null}') + f"<script>{body('F')}</script>"]
+    data = export(detail_pages=[page(*pair) for pair in enumerate(htmls)] * 2)
+    pages, responses = data.tables(DETAIL_PAGES, ORDER_DOCUMENTS)
     loading.collect_pages(pages, responses, store, RUN_TIME)
     assert keyed(loading.rescue_pages(pages, store, RUN_TIME)) == {
         1: ("page_props", "B", "accepted"),
         2: ("page_props", "C", "accepted"),
         3: ("recovered_header", "D", "accepted"),
         4: ("recovered_header", "", "no_id"),
+        6: ("page_props", "E", "accepted"),
+        7: ("recovered_header", "F", "accepted"),
     }
-    assert keyed(store.read(ORDERS), "id", "customer_id") == {"regular": None, "B": None, "C": None, "D": "c"}
+    assert keyed(store.read(ORDERS), "id", "customer_id") == {**dict.fromkeys(["regular", *"BCEF"]), "D": "c"}
+    assert store.read(loading.RESCUED_DOCUMENTS.landed).count() == 6
+    assert keyed(store.read(loading.RESCUED_DOCUMENTS.refused), "doc_id", "reason") == {4: "no_id"}
 
 
 def test_a_refused_request_starts_no_run_and_fails_no_other(export, store):
@@ -205,7 +257,7 @@ def test_a_refused_request_starts_no_run_and_fails_no_other(export, store):
         addresses = {"login_url": login_url, "target_url": "/orders"}
         return {"job_id": job_id, "run_kind": run_kind, "platform": platform, "user_id": "u", **addresses}
 
-    listed = '<p class="order-row"><b class="order-id">N1</b>'
+    listed = '<p class="order-row"><b class="order-id">N1</b>' * 12
     data = export(
         collect_jobs=[
             *(request(job_id, "generic", "marche") for job_id in ("single", "fruitless", "waiting")),
@@ -225,13 +277,13 @@ def test_a_refused_request_starts_no_run_and_fails_no_other(export, store):
     )
     assert keyed(answers, "job_id", "status", "pages", "records_saved") == {
         "single": ("success", 1, 2),
-        "simple": ("success", 1, 1),
+        "simple": ("success", 1, 12),
         "fruitless": ("error", 1, 0),
         "waiting": ("started", 0, 0),
         **dict.fromkeys(("no url", "unsupported"), ("refused", 0, 0)),
     }
     assert rows(store.read(ORDERS), "id", "platform", "user_id") == [("A", "marche", "u")]
-    assert rows(store.read(listing.LIST_ORDERS), "page_id", "platform") == [(1, "base")]
+    assert rows(store.read(listing.LIST_ORDERS), "page_id", "platform") == [(1, "base")] * 12
 
 
 def test_a_batch_that_another_job_overtakes_is_planned_again(store, deliver):
@@ -258,9 +310,8 @@ def test_copies_on_both_sides_of_a_restart_count_once(store, deliver):
         monitors.track_login_redirects(pages, store.root).awaitTermination()
     store = Store(store.spark, store.root)
     assert rows(store.read(listing.LIST_ORDERS), "page_id", "order_id") == [(1, "N1")]
-    assert keyed(
-        store.read(monitors.DAILY_REDIRECTS).drop("platform")
-    ) == {at().date(): (3, 2, 1), at(days=-9).date(): (1, 1, 0)}
+    days = keyed(store.read(monitors.DAILY_REDIRECTS), "capture_day", "pages", "redirects", "owners_affected")
+    assert days == {at().date(): (3, 2, 1), at(days=-9).date(): (1, 1, 0)}
 
 
 def test_bodies_are_remembered_across_a_restart(store, deliver):

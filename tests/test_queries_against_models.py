@@ -5,11 +5,11 @@ import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from hashlib import sha256
+from itertools import groupby
 
 import pytest
 
-from orderbarn.operators.second_search import HEADER_PATTERNS
-from orderbarn.queries import analytics, dashboard_sql, documents_sql, lists, pages, store, streams
+from orderbarn.queries import analytics, dashboard_sql, documents_sql, governance, lists, pages, store, streams
 from orderbarn.vocabulary import PLATFORMS
 from tests import models
 from tests.support import assert_same_rows, duck, keyed, records, rows, sql_rows, table_rows, write_tables
@@ -106,7 +106,7 @@ def test_unwrap_page_props(spark, folder, detail_pages):
 def test_extract_order_header(spark, folder, script_rows):
     expected = {}
     for page_id, script_no, *_, text in script_rows:
-        for pattern_no, pattern in enumerate(HEADER_PATTERNS, start=1):
+        for pattern_no, pattern in enumerate(models.HEADER_PATTERNS, start=1):
             if "order_header" in text and models.read_json(hit := models.group(pattern, text)) is not models.INVALID:
                 expected.setdefault(page_id, (script_no, pattern_no, hit))
     assert keyed(pages.extract_order_header(spark, folder)) == expected
@@ -219,6 +219,78 @@ def test_backfill_order_lists(spark, folder):
     assert_same_rows(lists.backfill_order_lists(spark, folder), expected)
 
 
+def test_collection_outages(spark, folder, detail_pages, found, saved_counts):
+    def outcome_of(page: dict) -> str:
+        if not page["target_url"] or found[page["page_id"]][0] == "none":
+            return "no_json" if page["target_url"] else "bad_request"
+        return "saved" if sum(saved_counts[page["page_id"]]) else "nothing_saved"
+
+    attempts = [("detail_pages", page, outcome_of(page)) for page in by_time(detail_pages)]
+    attempts += [("list_pages", page, models.list_rows(page)[0]) for page in by_time(table_rows(folder, "list_pages"))]
+    lasting, expected = defaultdict(list), []
+
+    def end(series: tuple, recovered_at) -> None:
+        if failed := lasting.pop(series, None):
+            (first, _), (last, outcome) = failed[0], failed[-1]
+            times = first["captured_at"], last["captured_at"]
+            expected.append((series[0], first["page_id"], *series[1:], *times, outcome, len(failed), recovered_at))
+
+    for source, page, outcome in attempts:
+        series = (source, page["user_id"] or None, (page["platform"] or "").lower() or None)
+        if outcome == "saved":
+            end(series, page["captured_at"])
+        elif outcome not in ("bad_request", "unsupported_platform"):
+            lasting[series].append((page, outcome))
+    for series in list(lasting):
+        end(series, None)
+    assert_same_rows(governance.collection_outages(spark, folder), expected)
+
+
+def test_plan_order_fetches(spark, folder):
+    def shop(user_id: str | None, platform: str) -> tuple:
+        return user_id or "", platform.lower()
+
+    due = {
+        order_id: (shop(page["user_id"], page["platform"]), "not_stored")
+        for page in by_time(table_rows(folder, "list_pages"))
+        for order_id, _, _ in models.list_rows(page)[2]
+        if order_id
+    }
+    loaded = sql_rows(folder, f"SELECT id, status, user_id, platform FROM ({documents_sql.LOAD_ORDERS})")
+    for key, status, *owner in loaded:
+        due.pop(key, None)
+        if status in (None, "入金待ち", "未対応", "対応中", "未処理", "処理中"):
+            due[key] = (shop(*owner), "open")
+    fetches = defaultdict(list)
+    for row in by_time(table_rows(folder, "order_documents")):
+        fetches[row["order_key"]].append(row["captured_at"])
+    in_order = sorted(due, key=lambda key: (due[key], fetches[key][-1:], key))
+    expected = [
+        (key, owner or None, platform, due[key][1], len(fetches[key]), max(fetches[key], default=None), number)
+        for (owner, platform), keys in groupby(in_order, lambda key: due[key][0])
+        for number, key in enumerate(keys, start=1)
+    ]
+    assert_same_rows(governance.plan_order_fetches(spark, folder), expected)
+
+
+def test_lists_to_dashboard(spark, folder):
+    new = {}
+    for page in by_time(table_rows(folder, "list_pages")):
+        for shown in models.list_rows(page)[2]:
+            fields = dict(zip(("order_id", "customer", "total"), shown), row_id=0, order_date=None, status=None)
+            row = models.normalised(page | fields)
+            new[row["order_id"]] = row
+    connection, added = duck(folder), defaultdict(list)
+    for key in new.keys() - {None, *(row["id"] for row in table_rows(folder, "shop_orders"))}:
+        owner, platform, name, total = map(new[key].get, ("user_id", "platform", "customer_name", "total_amount"))
+        insert = "INSERT INTO shop_orders (id, user_id, platform, customer_id, total_amount) VALUES (?, ?, ?, ?, ?)"
+        connection.execute(insert, [key, owner, platform, name, total or 0])
+        added[owner, platform].append(total or 0)
+    summary = connection.sql(dashboard_sql.ORDER_SUMMARY).fetchall()
+    expected = [(*row, len(added[row[:2]]), sum(added[row[:2]])) for row in summary]
+    assert_same_rows(lists.lists_to_dashboard(spark, folder), expected)
+
+
 @pytest.fixture(scope="module")
 def scraped(folder):
     return [(models.normalised(row), row["job_id"]) for row in by_time(table_rows(folder, "scraped_rows"))]
