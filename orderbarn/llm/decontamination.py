@@ -29,12 +29,12 @@ class Rule:
     """A window is ``window_words`` consecutive words of an item, or all words of a shorter one.
 
     A document is contaminated if at least one word in ``one_word_in`` lies inside an occurrence of a window.
-    ``broadcast_windows`` bounds how many windows are broadcast at a time; it does not change the result.
+    ``broadcast_bytes`` is about how much of the windows is broadcast at a time; it does not change the result.
     """
 
     window_words: int = 13
     one_word_in: int = 20
-    broadcast_windows: int = 500_000
+    broadcast_bytes: int = 128 << 20
 
 
 def measure_contamination(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -65,8 +65,9 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule())
 
 def _measure(docs: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
     windows = stage(_windows(benchmark, rule.window_words))
-    by_length = dict(windows.groupBy(F.size("phrase")).count().collect())
-    lengths, parts = sorted(by_length) or [rule.window_words], ceil(sum(by_length.values()) / rule.broadcast_windows)
+    strings = "aggregate(phrase || items, 64, (bytes, part) -> bytes + 16 + octet_length(part))"
+    by_length = dict(aggregate(windows, ["size(phrase)"], f"sum({strings})").collect())
+    lengths, parts = sorted(by_length) or [rule.window_words], ceil(sum(by_length.values()) / rule.broadcast_bytes)
     if parts <= 1:
         hits = _scan(docs, windows, lengths)
     else:

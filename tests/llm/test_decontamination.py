@@ -32,12 +32,12 @@ def plain_measure(texts: dict, items: list[tuple], length: int) -> dict:
     return measured
 
 
-@pytest.mark.parametrize("broadcast_windows", [1000, 12], ids=["one scan", "several scans"])
-def test_hits_are_those_of_a_plain_search(spark, broadcast_windows):
+@pytest.mark.parametrize("broadcast_bytes", [100_000, 1500], ids=["one scan", "several scans"])
+def test_hits_are_those_of_a_plain_search(spark, broadcast_bytes):
     chance, parts = random.Random(3), ["a ", "A_", "b.", "c\n", "É ", "é-", "7 ", "🍅"]
     texts = [*jumble(chance, parts, 300, 60), *ODD_TEXTS]
     items = [*enumerate(jumble(chance, parts, 14, 9)), (None, "c c"), (3, "b b b"), (20, None), (21, "?!"), (22, "x")]
-    rule = Rule(window_words=4, broadcast_windows=broadcast_windows)
+    rule = Rule(window_words=4, broadcast_bytes=broadcast_bytes)
     found = measure_contamination(documents(spark, texts), benchmark(spark, items), rule)
     assert keyed(found.drop("hits")) == plain_measure(dict(enumerate(texts)), items, 4)
 
