@@ -18,11 +18,15 @@ _BYTES_PER_CORE = 8 << 20
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``. A table too small to give each core a split is dealt out to the cores."""
-    path, cores = f"{folder}/{name}.parquet", spark.sparkContext.defaultParallelism
-    rows = tune(spark).read.parquet(path)
-    is_small = len(rows.inputFiles()) < cores and Folder(spark, path).size() < cores * _BYTES_PER_CORE
-    return rows.repartition(cores) if is_small and name == "documents" else rows
+    return tune(spark).read.parquet(f"{folder}/{name}.parquet")
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's ``documents``. If they are too few to give each core a split, they are dealt out to the cores."""
+    docs, cores = read_corpus_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    files = Folder(spark, f"{folder}/documents.parquet")
+    is_small = len(docs.inputFiles()) < cores and files.size() < cores * _BYTES_PER_CORE
+    return docs.repartition(cores) if is_small else docs
 
 
 def ascii_lower(text: str) -> str:

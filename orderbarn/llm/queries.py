@@ -18,7 +18,7 @@ from orderbarn.llm import (
     toxicity,
     url_filter,
 )
-from orderbarn.llm.corpus import read_corpus_table
+from orderbarn.llm.corpus import read_corpus_table, read_documents
 from orderbarn.llm.spans import describe_spans
 
 URL_RULES = (
@@ -47,7 +47,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, learned from those that are not ``held_out``."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     model = languages.learn_languages(docs.where(f"NOT {_FIFTH_HELD_OUT}"))
     predicted = languages.identify_languages(docs, model)
     return predicted.selectExpr("doc_id", f"{_FIFTH_HELD_OUT} AS held_out", "lang_pred", "score")
@@ -105,7 +105,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return read_documents(spark, folder).select("doc_id", "text")
 
 
 def _training_labels(spark: SparkSession, folder: str, column: str, held_out: str) -> DataFrame:

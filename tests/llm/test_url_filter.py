@@ -1,12 +1,14 @@
 import random
 import re
 
+import duckdb
 import pyarrow as pa
 
-from orderbarn.llm import queries
+from orderbarn.llm.__main__ import main
+from orderbarn.llm.queries_sql import URL_VERDICTS
 from orderbarn.llm.url_filter import judge_urls
 from tests.llm.support import frame, jumble
-from tests.support import keyed, rows, table_rows
+from tests.support import assert_same_rows, keyed, rows
 
 RULES = dict.fromkeys(("verdict", "host", "path"), pa.string())
 PAGES = {"page_id": pa.int64(), "url": pa.string()}
@@ -47,8 +49,8 @@ def test_without_rules_the_default_holds(spark):
     assert rows(judged, "rule", "verdict") == [(None, "allow")]
 
 
-def test_the_report_over_a_whole_table(spark, folder):
-    rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1")]
-    rules += [("allow", "com", "/fr/"), ("block", "com", "/de/")]
-    expected = {row["page_id"]: plain_verdict(row["url"], rules) for row in table_rows(folder, "pages")}
-    assert keyed(queries.url_verdicts(spark, folder)) == expected
+def test_the_command_over_a_whole_table_equals_its_sql(spark, folder, tmp_path):
+    main(["urls", "--tables", folder, "--output", f"{tmp_path}/verdicts"], spark)
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW pages AS FROM '{folder}/pages.parquet'")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/verdicts"), connection.sql(URL_VERDICTS).fetchall())
