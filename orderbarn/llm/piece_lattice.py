@@ -7,7 +7,7 @@ state at its start to each state at its end, as ``matrix[entry][exit]``; impossi
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched, count
+from itertools import batched, count, pairwise
 from math import inf
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from orderbarn.llm.batches import Characters, offsets_of, slices_of
-from orderbarn.llm.piece_vocabulary import Vocabulary
+from orderbarn.llm.piece_vocabulary import Edges, Vocabulary
 
 Matrix = dict[int, dict[int, float]]
 
@@ -50,8 +50,10 @@ def transfer_matrices(vocabulary: Vocabulary, chunks: list[tuple[str, str, str]]
     for part in slices_of(steps + vocabulary.longest, _LATTICE_CHARACTERS):
         texts = Characters(pa.array([(body + after)[overhang:] for (_, body, after), _, overhang in walks[part]]))
         entries = np.array([piece for _, piece, _ in walks[part]], np.int32)
-        starts = texts.offsets[:-1]
-        best, last = _forward(vocabulary, vocabulary.matches(texts), starts, steps[part], entries)
+        starts, edges = texts.offsets[:-1], vocabulary.edges(texts)
+        taken = np.arange(len(texts.points)) - starts[texts.owners]
+        is_in_body = taken < steps[part][texts.owners]
+        best, last = _forward(vocabulary, edges.take(is_in_body[edges.firsts]), taken, entries[texts.owners])
         for (chunk, piece, overhang), start, length, end in zip(walks[part], starts, steps[part], texts.offsets[1:]):
             # An entry piece that ends the text leaves no step to take, and is itself the exit.
             exits = zip(last[start + length - 1 : end], best[start + length - 1 : end]) if length else [(piece, 0)]
@@ -113,35 +115,33 @@ def _without_middle(vocabulary: Vocabulary, body: str) -> str:
 
 
 def _forward(
-    vocabulary: Vocabulary, matches: np.ndarray, starts: np.ndarray, steps: np.ndarray, entries: np.ndarray
+    vocabulary: Vocabulary, edges: Edges, steps: np.ndarray, entries: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each character, the score and the last piece of the best path that ends with it.
 
-    Each walk begins at its start, after its entry piece, and takes its number of steps; all walks step together.
+    All walks advance together. Each character has its ``steps`` from its walk's start, and that walk's entry piece.
     """
-    best, last = np.full(len(matches), -inf), np.full(len(matches), vocabulary.fallback, np.int32)
-    order = np.argsort(-steps)
-    starts, previous, scores = starts[order], entries[order], np.zeros(len(order))
-    for step, walking in enumerate(np.searchsorted(-steps[order], -np.arange(steps.max(initial=0)))):
-        places = starts[:walking] + step
-        options = matches[places]
-        walks, extents = np.nonzero(options >= 0)
-        pieces, ends = options[walks, extents], places[walks] + extents
-        offered = scores[walks] + vocabulary.weights(previous[walks], pieces)
-        better = np.flatnonzero(offered > best[ends])
-        best[ends[better]], last[ends[better]] = offered[better], pieces[better]
-        previous, scores = last[places], best[places]
+    best, last = np.full(len(steps), -inf), np.full(len(steps), vocabulary.fallback, np.int32)
+    turns = steps.astype(np.min_scalar_type(steps.max(initial=0)))[edges.firsts]
+    edges = edges.take(np.argsort(turns, kind="stable"))
+    for start, end in pairwise(offsets_of(np.bincount(turns))):
+        firsts, lasts, pieces = edges.take(slice(start, end))
+        scores, previous = (best[firsts - 1], last[firsts - 1]) if start else (0, entries[firsts])
+        offered = scores + vocabulary.weights(previous, pieces)
+        better = np.flatnonzero(offered > best[lasts])
+        best[lasts[better]], last[lasts[better]] = offered[better], pieces[better]
     return best, last
 
 
 def _solve(vocabulary: Vocabulary, words: pa.StringArray) -> pa.ListArray:
     """Walk forward and trace back, separately between the places that no piece spans."""
     texts = Characters(words)
-    matches, places = vocabulary.matches(texts), np.arange(len(texts.points))
-    reach = places + vocabulary.longest - 1 - (matches[:, ::-1] >= 0).argmax(axis=1)
+    edges, places = vocabulary.edges(texts), np.arange(len(texts.points))
+    np.maximum.at(reach := places.copy(), edges.firsts, edges.lasts)
     ends = np.flatnonzero(np.maximum.accumulate(reach) == places)
     starts = np.concatenate([[0], ends[:-1] + 1])
-    _, last = _forward(vocabulary, matches, starts, ends + 1 - starts, np.full(len(starts), vocabulary.fallback))
+    steps = places - np.repeat(starts, ends + 1 - starts)
+    _, last = _forward(vocabulary, edges, steps, np.broadcast_to(vocabulary.fallback, len(places)))
 
     widths = np.zeros(len(places), np.int64)
     while len(ends):

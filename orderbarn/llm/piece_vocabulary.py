@@ -2,12 +2,13 @@
 
 In a unigram model a piece weighs its score. A BPE model has no such scores, but its encoding is the only spelling in
 which every two adjacent pieces, encoded by themselves, stay those two pieces (Berglund and van der Merwe, "Formalizing
-BPE Tokenization", 2023). So there a piece weighs 0 after a piece that it may follow, and minus infinity after any other.
+BPE Tokenization", 2023). So there a piece weighs 0 after one that it may follow, and minus infinity after any other.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,17 @@ _CODE_POINTS = 0x110000
 _MEMO_BITS = 21
 
 
+class Edges(NamedTuple):
+    """Occurrences of ``pieces`` in a batch of texts, by the positions of their first and last characters."""
+
+    firsts: np.ndarray
+    lasts: np.ndarray
+    pieces: np.ndarray
+
+    def take(self, rows: np.ndarray | slice) -> "Edges":
+        return Edges(*(column[rows] for column in self))
+
+
 class Vocabulary:
     """``pieces`` maps each text to its id and score, and ``byte_ids`` are the ids of the 256 bytes.
 
@@ -57,21 +69,22 @@ class Vocabulary:
         prefixes = sorted({text[:end] for text in self.ids for end in range(1, len(text) + 1)})
         nodes = {"": -1} | {prefix: node for node, prefix in enumerate(prefixes)}
         self._trie = pd.Index([nodes[prefix[:-1]] * _CODE_POINTS + ord(prefix[-1]) for prefix in prefixes])
-        self._trie_pieces = np.array([self.ids.get(prefix, -1) for prefix in prefixes], np.int32)
-
-    def matches(self, texts: Characters) -> np.ndarray:
-        """For each position and each length from 1, the piece that starts there, or -1."""
-        found = np.full((len(texts.points), self.longest), -1, np.int32)
-        starts, nodes = np.arange(len(texts.points)), np.full(len(texts.points), -1)
-        room = texts.offsets[1:][texts.owners] - starts
-        for shift in range(self.longest):
-            nodes = self._trie.get_indexer(nodes * _CODE_POINTS + texts.points[starts + shift])
-            starts, nodes = starts[nodes >= 0], nodes[nodes >= 0]
-            found[starts, shift] = self._trie_pieces[nodes]
-            goes_on = room[starts] > shift + 1
-            starts, nodes = starts[goes_on], nodes[goes_on]
-        found[found[:, 0] < 0, 0] = self.fallback
-        return found
+        self._trie_pieces = np.array([*(self.ids.get(prefix, -1) for prefix in prefixes), -1], np.int32)
+        self._trie_roots = np.array([nodes.get(chr(point), -1) for point in range(ord(prefixes[-1][0]) + 1)] + [-1])
+
+    def edges(self, texts: Characters) -> Edges:
+        """Every occurrence of a piece. All positions walk down the trie together, until they fall off it."""
+        starts = np.arange(len(texts.points))
+        nodes = self._trie_roots[np.minimum(texts.points, len(self._trie_roots) - 1)]
+        found = [(starts, starts, np.where(nodes < 0, self.fallback, self._trie_pieces[nodes]))]
+        is_last = np.diff(texts.owners, append=-1) != 0
+        for shift in range(1, self.longest):
+            walking = np.flatnonzero((nodes >= 0) & ~is_last[starts + shift - 1])
+            starts = starts[walking]
+            nodes = self._trie.get_indexer(nodes[walking] * _CODE_POINTS + texts.points[starts + shift])
+            ending = np.flatnonzero((pieces := self._trie_pieces[nodes]) >= 0)
+            found.append((starts[ending], starts[ending] + shift, pieces[ending]))
+        return Edges(*map(np.concatenate, zip(*found)))
 
     def weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """What each piece adds to a path that ends in ``previous``."""
@@ -85,7 +98,7 @@ class _Merges:
         self.size, self.reachable = size, []
         self.priorities = np.full((size, longest), -np.inf, np.float32)
         self.leftmost, self.rightmost = np.full((2, size, longest), size - 1, np.int32)
-        pairs = {}
+        pairs = {size * size: -np.inf}
         for text, (number, score) in pieces.items():
             for cut in range(1, len(text)):
                 if text[:cut] in pieces and text[cut:] in pieces:
@@ -100,8 +113,8 @@ class _Merges:
                 parts[-at : 2 - at] = ["".join(parts[-at : 2 - at])]
             if len(parts) == 1:
                 self.reachable.append(text)
-        self.pairs = pd.Index(list(pairs), dtype=np.int64)
-        self.pair_priorities = np.array([*pairs.values(), -np.inf], np.float32)
+        self.pairs = np.array(sorted(pairs))
+        self.pair_priorities = np.array([pairs[pair] for pair in sorted(pairs)], np.float32)
 
     @cached_property
     def _memo(self) -> np.ndarray:
@@ -120,13 +133,14 @@ class _Merges:
     def _stay_apart(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Replay the merges of both pieces, best and then leftmost first, and see whether one across them comes up."""
         apart, pending = np.ones(len(first), bool), np.arange(len(first))
-        steps = np.zeros((2, len(first)), np.int64)
+        left, right = (pieces * self.priorities.shape[1] for pieces in (first, second))
         while len(pending):
-            left, right = (first[pending], steps[0]), (second[pending], steps[1])
-            mine, theirs = self.priorities[left], self.priorities[right]
-            meeting = self.rightmost[left].astype(np.int64) * self.size + self.leftmost[right]
-            across = self.pair_priorities[self.pairs.get_indexer(meeting)]
-            apart[pending] = (across <= mine) | (across < theirs)
-            goes_on = apart[pending] & (np.maximum(mine, theirs) > -np.inf)
-            pending, steps = pending[goes_on], (steps + [mine >= theirs, mine < theirs])[:, goes_on]
+            mine, theirs = self.priorities.take(left), self.priorities.take(right)
+            meeting = self.rightmost.take(left).astype(np.int64) * self.size + self.leftmost.take(right)
+            places = np.searchsorted(self.pairs, meeting)
+            across = self.pair_priorities[places]
+            apart[pending] = stays = (self.pairs[places] != meeting) | (across <= mine) | (across < theirs)
+            goes_on = np.flatnonzero(stays & (np.maximum(mine, theirs) > -np.inf))
+            left, right = left + (mine >= theirs), right + (mine < theirs)
+            pending, left, right = pending[goes_on], left[goes_on], right[goes_on]
         return apart

@@ -50,8 +50,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_characters: int = CHUNK_CHARACTERS) -> DataFrame:
     """Add ``ids``, the encoding of the whole ``text``. For a BPE model they equal SentencePiece's at any chunk length.
 
-    A null or empty text has no ids. As in SentencePiece, ``▁`` in a text is a space, and ``<s>`` is ordinary text. Every
-    input row gives one output row, and an empty table gives an empty one. Copies of a giant text are encoded once.
+    A null or empty text has no ids. As in SentencePiece, ``▁`` in a text is a space, and ``<s>`` is ordinary text.
+    Every input row gives one output row, and an empty table an empty one. Copies of a giant text are encoded once.
     """
     if chunk_characters < vocabulary.longest:
         raise ValueError(f"A chunk must hold the longest piece, of {vocabulary.longest} characters.")
@@ -59,7 +59,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_characters: int = CHUN
     rows, is_giant = pack(docs), F.expr(f"nvl(length(doc.text), 0) >= {chunk_characters}")
     single = rows.where(~is_giant).select("doc", trace(F.expr(_NORMALISED)).alias("ids"))
 
-    giants = rows.where(is_giant).selectExpr("doc", "unhex(sha2(doc.text, 256)) AS digest")
+    giants = stage(rows.where(is_giant).selectExpr("doc", "unhex(sha2(doc.text, 256)) AS digest"))
     chunks = stage(_cut(giants, chunk_characters, vocabulary.longest))
     settled = chunks.join(_settle_cuts(chunks, vocabulary), ["digest", "number"])
     own_text = F.expr("substring(body || after, entry + 1, length(body) + exit - entry)")
