@@ -72,7 +72,7 @@ def scrape_with_learned(outlined: DataFrame, learned: DataFrame) -> DataFrame:
     on_page = "explode(array_distinct(flatten(elements.selectors))) AS selector"
     present = outlined.selectExpr("page_id", "platform", on_page)
     fitting = join_summary(present, stage(learned), ["platform", "selector"], "inner")
-    best = "array_compact(array(min_by(selector, IF(field = '{0}', rank, NULL)))) AS {0}"
+    best = "sort_array(collect_list(IF(field = '{0}', struct(rank, selector), NULL))).selector AS {0}"
     layouts = aggregate(fitting, ["page_id", "layout"], *map(best.format, SELECTOR_FIELDS), "max(matches) AS matches")
     fit = "struct(size(customer) + size(total), left(layout, 1) IN ('.', '['), matches, layout)"
     profile = f"max_by(struct({', '.join(SELECTOR_FIELDS)}, true AS id_from_attribute), {fit}) AS profile"

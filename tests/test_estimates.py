@@ -12,9 +12,14 @@ import pytest
 from orderbarn.analytics.cancellations import predict_cancellations
 from orderbarn.analytics.forecast import forecast_daily_orders
 from orderbarn.analytics.segments import segment_customers
+from orderbarn.analytics.selectors import learn_selectors, outlined_lists, scrape_with_learned, unreadable_pages
+from orderbarn.operators.dashboard import with_customer_name
+from orderbarn.operators.lists import found_rows
 from orderbarn.queries import analytics, dashboard
 from orderbarn.queries.dataset import Dataset
-from orderbarn.schemas import ORDERS
+from orderbarn.schemas import CUSTOMERS, LIST_PAGES, ORDERS, REDESIGNED_PAGES
+from orderbarn.sources.files import stage
+from tests import models
 from tests.support import assert_same_rows, at, keyed, order, records, rows, table_rows
 
 FIRST_DAY, LAST_DAY, CUT_OFF = date(2024, 1, 1), date(2025, 6, 16), date(2025, 4, 1)
@@ -152,3 +157,24 @@ def test_few_buyers_get_as_many_segments_as_they_have_distinct_points(export, sp
     ]
     result = segment_customers(export(shop_orders=orders).read(ORDERS), at().date())
     assert [segment for _, segment in sorted(rows(result, "customer_id", "segment"))] == expected
+
+
+@pytest.mark.parametrize(
+    ("feed", "choose"), [(LIST_PAGES, unreadable_pages), (REDESIGNED_PAGES, outlined_lists)], ids=["one layout", "many"]
+)
+def test_learned_selectors_read_the_orders_that_were_held_out(spark, folder, feed, choose):
+    pages, customers, orders = Dataset(spark, folder).tables(feed, CUSTOMERS, ORDERS)
+    outlined, is_held_out = stage(choose(pages)), "crc32(id) % 3 = 0"
+    scraped = scrape_with_learned(outlined, learn_selectors(outlined, customers, orders.where(f"NOT {is_held_out}")))
+    held_out = keyed(with_customer_name(orders.where(is_held_out), customers), "id", "customer_name", "total_amount")
+    shown = {pair for pair in rows(outlined, "page_id", "explode(elements.text)") if pair[1] in held_out}
+    read = [row for row in records(found_rows(scraped)) if row["order_id"] in held_out]
+    assert len({(row["page_id"], row["order_id"]) for row in read}) >= 0.95 * len(shown) > 0
+
+    names, totals = [], []
+    for row in read:
+        name, total = held_out[row["order_id"]]
+        fields = models.normalised(dict(row, customer=row["customer_name"], row_id=0, order_date=None, status=None))
+        names += [fields["customer_name"].split() == name.split()] if name and fields["customer_name"] else []
+        totals += [fields["total_amount"] == total] if fields["total_amount"] is not None else []
+    assert min(len(names), len(totals)) > 0.8 * len(read) and min(np.mean(names), np.mean(totals)) > 0.95
