@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderbarn.operators.frames import aggregate, join_summary
-from orderbarn.sources.files import stage
+from orderbarn.sources.files import Relay
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``id`` and ``parent``, both strings or both 64-bit integers.
     """
+    relay = Relay()
     while True:
         # Rebalancing keeps a partition at the advisory size even if one id has a large share of the links.
-        links = stage(links.hint("rebalance", "id").mapInArrow(link_to_local_roots, links.schema.toNullable()))
+        links = relay.stage(links.hint("rebalance", "id").mapInArrow(link_to_local_roots, links.schema.toNullable()))
         roles = links.selectExpr("stack(2, id, 1, parent, 0) AS (node, is_child)")
         nodes = aggregate(roles, ["node"], "sum(is_child) > 0 AND count(*) > 1 AS is_unsettled")
         if nodes.where("is_unsettled").isEmpty():

@@ -2,7 +2,7 @@
 
 import os
 import tempfile
-from contextlib import closing
+from contextlib import ExitStack, closing
 from typing import Self
 from uuid import uuid4
 
@@ -102,3 +102,17 @@ class Scratch(Folder):
 def stage(rows: DataFrame) -> DataFrame:
     """``Scratch.stage`` for a table that a lazily returned result depends on."""
     return Scratch(rows.sparkSession).stage(rows)
+
+
+class Relay:
+    """Stages the successive versions of a table. Each is removed as soon as the next is written."""
+
+    def __init__(self) -> None:
+        self._previous = ExitStack()
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        scratch = Scratch(rows.sparkSession)
+        staged = scratch.stage(rows)
+        self._previous.close()
+        self._previous.enter_context(scratch)
+        return staged

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from orderbarn.operators.merge import as_changes
 from orderbarn.schemas import CUSTOMER_WRITES, CUSTOMERS, ORDERS
-from orderbarn.sources.files import Scratch, shared_folder
+from orderbarn.sources.files import Relay, Scratch, shared_folder
 from orderbarn.sources.store import ConcurrentCommit, Store, Write
 from tests.support import at, customer, files_under, keyed, order, rows, write
 
@@ -111,6 +111,14 @@ def test_scratch_space_lies_in_the_shared_folder_and_goes_with_its_block(spark):
     assert not files_under(scratch.path)
 
 
+def test_a_relay_keeps_only_its_latest_table(spark):
+    relay = Relay()
+    first = relay.stage(spark.range(1))
+    second = relay.stage(first.selectExpr("id + 1"))
+    assert rows(second) == [(1,)]
+    assert not any(Path(file.removeprefix("file:")).exists() for file in first.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
