@@ -11,6 +11,7 @@ from orderbarn.sources.files import Folder, stage
 
 # A null text is empty, and bytes that are not UTF-8 are read as U+FFFD.
 TEXT = "make_valid_utf8(coalesce(text, ''))"
+PACKED_TEXT = "make_valid_utf8(coalesce(doc.text, ''))"
 # Joins results back to their documents. Unlike the id alone, it works where ids are null or used for several texts.
 DOCUMENT_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderbarn.functions.arrays import bind
 from orderbarn.functions.text import literal
-from orderbarn.llm.corpus import DOCUMENT_KEY, TEXT, ascii_lower, pack, unpack
+from orderbarn.llm.corpus import DOCUMENT_KEY, PACKED_TEXT, TEXT, ascii_lower, pack, unpack
 from orderbarn.llm.spans import find_spans, replace_spans
 from orderbarn.operators.frames import aggregate, broadcast_if_small, compute_once, join_summary
 from orderbarn.sources.files import stage
@@ -60,7 +60,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule())
     passage = "named_struct('start', words[hit.start].start, 'end', words[hit.end - 1].end)"
     passages = bind("words", find_spans("body", _WORD, "word"), f"transform(hits, hit -> {passage})")
     remainder = bind("passages", passages, replace_spans("body", "passages", "''"))
-    return unpack(rows, text=f"IF(hits IS NULL, doc.text, {bind('body', 'make_valid_utf8(doc.text)', remainder)})")
+    return unpack(rows, text=f"IF(hits IS NULL, doc.text, {bind('body', PACKED_TEXT, remainder)})")
 
 
 def _measure(docs: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:

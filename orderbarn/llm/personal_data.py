@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderbarn.functions.arrays import bind
 from orderbarn.functions.text import literal, literals
-from orderbarn.llm.corpus import DOCUMENT_KEY, TEXT, pack, unpack
+from orderbarn.llm.corpus import DOCUMENT_KEY, PACKED_TEXT, TEXT, pack, unpack
 from orderbarn.llm.spans import cut, find_spans, fixed_width, replace_spans
 from orderbarn.operators.frames import aggregate, broadcast_if_small, compute_once, join_summary
 from orderbarn.sources.files import stage
@@ -76,12 +76,14 @@ class Policy:
     ``reach``: how many characters before and after an entity count as near it.
     ``protected``: words or phrases, in any case, that are entities of the kind ``protected`` beside the four patterns.
     ``concepts``: the taxonomy for generalising, in the form of ``CONCEPTS``.
+    ``everywhere``: also mask disclosing terms in documents without any entity, at the price of shuffling all texts.
     """
 
     alpha: float = 1.25
     reach: int = 200
     protected: Sequence[str] = ()
     concepts: Mapping[str, Sequence[str]] = field(default_factory=CONCEPTS.copy)
+    everywhere: bool = False
 
     @property
     def ancestors(self) -> dict[str, list[str]]:
@@ -114,12 +116,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _marked(docs: DataFrame, policy: Policy) -> DataFrame:
     """Only the documents that hold an entity are staged and joined; the others are never shuffled."""
     searched = compute_once(pack(docs, f"{DOCUMENT_KEY} AS key", f"{TEXT} AS body"), entities=_entities(policy))
-    holders = stage(searched.where("size(entities) > 0").drop("body"))
-    holders = holders.withColumn("body", F.make_valid_utf8("doc.text"))
+    is_holder = F.lit(policy.everywhere) | (F.size("entities") > 0)
+    holders = stage(searched.where(is_holder).drop("body")).selectExpr("*", f"{PACKED_TEXT} AS body")
     disclosing = stage(_disclosing_terms(docs, holders, policy))
     terms = _term_spans(holders, disclosing, policy)
     marked = holders.join(terms, "key", "left").selectExpr("doc", "body", "entities || nvl(terms, array()) AS spans")
-    return marked.union(searched.where("size(entities) = 0").select("doc", "body", "entities"))
+    return marked.union(searched.where(~is_holder).select("doc", "body", "entities"))
 
 
 def _entities(policy: Policy) -> str:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from orderbarn.functions.text import literal
-from orderbarn.llm.corpus import DOCUMENT_KEY, pack, unpack
+from orderbarn.llm.corpus import DOCUMENT_KEY, PACKED_TEXT, pack, unpack
 from orderbarn.llm.spans import find_spans, replace_spans
 from orderbarn.llm.trigrams import ANY_TEXT, build_index, derive_query, find_candidates
 from orderbarn.operators.frames import broadcast_if_small, compute_once
@@ -80,5 +80,5 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> Da
         return f"IF({is_candidate}, {rule.spans('body')}, array())"
 
     numbered = f"transform({' || '.join(map(verified, rules))}, (span, number) -> struct(span.start, number, span))"
-    texts = rows.selectExpr("*", "make_valid_utf8(coalesce(doc.text, '')) AS body")
+    texts = rows.selectExpr("*", f"{PACKED_TEXT} AS body")
     return compute_once(texts, spans=f"sort_array({numbered}).span")

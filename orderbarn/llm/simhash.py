@@ -8,7 +8,6 @@ all shards are joined into components. The sample decides only how even the shar
 from collections.abc import Iterator
 from functools import partial
 from itertools import repeat
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +70,7 @@ def link_fingerprints(points: DataFrame, max_distance: int, shard_points: int |
     """
     total, partitions = points.count(), int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard_points = shard_points or min(max(total // partitions, _MIN_SHARD_POINTS), _MAX_SHARD_POINTS)
-    size = min(ceil(total / shard_points) * _SAMPLE_POINTS_PER_SHARD, _MAX_SAMPLE_POINTS)
+    size = min(total * _SAMPLE_POINTS_PER_SHARD // shard_points, _MAX_SAMPLE_POINTS)
     sample = bounded_sample(points, "fingerprint", size).toArrow()["fingerprint"].to_numpy()
     tree = fit_shards(sample, _SAMPLE_POINTS_PER_SHARD, max_distance)
     shards = points.mapInArrow(partial(_deal, tree, max_distance), "shard bigint, fingerprint bigint")

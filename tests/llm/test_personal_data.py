@@ -85,6 +85,12 @@ def test_alpha_sets_the_threshold_and_words_can_be_protected(spark):
     assert (first(1.09), first(1.10)) == ("[PROTECTED] needs blorpazine", "[PROTECTED] needs [REMOVED]")
 
 
+def test_terms_can_be_masked_in_documents_without_an_entity(spark):
+    texts = ["Quibble q@farm.example", "q@farm.example Quibble", "Quibble alone", None, *FILLER]
+    cleaned = keyed(sanitise(documents(spark, texts), Policy(everywhere=True)), "doc_id", "text")
+    assert [cleaned[key] for key in range(2, len(texts))] == ["[REMOVED] alone", None, *FILLER]
+
+
 def test_overlapping_entities_are_masked_as_one(spark):
     cleaned = sanitise(documents(spark, ["\ufeffat me@10.0.0.1\ufeff or +1 10.20.30.40 5."]))
     assert keyed(cleaned, "doc_id", "text") == {0: "\ufeffat [EMAIL]\ufeff or [PHONE]."}
