@@ -20,12 +20,14 @@ _EMPTY_BODY = r'\A\s*+(?:null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|""|\[\s*\]|\{\
 _NUMERIC_TEXT = r"\A *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 # ``from_json`` gives the same text for "0" as for 0. Strings that could pass for another type, even when spelled with
 # escapes, therefore carry a mark of two Unicode noncharacters while they are read.
-_BEFORE_LOOKALIKE = (
-    r'"(?=[-0ft\[{\\])(?=(?:true|false|-?0(?:\.0)?|\[\]|\{\})"|[-0.a-z\[{]{0,4}\\u00)(?!(?:[^"\\]++|\\.)*+"\s*+:)'
-)
-_TEXT_MARK, _NUMBER_START, _NUMBER_END = (chr(0xFDD0) + chr(code) for code in (0xFDEF, 0xFDEE, 0xFDED))
-# It also spells fractions anew, as in 1.23456785E7. So those, zero apart, are read as strings between two more marks.
-_FRACTION = r'"(?<=\w")\s*+:\s*+(?=-?[0.]*+[1-9])(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_LOOKALIKE = r'(?=[-0ft\[{\\])(?=(?:true|false|-?0(?:\.0)?|\[\]|\{\})"|[-0.a-z\[{]{0,4}\\u00)'
+_NOT_A_KEY = r'(?!(?:[^"\\]++|\\.)*+"\s*+:)'
+_TEXT_MARK = chr(0xFDD0) + chr(0xFDEF)
+# It also spells fractions anew, as in 1.23456785E7. So those, zero apart, are turned into marked strings too.
+_FRACTION = r"(?=-?[0.]*+[1-9])-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# The quote that opens such a string, or the one that closes such a number's key, and what either becomes.
+_TO_MARK = rf'"(?:{_LOOKALIKE}{_NOT_A_KEY}|(?=\s*+:)(?<=\w("))(\s*+:\s*+)({_FRACTION}))'
+_MARKED = f'"$2$1{_TEXT_MARK}$3$1'
 _NO_LIMIT = 2**31 - 1
 # The one limit of ``from_json`` that cannot be lifted is on keys. No key of such a length is read, so it is blanked.
 _LONGEST_KEY = 50_000
@@ -62,7 +64,8 @@ def _abridged(body: str) -> str:
     is_valid = f"array_join(sort_array({placed}).kind, '') RLIKE {literal(_UNNESTED)}"
     depths = running(f"transform(tokens, token -> int({opens}) - int({closes}))", "{} + {}")
     checked = bind("depths", depths, f"IF({is_valid}, array_join({short}, ''), NULL)")
-    return bind("tokens", f"regexp_extract_all({body}, {literal(_TOKEN)}, 1)", checked)
+    is_balanced = f"aggregate(tokens, 0, (depth, token) -> depth + int({opens}) - int({closes})) = 0"
+    return bind("tokens", f"regexp_extract_all({body}, {literal(_TOKEN)}, 1)", f"IF({is_balanced}, {checked}, NULL)")
 
 
 def is_json(body: str) -> str:
@@ -123,8 +126,7 @@ def read_fields(body: str, fields: str) -> str:
     """
     blanked = f"""regexp_replace({body}, {literal(_LONG_KEY)}, '$1""')"""
     readable = f"IF(octet_length({body}) < {_LONGEST_KEY}, {body}, {blanked})"
-    marked = f"regexp_replace({readable}, {literal(_BEFORE_LOOKALIKE)}, '\"{_TEXT_MARK}')"
-    marked = f"""regexp_replace({marked}, {literal(_FRACTION)}, '":"{_NUMBER_START}$1{_NUMBER_END}"')"""
+    marked = f"regexp_replace({readable}, {literal(_TO_MARK)}, {literal(_MARKED)})"
     read = f"""from_json(
         concat('{{"pair":[', {marked}, ',{{"checksum":', xxhash64({body}), '}}]}}'),
         'pair array<struct<{fields}, checksum: string>>, irregular string',
@@ -138,7 +140,8 @@ def read_fields(body: str, fields: str) -> str:
 
 def text(field: str) -> str:
     """A field as text; what is not text becomes its compact JSON, with numbers spelled as they were sent."""
-    return f"""regexp_replace({field}, '{_TEXT_MARK}|"?{_NUMBER_START}|{_NUMBER_END}"?', '')"""
+    marks = literal(f'"{_TEXT_MARK}({_FRACTION})"|{_TEXT_MARK}')
+    return f"regexp_replace({field}, {marks}, '$1')"
 
 
 def first_text(*fields: str, default: str = "") -> str:
