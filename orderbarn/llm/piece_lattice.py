@@ -19,26 +19,32 @@ from orderbarn.llm.piece_vocabulary import Edges, Vocabulary
 
 Matrix = dict[int, dict[int, float]]
 
-_LATTICE_CHARACTERS = 1 << 18
+_LATTICE_CHARACTERS = 1 << 17
+_REMEMBERED_BYTES = 12 << 20
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 
 
-def best_paths(vocabulary: Vocabulary, texts: pa.StringArray) -> pa.ListArray:
-    """The ids of each text. No piece reaches into the next word, so each distinct word is solved once."""
-    offsets = offsets_of(pc.binary_length(texts).to_numpy())
-    data = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.string())), "")[0].as_buffer()
-    is_space = np.frombuffer(data, np.uint8) == ord(" ")
-    is_cut = np.zeros(len(is_space) + 1, bool)
-    is_cut[1:-1] = is_space[1:] > is_space[:-1]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+class Tracer:
+    """Finds the best paths of texts. No piece reaches into the next word, so a word is solved once and remembered."""
 
-    parts = slices_of(pc.utf8_length(words.dictionary).to_numpy(), _LATTICE_CHARACTERS)
-    solved = pa.chunked_array([_solve(vocabulary, words.dictionary[part]) for part in parts], pa.list_(pa.int32()))
-    by_word = solved.combine_chunks().take(words.indices)
-    return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, offsets)), by_word.values)
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._words, self._paths = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def trace(self, texts: pa.StringArray) -> pa.ListArray:
+        words, first_words = _split_words(texts)
+        numbered = words.dictionary_encode()
+        places = pc.index_in(numbered.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        new = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        parts = slices_of(pc.utf8_length(new).to_numpy(), _LATTICE_CHARACTERS)
+        paths = pa.concat_arrays([self._paths, *(_solve(self._vocabulary, new[part]) for part in parts)])
+        # The words that come first are the frequent ones, so a full memory simply takes no more.
+        if self._paths.nbytes < _REMEMBERED_BYTES:
+            self._words, self._paths = pa.concat_arrays([self._words, new]), paths
+        by_word = paths.take(places[numbered.indices])
+        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
 
 def transfer_matrices(vocabulary: Vocabulary, chunks: list[tuple[str, str, str]]) -> list[Matrix]:
@@ -93,6 +99,19 @@ def best_states(matrices: list[Matrix]) -> list[int]:
     return states
 
 
+def _split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """All words, each with the spaces before it, and the offsets of the texts among them."""
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    data = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.string())), "")[0].as_buffer()
+    is_space = np.frombuffer(data, np.uint8) == ord(" ")
+    is_cut = np.zeros(len(is_space) + 1, bool)
+    is_cut[1:-1] = is_space[1:] > is_space[:-1]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), data)
+    return words, np.searchsorted(cuts, offsets)
+
+
 def _entry_states(vocabulary: Vocabulary, before: str, rest: str) -> Iterator[tuple[int, int]]:
     if before[-1:] not in vocabulary.ids:
         yield vocabulary.fallback, 0

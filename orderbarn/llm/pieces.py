@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from orderbarn.functions.arrays import bind
 from orderbarn.llm.batches import offsets_of
 from orderbarn.llm.corpus import pack, unpack
-from orderbarn.llm.piece_lattice import best_paths, best_states, transfer_matrices
+from orderbarn.llm.piece_lattice import Tracer, best_states, transfer_matrices
 from orderbarn.llm.piece_vocabulary import SPACE_MARK, Vocabulary
 from orderbarn.operators.frames import aggregate, join_summary
 from orderbarn.sources.files import stage
@@ -55,7 +55,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_characters: int = CHUN
     """
     if chunk_characters < vocabulary.longest:
         raise ValueError(f"A chunk must hold the longest piece, of {vocabulary.longest} characters.")
-    trace = F.arrow_udf(lambda texts: best_paths(vocabulary, texts), "array<int>")
+    tracer = Tracer(vocabulary)
+    trace = F.arrow_udf(lambda texts: tracer.trace(texts), "array<int>")
     rows, is_giant = pack(docs), F.expr(f"nvl(length(doc.text), 0) >= {chunk_characters}")
     single = rows.where(~is_giant).select("doc", trace(F.expr(_NORMALISED)).alias("ids"))
 
