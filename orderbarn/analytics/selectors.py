@@ -74,7 +74,7 @@ def scrape_with_learned(outlined: DataFrame, learned: DataFrame) -> DataFrame:
     fitting = join_summary(present, stage(learned), ["platform", "selector"], "inner")
     best = "sort_array(collect_list(IF(field = '{0}', struct(rank, selector), NULL))).selector AS {0}"
     layouts = aggregate(fitting, ["page_id", "layout"], *map(best.format, SELECTOR_FIELDS), "max(matches) AS matches")
-    fit = "struct(size(customer) + size(total), left(layout, 1) IN ('.', '['), matches, layout)"
+    fit = "struct(sign(size(customer)) + sign(size(total)), left(layout, 1) IN ('.', '['), matches, layout)"
     profile = f"max_by(struct({', '.join(SELECTOR_FIELDS)}, true AS id_from_attribute), {fit}) AS profile"
     profiles = aggregate(layouts.where("size(rows) > 0 AND size(order_id) > 0"), ["page_id"], profile)
     scraped = scrape_outlines(outlined.join(profiles, "page_id", "left").selectExpr("*", "string(NULL) AS skipped"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from orderbarn.analytics import selectors
 from orderbarn.operators import lists, scraped
+from orderbarn.operators.deletions import DELETIONS
 from orderbarn.operators.frames import spread
 from orderbarn.operators.lists import PROFILES, ListProfile
+from orderbarn.operators.writes import without_ids
 from orderbarn.schemas import AMOUNT, CUSTOMERS, ENVELOPE, INSTANT, ORDERS, SCRAPED_ROWS, TEXT, Table, of_type
 from orderbarn.sources.files import Scratch, stage
 from orderbarn.sources.store import Store, Write
@@ -105,11 +107,16 @@ def collect_redesigned_lists(outlined: DataFrame, store: Store) -> DataFrame:
 
 
 def _migrate(normalised: DataFrame, quarantine: Table, store: Store, run_time: datetime) -> DataFrame:
+    """Lists go on showing old orders, so a sighting never brings back an order or a buyer that was deleted."""
+
+    def undeleted(rows: DataFrame, table: Table) -> DataFrame:
+        return without_ids(rows, store.read(DELETIONS[table.name]))
+
     with Scratch(store.spark) as scratch:
         normalised = scratch.stage(normalised)
-        new_orders = stage(scraped.unstored_orders(normalised, store.read(ORDERS), run_time))
+        new_orders = stage(undeleted(scraped.unstored_orders(normalised, store.read(ORDERS), run_time), ORDERS))
         store.commit(
-            Write("append", CUSTOMERS, scraped.buyers(new_orders)),
+            Write("append", CUSTOMERS, undeleted(scraped.buyers(new_orders), CUSTOMERS)),
             Write("append", ORDERS, new_orders),
             Write("append", quarantine, scraped.unplaceable(normalised)),
         )

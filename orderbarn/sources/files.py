@@ -53,7 +53,10 @@ class Folder:
                 raise FileExistsError(f"{self.path}/{name}") from error
             raise
         if scheme == "file":
-            os.link(draft.toUri().getPath(), target.toUri().getPath())
+            try:
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+            finally:
+                self._file_system.delete(draft, False)
         elif draft is not target and not self._file_system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
@@ -72,8 +75,8 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch(Folder):
     """A new, uniquely named folder for intermediate tables.
 
-    It is removed at the end of a ``with`` block, or else when the application ends. It is the only thing
-    that this library ever removes.
+    It is removed at the end of a ``with`` block, or else when the application ends. No other table is
+    ever removed by this library.
     """
 
     def __init__(self, spark: SparkSession):

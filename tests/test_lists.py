@@ -7,11 +7,11 @@ import pytest
 from orderbarn.analytics.selectors import unreadable_pages
 from orderbarn.functions.outline import page_elements
 from orderbarn.operators import lists, scraped
-from orderbarn.plans import listing
+from orderbarn.plans import editing, listing
 from orderbarn.queries import analytics
 from orderbarn.queries.lists import backfill_order_lists, collect_shopify_lists, lists_to_dashboard
 from orderbarn.schemas import CUSTOMERS, LIST_PAGES, ORDERS, SCRAPED_ROWS
-from tests.support import at, customer, files_under, keyed, line, order, page, rows
+from tests.support import at, customer, files_under, keyed, line, order, page, rows, write
 
 
 @pytest.mark.parametrize(
@@ -232,3 +232,5 @@ def test_lists_reach_the_dashboard_once(export):
     assert listing.load_lists(data.read(LIST_PAGES), store, at(days=1)).isEmpty()
     assert [sorted(rows(store.read(table)), key=str) for table in tables] == written
     assert [row[:2] for row in written[2]] == [(1, 3), (1, 4)]
+    editing.apply_deletes(export(order_writes=[write(0, "delete", "B")]).writes()[ORDERS], ORDERS, store, at())
+    assert listing.load_lists(data.read(LIST_PAGES), store, at(days=2)).isEmpty()
