@@ -221,8 +221,12 @@ def _scan_shards(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _scan_all(probes: Vectors, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The probes' exact nearest among all rows of a task."""
+    best = []
     for batch in batches:
-        yield from _nearest(probes, Vectors.of(batch), batch["leaf"].to_numpy(), k)
+        found = _nearest(probes, Vectors.of(batch), batch["leaf"].to_numpy(), k)
+        best = [_best(pa.concat_batches([*best, *found]), k)]
+    yield from best
 
 
 def _by_leaf(rows: pa.RecordBatch) -> Iterator[tuple[int, Vectors]]:
