@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from orderbarn.functions.arrays import bind
 from orderbarn.llm.batches import offsets_of
-from orderbarn.llm.corpus import pack, unpack
+from orderbarn.llm.corpus import attach, pack, unpack
 from orderbarn.llm.piece_lattice import Tracer, best_states, transfer_matrices
 from orderbarn.llm.piece_vocabulary import SPACE_MARK, Vocabulary
 from orderbarn.operators.frames import aggregate, join_summary
@@ -58,7 +58,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_characters: int = CHUN
     tracer = Tracer(vocabulary)
     trace = F.arrow_udf(lambda texts: tracer.trace(texts), "array<int>")
     rows, is_giant = pack(docs), F.expr(f"nvl(length(doc.text), 0) >= {chunk_characters}")
-    single = rows.where(~is_giant).select("doc", trace(F.expr(_NORMALISED)).alias("ids"))
+    single = attach(rows.where(~is_giant), F.struct(trace(F.expr(_NORMALISED)).alias("ids")))
 
     giants = stage(rows.where(is_giant).selectExpr("doc", "unhex(sha2(doc.text, 256)) AS digest"))
     chunks = stage(_cut(giants, chunk_characters, vocabulary.longest))
