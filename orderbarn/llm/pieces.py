@@ -7,6 +7,7 @@ to settle, so it is traced where it is read.
 """
 
 import os
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from orderbarn.functions.arrays import bind
-from orderbarn.llm.batches import offsets_of
+from orderbarn.llm.batches import offsets_of, records
 from orderbarn.llm.corpus import attach, pack, unpack
 from orderbarn.llm.piece_lattice import Tracer, best_states, transfer_matrices
 from orderbarn.llm.piece_vocabulary import SPACE_MARK, Vocabulary
@@ -53,12 +54,39 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_characters: int = CHUN
     A null or empty text has no ids. As in SentencePiece, ``▁`` in a text is a space, and ``<s>`` is ordinary text.
     Every input row gives one output row, and an empty table an empty one. Copies of a giant text are encoded once.
     """
+    return unpack(_encode(docs, vocabulary, chunk_characters, lambda ids: F.struct(ids.alias("ids"))), ids="ids")
+
+
+def encode_verified(docs: DataFrame, vocabulary: Vocabulary, chunk_characters: int = CHUNK_CHARACTERS) -> DataFrame:
+    """``encode``, and add ``round_trip``: whether decoding the ids gives the text back, a null one as empty.
+
+    The ids are decoded by the Python worker that made them, where ``decode`` would need a second one for each task.
+    """
+    spell = partial(_spell, pa.array(vocabulary.spellings))
+    with_spelling = F.arrow_udf(lambda ids: records(ids=ids, spelling=spell(ids)), "ids array<int>, spelling binary")
+    encoded = _encode(docs, vocabulary, chunk_characters, with_spelling)
+    return unpack(encoded, ids="ids", round_trip="spelling = binary(nvl(doc.text, ''))")
+
+
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The text of an array of ids, which for ``encode`` is the text itself, with a space for ``▁``.
+
+    A null array gives an empty text, a null or unknown id `` ⁇ ``, and bytes that are not UTF-8 give U+FFFD.
+    """
+    spell = partial(_spell, pa.array(vocabulary.spellings))
+    return F.make_valid_utf8(F.arrow_udf(lambda lists: spell(lists), "binary")(ids).cast("string"))
+
+
+def _encode(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_characters: int, describe: Callable[[Column], Column]
+) -> DataFrame:
+    """The packed documents, with the fields of the struct that ``describe`` makes of their ids."""
     if chunk_characters < vocabulary.longest:
         raise ValueError(f"A chunk must hold the longest piece, of {vocabulary.longest} characters.")
     tracer = Tracer(vocabulary)
     trace = F.arrow_udf(lambda texts: tracer.trace(texts), "array<int>")
     rows, is_giant = pack(docs), F.expr(f"nvl(length(doc.text), 0) >= {chunk_characters}")
-    single = attach(rows.where(~is_giant), F.struct(trace(F.expr(_NORMALISED)).alias("ids")))
+    single = attach(rows.where(~is_giant), describe(trace(F.expr(_NORMALISED))))
 
     giants = stage(rows.where(is_giant).selectExpr("doc", "unhex(sha2(doc.text, 256)) AS digest"))
     chunks = stage(_cut(giants, chunk_characters, vocabulary.longest))
@@ -66,16 +94,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_characters: int = CHUN
     own_text = F.expr("substring(body || after, entry + 1, length(body) + exit - entry)")
     traced = settled.select("digest", F.struct("number", trace(own_text).alias("ids")).alias("part"))
     joined = aggregate(traced, ["digest"], "flatten(sort_array(collect_list(part)).ids) AS ids")
-    return unpack(single.union(join_summary(giants, joined, ["digest"]).select("doc", "ids")), ids="ids")
-
-
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text of an array of ids, which for ``encode`` is the text itself, with a space for ``▁``.
-
-    A null array gives an empty text, a null or unknown id `` ⁇ ``, and bytes that are not UTF-8 give U+FFFD.
-    """
-    spell = partial(_spell, pa.array(vocabulary.spellings))
-    return F.make_valid_utf8(F.arrow_udf(lambda lists: spell(lists), "binary")(ids).cast("string"))
+    return single.union(attach(join_summary(giants, joined, ["digest"]).drop("digest"), describe(F.col("ids"))))
 
 
 def _cut(giants: DataFrame, length: int, margin: int) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderbarn.functions.text import literals
 from orderbarn.llm import (
@@ -92,11 +91,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    vocabulary = pieces.load_vocabulary()
-    docs = _texts(spark, folder).selectExpr("*", "sha2(nvl(text, ''), 256) AS text_sha256")
-    round_trip = F.sha2(pieces.decode(F.col("ids"), vocabulary), 256) == F.col("text_sha256")
-    encoded = pieces.encode(docs, vocabulary)
-    return encoded.select("doc_id", "ids", F.expr("bigint(size(ids)) AS n_tokens"), round_trip.alias("round_trip"))
+    encoded = pieces.encode_verified(_texts(spark, folder), pieces.load_vocabulary())
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "round_trip")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
