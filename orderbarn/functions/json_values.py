@@ -25,8 +25,9 @@ _NOT_A_KEY = r'(?!(?:[^"\\]++|\\.)*+"\s*+:)'
 _TEXT_MARK = chr(0xFDD0) + chr(0xFDEF)
 # It also spells fractions anew, as in 1.23456785E7. So those, zero apart, are turned into marked strings too.
 _FRACTION = r"(?=-?[0.]*+[1-9])-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
-# The quote that opens such a string, or the one that closes such a number's key, and what either becomes.
-_TO_MARK = rf'"(?:{_LOOKALIKE}{_NOT_A_KEY}|(?=\s*+:)(?<=\w("))(\s*+:\s*+)({_FRACTION}))'
+# The quote that opens such a string, or the one that closes such a number's key, and what either becomes. The
+# look-ahead comes first because Java keeps what a look-behind has captured even if the match then fails.
+_TO_MARK = rf'"(?:{_LOOKALIKE}{_NOT_A_KEY}|(?=\s*+:\s*+{_FRACTION})(?<=\w("))(\s*+:\s*+)({_FRACTION}))'
 _MARKED = f'"$2$1{_TEXT_MARK}$3$1'
 _NO_LIMIT = 2**31 - 1
 # The one limit of ``from_json`` that cannot be lifted is on keys. No key of such a length is read, so it is blanked.
