@@ -92,6 +92,9 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     rows = stage(docs.select(F.expr(f"{DOCUMENT_KEY} AS key"), hashed))
     links = link_fingerprints(stage(rows.select("fingerprint").distinct()), max_distance)
     roots = connected_components(links).toDF("fingerprint", "root")
+    if roots.isEmpty():
+        # Spark would drop the join after its shuffle, and with it the split of a hot fingerprint.
+        return rows.withColumn("root", F.col("fingerprint"))
     return join_summary(rows, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
 
 
