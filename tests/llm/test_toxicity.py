@@ -1,5 +1,6 @@
 """Toxicity. The insults and threats here are made up for the tests and aimed at nobody."""
 
+import os
 import random
 
 import pytest
@@ -69,9 +70,11 @@ def test_without_both_labels_the_built_in_model_serves(spark, given):
     assert learn_toxicity(documents(spark, ["a", None]), labels(spark, given)) == ToxicityModel()
 
 
-def test_held_out_accuracy(spark, folder):
+def test_held_out_accuracy(spark):
+    # The smaller tables have too few labels to teach the insults of any language but English.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in table_rows(folder, "labels")}
     scored = keyed(queries.toxicity_scores(spark, folder))
-    for label, least in ((0, 0.95), (1, 0.75)):
+    for label, least in ((0, 0.98), (1, 0.9)):
         right = [guess == label for key, (held_out, _, guess) in scored.items() if held_out and truth.get(key) == label]
         assert sum(right) / len(right) >= least
