@@ -101,8 +101,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Each span also has its ``replacement``; terms are of the kind ``term``. They are marked wherever they stand in a
     document that holds an entity. Other documents, null and empty ones included, get no spans. A term has to stand
-    near the same entity in two different texts, so copies of one text prove nothing. Every input row gives one output
-    row, also where rows or ids repeat or are null, and an empty table gives an empty one.
+    near the same entity in two different texts, so copies of one text prove nothing. Every input row counts as a
+    document and gives one output row, also where rows or ids repeat or are null. An empty table gives an empty one.
     """
     return unpack(_marked(docs, policy), spans="spans")
 
@@ -119,8 +119,8 @@ def _marked(docs: DataFrame, policy: Policy) -> DataFrame:
     is_holder = F.lit(policy.everywhere) | (F.size("entities") > 0)
     holders = stage(searched.where(is_holder).drop("body")).selectExpr("*", f"{PACKED_TEXT} AS body")
     disclosing = stage(_disclosing_terms(docs, holders, policy))
-    terms = _term_spans(holders, disclosing, policy)
-    marked = holders.join(terms, "key", "left").selectExpr("doc", "body", "entities || nvl(terms, array()) AS spans")
+    with_terms = join_summary(holders, _term_spans(holders, disclosing, policy), ["key"])
+    marked = with_terms.selectExpr("doc", "body", "entities || nvl(terms, array()) AS spans")
     return marked.union(searched.where(~is_holder).select("doc", "body", "entities"))
 
 
@@ -158,16 +158,18 @@ def _disclosing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> Da
     excerpt = cut("wide", f"greatest(span.start - {policy.reach}, 0)", f"span.end + {policy.reach} + 2")
     near = _terms(f"replace({excerpt}, span.value, ' ')", _WHOLE_TERM, policy)
     entity = f"span.kind || ':' || IF(span.kind IN ('card', 'phone'), {_DIGITS}, lower(span.value))"
-    mention = f"named_struct('entity', xxhash64({entity}), 'near', {near})"
+    mention = f"named_struct('entity', xxhash64({entity}), 'start', span.start, 'near', {near})"
     all_mentions = bind("wide", fixed_width("' ' || body || ' '"), f"transform(entities, span -> {mention})")
     mentions = holders.selectExpr("key", f"inline({all_mentions})")
-    contexts = stage(aggregate(mentions, ["key", "entity"], "array_distinct(flatten(collect_list(near))) AS near"))
+    # Repeated rows share a key. Sets keep their group the size of one row, and ``copies`` counts them all the same.
+    merged = "array_distinct(flatten(collect_set(near))) AS near", "count(*) DIV size(collect_set(start)) AS copies"
+    contexts = stage(aggregate(mentions, ["key", "entity"], *merged))
 
-    sightings = contexts.selectExpr("entity", "key.text_hash", "explode(near) AS term")
+    sightings = contexts.selectExpr("entity", "key.text_hash", "copies", "explode(near) AS term")
     pairs = aggregate(
-        sightings, ["entity", "term"], "count(*) AS together", "min(text_hash) != max(text_hash) AS recurs"
+        sightings, ["entity", "term"], "sum(copies) AS together", "min(text_hash) != max(text_hash) AS recurs"
     ).where("recurs")
-    by_entity = aggregate(contexts, ["entity"], "count(*) AS with_entity")
+    by_entity = aggregate(contexts, ["entity"], "sum(copies) AS with_entity")
     all_terms = docs.selectExpr(f"explode({_terms(TEXT, _TERM, policy)}) AS term")
     by_term = aggregate(all_terms, ["term"], "count(*) AS with_term")
 
@@ -187,6 +189,7 @@ def _term_spans(holders: DataFrame, disclosing: DataFrame, policy: Policy) -> Da
     covered = "flatten(transform(entities, entity -> sequence(entity.start, entity.end - 1)))"
     words = holders.selectExpr("key", f"explode({find_spans('body', _TERM, 'term')}) AS span")
     found = words.withColumn("term", F.lower("span.value")).join(broadcast_if_small(disclosing), "term")
-    inside = holders.selectExpr("key", f"explode({covered}) AS start")
-    outside = found.withColumn("start", F.col("span.start")).join(inside, ["key", "start"], "left_anti")
+    inside = holders.selectExpr("key", f"explode({covered}) AS start").distinct()
+    once_each = found.withColumn("start", F.col("span.start")).dropDuplicates(["key", "start"])
+    outside = once_each.join(inside, ["key", "start"], "left_anti")
     return aggregate(outside, ["key"], f"sort_array(collect_set({_with_replacement(replacement)})) AS terms")

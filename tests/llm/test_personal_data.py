@@ -6,8 +6,8 @@ from hashlib import sha256
 
 from orderbarn.llm import queries
 from orderbarn.llm.personal_data import Policy, find_personal_data, sanitise
-from tests.llm.support import ODD_TEXTS, documents, jumble, located
-from tests.support import keyed, table_rows
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, frame, jumble, located
+from tests.support import keyed, rows, table_rows
 
 
 def digits(text: str) -> list[int]:
@@ -91,6 +91,12 @@ def test_terms_can_be_masked_in_documents_without_an_entity(spark):
     assert [cleaned[key] for key in range(2, len(texts))] == ["[REMOVED] alone", None, *FILLER]
 
 
+def test_repeated_rows_do_not_hide_a_disclosing_term(spark):
+    given = [*[(None, "Quibble q@farm.example, q@farm.example")] * 100, (-1, "q@farm.example Quibble")]
+    cleaned = sanitise(frame(spark, DOCUMENTS, [*given, *enumerate(FILLER)])).where("text LIKE '%[EMAIL]%'")
+    assert sorted(rows(cleaned, "text")) == [("[EMAIL] [REMOVED]",), *[("[REMOVED] [EMAIL], [EMAIL]",)] * 100]
+
+
 def test_overlapping_entities_are_masked_as_one(spark):
     cleaned = sanitise(documents(spark, ["\ufeffat me@10.0.0.1\ufeff or +1 10.20.30.40 5."]))
     assert keyed(cleaned, "doc_id", "text") == {0: "\ufeffat [EMAIL]\ufeff or [PHONE]."}
