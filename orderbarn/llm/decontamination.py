@@ -1,7 +1,7 @@
 """Benchmark text in training documents. Everything here runs as Spark SQL expressions.
 
 The windows of all benchmark items are hashed and broadcast. Each window of a document probes that hash set where it
-is read, and a hit counts once its words are verified, so only hits are shuffled. A benchmark with more windows than
+is read, and a hit counts once its words are verified, so no text is shuffled. A benchmark with more windows than
 may be broadcast is cut into parts, and the documents are scanned once for each.
 """
 
@@ -42,20 +42,24 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, rule: Rule = Ru
 
     ``benchmark`` has ``item_id`` and ``text``. ``items`` are ids, sorted as strings; an item without id hits but is not
     listed. ``hits`` are ranges of word numbers. Null and empty texts have no words, on either side, and an empty
-    benchmark hits nothing. Rows that are equal in id and text give one row.
+    benchmark hits nothing. Every input row gives one output row, also where rows or ids repeat or are null.
     """
-    return _measure(docs, benchmark, rule).select("key.doc_id", "n_words", "n_hit", "contaminated", "items", "hits")
+    probes = stage(_probe(docs, benchmark, rule))
+    measured = join_summary(probes.where("is_first").select("key", "n_words"), _summarise(probes, rule), ["key"])
+    when_clean = {"n_hit": "0L", "contaminated": "false", "items": "array()", "hits": "array()"}
+    figures = (f"nvl({name}, {value}) AS {name}" for name, value in when_clean.items())
+    return measured.selectExpr("key.doc_id", "n_words", *figures)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """The rows that ``measure_contamination`` finds clean, unchanged; these include null texts and repeated rows."""
-    flagged = stage(_measure(docs, benchmark, rule).where("contaminated").select("key"))
+    flagged = stage(_summarise(_probe(docs, benchmark, rule), rule).where("contaminated").select("key"))
     return unpack(pack(docs, f"{DOCUMENT_KEY} AS key").join(broadcast_if_small(flagged), "key", "left_anti"))
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """All rows, with every occurrence of a window cut out of ``text``. Texts without a hit stay as they are."""
-    touched = stage(_measure(docs, benchmark, rule).where("n_hit > 0").select("key", "hits"))
+    touched = stage(_summarise(_probe(docs, benchmark, rule), rule).select("key", "hits"))
     rows = join_summary(pack(docs, f"{DOCUMENT_KEY} AS key"), touched, ["key"])
     passage = "named_struct('start', words[hit.start].start, 'end', words[hit.end - 1].end)"
     passages = bind("words", find_spans("body", _WORD, "word"), f"transform(hits, hit -> {passage})")
@@ -63,25 +67,30 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule())
     return unpack(rows, text=f"IF(hits IS NULL, doc.text, {bind('body', PACKED_TEXT, remainder)})")
 
 
-def _measure(docs: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
+def _probe(docs: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
+    """One row per verified ``hit``, and for every document exactly one that ``is_first``, which may be a miss."""
     windows = stage(_windows(benchmark, rule.window_words))
     strings = "aggregate(phrase || items, 64, (bytes, part) -> bytes + 16 + octet_length(part))"
     by_length = dict(aggregate(windows, ["size(phrase)"], f"sum({strings})").collect())
     lengths, parts = sorted(by_length) or [rule.window_words], ceil(sum(by_length.values()) / rule.broadcast_bytes)
     if parts <= 1:
-        hits = _scan(docs, windows, lengths)
-    else:
-        shares = (windows.where(f"pmod(digest, {parts}) = {part}") for part in range(parts))
-        hits = reduce(DataFrame.union, (stage(_scan(docs, share, lengths)) for share in shares))
+        return _scan(docs, windows, lengths)
+    shares = (windows.where(f"pmod(digest, {parts}) = {part}") for part in range(parts))
+    first, *others = (stage(_scan(docs, share, lengths)) for share in shares)
+    return reduce(DataFrame.union, (other.withColumn("is_first", F.lit(False)) for other in others), first)
+
+
+def _summarise(probes: DataFrame, rule: Rule) -> DataFrame:
+    """The figures of the documents that have a hit, by ``key``."""
     found = aggregate(
-        hits,
+        probes.where("hit IS NOT NULL"),
         ["key", "n_words"],
         "sort_array(collect_set(hit)) AS hits",
         "sort_array(array_distinct(flatten(collect_set(items)))) AS items",
     )
     hit_words = "array_distinct(flatten(transform(hits, hit -> sequence(hit.start, hit.end - 1))))"
     counted = found.selectExpr("*", f"bigint(size({hit_words})) AS n_hit")
-    return counted.selectExpr("*", f"n_hit > 0 AND {rule.one_word_in} * n_hit >= n_words AS contaminated")
+    return counted.selectExpr("key", "n_hit", "items", "hits", f"{rule.one_word_in} * n_hit >= n_words AS contaminated")
 
 
 def _windows(benchmark: DataFrame, length: int) -> DataFrame:
@@ -105,4 +114,5 @@ def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     is_hit = "xxhash64(slice(hashes, start + 1, length)) = digest AND slice(words, start + 1, size(phrase)) = phrase"
     found = probes.join(F.broadcast(windows), F.expr(is_hit), "left").where("start = 0 OR phrase IS NOT NULL")
     hit = "IF(phrase IS NULL, NULL, named_struct('start', start, 'end', start + size(phrase)))"
-    return found.selectExpr("key", "bigint(size(words)) AS n_words", f"{hit} AS hit", "items")
+    is_first = f"start = 0 AND length = {lengths[0]} AS is_first"
+    return found.selectExpr("key", "bigint(size(words)) AS n_words", f"{hit} AS hit", "items", is_first)

@@ -17,3 +17,31 @@ SELECT page_id, host, path,
 FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
 GROUP BY page_id, host, path
 """
+
+BENCHMARK_CONTAMINATION = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS place, doc_id, item_id, is_item,
+           regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                              '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text, false AS is_item FROM documents
+          UNION ALL BY NAME SELECT item_id, text, true AS is_item FROM benchmark)
+), sizes AS (
+    SELECT DISTINCT least(len(words), 13) AS size FROM texts WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT place, item_id, is_item, size, unnest(range(1, len(words) - size + 2)) AS start,
+           unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    FROM texts JOIN sizes ON NOT is_item OR size = least(len(words), 13)
+), hit_words AS (
+    SELECT own.place, item.item_id::VARCHAR AS item, unnest(range(own.start, own.start + own.size)) AS word
+    FROM windows own JOIN windows item USING (phrase)
+    WHERE item.is_item AND NOT own.is_item
+), hits AS (
+    SELECT place, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM hit_words GROUP BY place
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(items, '')) AS items_sha256, coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
+FROM texts LEFT JOIN hits USING (place)
+WHERE NOT is_item
+"""

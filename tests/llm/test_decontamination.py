@@ -3,12 +3,13 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
+import duckdb
 import pytest
 
-from orderbarn.llm import queries
+from orderbarn.llm import queries, queries_sql
 from orderbarn.llm.decontamination import Rule, drop_contaminated, measure_contamination, remove_passages
-from tests.llm.support import ODD_TEXTS, benchmark, documents, jumble
-from tests.support import keyed, rows, table_rows
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, benchmark, documents, frame, jumble
+from tests.support import assert_same_rows, keyed, rows, table_rows
 
 
 def words_of(text: str | None) -> tuple[str, ...]:
@@ -42,6 +43,14 @@ def test_hits_are_those_of_a_plain_search(spark, broadcast_bytes):
     assert keyed(found.drop("hits")) == plain_measure(dict(enumerate(texts)), items, 4)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [100_000, 120], ids=["one scan", "several scans"])
+def test_every_row_is_measured_however_often_it_repeats(spark, broadcast_bytes):
+    docs = frame(spark, DOCUMENTS, [(1, "a b c"), (None, "a b c"), (1, "d"), (2, None)] * 3)
+    found = measure_contamination(docs, benchmark(spark, [(7, "a b"), (8, "a")]), Rule(broadcast_bytes=broadcast_bytes))
+    quoting, clean = (3, 2, True, ["7", "8"]), (0, False, [])
+    assert_same_rows(found.drop("hits"), [(1, *quoting), (None, *quoting), (1, 1, *clean), (2, 0, *clean)] * 3)
+
+
 def test_one_word_in_twenty_is_enough_to_drop_a_document(spark):
     docs = documents(spark, ["the answer " + "x " * 38, "the answer " + "x " * 39, None, "x " * 300_000 + "the answer"])
     assert sorted(rows(drop_contaminated(docs, benchmark(spark, [(1, "The answer?")])), "doc_id")) == [(1,), (2,), (3,)]
@@ -57,6 +66,14 @@ def test_an_empty_benchmark_hits_nothing(spark):
     assert rows(measure_contamination(documents(spark, ["a b"]), benchmark(spark, []))) == [(0, 2, 0, False, [], [])]
 
 
+def test_the_report_equals_its_sql(spark, folder):
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    expected = connection.sql(queries_sql.BENCHMARK_CONTAMINATION).fetchall()
+    assert_same_rows(queries.benchmark_contamination(spark, folder), expected)
+
+
 def test_the_report_over_a_whole_table(spark, folder):
     texts = {row["doc_id"]: row["text"] for row in table_rows(folder, "documents")}
     measured = plain_measure(texts, [tuple(row.values()) for row in table_rows(folder, "benchmark")], 13)

@@ -27,10 +27,12 @@ def test_no_python_runs_and_every_join_has_a_key(spark, plans_of, operator):
     assert not [step for step in ("Python", "Arrow", "Cartesian", "NestedLoop") if step in plans]
 
 
-def test_windows_are_made_and_probed_in_one_generated_loop(spark, plans_of):
+def test_windows_are_made_and_probed_in_one_generated_loop(spark, settings, plans_of):
+    # The scan is staged, and an adaptive plan does not show its generated loops before it has run.
+    settings({"spark.sql.adaptive.enabled": "false"})
     plans = plans_of(decontamination.measure_contamination(documents(spark, ["a b"]), benchmark(spark, [(1, "b")])))
     join, generate = (
-        next(line for line in plans.rpartition("Final Plan")[2].splitlines() if step in line).strip(" :+-")
+        next(line for line in plans.splitlines() if step in line).strip(" :+-")
         for step in ("BroadcastHashJoin", "Generate explode(sequence")
     )
     assert join.split()[0] == generate.split()[0] and join.startswith("*") and "Python" not in plans
