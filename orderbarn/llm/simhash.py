@@ -50,7 +50,11 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One unchanged row of each group of ``group_near_duplicates``: that with the smallest id, once if it repeats."""
+    """One unchanged row of each group of ``group_near_duplicates``: that with the smallest id, once if it repeats.
+
+    Ties in the id go to the smaller hash of the text and then to the row whose JSON sorts first, so a rerun, or a task
+    that is repeated after a lost executor, keeps the same row.
+    """
     members = aggregate(_members(docs, shingle_words, max_distance), ["root", "key"], "count(*) AS copies")
     first = aggregate(members, ["root"], "min(struct(key.doc_id IS NULL, key)).key AS kept")
     marked = join_summary(members, first, ["root"]).where("key != kept OR copies > 1")
@@ -59,7 +63,8 @@ def drop_near_duplicates(
     rows, repeated = pack(docs, f"{DOCUMENT_KEY} AS key"), surplus.where("is_kept")
     kept = rows.join(broadcast_if_small(surplus), "key", "left_anti")
     if not repeated.isEmpty():
-        kept = kept.union(rows.join(broadcast_if_small(repeated), "key", "left_semi").dropDuplicates(["key"]))
+        tied = rows.join(broadcast_if_small(repeated), "key", "left_semi")
+        kept = kept.union(aggregate(tied, ["key"], "min_by(doc, to_json(doc)) AS doc"))
     return unpack(kept)
 
 

@@ -77,6 +77,13 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(rows(kept, "doc_id", "text"), key=str) == expected
 
 
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_rows_that_tie_in_id_and_text_give_the_same_one_in_any_order(spark, sources):
+    docs = spark.range(1, numPartitions=1).selectExpr("id AS doc_id", "'a b' AS text")
+    tied = docs.selectExpr("*", f"explode(split('{sources}', '')) AS source", "map('of', source) AS notes")
+    assert rows(drop_near_duplicates(tied), "source", "notes.of") == [("a", "a")]
+
+
 def test_the_report_over_a_whole_table(spark, folder):
     fingerprints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in table_rows(folder, "documents")}
     expected = {key: (f"{fingerprints[key]:016x}", group) for key, group in plain_components(fingerprints).items()}
