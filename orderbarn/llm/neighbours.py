@@ -3,7 +3,8 @@
 A k-means tree, fitted on a sample, sorts every vector into a leaf. Neighbouring leaves are packed into shards of
 bounded size, and an overfull leaf is spread over several. Each query picks its leaves best bin first and is sent to
 their shards, where a task holds one shard and streams the queries past it. How many leaves a query visits is widened
-until a sample of the queries finds enough of its true neighbours, which a full scan supplies.
+until a sample of the queries finds enough of its true neighbours, which a full scan supplies. A crowd of equal vectors
+is indexed whole but scored only as far as it can be returned, so its members are never paired with one another.
 
 Tables have ``vec_id`` and ``embedding``. A row takes no part if its id is null, or if its vector is null, zero, holds a
 null or non-finite component, or has another length than most of the indexed ones.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from orderbarn.llm.batches import owners_of
 from orderbarn.llm.corpus import bounded_sample
 from orderbarn.llm.kmeans_tree import KMeansTree, directions
-from orderbarn.operators.frames import aggregate
+from orderbarn.operators.frames import aggregate, broadcast_if_small
 from orderbarn.sources.files import stage
 
 _IS_USABLE = """vec_id IS NOT NULL AND exists(embedding, part -> part != 0)
@@ -34,6 +35,8 @@ _FOUND = "query_id bigint, vec_id bigint, score double, leaf int"
 _SHARD_VALUES, _BLOCK_VALUES = 1 << 22, 1 << 20
 _MIN_SHARD_ROWS = 1024
 _MIN_SAMPLE_PER_LEAF = 16
+# Up to this many equal vectors are cheaper to score than to sort out.
+_FEW_COPIES = 128
 # Matrix products round by position, so candidates this close to the last place are all scored again exactly.
 _ROUNDING = 1e-9
 
@@ -80,7 +83,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
     """
     if (index := build_index(vectors)) is None:
         return vectors.limit(0).selectExpr("0L AS query_id", "0 AS rank", "0L AS vec_id", "0D AS score")
-    asked = stage(_distinct(queries, index))
+    asked, index = stage(_distinct(queries, index)), without_surplus_copies(index, k)
     return _search(index, asked, k, _calibrate(index, asked, k, recall).visits)
 
 
@@ -97,20 +100,35 @@ def build_index(
     leaf_points = max(leaf_rows * len(sample.ids) / total, _MIN_SAMPLE_PER_LEAF)
     tree = KMeansTree.fit(directions(sample.values), branching, leaf_points)
     rows = stage(usable.mapInArrow(partial(_file, tree), usable.selectExpr("*", "0 AS leaf").schema))
-    sizes = dict(sorted(rows.groupBy("leaf").count().collect()))
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_rows = max(min(total // partitions, _SHARD_VALUES // dimensions), _MIN_SHARD_ROWS)
-    return VectorIndex(tree, dimensions, rows, sizes, _pack(sizes, shard_rows))
+    return _laid_out(tree, dimensions, rows)
+
+
+def without_surplus_copies(index: VectorIndex, k: int) -> VectorIndex:
+    """The part of an index that a search for ``k`` neighbours can return.
+
+    Equal vectors tie, and ties go to the smaller id. So of a crowd of them only the ``k`` smallest ids can be found,
+    and one more where the query is among those.
+    """
+    rows = index.rows.withColumn("digest", F.xxhash64("embedding"))
+    crowds = stage(rows.groupBy("digest").count().where(f"count > {_FEW_COPIES}").select("digest"))
+    if crowds.isEmpty():
+        return index
+    crowds = broadcast_if_small(crowds)
+    crowded, others = (rows.join(crowds, "digest", how).drop("digest") for how in ("left_semi", "left_anti"))
+    # Spark applies the limit on the place within each task before the shuffle, so no crowd meets in one.
+    placed = crowded.distinct().selectExpr("*", "dense_rank() OVER (PARTITION BY embedding ORDER BY vec_id) AS place")
+    firsts = stage(placed.where(f"place <= {k + 1}").drop("place"))
+    return _laid_out(index.tree, index.dimensions, others.union(firsts))
 
 
 def calibrate(index: VectorIndex, queries: DataFrame, k: int = 5, recall: float = 0.95) -> Calibration:
     """Widen the visits until up to 500 of the queries reach ``recall`` with a margin of two standard errors."""
-    return _calibrate(index, stage(_distinct(queries, index)), k, recall)
+    return _calibrate(without_surplus_copies(index, k), stage(_distinct(queries, index)), k, recall)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
     """As ``nearest_neighbours``, for a given index and number of leaves; more are visited if they hold too few."""
-    return _search(index, _distinct(queries, index), k, visits)
+    return _search(without_surplus_copies(index, k), _distinct(queries, index), k, visits)
 
 
 def _usable(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -122,6 +140,13 @@ def _distinct(queries: DataFrame, index: VectorIndex) -> DataFrame:
     return aggregate(_usable(queries, index.dimensions), ["vec_id"], "min(embedding) AS embedding")
 
 
+def _laid_out(tree: KMeansTree, dimensions: int, rows: DataFrame) -> VectorIndex:
+    sizes = dict(sorted(rows.groupBy("leaf").count().collect()))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard_rows = max(min(sum(sizes.values()) // partitions, _SHARD_VALUES // dimensions), _MIN_SHARD_ROWS)
+    return VectorIndex(tree, dimensions, rows, sizes, _pack(sizes, shard_rows))
+
+
 def _pack(sizes: dict[int, int], shard_rows: int) -> dict[int, range]:
     shards, used, room = {}, 0, 0
     for leaf, size in sizes.items():

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderbarn.llm import queries
+from orderbarn.llm import neighbours, queries
 from orderbarn.llm.neighbours import build_index, calibrate, nearest_neighbours, search
 from tests.llm.support import frame
 from tests.support import rows, table_rows
@@ -42,6 +42,27 @@ def test_visits_widen_until_the_recall_is_reached_and_all_of_them_are_exact(spar
     assert reached[0] < 0.9 <= reached[1] == pytest.approx(measured) and reached[2] == 1
 
 
+def test_a_crowd_of_equal_vectors_is_scored_once_and_a_crowd_of_parallel_ones_is_spread(spark):
+    values = np.random.default_rng(1).normal(size=(6000, 8))
+    values[::3] = values[0]
+    values[1::3] = np.outer(np.arange(1, 2001), np.eye(8)[0])
+    vectors, asked = dict(enumerate(values.tolist())), [0, 1, 2, 15, 18, 5997, 5998]
+    table = frame(spark, VECTORS, [*vectors.items(), *[(3, vectors[3])] * 10])
+    index = build_index(table)
+    thinned = neighbours.without_surplus_copies(index, 5)
+    assert sum(index.sizes.values()) == 6010 and sum(thinned.sizes.values()) == 4000 + 6
+    assert max(map(len, thinned.shards.values())) > 1
+    found = search(index, table.where(table.vec_id.isin(asked)), 5, len(index.sizes))
+    assert recall(rows(found), vectors, asked) == 1
+
+
+def test_a_crowd_is_thinned_out_before_it_is_shuffled_together(spark, monkeypatch, capsys):
+    index = build_index(frame(spark, VECTORS, [(key, [1, 2]) for key in range(200)]))
+    monkeypatch.setattr(neighbours, "stage", lambda staged: staged.explain() or staged)
+    assert sorted(rows(neighbours.without_surplus_copies(index, 1).rows, "vec_id")) == [(0,), (1,)]
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in capsys.readouterr().out.splitlines())
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, nan], [-inf, 1], [1, 1, 1]]
     usable = [(20, [1, 0]), (23, [1e200, 0]), (22, [1e-200, 0]), (21, [-1, 0]), *[(22, [1, 1])] * 9]
