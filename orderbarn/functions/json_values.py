@@ -20,7 +20,7 @@ _EMPTY_BODY = r'\A\s*+(?:null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|""|\[\s*\]|\{\
 _NUMERIC_TEXT = r"\A *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 # ``from_json`` gives the same text for "0" as for 0. Strings that could pass for another type, even when spelled with
 # escapes, therefore carry a mark of two Unicode noncharacters while they are read.
-_LOOKALIKE = r'(?=[-0ft\[{\\])(?=(?:true|false|-?0(?:\.0)?|\[\]|\{\})"|[-0.a-z\[{]{0,4}\\u00)'
+_LOOKALIKE = r'(?=[-0ft\[{\\])(?=(?:true|false|-?0(?:\.0)?)"|[\[{]|[-0.a-z]{0,4}\\u00)'
 _NOT_A_KEY = r'(?!(?:[^"\\]++|\\.)*+"\s*+:)'
 _TEXT_MARK = chr(0xFDD0) + chr(0xFDEF)
 # It also spells fractions anew, as in 1.23456785E7. So those, zero apart, are turned into marked strings too.
@@ -29,6 +29,14 @@ _FRACTION = r"(?=-?[0.]*+[1-9])-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?
 # look-ahead comes first because Java keeps what a look-behind has captured even if the match then fails.
 _TO_MARK = rf'"(?:{_LOOKALIKE}{_NOT_A_KEY}|(?=\s*+:\s*+{_FRACTION})(?<=\w("))(\s*+:\s*+)({_FRACTION}))'
 _MARKED = f'"$2$1{_TEXT_MARK}$3$1'
+# A fraction in an array has no key to tell it from text, so it is reached by stepping over whole strings.
+_LISTED_FRACTION = rf"[\[,]\s*+{_FRACTION}\s*+[,\]]"
+_UP_TO_LISTED = rf'\G((?:[^"\[,]++|"(?:[^"\\]++|\\.)*+"|(?!{_LISTED_FRACTION})[\[,])*+[\[,]\s*+)({_FRACTION})'
+_LISTED_MARKED = f'$1"{_TEXT_MARK}$2"'
+# In an object or array that it reads as text, it spells a character beyond U+FFFF as two escapes. The second pattern is
+# a quote or backslash that belongs neither to such a pair nor to the escape of a backslash.
+_WITH_ESCAPED_PAIR = r"(?s)\A[\[{].*\\uD[89AB]"
+_OUTSIDE_PAIRS = r'"|\\(?!u005C|uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F])'
 _NO_LIMIT = 2**31 - 1
 # The one limit of ``from_json`` that cannot be lifted is on keys. No key of such a length is read, so it is blanked.
 _LONGEST_KEY = 50_000
@@ -127,7 +135,9 @@ def read_fields(body: str, fields: str) -> str:
     """
     blanked = f"""regexp_replace({body}, {literal(_LONG_KEY)}, '$1""')"""
     readable = f"IF(octet_length({body}) < {_LONGEST_KEY}, {body}, {blanked})"
-    marked = f"regexp_replace({readable}, {literal(_TO_MARK)}, {literal(_MARKED)})"
+    quoted = f"regexp_replace({readable}, {literal(_UP_TO_LISTED)}, {literal(_LISTED_MARKED)})"
+    listed = f"IF({body} RLIKE {literal(_LISTED_FRACTION)}, {quoted}, {readable})"
+    marked = f"regexp_replace({listed}, {literal(_TO_MARK)}, {literal(_MARKED)})"
     read = f"""from_json(
         concat('{{"pair":[', {marked}, ',{{"checksum":', xxhash64({body}), '}}]}}'),
         'pair array<struct<{fields}, checksum: string>>, irregular string',
@@ -140,7 +150,17 @@ def read_fields(body: str, fields: str) -> str:
 
 
 def text(field: str) -> str:
-    """A field as text; what is not text becomes its compact JSON, with numbers spelled as they were sent."""
+    """A field as text; what is not text becomes its compact JSON, with numbers as sent and emoji as characters.
+
+    To turn the pairs of escapes into characters, all else in the JSON is escaped and the whole is read as a string.
+    """
+    unambiguous = f"replace(field, {literal(r'\\')}, {literal(r'\u005C' * 2)})"
+    escaped = f"regexp_replace({unambiguous}, {literal(_OUTSIDE_PAIRS)}, {literal(r'\\$0')})"
+    decoded = f"""from_json('["' || {escaped} || '"]', 'array<string>', map('maxStringLen', '{_NO_LIMIT}'))[0]"""
+    return _unmarked(bind("field", field, f"IF(field RLIKE {literal(_WITH_ESCAPED_PAIR)}, {decoded}, field)"))
+
+
+def _unmarked(field: str) -> str:
     marks = literal(f'"{_TEXT_MARK}({_FRACTION})"|{_TEXT_MARK}')
     return f"regexp_replace({field}, {marks}, '$1')"
 
@@ -164,7 +184,7 @@ def _is_filled(field: str) -> str:
 def _number(field: str) -> str:
     # A number beyond the range of a double is read as the word Infinity in quotes.
     others = """map('true', 1D, '"Infinity"', double('inf'), '"-Infinity"', double('-inf'))"""
-    return f"""IF({text(field)} RLIKE {literal(_NUMERIC_TEXT)}, double({text(field)}),
+    return f"""IF({_unmarked(field)} RLIKE {literal(_NUMERIC_TEXT)}, double({_unmarked(field)}),
         coalesce(try_element_at({others}, {field}), double('NaN')))"""
 
 

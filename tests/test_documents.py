@@ -49,6 +49,13 @@ def test_escaped_keys_are_keys_and_numbers_keep_their_spelling(check):
     check("order_id", ids | {'{"id": 0.00}': "", '{"id": ": 1.5"}': ": 1.5", '{"id": "a\\": 1.5"}': 'a": 1.5'})
 
 
+def test_emoji_in_objects_stay_characters_and_escapes_in_text_stay_text(check):
+    nested = ['{"🍅":["a🍅𠮷",1.50,"[","0"]}', r'["🍅\"\\\n","\\uD83C\\uDF45","\\🍅"]']
+    texts = {r'"[\\uD83C\\uDF45"': r"[\uD83C\uDF45", r'"{\"🍅\": \"{\"}"': '{"🍅": "{"}', '"[]"': "[]"}
+    spelled = dict(zip(nested, nested)) | texts | {r'["\uD83C\uDF45"]': '["🍅"]'}
+    check("order_id", {f'{{"id": {sent}}}': stored for sent, stored in spelled.items()})
+
+
 def test_only_exactly_one_strict_value_is_json(feed):
     valid = {
         ' {"a": 1, "a": 2}\n': "object",
