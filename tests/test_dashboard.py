@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -154,6 +155,16 @@ def test_publishing_again_updates_the_database_without_doubling_rows(data, expor
     }
 
 
+def test_publishing_names_the_rows_whose_parent_is_missing(spark, export):
+    orders = [order("1", customer_id="gone"), order("2")]
+    store = export(shop_orders=orders, shop_order_items=[line("1", 1), line("lost", 1)]).store()
+    publishing.publish_store(store, Mock(query=lambda _: spark.sql("SELECT 0 AS n, 0 AS links, 0 AS amount")))
+    assert sorted(rows(store.read(publishing.DANGLING_ROWS))) == [
+        ("shop_order_items", "lost-1", "lost", "withheld"),
+        ("shop_orders", "1", "gone", "unlinked"),
+    ]
+
+
 def test_standard_merge_sql_tolerates_rows_that_were_staged_twice():
     connection = duckdb.connect()
     for sql in (database.create_table_sql(CUSTOMERS), *database.create_staging_sql(CUSTOMERS, "run")):
