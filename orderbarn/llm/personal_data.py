@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderbarn.functions.arrays import bind
+from orderbarn.functions.arrays import bind, running
 from orderbarn.functions.text import literal, literals
 from orderbarn.llm.corpus import DOCUMENT_KEY, PACKED_TEXT, TEXT, pack, unpack
 from orderbarn.llm.spans import cut, find_spans, fixed_width, replace_spans
@@ -40,6 +40,9 @@ _LETTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_LETTER}+"
 # The ends of an excerpt may cut through a word, so only terms with something on either side count there.
 _WHOLE_TERM = f"(?s)(?<=.)(?<!{_LETTER}){_LETTER}++(?=.)"
+_UP_TO_TERM_END = f"[^{_LETTER[1:-1]}]*+(?:{_LETTER}++|\\z)"
+# The sieve for disclosing terms has at most so many cells of 64 bits, however many terms there are.
+_SIEVE_CELLS = 500_000
 _DIGITS = "regexp_replace(span.value, '[^0-9]', '')"
 
 # By kind: what a text must hold to be searched, the pattern, and the test of a match. Possessive repeats and the
@@ -76,14 +79,12 @@ class Policy:
     ``reach``: how many characters before and after an entity count as near it.
     ``protected``: words or phrases, in any case, that are entities of the kind ``protected`` beside the four patterns.
     ``concepts``: the taxonomy for generalising, in the form of ``CONCEPTS``.
-    ``everywhere``: also mask disclosing terms in documents without any entity, at the price of shuffling all texts.
     """
 
     alpha: float = 1.25
     reach: int = 200
     protected: Sequence[str] = ()
     concepts: Mapping[str, Sequence[str]] = field(default_factory=CONCEPTS.copy)
-    everywhere: bool = False
 
     @property
     def ancestors(self) -> dict[str, list[str]]:
@@ -99,8 +100,8 @@ class Policy:
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``spans`` to documents with ``doc_id`` and ``text``: entities by kind and start, then disclosing terms.
 
-    Each span also has its ``replacement``; terms are of the kind ``term``. They are marked wherever they stand in a
-    document that holds an entity. Other documents, null and empty ones included, get no spans. A term has to stand
+    Each span also has its ``replacement``; terms are of the kind ``term``. They are marked wherever they stand, in
+    every document, whether or not it holds an entity. Null and empty texts get no spans. A term has to stand
     near the same entity in two different texts, so copies of one text prove nothing. Every input row counts as a
     document and gives one output row, also where rows or ids repeat or are null. An empty table gives an empty one.
     """
@@ -114,14 +115,19 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _marked(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Only the documents that hold an entity are staged and joined; the others are never shuffled."""
-    searched = compute_once(pack(docs, f"{DOCUMENT_KEY} AS key", f"{TEXT} AS body"), entities=_entities(policy))
-    is_holder = F.lit(policy.everywhere) | (F.size("entities") > 0)
-    holders = stage(searched.where(is_holder).drop("body")).selectExpr("*", f"{PACKED_TEXT} AS body")
-    disclosing = stage(_disclosing_terms(docs, holders, policy))
-    with_terms = join_summary(holders, _term_spans(holders, disclosing, policy), ["key"])
-    marked = with_terms.selectExpr("doc", "body", "entities || nvl(terms, array()) AS spans")
-    return marked.union(searched.where(~is_holder).select("doc", "body", "entities"))
+    """Every text is probed for disclosing terms where it is read; only those with a hit are joined to their hits."""
+    packed, entities = pack(docs, f"{DOCUMENT_KEY} AS key"), _entities(policy)
+
+    def searched(rows: DataFrame, **found: str) -> DataFrame:
+        return compute_once(rows.selectExpr("*", f"{PACKED_TEXT} AS body"), **found)
+
+    holders = stage(searched(packed, entities=entities).where("size(entities) > 0").drop("doc"))
+    hits = stage(_term_hits(docs, stage(_disclosing_terms(docs, holders, policy)), policy))
+    hit_keys = broadcast_if_small(hits.select("key"))
+    with_hits = join_summary(packed.join(hit_keys, "key", "left_semi"), hits, ["key"])
+    marked = searched(with_hits, spans=bind("entities", entities, f"entities || {_outside_entities(_term_spans())}"))
+    others = searched(packed.join(hit_keys, "key", "left_anti"), spans=entities)
+    return marked.drop("hits").unionByName(others)
 
 
 def _entities(policy: Policy) -> str:
@@ -179,17 +185,41 @@ def _disclosing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> Da
     return counted.where(f"{mutual_information} >= {information} / {policy.alpha}").select("term").distinct()
 
 
-def _term_spans(holders: DataFrame, disclosing: DataFrame, policy: Policy) -> DataFrame:
-    """By document ``key``, the occurrences of disclosing terms outside the entities themselves."""
+def _term_hits(docs: DataFrame, disclosing: DataFrame, policy: Policy) -> DataFrame:
+    """By document ``key``, the ``hits``: the words that are disclosing terms, each with its number in the text.
+
+    The terms grow with the corpus, so what is broadcast is a Bloom filter of them. Only words that pass it are joined.
+    """
     unsafe = {row.term for row in disclosing.where(F.col("term").isin(list(policy.concepts))).collect()}
     safe = {term: [concept for concept in above if concept not in unsafe] for term, above in policy.ancestors.items()}
     table = literals(text for term, above in safe.items() if above for text in (term, above[0]))
     replacement = f"nvl(try_element_at(map({table}), term), '{REMOVED}')" if table else f"'{REMOVED}'"
 
-    covered = "flatten(transform(entities, entity -> sequence(entity.start, entity.end - 1)))"
-    words = holders.selectExpr("key", f"explode({find_spans('body', _TERM, 'term')}) AS span")
-    found = words.withColumn("term", F.lower("span.value")).join(broadcast_if_small(disclosing), "term")
-    inside = holders.selectExpr("key", f"explode({covered}) AS start").distinct()
-    once_each = found.withColumn("start", F.col("span.start")).dropDuplicates(["key", "start"])
-    outside = once_each.join(inside, ["key", "start"], "left_anti")
-    return aggregate(outside, ["key"], f"sort_array(collect_set({_with_replacement(replacement)})) AS terms")
+    cell = f"pmod(xxhash64(term), {_SIEVE_CELLS}) AS cell"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(term), {shift}) & 63))" for shift in (40, 46, 52))
+    sieve = F.broadcast(aggregate(disclosing, [cell], f"bit_or({bits}) AS taken"))
+    numbered = f"posexplode(regexp_extract_all({TEXT}, {literal(_TERM)}, 0)) AS (number, word)"
+    words = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text").selectExpr("key", numbered)
+    probed = words.withColumn("term", F.lower("word")).selectExpr("*", cell).join(sieve, "cell")
+    found = probed.where(f"(({bits}) & ~taken) = 0").join(disclosing, "term")
+    hit = f"struct(number, word, {replacement} AS replacement)"
+    return aggregate(found, ["key"], f"sort_array(collect_set({hit})) AS hits")
+
+
+def _term_spans() -> str:
+    """The spans of a row's ``hits``. Each ends after the stretches of text from one hit to the next, added up."""
+    passed = "nvl(get(hits, turn - 1).number + 1, 0)"
+    stretch = f"length(array_join(slice(steps, {passed} + 1, hit.number + 1 - {passed}), ''))"
+    ends = running(f"transform(hits, (hit, turn) -> {stretch})", "{} + {}")
+    fields = "'start', stop - length(hit.word), 'end', stop, 'kind', 'term', 'value', hit.word"
+    spans = f"zip_with(hits, {ends}, (hit, stop) -> named_struct({fields}, 'replacement', hit.replacement))"
+    return bind("steps", f"regexp_extract_all(body, {literal(_UP_TO_TERM_END)}, 0)", spans)
+
+
+def _outside_entities(terms: str) -> str:
+    """Those spans of terms that do not start inside one of the row's ``entities``."""
+    mark = "named_struct('start', span.start, 'is_term', span.kind = 'term', 'span', span)"
+    reached = running("transform(marks, mark -> IF(mark.is_term, 0, mark.span.end))", "greatest({}, {})")
+    outside = "filter(marks, (mark, turn) -> mark.is_term AND mark.start >= reached[turn]).span"
+    marks = f"sort_array(transform(entities || {terms}, span -> {mark}))"
+    return bind("marks", marks, bind("reached", reached, outside))

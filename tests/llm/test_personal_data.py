@@ -71,7 +71,8 @@ def test_disclosing_terms_are_generalised_or_removed_and_common_ones_stay(spark)
     # Other cities are common, so [CITY] discloses nothing. No other occupation occurs, so [OCCUPATION] would.
     assert cleaned.pop(0) == "Please write to [REMOVED], the [REMOVED] in [CITY]: [EMAIL]"
     assert cleaned.pop(1) == "🍅 [EMAIL] is the office of [REMOVED] in [CITY], [REMOVED]"
-    assert [cleaned[key] for key in sorted(cleaned)] == [texts[2], *["Zork has [EMAIL]"] * 5, *FILLER]
+    assert cleaned.pop(2) == "[REMOVED] is mentioned here without an address"
+    assert [cleaned[key] for key in sorted(cleaned)] == [*["Zork has [EMAIL]"] * 5, *FILLER]
 
 
 def test_alpha_sets_the_threshold_and_words_can_be_protected(spark):
@@ -85,12 +86,22 @@ def test_alpha_sets_the_threshold_and_words_can_be_protected(spark):
     assert (first(1.09), first(1.10)) == ("[PROTECTED] needs blorpazine", "[PROTECTED] needs [REMOVED]")
 
 
-def test_terms_can_be_masked_in_documents_without_an_entity(spark):
+def test_terms_are_masked_in_documents_without_an_entity(spark):
     texts = ["Quibble q@farm.example", "q@farm.example Quibble", "Quibble alone", None, *FILLER]
-    cleaned = keyed(sanitise(documents(spark, texts), Policy(everywhere=True)), "doc_id", "text")
+    cleaned = keyed(sanitise(documents(spark, texts)), "doc_id", "text")
     assert [cleaned[key] for key in range(2, len(texts))] == ["[REMOVED] alone", None, *FILLER]
 
 
+def test_every_occurrence_outside_an_entity_gets_a_span(spark):
+    texts = ["Quibble quibble@farm.example", "quibble@farm.example Quibble", "🍅 İ QUIBBLE, quibbles\n𝒳 quibble!?"]
+    found = located(keyed(find_personal_data(documents(spark, texts + FILLER)), "doc_id", "spans"))
+    assert {key: spans for key, spans in found.items() if spans} == {
+        0: [("email", 8, 28), ("term", 0, 7)],
+        1: [("email", 0, 20), ("term", 21, 28)],
+        2: [("term", 4, 11), ("term", 24, 31)],
+    }
+
+
 def test_repeated_rows_do_not_hide_a_disclosing_term(spark):
     given = [*[(None, "Quibble q@farm.example, q@farm.example")] * 100, (-1, "q@farm.example Quibble")]
     cleaned = sanitise(frame(spark, DOCUMENTS, [*given, *enumerate(FILLER)])).where("text LIKE '%[EMAIL]%'")
