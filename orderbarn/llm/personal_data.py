@@ -6,7 +6,7 @@ is not enough if a surname or a staff number beside them points to the same pers
 
     PMI(c; t) >= IC(c) / alpha,  with  PMI(c; t) = log(p(c, t) / (p(c) p(t)))  and  IC(c) = -log p(c),
 
-where p(c), p(t) and p(c, t) are the shares of all documents that hold c, t, and t near c. Such a term is generalised
+where p(c), p(t) and p(c, t) are the shares of all documents that hold c, t, and both. Such a term is generalised
 to its nearest broader concept that discloses nothing, or else removed.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orderbarn.functions.arrays import bind, running
 from orderbarn.functions.text import literal, literals
 from orderbarn.llm.corpus import DOCUMENT_KEY, PACKED_TEXT, TEXT, pack, unpack
-from orderbarn.llm.spans import cut, find_spans, fixed_width, replace_spans
+from orderbarn.llm.spans import find_spans, replace_spans
 from orderbarn.operators.frames import aggregate, broadcast_if_small, compute_once, join_summary
 from orderbarn.sources.files import stage
 
@@ -38,8 +38,6 @@ REMOVED = "[REMOVED]"
 
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_LETTER}+"
-# The ends of an excerpt may cut through a word, so only terms with something on either side count there.
-_WHOLE_TERM = f"(?s)(?<=.)(?<!{_LETTER}){_LETTER}++(?=.)"
 _UP_TO_TERM_END = f"[^{_LETTER[1:-1]}]*+(?:{_LETTER}++|\\z)"
 # The sieve for disclosing terms has at most so many cells of 64 bits, however many terms there are.
 _SIEVE_CELLS = 500_000
@@ -76,13 +74,11 @@ class Policy:
     """What to protect, and how strictly.
 
     ``alpha``: at 1, only a term that never occurs without its entity discloses it; larger values mask more.
-    ``reach``: how many characters before and after an entity count as near it.
     ``protected``: words or phrases, in any case, that are entities of the kind ``protected`` beside the four patterns.
     ``concepts``: the taxonomy for generalising, in the form of ``CONCEPTS``.
     """
 
     alpha: float = 1.25
-    reach: int = 200
     protected: Sequence[str] = ()
     concepts: Mapping[str, Sequence[str]] = field(default_factory=CONCEPTS.copy)
 
@@ -102,7 +98,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Each span also has its ``replacement``; terms are of the kind ``term``. They are marked wherever they stand, in
     every document, whether or not it holds an entity. Null and empty texts get no spans. A term has to stand
-    near the same entity in two different texts, so copies of one text prove nothing. Every input row counts as a
+    with the same entity in two different texts, so copies of one text prove nothing. Every input row counts as a
     document and gives one output row, also where rows or ids repeat or are null. An empty table gives an empty one.
     """
     return unpack(_marked(docs, policy), spans="spans")
@@ -147,10 +143,10 @@ def _with_replacement(replacement: str) -> str:
     return f"named_struct({fields}, 'replacement', {replacement})"
 
 
-def _terms(text: str, pattern: str, policy: Policy) -> str:
+def _terms(text: str, policy: Policy) -> str:
     """The distinct terms of a text and the concepts above them."""
     ancestors = policy.ancestors
-    terms = f"regexp_extract_all(lower({text}), {literal(pattern)}, 0)"
+    terms = f"regexp_extract_all(lower({text}), {literal(_TERM)}, 0)"
     if not ancestors:
         return f"array_distinct({terms})"
     table = ", ".join(f"{literal(term)}, array({literals(above)})" for term, above in ancestors.items())
@@ -161,27 +157,25 @@ def _terms(text: str, pattern: str, policy: Policy) -> str:
 
 def _disclosing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
     """The terms and concepts that disclose some entity, by counts over all documents."""
-    excerpt = cut("wide", f"greatest(span.start - {policy.reach}, 0)", f"span.end + {policy.reach} + 2")
-    near = _terms(f"replace({excerpt}, span.value, ' ')", _WHOLE_TERM, policy)
     entity = f"span.kind || ':' || IF(span.kind IN ('card', 'phone'), {_DIGITS}, lower(span.value))"
-    mention = f"named_struct('entity', xxhash64({entity}), 'start', span.start, 'near', {near})"
-    all_mentions = bind("wide", fixed_width("' ' || body || ' '"), f"transform(entities, span -> {mention})")
-    mentions = holders.selectExpr("key", f"inline({all_mentions})")
-    # Repeated rows share a key. Sets keep their group the size of one row, and ``copies`` counts them all the same.
-    merged = "array_distinct(flatten(collect_set(near))) AS near", "count(*) DIV size(collect_set(start)) AS copies"
-    contexts = stage(aggregate(mentions, ["key", "entity"], *merged))
-
-    sightings = contexts.selectExpr("entity", "key.text_hash", "copies", "explode(near) AS term")
-    pairs = aggregate(
-        sightings, ["entity", "term"], "sum(copies) AS together", "min(text_hash) != max(text_hash) AS recurs"
-    ).where("recurs")
-    by_entity = aggregate(contexts, ["entity"], "sum(copies) AS with_entity")
-    all_terms = docs.selectExpr(f"explode({_terms(TEXT, _TERM, policy)}) AS term")
+    held = f"explode(array_distinct(transform(entities, span -> xxhash64({entity})))) AS entity"
+    mentions = aggregate(holders.selectExpr("key.text_hash", held), ["text_hash", "entity"], "count(*) AS copies")
+    figures = "sum(copies) AS with_entity", "count(*) AS texts", "bit_xor(text_hash) AS texts_hash"
+    recurring = aggregate(mentions, ["entity"], *figures).where("texts > 1")
+    # Entities in the very same texts have the same counts, so one stands for all. Otherwise two versions of a long
+    # list of addresses would pair each address with each word.
+    leading = aggregate(recurring, ["with_entity", "texts", "texts_hash"], "min(entity) AS entity")
+    contexts = stage(join_summary(mentions, leading, ["entity"], "inner"))
+
+    texts = holders.select("key.text_hash", "body").join(contexts, "text_hash", "left_semi").distinct()
+    sightings = texts.selectExpr("text_hash", f"explode({_terms('body', policy)}) AS term").join(contexts, "text_hash")
+    pairs = aggregate(sightings, ["entity", "with_entity", "term"], "sum(copies) AS together", "count(*) > 1 AS recurs")
+    all_terms = docs.selectExpr(f"explode({_terms(TEXT, policy)}) AS term")
     by_term = aggregate(all_terms, ["term"], "count(*) AS with_term")
 
-    counted = join_summary(join_summary(pairs, by_entity, ["entity"]), by_term, ["term"])
+    counted = join_summary(pairs.where("recurs"), by_term, ["term"])
     information = f"ln({docs.count()} / with_entity)"
-    mutual_information = f"{information} + ln(together / greatest(with_term, together))"
+    mutual_information = f"{information} + ln(together / with_term)"
     return counted.where(f"{mutual_information} >= {information} / {policy.alpha}").select("term").distinct()
 
 

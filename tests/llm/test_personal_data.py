@@ -102,6 +102,14 @@ def test_every_occurrence_outside_an_entity_gets_a_span(spark):
     }
 
 
+def test_a_term_counts_however_far_it_stands_from_the_entity(spark):
+    letter = " please write to the office" * 40
+    texts = [f"Quibble{letter} q@farm.example 10.0.0.1", f"10.0.0.1 q@farm.example{letter} Quibble"]
+    cleaned = keyed(sanitise(documents(spark, [*texts, *FILLER, *["10 0 1"] * 9])), "doc_id", "text")
+    assert [cleaned.pop(0), cleaned.pop(1)] == [f"[REMOVED]{letter} [EMAIL] [IP]", f"[IP] [EMAIL]{letter} [REMOVED]"]
+    assert set(cleaned.values()) == {*FILLER, "10 0 1"}
+
+
 def test_repeated_rows_do_not_hide_a_disclosing_term(spark):
     given = [*[(None, "Quibble q@farm.example, q@farm.example")] * 100, (-1, "q@farm.example Quibble")]
     cleaned = sanitise(frame(spark, DOCUMENTS, [*given, *enumerate(FILLER)])).where("text LIKE '%[EMAIL]%'")
