@@ -23,6 +23,8 @@ HEADER_PATTERNS = (
     r"""order_header["']?\s*:\s*(\{.+?\})(?=\s*[,}])""",
 )
 _HEADER_START = re.compile(r"""order_header["']?\s*:\s*(?=\{)""")
+_JSON_SPACE = re.compile(r"[ \t\n\r]*")
+_CLOSING = {"{": "}", "[": "]"}
 
 
 def unwrap_page_props(pages: DataFrame) -> DataFrame:
@@ -97,12 +99,47 @@ def _first_per_page(hits: DataFrame, fields: str) -> DataFrame:
 
 def _headers(body: str, decode: Callable[[str, int], tuple[object, int]]) -> Iterator[str]:
     """Spark can parse a value that is followed by other text, but cannot tell where it ends. Python's decoder can."""
-    position = 0
+    position, unclosed = 0, set()
     while sign := _HEADER_START.search(body, position):
         position = sign.end()
-        with suppress(ValueError, RecursionError):
-            position = decode(body, position)[1]
+        if position in unclosed:
+            continue
+        opened: list[int] = []
+        with suppress(ValueError):
+            try:
+                position = decode(body, position)[1]
+            except RecursionError:
+                position = _deep_end(body, position, decode, opened)
             yield body[sign.end() : position]
+        # What was open at a fault would run into it again, which would take quadratic time for headers in headers.
+        unclosed.update(opened)
+
+
+def _deep_end(body: str, position: int, decode: Callable[[str, int], tuple[object, int]], opened: list[int]) -> int:
+    """Where an object of any depth ends; ValueError if it is invalid. ``opened`` holds the places of open brackets."""
+
+    def skip(place: int) -> int:
+        return _JSON_SPACE.match(body, place).end()
+
+    def past(sign: str, place: int) -> int:
+        if not body.startswith(sign, place):
+            raise ValueError(f"{sign} expected at {place}")
+        return skip(place + 1)
+
+    while True:
+        if is_first := body.startswith(("{", "["), position):
+            opened.append(position)
+        position = skip(position + 1 if is_first else decode(body, position)[1])
+        while body.startswith(_CLOSING[body[opened[-1]]], position):
+            opened.pop()
+            if not opened:
+                return position + 1
+            position, is_first = skip(position + 1), False
+        if not is_first:
+            position = past(",", position)
+        if body[opened[-1]] == "{":
+            past('"', position)
+            position = past(":", skip(decode(body, position)[1]))
 
 
 def _refuse_constant(name: str) -> None:

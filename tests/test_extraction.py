@@ -148,3 +148,16 @@ def test_patterns_find_flat_headers_and_recovery_finds_nested_ones(feed):
     )
     assert keyed(second_search.search_header_patterns(pages)) == {0: (2, 3, flat)}
     assert keyed(second_search.recover_headers(pages)) == {0: (2, flat), 1: (1, nested)}
+
+
+def test_headers_of_any_depth_are_recovered_if_they_are_valid(feed):
+    def deep(core: str) -> str:
+        return '{"order_header": [' * 20_000 + core + "] }" * 20_000
+
+    valid, flat = deep('{"a": "}\\"🍅", "a": [], "b" : {}}, -1.5e3, null'), '{"id": 1}'
+    faults = ["NaN", "1,", "1 2", "{1: 2}", '{"a" 1}', '{"a": 1,}', "[}", "[] []"]
+    scripts = [valid, *(f"{deep(fault)}, order_header: {flat}" for fault in faults), deep(f"order_header: {flat}")]
+    pages = feed([CODE(f"order_header: {script};") for script in scripts])
+    expected = dict(enumerate([valid, *[flat] * (len(faults) + 1)]))
+    assert keyed(second_search.recover_headers(pages), "page_id", "json_text") == expected
+    assert keyed(second_search.rescued_documents(pages), "doc_id", "raw") == expected
