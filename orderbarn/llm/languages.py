@@ -5,6 +5,7 @@ language knows scores its log frequency in each. Any other word scores the mean
 the greatest length for which it has some. What a language lacks scores a floor there.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,11 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderbarn.functions.text import literal
-from orderbarn.llm.batches import Characters, Tokens, ranges, records
-from orderbarn.llm.corpus import TEXT, attach
+from orderbarn.functions.arrays import bind
+from orderbarn.functions.text import literal, literals
+from orderbarn.llm.batches import Characters, Tokens, offsets_of, ranges, records
+from orderbarn.llm.corpus import TEXT, pack, unpack
 from orderbarn.operators.frames import aggregate, broadcast_if_small
-from orderbarn.sources.files import Scratch
+from orderbarn.sources.feeds import union_feeds
+from orderbarn.sources.files import Scratch, stage
 
 UNDETERMINED = "und"
 
@@ -25,86 +28,133 @@ _WORD = r"\p{L}[\p{L}\p{M}]*"
 _WORDS = f"regexp_extract_all(lower({TEXT}), {literal(_WORD)}, 0)"
 # Whole words are stored as features of this size.
 _WHOLE = 0
+_TEXT_HASH = "xxhash64(text) AS text_hash"
+# Multiples of a power of two add up exactly, so a score does not depend on the order in which a shuffle delivers them.
+_ON_GRID = f"rint({{}} * {2**26}) / {2**26}"
+_SUMMED_GAIN = f"sum(IF(lang_no = {{}}, {_ON_GRID.format('gain')}, 0D))"
 
 
-class Frequencies:
-    """The features of one size, by hash: each language that has one, and how far above the floor it scores there."""
+class CommonWords:
+    """The words held in memory, by hash: each language that has one, and how far above the floor it scores there."""
 
-    def __init__(self, features: pa.Table, languages: list[str]):
-        hashes = Characters(features["feature"].combine_chunks()).hashes()
+    def __init__(self, words: pa.Table, language_count: int):
+        hashes = Characters(words["word"].combine_chunks()).hashes()
         order = np.argsort(hashes)
         self.hashes, self.starts, self.counts = np.unique(hashes[order], return_index=True, return_counts=True)
-        self.languages = pc.index_in(features["lang"], pa.array(languages, pa.string())).to_numpy()[order]
-        self.gains = features["gain"].to_numpy()[order]
+        self.languages = words["lang_no"].to_numpy()[order]
+        self.gains = words["gain"].to_numpy()[order]
+        self.language_count = language_count
 
-    def score(self, words: np.ndarray, hashes: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Add to each word's ``scores`` the mean over its known features, and return the words that have some."""
-        places = np.searchsorted(self.hashes, hashes, side="right") - 1
-        is_known = self.hashes[places] == hashes
-        words, places = words[is_known], places[is_known]
-        entries, owners = ranges(self.starts[places], self.counts[places]), np.repeat(words, self.counts[places])
-        np.add.at(scores, (self.languages[entries], owners), self.gains[entries] / np.bincount(words)[owners])
-        return words
+    def score(self, words: pa.ListArray) -> pa.StructArray:
+        """For each text, the ``totals`` of its common words by language, and all its ``other_words``."""
+        tokens = Tokens(words)
+        hashes = Characters(tokens.distinct).hashes()
+        places = np.searchsorted(self.hashes, hashes)
+        is_common = places < np.searchsorted(self.hashes, hashes, side="right")
+        starts, counts = self.starts[places[is_common]], self.counts[places[is_common]]
+        entries, scores = ranges(starts, counts), np.zeros((self.language_count, len(hashes)))
+        scores[self.languages[entries], np.repeat(np.flatnonzero(is_common), counts)] = self.gains[entries]
+        totals = np.array([tokens.row_sums(language) for language in scores], float).T
+        others = tokens.distinct.take(tokens.numbers[~is_common[tokens.numbers]])
+        other_words = pa.ListArray.from_arrays(offsets_of(tokens.row_sums(~is_common).astype(int)), others)
+        return records(has_words=tokens.counts > 0, totals=totals.tolist(), other_words=other_words)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, from the most words to the fewest, and the frequencies by feature size in order of backoff."""
+    """The languages, from the most words to the fewest, and how far above the floor every feature scores in them.
 
-    languages: list[str]
-    frequencies: dict[int, Frequencies]
+    ``words`` has a ``gain`` by ``word`` and ``lang_no``. ``ngrams`` has, by size in order of backoff, tables of each
+    ``ngram`` and its ``gains`` in all languages. The tables last as long as the application.
+    """
 
-    def predict(self, words: pa.ListArray) -> pa.StructArray:
-        tokens = Tokens(words)
-        letters = Characters.of_words(tokens.distinct)
-        scores = np.zeros((len(self.languages), len(tokens.distinct)))
-        is_open = np.ones(len(tokens.distinct), bool)
-        for size, frequencies in self.frequencies.items():
-            owners, hashes = letters.ngram_hashes(size) if size else (np.arange(len(is_open)), letters.hashes())
-            is_open[frequencies.score(owners[is_open[owners]], hashes[is_open[owners]], scores)] = False
-        totals = np.array([tokens.row_sums(language) for language in scores])
-        confidence = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        has_words = tokens.counts > 0
-        best = np.where(has_words, np.array(self.languages, object)[totals.argmax(axis=0)], UNDETERMINED)
-        return records(lang_pred=best, score=confidence * has_words)
+    languages: list[str]
+    common: CommonWords | None
+    words: DataFrame | None
+    ngrams: dict[int, DataFrame]
 
 
 def learn_languages(docs: DataFrame, longest_ngram: int = 4, max_features: int = 5_000_000) -> LanguageModel:
-    """Count the words and n-grams of all documents that have a ``lang`` and a ``text``.
+    """Count the words and n-grams of all documents that have a ``lang`` and a ``text``. The model keeps them all.
 
-    The model keeps the features above a relative frequency that is set so that there can be at most ``max_features``.
-    Without any labelled word, the model knows no language.
+    At most ``max_features`` counts of common words are also held in memory, which spares those words a join. The floor
+    lies below the rarest feature. Without any labelled word, the model knows no language.
     """
     sizes = [_WHOLE, *range(longest_ngram, 0, -1)]
-    words = docs.where("lang IS NOT NULL").selectExpr("lang", f"explode({_WORDS}) AS word")
-    with Scratch(docs.sparkSession) as scratch:
-        counts = aggregate(words, ["lang", "word"], "count(*) AS uses")
-        whole = scratch.stage(counts.selectExpr("lang", f"{_WHOLE} AS size", "' ' || word || ' ' AS feature", "uses"))
-        features = whole.union(scratch.stage(_count_ngrams(whole, sizes[1:])))
-        totals = scratch.stage(aggregate(features, ["lang", "size"], "sum(uses) AS total"))
-        languages = [row.lang for row in totals.where(f"size = {_WHOLE}").orderBy(F.desc("total"), "lang").collect()]
-        least = max(len(languages), 1) * len(sizes) / max_features
-        frequent = features.join(broadcast_if_small(totals), ["lang", "size"]).where(f"uses / total >= {least}")
-        kept = frequent.selectExpr("lang", "size", "feature", f"ln(uses / total / {least / 10}) AS gain").toArrow()
-    by_size = {size: kept.filter(pc.field("size") == size) for size in sizes}
-    return LanguageModel(languages, {size: Frequencies(rows, languages) for size, rows in by_size.items() if len(rows)})
+    labelled = docs.where("lang IS NOT NULL").selectExpr("lang", f"explode({_WORDS}) AS word")
+    words = stage(aggregate(labelled, ["lang", "word"], "count(*) AS uses")).withColumn("size", F.lit(_WHOLE))
+    ngrams = stage(_count_ngrams(words, sizes[1:]))
+    totals = stage(aggregate(union_feeds(words, ngrams), ["lang", "size"], "sum(uses) AS total"))
+    largest_first = totals.orderBy(F.desc("total"), "lang").collect()
+    if not (languages := [row.lang for row in largest_first if row.size == _WHOLE]):
+        return LanguageModel([], None, None, {})
+
+    least = len(languages) * max(len(sizes), len(languages)) / max_features
+    floor = min(len(languages) * len(sizes) / max_features, 1 / largest_first[0].total) / 10
+    gain = f"ln(uses / total / {floor}D) AS gain"
+    numbered = F.broadcast(totals.selectExpr("*", f"array_position(array({literals(languages)}), lang) - 1 AS lang_no"))
+    words, ngrams = (counts.join(numbered, ["lang", "size"]).selectExpr("*", gain) for counts in (words, ngrams))
+    frequent = F.broadcast(words.where(f"uses / total >= {least}D").select("word"))
+    common = words.join(frequent, "word", "left_semi").select("word", "lang_no", "gain").toArrow()
+    by_ngram = stage(aggregate(ngrams, ["size", "ngram"], f"{_each(languages, _SUMMED_GAIN)} AS gains"))
+    by_size = {size: by_ngram.where(f"size = {size}").drop("size") for size in sizes[1:]}
+    all_words = words.select("word", "lang_no", "gain")
+    return LanguageModel(languages, CommonWords(common, len(languages)), all_words, by_size)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language among the learned ones, from ``text`` alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language. Ties
-    go to the language with more training words. Rows are judged one by one, so none is added, dropped or shuffled.
+    go to the language with more training words. No row is added or dropped. Common words are scored where they are
+    read; the others are joined to the model's tables.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    predict = F.arrow_udf(lambda words: model.predict(words), "lang_pred string, score double")
-    return attach(docs, predict(F.expr(_WORDS)))
+    common, fields = model.common, "has_words boolean, totals array<double>, other_words array<string>"
+    score = F.arrow_udf(lambda words: common.score(words), fields)
+    scored = docs.select(F.expr(_TEXT_HASH), score(F.expr(_WORDS)).alias("found"))
+    with Scratch(docs.sparkSession) as scratch:
+        texts = scratch.stage(scored.selectExpr("monotonically_increasing_id() AS text_no", "text_hash", "found.*"))
+        parts = union_feeds(texts.where("has_words"), *_other_totals(texts, model, scratch))
+        totals = f"{_each(model.languages, 'sum(totals[{}])')} AS totals"
+        summed = aggregate(parts, ["text_no"], "max(text_hash) AS text_hash", totals)
+        best = f"array({literals(model.languages)})[array_position(totals, array_max(totals)) - 1] AS lang"
+        odds = bind("best", "array_max(totals)", "aggregate(totals, 0D, (odds, total) -> odds + exp(total - best))")
+        verdicts = stage(aggregate(summed, ["text_hash"], f"min(struct({best}, 1 / {odds} AS score)) AS verdict"))
+    judged = pack(docs, _TEXT_HASH).join(broadcast_if_small(verdicts), "text_hash", "left")
+    return unpack(judged, lang_pred=f"nvl(verdict.lang, '{UNDETERMINED}')", score="nvl(verdict.score, 0D)")
+
+
+def _other_totals(texts: DataFrame, model: LanguageModel, scratch: Scratch) -> Iterator[DataFrame]:
+    """What ``other_words`` add to the ``totals`` of each ``text_no``: known words, then the rest by n-gram size."""
+    words = texts.selectExpr("text_no", "explode(other_words) AS word").join(model.words, "word", "left")
+    figures = "count(*) AS uses", f"{_each(model.languages, _SUMMED_GAIN)} AS totals"
+    looked_up = scratch.stage(aggregate(words, ["text_no", "IF(gain IS NULL, word, NULL) AS unseen"], *figures))
+    yield looked_up.where("unseen IS NULL")
+    unseen, mean = looked_up.where("unseen IS NOT NULL"), "uses * " + _ON_GRID.format("avg(gains[{}])")
+    for size, known in model.ngrams.items():
+        if unseen.isEmpty():
+            return
+        keys = ["text_no", "unseen", "uses"]
+        ngrams = unseen.selectExpr(*keys, f"explode_outer({_ngrams('unseen', size)}) AS ngram")
+        found = ngrams.join(broadcast_if_small(known), "ngram", "left")
+        means = scratch.stage(aggregate(found, keys, f"{_each(model.languages, mean)} AS totals"))
+        yield means.where("totals[0] IS NOT NULL")
+        unseen = means.where("totals[0] IS NULL")
+
+
+def _each(languages: list[str], figure: str) -> str:
+    """An array of one figure per language, whose number takes the place of ``{}``."""
+    return f"array({', '.join(map(figure.format, range(len(languages))))})"
+
+
+def _ngrams(word: str, size: int) -> str:
+    return f"regexp_extract_all(' ' || {word} || ' ', '(?=(.{{{size}}})).', 1)"
 
 
 def _count_ngrams(words: DataFrame, sizes: list[int]) -> DataFrame:
     """N-grams are cut from each distinct word once, and weighted by its uses."""
-    by_size = ", ".join(f"regexp_extract_all(feature, '(?=(.{{{size}}})).', 1)" for size in sizes)
+    by_size = ", ".join(_ngrams("word", size) for size in sizes)
     ngrams = words.selectExpr("lang", "uses", f"explode(concat({by_size})) AS ngram")
-    counts = aggregate(ngrams, ["lang", "ngram"], "sum(uses) AS uses")
-    return counts.selectExpr("lang", "length(ngram) AS size", "ngram AS feature", "uses")
+    return aggregate(ngrams, ["lang", "ngram"], "sum(uses) AS uses").selectExpr("*", "length(ngram) AS size")

@@ -42,6 +42,22 @@ def test_scores_are_those_of_a_plain_backoff(spark):
     assert predicted == {key: plain_prediction(training, text, 1e-5) for key, text in enumerate(texts)}
 
 
+@pytest.mark.parametrize("max_features", [1, 150], ids=["no word in memory", "one word in memory"])
+def test_words_and_ngrams_beyond_the_memory_limit_still_count(spark, max_features):
+    chance = random.Random(6)
+    training = {
+        "aa": prose(chance, 90, "ka ri mo ta") + " sunésuné" + " to" * 30,
+        "bb": prose(chance, 80, "su né ka") + " to",
+    }
+    texts = ["sunésuné", "to", "qé qé", *(prose(chance, 2, "ka ri mo su né q") + " to" for _ in range(60))]
+    samples = frame(spark, DOCUMENTS, [(0, text, lang) for lang, text in training.items()])
+    model = learn_languages(samples, max_features=max_features)
+    predicted = keyed(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score")
+    floor = 0.1 / sum(len(features(word, 1)) for word in training["aa"].split())
+    assert predicted[0][0] == "aa"
+    assert predicted == {key: plain_prediction(training, text, floor) for key, text in enumerate(texts)}
+
+
 def test_texts_without_letters_and_ties(spark):
     model = learn_languages(frame(spark, DOCUMENTS, [(0, "x", "aa"), (1, "x x", "bb")]))
     predicted = keyed(identify_languages(documents(spark, ODD_TEXTS), model), "doc_id", "lang_pred", "score")
