@@ -19,6 +19,9 @@ JOBS = {
     "contamination": queries.benchmark_contamination,
     "pieces": queries.document_pieces,
     "secrets": queries.secret_spans,
+    "whitening": queries.whitened_embeddings,
+    "byte-pairs": queries.document_byte_pairs,
+    "prefixes": queries.conversation_prefixes,
 }
 
 

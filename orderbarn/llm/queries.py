@@ -3,19 +3,23 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderbarn.functions.text import literals
 from orderbarn.llm import (
+    byte_pairs,
     decontamination,
     languages,
     neighbours,
     personal_data,
     pieces,
+    prefix_trie,
     quality,
     secrets,
     simhash,
     toxicity,
     url_filter,
+    whitening,
 )
 from orderbarn.llm.corpus import read_corpus_table, read_documents
 from orderbarn.llm.spans import describe_spans
@@ -100,6 +104,28 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return _span_report(secrets.find_secrets(_texts(spark, folder)), [rule.kind for rule in secrets.GENERIC_RULES])
 
 
+def whitened_embeddings(spark: SparkSession, folder: str, components: int | None = None) -> DataFrame:
+    """Every embedding's coordinates on the principal components of all, scaled to a variance of 1."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors, components)).select("vec_id", "whitened")
+
+
+def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the number of its byte-level BPE tokens, a digest of their ids, and one of what they decode to."""
+    ranks, ids = byte_pairs.load_ranks(), F.col("ids")
+    return byte_pairs.encode(_texts(spark, folder), ranks).select(
+        "doc_id",
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(byte_pairs.pack_ids(ids, ranks), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(ids, ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every beginning that a conversation has, with how many share it and how many bytes sharing it saves."""
+    return prefix_trie.describe_nodes(prefix_trie.build_trie(read_corpus_table(spark, folder, "conversations")))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, folder).select("doc_id", "text")
 
