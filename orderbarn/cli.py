@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderbarn import schemas
 from orderbarn.analytics.selectors import outlined_lists
+from orderbarn.operators.dashboard import OrderFilter
 from orderbarn.operators.deletions import DELETIONS
-from orderbarn.operators.lists import profiles_for
+from orderbarn.operators.lists import profiles_for, try_selectors
 from orderbarn.plans import editing, listing, loading, publishing, serving, watching
 from orderbarn.queries import analytics, dashboard, documents, governance, lists, pages, store, streams
 from orderbarn.queries.dataset import Dataset
@@ -20,7 +21,7 @@ from orderbarn.session import build_session
 from orderbarn.sources.database import Database
 from orderbarn.sources.feeds import read_captured_files, read_stream, read_table, union_feeds, with_job
 from orderbarn.sources.store import Store
-from orderbarn.streaming import ingest, monitors
+from orderbarn.streaming import alarms, ingest, monitors, pairing, payments, repeats, sessions
 from orderbarn.vocabulary import PLATFORMS
 
 Command = Callable[[SparkSession, Namespace], object]
@@ -40,6 +41,14 @@ _GROWING_TABLES = (
     monitors.JOB_STATUS,
     monitors.DAILY_REDIRECTS,
     watching.RUN_LOG,
+    pairing.PAIRS,
+    pairing.UNANSWERED,
+    repeats.DECISIONS,
+    alarms.JUDGED,
+    alarms.LATE_ATTEMPTS,
+    sessions.CAPTURES,
+    sessions.SESSIONS,
+    payments.OVERDUE,
 )
 QUERIES = {
     name: function
@@ -47,6 +56,13 @@ QUERIES = {
     for name, function in getmembers(module, isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def _month_range(text: str) -> tuple[date, date]:
+    first, last = (date.fromisoformat(f"{month}-01") for month in text.split(":"))
+    return first, last
+
+
 _OPTIONS = {
     "store": {"required": True, "help": "folder of the order store"},
     "input": {"required": True, "nargs": "+", "help": "Parquet files or folders of the batch"},
@@ -77,6 +93,11 @@ _OPTIONS = {
     "interval": {"help": "keep running, with a batch every e.g. '1 minute' (default: stop when caught up)"},
     "max-files": {"type": int, "help": "files per batch"},
     "keep-summary": {"action": "store_true", "help": "keep the store's order_summary table current"},
+    "ended": {"action": "store_true", "help": "no more input will come, so put out what is still waiting"},
+    "selectors": {"required": True, "nargs": "+", "help": "CSS selectors"},
+    "months": {"required": True, "nargs": "+", "type": _month_range, "help": "ranges such as 2025-01:2025-03"},
+    "owner": {"help": "only this owner's orders"},
+    "product": {"help": "only lines whose product name contains this"},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
@@ -131,6 +152,13 @@ def ingest_documents(spark: SparkSession, args: Namespace) -> DataFrame:
     return loading.ingest_documents(batch, Store(spark, args.store), _run_time(args), args.carry_owner, args.mode)
 
 
+@_command(f"{_CAPTURES} store run-time carry-owner output")
+def preview_load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show every value that loading a batch of API responses would add or change."""
+    batch = _captures(spark, args, schemas.ORDER_DOCUMENTS)
+    return loading.preview_load(batch, Store(spark, args.store), _run_time(args), args.carry_owner)
+
+
 @_command(f"{_CAPTURES} responses store run-time carry-owner mode output")
 def collect_pages(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the orders of a batch of detail pages."""
@@ -161,6 +189,19 @@ def collect_redesigned(spark: SparkSession, args: Namespace) -> DataFrame:
     return listing.collect_redesigned_lists(outlined, Store(spark, args.store))
 
 
+@_command(f"{_CAPTURES} selectors output")
+def check_selectors(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count what CSS selectors match in a batch of order lists."""
+    batch = _captures(spark, args, schemas.LIST_PAGES)
+    return try_selectors(batch.selectExpr("*", "'input' AS source"), args.selectors).drop("source")
+
+
+@_command("input store output")
+def match_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Match scraped rows without an id to stored orders, and report the precision."""
+    return listing.match_rows_without_id(_batch(spark, args, schemas.SCRAPED_ROWS), Store(spark, args.store))
+
+
 @_command("input store")
 def append_scraped(spark: SparkSession, args: Namespace) -> bool:
     """Insert already scraped rows as they are."""
@@ -207,6 +248,18 @@ def log_outages(spark: SparkSession, args: Namespace) -> DataFrame:
     return watching.log_outages(*captures, Store(spark, args.store))
 
 
+@_command("store output")
+def outage_orders(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the stored orders that were placed during the logged outages."""
+    return watching.orders_during_outages(Store(spark, args.store))
+
+
+@_command("store months output")
+def top_buyers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List each platform's ten most frequent buyers in ranges of months."""
+    return serving.top_buyers(Store(spark, args.store), args.months)
+
+
 @_command("store run-time output")
 def backfill_owners(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give ownerless customers the owner of their orders."""
@@ -225,6 +278,18 @@ def export_owners(spark: SparkSession, args: Namespace) -> None:
     serving.export_owner_order_lists(Store(spark, args.store), Store(spark, args.publish_to))
 
 
+@_command("store publish-to")
+def refresh_search(spark: SparkSession, args: Namespace) -> None:
+    """Publish sorted copies of the three tables for searching."""
+    serving.publish_for_search(Store(spark, args.store), Store(spark, args.publish_to))
+
+
+@_command("store owner product output")
+def search(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Search the order table of a store, best the one that refresh-search has published."""
+    return serving.search_orders(Store(spark, args.store), OrderFilter(args.owner, product_contains=args.product))
+
+
 @_command("store url output")
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert the store into the dashboard's database."""
@@ -282,6 +347,44 @@ def watch_logins(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return monitors.track_login_redirects(_arrivals(spark, args, schemas.LIST_PAGES), args.store, args.interval)
 
 
+@_command(f"{_STREAM} responses ended")
+def pair_responses(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Pair the base pages that arrive in the inbox with their arriving API responses."""
+    responses = read_stream(spark, args.responses, schemas.ORDER_DOCUMENTS, args.max_files)
+    arriving = _arrivals(spark, args, schemas.DETAIL_PAGES)
+    return pairing.pair_responses(arriving, responses, args.store, args.interval, args.ended)
+
+
+@_command(_STREAM)
+def suppress_repeats(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Decide which arriving requests only repeat one of the last 15 minutes."""
+    return repeats.suppress_repeats(_arrivals(spark, args, schemas.COLLECT_JOBS), args.store, args.interval)
+
+
+@_command("pages lists responses store max-files ended output")
+def watch_failures(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Work off the pages that have arrived, and list the sliding days in which a shop's collection failed too often."""
+    detail_pages = read_stream(spark, args.pages, schemas.DETAIL_PAGES, args.max_files)
+    list_pages = read_stream(spark, args.lists, schemas.LIST_PAGES, args.max_files)
+    responses = read_table(spark, args.responses, schemas.ORDER_DOCUMENTS)
+    alarms.watch_failures(detail_pages, list_pages, responses, args.store, args.ended)
+    return alarms.read_windows(Store(spark, args.store)).where("alarm")
+
+
+@_command("pages lists responses store interval max-files")
+def watch_sessions(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Follow each owner's collection sessions."""
+    feeds = {schemas.DETAIL_PAGES: args.pages, schemas.LIST_PAGES: args.lists, schemas.ORDER_DOCUMENTS: args.responses}
+    captures = (read_stream(spark, path, feed, args.max_files) for feed, path in feeds.items())
+    return sessions.track_sessions(*captures, args.store, args.interval)
+
+
+@_command(_STREAM)
+def watch_payments(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Report the orders that the arriving API responses leave unpaid for more than three days."""
+    return payments.watch_payments(_arrivals(spark, args, schemas.ORDER_DOCUMENTS), args.store, args.interval)
+
+
 @_command("name tables output")
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries on a folder of exported tables."""
@@ -305,5 +408,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             result.show(truncate=40)
         case StreamingQuery() as stream:
             stream.awaitTermination()
+        case [*feeding, StreamingQuery() as stream]:
+            while not stream.awaitTermination(timeout=5):
+                if failure := next(filter(None, (query.exception() for query in feeding)), None):
+                    stream.stop()
+                    raise failure
         case False:
             print("Nothing to write.")

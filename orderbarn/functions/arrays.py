@@ -11,6 +11,14 @@ def first_passing(array: str, item: str, test: str, kind: str) -> str:
     return f"aggregate({array}, CAST(NULL AS {kind}), (passed, {item}) -> coalesce(passed, IF({test}, {item}, NULL)))"
 
 
+def first_above(ascending: str, bound: str) -> str:
+    """The first element of a sorted array that exceeds ``bound``, null if none does, by binary search."""
+    further = "passed + shiftleft(1, power)"
+    powers = f"sequence(int(log2(size({ascending}) + 1)), 0)"
+    step = f"IF(get({ascending}, {further} - 1) <= {bound}, {further}, passed)"
+    return f"get({ascending}, aggregate({powers}, 0, (passed, power) -> {step}))"
+
+
 def bind(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once, then ``body``, which may mention it as ``name`` any number of times."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -1,6 +1,6 @@
 """Dates and instants. Days are UTC days, whatever the session's time zone."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from orderbarn.functions.text import literal
 
@@ -16,6 +16,15 @@ def instant(moment: datetime | date) -> str:
     return f"TIMESTAMP '{moment.replace(tzinfo=moment.tzinfo or UTC).isoformat()}'"
 
 
+def micros(length: timedelta) -> int:
+    return length // timedelta(microseconds=1)
+
+
+def slot_of(number: str, width: int) -> str:
+    """Which of the consecutive slots of this width a whole number lies in. Unlike ``floor(a / b)``, it is exact."""
+    return f"(({number} - pmod({number}, {width})) DIV {width})"
+
+
 def parse_instant(text: str) -> str:
     """Read a real date ``yyyy-MM-dd`` with an optional time and zone; anything else gives null."""
 

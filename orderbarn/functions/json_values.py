@@ -12,35 +12,38 @@ refuses is judged again by the grammar alone, and if it is valid, its shape is r
 """
 
 from orderbarn.functions.arrays import bind, running
-from orderbarn.functions.text import literal
+from orderbarn.functions.text import literal, literals
 
 # What counts as not given: as Spark prints it, leaving out null and "", and as a body may spell it.
 _EMPTY_VALUES = "false,0,0.0,-0.0,[],{}"
 _EMPTY_BODY = r'\A\s*+(?:null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|""|\[\s*\]|\{\s*\})\s*\z'
 _NUMERIC_TEXT = r"\A *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_NO_LIMIT = 2**31 - 1
+# Options for every JSON reader of Spark's. Without them it refuses deep nesting, and long strings and numbers.
+NO_LIMITS = dict.fromkeys(("maxNestingDepth", "maxStringLen", "maxNumLen"), str(_NO_LIMIT))
+_UNLIMITED = literals(text for option in NO_LIMITS.items() for text in option)
+
+# Two Unicode noncharacters. Where a body holds the first itself, a mark is put after it, so removing all marks is exact.
+_MARK = chr(0xFDD0) + chr(0xFDEF)
+_OWN_MARK = r"(?i)\x{FDD0}|\\uFDD0"
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # ``from_json`` gives the same text for "0" as for 0. Strings that could pass for another type, even when spelled with
-# escapes, therefore carry a mark of two Unicode noncharacters while they are read.
-_LOOKALIKE = r'(?=[-0ft\[{\\])(?=(?:true|false|-?0(?:\.0)?)"|[\[{]|[-0.a-z]{0,4}\\u00)'
-_NOT_A_KEY = r'(?!(?:[^"\\]++|\\.)*+"\s*+:)'
-_TEXT_MARK = chr(0xFDD0) + chr(0xFDEF)
-# It also spells fractions anew, as in 1.23456785E7. So those, zero apart, are turned into marked strings too.
-_FRACTION = r"(?=-?[0.]*+[1-9])-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
-# The quote that opens such a string, or the one that closes such a number's key, and what either becomes. The
-# look-ahead comes first because Java keeps what a look-behind has captured even if the match then fails.
-_TO_MARK = rf'"(?:{_LOOKALIKE}{_NOT_A_KEY}|(?=\s*+:\s*+{_FRACTION})(?<=\w("))(\s*+:\s*+)({_FRACTION}))'
-_MARKED = f'"$2$1{_TEXT_MARK}$3$1'
-# A fraction in an array has no key to tell it from text, so it is reached by stepping over whole strings.
-_LISTED_FRACTION = rf"[\[,]\s*+{_FRACTION}\s*+[,\]]"
-_UP_TO_LISTED = rf'\G((?:[^"\[,]++|"(?:[^"\\]++|\\.)*+"|(?!{_LISTED_FRACTION})[\[,])*+[\[,]\s*+)({_FRACTION})'
-_LISTED_MARKED = f'$1"{_TEXT_MARK}$2"'
+# escapes, therefore stand between two marks while they are read.
+_LOOKALIKE = rf'(?=[-0ft\[{{\\])(?=(?:true|false|-?0(?:\.0)?)"|[\[{{]|[-0.a-z]{{0,4}}\\u00)(?!{_CONTENT}"\s*+:)'
+# It also spells fractions anew, as in 1.23456785E7. So those, zero apart, become strings that begin with two marks.
+_FRACTION = r"(?=-?[0.]*+[1-9])-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+_UNMARKED = rf'[^"\d-]*+(?:(?:"(?!{_LOOKALIKE}){_CONTENT}"|(?!{_FRACTION})[\d-][\d.eE+-]*+)[^"\d-]*+)*+'
+_TO_MARK = rf'\G({_UNMARKED})(?:"({_CONTENT})"|({_FRACTION}))'
+_MARKED = f'$1"{_MARK}$2{_MARK}$3"'
+# The one limit of ``from_json`` that cannot be lifted is on keys. So a long key is read as the value of a marked one.
+_LONGEST_KEY = 50_000
+_UP_TO_LONG_KEY = rf'\G((?:[^"]++|"(?!(?:[^"\\]|\\.){{{_LONGEST_KEY // 2},}}+"\s*+:){_CONTENT}")*+)("{_CONTENT}")'
+_BEFORE_KEY, _AFTER_KEY = f'"{_MARK}key":', f',"{_MARK}value"'
+_ALL_MARKS = f'{_BEFORE_KEY}|{_AFTER_KEY}|"{_MARK}{_MARK}([^"]++)"|{_MARK}'
 # In an object or array that it reads as text, it spells a character beyond U+FFFF as two escapes. The second pattern is
 # a quote or backslash that belongs neither to such a pair nor to the escape of a backslash.
 _WITH_ESCAPED_PAIR = r"(?s)\A[\[{].*\\uD[89AB]"
 _OUTSIDE_PAIRS = r'"|\\(?!u005C|uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F])'
-_NO_LIMIT = 2**31 - 1
-# The one limit of ``from_json`` that cannot be lifted is on keys. No key of such a length is read, so it is blanked.
-_LONGEST_KEY = 50_000
-_LONG_KEY = rf'([{{,]\s*+)"(?![\s:,\]}}])(?:[^"\\]|\\.){{{_LONGEST_KEY // 2},}}+"(?=\s*+:)'
 # No shorter body can reach any of VARIANT's limits.
 _SMALLEST_LIMIT = 1000
 
@@ -133,17 +136,17 @@ def read_fields(body: str, fields: str) -> str:
     Next to them, ``is_plain`` tells that the body is strict JSON without any null, and that every object and array is
     where it is declared. Such a body needs no ``shape_of``; the fields of any other count only if it proves valid.
     """
-    blanked = f"""regexp_replace({body}, {literal(_LONG_KEY)}, '$1""')"""
-    readable = f"IF(octet_length({body}) < {_LONGEST_KEY}, {body}, {blanked})"
-    quoted = f"regexp_replace({readable}, {literal(_UP_TO_LISTED)}, {literal(_LISTED_MARKED)})"
-    listed = f"IF({body} RLIKE {literal(_LISTED_FRACTION)}, {quoted}, {readable})"
-    marked = f"regexp_replace({listed}, {literal(_TO_MARK)}, {literal(_MARKED)})"
+    escaped = f"regexp_replace({body}, {literal(_OWN_MARK)}, '$0{_MARK}')"
+    may_hold_mark = f"contains({body}, '{_MARK[0]}') OR contains({body}, {literal(r'\u')})"
+    safe = f"IF({may_hold_mark}, {escaped}, {body})"
+    shortened = f"regexp_replace({escaped}, {literal(_UP_TO_LONG_KEY)}, '$1{_BEFORE_KEY}$2{_AFTER_KEY}')"
+    readable = f"IF(octet_length({body}) < {_LONGEST_KEY}, {safe}, {shortened})"
+    marked = f"regexp_replace({readable}, {literal(_TO_MARK)}, {literal(_MARKED)})"
     read = f"""from_json(
         concat('{{"pair":[', {marked}, ',{{"checksum":', xxhash64({body}), '}}]}}'),
         'pair array<struct<{fields}, checksum: string>>, irregular string',
         map('columnNameOfCorruptRecord', 'irregular',
-            'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-            'maxNestingDepth', '{_NO_LIMIT}', 'maxStringLen', '{_NO_LIMIT}', 'maxNumLen', '{_NO_LIMIT}'))"""
+            'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', {_UNLIMITED}))"""
     is_plain = f"""read.irregular IS NULL AND get(read.pair, 1).checksum <=> string(xxhash64({body}))
         AND NOT contains({body}, 'null')"""
     return f"transform(array({read}), read -> struct(get(read.pair, 0) AS fields, {is_plain} AS is_plain))[0]"
@@ -156,13 +159,19 @@ def text(field: str) -> str:
     """
     unambiguous = f"replace(field, {literal(r'\\')}, {literal(r'\u005C' * 2)})"
     escaped = f"regexp_replace({unambiguous}, {literal(_OUTSIDE_PAIRS)}, {literal(r'\\$0')})"
-    decoded = f"""from_json('["' || {escaped} || '"]', 'array<string>', map('maxStringLen', '{_NO_LIMIT}'))[0]"""
-    return _unmarked(bind("field", field, f"IF(field RLIKE {literal(_WITH_ESCAPED_PAIR)}, {decoded}, field)"))
+    decoded = _decode(f"""concat('"', {escaped}, '"')""")
+    compact = f"IF(field RLIKE {literal(_WITH_ESCAPED_PAIR)}, {decoded}, field)"
+    restored = f"regexp_replace({compact}, {literal(_ALL_MARKS)}, '$1')"
+    is_nested = "startswith(field, '{') OR startswith(field, '[')"
+    return bind("field", field, f"IF({is_nested}, {restored}, {_unmarked('field')})")
+
 
+def _unmarked(scalar: str) -> str:
+    return f"replace({scalar}, '{_MARK}')"
 
-def _unmarked(field: str) -> str:
-    marks = literal(f'"{_TEXT_MARK}({_FRACTION})"|{_TEXT_MARK}')
-    return f"regexp_replace({field}, {marks}, '$1')"
+
+def _decode(quoted: str) -> str:
+    return f"from_json('[' || {quoted} || ']', 'array<string>', map({_UNLIMITED}))[0]"
 
 
 def first_text(*fields: str, default: str = "") -> str:
@@ -192,3 +201,32 @@ def fill_state(variant: str) -> str:
     """'null', 'empty' (false, 0, "", [] or {}) or 'filled'."""
     is_empty = f"""find_in_set(to_json({variant}), '"",{_EMPTY_VALUES}') > 0"""
     return f"IF({variant} IS NULL OR is_variant_null({variant}), 'null', IF({is_empty}, 'empty', 'filled'))"
+
+
+def members(body: str) -> str:
+    """The ``key`` and the compact source text, ``value``, of each member of a valid body, if it is an object.
+
+    The values are cut from the body's own tokens. That is slower than Spark's readers, but has no limit and spells
+    nothing anew. Repeated keys are all listed, in order.
+    """
+    depths = running("transform(tokens, token -> int(token IN ('[', '{')) - int(token IN (']', '}')))", "{} + {}")
+    colons = "array_compact(transform(tokens, (token, place) -> IF(token = ':' AND depths[place] = 1, place, NULL)))"
+    # A value ends before the comma and the key of the next member, or before the closing brace.
+    places = "sequence(colon + 1, nvl(get(colons, number + 1), size(tokens) + 1) - 3)"
+    value = f"array_join(transform({places}, place -> tokens[place]), '')"
+    found = f"transform(colons, (colon, number) -> struct({_decode('tokens[colon - 1]')} AS key, {value} AS value))"
+    tokens = f"regexp_extract_all({body}, {literal(_TOKEN)}, 1)"
+    return bind("tokens", tokens, bind("depths", depths, bind("colons", colons, found)))
+
+
+def member(body: str, key: str) -> str:
+    """The source text of a valid body's last member with this key, or null."""
+    return f"try_element_at(filter({members(body)}, entry -> entry.key = {literal(key)}), -1).value"
+
+
+def may_exceed_limits(body: str) -> str:
+    """Whether a body may have a key, a number or a nesting that ``from_json`` cannot hand over as a value."""
+    is_deep = f"regexp_count({body}, {literal(r'[\[{]')}) >= {_SMALLEST_LIMIT}"
+    has_long_number = f"{body} RLIKE '[0-9.]{{{_SMALLEST_LIMIT // 2}}}'"
+    size = f"octet_length({body})"
+    return f"({size} >= {_LONGEST_KEY} OR ({size} > {_SMALLEST_LIMIT} AND ({is_deep} OR {has_long_number})))"

@@ -8,7 +8,7 @@ flat on pages of any length.
 from html import unescape
 from html.entities import html5
 
-from orderbarn.functions.arrays import bind
+from orderbarn.functions.arrays import bind, running
 from orderbarn.functions.text import literal
 
 # Elements whose content is plain text up to their end tag.
@@ -20,8 +20,6 @@ TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 # A comment, a doctype, or a malformed tag that browsers read as a comment.
 COMMENT = r"<!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)|<(?:[!?]|/(?![a-z]))[^>]*+>?"
 _ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?"""
-# Java's patterns cannot recurse. Past this many templates within each other, the outer ones seem to end early.
-_TEMPLATE_LEVELS = 3
 
 # Numbers, and the oldest names, may lack their semicolon.
 _REFERENCE = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
@@ -39,21 +37,28 @@ def raw_text(name: str) -> str:
 def _next_element(name: str) -> str:
     """Pattern: skip to the next such element and capture what follows its name, with its raw text if it has any.
 
-    A template's content is no part of the page. In a drawing, a tag that ends in "/>" has no content, raw or other.
+    The start and end tags of templates are captured too, whole. In a drawing, a tag that ends in "/>" has no content.
     """
     raw = "|".join(f"<{other}{NAME_END}{TAG_REST}>{raw_text(other)}" for other in RAW_TEXT_ELEMENTS)
-    token = plain = rf"{COMMENT}|{raw}|</?[a-z][^\s/>]*+{TAG_REST}>?|<"
-    for _ in range(_TEMPLATE_LEVELS):
-        token = rf"<template{NAME_END}{TAG_REST}>(?:[^<]++|(?!</template{NAME_END})(?:{token}))*+(?:<[^>]*+>)?|{plain}"
-    drawn = rf"[^<]++|(?!<(?:/svg|{name}){NAME_END})(?:<\w{TAG_REST}(?<=/)>|{plain})"
+    token = rf"{COMMENT}|{raw}|</?[a-z][^\s/>]*+{TAG_REST}>?|<"
+    drawn = rf"[^<]++|(?!<(?:/svg|/template|{name}){NAME_END})(?:<\w{TAG_REST}(?<=/)>|{token})"
     drawing = rf"<svg{NAME_END}{TAG_REST}(?<!/)>(?:{drawn})*+"
+    skipped = rf"(?:[^<]++|(?!<(?:/?template|{name}){NAME_END})(?:{drawing}|{token}))*+"
     content = raw_text(name) if name in RAW_TEXT_ELEMENTS else ""
-    return rf"(?i)\G(?:[^<]++|(?!<{name}{NAME_END})(?:{drawing}|{token}))*+<{name}({TAG_REST}>{content})"
+    return rf"(?i)\G{skipped}(?:<{name}{NAME_END})?+(</?template{TAG_REST}>|{TAG_REST}>{content})"
 
 
 def elements(html: str, name: str) -> str:
-    """A page's elements of one name in document order, as an array to be read with ``attributes`` and ``body``."""
-    return f"regexp_extract_all(coalesce({html}, ''), {literal(_next_element(name))}, 1)"
+    """A page's elements of one name in document order, as an array to be read with ``attributes`` and ``body``.
+
+    A template's content is no part of the page. An element stands outside all templates if the count of their start
+    tags less their end tags is at its lowest so far, which also disregards an end tag that closes nothing.
+    """
+    steps = "transform(tags, tag -> CASE WHEN startswith(tag, '</') THEN -1 ELSE int(startswith(tag, '<')) END)"
+    outside = "filter(tags, (tag, turn) -> NOT startswith(tag, '<') AND counts[turn] = least(lowest[turn], 0))"
+    sifted = bind("counts", running(steps, "{} + {}"), bind("lowest", running("counts", "least({}, {})"), outside))
+    found = f"regexp_extract_all(coalesce({html}, ''), {literal(_next_element(name))}, 1)"
+    return bind("tags", found, f"IF(exists(tags, tag -> startswith(tag, '<')), {sifted}, tags)")
 
 
 def body(element: str) -> str:

@@ -5,13 +5,14 @@ step runs in Python on Arrow batches. Choosing rows and fields is left to Spark.
 """
 
 import re
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderbarn.functions.css import Step, steps_of
 from orderbarn.functions.markup import COMMENT, RAW_TEXT_ELEMENTS, TAG_REST, raw_text
 from orderbarn.functions.text import WHITE_SPACE
 
@@ -60,36 +61,42 @@ _ELEMENT = pa.struct(
 _ELEMENTS = "array<struct<selectors: array<string>, descendants: int, text: string, order_id: string>>"
 # None stands for all selectors.
 Selectors = frozenset[str] | None
+_NO_STEPS: frozenset[Step] = frozenset()
 
 
 class _StartTag:
-    """A start tag with the class and attribute selectors that it matches."""
+    """A start tag with its own class and attribute ``selectors``, and those of the given ``steps`` that it fits."""
 
-    def __init__(self, name: str, rest: str):
-        attributes = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(rest))}
-        classes = filter(None, _SPACES.split(unescape(attributes.pop("class", ""))))
+    def __init__(self, name: str, rest: str, steps: Sequence[Step]):
+        attributes = {key.lower(): unescape("".join(value)) for key, *value in reversed(_ATTRIBUTE.findall(rest))}
         self.name = name.lower()
+        self.steps = [step for step in steps if step.fits_tag(self.name, attributes)]
+        classes = filter(None, _SPACES.split(attributes.pop("class", "")))
         self.selectors = [f".{key}" for key in classes] + [f"[{key}]" for key in attributes]
         if not self.selectors and self.name in _BARE_ROWS:
             self.selectors = [self.name]
         self.closes_itself = rest.endswith("/")
         self.is_hidden_input = self.name == "input" and attributes.get("type", "").lower() == "hidden"
-        self.order_id = unescape(attributes["data-order-id"]) if "data-order-id" in attributes else None
+        self.order_id = attributes.get("data-order-id")
 
 
 class _StartTags(dict):
     """Start tags by name and attribute text. Pages repeat the same few, so each is read once."""
 
+    def __init__(self, steps: Sequence[Step]):
+        self.steps = steps
+
     def __missing__(self, source: tuple[str, str]) -> _StartTag:
-        return self.setdefault(source, _StartTag(*source))
+        return self.setdefault(source, _StartTag(*source, self.steps))
 
 
 class _Tree:
     """A page's tree. A node is a text or a pair of a start tag and the list of its child nodes."""
 
     def __init__(self, html: str, tags: _StartTags):
-        self.top: list = []
-        self.open = [("html", self.top)]
+        self.tags, self.top = tags, []
+        # The name, the children and the start tag of each open element.
+        self.open = [("html", self.top, None)]
         position = 0
         while position < len(html):
             token = _TOKEN.match(html, position)
@@ -124,7 +131,7 @@ class _Tree:
             del self.open[depth:]
 
     def _add(self, node: object, may_stay_in_table: bool) -> None:
-        name, children = self.open[-1]
+        name, children, _ = self.open[-1]
         if name in _TABLE_FRAME and not may_stay_in_table:
             # Browsers move whatever stands between the cells of a table in front of the table.
             self.open[self._find(("table",), ()) - 1][1].insert(-1, node)
@@ -137,7 +144,7 @@ class _Tree:
             if depth := self._find(parents, _TABLE_SCOPES):
                 del self.open[depth + 1 :]
             elif self._find(("table",), _TABLE_SCOPES):
-                self._start(_StartTag(parents[0], ""))
+                self._start(self.tags[parents[0], ""])
             else:
                 return
         if name in _ENDS_PREVIOUS:
@@ -151,7 +158,7 @@ class _Tree:
         is_inert = name == "template"
         self._add((tag, [] if is_inert else children), is_inert or tag.is_hidden_input or bool(parents))
         if name not in _VOID and not (tag.closes_itself and (name in _FOREIGN or self._is_foreign())):
-            self.open.append((name, children))
+            self.open.append((name, children, tag))
 
     def _end(self, name: str) -> None:
         if name in ("body", "html"):
@@ -170,16 +177,28 @@ class _Tree:
             self._close((name,), () if name == "template" else _STRUCTURAL)
 
     def _end_formatting(self, name: str) -> None:
-        """The element ends here with all that it holds. Blocks that are still open inside it go on after it."""
-        if depth := self._find((name,), _SCOPES):
-            blocks = [inner for inner, _ in self.open[depth:] if inner in _BLOCKS]
-            del self.open[depth:]
-            for block in blocks:
-                self._start(_StartTag(block, ""))
-
+        """The element ends here, but a block that is open inside it moves out of it and stays open.
 
-def _with_selectors(nodes: list) -> Iterator[str | tuple[_StartTag, list, list[str]]]:
-    """Sibling nodes, each element with the selectors that its tag and its position give it."""
+        What the block holds so far remains formatted, by a copy of the element. Formatting around it goes on too.
+        """
+        if not (depth := self._find((name,), _SCOPES)):
+            return
+        (_, holder, formatting), *inside = self.open[depth:]
+        del self.open[depth:]
+        while inside and inside[-1][0] not in _BLOCKS:
+            inside.pop()
+        for inner, children, tag in inside:
+            if inner in _BLOCKS:
+                del holder[next(at for at in reversed(range(len(holder))) if holder[at][-1] is children)]
+            if inner in _BLOCKS or inner in _FORMATTING:
+                content = [(formatting, children)] if inner in _BLOCKS else []
+                self._add((tag, content), may_stay_in_table=False)
+                self.open.append((inner, content, tag))
+            holder = children
+
+
+def _described(nodes: list, _: frozenset[Step]) -> Iterator[str | tuple]:
+    """Sibling nodes, each element with all simple selectors that its tag and its position give it."""
     position = 0
     for node in nodes:
         if isinstance(node, str):
@@ -190,46 +209,75 @@ def _with_selectors(nodes: list) -> Iterator[str | tuple[_StartTag, list, list[s
             is_last = node is next(sibling for sibling in reversed(nodes) if not isinstance(sibling, str))
             ends = ["td:first-child"] * (position == 1) + ["td:last-child"] * is_last
             selectors = [*selectors, f"td:nth-child({position})", *ends]
-        yield *node, selectors
+        yield *node, selectors, _NO_STEPS
+
+
+def _matched(nodes: list, expected: frozenset[Step]) -> Iterator[str | tuple]:
+    """Sibling nodes, each element with the selectors that end at it and the steps that are expected of its children."""
+    position, siblings = 0, 0
+    inherited = frozenset(step for step in expected if step.combinator == " ") if expected else expected
+    for node in nodes:
+        if isinstance(node, str):
+            yield node
+            continue
+        position, selectors, inside, here = position + 1, [], inherited, expected
+        expected = frozenset(step for step in here if step.combinator != "+") if here else here
+        for step in node[0].steps:
+            siblings = siblings or sum(not isinstance(sibling, str) for sibling in nodes)
+            if (step.combinator and step not in here) or not step.fits_place(position, siblings):
+                continue
+            if step.following is None:
+                selectors.append(step.selector)
+            elif step.following.combinator in " >":
+                inside |= {step.following}
+            else:
+                expected |= {step.following}
+        yield *node, selectors, inside
 
 
-def _flatten(top: list, wanted: Selectors, with_text: Selectors) -> list[tuple]:
-    """The wanted elements in document order. The walk keeps its own stack, so pages may nest to any depth."""
-    elements, texts = [], []
-    pending = [(_with_selectors(top), None)]
+def _flatten(top: list, match: Callable[..., Iterator], with_text: Selectors) -> list[tuple]:
+    """The matching elements in document order. The walk keeps its own stack, so pages may nest to any depth."""
+    elements, texts, last_visible = [], [], -1
+    pending = [(match(top, _NO_STEPS), None)]
     while pending:
         for node in pending[-1][0]:
             if isinstance(node, str):
+                last_visible = len(texts) if node.strip(WHITE_SPACE) else last_visible
                 texts.append(node)
                 continue
-            (tag, children, selectors), listed = node, None
-            if selectors and (wanted is None or not wanted.isdisjoint(selectors)):
+            (tag, children, selectors, expected), listed = node, None
+            if selectors:
                 listed = (len(elements), len(texts), selectors, tag.order_id)
                 elements.append(None)
-            pending.append((_with_selectors(children), listed))
+            pending.append((match(children, expected), listed))
             break
         else:
             if listed := pending.pop()[1]:
                 index, first_text, selectors, order_id = listed
-                has_text = with_text is None or not with_text.isdisjoint(selectors)
-                text = _SPACES.sub(" ", "".join(texts[first_text:])).strip(WHITE_SPACE) if has_text else None
+                text = "" if last_visible < first_text else None
+                if text is None and (with_text is None or not with_text.isdisjoint(selectors)):
+                    text = _SPACES.sub(" ", "".join(texts[first_text:])).strip(WHITE_SPACE)
                 elements[index] = (selectors, len(elements) - index - 1, text, order_id)
     return elements
 
 
 def page_elements(pages: Iterable[str | None], wanted: Selectors = None, with_text: Selectors = None) -> list[list]:
     """The values of ``outline`` for a batch of pages."""
-    tags = _StartTags()
-    return [_flatten(_Tree(html or "", tags).top, wanted, with_text) for html in pages]
+    tags = _StartTags([step for selector in sorted(wanted or ()) for step in steps_of(selector)])
+    match = _described if wanted is None else _matched
+    return [_flatten(_Tree(html or "", tags).top, match, with_text) for html in pages]
 
 
 def outline(html: Column, wanted: Selectors = None, with_text: Selectors = None) -> Column:
-    """A page's elements in document order: those that match one of the ``wanted`` selectors, or any selector.
+    """A page's elements in document order: those that match one of the ``wanted`` selectors, or any simple selector.
 
     Each has the ``selectors`` that it matches (``.class``, ``[attribute]``, ``td:nth-child(2)``, ...), its
     data-order-id attribute as ``order_id``, and the number of its listed ``descendants``, which follow it directly in
-    the array. Those that match one of ``with_text``, by default all, have their visible ``text``.
+    the array. Those that match one of ``with_text``, by default all, have their visible ``text``; the others have ''
+    if it is blank, and else null. A wanted selector that ``css`` cannot read is refused at once, with a ValueError.
     """
+    for selector in wanted or ():
+        steps_of(selector)
 
     @F.arrow_udf(_ELEMENTS)
     def page_outline(pages: pa.Array) -> pa.Array:

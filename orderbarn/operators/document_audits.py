@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from orderbarn.functions import json_values
 from orderbarn.functions.json_values import fill_state, is_object, is_present, shape_of
 from orderbarn.functions.text import first_group, literals
 from orderbarn.operators.documents import accepted, item_changes
@@ -20,20 +21,21 @@ from orderbarn.vocabulary import DEFAULT_STATUS, PAYMENT_NAMES, STATUS_NAMES
 def field_census(documents: DataFrame) -> DataFrame:
     """Per platform and header key, how many documents have it, lack it, or leave it null or empty."""
     allow_repeated_json_keys(documents.sparkSession)
-    header = f"""CASE
-        WHEN {is_object('shape', '.order_header')} THEN from_json(raw, 'order_header map<string, variant>').order_header
-        WHEN {is_object('shape')} AND NOT {is_present('shape', '.order_header')}
-            THEN from_json(raw, 'map<string, variant>')
-    END"""
-    opened = compute_once(compute_once(documents, shape=shape_of("raw")), header=header).where("header IS NOT NULL")
-    # The map keeps repeated keys, of which the last counts.
-    entries, keys = "map_entries(header)", "map_keys(header)"
-    last_ones = f"filter({entries}, (entry, i) -> NOT array_contains(slice({keys}, i + 2, size(header)), entry.key))"
-    counted = f"IF(size(array_distinct({keys})) = size(header), {entries}, {last_ones})"
-    described = f"named_struct('key', entry.key, 'state', {fill_state('entry.value')})"
-    headers = opened.selectExpr(
-        "doc_id", "platform", "captured_at", f"transform({counted}, entry -> {described}) AS fields"
-    ).distinct()
+    is_wrapped = is_present("shape", ".order_header")
+    header = f"""IF({is_wrapped},
+        from_json(raw, 'order_header map<string, variant>').order_header, from_json(raw, 'map<string, variant>'))"""
+    read = f"transform(map_entries({header}), entry -> struct(entry.key, {fill_state('entry.value')} AS state))"
+    members = json_values.members(f"IF({is_wrapped}, {json_values.member('raw', 'order_header')}, raw)")
+    state = f"IF(entry.value = 'null', 'null', IF({json_values.is_empty_body('entry.value')}, 'empty', 'filled'))"
+    cut = f"transform({members}, entry -> struct(entry.key, {state} AS state))"
+    has_header = f"IF({is_wrapped}, {is_object('shape', '.order_header')}, {is_object('shape')})"
+    shaped = compute_once(documents, shape=shape_of("raw")).where(has_header)
+    opened = compute_once(shaped, entries=f"IF({json_values.may_exceed_limits('raw')}, {cut}, {read})")
+    # Of repeated keys, the last counts.
+    keys = "entries.key"
+    last_ones = f"filter(entries, (entry, i) -> NOT array_contains(slice({keys}, i + 2, size(entries)), entry.key))"
+    counted = f"IF(size(array_distinct({keys})) = size(entries), entries, {last_ones}) AS fields"
+    headers = opened.selectExpr("doc_id", "platform", "captured_at", counted).distinct()
     # An extra entry without a key stands for the document itself, so one pass also counts each platform's documents.
     fields = headers.selectExpr("platform", "captured_at", "explode(array_append(fields, NULL)) AS field")
     counts = stage(

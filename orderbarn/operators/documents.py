@@ -199,6 +199,16 @@ def _line_fields() -> dict[str, str]:
 
 
 _SUBTOTAL = "coalesce(line.given_subtotal, line.price * line.quantity)"
+# The whole lines of a parsed document.
+LINES = f"""transform(line_amounts, (line, i) -> named_struct(
+    'line_no', i + 1,
+    'product_id', line_labels[i].product_id,
+    'product_name', line_labels[i].product_name,
+    'quantity', line.quantity,
+    'unit', line_labels[i].unit,
+    'price', line.price,
+    'subtotal', {_SUBTOTAL},
+    'sku', line_labels[i].sku))"""
 
 
 def _outcome() -> str:
@@ -256,18 +266,7 @@ def order_headers(parsed: DataFrame) -> DataFrame:
 
 
 def _line_rows(parsed: DataFrame, *carried: str) -> DataFrame:
-    pairs = "transform(line_amounts, (line, i) -> struct(i + 1 AS line_no, line, line_labels[i] AS label))"
-    return parsed.selectExpr(*carried, f"inline({pairs}) AS (line_no, line, label)").selectExpr(
-        *carried,
-        "line_no",
-        "label.product_id",
-        "label.product_name",
-        "line.quantity",
-        "label.unit",
-        "line.price",
-        f"{_SUBTOTAL} AS subtotal",
-        "label.sku",
-    )
+    return parsed.selectExpr(*carried, f"inline({LINES})")
 
 
 def order_lines(parsed: DataFrame) -> DataFrame:

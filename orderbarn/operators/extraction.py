@@ -94,6 +94,12 @@ def order_keys(pages: DataFrame, api_prefix: str) -> DataFrame:
     return keys.distinct().withColumn("api_url", F.concat(F.lit(api_prefix), F.coalesce("url_key", "link_key")))
 
 
+def asked_orders(pages: DataFrame) -> DataFrame:
+    """The base pages, copies included, each with the ``order_key`` in its address, else in its first order link."""
+    order_key = f"coalesce({_URL_KEY}, {_LINK_KEY}) AS order_key"
+    return pages.where(_IS_BASE).selectExpr("page_id", "job_id", order_key, "captured_at")
+
+
 def find_embedded_json(pages: DataFrame) -> DataFrame:
     """Each page's embedded document: from framework data, a data attribute, an assignment, or linked data."""
     return _search(pages, _GENERIC_CANDIDATES).select("page_id", "method", "json_text").distinct()

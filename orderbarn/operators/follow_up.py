@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame
 
 from orderbarn.operators.frames import aggregate
+from orderbarn.operators.intervals import join_intervals
 from orderbarn.operators.reports import IS_OPEN
 from orderbarn.operators.sequences import with_earlier
+from orderbarn.sources.feeds import union_feeds
+from orderbarn.sources.files import stage
+
+# A shop, however its owner and platform were typed.
+TYPED_SHOP = "nullif(user_id, '') AS user_id", "nullif(lower(platform), '') AS platform"
 
 
 def outages(attempts: DataFrame) -> DataFrame:
@@ -40,6 +46,19 @@ def outages(attempts: DataFrame) -> DataFrame:
     )
 
 
+def orders_during(found: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each of the staged ``outages`` with every order that its shop got from its start until before its recovery.
+
+    An outage that still lasts has no end, and one without orders keeps one row, with a null order.
+    """
+    key, shop, times = ["source", "first_page_id"], ["user_id", "platform"], ["started_at", "recovered_at"]
+    fields, periods = ["order_date", "status", "total_amount"], found.select(*key, *shop, *times)
+    placed = orders.selectExpr("id AS order_id", *TYPED_SHOP, *fields)
+    inside = stage(join_intervals(placed, periods, shop, *(f"unix_micros({time})" for time in ["order_date", *times])))
+    quiet = periods.join(inside.select(key).distinct(), key, "left_anti")
+    return union_feeds(inside, quiet).select(*key, "order_id", *shop, *times, *fields)
+
+
 def fetch_queue(orders: DataFrame, list_rows: DataFrame, responses: DataFrame) -> DataFrame:
     """Each shop's queue of orders to fetch: those seen only on lists, then the open ones, longest unfetched first.
 

@@ -4,13 +4,13 @@ Every platform has several layouts, so a profile names selectors to try in order
 searched where they are read; only the rows found are shuffled, to drop pages that were delivered twice.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderbarn.functions.arrays import first_passing, first_where
+from orderbarn.functions.arrays import bind, first_above, first_passing
 from orderbarn.functions.outline import outline
 from orderbarn.functions.text import literal, literals
 from orderbarn.functions.urls import is_login_redirect
@@ -24,7 +24,7 @@ SELECTOR_FIELDS = ("rows", "order_id", "customer", "total")
 
 @dataclass(frozen=True)
 class ListProfile:
-    """The selectors for a platform's order rows and, within a row, for each field."""
+    """The CSS selectors (see ``functions.css``) for a platform's order rows and, within a row, for each field."""
 
     rows: tuple[str, ...]
     order_id: tuple[str, ...]
@@ -77,6 +77,11 @@ def profiles_for(*platforms: str) -> dict[str, ListProfile]:
     return {platform.lower(): PROFILES[platform.lower()] for platform in platforms}
 
 
+def without_fields(profiles: Mapping[str, ListProfile]) -> dict[str, ListProfile]:
+    """Profiles that only find the rows, for a job that needs no more than each page's outcome."""
+    return {name: replace(profile, order_id=(), customer=(), total=()) for name, profile in profiles.items()}
+
+
 def scrape_pages(
     pages: DataFrame, profiles: Mapping[str, ListProfile] = PROFILES, row_limit: int | None = None
 ) -> DataFrame:
@@ -103,8 +108,9 @@ def scrape_outlines(outlined: DataFrame, row_limit: int | None = None) -> DataFr
     """``scrape_pages`` for pages that have their ``elements``, their own ``profile``, and why they are ``skipped``."""
     finds_rows = f"exists(elements, element -> {_matches('selector')})"
     row_selector = first_passing("profile.rows", "selector", finds_rows, "string")
-    positions = f"array_compact(transform(elements, (element, i) -> IF({_matches('row_selector')}, i, NULL)))"
-    located = compute_once(outlined, row_selector=row_selector).selectExpr("*", f"{positions} AS positions")
+    places = {field: f"transform(profile.{field}, selector -> {_places('selector')})" for field in SELECTOR_FIELDS[1:]}
+    chosen = compute_once(outlined, row_selector=row_selector)
+    located = compute_once(chosen, positions=_places("row_selector"), **places)
     taken = f"slice(positions, 1, {int(row_limit)})" if row_limit else "positions"
     return located.selectExpr(
         "page_id",
@@ -115,7 +121,7 @@ def scrape_outlines(outlined: DataFrame, row_limit: int | None = None) -> DataFr
         "coalesce(skipped, IF(row_selector IS NULL, 'no_rows', 'saved')) AS outcome",
         "row_selector",
         "CAST(size(positions) AS bigint) AS rows_found",
-        f"transform(transform({taken}, position -> {descendants('position')}), inside -> {_ROW_FIELDS}) AS rows",
+        f"transform({taken}, position -> {_ROW_FIELDS}) AS rows",
     ).distinct()
 
 
@@ -123,24 +129,34 @@ def _matches(selector: str) -> str:
     return f"array_contains(element.selectors, {selector})"
 
 
+def _places(selector: str) -> str:
+    """The positions in the array ``elements`` at which a selector matches."""
+    return f"array_compact(transform(elements, (element, i) -> IF({_matches(selector)}, i, NULL)))"
+
+
 def descendants(position: str) -> str:
     """The elements inside the one at this position of the array ``elements``."""
     # Picking by index takes time for these elements only, where ``slice`` would walk the whole page for each row.
     return f"transform(array_repeat(0, elements[{position}].descendants), (unused, i) -> elements[{position} + i + 1])"
 
 
-def _field(selectors: str, value: str = "element.text") -> str:
-    """The first non-empty value among each selector's first match in the array ``inside``."""
-    first_match = first_where("inside", "element", _matches("selector"), value)
-    next_try = f"IF(found != '', found, coalesce({first_match}, found))"
-    return f"aggregate({selectors}, CAST(NULL AS string), (found, selector) -> {next_try})"
+def _field(matches: str, value: str = "element.text") -> str:
+    """The first non-empty value among each selector's first match inside the row at ``position``.
+
+    ``matches`` has the ``_places`` of each selector. They are searched by halving, so rows may nest to any depth.
+    """
+    read = bind("element", "elements[found_at]", value)
+    inside = f"IF(found_at <= position + elements[position].descendants, {read}, NULL)"
+    first_match = bind("found_at", first_above("places", "position"), inside)
+    next_try = f"IF(found != '' OR size(places) = 0, found, coalesce({first_match}, found))"
+    return f"aggregate({matches}, CAST(NULL AS string), (found, places) -> {next_try})"
 
 
 _ID_VALUE = "IF(element.text = '' AND profile.id_from_attribute, element.order_id, element.text)"
 _ROW_FIELDS = f"""named_struct(
-    'order_id', {_field('profile.order_id', _ID_VALUE)},
-    'customer', {_field('profile.customer')},
-    'total', {_field('profile.total')})"""
+    'order_id', {_field('order_id', _ID_VALUE)},
+    'customer', {_field('customer')},
+    'total', {_field('total')})"""
 
 
 def profile_of(profiles: Mapping[str, ListProfile]) -> str:
@@ -211,3 +227,29 @@ def order_sightings(pages: DataFrame, regular_limit: int = REGULAR_ROW_LIMIT) ->
         "last.captured_at AS last_seen",
         f"best_row > {int(regular_limit)} AS missed_by_limit",
     )
+
+
+def try_selectors(pages: DataFrame, selectors: Iterable[str], platforms: Iterable[str] = tuple(PROFILES)) -> DataFrame:
+    """What each selector would match, per ``source`` and platform, on the distinct pages that a list run would read.
+
+    ``blank_elements`` are the matches without visible text. A selector that cannot be read is refused with a ValueError.
+    """
+    wanted = frozenset(selectors)
+    readable = pages.where(f"lower(platform) IN ({literals(platforms)}) AND NOT {is_login_redirect('url')}")
+    figures = "struct(selector, size(texts) AS elements, size(array_compact(texts)) AS blank_elements)"
+    tried = bind("texts", f"filter(elements, element -> {_matches('selector')}).text", figures)
+    per_page = readable.withColumn("elements", outline(F.col("html"), wanted, with_text=frozenset())).selectExpr(
+        "source",
+        "page_id",
+        "lower(platform) AS platform",
+        f"transform(CAST(array({literals(sorted(wanted))}) AS array<string>), selector -> {tried}) AS tried",
+    )
+    return aggregate(
+        per_page.distinct().selectExpr("*", "inline(tried)"),
+        ["source", "platform", "selector"],
+        "count(*) AS pages",
+        "count_if(elements > 0) AS pages_matched",
+        "sum(elements) AS elements",
+        "sum(blank_elements) AS blank_elements",
+        "min(IF(elements > 0, page_id, NULL)) AS first_page_id",
+    )

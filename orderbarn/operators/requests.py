@@ -12,7 +12,7 @@ from orderbarn.vocabulary import PLATFORMS
 CALLER_WAIT_SECONDS = 300
 
 
-def route_requests(requests: DataFrame) -> DataFrame:
+def route_requests(requests: DataFrame, *carried: str) -> DataFrame:
     """Give each request either the ``route`` of the run that it starts or the ``reason`` why it is refused."""
     resolved = requests.selectExpr(
         "* EXCEPT (platform)",
@@ -34,7 +34,7 @@ def route_requests(requests: DataFrame) -> DataFrame:
         ELSE 'embedded_json'
     END"""
     return checked.selectExpr(
-        "job_id", "user_id", "platform", "reason IS NULL AS accepted", f"{route} AS route", "reason"
+        "job_id", "user_id", "platform", "reason IS NULL AS accepted", f"{route} AS route", "reason", *carried
     )
 
 

@@ -32,10 +32,10 @@ def unwrap_page_props(pages: DataFrame) -> DataFrame:
     bodies = with_scripts(pages).selectExpr("page_id", f"{NEXT_DATA} AS body")
     objects = compute_once(bodies, shape=json_values.shape_of("body")).where(json_values.is_object("shape"))
     holds_order = (json_values.is_present("shape", f".props.pageProps.{key}") for key in ("order", "order_header"))
-    page_props = "from_json(body, 'props struct<pageProps: string>').props.pageProps"
+    page_props = json_values.member(json_values.member("body", "props"), "pageProps")
     flagged = objects.selectExpr("*", f"{' OR '.join(holds_order)} AS unwrapped")
-    chosen = flagged.selectExpr("*", f"IF(unwrapped, {page_props}, body) AS document")
-    top_keys = "array_join(sort_array(array_distinct(json_object_keys(document))), ',')"
+    chosen = compute_once(flagged, document=f"IF(unwrapped, {page_props}, body)")
+    top_keys = f"array_join(sort_array(array_distinct({json_values.members('document')}.key)), ',')"
     return chosen.selectExpr("page_id", "unwrapped", f"{top_keys} AS top_keys", "document").distinct()
 
 
@@ -65,7 +65,7 @@ def rescued_documents(pages: DataFrame) -> DataFrame:
     'page_props' is the order inside the framework's wrapper, or else the wrapper itself; 'recovered_header' is a header
     in script code.
     """
-    inside = "posexplode(array_compact(array(get_json_object(document, '$.order'), document))) AS (place, raw)"
+    inside = f"posexplode(array_compact(array({json_values.member('document', 'order')}, document))) AS (place, raw)"
     props = unwrap_page_props(pages).where("unwrapped").selectExpr("page_id", inside)
     candidates = props.selectExpr("page_id", "array(0, place) AS rank", "'page_props' AS method", "raw").union(
         _whole_headers(pages).selectExpr("page_id", "array(script_no, header_no)", "'recovered_header'", "json_text")

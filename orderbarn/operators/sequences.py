@@ -13,29 +13,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderbarn.operators.frames import aggregate, join_summary
-from orderbarn.sources.files import stage
+from orderbarn.sources.files import Scratch, stage
 
 _BATCH_ROWS = 10_000
 
 
-def cut_into_slices(events: DataFrame, key: str, order: list[str], slices: int | None = None) -> DataFrame:
+def cut_into_slices(
+    events: DataFrame, key: str, order: list[str], slices: int | None = None, scratch: Scratch | None = None
+) -> DataFrame:
     """Add ``slice``, which never decreases along a key's events. By default Spark sizes the slices."""
     ranged = events.repartitionByRange(slices, key, *order) if slices else events.repartitionByRange(key, *order)
     # Range bounds are sampled, so the numbering is written down for every later step to agree on.
-    return stage(ranged.withColumn("slice", F.spark_partition_id()))
+    return (scratch.stage if scratch else stage)(ranged.withColumn("slice", F.spark_partition_id()))
 
 
-def with_earlier(events: DataFrame, key: str, order: list[str], **figures: tuple[str, str]) -> DataFrame:
-    """Add to each event figures over all earlier events of its key. Each is ``"max"`` or ``"sum"``, and of what."""
+def with_earlier(
+    events: DataFrame, key: str, order: list[str], scratch: Scratch | None = None, **figures: tuple[str, str]
+) -> DataFrame:
+    """Add to each event figures over all earlier events of its key. Each is "min", "max" or "sum", and of what.
+
+    The result lasts as long as ``scratch``, or else as the application.
+    """
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     in_slice = f"OVER (PARTITION BY {key}, slice ORDER BY {', '.join(order)} {earlier})"
-    combine = {"max": "greatest({}, {})", "sum": "nvl({}, 0) + nvl({}, 0)"}
+    combine = {"min": "least({}, {})", "max": "greatest({}, {})", "sum": "nvl({}, 0) + nvl({}, 0)"}
     of_slice, of_earlier_slices, totals = [], {}, {}
     for name, (how, value) in figures.items():
         of_slice.append(f"{how}({value}) AS {name}")
         of_earlier_slices[name] = F.expr(f"{how}({name}) OVER (PARTITION BY {key} ORDER BY slice {earlier})")
         totals[name] = F.expr(combine[how].format(name, f"{how}({value}) {in_slice}"))
-    sliced = cut_into_slices(events, key, order)
+    sliced = cut_into_slices(events, key, order, scratch=scratch)
     carried = aggregate(sliced, [key, "slice"], *of_slice).withColumns(of_earlier_slices)
     return join_summary(sliced, carried, [key, "slice"]).withColumns(totals).drop("slice")
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderbarn.analytics import selectors
-from orderbarn.operators import lists, scraped
+from orderbarn.operators import lists, matching, scraped
 from orderbarn.operators.deletions import DELETIONS
 from orderbarn.operators.frames import spread
 from orderbarn.operators.lists import PROFILES, ListProfile
 from orderbarn.operators.writes import without_ids
-from orderbarn.schemas import AMOUNT, CUSTOMERS, ENVELOPE, INSTANT, ORDERS, SCRAPED_ROWS, TEXT, Table, of_type
+from orderbarn.schemas import AMOUNT, COUNT, CUSTOMERS, ENVELOPE, INSTANT, ORDERS, SCRAPED_ROWS, TEXT, Table, of_type
 from orderbarn.sources.files import Scratch, stage
 from orderbarn.sources.store import Store, Write
 
@@ -43,6 +43,15 @@ QUARANTINED_LIST_ROWS = Table(
     "quarantined_list_rows", {"page_id": "bigint", "row_no": "int", **_UNPLACED}, key=("page_id", "row_no")
 )
 UNREAD_PAGES = Table("unread_list_pages", {"page_id": "bigint", **ENVELOPE}, key=("page_id",))
+ROW_MATCHES = Table("row_matches", {"row_id": "bigint", "order_id": TEXT, "gap": AMOUNT, "same_name": "boolean"})
+MATCH_PRECISION = Table(
+    "row_match_precision",
+    {
+        "evidence": TEXT,
+        **of_type(COUNT, "hidden_rows", "findable", "matched", "correct"),
+        **of_type("double", "precision", "recall"),
+    },
+)
 # The rows of list pages as a feed of scraped rows, in the order of their page and their place on it.
 _LIST_ROWS = Table("list_rows", {**SCRAPED_ROWS.columns, "row_id": "struct<page_id: bigint, row_no: int>"})
 
@@ -106,6 +115,20 @@ def collect_redesigned_lists(outlined: DataFrame, store: Store) -> DataFrame:
     return lists.page_report(pages)
 
 
+def match_rows_without_id(rows: DataFrame, store: Store) -> DataFrame:
+    """Replace ``ROW_MATCHES`` by the stored order that each scraped row without an id most likely shows.
+
+    Returns ``MATCH_PRECISION``, which tells from the other rows how far the matches can be trusted.
+    """
+    orders = store.read(ORDERS)
+    matched = matching.match_rows(scraped.normalise(spread(rows)), store.read(CUSTOMERS), orders)
+    store.commit(
+        Write("replace", ROW_MATCHES, matched.where("hidden_id IS NULL")),
+        Write("replace", MATCH_PRECISION, matching.measure_precision(matched, orders)),
+    )
+    return store.read(MATCH_PRECISION)
+
+
 def _migrate(normalised: DataFrame, quarantine: Table, store: Store, run_time: datetime) -> DataFrame:
     """Lists go on showing old orders, so a sighting never brings back an order or a buyer that was deleted."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from orderbarn.functions.dates import utc_day
 from orderbarn.operators import extraction, second_search
+from orderbarn.operators.differences import changed_values
 from orderbarn.operators.document_audits import lines_beyond
 from orderbarn.operators.documents import (
     CONTACT_FIELDS,
@@ -36,7 +37,7 @@ from orderbarn.schemas import (
     Table,
     of_type,
 )
-from orderbarn.sources.feeds import empty_table
+from orderbarn.sources.feeds import empty_table, union_feeds
 from orderbarn.sources.files import Scratch, stage
 from orderbarn.sources.store import Store, UpsertMode, Write
 
@@ -121,6 +122,20 @@ def ingest_documents(
     return store.read(JOB_REPORT)
 
 
+def preview_load(documents: DataFrame, store: Store, run_time: datetime, carry_owner: bool = False) -> DataFrame:
+    """Every value that ``ingest_documents`` would add or change in the stored tables. Nothing is written to the store.
+
+    Only the rows whose ids the documents name are merged and compared.
+    """
+    with Scratch(store.spark) as scratch:
+        parsed = scratch.stage(parse_for_load(documents).drop("raw"))
+        found = []
+        for write in upserts(parsed, run_time, "merge", carry_owner):
+            before, after = store.preview(write.table, write.rows)
+            found.append(changed_values(scratch.stage(before), after, write.table))
+        return stage(union_feeds(*found))
+
+
 def ingest_in_batches(
     batches: Mapping[str, DataFrame], store: Store, run_time: datetime, stop_after: tuple[str, Table] | None = None
 ) -> None:

@@ -1,16 +1,18 @@
 """Jobs that set the store up and serve the dashboard from it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderbarn.analytics import buyers
 from orderbarn.functions.amounts import total
 from orderbarn.operators import dashboard, summary_updates, visibility
+from orderbarn.operators.deletions import DELETIONS
 from orderbarn.operators.frames import aggregate
 from orderbarn.operators.reconciliation import control_totals
-from orderbarn.schemas import AMOUNT, COUNT, INSTANT, STORED_TABLES, TEXT, TOTAL, Table, of_type
+from orderbarn.schemas import AMOUNT, COUNT, INSTANT, ORDERS, STORED_TABLES, TEXT, TOTAL, Table, of_type
 from orderbarn.sources.feeds import empty_table, union_feeds
 from orderbarn.sources.store import Store, Write, sorted_replacement
 
@@ -47,6 +49,16 @@ PUBLISHED = {
 OWNER_BUCKETS = 32
 OWNER_ORDER_LISTS = Table("owner_order_lists", {**_ORDER_ROW, "owner_bucket": "int"}, partitioned_by=("owner_bucket",))
 
+BUYER_SUMMARIES = Table(
+    "monthly_buyer_summaries",
+    {
+        "platform": TEXT,
+        "month": "date",
+        **of_type(COUNT, "total", "error"),
+        "counters": "array<struct<item: string, count: bigint>>",
+    },
+)
+
 
 def create_tables(store: Store, exports: Mapping[Table, DataFrame] | None = None) -> None:
     """Create those stored tables that are absent, from their export or else empty."""
@@ -117,6 +129,28 @@ def refresh_dashboard(store: Store, publication: Store, as_of: date | None = Non
     )
 
 
+def publish_for_search(store: Store, publication: Store) -> None:
+    """Publish the three tables with all pending changes and deletions folded in, each in its sort order.
+
+    In the store, a pending change may move any row to another owner, so a search has to look at all of them. In the
+    publication, a search for one owner or period skips most files, whatever is written to the store meanwhile.
+    """
+    publication.commit(*(sorted_replacement(table, rows) for table, rows in store.read_stored().items()))
+
+
+def search_orders(publication: Store, search: dashboard.OrderFilter) -> DataFrame:
+    """Search the order table as ``publish_for_search`` last published it."""
+    return dashboard.search_orders(*publication.read_stored().values(), search)
+
+
+def top_buyers(store: Store, ranges: Iterable[buyers.MonthRange], places: int = 10) -> DataFrame:
+    """Each platform's most frequent buyers per range of months. ``BUYER_SUMMARIES`` is renewed if orders changed."""
+    orders = store.read(ORDERS)
+    if store.written_in(BUYER_SUMMARIES) <= max(map(store.written_in, (ORDERS, *DELETIONS.values()))):
+        store.commit(Write("replace", BUYER_SUMMARIES, buyers.monthly_summaries(orders)))
+    return buyers.top_buyers(store.read(BUYER_SUMMARIES), orders, ranges, places)
+
+
 def export_owner_order_lists(store: Store, publication: Store) -> None:
     """Publish every owner's order table under the strict policy, laid out for ``read_owner_order_list``."""
     rows = visibility.strict_order_lists(*store.read_stored().values())

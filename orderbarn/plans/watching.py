@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from orderbarn.operators import extraction, follow_up, lists
 from orderbarn.operators.frames import spread
 from orderbarn.plans.loading import parse_pages
-from orderbarn.schemas import COUNT, DETAIL_PAGES, ENVELOPE, INSTANT, LIST_PAGES, TEXT, Table, of_type
+from orderbarn.schemas import COUNT, DETAIL_PAGES, ENVELOPE, INSTANT, LIST_PAGES, ORDERS, TEXT, Table, of_type
 from orderbarn.sources.feeds import union_feeds
 from orderbarn.sources.files import Scratch, stage
 from orderbarn.sources.store import Store, Write
@@ -23,22 +23,32 @@ OPEN_OUTAGES = Table(
 )
 
 
-def log_outages(detail_pages: DataFrame, responses: DataFrame, list_pages: DataFrame, store: Store) -> DataFrame:
-    """Add the captures to ``RUN_LOG``, once each, and return the outages of the whole log.
+def attempts(detail_pages: DataFrame, responses: DataFrame, list_pages: DataFrame) -> DataFrame:
+    """Each distinct capture with its outcome, as a row of ``RUN_LOG``.
 
-    Those that still last replace ``OPEN_OUTAGES``, from which owners are notified. Requests without a target and lists
-    of unsupported platforms are the caller's mistakes rather than attempts, and are not logged.
+    Requests without a target and lists of unsupported platforms are the caller's mistakes rather than attempts.
     """
     results = {
         DETAIL_PAGES: extraction.page_outcomes(parse_pages(detail_pages, responses)),
-        LIST_PAGES: lists.scrape_pages(spread(list_pages)),
+        LIST_PAGES: lists.scrape_pages(spread(list_pages), lists.without_fields(lists.PROFILES)),
     }
-    shop = "nullif(user_id, '') AS user_id", "nullif(lower(platform), '') AS platform"
-    fields = "page_id", *shop, "job_id", "captured_at"
+    fields = "page_id", *follow_up.TYPED_SHOP, "job_id", "captured_at"
     captures = (rows.selectExpr(f"'{feed.name}' AS source", *fields, "outcome") for feed, rows in results.items())
-    attempts = union_feeds(*captures).where("outcome NOT IN ('bad_request', 'unsupported_platform')")
+    return union_feeds(*captures).where("outcome NOT IN ('bad_request', 'unsupported_platform')")
+
+
+def log_outages(detail_pages: DataFrame, responses: DataFrame, list_pages: DataFrame, store: Store) -> DataFrame:
+    """Add the ``attempts`` to ``RUN_LOG``, once each, and return the outages of the whole log.
+
+    Those that still last replace ``OPEN_OUTAGES``, from which owners are notified.
+    """
     with Scratch(store.spark) as scratch:
-        store.commit(Write("append", RUN_LOG, scratch.stage(attempts)))
+        store.commit(Write("append", RUN_LOG, scratch.stage(attempts(detail_pages, responses, list_pages))))
     found = stage(follow_up.outages(store.read(RUN_LOG)))
     store.commit(Write("replace", OPEN_OUTAGES, found.where("recovered_at IS NULL")))
     return found
+
+
+def orders_during_outages(store: Store) -> DataFrame:
+    """The stored orders that were placed during each outage of ``RUN_LOG``."""
+    return follow_up.orders_during(stage(follow_up.outages(store.read(RUN_LOG))), store.read(ORDERS))

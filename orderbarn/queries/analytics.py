@@ -1,16 +1,21 @@
 """Analyses of customers, products and list layouts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderbarn.analytics import baskets, cancellations, forecast, identities, segments, selectors, spellings
+from orderbarn.analytics import baskets, buyers, cancellations, forecast, identities, segments, selectors, spellings
 from orderbarn.operators.frames import spread
-from orderbarn.plans import listing
+from orderbarn.plans import listing, serving
 from orderbarn.queries.dataset import Dataset
 from orderbarn.schemas import CUSTOMERS, LIST_PAGES, ORDER_ITEMS, ORDERS, REDESIGNED_PAGES
 from orderbarn.sources.files import stage
 
+_MONTHS = [date(2024 + number // 12, number % 12 + 1, 1) for number in range(18)]
+# From January 2024 to June 2025: the calendar quarters, and every twelve consecutive months.
+QUARTERS_AND_YEARS = (*zip(_MONTHS[::3], _MONTHS[2::3]), *zip(_MONTHS, _MONTHS[11:]))
+
 
 def resolve_customer_identities(spark: SparkSession, folder: str) -> DataFrame:
     """The person behind each customer record."""
@@ -44,6 +49,18 @@ def segment_customers(spark: SparkSession, folder: str, as_of: date = date(2025,
     return segments.segment_customers(Dataset(spark, folder).read(ORDERS), as_of)
 
 
+def top_buyers_by_period(
+    spark: SparkSession, folder: str, ranges: Sequence[buyers.MonthRange] = QUARTERS_AND_YEARS
+) -> DataFrame:
+    """Each platform's ten most frequent buyers per range of months, chosen from monthly summaries and then counted."""
+    return serving.top_buyers(Dataset(spark, folder).store(), ranges)
+
+
+def repeat_buyer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's first-time buyers order from the same owner again in each later month."""
+    return buyers.repeat_cohorts(Dataset(spark, folder).read(ORDERS))
+
+
 def learn_list_selectors(spark: SparkSession, folder: str) -> DataFrame:
     """Row, id, buyer and total selectors for the order lists that no known selector reads."""
     pages, customers, orders = Dataset(spark, folder).tables(LIST_PAGES, CUSTOMERS, ORDERS)

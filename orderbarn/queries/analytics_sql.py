@@ -1,5 +1,7 @@
 """DuckDB SQL for those results of ``queries.analytics`` that are exact and that SQL can state."""
 
+from orderbarn.queries.dashboard_sql import utc_day
+
 FREQUENT_PRODUCT_SETS = """
 WITH RECURSIVE contents AS (
     SELECT DISTINCT user_id, owner_orders, order_id, product_name
@@ -19,3 +21,16 @@ SELECT user_id, products, count(*) AS order_count, count(*) / owner_orders AS sh
 FROM occurrences WHERE len(products) > 1
 GROUP BY user_id, products, owner_orders
 """
+
+REPEAT_BUYER_COHORTS = f"""
+WITH dated AS (
+    SELECT user_id, customer_id, total_amount, date_trunc('month', {utc_day("order_date")})::DATE AS order_month,
+           min(order_month) OVER (PARTITION BY user_id, customer_id) AS cohort_month
+    FROM shop_orders WHERE customer_id IS NOT NULL AND status IS DISTINCT FROM 'キャンセル'
+)
+SELECT user_id, cohort_month, date_diff('month', cohort_month, order_month)::INTEGER AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS active_buyers, count(*) AS order_count,
+       sum(total_amount)::DECIMAL(20, 2) AS sales_amount, active_buyers / cohort_size AS retention
+FROM (SELECT *, count(DISTINCT customer_id) OVER (PARTITION BY user_id, cohort_month) AS cohort_size FROM dated)
+GROUP BY user_id, cohort_month, order_month, cohort_size
+"""

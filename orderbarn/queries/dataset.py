@@ -1,6 +1,6 @@
 """A folder of exported tables, and the parameters with which the queries run on it by default."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from itertools import pairwise
@@ -68,6 +68,16 @@ class Dataset:
             for arrived in (slice(0, 1), slice(1, None)):
                 start(*(self._deliver(batches[feed][arrived], feed, scratch) for feed in feeds)).awaitTermination()
 
+    def deliveries(self, *feeds: Table, count: int = 3) -> Iterator[tuple[list[DataFrame], bool]]:
+        """Deliver whole feeds batch by batch, for a streaming job that is run to its end and resumed after each.
+
+        Yields one stream per feed, and whether the batch is the last. Unlike ``replay``, it keeps the order of arrival.
+        """
+        batches = {feed: self.batches(feed, count) for feed in feeds}
+        with Scratch(self.spark) as scratch:
+            for number in range(count):
+                yield [self._deliver([batches[feed][number]], feed, scratch) for feed in feeds], number == count - 1
+
     def _deliver(self, batches: list[DataFrame], feed: Table, scratch: Scratch) -> DataFrame:
         """Add batches to the feed's inbox, and return a stream that works them off in as many steps."""
         inbox = Folder(self.spark, f"{scratch.path}/{feed.name}")

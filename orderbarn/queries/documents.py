@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderbarn.operators import document_audits, documents, reconciliation
+from orderbarn.operators import document_audits, documents, reconciliation, versions
 from orderbarn.operators.frames import spread
 from orderbarn.plans import loading
 from orderbarn.queries.dataset import RUN_TIME, Dataset
@@ -101,6 +101,12 @@ def ingest_order_documents(spark: SparkSession, folder: str, run_time: datetime
     return loading.ingest_documents(data.read(ORDER_DOCUMENTS), data.store(), run_time)
 
 
+def preview_document_load(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Every value that loading the responses would add or change in the stored tables, which stay as they are."""
+    data = Dataset(spark, folder)
+    return loading.preview_load(data.read(ORDER_DOCUMENTS), data.store(), run_time)
+
+
 def resume_document_ingest(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """A load in two batches that stops between the second one's orders and lines, and is then started again."""
     data = Dataset(spark, folder)
@@ -127,6 +133,11 @@ def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return document_audits.status_history(_parsed(spark, folder))
 
 
+def order_line_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that were added, removed or changed from each fetched version of an order to the next."""
+    return versions.line_changes(_parsed(spark, folder))
+
+
 def order_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Order ids that several owners or platforms claim."""
     return document_audits.id_collisions(_parsed(spark, folder), Dataset(spark, folder).read(ORDERS))

@@ -2,6 +2,7 @@
 
 from orderbarn.queries.dashboard_sql import utc_day
 from orderbarn.queries.store_sql import merged
+from orderbarn.schemas import INSTANT, STORED_TABLES, Table
 
 _EMPTY = """('null', 'false', '0', '-0', '0.0', '-0.0', '""', '[]', '{}')"""
 
@@ -258,3 +259,28 @@ WHERE NOT list_contains([order_id || '-' || n FOR n IN range(1, current_lines +
 """
 
 PURGE_STALE_ORDER_ITEMS = f"SELECT * FROM ({LOAD_ORDER_ITEMS}) ANTI JOIN ({STALE_ORDER_ITEMS}) USING (id)"
+
+
+def _changed_values(table: Table, loaded: str) -> str:
+    def text(row: str, column: str) -> str:
+        in_utc = f"strftime(make_timestamp(epoch_us({row}.{column})), '%Y-%m-%d %H:%M:%S.%f')"
+        return in_utc if table.columns[column] == INSTANT else f"{row}.{column}::VARCHAR"
+
+    cells = ", ".join(
+        f"{{'column_name': '{name}', 'old_value': {text('s', name)}, 'new_value': {text('l', name)}}}"
+        for name in list(table.columns)[1:]
+    )
+    return f"""
+SELECT '{table.name}' AS table_name, id, column_name,
+       CASE WHEN is_new THEN 'added'
+            WHEN bool_and(column_name = 'updated_at') OVER (PARTITION BY id) THEN 'touched' ELSE 'changed' END AS change,
+       old_value, new_value
+FROM (SELECT l.id, s.id IS NULL AS is_new, unnest([{cells}], recursive := true)
+      FROM ({loaded}) l LEFT JOIN {table.name} s ON s.id = l.id)
+WHERE old_value IS DISTINCT FROM new_value
+"""
+
+
+PREVIEW_DOCUMENT_LOAD = " UNION ALL ".join(
+    map(_changed_values, STORED_TABLES, (LOAD_CUSTOMERS, LOAD_ORDERS, LOAD_ORDER_ITEMS))
+)

@@ -110,6 +110,14 @@ def collection_outages(spark: SparkSession, folder: str) -> DataFrame:
     return watching.log_outages(*data.tables(DETAIL_PAGES, ORDER_DOCUMENTS, LIST_PAGES), data.empty_store())
 
 
+def orders_during_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each outage with the orders, documents loaded, that its shop got meanwhile, or once without any."""
+    data = Dataset(spark, folder)
+    store, (pages, responses, order_lists) = data.store(), data.tables(DETAIL_PAGES, ORDER_DOCUMENTS, LIST_PAGES)
+    loading.load_orders(responses, store, RUN_TIME)
+    return follow_up.orders_during(watching.log_outages(pages, responses, order_lists, store), store.read(ORDERS))
+
+
 def plan_order_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """Each shop's queue of single-order runs once documents are loaded: orders seen only on lists, and open ones."""
     data = Dataset(spark, folder)

@@ -11,9 +11,23 @@ from orderbarn.operators.frames import spread
 from orderbarn.operators.lists import REGULAR_ROW_LIMIT
 from orderbarn.plans import listing, serving
 from orderbarn.queries.dataset import AS_OF, RUN_TIME, Dataset
-from orderbarn.schemas import CUSTOMERS, LIST_PAGES, ORDERS, SCRAPED_ROWS
+from orderbarn.schemas import CUSTOMERS, LIST_PAGES, ORDERS, REDESIGNED_PAGES, SCRAPED_ROWS
+from orderbarn.sources.feeds import union_feeds
 from orderbarn.vocabulary import PLATFORMS
 
+TRIED_SELECTORS = (
+    ".order-row",
+    "tr.order-row",
+    "[data-order-id]",
+    "tr[data-order-id]",
+    ".order-item",
+    "aside .order-item",
+    ".order-row.is-new",
+    "tbody > tr",
+    "tr.order-row td:nth-child(2)",
+    'a[href*="/orders/order/"]',
+)
+
 
 def _collect(spark: SparkSession, folder: str, platform: str, row_limit: int | None) -> DataFrame:
     data = Dataset(spark, folder)
@@ -98,3 +112,24 @@ def reconcile_scraped_orders(spark: SparkSession, folder: str) -> DataFrame:
     """How each order seen on a list compares with the store."""
     rows, orders = Dataset(spark, folder).tables(SCRAPED_ROWS, ORDERS)
     return reconciliation.compare_scraped(scraped.normalise(rows), orders)
+
+
+def match_rows_without_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored order that fits each scraped row without an id by amount, time and buyer, if one does."""
+    data = Dataset(spark, folder)
+    store = data.store()
+    listing.match_rows_without_id(data.read(SCRAPED_ROWS), store)
+    return store.read(listing.ROW_MATCHES)
+
+
+def row_match_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """How often that matching is right, per kind of evidence, on the rows whose id is known and hidden from it."""
+    data = Dataset(spark, folder)
+    return listing.match_rows_without_id(data.read(SCRAPED_ROWS), data.store())
+
+
+def try_list_selectors(spark: SparkSession, folder: str, selectors: Sequence[str] = TRIED_SELECTORS) -> DataFrame:
+    """How many pages and elements each CSS selector matches in the regular and in the redesigned order lists."""
+    data = Dataset(spark, folder)
+    feeds = (spread(data.read(feed)).selectExpr("*", f"'{feed.name}' source") for feed in (LIST_PAGES, REDESIGNED_PAGES))
+    return lists.try_selectors(union_feeds(*feeds), selectors)

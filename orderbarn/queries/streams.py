@@ -1,4 +1,4 @@
-"""The streaming jobs, run to their end over archived feeds, with one stop and restart on the way."""
+"""The streaming jobs, run to their end over archived feeds, and stopped and resumed on the way."""
 
 from datetime import datetime
 
@@ -11,7 +11,7 @@ from orderbarn.queries.dataset import RUN_TIME, Dataset
 from orderbarn.schemas import COLLECT_JOBS, DETAIL_PAGES, LIST_PAGES, ORDER_DOCUMENTS, ORDERS
 from orderbarn.sources.feeds import read_table
 from orderbarn.sources.store import Store
-from orderbarn.streaming import ingest, monitors
+from orderbarn.streaming import alarms, ingest, monitors, pairing, payments, repeats, sessions
 
 
 def stream_ingest_documents(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -75,3 +75,48 @@ def stream_login_redirects(spark: SparkSession, folder: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     data.replay([LIST_PAGES], lambda pages: monitors.track_login_redirects(pages, root, state_partitions=cores))
     return Store(spark, root).read(monitors.DAILY_REDIRECTS).select(*monitors.DAILY_COUNTS)
+
+
+def stream_pair_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each base page with the API responses that its job got within five minutes of it, or once without any."""
+    data = Dataset(spark, folder)
+    root, cores = data.empty_store().root, spark.sparkContext.defaultParallelism
+    for feeds, is_last in data.deliveries(DETAIL_PAGES, ORDER_DOCUMENTS):
+        pairing.pair_responses(*feeds, root, has_ended=is_last, state_partitions=cores)[-1].awaitTermination()
+    return pairing.read_pairs(Store(spark, root))
+
+
+def stream_suppress_repeat_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each accepted request starts a run, or is served by an alike one of the last 15 minutes."""
+    data = Dataset(spark, folder)
+    root = data.empty_store().root
+    for feeds, _ in data.deliveries(COLLECT_JOBS):
+        repeats.suppress_repeats(*feeds, root).awaitTermination()
+    return Store(spark, root).read(repeats.DECISIONS)
+
+
+def stream_failure_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop's attempts, failures and alarm per sliding day, with the attempts that came too late counted apart."""
+    data = Dataset(spark, folder)
+    root, cores = data.empty_store().root, spark.sparkContext.defaultParallelism
+    for feeds, is_last in data.deliveries(DETAIL_PAGES, LIST_PAGES):
+        alarms.watch_failures(*feeds, data.read(ORDER_DOCUMENTS), root, has_ended=is_last, state_partitions=cores)
+    return alarms.read_windows(Store(spark, root))
+
+
+def stream_collection_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each owner's stretches of captures without a pause of more than 30 minutes."""
+    data = Dataset(spark, folder)
+    root, cores = data.empty_store().root, spark.sparkContext.defaultParallelism
+    for feeds, _ in data.deliveries(DETAIL_PAGES, LIST_PAGES, ORDER_DOCUMENTS):
+        sessions.track_sessions(*feeds, root, state_partitions=cores).awaitTermination()
+    return sessions.read_sessions(Store(spark, root))
+
+
+def stream_overdue_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The spells in which an order stayed unpaid for more than three days."""
+    data = Dataset(spark, folder)
+    root, cores = data.empty_store().root, spark.sparkContext.defaultParallelism
+    for feeds, _ in data.deliveries(ORDER_DOCUMENTS):
+        payments.watch_payments(*feeds, root, state_partitions=cores)[-1].awaitTermination()
+    return payments.read_overdue(Store(spark, root))

@@ -10,7 +10,7 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Python helpers need several times the size of their batch, outside the heap that Spark manages.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    # No row is ever too late, so stream state is never evicted and belongs on disk rather than on the heap.
+    # Late rows are waited for long or for ever, so stream state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -16,8 +16,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderbarn.functions.json_values import NO_LIMITS
 from orderbarn.operators.deletions import DELETIONS, drop_children, drop_deleted, unlink_children
-from orderbarn.operators.merge import merge_changes, with_history
+from orderbarn.operators.merge import fold_changes, merge_changes, with_history
 from orderbarn.schemas import ORDER_ITEMS, ORDERS, PARENTS, STORED_TABLES, Table
 from orderbarn.session import tune
 from orderbarn.sources.feeds import conform, empty_table, union_feeds
@@ -28,7 +29,8 @@ _ON_DELETE = {
     ORDERS.name: (*PARENTS[ORDERS], unlink_children),
     ORDER_ITEMS.name: (*PARENTS[ORDER_ITEMS], drop_children),
 }
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX", **NO_LIMITS}
+_FEED_TIMES = ("captured_at", "requested_at")
 
 UpsertMode = Literal["merge", "amend"]
 
@@ -41,6 +43,7 @@ class Write:
     two modes upsert change rows (see ``operators.merge``): ``merge`` writes the merged table at once, while ``amend``
     writes only the changes. Readers merge those in until ``compact`` or a ``merge`` folds them into the table.
 
+    A replaced or merged table has to reflect all deletions up to its own commit, since readers no longer apply those.
     The last three look at ``rows`` first and write nothing if there are none, so stage costly rows.
     """
 
@@ -95,12 +98,37 @@ class Store:
         """The current rows with their history columns, which a job that replaces the table has to keep."""
         rows = self._load(table, "rows")
         if self._folders(table, "changes"):
-            rows = merge_changes(rows, self._load(table, "changes"), table)
-        return self._after_parent_deletes(rows, table)
+            return self._after_parent_deletes(merge_changes(rows, self._load(table, "changes"), table), table)
+        return self._after_parent_deletes(rows, table, since=self._rewritten_in(table))
 
     def read_versions(self, table: Table) -> DataFrame:
         """The rows and the pending changes in one scan, unmerged, for a job that needs only some ids."""
-        return self._after_parent_deletes(self._load(table, "rows", "changes"), table)
+        since = 0 if self._folders(table, "changes") else self._rewritten_in(table)
+        return self._after_parent_deletes(self._load(table, "rows", "changes"), table, since)
+
+    def preview(self, table: Table, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ids the changes name, as they are and as they would be after an upsert."""
+        ids = changes.select(*table.key).distinct()
+        rows, pending = (self._load(table, kind).join(ids, ids.columns, "left_semi") for kind in ("rows", "changes"))
+        states = pending, pending.unionByName(self._without_deleted(changes, table))
+        before, after = (self._after_parent_deletes(fold_changes(rows, sent, table), table) for sent in states)
+        return before, after
+
+    def unknown_rows(self, table: Table, rows: DataFrame) -> DataFrame | None:
+        """Those rows whose key the table lacks, or None if there are no rows at all.
+
+        Copies agree in all columns, so only the rows' range of ids and of times is searched.
+        """
+        known = self.read(table)
+        columns = [name for name in (table.key[0], *_FEED_TIMES) if name in known.columns]
+        numbers = {name: f"unix_micros({name})" if name in _FEED_TIMES else name for name in columns}
+        ranges = rows.selectExpr(*(f"array(min({value}), max({value}))" for value in numbers.values())).first()
+        if ranges[0][0] is None:
+            return None
+        for name, ends in zip(columns, ranges):
+            bounds = [F.timestamp_micros(F.lit(end)) if name in _FEED_TIMES else end for end in ends]
+            known = known.where(F.col(name).between(*bounds))
+        return rows.join(known, list(table.key), "left_anti")
 
     def link(self, exports: Mapping[Table, str]) -> None:
         """Start tables from existing Parquet exports without copying them. The exports are only ever read."""
@@ -157,18 +185,23 @@ class Store:
         # Spark discovers partition folders under only one root at a time.
         roots = paths if table.partitioned_by else [paths]
         parts = (self.spark.read.load(root, table.file_format, layout.schema, **_options(table)) for root in roots)
-        return self._without_deleted(union_feeds(*parts), table)
+        return self._without_deleted(union_feeds(*parts), table, since=self._rewritten_in(table))
+
+    def _rewritten_in(self, table: Table) -> int:
+        """The version that wrote the table's oldest folder, 0 for a linked export."""
+        oldest = next(iter(self._folders(table, "rows")), "/")
+        return 0 if "/" in oldest else int(oldest.partition("-")[0])
 
-    def _without_deleted(self, rows: DataFrame, table: Table) -> DataFrame:
+    def _without_deleted(self, rows: DataFrame, table: Table, since: int = 0) -> DataFrame:
         deletions = DELETIONS.get(table.name)
-        return drop_deleted(rows, self.read(deletions)) if deletions and self.has(deletions) else rows
+        return drop_deleted(rows, self.read(deletions)) if deletions and self.written_in(deletions) > since else rows
 
-    def _after_parent_deletes(self, rows: DataFrame, table: Table) -> DataFrame:
+    def _after_parent_deletes(self, rows: DataFrame, table: Table, since: int = 0) -> DataFrame:
         if table.name not in _ON_DELETE:
             return rows
         column, parent, consequence = _ON_DELETE[table.name]
         deletions = DELETIONS[parent.name]
-        return consequence(rows, self.read(deletions), column) if self.has(deletions) else rows
+        return consequence(rows, self.read(deletions), column) if self.written_in(deletions) > since else rows
 
     def _write(self, write: Write) -> dict[str, list[str]] | None:
         """Write a new folder and return the table's entry for the next commit record, or None for an empty batch."""
@@ -176,7 +209,7 @@ class Store:
         if write.mode == "replace":
             return {"rows": [self._save(table, write.rows)], "changes": []}
         if write.mode in ("add", "append"):
-            rows = self._unknown_rows(write) if write.mode == "append" else write.rows
+            rows = self._new_rows(write) if write.mode == "append" else write.rows
             return None if rows is None else {"rows": [*kept, self._save(table, rows)], "changes": pending}
         if write.rows.isEmpty():
             return None
@@ -186,22 +219,12 @@ class Store:
         merged = merge_changes(self._load(table, "rows"), self._load(table, "changes").unionByName(changes), table)
         return {"rows": [self._save(table, self._after_parent_deletes(merged, table))], "changes": []}
 
-    def _unknown_rows(self, write: Write) -> DataFrame | None:
-        """The rows whose key is new, or None for an empty batch.
-
-        Copies agree in all columns, so only the batch's range of ids and of capture times is searched.
-        """
-        known = self.read(write.key_index or write.table)
-        columns = [name for name in (write.table.key[0], "captured_at") if name in known.columns]
-        numbers = {name: f"unix_micros({name})" if name == "captured_at" else name for name in columns}
-        ranges = write.rows.selectExpr(*(f"array(min({value}), max({value}))" for value in numbers.values())).first()
-        if ranges[0][0] is None:
+    def _new_rows(self, write: Write) -> DataFrame | None:
+        unknown, partitions = self.unknown_rows(write.key_index or write.table, write.rows), write.table.partitioned_by
+        if unknown is None:
             return None
-        for name, ends in zip(columns, ranges):
-            bounds = [F.timestamp_micros(F.lit(end)) if name == "captured_at" else end for end in ends]
-            known = known.where(F.col(name).between(*bounds))
-        unknown = write.rows.join(known, list(write.table.key), "left_anti")
-        return unknown.hint("rebalance", *write.table.partitioned_by) if write.table.partitioned_by else unknown
+        unknown = self._after_parent_deletes(conform(unknown, _layout(write.table)), write.table)
+        return unknown.hint("rebalance", *partitions) if partitions else unknown
 
     def _save(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self.version + 1:08d}-{uuid4().hex}"

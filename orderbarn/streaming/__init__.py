@@ -1,5 +1,6 @@
 """The jobs in continuous form, on Structured Streaming.
 
-No row is ever dropped for being late, so there are no watermarks. Each job instead gives the same result however
-its rows are split and ordered, and a batch that is replayed after a failure changes nothing.
+No row is ever lost for being late. Where a watermark bounds a stream's state, the rows that come after it take a slower
+path through a written table. Each job gives the same result wherever its batches are cut, and a batch that is replayed
+after a failure changes nothing.
 """

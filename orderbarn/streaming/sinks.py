@@ -2,18 +2,28 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderbarn.schemas import Table
+from orderbarn.sources.feeds import conform
 from orderbarn.sources.files import Scratch
 from orderbarn.sources.store import ConcurrentCommit, Store, Write
 
 _COMMIT_ATTEMPTS = 5
 
 
+class Progress(NamedTuple):
+    """What a batch notes down for the next one, in the same commit as its writes. ``Store.progress`` reads it."""
+
+    name: str
+    value: object
+
+
 def resumable(stream: DataFrame, root: str, name: str, interval: str | None) -> DataStreamWriter:
     """A writer that saves its progress under ``root`` and goes on from there when it is started again.
 
@@ -24,7 +34,7 @@ def resumable(stream: DataFrame, root: str, name: str, interval: str | None) ->
 
 
 def into_store(
-    writer: DataStreamWriter, root: str, plan: Callable[[DataFrame, Store, Scratch], Iterable[Write]]
+    writer: DataStreamWriter, root: str, plan: Callable[[DataFrame, Store, Scratch], Iterable[Write | Progress]]
 ) -> StreamingQuery:
     """Start the stream, and commit the writes that ``plan`` makes of each batch together.
 
@@ -36,7 +46,9 @@ def into_store(
             store = Store(batch.sparkSession, root)
             try:
                 with Scratch(store.spark) as scratch:
-                    store.commit(*plan(batch, store, scratch))
+                    planned = list(plan(batch, store, scratch))
+                    notes = dict(step for step in planned if isinstance(step, Progress))
+                    store.commit(*(step for step in planned if isinstance(step, Write)), progress=notes)
                 return
             except ConcurrentCommit:
                 if not attempts_left:
@@ -45,6 +57,17 @@ def into_store(
     return writer.foreachBatch(commit_batch).start()
 
 
+def into_feed(stream: DataFrame, root: str, table: Table, interval: str | None) -> StreamingQuery:
+    """Start writing the stream, exactly once, to the folder ``table.name`` under ``root``, where others can follow it.
+
+    Without an ``interval`` it has finished on return, so that a stream which is started next finds all of its rows.
+    """
+    query = resumable(conform(stream, table), root, table.name, interval).start(f"{root}/{table.name}", "parquet")
+    if not interval:
+        query.awaitTermination()
+    return query
+
+
 @contextmanager
 def state_partitioned(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Give a stateful stream that is started in this block its own number of partitions, or else the session's.
@@ -62,10 +85,14 @@ def state_partitioned(spark: SparkSession, partitions: int | None) -> Iterator[N
 
 
 def drop_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Pass on one row per key, for ever.
+    """Pass on one row per key, for ever."""
+    return thin_out_copies(stream, keys).dropDuplicates(keys)
+
+
+def thin_out_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the repeats within each Arrow batch, which takes no state and no shuffle.
 
-    A stream's ``dropDuplicates`` has no map-side step, so all copies of a key would meet in one task. Each Arrow batch
-    therefore first drops its own repeats, which takes no state and no shuffle.
+    A stream's ``dropDuplicates`` has no map-side step, so without this all copies of a key would meet in one task.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,4 +101,4 @@ def drop_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].to_numpy())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(thin_out, stream.schema)
