@@ -5,7 +5,7 @@ that was ever unpaid, and *wakes* the order when it gets a document or when an e
 may have fallen due. Only woken orders are looked at, from their first unpaid fetch on, and their reports revised.
 
 The state holds no history, so a document may be any time late and an order may have any number of them. Time is that of
-the newest capture, of whichever order; timeouts follow it to the millisecond.
+the newest capture, of whichever order.
 """
 
 from collections.abc import Iterator
@@ -21,13 +21,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from orderbarn.functions.dates import micros
 from orderbarn.operators.differences import revisions, standing
 from orderbarn.operators.documents import parse_documents
+from orderbarn.operators.frames import aggregate
 from orderbarn.operators.versions import PAYMENT_TERM, fetches, unpaid_spells
 from orderbarn.schemas import AMOUNT, COUNT, INSTANT, TEXT, Table, of_type
 from orderbarn.sources.feeds import read_stream, read_table
 from orderbarn.sources.files import Scratch
 from orderbarn.sources.store import Store, Write
 from orderbarn.streaming.event_time import from_event_time, to_event_time
-from orderbarn.streaming.sinks import into_feed, into_store, resumable, state_partitioned
+from orderbarn.streaming.sinks import Progress, into_feed, into_store, resumable, state_partitioned
 from orderbarn.vocabulary import UNPAID
 
 _SENT = {**of_type(TEXT, "user_id", "platform"), "total_amount": AMOUNT}
@@ -114,13 +115,28 @@ def _wake(term: int, key: tuple[str], rows: Iterator[pd.DataFrame], state: Group
     yield pd.DataFrame({"order_id": [key[0]], "first_unpaid": [first_unpaid]})
 
 
-def _revise(term: timedelta, woken: DataFrame, store: Store, scratch: Scratch) -> Iterator[Write]:
-    woken = scratch.stage(woken)
+def _revise(term: timedelta, woken: DataFrame, store: Store, scratch: Scratch) -> Iterator[Write | Progress]:
+    woken, fetched = scratch.stage(woken), read_table(store.spark, f"{store.root}/{FETCHES.name}", FETCHES)
+    before = store.progress(OVERDUE.name)
+    newest = fetched if before is None else fetched.where(f"captured_at >= timestamp_micros({before})")
+    if (now := newest.selectExpr("max(unix_micros(captured_at))").first()[0]) is None:
+        return
+    yield Progress(OVERDUE.name, now)
+    if now != before and (just_due := _just_due(fetched, now - micros(term))) is not None:
+        woken = woken.union(scratch.stage(just_due))
     if (earliest := woken.selectExpr("min(first_unpaid)").first()[0]) is None:
         return
     since = from_event_time(f"timestamp_micros({earliest})")
-    recent = read_table(store.spark, f"{store.root}/{FETCHES.name}", FETCHES).where(f"captured_at >= {since}")
-    (now,) = recent.selectExpr("max(unix_micros(captured_at))").first()
-    spells = unpaid_spells(recent.join(woken, "order_id", "left_semi"), term, scratch)
+    spells = unpaid_spells(fetched.where(f"captured_at >= {since}").join(woken, "order_id", "left_semi"), term, scratch)
     reported = read_overdue(store).where(f"unpaid_since >= {since}").join(woken, "order_id", "left_semi")
     yield Write("add", OVERDUE, revisions(reported, spells.where(f"nvl(ended_at, timestamp_micros({now})) > due_at")))
+
+
+def _just_due(fetched: DataFrame, deadline: int) -> DataFrame | None:
+    """Wake the orders that were unpaid in the millisecond before the deadline, which a timeout cannot tell from it."""
+    unpaid = fetched.where(f"status = '{UNPAID}'")
+    close = unpaid.where(f"captured_at BETWEEN timestamp_micros({deadline - 1000}) AND timestamp_micros({deadline - 1})")
+    if close.isEmpty():
+        return None
+    first_unpaid = f"min(unix_micros({to_event_time('captured_at')})) AS first_unpaid"
+    return aggregate(unpaid.join(close.select("order_id"), "order_id", "left_semi"), ["order_id"], first_unpaid)

@@ -27,11 +27,15 @@ def at(seconds: float = 0, days: int = 0) -> datetime:
     return datetime(2025, 7, 1, tzinfo=UTC) + timedelta(days, seconds)
 
 
+def write_table(path: Path, table: schemas.Table, rows: list[dict]) -> None:
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
     folder.mkdir()
     for table in TABLES:
-        schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
-        pq.write_table(pa.Table.from_pylist(rows.pop(table.name, []), schema), folder / f"{table.name}.parquet")
+        write_table(folder / f"{table.name}.parquet", table, rows.pop(table.name, []))
     assert not rows, f"unknown tables {list(rows)}"
     return str(folder)
 

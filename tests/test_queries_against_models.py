@@ -11,7 +11,7 @@ import pytest
 
 from orderbarn.queries import analytics, dashboard_sql, documents_sql, governance, lists, pages, store, streams
 from orderbarn.vocabulary import PLATFORMS
-from tests import models
+from tests import models, stream_models
 from tests.support import assert_same_rows, duck, keyed, records, rows, sql_rows, table_rows, write_tables
 
 
@@ -219,14 +219,22 @@ def test_backfill_order_lists(spark, folder):
     assert_same_rows(lists.backfill_order_lists(spark, folder), expected)
 
 
-def test_collection_outages(spark, folder, detail_pages, found, saved_counts):
+@pytest.fixture(scope="module")
+def attempts(folder, detail_pages, found, saved_counts):
+    """Each capture's feed, page and outcome, by feed and then by time."""
+
     def outcome_of(page: dict) -> str:
         if not page["target_url"] or found[page["page_id"]][0] == "none":
             return "no_json" if page["target_url"] else "bad_request"
         return "saved" if sum(saved_counts[page["page_id"]]) else "nothing_saved"
 
-    attempts = [("detail_pages", page, outcome_of(page)) for page in by_time(detail_pages)]
-    attempts += [("list_pages", page, models.list_rows(page)[0]) for page in by_time(table_rows(folder, "list_pages"))]
+    captures = [("detail_pages", page, outcome_of(page)) for page in by_time(detail_pages)]
+    captures += [("list_pages", page, models.list_rows(page)[0]) for page in by_time(table_rows(folder, "list_pages"))]
+    return [capture for capture in captures if capture[2] not in ("bad_request", "unsupported_platform")]
+
+
+@pytest.fixture(scope="module")
+def outages(attempts):
     lasting, expected = defaultdict(list), []
 
     def end(series: tuple, recovered_at) -> None:
@@ -239,11 +247,31 @@ def test_collection_outages(spark, folder, detail_pages, found, saved_counts):
         series = (source, page["user_id"] or None, (page["platform"] or "").lower() or None)
         if outcome == "saved":
             end(series, page["captured_at"])
-        elif outcome not in ("bad_request", "unsupported_platform"):
+        else:
             lasting[series].append((page, outcome))
     for series in list(lasting):
         end(series, None)
-    assert_same_rows(governance.collection_outages(spark, folder), expected)
+    return expected
+
+
+def test_collection_outages(spark, folder, outages):
+    assert_same_rows(governance.collection_outages(spark, folder), outages)
+
+
+def test_orders_during_outages(spark, folder, outages):
+    loaded = f"SELECT user_id, platform, id, order_date, status, total_amount FROM ({documents_sql.LOAD_ORDERS})"
+    by_shop, expected = defaultdict(list), []
+    for user_id, platform, *fields in sql_rows(folder, loaded):
+        by_shop[user_id or None, platform.lower() or None].append(fields)
+    for source, page_id, user_id, platform, start, *_, end in outages:
+        inside = [row for row in by_shop[user_id, platform] if start <= row[1] and (end is None or row[1] < end)]
+        for order_id, *fields in inside or [[None] * 4]:
+            expected.append((source, page_id, order_id, user_id, platform, start, end, *fields))
+    assert_same_rows(governance.orders_during_outages(spark, folder), expected)
+
+
+def test_stream_failure_alarms(spark, folder, attempts):
+    assert_same_rows(streams.stream_failure_alarms(spark, folder), stream_models.failure_windows(attempts))
 
 
 def test_plan_order_fetches(spark, folder):
