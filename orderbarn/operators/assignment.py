@@ -26,7 +26,7 @@ def assign_greedily(pairs: DataFrame, left: str, right: str, pairs_per_task: int
         while pairs_per_task < (largest := _largest_contest(pairs)) < 0.9 * before:
             taken.append(scratch.stage(_best_for_both(pairs, left, right)))
             for side in (left, right):
-                pairs = pairs.join(taken[-1], ["contest", side], "left_anti")
+                pairs = pairs.join(taken[-1], ["contest", side], "left_anti").select(pairs.columns)
             pairs, before = scratch.stage(pairs), largest
 
         def take_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
