@@ -179,12 +179,14 @@ class _Tree:
     def _end_formatting(self, name: str) -> None:
         """The element ends here, but a block that is open inside it moves out of it and stays open.
 
-        What the block holds so far remains formatted, by a copy of the element. Formatting around it goes on too.
+        What the block holds so far remains formatted, by a copy of the element. Formatting around it goes on too. A
+        browser keeps the original even if that leaves it empty; here a marked one goes, or it would hide its own copy.
         """
         if not (depth := self._find((name,), _SCOPES)):
             return
         (_, holder, formatting), *inside = self.open[depth:]
         del self.open[depth:]
+        own, siblings = holder, self.open[-1][1]
         while inside and inside[-1][0] not in _BLOCKS:
             inside.pop()
         for inner, children, tag in inside:
@@ -195,6 +197,8 @@ class _Tree:
                 self._add((tag, content), may_stay_in_table=False)
                 self.open.append((inner, content, tag))
             holder = children
+        if inside and formatting.selectors and not own and len(siblings) > 1 and siblings[-2][-1] is own:
+            del siblings[-2]
 
 
 def _described(nodes: list, _: frozenset[Step]) -> Iterator[str | tuple]:

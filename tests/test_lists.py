@@ -11,7 +11,8 @@ from orderbarn.plans import editing, listing
 from orderbarn.queries import analytics
 from orderbarn.queries.lists import backfill_order_lists, collect_shopify_lists, lists_to_dashboard
 from orderbarn.schemas import CUSTOMERS, LIST_PAGES, ORDERS, SCRAPED_ROWS
-from tests.support import at, customer, files_under, keyed, line, order, page, rows, write
+from tests import models
+from tests.support import at, customer, files_under, keyed, line, order, page, rows, table_rows, write
 
 
 @pytest.mark.parametrize(
@@ -234,3 +235,14 @@ def test_lists_reach_the_dashboard_once(export):
     assert [row[:2] for row in written[2]] == [(1, 3), (1, 4)]
     editing.apply_deletes(export(order_writes=[write(0, "delete", "B")]).writes()[ORDERS], ORDERS, store, at())
     assert listing.load_lists(data.read(LIST_PAGES), store, at(days=2)).isEmpty()
+
+
+def test_nearly_all_redesigned_pages_are_read(spark, folder):
+    report = keyed(analytics.collect_redesigned_pages(spark, folder), "page_id", "outcome", "rows_found")
+    stored, readable = {row["id"] for row in table_rows(folder, "shop_orders")}, []
+    for captured in table_rows(folder, "redesigned_pages"):
+        if models.list_rows({**captured, "html": None})[0] == "no_rows":
+            outcome, found = report.pop(captured["page_id"])
+            if shown := stored.intersection(text.strip() for text in models.parse_html(captured["html"]).itertext()):
+                readable.append(outcome == "saved" and found >= len(shown))
+    assert not report and sum(readable) > 0.95 * len(readable) > 0
