@@ -27,6 +27,12 @@ def cut_into_slices(
     return (scratch.stage if scratch else stage)(ranged.withColumn("slice", F.spark_partition_id()))
 
 
+def spanning_events(sliced: DataFrame) -> DataFrame:
+    """The events of each ``id`` that lies in several slices. Such an id is at the edge of one, so there are few."""
+    spanning = aggregate(sliced, ["id"], "min(slice) < max(slice) AS spans").where("spans").select("id")
+    return join_summary(sliced, spanning, ["id"], "left_semi")
+
+
 def with_earlier(
     events: DataFrame, key: str, order: list[str], scratch: Scratch | None = None, **figures: tuple[str, str]
 ) -> DataFrame:
@@ -125,10 +131,8 @@ def run_state_machine(events: DataFrame, order: list[str], slices: int | None =
     changes to their successors. Such maps compose, which is what lets the slices of one id run side by side.
     """
     sliced = cut_into_slices(events, "id", order, slices)
-    # Only an id at the edge of a slice can span several, so these are fewer than the slices.
-    spanning = aggregate(sliced, ["id"], "min(slice) < max(slice) AS spans").where("spans").select("id")
-    long_events = join_summary(sliced, spanning, ["id"], "left_semi")
-    backwards = long_events.repartition("id", "slice").sortWithinPartitions("id", "slice", *map(F.desc, order))
+    long_events = spanning_events(sliced).repartition("id", "slice")
+    backwards = long_events.sortWithinPartitions("id", "slice", *map(F.desc, order))
     steps = backwards.select("id", "slice", "initial", "moves")
     entries = _carry_state(steps.mapInArrow(_compose_moves, steps.schema), ["id"], ["slice"])
     started = join_summary(sliced, entries.select("id", "slice", "state"), ["id", "slice"]).selectExpr(

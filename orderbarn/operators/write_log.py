@@ -8,16 +8,16 @@ A write's outcome is 'inserted', 'updated' or 'deleted', or why it is refused: '
 'duplicate', 'denied' (the caller cannot see the old or the new row), 'overflow', 'unknown_parent' or 'incomplete'.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderbarn.functions.amounts import out_of_range
 from orderbarn.functions.dates import instant
 from orderbarn.operators.frames import aggregate, join_summary
+from orderbarn.operators.line_states import judge_line_events
 from orderbarn.operators.merge import sent_stamp, value_sent, with_history
 from orderbarn.operators.replay import ABSENT, IS_VALID, OWNERLESS, present, replay_writes
 from orderbarn.operators.sequences import with_earlier
@@ -105,8 +105,7 @@ def _with_parent(rows: DataFrame, column: str, judged: DataFrame, stored: DataFr
 def _replay_lines(writes: DataFrame, orders: DataFrame, stored: Tables) -> DataFrame:
     """A line's fate depends on whichever order it is in at the time, so it is told the news of all that it may be in.
 
-    It gets each transition of such an order, or the order's state at each of its own writes, whichever is fewer. One
-    line's events are then read in sequence, in constant memory.
+    It gets each transition of such an order, or the order's state at each of its own writes, whichever is fewer.
     """
     own = stage(_with_parent(writes.where(IS_VALID), "order_id", orders, stored[ORDERS]))
     lines = stored[ORDER_ITEMS].join(own.select("id").distinct(), "id", "left_semi")
@@ -123,57 +122,8 @@ def _replay_lines(writes: DataFrame, orders: DataFrame, stored: Tables) -> DataF
     pulled = _with_parent(asking, "order_id", orders, stored[ORDERS])
 
     events = union_feeds(own.withColumn("caller_state", F.expr(present("caller_id"))), starts, pushed, pulled)
-    in_order = events.repartition("id").sortWithinPartitions("id", "turn", "op")
-    judged = in_order.mapInArrow(_judge_lines, events.selectExpr("*", "'' AS outcome").schema.toNullable())
     invalid = writes.where(f"NOT {IS_VALID}").selectExpr("*", "'invalid' AS outcome")
-    return union_feeds(judged.where("op IS NOT NULL"), invalid).select(*writes.columns, "outcome")
-
-
-class _Line:
-    """The order that a line is in, None if the line is absent, and what was last heard of that order."""
-
-    order = order_state = order_deleted_by = None
-
-    def hear(self, news: dict) -> None:
-        if news["order_id"] == self.order:
-            self.order_state = news["parent"]
-            if news["deleted_by"] not in (None, self.order_deleted_by):
-                self.order = None
-
-    def judge(self, write: dict) -> str:
-        op, visible, is_stored = write["op"], (OWNERLESS, write["caller_state"]), self.order is not None
-        if op in ("update", "delete") and not is_stored:
-            return "missing"
-        if op == "insert" and is_stored:
-            return "duplicate"
-        if is_stored and self.order_state not in visible:
-            return "denied"
-        if op == "delete":
-            self.order = None
-            return "deleted"
-        if write["parent"] not in (None, *visible):
-            return "unknown_parent" if write["parent"] == ABSENT else "denied"
-        if write["fault"] or not (is_stored or write["is_complete"]):
-            return write["fault"] or "incomplete"
-        if write["order_id"] is not None:
-            self.enter(write)
-        return "updated" if is_stored else "inserted"
-
-    def enter(self, event: dict) -> None:
-        self.order, self.order_state, self.order_deleted_by = event["order_id"], event["parent"], event["deleted_by"]
-
-
-def _judge_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = "id op order_id parent deleted_by is_stored caller_state fault is_complete".split()
-    key = line = None
-    for batch in batches:
-        outcomes = []
-        for event in batch.select(columns).to_pylist():
-            if event["id"] != key:
-                key, line = event["id"], _Line()
-            step = line.judge if event["op"] else line.enter if event["is_stored"] else line.hear
-            outcomes.append(step(event))
-        yield batch.append_column("outcome", pa.array(outcomes, pa.string()))
+    return union_feeds(judge_line_events(events), invalid).select(*writes.columns, "outcome")
 
 
 def _fold(judged: DataFrame, stored: DataFrame, table: Table, run_time: datetime) -> DataFrame:

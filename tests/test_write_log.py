@@ -2,9 +2,11 @@
 
 import random
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
+from orderbarn.operators import line_states, write_log
 from orderbarn.plans import editing
 from orderbarn.queries import store as store_queries
 from orderbarn.queries.dataset import RUN_TIME, Dataset
@@ -27,8 +29,9 @@ def test_whole_tables(spark, folder):
     assert_applied_one_by_one(Dataset(spark, folder))
 
 
-@pytest.mark.parametrize("line_ids", [6, 150], ids=["busy lines", "busy orders"])
-def test_random_writes_to_few_ids(export, settings, line_ids):
+@pytest.mark.parametrize("line_ids", [1, 6, 150], ids=["one line", "busy lines", "busy orders"])
+def test_random_writes_to_few_ids(export, settings, monkeypatch, line_ids):
+    monkeypatch.setattr(write_log, "judge_line_events", partial(line_states.judge_line_events, slices=60))
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance, users, parents = random.Random(line_ids), [None, "u", "u", ""], [*"aaabcd", "", None]
 
@@ -55,6 +58,16 @@ def test_random_writes_to_few_ids(export, settings, line_ids):
     assert_applied_one_by_one(data)
 
 
+def test_a_line_with_a_third_of_the_writes_spans_several_tasks(export, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    cut, sliced = line_states.cut_into_slices, []
+    monkeypatch.setattr(line_states, "cut_into_slices", lambda *given: sliced.append(cut(*given)) or sliced[0])
+    lines = [line("A", number) for number in range(600)]
+    writes = [write(key, "update", f"A-{key if key % 3 else 0}", price=Decimal(key)) for key in range(600)]
+    assert_applied_one_by_one(export(shop_orders=[order("A")], shop_order_items=lines, item_writes=writes))
+    assert max(keyed(sliced[0].where("id = 'A-0'").groupBy("slice").count()).values()) < 0.8 * 200
+
+
 def test_parents_come_first_and_a_line_goes_with_its_order(export):
     fields = {"order_id": "A", "product_name": "rice", "price": Decimal(2), "subtotal": Decimal(2)}
     data = export(
