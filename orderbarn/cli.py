@@ -36,8 +36,7 @@ _GROWING_TABLES = (
     loading.QUARANTINED_PAGES,
     loading.ORDER_VERSIONS,
     listing.LIST_ORDERS,
-    monitors.JOB_REQUESTS,
-    monitors.JOB_CAPTURES,
+    monitors.JOB_EVENTS,
     monitors.JOB_STATUS,
     monitors.DAILY_REDIRECTS,
     watching.RUN_LOG,

@@ -1,70 +1,89 @@
 """Jobs that keep the table ``ORDER_SUMMARY`` in the store in step with its orders and lines.
 
-A batch scans a few columns of each table once, keeps the rows of its own ids, and groups only those.
+The summary rests on three narrow tables of its own, laid out in cells (see ``operators.cells``). A batch reads only the
+cells of its own ids and adds only its differences; it reads none of the stored tables.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from orderbarn.operators import summary_updates
+from orderbarn.operators.cells import in_cells_of, table_in_cells, with_cell
 from orderbarn.operators.dashboard import SHOP, order_summary
 from orderbarn.operators.deletions import DELETIONS
-from orderbarn.operators.merge import narrow_changes, narrow_table
+from orderbarn.operators.merge import narrow_changes, narrow_table, with_history
 from orderbarn.operators.writes import screen_upserts
 from orderbarn.plans.editing import upsert_writes
 from orderbarn.plans.serving import ORDER_SUMMARY
-from orderbarn.schemas import COUNT, ORDER_ITEMS, ORDERS, TEXT, TOTAL, Table, of_type
+from orderbarn.schemas import AUDIT_TIMES, COUNT, ORDER_ITEMS, ORDERS, TEXT, TOTAL, Table, of_type
 from orderbarn.sources.feeds import empty_table, union_feeds
 from orderbarn.sources.files import Scratch, stage
-from orderbarn.sources.store import Store, Write
-
-# What the summary rests on. The rows of one key add up, so a batch writes only its differences.
-LINE_TOTALS = Table("order_line_totals", {"id": TEXT, "lines": COUNT, "quantity": TOTAL})
-CUSTOMER_ORDERS = Table("shop_customer_orders", {**of_type(TEXT, *SHOP, "customer_id"), "orders": COUNT})
+from orderbarn.sources.store import Store, Write, sorted_replacement
 
 # The columns that the summary depends on.
 _ORDERS = narrow_table(ORDERS, *SHOP, "customer_id", "total_amount")
 _ITEMS = narrow_table(ORDER_ITEMS, "order_id", "quantity")
 
 
+def _version_of(table: Table) -> Mapping[str, str]:
+    return {name: kind for name, kind in with_history(table).columns.items() if name not in AUDIT_TIMES}
+
+
+LINE_VERSIONS = table_in_cells("summary_lines", _version_of(_ITEMS))
+# A row is a version of an order, or by how much the number and the quantity of its lines have moved.
+ORDER_FIGURES = table_in_cells("summary_orders", {**_version_of(_ORDERS), "lines": COUNT, "quantity": TOTAL})
+CUSTOMER_ORDERS = table_in_cells("summary_customers", {**of_type(TEXT, *SHOP, "customer_id"), "orders": COUNT})
+LEDGERS = (LINE_VERSIONS, ORDER_FIGURES, CUSTOMER_ORDERS)
+
+
 def publish_summary(store: Store) -> None:
     """Write the summary from all orders, unless no other job has changed orders or lines since it was last written."""
     last_change = max(map(store.written_in, (ORDERS, ORDER_ITEMS, *DELETIONS.values())))
-    if not store.has(CUSTOMER_ORDERS) or store.written_in(CUSTOMER_ORDERS) < last_change:
-        orders, items = store.read(_ORDERS), store.read(_ITEMS)
-        store.commit(
-            Write("replace", ORDER_SUMMARY, order_summary(orders, items)),
-            Write("replace", LINE_TOTALS, summary_updates.line_totals(items)),
-            Write("replace", CUSTOMER_ORDERS, summary_updates.customer_orders(orders)),
-        )
+    if store.has(ORDER_FIGURES) and min(map(store.written_in, (ORDER_SUMMARY, ORDER_FIGURES))) >= last_change:
+        return
+    orders, items = store.read_for_rewrite(_ORDERS), store.read_for_rewrite(_ITEMS)
+    store.commit(
+        Write("replace", ORDER_SUMMARY, order_summary(orders, items)),
+        sorted_replacement(LINE_VERSIONS, with_cell(items, "id")),
+        sorted_replacement(ORDER_FIGURES, with_cell(union_feeds(orders, summary_updates.line_totals(items)), "id")),
+        sorted_replacement(CUSTOMER_ORDERS, with_cell(summary_updates.customer_orders(orders), "customer_id")),
+    )
 
 
 class SummaryUpdate:
-    """What changes to orders and lines do to the summary. ``shops`` are those that they move."""
+    """What changes to orders and lines do to a summary that ``publish_summary`` has left current.
+
+    ``shops`` are those that they move.
+    """
 
     def __init__(self, store: Store, scratch: Scratch, order_changes: DataFrame, item_changes: DataFrame | None = None):
-        publish_summary(store)
-        self._summary, self._lines = store.read(ORDER_SUMMARY), empty_table(store.spark, LINE_TOTALS)
+        self._summary, self._lines = store.read(ORDER_SUMMARY), empty_table(store.spark, with_history(_ITEMS))
+        self._orders = store.after_deletes(_ORDERS, narrow_changes(order_changes, _ORDERS))
         if item_changes is not None:
-            lines = summary_updates.line_deltas(store.read_versions(_ITEMS), narrow_changes(item_changes, _ITEMS))
-            self._lines = scratch.stage(lines)
-        stored = union_feeds(store.read_versions(_ORDERS), store.read(LINE_TOTALS))
-        changes = union_feeds(narrow_changes(order_changes, _ORDERS), self._lines)
-        self._customers = scratch.stage(summary_updates.customer_deltas(stored, changes))
-        self.shops = summary_updates.changed_shops(self._summary, self._customers, store.read(CUSTOMER_ORDERS))
+            self._lines = store.after_deletes(_ITEMS, narrow_changes(item_changes, _ITEMS))
+            earlier = in_cells_of(store.read(LINE_VERSIONS), self._lines, "id")
+            self._orders = union_feeds(self._orders, scratch.stage(summary_updates.line_deltas(earlier, self._lines)))
+        earlier = in_cells_of(store.read(ORDER_FIGURES), self._orders, "id")
+        self._customers = scratch.stage(summary_updates.customer_deltas(earlier, self._orders))
+        buyers = self._customers.where("orders != 0 AND customer_id IS NOT NULL")
+        earlier = in_cells_of(store.read(CUSTOMER_ORDERS), buyers, "customer_id")
+        self.shops = summary_updates.changed_shops(self._summary, self._customers, earlier)
 
     def writes(self) -> list[Write]:
         """Commit these together with the changes that cause them."""
         return [
             Write("replace", ORDER_SUMMARY, summary_updates.apply_changes(self._summary, self.shops)),
-            Write("add", LINE_TOTALS, self._lines),
-            Write("add", CUSTOMER_ORDERS, self._customers.where("orders != 0")),
+            Write("add", LINE_VERSIONS, with_cell(self._lines, "id")),
+            Write("add", ORDER_FIGURES, with_cell(self._orders, "id")),
+            Write("add", CUSTOMER_ORDERS, with_cell(self._customers.where("orders != 0"), "customer_id")),
         ]
 
 
 def upsert_orders(writes: DataFrame, store: Store, run_time: datetime) -> DataFrame:
     """Apply order upserts and bring the summary up to date in the same commit. Returns the shops that changed."""
+    publish_summary(store)
     with Scratch(store.spark) as scratch:
         screened = scratch.stage(screen_upserts(writes, ORDERS, store.read_stored()))
         upsert, rejects = upsert_writes(screened, ORDERS, run_time, "amend")

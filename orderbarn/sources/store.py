@@ -6,7 +6,7 @@ and a reader keeps seeing the state that it opened.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Literal
@@ -106,6 +106,10 @@ class Store:
         since = 0 if self._folders(table, "changes") else self._rewritten_in(table)
         return self._after_parent_deletes(self._load(table, "rows", "changes"), table, since)
 
+    def after_deletes(self, table: Table, changes: DataFrame) -> DataFrame:
+        """What the recorded deletions leave of some changes to the table."""
+        return self._after_parent_deletes(self._without_deleted(changes, table), table)
+
     def preview(self, table: Table, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose ids the changes name, as they are and as they would be after an upsert."""
         ids = changes.select(*table.key).distinct()
@@ -144,12 +148,17 @@ class Store:
 
         Returns whether there was anything to record.
         """
-        if len({write.table.name for write in writes}) < len(writes):
-            raise ValueError("A commit takes one write per table.")
+        return self.commit_as_planned(writes, progress or {})
+
+    def commit_as_planned(self, writes: Iterable[Write], progress: Mapping[str, object]) -> bool:
+        """``commit`` for a generator: each write runs while the next is worked out, and ``progress`` is read last."""
+        running = {}
         with ThreadPoolExecutor() as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(self._write), write) for write in writes]
-        entries = {write.table.name: entry for write, job in zip(writes, running) if (entry := job.result())}
-        return self._record(entries, progress or {})
+            for write in writes:
+                if write.table.name in running:
+                    raise ValueError("A commit takes one write per table.")
+                running[write.table.name] = pool.submit(inheritable_thread_target(self.spark)(self._write), write)
+        return self._record({name: entry for name, job in running.items() if (entry := job.result())}, progress)
 
     def compact(self, *tables: Table) -> None:
         """Rewrite those of the tables that have grown to several folders, or that may still hold deleted rows."""

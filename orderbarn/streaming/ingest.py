@@ -1,8 +1,9 @@
 """Streams that bring documents, detail pages and order lists into the store as they arrive.
 
-A batch writes only its own changes. It does not read the three stored tables, except to keep the summary current.
+A batch writes only its own changes, and does not read the three stored tables.
 """
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -35,13 +36,15 @@ def ingest_documents(
     brings the store's ``ORDER_SUMMARY`` table up to date.
     """
 
-    def plan(batch: DataFrame, store: Store, scratch: Scratch) -> list[Write]:
+    def plan(batch: DataFrame, store: Store, scratch: Scratch) -> Iterator[Write]:
+        if keep_summary:
+            live_summary.publish_summary(store)
         parsed = scratch.stage(loading.parse_for_load(batch))
+        yield loading.RESPONSES.quarantine(parsed)
         customers, orders, items = loading.upserts(parsed, run_time or datetime.now(UTC), "amend")
-        writes = [customers, orders, items, loading.RESPONSES.quarantine(parsed)]
+        yield from (customers, orders, items)
         if keep_summary:
-            writes += live_summary.SummaryUpdate(store, scratch, orders.rows, items.rows).writes()
-        return writes
+            yield from live_summary.SummaryUpdate(store, scratch, orders.rows, items.rows).writes()
 
     return into_store(resumable(documents, root, "documents", interval), root, plan)
 

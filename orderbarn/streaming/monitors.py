@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderbarn.functions.dates import utc_day
 from orderbarn.functions.urls import is_login_redirect
+from orderbarn.operators.cells import in_cells_of, table_in_cells, with_cell
 from orderbarn.operators.frames import aggregate, join_summary
 from orderbarn.operators.merge import as_changes
 from orderbarn.operators.requests import job_status
@@ -16,11 +17,10 @@ from orderbarn.sources.files import Scratch
 from orderbarn.sources.store import Store, Write
 from orderbarn.streaming.sinks import drop_copies, into_store, resumable, state_partitioned
 
-JOB_REQUESTS = Table("job_requests", {"job_id": TEXT, "requested_at": INSTANT}, ("job_id",))
-JOB_CAPTURES = Table(
-    "job_captures",
-    {"capture_id": "bigint", **of_type(TEXT, "feed", "job_id"), "captured_at": INSTANT},
-    ("capture_id", "feed"),
+# A row is a request, or a capture in the named feed.
+JOB_EVENTS = table_in_cells(
+    "job_events",
+    {**of_type(TEXT, "job_id", "feed"), "capture_id": "bigint", **of_type(INSTANT, "requested_at", "captured_at")},
 )
 JOB_STATUS = Table(
     "job_status",
@@ -37,8 +37,8 @@ def track_job_status(
 ) -> StreamingQuery:
     """Keep ``JOB_STATUS`` current: which single-order runs delivered a capture in time, late, or not yet.
 
-    A capture may arrive long before or after its request, so both are logged in narrow tables, and each batch
-    reads them once, for the jobs that it mentions, and writes only those.
+    A capture may arrive long before or after its request, so both are logged in a narrow table. Each batch reads
+    only its cells for the jobs that it mentions, and writes only those jobs.
     """
     events = union_feeds(
         requests.where("run_kind = 'generic'").select("job_id", "requested_at"),
@@ -47,16 +47,16 @@ def track_job_status(
     ).where("job_id IS NOT NULL")
 
     def plan(batch: DataFrame, store: Store, scratch: Scratch) -> list[Write]:
-        logged = union_feeds(store.read(JOB_REQUESTS), store.read(JOB_CAPTURES)).selectExpr("*", "true AS is_logged")
+        logged = in_cells_of(store.read(JOB_EVENTS), batch, "job_id").selectExpr("*", "true AS is_logged")
         known = join_summary(logged, batch.select("job_id").distinct(), ["job_id"], "left_semi")
         so_far = scratch.stage(aggregate(union_feeds(batch, known), batch.columns, "count(is_logged) = 0 AS is_new"))
-        logs = {JOB_REQUESTS: so_far.where("feed IS NULL"), JOB_CAPTURES: so_far.where("feed IS NOT NULL")}
-        status = job_status(*(rows.selectExpr(*log.columns) for log, rows in logs.items()))
+        requested, captured = so_far.where("feed IS NULL"), so_far.where("feed IS NOT NULL")
+        status = job_status(requested.select("job_id", "requested_at"), captured.select("job_id", "captured_at"))
         # A job's captures only grow, so their number orders the versions of its status.
         changes = as_changes(status, JOB_STATUS, "requested_at", "captures", datetime.now(UTC))
         return [
             Write("amend", JOB_STATUS, scratch.stage(changes)),
-            *(Write("add", log, rows.where("is_new")) for log, rows in logs.items()),
+            Write("add", JOB_EVENTS, with_cell(so_far.where("is_new"), "job_id")),
         ]
 
     return into_store(resumable(events, root, JOB_STATUS.name, interval), root, plan)

@@ -46,9 +46,8 @@ def into_store(
             store = Store(batch.sparkSession, root)
             try:
                 with Scratch(store.spark) as scratch:
-                    planned = list(plan(batch, store, scratch))
-                    notes = dict(step for step in planned if isinstance(step, Progress))
-                    store.commit(*(step for step in planned if isinstance(step, Write)), progress=notes)
+                    notes: dict[str, object] = {}
+                    store.commit_as_planned(_writes_among(plan(batch, store, scratch), notes), notes)
                 return
             except ConcurrentCommit:
                 if not attempts_left:
@@ -57,6 +56,14 @@ def into_store(
     return writer.foreachBatch(commit_batch).start()
 
 
+def _writes_among(steps: Iterable[Write | Progress], notes: dict[str, object]) -> Iterator[Write]:
+    for step in steps:
+        if isinstance(step, Write):
+            yield step
+        else:
+            notes[step.name] = step.value
+
+
 def into_feed(stream: DataFrame, root: str, table: Table, interval: str | None) -> StreamingQuery:
     """Start writing the stream, exactly once, to the folder ``table.name`` under ``root``, where others can follow it.
 
