@@ -1,13 +1,8 @@
 """Personal data, and the words that give it away. Everything here runs as Spark SQL expressions.
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card numbers and phone numbers. Masking those
-is not enough if a surname or a staff number beside them points to the same person. Following Sánchez and Batet,
-"C-sanitized: a privacy model for document redaction and sanitization" (2016), a term t discloses an entity c if
-
-    PMI(c; t) >= IC(c) / alpha,  with  PMI(c; t) = log(p(c, t) / (p(c) p(t)))  and  IC(c) = -log p(c),
-
-where p(c), p(t) and p(c, t) are the shares of all documents that hold c, t, and both. Such a term is generalised
-to its nearest broader concept that discloses nothing, or else removed.
+is not enough if a surname or a staff number beside them points to the same person. ``disclosure`` finds such terms, and
+each is generalised to its nearest broader concept that discloses nothing, or else removed.
 """
 
 import re
@@ -19,10 +14,12 @@ from pyspark.sql import functions as F
 
 from orderbarn.functions.arrays import bind, running
 from orderbarn.functions.text import literal, literals
+from orderbarn.llm import secrets
 from orderbarn.llm.corpus import DOCUMENT_KEY, PACKED_TEXT, TEXT, pack, unpack
+from orderbarn.llm.disclosure import Evidence, disclosing_terms, sieve, sketch
 from orderbarn.llm.spans import find_spans, replace_spans
 from orderbarn.operators.frames import aggregate, broadcast_if_small, compute_once, join_summary
-from orderbarn.sources.files import stage
+from orderbarn.sources.files import Scratch, stage
 
 # Concepts, each with the terms and concepts that it is broader than.
 CONCEPTS = {
@@ -39,8 +36,6 @@ REMOVED = "[REMOVED]"
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_LETTER}+"
 _UP_TO_TERM_END = f"[^{_LETTER[1:-1]}]*+(?:{_LETTER}++|\\z)"
-# The sieve for disclosing terms has at most so many cells of 64 bits, however many terms there are.
-_SIEVE_CELLS = 500_000
 _DIGITS = "regexp_replace(span.value, '[^0-9]', '')"
 
 # By kind: what a text must hold to be searched, the pattern, and the test of a match. Possessive repeats and the
@@ -76,11 +71,13 @@ class Policy:
     ``alpha``: at 1, only a term that never occurs without its entity discloses it; larger values mask more.
     ``protected``: words or phrases, in any case, that are entities of the kind ``protected`` beside the four patterns.
     ``concepts``: the taxonomy for generalising, in the form of ``CONCEPTS``.
+    ``evidence``: how well it has to be shown that a term belongs to an entity.
     """
 
     alpha: float = 1.25
     protected: Sequence[str] = ()
     concepts: Mapping[str, Sequence[str]] = field(default_factory=CONCEPTS.copy)
+    evidence: Evidence = Evidence()
 
     @property
     def ancestors(self) -> dict[str, list[str]]:
@@ -97,33 +94,39 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``spans`` to documents with ``doc_id`` and ``text``: entities by kind and start, then disclosing terms.
 
     Each span also has its ``replacement``; terms are of the kind ``term``. They are marked wherever they stand, in
-    every document, whether or not it holds an entity. Null and empty texts get no spans. A term has to stand
-    with the same entity in two different texts, so copies of one text prove nothing. Every input row counts as a
-    document and gives one output row, also where rows or ids repeat or are null. An empty table gives an empty one.
+    every document, whether or not it holds an entity. Null and empty texts get no spans, and a text of any length is
+    searched whole. Every input row counts as a document and gives one output row, also where rows or ids repeat or are
+    null. An empty table gives an empty one. An input column named ``spans`` is replaced.
     """
-    return unpack(_marked(docs, policy), spans="spans")
+    return unpack(_marked(docs, pack(docs, f"{DOCUMENT_KEY} AS key"), policy), spans="spans")
 
 
-def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The same rows and columns, with the spans of ``find_personal_data`` replaced. Other texts stay as they are."""
-    redacted = replace_spans("body", "spans", "span.replacement")
-    return unpack(_marked(docs, policy), text=f"IF(size(spans) = 0, doc.text, {redacted})")
+def sanitise(docs: DataFrame, policy: Policy = Policy(), secret_rules: Sequence[secrets.Rule] = ()) -> DataFrame:
+    """The same rows and columns, with the spans of ``find_personal_data`` replaced. Other texts stay as they are.
+
+    What ``secret_rules`` find goes as well. Both are looked for in the original text, so neither mask breaks up a match
+    of the other.
+    """
+    packed, spans = pack(docs, f"{DOCUMENT_KEY} AS key"), "spans"
+    if secret_rules:
+        packed, found = secrets.prepare_scan(docs, secret_rules)
+        spans = f"spans || transform({found}, span -> {_with_replacement(literal(secrets.MASK))})"
+    redacted = f"IF(size(masks) = 0, doc.text, {replace_spans('body', 'masks', 'span.replacement')})"
+    return unpack(_marked(docs, packed, policy), text=bind("masks", spans, redacted))
 
 
-def _marked(docs: DataFrame, policy: Policy) -> DataFrame:
+def _marked(docs: DataFrame, packed: DataFrame, policy: Policy) -> DataFrame:
     """Every text is probed for disclosing terms where it is read; only those with a hit are joined to their hits."""
-    packed, entities = pack(docs, f"{DOCUMENT_KEY} AS key"), _entities(policy)
 
-    def searched(rows: DataFrame, **found: str) -> DataFrame:
-        return compute_once(rows.selectExpr("*", f"{PACKED_TEXT} AS body"), **found)
+    def searched(rows: DataFrame, spans: str) -> DataFrame:
+        return compute_once(rows.selectExpr("*", f"{PACKED_TEXT} AS body"), spans=spans)
 
-    holders = stage(searched(packed, entities=entities).where("size(entities) > 0").drop("doc"))
-    hits = stage(_term_hits(docs, stage(_disclosing_terms(docs, holders, policy)), policy))
-    hit_keys = broadcast_if_small(hits.select("key"))
+    with Scratch(docs.sparkSession) as scratch:
+        hits = stage(_term_hits(docs, scratch.stage(_disclosing_terms(docs, policy, scratch)), policy))
+    entities, hit_keys = _entities(policy), broadcast_if_small(hits.select("key"))
     with_hits = join_summary(packed.join(hit_keys, "key", "left_semi"), hits, ["key"])
-    marked = searched(with_hits, spans=bind("entities", entities, f"entities || {_outside_entities(_term_spans())}"))
-    others = searched(packed.join(hit_keys, "key", "left_anti"), spans=entities)
-    return marked.drop("hits").unionByName(others)
+    marked = searched(with_hits, bind("entities", entities, f"entities || {_outside_entities(_term_spans())}"))
+    return marked.drop("hits").unionByName(searched(packed.join(hit_keys, "key", "left_anti"), entities))
 
 
 def _entities(policy: Policy) -> str:
@@ -155,47 +158,30 @@ def _terms(text: str, policy: Policy) -> str:
     return bind("terms", f"array_distinct({terms})", f"terms || {concepts}")
 
 
-def _disclosing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+def _disclosing_terms(docs: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
     """The terms and concepts that disclose some entity, by counts over all documents."""
+    texts = docs.selectExpr("xxhash64(text) AS text_hash", f"{TEXT} AS body")
     entity = f"span.kind || ':' || IF(span.kind IN ('card', 'phone'), {_DIGITS}, lower(span.value))"
-    held = f"explode(array_distinct(transform(entities, span -> xxhash64({entity})))) AS entity"
-    mentions = aggregate(holders.selectExpr("key.text_hash", held), ["text_hash", "entity"], "count(*) AS copies")
-    figures = "sum(copies) AS with_entity", "count(*) AS texts", "bit_xor(text_hash) AS texts_hash"
-    recurring = aggregate(mentions, ["entity"], *figures).where("texts > 1")
-    # Entities in the very same texts have the same counts, so one stands for all. Otherwise two versions of a long
-    # list of addresses would pair each address with each word.
-    leading = aggregate(recurring, ["with_entity", "texts", "texts_hash"], "min(entity) AS entity")
-    contexts = stage(join_summary(mentions, leading, ["entity"], "inner"))
-
-    texts = holders.select("key.text_hash", "body").join(contexts, "text_hash", "left_semi").distinct()
-    sightings = texts.selectExpr("text_hash", f"explode({_terms('body', policy)}) AS term").join(contexts, "text_hash")
-    pairs = aggregate(sightings, ["entity", "with_entity", "term"], "sum(copies) AS together", "count(*) > 1 AS recurs")
-    all_terms = docs.selectExpr(f"explode({_terms(TEXT, policy)}) AS term")
-    by_term = aggregate(all_terms, ["term"], "count(*) AS with_term")
-
-    counted = join_summary(pairs.where("recurs"), by_term, ["term"])
-    information = f"ln({docs.count()} / with_entity)"
-    mutual_information = f"{information} + ln(together / with_term)"
-    return counted.where(f"{mutual_information} >= {information} / {policy.alpha}").select("term").distinct()
+    held = compute_once(texts, entities=f"array_distinct(transform({_entities(policy)}, span -> xxhash64({entity})))")
+    reduced = held.where("size(entities) > 0").selectExpr(
+        "text_hash", f"struct(entities, {_terms('body', policy)} AS terms, {sketch('body')} AS sketch) AS found"
+    )
+    holders = aggregate(reduced, ["text_hash"], "count(*) AS copies", "any_value(found) AS found")
+    holders = scratch.stage(holders.select("text_hash", "copies", "found.*"))
+    all_terms = texts.selectExpr(f"explode({_terms('body', policy)}) AS term")
+    return disclosing_terms(holders, all_terms, docs.count(), policy.alpha, policy.evidence, scratch)
 
 
 def _term_hits(docs: DataFrame, disclosing: DataFrame, policy: Policy) -> DataFrame:
-    """By document ``key``, the ``hits``: the words that are disclosing terms, each with its number in the text.
-
-    The terms grow with the corpus, so what is broadcast is a Bloom filter of them. Only words that pass it are joined.
-    """
+    """By document ``key``, the ``hits``: the words that are disclosing terms, each with its number in the text."""
     unsafe = {row.term for row in disclosing.where(F.col("term").isin(list(policy.concepts))).collect()}
     safe = {term: [concept for concept in above if concept not in unsafe] for term, above in policy.ancestors.items()}
     table = literals(text for term, above in safe.items() if above for text in (term, above[0]))
     replacement = f"nvl(try_element_at(map({table}), term), '{REMOVED}')" if table else f"'{REMOVED}'"
 
-    cell = f"pmod(xxhash64(term), {_SIEVE_CELLS}) AS cell"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(term), {shift}) & 63))" for shift in (40, 46, 52))
-    sieve = F.broadcast(aggregate(disclosing, [cell], f"bit_or({bits}) AS taken"))
     numbered = f"posexplode(regexp_extract_all({TEXT}, {literal(_TERM)}, 0)) AS (number, word)"
     words = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text").selectExpr("key", numbered)
-    probed = words.withColumn("term", F.lower("word")).selectExpr("*", cell).join(sieve, "cell")
-    found = probed.where(f"(({bits}) & ~taken) = 0").join(disclosing, "term")
+    found = sieve(words.withColumn("term", F.lower("word")), disclosing).join(disclosing, "term")
     hit = f"struct(number, word, {replacement} AS replacement)"
     return aggregate(found, ["key"], f"sort_array(collect_set({hit})) AS hits")
 

@@ -48,25 +48,28 @@ FORMAT_RULES = (
     Rule("url_password", r"://[^\s:/@]++:[^\s/@]++@"),
 )
 RULES = GENERIC_RULES + FORMAT_RULES
+MASK = "[SECRET]"
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
     """Add ``spans`` to documents with ``doc_id`` and ``text``, by start and then in the order of ``rules``.
 
     Each rule matches leftmost and without overlap; spans of different rules may overlap. ``index`` is a saved
-    ``trigrams.build_index`` of the same documents. Null and empty texts get no spans. Every input row gives one output
-    row, also where rows or ids repeat or are null, and an empty table gives an empty one.
+    ``trigrams.build_index`` of the same documents. Null and empty texts get no spans, and a text of any length is
+    searched whole. Every input row gives one output row, also where rows or ids repeat or are null, and an empty table
+    gives an empty one. An input column named ``spans`` is replaced.
     """
     return unpack(_scan(docs, rules, index), spans="spans")
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
     """The same rows and columns, with ``[SECRET]`` for the spans of ``find_secrets``. Other texts stay as they are."""
-    redacted = replace_spans("body", "spans", "'[SECRET]'")
+    redacted = replace_spans("body", "spans", literal(MASK))
     return unpack(_scan(docs, rules, index), text=f"IF(size(spans) = 0, doc.text, {redacted})")
 
 
-def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
+def prepare_scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None = None) -> tuple[DataFrame, str]:
+    """The packed documents with their ``key`` and the rules that may match, and SQL for the spans in their ``body``."""
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("Give at least one rule, and each rule a kind of its own.")
     queries = {rule.kind: query for rule in rules if (query := derive_query(rule.pattern)) != ANY_TEXT}
@@ -80,5 +83,9 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> Da
         return f"IF({is_candidate}, {rule.spans('body')}, array())"
 
     numbered = f"transform({' || '.join(map(verified, rules))}, (span, number) -> struct(span.start, number, span))"
-    texts = rows.selectExpr("*", f"{PACKED_TEXT} AS body")
-    return compute_once(texts, spans=f"sort_array({numbered}).span")
+    return rows, f"sort_array({numbered}).span"
+
+
+def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
+    rows, spans = prepare_scan(docs, rules, index)
+    return compute_once(rows.selectExpr("*", f"{PACKED_TEXT} AS body"), spans=spans)

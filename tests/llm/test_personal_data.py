@@ -2,11 +2,17 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
+from math import isqrt, log, sqrt
 
-from orderbarn.llm import queries
+import pytest
+import regex
+from xxhash import xxh64_digest
+
+from orderbarn.llm import queries, secrets
 from orderbarn.llm.personal_data import Policy, find_personal_data, sanitise
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, frame, jumble, located
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, frame, jumble, located, prose
 from tests.support import keyed, rows, table_rows
 
 
@@ -19,6 +25,7 @@ def is_card(text: str) -> bool:
     return 13 <= len(digits(text)) <= 19 and checksum % 10 == 0
 
 
+TERM = r"[\p{L}\p{M}\p{N}]+"
 PLAIN = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda text: all(int(part) <= 255 for part in text.split("."))),
@@ -37,6 +44,42 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def plain_terms(texts: list[str]) -> set[str]:
+    """The disclosing terms under the default policy, counted one entity at a time."""
+    terms = {text: set(regex.findall(TERM, text.lower())) for text in texts}
+    with_term, holders, disclosing = Counter(term for text in texts for term in terms[text]), defaultdict(list), set()
+    for text in texts:
+        values = ((kind, text[start:end].lower()) for kind, start, end in plain_spans(text))
+        for entity in {(kind, *(digits(value) if kind in ("card", "phone") else value)) for kind, value in values}:
+            holders[entity].append(text)
+
+    def hashed(text: str) -> int:
+        return int.from_bytes(xxh64_digest(text.encode(), 42), signed=True)
+
+    for own in holders.values():
+        seen, contexts = set(), []
+        for text in sorted(set(own), key=hashed):
+            words = re.findall(r"(?a)\S+", text.lower())
+            sketch = set(sorted({hashed(" ".join(pair)) for pair in zip(words, [*words[1:], ""])})[:64])
+            contexts += [text] if 3 * len(sketch - seen) > len(sketch) else []
+            seen |= sketch
+        together = Counter(term for text in own for term in terms[text])
+        for term, hits in Counter(term for text in contexts for term in terms[text]).items():
+            trials = hits + with_term[term] - together[term]
+            share, spread = hits / trials, 1.96**2 / trials
+            bound = (share + spread / 2 - sqrt(spread * share * (1 - share) + spread**2 / 4)) / (1 + spread)
+            mutual = log(together[term] * len(texts) / (len(own) * with_term[term]))
+            if hits > 1 and len(contexts) <= min(99, isqrt(len(texts))) and bound >= 0.1:
+                disclosing |= {term} if mutual >= log(len(texts) / len(own)) / 1.25 else set()
+    return disclosing
+
+
+def plain_term_spans(text: str, terms: set[str]) -> list[tuple[str, int, int]]:
+    found = [match.span() for match in regex.finditer(TERM, text) if match[0].lower() in terms]
+    entities = plain_spans(text) if found else []
+    return [("term", *span) for span in found if not any(start <= span[0] < end for _, start, end in entities)]
+
+
 def test_entities_are_those_of_the_plain_patterns(spark):
     parts = [*"a_.@-+ ()1\n🍅é", "x@y.z", "1.2", "255.", "256", "0000255."]
     parts += ["4111 1111 1111 1111", "+1 (555) 010-", "0199"]
@@ -121,12 +164,41 @@ def test_overlapping_entities_are_masked_as_one(spark):
     assert keyed(cleaned, "doc_id", "text") == {0: "\ufeffat [EMAIL]\ufeff or [PHONE]."}
 
 
+def test_a_secret_and_an_entity_that_overlap_are_both_masked_whole(spark):
+    texts = ["password=my.mail.box@farm.example!", f"key {'ab' * 8}4111111111111111{'cd' * 8} ok"]
+    cleaned = sanitise(documents(spark, texts), secret_rules=secrets.RULES)
+    assert keyed(cleaned, "doc_id", "text") == {0: "[SECRET]!", 1: "key [SECRET] ok"}
+
+
+@pytest.mark.parametrize("flaw", ["near copies", "shared footer"])
+def test_a_name_is_masked_everywhere_but_ordinary_words_are_not(spark, folder, flaw):
+    chance, given = random.Random(2), table_rows(folder, "documents")
+    texts = [row["text"] or "" for row in given]
+    if flaw == "near copies":
+        held = [text for text in texts if plain_spans(text)]
+        edited = (" ".join(word if chance.random() < 0.95 else "edit" for word in held[0].split(" ")) for _ in range(60))
+        texts += [*(f"{text} " for text in held), *edited]
+    else:
+        texts = [text + " info@shop.example" * (row["lang"] == "de") for text, row in zip(texts, given)]
+    texts += [f"{prose(chance, 30)} ask Quibble at q@farm.example" for _ in range(3)] + ["Quibble alone"]
+    found = located(keyed(find_personal_data(documents(spark, texts)), "doc_id", "spans"))
+    terms = plain_terms(texts)
+    assert found == {key: plain_spans(text) + plain_term_spans(text, terms) for key, text in enumerate(texts)}
+    assert found[len(texts) - 1] == [("term", 0, 7)]
+    assert sum(spans[0][0] == "term" for spans in found.values() if spans) < 0.005 * len(texts)
+
+
 def test_the_report_over_a_whole_table(spark, folder):
-    found = keyed(queries.personal_data_spans(spark, folder))
-    for row in table_rows(folder, "documents"):
+    found, given = keyed(queries.personal_data_spans(spark, folder)), table_rows(folder, "documents")
+    terms = plain_terms([row["text"] or "" for row in given])
+
+    def listed(spans: list[tuple]) -> str:
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+
+    for row in given:
         spans = plain_spans(row["text"])
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         *counts, digest, all_spans = found.pop(row["doc_id"])
         assert counts == [sum(span[0] == kind for span in spans) for kind in PLAIN]
-        assert digest == sha256(listed.encode()).hexdigest() and all_spans.startswith(listed)
+        assert digest == sha256(listed(spans).encode()).hexdigest()
+        assert all_spans == listed(spans + plain_term_spans(row["text"] or "", terms))
     assert not found
