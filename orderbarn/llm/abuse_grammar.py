@@ -8,7 +8,7 @@ over the words of a clause.
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum, auto
-from functools import reduce
+from functools import cache, reduce
 
 
 class Symbol(IntEnum):
@@ -16,6 +16,15 @@ class Symbol(IntEnum):
     INSULT = auto()
     INTENSIFIER = auto()
     VIOLENCE = auto()
+    # A violent verb that means "send" when it has two objects.
+    SHOOTING = auto()
+    ARTICLE = auto()
+    # What may stand between a verb and its object, as in "all of you".
+    LINK = auto()
+    POSSESSIVE = auto()
+    KIN = auto()
+    SPEAKER = auto()
+    ADDRESSEE = auto()
     TARGET = auto()
     # A pronoun that stands for the victim before the verb, as in "ich werde dich töten".
     VICTIM = auto()
@@ -31,7 +40,8 @@ class Symbol(IntEnum):
 
 ATTACKS = (Symbol.ABUSE, Symbol.THREAT)
 CLAUSE_ENDS = (Symbol.PAUSE, Symbol.STOP)
-_PEOPLE = (Symbol.TARGET, Symbol.VICTIM)
+VERBS = (Symbol.VIOLENCE, Symbol.SHOOTING)
+_PEOPLE = (Symbol.ADDRESSEE, Symbol.TARGET, Symbol.VICTIM)
 
 # Words with their apostrophes, and single marks. A quote that closes a sentence does not open the next one.
 TOKEN = r"""[\p{L}\p{M}]+(?:['’]\p{L}+)?|[.!?\n,;:]|(?<![.!?])["“”„«»]"""
@@ -44,9 +54,16 @@ WORDS = {
         cabrón estúpida estúpido gilipollas idiota imbécil""".split(),
     Symbol.INTENSIFIER: "absolute complete fucking total utter verdammter sale gros maldito puto".split(),
     Symbol.VIOLENCE: """
-        kill lynch murder shoot stab strangle erschießen töten umbringen égorger étrangler tuer apuñalar
+        kill lynch murder stab strangle erschießen töten umbringen égorger étrangler tuer apuñalar
         matar mataré""".split(),
-    Symbol.TARGET: "you you're your yourself he he's him she she's them they're du dir tu toi tú eres usted".split(),
+    Symbol.SHOOTING: ["shoot"],
+    Symbol.ARTICLE: "a an another my our some that the these this those".split(),
+    Symbol.LINK: "all both each entire every last of one single whole".split(),
+    Symbol.POSSESSIVE: "his their your".split(),
+    Symbol.KIN: "brother children daughter family father friends husband kids mother sister son wife".split(),
+    Symbol.SPEAKER: "i i've we we've ich wir j'ai je nous yo".split(),
+    Symbol.ADDRESSEE: "you du toi tú".split(),
+    Symbol.TARGET: "you're yourself he he's him she she's them they're dir tu eres usted".split(),
     Symbol.VICTIM: "dich euch te vous".split(),
     Symbol.NEGATION: """
         aren't don't isn't never no nobody not wasn't won't wouldn't kein keine nicht nie niemals jamais pas jamás
@@ -59,39 +76,43 @@ WORDS = {
     Symbol.STOP: list(".!?\n"),
 }
 
-# How many words a negator, an intensifier, and the first half of a threat reach.
-_NEGATION_REACH, _INTENSIFIER_REACH, _THREAT_REACH = 4, 2, 3
+# How many words a negator, an intensifier, a victim before the verb, and the speaker as a subject reach.
+_NEGATION_REACH, _INTENSIFIER_REACH, _VICTIM_REACH, _SPEAKER_REACH = 4, 2, 3, 2
 INTENSIFIED, THREATENING, NEGATED, REPORTED, UNAIMED = 1.5, 2.0, 0.1, 0.25, 0.5
 
-# From a state and a symbol to the next state, the symbol written, and a weight.
-Rule = Callable[[Hashable, Symbol], tuple[Hashable, Symbol, float]]
+# The symbols that an arc writes, each with its weight. An arc may hold a symbol back, and a later one make up for it.
+Output = tuple[tuple[Symbol, float], ...]
+Rule = Callable[[Hashable, Symbol], tuple[Hashable, Output]]
 
 
 @dataclass(frozen=True)
 class Transducer:
-    """A deterministic transducer that starts in state 0, as ``arcs[state][symbol]``."""
+    """A deterministic transducer that starts in state 0, as the next state and the output of ``arcs[state][symbol]``."""
 
-    arcs: list[list[tuple[int, Symbol, float]]]
+    arcs: list[list[tuple[int, Output]]]
 
     @classmethod
     def of(cls, rule: Rule, start: Hashable) -> "Transducer":
-        """Tabulate a rule over the states that it can reach."""
-        states, numbers, arcs = [start], {start: 0}, []
+        """Tabulate a rule over the states that it can reach. Equal arcs are kept once."""
+        states, numbers, arcs, known = [start], {start: 0}, [], {}
         for state in states:
-            moves = [rule(state, symbol) for symbol in Symbol]
-            for reached, _, _ in moves:
+            arcs.append([])
+            for reached, output in (rule(state, symbol) for symbol in Symbol):
                 if numbers.setdefault(reached, len(states)) == len(states):
                     states.append(reached)
-            arcs.append([(numbers[reached], written, weight) for reached, written, weight in moves])
+                arc = numbers[reached], output
+                arcs[-1].append(known.setdefault(arc, arc))
         return cls(arcs)
 
     def compose(self, other: "Transducer") -> "Transducer":
         """The transducer that feeds what this one writes to ``other``."""
 
         def both(states: tuple[int, int], symbol: Symbol):
-            mine, passed, first = self.arcs[states[0]][symbol]
-            theirs, written, second = other.arcs[states[1]][passed]
-            return (mine, theirs), written, first * second
+            (mine, passed), theirs, output = self.arcs[states[0]][symbol], states[1], []
+            for between, first in passed:
+                theirs, written = other.arcs[theirs][between]
+                output += [(final, first * second) for final, second in written]
+            return (mine, theirs), tuple(output)
 
         return Transducer.of(both, (0, 0))
 
@@ -99,12 +120,17 @@ class Transducer:
         """Read symbols with their lexicon weights, up to a ``STOP``, and yield the score of each matched clause."""
         state, score = 0, 0.0
         for symbol, severity in sentence:
-            state, written, weight = self.arcs[state][symbol]
-            if written in ATTACKS:
-                score += weight * severity
-            elif score and written in CLAUSE_ENDS:
-                yield score * weight
-                score = 0.0
+            state, output = self.arcs[state][symbol]
+            for written, weight in output:
+                if written in ATTACKS:
+                    score += weight * (severity if written == Symbol.ABUSE else 1.0)
+                elif score and written in CLAUSE_ENDS:
+                    yield score * weight
+                    score = 0.0
+
+
+def _write(symbol: Symbol, weight: float = 1.0) -> Output:
+    return ((symbol, weight),)
 
 
 def _count_down(reach: int, symbol: Symbol) -> int:
@@ -114,42 +140,68 @@ def _count_down(reach: int, symbol: Symbol) -> int:
 def _insult(reach: int, symbol: Symbol):
     """An insulting word is abuse, and worse after an intensifier."""
     if symbol is Symbol.INSULT:
-        return 0, Symbol.ABUSE, INTENSIFIED if reach else 1.0
-    return _INTENSIFIER_REACH if symbol is Symbol.INTENSIFIER else _count_down(reach, symbol), symbol, 1.0
-
-
-def _threat(reaches: tuple[int, int], symbol: Symbol):
-    """A violent verb is a threat only together with a victim: "kill you" is one, "you kill the process" is not."""
-    verb, victim = reaches
-    if (verb and symbol in _PEOPLE) or (victim and symbol is Symbol.VIOLENCE):
-        return (0, 0), Symbol.THREAT, THREATENING
-    victim = _THREAT_REACH if symbol is Symbol.VICTIM else _count_down(victim, symbol)
-    return (int(symbol is Symbol.VIOLENCE), victim), symbol, 1.0
-
-
-def _negation(reach: int, symbol: Symbol):
-    """An attack shortly after a negator in the same clause hardly counts."""
-    weight = NEGATED if reach and symbol in ATTACKS else 1.0
-    return _NEGATION_REACH if symbol is Symbol.NEGATION else _count_down(reach, symbol), symbol, weight
-
-
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol):
-    """An attack in quotes, or after a verb of saying in the same sentence, is somebody else's."""
-    is_reported, is_quoted = state
-    weight = REPORTED if (is_reported or is_quoted) and symbol in ATTACKS else 1.0
+        return 0, _write(Symbol.ABUSE, INTENSIFIED if reach else 1.0)
+    return _INTENSIFIER_REACH if symbol is Symbol.INTENSIFIER else _count_down(reach, symbol), _write(symbol)
+
+
+def _threat(state: tuple[Symbol | None, int], symbol: Symbol):
+    """A violent verb is a threat only if its object is a person: "you", "all of you" or "your family".
+
+    "Kill your darlings" has another object, and in "shoot you an email" the person only receives one. The state is the
+    symbol that awaits its object, and how far a victim before the verb still reaches.
+    """
+    waiting, victim = state
+    threat, due = _write(Symbol.THREAT, THREATENING), ()
+    if waiting is Symbol.TARGET:
+        waiting, due = None, _write(Symbol.TARGET) if symbol is Symbol.ARTICLE else threat
+    if waiting is Symbol.SHOOTING and symbol in _PEOPLE:
+        return (Symbol.TARGET, 0), ()
+    objects = {Symbol.VIOLENCE: _PEOPLE, Symbol.POSSESSIVE: (Symbol.KIN,)}.get(waiting, ())
+    if symbol in objects or (victim and symbol in VERBS):
+        return (None, 0), threat
+    if symbol in VERBS or (symbol is Symbol.POSSESSIVE and waiting in VERBS):
+        waiting = symbol
+    elif symbol not in (Symbol.LINK, Symbol.INTENSIFIER):
+        waiting = None
+    return (waiting, _VICTIM_REACH if symbol is Symbol.VICTIM else _count_down(victim, symbol)), due + _write(symbol)
+
+
+def _negation(state: tuple[int, bool], symbol: Symbol):
+    """An attack shortly after a negator in the same clause hardly counts. But "you idiot" states nothing to negate."""
+    reach, is_address = state
+    is_negated = reach and (symbol is Symbol.THREAT or (symbol is Symbol.ABUSE and not is_address))
+    reach = _NEGATION_REACH if symbol is Symbol.NEGATION else _count_down(reach, symbol)
+    is_address = symbol is Symbol.ADDRESSEE or (is_address and symbol in (Symbol.INTENSIFIER, Symbol.ABUSE))
+    return (reach, is_address and reach > 0), _write(symbol, NEGATED if is_negated else 1.0)
+
+
+def _reported_speech(state: tuple[bool, bool, int], symbol: Symbol):
+    """An attack in quotes, or after a verb of saying in the same sentence, is somebody else's; not so after "I said"."""
+    is_reported, is_quoted, speaker = state
+    output = _write(symbol, REPORTED if (is_reported or is_quoted) and symbol in ATTACKS else 1.0)
     if symbol is Symbol.STOP:
-        return (False, False), symbol, weight
-    return (is_reported or symbol is Symbol.REPORT, is_quoted != (symbol is Symbol.QUOTE)), symbol, weight
+        return (False, False, 0), output
+    if is_reported or (symbol is Symbol.REPORT and not speaker):
+        return (True, False, 0), output
+    speaker = _SPEAKER_REACH if symbol is Symbol.SPEAKER else max(speaker - 1, 0) * (symbol is Symbol.WORD)
+    return (False, is_quoted != (symbol is Symbol.QUOTE), speaker), output
 
 
 def _target(is_aimed: bool, symbol: Symbol):
     """A clause counts fully only if its sentence has named a person by the time that it ends."""
-    weight = UNAIMED if symbol in CLAUSE_ENDS and not is_aimed else 1.0
-    return symbol is not Symbol.STOP and (is_aimed or symbol in (*_PEOPLE, Symbol.THREAT)), symbol, weight
+    output = _write(symbol, UNAIMED if symbol in CLAUSE_ENDS and not is_aimed else 1.0)
+    return symbol is not Symbol.STOP and (is_aimed or symbol in (*_PEOPLE, Symbol.POSSESSIVE, Symbol.THREAT)), output
 
 
-CASCADE = ((_insult, 0), (_threat, (0, 0)), (_negation, 0), (_reported_speech, (False, False)), (_target, False))
+CASCADE = (
+    (_insult, 0),
+    (_threat, (None, 0)),
+    (_negation, (0, False)),
+    (_reported_speech, (False, False, 0)),
+    (_target, False),
+)
 
 
+@cache
 def compose_grammar() -> Transducer:
     return reduce(Transducer.compose, (Transducer.of(rule, start) for rule, start in CASCADE))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderbarn.functions.text import literal, literals
-from orderbarn.llm.abuse_grammar import TOKEN, WORDS, Symbol, compose_grammar
+from orderbarn.llm.abuse_grammar import TOKEN, VERBS, WORDS, Symbol, compose_grammar
 from orderbarn.llm.batches import offsets_of, records
 from orderbarn.llm.corpus import TEXT, attach, labelled_examples, pack, unpack
 from orderbarn.operators.frames import aggregate, compute_once
@@ -45,36 +45,38 @@ class ToxicityModel:
     curve: tuple[float, float] = _PRIOR_CURVE
 
 
-def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_insults: int = 100_000
-) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Fit a model on the whole texts of a sample of ``max_examples`` labels (``doc_id``, ``label`` 0 or 1).
 
-    The lexicon holds the ``max_insults`` likeliest insults at most. The curve is fitted on a quarter of the sample,
-    with the insults that the rest teaches, so it allows for words that only look like insults. Null labels are ignored,
-    and without examples of both labels the built-in model is returned.
+    The curve is fitted on a quarter of the sample, with the insults that the rest teaches, so it allows for words that
+    only look like insults. Null labels are ignored, and without examples of both labels, as in an empty table, the
+    built-in model is returned.
     """
     examples = labelled_examples(docs, labels, max_examples).selectExpr("*", "pmod(hash(doc_id), 4) = 0 AS is_spare")
     if examples.select("label").distinct().count() < 2:
         return ToxicityModel()
     with Scratch(docs.sparkSession) as scratch:
         counts = scratch.stage(_count_words(examples))
-        trial = ToxicityModel(_learn_insults(counts.where("NOT is_spare"), max_insults))
+        trial = ToxicityModel(_learn_insults(counts.where("NOT is_spare")))
         curve = _fit_curve(score_toxicity(examples.where("is_spare"), trial))
-        return ToxicityModel(_learn_insults(counts, max_insults), curve)
+        return ToxicityModel(_learn_insults(counts), curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Add, from the whole ``text`` alone, the matched ``clauses``, their summed ``evidence``, and a 0 to 1 ``score``.
 
-    A null or empty text has no evidence and gets the lowest score. Rows are judged one by one, so none is added,
-    dropped or shuffled.
+    A null or empty text has no evidence and gets the lowest score, and a long one is read to its end. Rows are judged
+    one by one, so none is added, dropped or shuffled, and an empty table gives an empty one. Input columns with the
+    three names are replaced.
     """
     return attach(docs, _judge(model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold`` or have no matched clause at all, unchanged."""
+    """The rows that score below ``threshold`` or have no matched clause at all, with all their own columns.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table gives an empty one.
+    """
     return unpack(score_toxicity(pack(docs, "text"), model).where(f"score < {threshold} OR clauses = 0"))
 
 
@@ -84,7 +86,7 @@ def _judge(model: ToxicityModel) -> Column:
     insults = {word: (Symbol.INSULT, severity) for word, severity in model.insults.items()}
     lexicon = {"": (Symbol.WORD, 1.0)} | insults | fixed
     words, (symbols, severities) = pa.array(list(lexicon)), map(np.array, zip(*lexicon.values()))
-    can_attack, is_stop = np.isin(symbols, [Symbol.INSULT, Symbol.VIOLENCE]), symbols == Symbol.STOP
+    can_attack, is_stop = np.isin(symbols, [Symbol.INSULT, *VERBS]), symbols == Symbol.STOP
 
     def judge(tokens: pa.Array) -> pa.Array:
         """Only sentences with an insult or a violent verb can match, so only those are run through the grammar."""
@@ -122,7 +124,7 @@ def _count_words(examples: DataFrame) -> DataFrame:
     return toxic.union(aggregate(words, ["is_spare", "word"], "0L AS toxic", "count(*) AS clean"))
 
 
-def _learn_insults(counts: DataFrame, max_insults: int) -> dict[str, float]:
+def _learn_insults(counts: DataFrame) -> dict[str, float]:
     """A word's severity is the probability that it is an insult rather than a word that toxic texts use by chance."""
     totals = counts.selectExpr("(nvl(sum(toxic), 0) + 1) / (nvl(sum(toxic + clean), 0) + 2)", "count(DISTINCT word)")
     chance, vocabulary = totals.first()
@@ -133,8 +135,8 @@ def _learn_insults(counts: DataFrame, max_insults: int) -> dict[str, float]:
         f" + sum(clean) * {min(log((1 - _TOXIC_SHARE) / (1 - chance)), 0)}D"
     )
     rated = aggregate(counts, ["word"], f"1 / (1 + exp(-({log_odds}))) AS severity")
-    chosen = rated.where(f"severity >= {_MIN_SEVERITY} OR {is_listed}").orderBy(F.desc("severity"), "word")
-    severities = {**ToxicityModel().insults, **dict(chosen.limit(max_insults).collect())}
+    chosen = rated.where(f"severity >= {_MIN_SEVERITY} OR {is_listed}")
+    severities = {**ToxicityModel().insults, **dict(sorted(chosen.collect()))}
     return {word: severity for word, severity in severities.items() if severity >= _MIN_SEVERITY}
 
 

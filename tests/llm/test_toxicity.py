@@ -2,11 +2,13 @@
 
 import os
 import random
+import re
+from math import exp
 
 import pytest
 
 from orderbarn.llm import queries
-from orderbarn.llm.abuse_grammar import CASCADE, Symbol, compose_grammar
+from orderbarn.llm.abuse_grammar import CASCADE, WORDS, Symbol, compose_grammar
 from orderbarn.llm.toxicity import ToxicityModel, drop_toxic, learn_toxicity, score_toxicity
 from tests.llm.support import documents, labels, prose
 from tests.support import keyed, rows, table_rows
@@ -25,6 +27,16 @@ EVIDENCE = {
     "Ich werde dich töten": 2,
     "I would never kill you": 0.2,
     "You kill the process": 0,
+    "Kill the process you started": 0,
+    "I will shoot you an email": 0,
+    "I will shoot you": 2,
+    "You should kill your darlings": 0,
+    "I will kill your whole family": 2,
+    "I will kill all of you": 2,
+    "I will kill you a hundred times": 2,
+    "I said I will kill you": 2,
+    "I think she said I will kill you": 0.5,
+    "No doubt you idiot": 1,
     "you moron, you loser\nscum": 2.5,
     "fine " * 100_000 + "you idiot": 1,
     "": 0,
@@ -42,12 +54,46 @@ def test_clauses_are_weighed_by_target_negation_and_speaker(spark):
 def test_the_composition_equals_the_transducers_one_after_another():
     grammar, state, states = compose_grammar(), 0, [start for _, start in CASCADE]
     for symbol in random.Random(7).choices(list(Symbol), k=20_000):
-        state, *composed = grammar.arcs[state][symbol]
-        product = 1.0
+        (state, composed), output = grammar.arcs[state][symbol], [(symbol, 1.0)]
         for place, (rule, _) in enumerate(CASCADE):
-            states[place], symbol, weight = rule(states[place], symbol)
-            product *= weight
-        assert composed == [symbol, product]
+            given, output = output, []
+            for read, product in given:
+                states[place], written = rule(states[place], read)
+                output += [(result, product * weight) for result, weight in written]
+        assert list(composed) == output
+
+
+def plain_evidence(sentence: list[str]) -> float:
+    """The grammar as patterns over one letter a word, each attack judged by looking back from it."""
+    letters = dict(zip(Symbol, "wIiVSalpkmytvnrq,."))
+    kinds = {word: letters[symbol] for symbol, words in WORDS.items() for word in words}
+    spelled = "".join(kinds.get(word, "w") for word in sentence) + "."
+    # A threat takes the place of the word that completes it, and none of the words before can be part of another.
+    for place in range(len(spelled)):
+        before, ahead = spelled[: place + 1].rpartition("T")[2], spelled[place + 1 : place + 2]
+        if re.search(r"S[li]*[ytv]$", before):
+            spelled = spelled[:place] + ("t" if ahead == "a" else "T") + spelled[place + 1 :]
+        elif re.search(r"(V[li]*[ytv]|[VS][li]*p[li]*k|v[^,]{0,2}[VS])$", before):
+            spelled = f"{spelled[:place]}T{spelled[place + 1 :]}"
+    evidence = 0.0
+    for attack in re.finditer("[IT]", spelled):
+        before, is_insult = spelled[: attack.start()], attack[0] == "I"
+        weight = (1.5 if re.search("i[^,I]?$", before) else 1) if is_insult else 2
+        if re.search("n[^,]{0,3}$", before) and not (is_insult and re.search("y[iI]*$", before)):
+            weight *= 0.1
+        if before.count("q") % 2 or re.search("(?<!m)(?<!mw)r", before):
+            weight *= 0.25
+        clause_end = attack.start() + re.search("[,.]", spelled[attack.start() :]).start()
+        evidence += weight * (1 if re.search("[ytvpT]", spelled[:clause_end]) else 0.5)
+    return evidence
+
+
+def test_scores_are_those_of_a_plain_reading(spark):
+    chance, words = random.Random(9), 'tree idiot total kill shoot an all your family i you him dich not said " ,'.split()
+    texts = [[chance.choices(words, k=chance.randint(1, 12)) for _ in range(2)] for _ in range(3000)]
+    scored = score_toxicity(documents(spark, [" . ".join(map(" ".join, text)).title() for text in texts]))
+    expected = [1 / (1 + exp(4.6) / (1 + sum(map(plain_evidence, text))) ** 8) for text in texts]
+    assert keyed(scored, "doc_id", "score") == pytest.approx(dict(enumerate(expected)))
 
 
 def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark):
