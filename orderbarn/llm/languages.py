@@ -14,11 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderbarn.functions.arrays import bind
 from orderbarn.functions.text import literal, literals
-from orderbarn.llm.batches import Characters, Tokens, offsets_of, ranges, records
+from orderbarn.llm.batches import Characters, Tokens, offsets_of, ranges, records, slices_of
 from orderbarn.llm.corpus import TEXT, pack, unpack
-from orderbarn.operators.frames import aggregate, broadcast_if_small
+from orderbarn.operators.frames import aggregate, broadcast_if_small, join_summary
 from orderbarn.sources.feeds import union_feeds
 from orderbarn.sources.files import Scratch, stage
 
@@ -31,7 +30,9 @@ _WHOLE = 0
 _TEXT_HASH = "xxhash64(text) AS text_hash"
 # Multiples of a power of two add up exactly, so a score does not depend on the order in which a shuffle delivers them.
 _ON_GRID = f"rint({{}} * {2**26}) / {2**26}"
-_SUMMED_GAIN = f"sum(IF(lang_no = {{}}, {_ON_GRID.format('gain')}, 0D))"
+# Longer words are never held in memory, which bounds those in bytes as well.
+_LONGEST_COMMON_WORD = 32
+_BLOCK_GAINS = 1 << 18
 
 
 class CommonWords:
@@ -40,7 +41,7 @@ class CommonWords:
     def __init__(self, words: pa.Table, language_count: int):
         hashes = Characters(words["word"].combine_chunks()).hashes()
         order = np.argsort(hashes)
-        self.hashes, self.starts, self.counts = np.unique(hashes[order], return_index=True, return_counts=True)
+        self.hashes = hashes[order]
         self.languages = words["lang_no"].to_numpy()[order]
         self.gains = words["gain"].to_numpy()[order]
         self.language_count = language_count
@@ -49,12 +50,14 @@ class CommonWords:
         """For each text, the ``totals`` of its common words by language, and all its ``other_words``."""
         tokens = Tokens(words)
         hashes = Characters(tokens.distinct).hashes()
-        places = np.searchsorted(self.hashes, hashes)
-        is_common = places < np.searchsorted(self.hashes, hashes, side="right")
-        starts, counts = self.starts[places[is_common]], self.counts[places[is_common]]
-        entries, scores = ranges(starts, counts), np.zeros((self.language_count, len(hashes)))
-        scores[self.languages[entries], np.repeat(np.flatnonzero(is_common), counts)] = self.gains[entries]
-        totals = np.array([tokens.row_sums(language) for language in scores], float).T
+        starts = np.searchsorted(self.hashes, hashes)
+        counts = np.searchsorted(self.hashes, hashes, side="right") - starts
+        is_common, totals = counts > 0, np.zeros((len(words), self.language_count))
+        for block in slices_of(counts[tokens.numbers], _BLOCK_GAINS):
+            numbers = tokens.numbers[block]
+            entries, rows = ranges(starts[numbers], counts[numbers]), np.repeat(tokens.rows[block], counts[numbers])
+            cells = rows * self.language_count + self.languages[entries]
+            totals += np.bincount(cells, self.gains[entries], totals.size).reshape(totals.shape)
         others = tokens.distinct.take(tokens.numbers[~is_common[tokens.numbers]])
         other_words = pa.ListArray.from_arrays(offsets_of(tokens.row_sums(~is_common).astype(int)), others)
         return records(has_words=tokens.counts > 0, totals=totals.tolist(), other_words=other_words)
@@ -64,8 +67,9 @@ class CommonWords:
 class LanguageModel:
     """The languages, from the most words to the fewest, and how far above the floor every feature scores in them.
 
-    ``words`` has a ``gain`` by ``word`` and ``lang_no``. ``ngrams`` has, by size in order of backoff, tables of each
-    ``ngram`` and its ``gains`` in all languages. The tables last as long as the application.
+    ``words`` has a ``gain`` by ``word`` and ``lang_no``, and ``ngrams``, by size in order of backoff, the same by
+    ``ngram``; one row of each n-gram ``is_first``. A language that lacks a feature has no row for it, so rows are narrow
+    however many languages there are. The tables last as long as the application.
     """
 
     languages: list[str]
@@ -77,8 +81,9 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, longest_ngram: int = 4, max_features: int = 5_000_000) -> LanguageModel:
     """Count the words and n-grams of all documents that have a ``lang`` and a ``text``. The model keeps them all.
 
-    At most ``max_features`` counts of common words are also held in memory, which spares those words a join. The floor
-    lies below the rarest feature. Without any labelled word, the model knows no language.
+    At most ``max_features`` counts of common words are also held in memory, which spares those words a join and
+    changes no score. The floor is a tenth of the least frequency that a feature can have. Without any labelled word, as
+    in an empty table, the model knows no language.
     """
     sizes = [_WHOLE, *range(longest_ngram, 0, -1)]
     labelled = docs.where("lang IS NOT NULL").selectExpr("lang", f"explode({_WORDS}) AS word")
@@ -90,13 +95,13 @@ def learn_languages(docs: DataFrame, longest_ngram: int = 4, max_features: int =
         return LanguageModel([], None, None, {})
 
     least = len(languages) * max(len(sizes), len(languages)) / max_features
-    floor = min(len(languages) * len(sizes) / max_features, 1 / largest_first[0].total) / 10
-    gain = f"ln(uses / total / {floor}D) AS gain"
+    gain = _ON_GRID.format(f"ln(uses / total / {0.1 / largest_first[0].total}D)") + " AS gain"
     numbered = F.broadcast(totals.selectExpr("*", f"array_position(array({literals(languages)}), lang) - 1 AS lang_no"))
     words, ngrams = (counts.join(numbered, ["lang", "size"]).selectExpr("*", gain) for counts in (words, ngrams))
-    frequent = F.broadcast(words.where(f"uses / total >= {least}D").select("word"))
-    common = words.join(frequent, "word", "left_semi").select("word", "lang_no", "gain").toArrow()
-    by_ngram = stage(aggregate(ngrams, ["size", "ngram"], f"{_each(languages, _SUMMED_GAIN)} AS gains"))
+    frequent = words.where(f"uses / total >= {least}D AND length(word) <= {_LONGEST_COMMON_WORD}").select("word")
+    common = words.join(F.broadcast(frequent), "word", "left_semi").select("word", "lang_no", "gain").toArrow()
+    is_first = "lang_no = min(lang_no) OVER (PARTITION BY ngram) AS is_first"
+    by_ngram = stage(ngrams.selectExpr("size", "ngram", "lang_no", "gain", is_first))
     by_size = {size: by_ngram.where(f"size = {size}").drop("size") for size in sizes[1:]}
     all_words = words.select("word", "lang_no", "gain")
     return LanguageModel(languages, CommonWords(common, len(languages)), all_words, by_size)
@@ -106,8 +111,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language among the learned ones, from ``text`` alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language. Ties
-    go to the language with more training words. No row is added or dropped. Common words are scored where they are
-    read; the others are joined to the model's tables.
+    go to the language with more training words. Every word of a text counts, however long that is. No row is added or
+    dropped, an empty table gives an empty one, and input columns with the two names are replaced. Common words are
+    scored where they are read; the others are joined to the model's tables.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -116,37 +122,48 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = docs.select(F.expr(_TEXT_HASH), score(F.expr(_WORDS)).alias("found"))
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.stage(scored.selectExpr("monotonically_increasing_id() AS text_no", "text_hash", "found.*"))
-        parts = union_feeds(texts.where("has_words"), *_other_totals(texts, model, scratch))
-        totals = f"{_each(model.languages, 'sum(totals[{}])')} AS totals"
-        summed = aggregate(parts, ["text_no"], "max(text_hash) AS text_hash", totals)
-        best = f"array({literals(model.languages)})[array_position(totals, array_max(totals)) - 1] AS lang"
-        odds = bind("best", "array_max(totals)", "aggregate(totals, 0D, (odds, total) -> odds + exp(total - best))")
-        verdicts = stage(aggregate(summed, ["text_hash"], f"min(struct({best}, 1 / {odds} AS score)) AS verdict"))
+        in_memory = texts.where("has_words").selectExpr("text_no", "text_hash", "posexplode(totals) AS (lang_no, total)")
+        parts = union_feeds(in_memory.where("total > 0 OR lang_no = 0"), _other_totals(texts, model, scratch))
+        verdicts = stage(_verdicts(parts, model.languages))
     judged = pack(docs, _TEXT_HASH).join(broadcast_if_small(verdicts), "text_hash", "left")
     return unpack(judged, lang_pred=f"nvl(verdict.lang, '{UNDETERMINED}')", score="nvl(verdict.score, 0D)")
 
 
-def _other_totals(texts: DataFrame, model: LanguageModel, scratch: Scratch) -> Iterator[DataFrame]:
-    """What ``other_words`` add to the ``totals`` of each ``text_no``: known words, then the rest by n-gram size."""
+def _verdicts(parts: DataFrame, languages: list[str]) -> DataFrame:
+    """The ``verdict`` for each ``text_hash``, from the parts of its totals. A language without any has the total 0."""
+    summed = aggregate(parts, ["text_no", "lang_no"], "max(text_hash) AS text_hash", "sum(total) AS total")
+    ranked = "sort_array(collect_list(struct(-total AS lack, int(lang_no) AS lang_no))) AS ranked"
+    by_text = aggregate(summed, ["text_no"], "max(text_hash) AS text_hash", ranked)
+    unlisted = f"({len(languages)} - size(ranked)) * exp(ranked[0].lack)"
+    odds = f"aggregate(ranked, {unlisted}, (odds, other) -> odds + exp(ranked[0].lack - other.lack))"
+    verdict = f"struct(array({literals(languages)})[ranked[0].lang_no] AS lang, 1 / {odds} AS score)"
+    return aggregate(by_text, ["text_hash"], f"min({verdict}) AS verdict")
+
+
+def _other_totals(texts: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
+    """What ``other_words`` add to the ``total`` of each ``text_no`` and ``lang_no``."""
     words = texts.selectExpr("text_no", "explode(other_words) AS word").join(model.words, "word", "left")
-    figures = "count(*) AS uses", f"{_each(model.languages, _SUMMED_GAIN)} AS totals"
-    looked_up = scratch.stage(aggregate(words, ["text_no", "IF(gain IS NULL, word, NULL) AS unseen"], *figures))
-    yield looked_up.where("unseen IS NULL")
-    unseen, mean = looked_up.where("unseen IS NOT NULL"), "uses * " + _ON_GRID.format("avg(gains[{}])")
-    for size, known in model.ngrams.items():
+    keys = ["text_no", "lang_no", "IF(gain IS NULL, word, NULL) AS word"]
+    looked_up = scratch.stage(aggregate(words, keys, "count(*) AS uses", "sum(gain) AS total"))
+    parts = [looked_up.where("word IS NULL").select("text_no", "lang_no", "total")]
+    unseen = looked_up.where("word IS NOT NULL").select("text_no", "word", "uses")
+    if backed_off := list(_back_off(scratch.stage(unseen.select("word").distinct()), model, scratch)):
+        scored = join_summary(unseen, union_feeds(*backed_off), ["word"], "inner")
+        parts.append(scored.selectExpr("text_no", "lang_no", "uses * gain AS total"))
+    return union_feeds(*parts)
+
+
+def _back_off(unseen: DataFrame, model: LanguageModel, scratch: Scratch) -> Iterator[DataFrame]:
+    """The ``gain`` by ``lang_no`` of each distinct unseen ``word``, from the longest n-grams of which it has known ones."""
+    for size, gains in model.ngrams.items():
         if unseen.isEmpty():
             return
-        keys = ["text_no", "unseen", "uses"]
-        ngrams = unseen.selectExpr(*keys, f"explode_outer({_ngrams('unseen', size)}) AS ngram")
-        found = ngrams.join(broadcast_if_small(known), "ngram", "left")
-        means = scratch.stage(aggregate(found, keys, f"{_each(model.languages, mean)} AS totals"))
-        yield means.where("totals[0] IS NOT NULL")
-        unseen = means.where("totals[0] IS NULL")
-
-
-def _each(languages: list[str], figure: str) -> str:
-    """An array of one figure per language, whose number takes the place of ``{}``."""
-    return f"array({', '.join(map(figure.format, range(len(languages))))})"
+        ngrams = unseen.selectExpr("word", f"explode_outer({_ngrams('word', size)}) AS ngram")
+        found = ngrams.join(broadcast_if_small(gains), "ngram", "left")
+        sums = aggregate(found, ["word", "lang_no"], "sum(gain) AS summed", "count_if(is_first) AS known")
+        sums = scratch.stage(sums.withColumn("known", F.expr("sum(known) OVER (PARTITION BY word)")))
+        yield sums.where("summed > 0").selectExpr("word", "lang_no", f"{_ON_GRID.format('summed / known')} AS gain")
+        unseen = sums.where("known = 0")
 
 
 def _ngrams(word: str, size: int) -> str:

@@ -1,11 +1,12 @@
 import random
 import re
-from collections import Counter, defaultdict
+from collections import Counter
+from functools import cache
 from math import exp, log
 
 import pytest
 
-from orderbarn.llm import queries
+from orderbarn.llm import languages, queries
 from orderbarn.llm.languages import identify_languages, learn_languages
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, frame, prose
 from tests.support import keyed, rows, table_rows
@@ -15,11 +16,18 @@ def features(word: str, size: int) -> list[str]:
     return [f" {word} "[start : start + size] for start in range(len(word) + 3 - size)] if size else [word]
 
 
-def plain_prediction(training: dict[str, str], text: str, floor: float) -> tuple[str, float]:
-    counts = defaultdict(Counter)
-    for lang, sample in training.items():
-        for size in range(5):
-            counts[lang, size].update(feature for word in sample.split() for feature in features(word, size))
+@cache
+def plain_counts(*training: tuple[str, str]) -> dict[tuple[str, int], Counter]:
+    return {
+        (lang, size): Counter(feature for word in sample.split() for feature in features(word, size))
+        for lang, sample in training
+        for size in range(5)
+    }
+
+
+def plain_prediction(training: dict[str, str], text: str) -> tuple[str, float]:
+    counts = plain_counts(*training.items())
+    floor = 0.1 / max(map(Counter.total, counts.values()))
     totals = dict.fromkeys(training, 0.0)
     for word in re.findall(r"[^\W\d_]+", text.lower()):
         for size in (0, 4, 3, 2, 1):
@@ -39,10 +47,10 @@ def test_scores_are_those_of_a_plain_backoff(spark):
     samples = [(0, text, lang) for lang, text in training.items()] + [(1, "unlabelled", None), (2, None, "dd")]
     model = learn_languages(frame(spark, DOCUMENTS, samples), max_features=150_000)
     predicted = keyed(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score")
-    assert predicted == {key: plain_prediction(training, text, 1e-5) for key, text in enumerate(texts)}
+    assert predicted == {key: plain_prediction(training, text) for key, text in enumerate(texts)}
 
 
-@pytest.mark.parametrize("max_features", [1, 150], ids=["no word in memory", "one word in memory"])
+@pytest.mark.parametrize("max_features", [1, 150, 10**9], ids=["no word in memory", "one word in memory", "all"])
 def test_words_and_ngrams_beyond_the_memory_limit_still_count(spark, max_features):
     chance = random.Random(6)
     training = {
@@ -53,9 +61,20 @@ def test_words_and_ngrams_beyond_the_memory_limit_still_count(spark, max_feature
     samples = frame(spark, DOCUMENTS, [(0, text, lang) for lang, text in training.items()])
     model = learn_languages(samples, max_features=max_features)
     predicted = keyed(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score")
-    floor = 0.1 / sum(len(features(word, 1)) for word in training["aa"].split())
     assert predicted[0][0] == "aa"
-    assert predicted == {key: plain_prediction(training, text, floor) for key, text in enumerate(texts)}
+    assert predicted == {key: plain_prediction(training, text) for key, text in enumerate(texts)}
+
+
+def test_with_two_hundred_languages_only_narrow_rows_are_broadcast(spark, monkeypatch):
+    chance, syllables, broadcast = random.Random(7), [a + b for a in "bdfgklmnprst" for b in "aeiou"], []
+    monkeypatch.setattr(languages, "broadcast_if_small", lambda table: broadcast.append(table) or table)
+    sounds = {f"l{number}": " ".join(chance.sample(syllables, 6)) for number in range(200)}
+    training = {lang: prose(chance, 300 - number, own) for number, (lang, own) in enumerate(sounds.items())}
+    texts = [f"{prose(chance, 2, own)} {prose(chance, 1, own)}x" for own in list(sounds.values())[::10]]
+    model = learn_languages(frame(spark, DOCUMENTS, [(0, text, lang) for lang, text in training.items()]))
+    predicted = keyed(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score")
+    assert predicted == {key: plain_prediction(training, text) for key, text in enumerate(texts)}
+    assert broadcast and not any("array" in table.schema.simpleString() for table in broadcast)
 
 
 def test_texts_without_letters_and_ties(spark):
