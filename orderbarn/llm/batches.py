@@ -1,6 +1,7 @@
 """NumPy views of the Arrow batches that Spark hands to a task, and hashes of words and their character n-grams."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,13 @@ def slices_of(lengths: np.ndarray, budget: int) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def runs_of(batch: pa.RecordBatch, *keys: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Cut a batch wherever one of the keys, which have no nulls, changes."""
+    changes = np.any([np.diff(key.to_numpy(zero_copy_only=False)) for key in keys], axis=0)
+    cuts = sorted({0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)})
+    return (batch[start:end] for start, end in pairwise(cuts))
+
+
 def records(**fields: np.ndarray | pa.Array | list) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
 

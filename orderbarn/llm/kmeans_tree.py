@@ -52,14 +52,14 @@ class KMeansTree:
             leaves[is_own] = child if isinstance(child, int) else child.leaves_of(vectors[is_own])
         return leaves
 
-    def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, by always opening the nearest of the branches seen so far."""
+    def best_bins(self, query: np.ndarray) -> Iterator[tuple[int, float]]:
+        """All leaves with the nearness of their centres, by always opening the nearest of the branches seen so far."""
         arrival = count()
         queue = [(0.0, next(arrival), self)]
         while queue:
-            _, _, node = heappop(queue)
+            distance, _, node = heappop(queue)
             if isinstance(node, int):
-                yield node
+                yield node, -distance
                 continue
             for nearness, child in zip((node.centres @ query).tolist(), node.children):
                 heappush(queue, (-nearness, next(arrival), child))
@@ -68,7 +68,8 @@ class KMeansTree:
 def _cluster(points: np.ndarray, clusters: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Spherical k-means: the centres that have points, and the centre of each point."""
     centres = points[random.choice(len(points), clusters, replace=False)]
-    for _ in range(_ITERATIONS):
-        used, nearest = np.unique((points @ centres.T).argmax(axis=1), return_inverse=True)
-        centres = directions((nearest == np.arange(len(used))[:, None]) @ points)
+    for remaining in reversed(range(_ITERATIONS)):
+        # Rounding gives all points of centres that are as good as equal to the first, so that no leaf stays empty.
+        used, nearest = np.unique((points @ centres.T).round(9).argmax(axis=1), return_inverse=True)
+        centres = directions((nearest == np.arange(len(used))[:, None]) @ points) if remaining else centres[used]
     return centres, nearest

@@ -1,19 +1,20 @@
 """Approximate nearest neighbours by cosine, at a recall that is measured rather than hoped for.
 
-A k-means tree, fitted on a sample, sorts every vector into a leaf. Neighbouring leaves are packed into shards of
-bounded size, and an overfull leaf is spread over several. Each query picks its leaves best bin first and is sent to
-their shards, where a task holds one shard and streams the queries past it. How many leaves a query visits is widened
-until a sample of the queries finds enough of its true neighbours, which a full scan supplies. A crowd of equal vectors
-is indexed whole but scored only as far as it can be returned, so its members are never paired with one another.
-
-Tables have ``vec_id`` and ``embedding``. A row takes no part if its id is null, or if its vector is null, zero, holds a
-null or non-finite component, or has another length than most of the indexed ones.
+A k-means tree sorts every vector into a leaf of bounded size. Only its top is on the driver; the rest lies in tables of
+subtrees (see ``tiers``). Each query descends best bin first, carrying its priority queue from tier to tier, and is then
+sent to the shards that hold its best leaves, where a task holds one shard and streams the queries past it. How many
+leaves a query visits is widened until a sample of the queries finds enough of its true neighbours, which a full scan
+supplies. A crowd of equal vectors is indexed whole but scored only as far as it can be returned, so its members are
+never paired with one another.
+
+Tables have ``vec_id`` and ``embedding``; other columns are ignored. A row takes no part if its id is null, or if its
+vector is null, zero, or holds a null or non-finite component.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from functools import cache, partial
+from itertools import islice
 from math import ceil, sqrt
 from typing import NamedTuple
 
@@ -22,85 +23,91 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderbarn.llm.batches import owners_of
 from orderbarn.llm.corpus import bounded_sample
+from orderbarn.llm.cosine_scan import FOUND, Vectors, matrix_of, scan_all, scan_shards
 from orderbarn.llm.kmeans_tree import KMeansTree, directions
+from orderbarn.llm.tiers import Growth, descend_tier, descend_top, grow, unrefined
 from orderbarn.operators.frames import aggregate, broadcast_if_small
+from orderbarn.sources.feeds import union_feeds
 from orderbarn.sources.files import stage
 
 _IS_USABLE = """vec_id IS NOT NULL AND exists(embedding, part -> part != 0)
     AND forall(embedding, part -> part IS NOT NULL AND abs(part) < double('inf'))"""
-_FOUND = "query_id bigint, vec_id bigint, score double, leaf int"
-# Sizes in numbers of eight bytes: of a shard, and of a block of scores.
-_SHARD_VALUES, _BLOCK_VALUES = 1 << 22, 1 << 20
+_QUEUED = "vec_id bigint, nearness double"
+_BEST_FIRST = "OVER (PARTITION BY vec_id ORDER BY nearness DESC, leaf)"
+# The size of a shard, in numbers of eight bytes.
+_SHARD_VALUES = 1 << 22
 _MIN_SHARD_ROWS = 1024
 _MIN_SAMPLE_PER_LEAF = 16
+# A leaf gets a subtree once it has this many times the rows that it should.
+_OVERFULL = 4
+_BLOCK_BINS = 1 << 16
 # Up to this many equal vectors are cheaper to score than to sort out.
 _FEW_COPIES = 128
-# Matrix products round by position, so candidates this close to the last place are all scored again exactly.
-_ROUNDING = 1e-9
-
-
-class Vectors(NamedTuple):
-    ids: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.RecordBatch | pa.Table) -> "Vectors":
-        """Each vector is scaled by a power of two, which changes no cosine and keeps its squares in range."""
-        values = pa.chunked_array(rows["embedding"]).combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
-        return cls(rows["vec_id"].to_numpy(), np.ldexp(values.astype(np.float64), -exponents))
-
-    def take(self, rows: np.ndarray | slice) -> "Vectors":
-        return Vectors(self.ids[rows], self.values[rows])
 
 
 class Calibration(NamedTuple):
-    """How many leaves a query visits, and the recall that the sampled queries reached with that."""
+    """How many leaves a query visits, with the recall and the share of all rows scored that the sampled queries had."""
 
     visits: int
     recall: float
+    share_scored: float
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable row with its ``leaf``; and for each leaf that has rows, their number and the shards they lie in."""
+    """A tree, every usable row of one length with its ``leaf``, and the ``leaves`` with their ``size``.
 
-    tree: KMeansTree
+    Neighbouring leaves share a shard. A leaf lies in as many as it has ``parts``, from the ``first`` of its ``parent``.
+    """
+
+    top: KMeansTree
+    tiers: list[DataFrame]
     dimensions: int
     rows: DataFrame
-    sizes: dict[int, int]
-    shards: dict[int, range]
+    leaves: DataFrame
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
     """Index ``vectors``, calibrate to ``recall``, and search: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Scores are exact cosines in double precision, and ties go to the smaller id. A query never finds its own id, and
-    finds all candidates if there are fewer than ``k``. An id that repeats counts once: a candidate with its nearest
-    vector, a query with its least. Without usable vectors or queries, the result is empty.
+    Scores are exact cosines in double precision, and ties go to the smaller id. Vectors of different lengths have no
+    cosine, so each length is searched by itself. A query never finds its own id, and finds all candidates if there are
+    fewer than ``k``. An id that repeats counts once: a candidate with its nearest vector, a query with its least.
+    Without usable vectors or queries, the result is empty.
     """
-    if (index := build_index(vectors)) is None:
-        return vectors.limit(0).selectExpr("0L AS query_id", "0 AS rank", "0L AS vec_id", "0D AS score")
-    asked, index = stage(_distinct(queries, index)), without_surplus_copies(index, k)
-    return _search(index, asked, k, _calibrate(index, asked, k, recall).visits)
+    found = [vectors.limit(0).selectExpr("0L AS query_id", "0 AS rank", "0L AS vec_id", "0D AS score")]
+    queries = stage(_distinct(queries))
+    for (dimensions,) in queries.selectExpr("size(embedding)").distinct().collect():
+        if index := build_index(_of_length(vectors, dimensions)):
+            asked, index = _of_length(queries, dimensions), without_surplus_copies(index, k)
+            found.append(_search(index, asked, k, _calibrate(index, asked, k, recall).visits))
+    return union_feeds(*found)
 
 
 def build_index(
     vectors: DataFrame, branching: int = 16, leaf_rows: int = 128, max_sample_values: int = 1 << 22
 ) -> VectorIndex | None:
-    """Fit the tree on a sample of at most ``max_sample_values`` numbers, and index all rows. None if there are none."""
-    lengths = vectors.where(_IS_USABLE).groupBy(F.size("embedding").alias("length")).count()
-    if (commonest := lengths.orderBy(F.desc("count"), "length").first()) is None:
+    """Index all usable rows, which have to be of one length. None if there are none.
+
+    The top, and each subtree, is fitted on a sample of about ``max_sample_values`` numbers at most.
+    """
+    usable = _usable(vectors)
+    if not (lengths := usable.groupBy(F.size("embedding")).count().take(2)):
         return None
-    dimensions, total = commonest
-    usable = _usable(vectors, dimensions)
-    sample = Vectors.of(bounded_sample(usable, "vec_id", ceil(max_sample_values / dimensions)).toArrow())
-    leaf_points = max(leaf_rows * len(sample.ids) / total, _MIN_SAMPLE_PER_LEAF)
-    tree = KMeansTree.fit(directions(sample.values), branching, leaf_points)
-    rows = stage(usable.mapInArrow(partial(_file, tree), usable.selectExpr("*", "0 AS leaf").schema))
-    return _laid_out(tree, dimensions, rows)
+    if len(lengths) > 1:
+        raise ValueError("An index holds vectors of one length. Build one for each.")
+    ((dimensions, total),) = lengths
+
+    def fit(sample: pa.ChunkedArray, points: int) -> KMeansTree:
+        leaf_points = max(leaf_rows * len(sample) / points, _MIN_SAMPLE_PER_LEAF)
+        return KMeansTree.fit(directions(matrix_of(sample)), branching, leaf_points)
+
+    sample_rows = ceil(max_sample_values / dimensions)
+    top = fit(bounded_sample(usable, "vec_id", sample_rows).toArrow()["embedding"], total)
+    growth = Growth("embedding", _OVERFULL * leaf_rows, sample_rows, ceil(_SHARD_VALUES / dimensions), fit, _file)
+    rows, tiers = grow(top, usable, growth)
+    return VectorIndex(top, tiers, dimensions, rows, _lay_out(rows, dimensions))
 
 
 def without_surplus_copies(index: VectorIndex, k: int) -> VectorIndex:
@@ -118,74 +125,99 @@ def without_surplus_copies(index: VectorIndex, k: int) -> VectorIndex:
     # Spark applies the limit on the place within each task before the shuffle, so no crowd meets in one.
     placed = crowded.distinct().selectExpr("*", "dense_rank() OVER (PARTITION BY embedding ORDER BY vec_id) AS place")
     firsts = stage(placed.where(f"place <= {k + 1}").drop("place"))
-    return _laid_out(index.tree, index.dimensions, others.union(firsts))
+    rows = others.union(firsts)
+    return replace(index, rows=rows, leaves=_lay_out(rows, index.dimensions))
 
 
 def calibrate(index: VectorIndex, queries: DataFrame, k: int = 5, recall: float = 0.95) -> Calibration:
     """Widen the visits until up to 500 of the queries reach ``recall`` with a margin of two standard errors."""
-    return _calibrate(without_surplus_copies(index, k), stage(_distinct(queries, index)), k, recall)
+    asked = stage(_distinct(_of_length(queries, index.dimensions)))
+    return _calibrate(without_surplus_copies(index, k), asked, k, recall)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
     """As ``nearest_neighbours``, for a given index and number of leaves; more are visited if they hold too few."""
-    return _search(without_surplus_copies(index, k), _distinct(queries, index), k, visits)
+    asked = stage(_distinct(_of_length(queries, index.dimensions)))
+    return _search(without_surplus_copies(index, k), asked, k, visits)
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    return vectors.where(_IS_USABLE).selectExpr("bigint(vec_id) AS vec_id", "embedding")
+
+
+def _of_length(vectors: DataFrame, dimensions: int) -> DataFrame:
+    return vectors.where(F.size("embedding") == dimensions)
 
 
-def _usable(vectors: DataFrame, dimensions: int) -> DataFrame:
-    rows = vectors.where(_IS_USABLE).where(F.size("embedding") == dimensions)
-    return rows.selectExpr("bigint(vec_id) AS vec_id", "embedding")
+def _distinct(queries: DataFrame) -> DataFrame:
+    return aggregate(_usable(queries), ["vec_id"], "min(embedding) AS embedding")
 
 
-def _distinct(queries: DataFrame, index: VectorIndex) -> DataFrame:
-    return aggregate(_usable(queries, index.dimensions), ["vec_id"], "min(embedding) AS embedding")
+def _lay_out(rows: DataFrame, dimensions: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shard_rows = max(min(rows.count() // (2 * cores), _SHARD_VALUES // dimensions), _MIN_SHARD_ROWS)
+    first = f"(sum(size) OVER (PARTITION BY parent ORDER BY leaf) - size) DIV {shard_rows} AS first"
+    sizes = aggregate(rows, ["parent", "leaf"], "count(*) AS size")
+    return stage(sizes.selectExpr("*", first, f"ceil(size / {shard_rows}) AS parts"))
 
 
-def _laid_out(tree: KMeansTree, dimensions: int, rows: DataFrame) -> VectorIndex:
-    sizes = dict(sorted(rows.groupBy("leaf").count().collect()))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_rows = max(min(sum(sizes.values()) // partitions, _SHARD_VALUES // dimensions), _MIN_SHARD_ROWS)
-    return VectorIndex(tree, dimensions, rows, sizes, _pack(sizes, shard_rows))
+def _queue_length(visits: int, k: int) -> int:
+    """How many bins a query's queue keeps. It grows in steps, so that one descent measures many numbers of visits."""
+    length = 16
+    while length < max(visits, k + 1):
+        length *= 4
+    return length
 
 
-def _pack(sizes: dict[int, int], shard_rows: int) -> dict[int, range]:
-    shards, used, room = {}, 0, 0
-    for leaf, size in sizes.items():
-        if size <= room:
-            shards[leaf], room = range(used - 1, used), room - size
-        else:
-            shards[leaf] = range(used, used + ceil(size / shard_rows))
-            used, room = shards[leaf].stop, shard_rows - size
-    return shards
+def _best_leaves(index: VectorIndex, queries: DataFrame, length: int) -> DataFrame:
+    """Each query's best ``leaves``, with their ``place`` in its queue."""
+
+    def shortened(queue: DataFrame) -> DataFrame:
+        return queue.selectExpr("* EXCEPT (parent)", f"row_number() {_BEST_FIRST} AS place").where(f"place <= {length}")
+
+    descent = partial(_open_bins, length)
+    queue = descend_top(index.top, queries, descent, _QUEUED)
+    for tier in index.tiers:
+        queue = stage(shortened(queue).drop("place"))
+        opening = queue.join(broadcast_if_small(tier.select("leaf")), "leaf", "left_semi").join(queries, "vec_id")
+        queue = union_feeds(descend_tier(tier, opening.drop("nearness"), descent, _QUEUED), unrefined(queue, tier))
+    return shortened(queue).join(broadcast_if_small(index.leaves), "leaf")
 
 
 def _calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float, max_probes: int = 500) -> Calibration:
-    if not len(sample := bounded_sample(queries, "vec_id", max_probes).toArrow()):
-        return Calibration(1, 1.0)
-    probes = Vectors.of(sample)
-    truth = _ranked(index.rows.mapInArrow(partial(_scan_all, probes, k), _FOUND), k)
-    wanted = dict(aggregate(truth, ["query_id"], "collect_list(leaf)").collect())
-    needed = []
-    for probe, vector in zip(probes.ids.tolist(), probes.values):
-        order = [leaf for leaf in index.tree.best_bins(vector) if leaf in index.sizes]
-        needed += [order.index(leaf) + 1 for leaf in wanted.get(probe, [])]
-    needed, visits = np.array(needed or [1]), 1
+    probes = stage(bounded_sample(queries, "vec_id", max_probes))
+    if not len(sample := probes.toArrow()):
+        return Calibration(1, 1.0, 0.0)
+    truth = _ranked(index.rows.mapInArrow(partial(scan_all, Vectors.of(sample), k), FOUND), k)
+    truth = stage(aggregate(truth, ["query_id AS vec_id", "leaf"], "count(*) AS neighbours"))
+    wanted, all_pairs = truth.selectExpr("sum(neighbours)").first()[0], len(sample) * index.rows.count()
+
+    @cache
+    def by_place(length: int) -> np.ndarray:
+        visited = _best_leaves(index, probes, length).join(F.broadcast(truth), ["vec_id", "leaf"], "left")
+        return np.array(aggregate(visited, ["place"], "nvl(sum(neighbours), 0)", "sum(size)").collect())
+
+    visits = 1
     while True:
-        reached = float(np.mean(needed <= visits))
-        if reached - 2 * sqrt(reached * (1 - reached) / len(needed)) >= min(recall, 1):
-            return Calibration(visits, reached)
+        figures = by_place(_queue_length(visits, k))
+        _, found, scored = figures[figures[:, 0] <= visits].sum(axis=0).tolist()
+        reached = found / wanted if wanted else 1.0
+        if reached == 1 or reached - 2 * sqrt(reached * (1 - reached) / wanted) >= recall:
+            return Calibration(visits, reached, scored / all_pairs)
         visits = ceil(visits * 1.1)
 
 
 def _search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
-    places = [{"leaf": leaf, "first": shards.start, "parts": len(shards)} for leaf, shards in index.shards.items()]
-    layout = F.broadcast(queries.sparkSession.createDataFrame(pa.Table.from_pylist(places)))
-    candidates = index.rows.join(layout, "leaf").selectExpr(
-        "int(first + pmod(xxhash64(vec_id), parts))", "false", "array(int(leaf))", "vec_id", "embedding"
+    placed = _best_leaves(index, queries, _queue_length(visits, k)).selectExpr("*", f"sum(size) {_BEST_FIRST} AS seen")
+    visited = placed.where(f"place <= {visits} OR seen - size <= {k}")
+    by_part = visited.selectExpr("*", "explode(sequence(first, first + parts - 1)) AS part")
+    plans = aggregate(by_part, ["vec_id", "xxhash64(parent, part) AS shard"], "collect_list(leaf) AS leaves")
+    visitors = plans.join(queries, "vec_id").selectExpr("shard", "true AS is_query", "leaves", "vec_id", "embedding")
+    candidates = index.rows.drop("parent").join(broadcast_if_small(index.leaves), "leaf").selectExpr(
+        "xxhash64(parent, first + pmod(xxhash64(vec_id), parts))", "false", "array(leaf)", "vec_id", "embedding"
     )
-    columns = f"shard int, is_query boolean, leaves array<int>, {queries.schema.toNullable().toDDL()}"
-    visitors = queries.mapInArrow(partial(_plan_visits, index.tree, index.sizes, index.shards, k, visits), columns)
     met = visitors.union(candidates).repartition("shard").sortWithinPartitions("shard", "is_query")
-    return _ranked(met.mapInArrow(partial(_scan_shards, k), _FOUND), k).select("query_id", "rank", "vec_id", "score")
+    return _ranked(met.mapInArrow(partial(scan_shards, k), FOUND), k).select("query_id", "rank", "vec_id", "score")
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -194,99 +226,14 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return pairs.selectExpr("*", rank).where(f"rank <= {k}")
 
 
-def _file(tree: KMeansTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column("leaf", pa.array(tree.leaves_of(Vectors.of(batch).values)))
-
-
-def _plan_visits(
-    tree: KMeansTree,
-    sizes: dict[int, int],
-    shards: dict[int, range],
-    k: int,
-    visits: int,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """One row for each query and shard, with the leaves to visit there."""
-    for batch in batches:
-        planned, values = [], Vectors.of(batch).values
-        for row, vector in enumerate(values):
-            by_shard, seen = {}, 0
-            for visited, leaf in enumerate(filter(sizes.__contains__, tree.best_bins(vector)), 1):
-                for shard in shards[leaf]:
-                    by_shard.setdefault(shard, []).append(leaf)
-                if (seen := seen + sizes[leaf]) > k and visited >= visits:
-                    break
-            planned += [(row, shard, leaves) for shard, leaves in by_shard.items()]
-            if len(planned) * len(vector) >= _BLOCK_VALUES or row == len(values) - 1:
-                rows, targets, leaves = zip(*planned)
-                front = [pa.array(targets, pa.int32()), [True] * len(rows), pa.array(leaves, pa.list_(pa.int32()))]
-                names = ["shard", "is_query", "leaves", *batch.column_names]
-                yield pa.record_batch([*front, *batch.take(list(rows)).columns], names)
-                planned = []
-
-
-def _scan_shards(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come by shard, its vectors before its queries."""
-    shard, held, by_leaf = None, [], {}
-    for batch in batches:
-        turns = 2 * batch["shard"].to_numpy().astype(np.int64) + batch["is_query"].to_numpy(zero_copy_only=False)
-        for start, end in pairwise([*np.flatnonzero(np.diff(turns, prepend=-1)), len(batch)]):
-            current, is_query = divmod(turns[start], 2)
-            if current != shard:
-                shard, held, by_leaf = current, [], {}
-            if not is_query:
-                held.append(batch[start:end])
-            elif held:
-                by_leaf = by_leaf or dict(_by_leaf(pa.concat_batches(held)))
-                met = ((leaf, queries) for leaf, queries in _by_leaf(batch[start:end]) if leaf in by_leaf)
-                found = [block for leaf, queries in met for block in _nearest(queries, by_leaf[leaf], leaf, k)]
-                if found:
-                    yield _best(pa.concat_batches(found), k)
-
-
-def _scan_all(probes: Vectors, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The probes' exact nearest among all rows of a task."""
-    best = []
-    for batch in batches:
-        found = _nearest(probes, Vectors.of(batch), batch["leaf"].to_numpy(), k)
-        best = [_best(pa.concat_batches([*best, *found]), k)]
-    yield from best
-
-
-def _by_leaf(rows: pa.RecordBatch) -> Iterator[tuple[int, Vectors]]:
-    vectors, leaves = Vectors.of(rows), rows["leaves"].flatten().to_numpy()
-    order = np.argsort(leaves)
-    distinct, starts = np.unique(leaves[order], return_index=True)
-    members = np.split(owners_of(rows["leaves"].value_lengths().to_numpy())[order], starts[1:])
-    return zip(distinct.tolist(), map(vectors.take, members))
-
-
-def _nearest(queries: Vectors, candidates: Vectors, leaves: np.ndarray | int, k: int) -> Iterator[pa.RecordBatch]:
-    """Each query's ``k`` nearest candidates, shortlisted by a matrix product and then scored pair by pair."""
-    leaves = np.broadcast_to(np.int32(leaves), candidates.ids.shape)
-    units, step = directions(candidates.values), ceil(_BLOCK_VALUES / len(candidates.ids))
-    # The shortlist leaves room for the query's own row and for repeated ids.
-    place = max(len(np.unique(candidates.ids)) - k - 1, 0)
-    for start in range(0, len(queries.ids), step):
-        block = queries.take(slice(start, start + step))
-        rough = directions(block.values) @ units.T
-        is_near = rough >= np.partition(rough, place, axis=1)[:, [place]] - _ROUNDING
-        rows, columns = np.nonzero(is_near & (block.ids[:, None] != candidates.ids))
-        pieces = np.array_split(np.arange(len(rows)), len(rows) * units.shape[1] // _BLOCK_VALUES + 1)
-        scores = np.concatenate([_cosines(block.values[rows[at]], candidates.values[columns[at]]) for at in pieces])
-        found = [block.ids[rows], candidates.ids[columns], scores, leaves[columns]]
-        yield _best(pa.record_batch(found, ["query_id", "vec_id", "score", "leaf"]), k)
-
-
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left * right).sum(axis=1) / (np.sqrt((left * left).sum(axis=1)) * np.sqrt((right * right).sum(axis=1)))
-
-
-def _best(found: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    ordered = found.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
-    queries, candidates = ordered["query_id"].to_numpy(), ordered["vec_id"].to_numpy()
-    by_pair = np.lexsort([candidates, queries])
-    repeats = by_pair[1:][(np.diff(queries[by_pair]) == 0) & (np.diff(candidates[by_pair]) == 0)]
-    rows = np.delete(np.arange(len(ordered)), repeats)
-    return ordered.take(rows[np.arange(len(rows)) - np.searchsorted(queries[rows], queries[rows]) < k])
+def _file(tree: KMeansTree, rows: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    yield rows, tree.leaves_of(matrix_of(rows["embedding"]))
+
+
+def _open_bins(length: int, tree: KMeansTree, queries: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    step = ceil(_BLOCK_BINS / length)
+    for start in range(0, len(queries), step):
+        block = zip(*Vectors.of(queries[start : start + step]))
+        bins = [(key, *found) for key, vector in block for found in islice(tree.best_bins(vector), length)]
+        ids, leaves, nearness = map(np.array, zip(*bins))
+        yield pa.record_batch({"vec_id": ids, "nearness": nearness}), leaves

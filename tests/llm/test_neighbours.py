@@ -7,7 +7,7 @@ import pytest
 from orderbarn.llm import neighbours, queries
 from orderbarn.llm.neighbours import build_index, calibrate, nearest_neighbours, search
 from tests.llm.support import frame
-from tests.support import rows, table_rows
+from tests.support import records, rows, table_rows
 
 VECTORS = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}
 
@@ -27,6 +27,11 @@ def recall(found: list[tuple], vectors: dict[int, list], asked: list[int]) -> fl
     return right / (5 * len(asked))
 
 
+def layout(index: neighbours.VectorIndex) -> dict:
+    figures = "sum(size) AS rows", "count(*) AS leaves", "max(size) AS largest", "max(parts) AS parts"
+    return records(index.leaves.selectExpr(*figures))[0]
+
+
 def test_visits_widen_until_the_recall_is_reached_and_all_of_them_are_exact(spark):
     random = np.random.default_rng(0)
     values = random.normal(size=(30, 12))[random.integers(30, size=6000)] + random.normal(size=(6000, 12)) / 2
@@ -34,11 +39,12 @@ def test_visits_widen_until_the_recall_is_reached_and_all_of_them_are_exact(spar
     vectors = dict(enumerate(values.tolist()))
     table, asked = frame(spark, VECTORS, vectors.items()), list(range(0, 6000, 100))
     index, wanted = build_index(table, leaf_rows=32), table.where("vec_id % 100 = 0")
-    assert sum(index.sizes.values()) == 6000 and max(map(len, index.shards.values())) > 1
+    leaves = layout(index)["leaves"]
+    assert layout(index)["rows"] == 6000 and layout(index)["parts"] > 1
 
-    visits, measured = calibrate(index, wanted, recall=0.9)
-    reached = [recall(rows(search(index, wanted, 5, count)), vectors, asked) for count in (1, visits, len(index.sizes))]
-    assert visits < len(index.sizes) / 4
+    visits, measured, _ = calibrate(index, wanted, recall=0.9)
+    reached = [recall(rows(search(index, wanted, 5, count)), vectors, asked) for count in (1, visits, leaves)]
+    assert visits < leaves / 4
     assert reached[0] < 0.9 <= reached[1] == pytest.approx(measured) and reached[2] == 1
 
 
@@ -50,12 +56,34 @@ def test_a_crowd_of_equal_vectors_is_scored_once_and_a_crowd_of_parallel_ones_is
     table = frame(spark, VECTORS, [*vectors.items(), *[(3, vectors[3])] * 10])
     index = build_index(table)
     thinned = neighbours.without_surplus_copies(index, 5)
-    assert sum(index.sizes.values()) == 6010 and sum(thinned.sizes.values()) == 4000 + 6
-    assert max(map(len, thinned.shards.values())) > 1
-    found = search(index, table.where(table.vec_id.isin(asked)), 5, len(index.sizes))
+    assert layout(index)["rows"] == 6010 and layout(thinned)["rows"] == 4000 + 6
+    assert layout(thinned)["parts"] > 1
+    found = search(index, table.where(table.vec_id.isin(asked)), 5, layout(index)["leaves"])
     assert recall(rows(found), vectors, asked) == 1
 
 
+def test_under_a_top_of_fixed_size_leaves_stay_small_and_the_share_scored_falls(spark):
+    random, shares = np.random.default_rng(2), []
+    for size in (3_000, 48_000):
+        centres = random.normal(size=(size // 100, 8))
+        values = centres[random.integers(len(centres), size=size)] + random.normal(size=(size, 8)) / 8
+        vectors, step = dict(enumerate(values.tolist())), size // 40
+        table = frame(spark, VECTORS, vectors.items())
+        index, asked = build_index(table, leaf_rows=32, max_sample_values=8 * 64), table.where(f"vec_id % {step} = 0")
+        assert len(list(index.top.best_bins(values[0]))) <= 16 and index.tiers
+        assert layout(index)["rows"] == size and layout(index)["largest"] < 5 * 32
+        visits, _, share = calibrate(index, asked)
+        shares.append(share)
+    assert recall(rows(search(index, asked, 5, visits)), vectors, list(range(0, size, step))) >= 0.9
+    assert shares[1] < shares[0] / 4
+
+
+def test_each_length_is_searched_by_itself(spark):
+    table = frame(spark, VECTORS, enumerate([[1, 0], [0, 1], [-1, 0], [0, 0, 2], [0, 0, 1], [1]]))
+    found = nearest_neighbours(table, table.where("vec_id >= 2"), k=1)
+    assert sorted(rows(found)) == [(2, 1, 1, 0), (3, 1, 4, 1), (4, 1, 3, 1)]
+
+
 def test_a_crowd_is_thinned_out_before_it_is_shuffled_together(spark, monkeypatch, capsys):
     index = build_index(frame(spark, VECTORS, [(key, [1, 2]) for key in range(200)]))
     monkeypatch.setattr(neighbours, "stage", lambda staged: staged.explain() or staged)
