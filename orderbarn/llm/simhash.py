@@ -1,13 +1,15 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), with an exact search in vantage-point trees.
 
-Equal fingerprints are merged first, so any number of copies costs one point. The top of the tree, fitted on a sample,
-deals the distinct fingerprints to overlapping shards; each shard is searched with a tree of its own; and the links of
-all shards are joined into components. The sample decides only how even the shards are, never which links are found.
+Equal fingerprints are merged first, so any number of copies costs one point. The top of the tree deals the distinct
+fingerprints to overlapping shards, and subtrees split those that would not fit in memory (see ``tiers``). Each shard is
+searched with a tree of its own, and the links of all shards are joined into components. The samples on which trees are
+fitted decide only how even the shards are, never which links are found.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from orderbarn.llm.corpus import DOCUMENT_KEY, bounded_sample, pack, unpack
+from orderbarn.llm.tiers import Growth, grow
 from orderbarn.llm.vantage_tree import ShardTree, fit_shards, near_pairs, route
 from orderbarn.operators.components import connected_components, link_to_local_roots
 from orderbarn.operators.frames import aggregate, broadcast_if_small, join_summary
@@ -23,11 +26,13 @@ from orderbarn.sources.files import stage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
+# 64 MB of fingerprints.
+SHARD_POINTS = 8_000_000
 
 _SEED = 42
-_SAMPLE_POINTS_PER_SHARD = 64
-_MAX_SAMPLE_POINTS = 4_000_000
-_MIN_SHARD_POINTS, _MAX_SHARD_POINTS = 2_000, 1_000_000
+# The top and each subtree have at most so many shards, and are fitted on about so many fingerprints.
+_TREE_SHARDS, _SAMPLE_POINTS = 256, 16_384
+_MIN_SHARD_POINTS = 2_000
 _BLOCK_SHINGLES = 1 << 15
 _LINKS = pa.schema({"id": pa.int64(), "parent": pa.int64()})
 
@@ -39,8 +44,9 @@ def group_near_duplicates(
 
     Words are split at ASCII white space, with A-Z in lower case. A bit is set if it is in the XXH64 of more than half
     of the shingles; a text of fewer words is one shingle. Fingerprints link at up to ``max_distance`` differing bits.
-    Null and blank texts have fingerprint 0 and link like any other. Repeated rows are repeated in the result, a null
-    id is never the smallest, and an empty table gives an empty one.
+    Null and blank texts have fingerprint 0 and link like any other, and every shingle of a long text counts. Repeated
+    rows are repeated in the result, a null id is never the smallest, other columns are ignored, and an empty table gives
+    an empty one.
     """
     members = _members(docs, shingle_words, max_distance)
     smallest = aggregate(members, ["root"], "min(key.doc_id) AS component_id")
@@ -68,18 +74,29 @@ def drop_near_duplicates(
     return unpack(kept)
 
 
-def link_fingerprints(points: DataFrame, max_distance: int, shard_points: int | None = None) -> DataFrame:
-    """Links (``id``, ``parent``) that connect the distinct ``fingerprint`` values just as all their near pairs would.
+def shard_fingerprints(points: DataFrame, max_distance: int, shard_points: int = SHARD_POINTS) -> DataFrame:
+    """Each distinct ``fingerprint`` in every shard (``leaf``) that it lies in. Any two near ones share a shard.
 
-    By default a shard is sized to give every shuffle partition one, within fixed bounds.
+    Every split copies the points near its boundary. So there are only as many shards as give each core one, and as keep
+    them within about ``shard_points``, copies included.
     """
-    total, partitions = points.count(), int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_points = shard_points or min(max(total // partitions, _MIN_SHARD_POINTS), _MAX_SHARD_POINTS)
-    size = min(total * _SAMPLE_POINTS_PER_SHARD // shard_points, _MAX_SAMPLE_POINTS)
-    sample = bounded_sample(points, "fingerprint", size).toArrow()["fingerprint"].to_numpy()
-    tree = fit_shards(sample, _SAMPLE_POINTS_PER_SHARD, max_distance)
-    shards = points.mapInArrow(partial(_deal, tree, max_distance), "shard bigint, fingerprint bigint")
-    return shards.groupBy("shard").applyInArrow(lambda shard: _link(shard, max_distance), "id bigint, parent bigint")
+    total, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
+
+    def fit(sample: pa.ChunkedArray, size: int, least: int = 1) -> ShardTree | int:
+        """In n shards there are about n ** 0.25 copies of a point, and a shard is planned two thirds full."""
+        shards = max(ceil((1.5 * size / shard_points) ** (4 / 3)), least)
+        return fit_shards(sample.to_numpy(), min(shards, _TREE_SHARDS), max_distance)
+
+    sample = bounded_sample(points, "fingerprint", _SAMPLE_POINTS).toArrow()["fingerprint"]
+    top = fit(sample, total, min(cores, total // _MIN_SHARD_POINTS))
+    growth = Growth("fingerprint", shard_points, _SAMPLE_POINTS, shard_points, fit, partial(_deal, max_distance))
+    return grow(top, points, growth)[0].drop("parent")
+
+
+def link_fingerprints(points: DataFrame, max_distance: int, shard_points: int = SHARD_POINTS) -> DataFrame:
+    """Links (``id``, ``parent``) that connect the distinct ``fingerprint`` values just as all their near pairs would."""
+    shards = shard_fingerprints(points, max_distance, shard_points).groupBy("leaf")
+    return shards.applyInArrow(lambda shard: _link(shard, max_distance), "id bigint, parent bigint")
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -114,11 +131,9 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), signed=True)
 
 
-def _deal(tree: ShardTree | int, max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        shards, points = zip(*route(tree, batch["fingerprint"].to_numpy(), max_distance))
-        sizes = list(map(len, points))
-        yield pa.record_batch({"shard": np.repeat(shards, sizes), "fingerprint": np.concatenate(points)})
+def _deal(max_distance: int, tree: ShardTree | int, rows: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    shards, points = zip(*route(tree, rows["fingerprint"].to_numpy(), max_distance))
+    yield pa.record_batch({"fingerprint": np.concatenate(points)}), np.repeat(shards, list(map(len, points)))
 
 
 def _link(shard: pa.Table, max_distance: int) -> pa.Table:

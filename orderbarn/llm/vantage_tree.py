@@ -7,6 +7,7 @@ only for points within r of it.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import Self
 
 import numpy as np
@@ -23,7 +24,7 @@ def distances(points: np.ndarray, vantage: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ShardTree:
-    """The top of a tree, whose leaves are shards. A child is a further node, or the number of a shard."""
+    """A part of a tree whose leaves are shards. A child is a further node, or the number of a shard."""
 
     vantage: np.int64
     radius: int
@@ -31,20 +32,21 @@ class ShardTree:
     outer: Self | int
 
 
-def fit_shards(sample: np.ndarray, shard_points: int, max_distance: int) -> ShardTree | int:
-    """Split distinct fingerprints until no shard has more than ``shard_points`` of them, or can be made smaller."""
-    shards = 0
+def fit_shards(sample: np.ndarray, shards: int, max_distance: int) -> ShardTree | int:
+    """Split distinct fingerprints into at most so many shards of even size. The overlap never adds a shard."""
+    numbers = count()
 
-    def grow(points: np.ndarray) -> ShardTree | int:
-        nonlocal shards
-        if len(points) > shard_points:
+    def grow(points: np.ndarray, shards: int) -> ShardTree | int:
+        if min(shards, len(points)) > 1:
             vantage, radius, away = _split(points)
-            if not (is_inner := away <= radius + max_distance).all():
-                return ShardTree(vantage, radius, grow(points[is_inner]), grow(points[away > radius]))
-        shards += 1
-        return shards - 1
+            radius = max(radius - max_distance // 2, 0)
+            inner, outer = points[away <= radius + max_distance], points[away > radius]
+            if len(inner) < len(points):
+                inside = min(max(round(shards * len(inner) / (len(inner) + len(outer))), 1), shards - 1)
+                return ShardTree(vantage, radius, grow(inner, inside), grow(outer, shards - inside))
+        return next(numbers)
 
-    return grow(sample)
+    return grow(sample, shards)
 
 
 def route(tree: ShardTree | int, points: np.ndarray, max_distance: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -82,7 +84,7 @@ def near_pairs(points: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarr
 
 def _split(points: np.ndarray) -> tuple[np.int64, int, np.ndarray]:
     """The trial point whose distances spread most, the radius that halves the points best, and their distances."""
-    trials, probes = (points[:: -(-len(points) // count)] for count in (_VANTAGE_TRIALS, _TRIAL_POINTS))
+    trials, probes = (points[:: -(-len(points) // taken)] for taken in (_VANTAGE_TRIALS, _TRIAL_POINTS))
     vantage = trials[distances(probes[:, None], trials).std(axis=0).argmax()]
     away = distances(points, vantage)
     within = np.cumsum(np.bincount(away))[:-1]

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from orderbarn.llm import queries
+from orderbarn.llm import queries, simhash
 from orderbarn.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
 from orderbarn.llm.vantage_tree import fit_shards, near_pairs, route
 from orderbarn.operators.components import connected_components
@@ -60,6 +60,24 @@ def test_components_reach_across_shards(spark, points):
     assert keyed(connected_components(links)) == {key: root for key, root in expected.items() if key != root}
 
 
+def test_subtrees_split_the_shards_that_a_small_top_leaves_too_large(spark, points, monkeypatch):
+    monkeypatch.setattr(simhash, "_TREE_SHARDS", 8)
+    table = frame(spark, {"fingerprint": pa.int64()}, zip(points.tolist()))
+    shards = simhash.shard_fingerprints(table, 2, shard_points=300).groupBy("leaf").agg({"fingerprint": "collect_list"})
+    members = [np.array(shard) for shard in keyed(shards).values()]
+    found = {frozenset(pair) for shard in members for ends in near_pairs(shard, 2) for pair in zip(*ends)}
+    left, right = np.nonzero(np.bitwise_count((points[:, None] ^ points).view(np.uint64)) <= 2)
+    # No split gets far with the dense cluster, whose points are all near every boundary.
+    assert len(members) > 8 and max(np.count_nonzero(shard >> 10) for shard in members) < 1.2 * 300
+    assert found == {frozenset(pair) for pair in zip(points[left], points[right]) if pair[0] != pair[1]}
+
+
+def test_the_overlap_adds_no_shards_and_few_copies():
+    sample, others = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, (2, 16_000))
+    shards = dict(route(fit_shards(sample, 100, 2), others, 2))
+    assert len(shards) == 100 and sum(map(len, shards.values())) < 3.5 * len(others)
+
+
 def test_fingerprints_and_groups_are_the_plain_ones(spark):
     chance = random.Random(10)
     long = prose(chance, 2000)
