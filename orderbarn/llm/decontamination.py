@@ -22,6 +22,7 @@ from orderbarn.sources.files import stage
 # Words are runs of anything but ASCII punctuation, white space and control characters.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORDS = f"regexp_extract_all({ascii_lower(TEXT)}, {literal(_WORD)}, 0)"
+_WINDOW_ID = "unhex(left(sha2(array_join(phrase, ' '), 256), 32)) AS window_id"
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,15 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, rule: Rule = Ru
 
     ``benchmark`` has ``item_id`` and ``text``. ``items`` are ids, sorted as strings; an item without id hits but is not
     listed. ``hits`` are ranges of word numbers. Null and empty texts have no words, on either side, and an empty
-    benchmark hits nothing. Every input row gives one output row, also where rows or ids repeat or are null.
+    benchmark hits nothing. A text of any length is scanned whole. Every input row gives one output row, also where rows
+    or ids repeat or are null; other columns are ignored, and an empty table gives an empty one.
     """
     probes = stage(_probe(docs, benchmark, rule))
     measured = join_summary(probes.where("is_first").select("key", "n_words"), _summarise(probes, rule), ["key"])
+    quoted = probes.where("hit IS NOT NULL").select("key", "window_id").distinct()
+    sources = _item_windows(benchmark, rule.window_words).selectExpr("item", _WINDOW_ID).distinct()
+    named = join_summary(quoted, sources, ["window_id"], "inner")
+    measured = join_summary(measured, aggregate(named, ["key"], "sort_array(collect_set(item)) AS items"), ["key"])
     when_clean = {"n_hit": "0L", "contaminated": "false", "items": "array()", "hits": "array()"}
     figures = (f"nvl({name}, {value}) AS {name}" for name, value in when_clean.items())
     return measured.selectExpr("key.doc_id", "n_words", *figures)
@@ -70,7 +76,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule())
 def _probe(docs: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
     """One row per verified ``hit``, and for every document exactly one that ``is_first``, which may be a miss."""
     windows = stage(_windows(benchmark, rule.window_words))
-    strings = "aggregate(phrase || items, 64, (bytes, part) -> bytes + 16 + octet_length(part))"
+    strings = "aggregate(phrase, 96, (bytes, part) -> bytes + 16 + octet_length(part))"
     by_length = dict(aggregate(windows, ["size(phrase)"], f"sum({strings})").collect())
     lengths, parts = sorted(by_length) or [rule.window_words], ceil(sum(by_length.values()) / rule.broadcast_bytes)
     if parts <= 1:
@@ -82,24 +88,22 @@ def _probe(docs: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
 
 def _summarise(probes: DataFrame, rule: Rule) -> DataFrame:
     """The figures of the documents that have a hit, by ``key``."""
-    found = aggregate(
-        probes.where("hit IS NOT NULL"),
-        ["key", "n_words"],
-        "sort_array(collect_set(hit)) AS hits",
-        "sort_array(array_distinct(flatten(collect_set(items)))) AS items",
-    )
+    found = aggregate(probes.where("hit IS NOT NULL"), ["key", "n_words"], "sort_array(collect_set(hit)) AS hits")
     hit_words = "array_distinct(flatten(transform(hits, hit -> sequence(hit.start, hit.end - 1))))"
     counted = found.selectExpr("*", f"bigint(size({hit_words})) AS n_hit")
-    return counted.selectExpr("key", "n_hit", "items", "hits", f"{rule.one_word_in} * n_hit >= n_words AS contaminated")
+    return counted.selectExpr("key", "n_hit", "hits", f"{rule.one_word_in} * n_hit >= n_words AS contaminated")
 
 
-def _windows(benchmark: DataFrame, length: int) -> DataFrame:
-    """Each distinct window as ``phrase``, with its ``digest`` and the ``items`` that hold it."""
+def _item_windows(benchmark: DataFrame, length: int) -> DataFrame:
     items = benchmark.selectExpr("string(item_id) AS item", f"{_WORDS} AS words").where("size(words) > 0")
     phrases = f"transform(sequence(0, greatest(size(words) - {length}, 0)), start -> slice(words, start + 1, {length}))"
-    windows = items.selectExpr("item", f"explode({phrases}) AS phrase")
-    distinct = aggregate(windows, ["phrase"], "collect_set(item) AS items")
-    return distinct.selectExpr("*", "xxhash64(transform(phrase, word -> xxhash64(word))) AS digest")
+    return items.selectExpr("item", f"explode({phrases}) AS phrase")
+
+
+def _windows(benchmark: DataFrame, length: int) -> DataFrame:
+    """Each distinct window as ``phrase``, with its ``digest``. Hits carry its ``window_id``, however many items share it."""
+    distinct = _item_windows(benchmark, length).select("phrase").distinct()
+    return distinct.selectExpr("phrase", _WINDOW_ID, "xxhash64(transform(phrase, word -> xxhash64(word))) AS digest")
 
 
 def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
@@ -115,4 +119,4 @@ def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     found = probes.join(F.broadcast(windows), F.expr(is_hit), "left").where("start = 0 OR phrase IS NOT NULL")
     hit = "IF(phrase IS NULL, NULL, named_struct('start', start, 'end', start + size(phrase)))"
     is_first = f"start = 0 AND length = {lengths[0]} AS is_first"
-    return found.selectExpr("key", "bigint(size(words)) AS n_words", f"{hit} AS hit", "items", is_first)
+    return found.selectExpr("key", "bigint(size(words)) AS n_words", f"{hit} AS hit", "window_id", is_first)
