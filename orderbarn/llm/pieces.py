@@ -53,6 +53,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_characters: int = CHUN
 
     A null or empty text has no ids. As in SentencePiece, ``▁`` in a text is a space, and ``<s>`` is ordinary text.
     Every input row gives one output row, and an empty table an empty one. Copies of a giant text are encoded once.
+    An input column named ``ids`` is replaced.
     """
     return unpack(_encode(docs, vocabulary, chunk_characters, lambda ids: F.struct(ids.alias("ids"))), ids="ids")
 
@@ -61,6 +62,7 @@ def encode_verified(docs: DataFrame, vocabulary: Vocabulary, chunk_characters: i
     """``encode``, and add ``round_trip``: whether decoding the ids gives the text back, a null one as empty.
 
     The ids are decoded by the Python worker that made them, where ``decode`` would need a second one for each task.
+    An input column named ``round_trip`` is replaced.
     """
     spell = partial(_spell, pa.array(vocabulary.spellings))
     with_spelling = F.arrow_udf(lambda ids: records(ids=ids, spelling=spell(ids)), "ids array<int>, spelling binary")

@@ -137,7 +137,8 @@ def learn_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, from the whole ``text`` alone. A null text scores as an empty one.
 
-    Rows are judged one by one, so none is added, dropped or shuffled.
+    Every word of a long text counts. Rows are judged one by one, so none is added, dropped or shuffled, and an empty
+    table gives an empty one. An input column named ``score`` is replaced.
     """
     predict = F.arrow_udf(lambda texts: records(score=model.predict(texts)), "score double")
     return attach(docs, predict(F.expr(TEXT)))

@@ -36,7 +36,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     null path is empty.
 
     The host is what follows the first ``://``, with A-Z in lower case. A null address, or one without ``://``, has an
-    empty host and path. Every input row gives one output row, and an empty table gives an empty one.
+    empty host and path. Every input row gives one output row, and an empty table gives an empty one. An address may
+    have any length. Input columns with the four names are replaced.
     """
     known = stage(_hashed_rules(rules))
     host, path = (f"regexp_extract(coalesce(url, ''), '{_ADDRESS}', {group})" for group in (1, 2))

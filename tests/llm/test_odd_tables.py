@@ -20,11 +20,20 @@ from tests.llm.support import DOCUMENTS, ODD_TEXTS, benchmark, frame, labels
 from tests.support import rows
 
 # The address and the password are made up.
-ROWS = [*enumerate(ODD_TEXTS), *[(key, "a@b.example password=12345678", "en") for key in (None, None, 3, 9, 9)]]
+PRIVATE = "a@b.example password=12345678"
+# The long run of one letter is also a hexadecimal string.
+MASKED = {
+    (personal_data.sanitise, PRIVATE): "[EMAIL] password=12345678",
+    (secrets.redact_secrets, PRIVATE): "a@b.example [SECRET]",
+    (secrets.redact_secrets, ODD_TEXTS[-1]): "[SECRET]",
+}
+ROWS = [*enumerate(ODD_TEXTS), *[(key, PRIVATE, "en") for key in (None, None, 3, 9, 9)]]
 CLASHING = "doc key body words span terms entities names root digest bytes number start length label a.b".split()
 OPERATORS = {
     personal_data.find_personal_data: (lambda docs: (), ["spans"]),
+    personal_data.sanitise: (lambda docs: (), []),
     secrets.find_secrets: (lambda docs: (), ["spans"]),
+    secrets.redact_secrets: (lambda docs: (), []),
     toxicity.score_toxicity: (
         lambda docs: [toxicity.learn_toxicity(docs, labels(docs.sparkSession, [0, 1, None, 1]))],
         ["clauses", "evidence", "score"],
@@ -38,6 +47,7 @@ OPERATORS = {
     decontamination.drop_contaminated: (lambda docs: [benchmark(docs.sparkSession, [(1, "absent")])], []),
     decontamination.remove_passages: (lambda docs: [benchmark(docs.sparkSession, [(1, "absent")])], []),
     pieces.encode: (lambda docs: [pieces.load_vocabulary()], ["ids"]),
+    pieces.encode_verified: (lambda docs: [pieces.load_vocabulary()], ["ids", "round_trip"]),
     url_filter.judge_urls: (
         lambda docs: [url_filter.rule_table(docs.sparkSession, [("block", "a", "/")])],
         ["host", "path", "rule", "verdict"],
@@ -57,7 +67,8 @@ def test_rows_and_their_own_columns_pass_through(docs, operator):
     result = operator(given, *arguments(given))
     assert result.columns == docs.columns + added
     found = rows(result)
-    assert Counter(row[: len(docs.columns)] for row in found) == Counter(rows(docs))
+    expected = [(key, MASKED.get((operator, text), text), *rest) for key, text, *rest in rows(docs)]
+    assert Counter(row[: len(docs.columns)] for row in found) == Counter(expected)
     assert not any("replaced" in row for row in found)
 
 
@@ -65,3 +76,9 @@ def test_near_duplicates_keep_their_own_columns(docs):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and set(rows(kept)) <= set(rows(docs))
     assert simhash.group_near_duplicates(docs).count() == docs.count()
+
+
+def test_contamination_is_measured_for_every_row(docs):
+    measured = decontamination.measure_contamination(docs, benchmark(docs.sparkSession, [(7, "example password")]))
+    expected = [(key, 2, "7") if text == PRIVATE else (key, 0, "") for key, text in rows(docs, "doc_id", "text")]
+    assert Counter(rows(measured, "doc_id", "n_hit", "array_join(items, ',')")) == Counter(expected)

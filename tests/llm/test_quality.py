@@ -1,6 +1,9 @@
 """The quality classifier. The junk here is deliberately corrupted text, made up for the tests."""
 
 import random
+from functools import reduce
+from itertools import pairwise
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +15,43 @@ from tests.llm.support import ODD_TEXTS, documents, labels, prose
 from tests.support import keyed, rows, table_rows
 
 
+def plain_rows(text: str, buckets: int) -> list[int]:
+    """The table rows of a text's words, their n-grams and their pairs, one character at a time."""
+    base, words, found = 0x9E3779B97F4A7C15, [word.decode() for word in text.encode().split()], []
+
+    def hashed(part: str) -> int:
+        return reduce(lambda so_far, letter: (so_far * base + ord(letter)) % 2**64, part, 0)
+
+    spaced = [" <〃〃> " if word == before else f" {word} " for before, word in pairwise([None, *words])]
+    for before, word in pairwise([" </s> ", *spaced, " </s> "]):
+        found += [hashed(word), hashed(before) * base % 2**64 ^ hashed(word)]
+        found += [hashed(word[start : start + size]) for size in (2, 3, 4) for start in range(len(word) - size + 1)]
+    return [(value * base % 2**64 >> 32) * buckets >> 32 for value in found]
+
+
+def plain_probability(weights: np.ndarray, text: str, label: int = 1) -> float:
+    odds = np.exp(weights[-2:] @ weights[plain_rows(text, len(weights) - 2)].mean(axis=0))
+    return odds[label] / odds.sum()
+
+
+def test_scores_are_those_of_plain_hashing_and_averaging(spark):
+    weights, texts = np.random.default_rng(0).normal(size=(1002, 4)), ["One two two two, one ", *ODD_TEXTS]
+    scores = keyed(score_quality(documents(spark, texts), QualityModel(weights)), "doc_id", "score")
+    assert scores == pytest.approx({key: plain_probability(weights, text or "") for key, text in enumerate(texts)})
+
+
+def test_a_step_follows_the_numerical_gradient():
+    weights, text = np.random.default_rng(1).normal(size=(22, 3)), "one two two"
+    gradient = np.zeros_like(weights)
+    for place in np.ndindex(weights.shape):
+        (nudge := np.zeros_like(weights))[place] = 1e-6
+        gradient[place] = log(plain_probability(weights - nudge, text, 0) / plain_probability(weights + nudge, text, 0))
+    model = QualityModel(weights.copy())
+    model.step(*next(Features(pa.array([text]), 20).bags()), label=0, rate=0.01)
+    rates = np.array([0.01 * quality._VECTOR_RATE] * 20 + [0.01] * 2)
+    assert model.weights == pytest.approx(weights - rates[:, None] * gradient / 2e-6, abs=1e-6)
+
+
 def test_a_prediction_is_the_softmax_of_the_mean_vector():
     model = QualityModel(np.random.default_rng(0).normal(size=(1002, 4)))
     texts = pa.array(["one two two", *filter(None, ODD_TEXTS), ""])
