@@ -8,7 +8,7 @@ same expression merges it where it stands. Only word counts are shuffled, never
 import json
 import os
 from base64 import b64decode, b64encode
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 from pathlib import Path
 
@@ -18,18 +18,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderbarn.functions.text import literal
-from orderbarn.llm.batches import offsets_of
 from orderbarn.llm.byte_pair_merges import Ranks, word_ids
 from orderbarn.llm.corpus import PACKED_TEXT, pack, unpack
-from orderbarn.operators.frames import aggregate
+from orderbarn.operators.frames import aggregate, compute_once
 from orderbarn.sources.files import Scratch, stage
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The words within which tokens are merged: contractions, letters, digits, other signs, and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DICTIONARY_WORDS = 500_000
 # Longer words stay out of the dictionary, which bounds its size in bytes as well.
 _LONGEST_ENTRY = 48
+# Passing a row on costs more than looking a word up, so a row carries several words.
+_WORDS_PER_ROW = 8
 
 
 def load_ranks(path: str | None = None) -> Ranks:
@@ -44,24 +45,28 @@ def load_ranks(path: str | None = None) -> Ranks:
 def encode(
     docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, dictionary_words: int = DICTIONARY_WORDS
 ) -> DataFrame:
-    """Add ``ids``, the encoding of the whole ``text``. ``dictionary_words`` bounds the broadcast and changes no id.
+    """Add ``ids``, the encoding of the whole ``text``, and the same as ``packed_ids``, in the layout of a token file.
+
+    That is little-endian unsigned 32-bit integers. ``dictionary_words`` bounds the broadcast and changes no id.
 
     A null or empty text has no ids, and the name of a special token is ordinary text. Texts and words may have any
     length; the time is about linear in it. Every input row gives one output row, also where rows repeat, and an empty
-    table an empty one. An input column named ``ids`` is replaced.
+    table an empty one. Input columns with the two names are replaced.
     """
     packed = pack(docs)
     split = f"regexp_extract_all({PACKED_TEXT}, {literal(_for_java(docs.sparkSession, pattern))}, 0)"
-    merged = word_ids(F.col("word").cast("binary"), ranks)
+    as_bytes = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
+
+    def merged(word: Column) -> Column:
+        """Ids travel as bytes, which cost less than an array to broadcast, to copy and to join up."""
+        return _concatenate(word_ids(word.cast("binary"), ranks), as_bytes)
+
     with Scratch(docs.sparkSession) as scratch:
         frequent = _frequent_words(packed.selectExpr(f"explode({split}) AS word"), dictionary_words, scratch)
-        dictionary = stage(frequent.withColumn("ids", merged))
-
-    # Each document follows its words as a row of its own. Nothing in between shuffles, so they stay in order.
-    words = packed.selectExpr("doc", f"explode(array_append({split}, NULL)) AS word")
-    words = words.selectExpr("IF(word IS NULL, doc, NULL) AS doc", "word").join(F.broadcast(dictionary), "word", "left")
-    encoded = words.select("doc", F.coalesce("ids", merged).alias("ids"))
-    return unpack(encoded.mapInArrow(_gather, encoded.schema), ids="ids")
+        dictionary = stage(frequent.withColumn("ids", merged(F.col("word"))))
+    encoded = _encode_words(compute_once(packed, words=split), dictionary, merged)
+    schema = encoded.selectExpr("doc", "array(0) AS ids", "ids AS packed_ids").schema.toNullable()
+    return unpack(encoded.mapInArrow(_gather, schema), ids="ids", packed_ids="packed_ids")
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
@@ -73,9 +78,18 @@ def decode(ids: Column, ranks: Ranks) -> Column:
     return _concatenate(ids, [by_rank.get(rank) for rank in range(max(by_rank) + 1)])
 
 
-def pack_ids(ids: Column, ranks: Ranks) -> Column:
-    """The ids of ``encode`` as little-endian unsigned 32-bit integers, the layout of a token file for training."""
-    return _concatenate(ids, [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)])
+def _encode_words(texts: DataFrame, dictionary: DataFrame, merged: Callable[[Column], Column]) -> DataFrame:
+    """The ``ids`` of each text's ``words``, a few in a row, and the ``doc`` in the last. Nothing shuffles their order."""
+    words, ids = ([f"{name}_{place}" for place in range(_WORDS_PER_ROW)] for name in ("word", "ids"))
+    rows = texts.selectExpr("*", f"explode(sequence(0, size(words), {_WORDS_PER_ROW})) AS start").selectExpr(
+        f"IF(start + {_WORDS_PER_ROW} > size(words), doc, NULL) AS doc",
+        *(f"get(words, start + {place}) AS {word}" for place, word in enumerate(words)),
+    )
+    for word, known in zip(words, ids):
+        rows = rows.join(F.broadcast(dictionary.toDF(word, known)), word, "left")
+    one_by_one = F.zip_with(F.array(*ids), F.array(*words), lambda known, word: F.coalesce(known, merged(word)))
+    joined = F.coalesce(F.concat(*ids), F.array_join(one_by_one.cast("array<string>"), "").cast("binary"))
+    return rows.select("doc", joined.alias("ids"))
 
 
 def _concatenate(ids: Column, pieces: Sequence[bytes | None]) -> Column:
@@ -111,14 +125,15 @@ def _frequent_words(words: DataFrame, most: int, scratch: Scratch) -> DataFrame:
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each row that has a ``doc`` the ids of the words since the one before."""
-    pending: list[np.ndarray] = []
+    """Give each row that has a ``doc`` its ids and those of the rows since the last that had one."""
+    pending = bytearray()
     for batch in batches:
-        ids, closing = batch["ids"].flatten().to_numpy(), np.flatnonzero(batch["doc"].is_valid())
+        words, closing = batch["ids"].cast(pa.binary()), np.flatnonzero(batch["doc"].is_valid())
+        bounds = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1, 4 * words.offset)
+        ends = np.append(0, bounds[closing + 1] - bounds[0] + len(pending)).astype(np.int32)
+        pending += words.buffers()[2][bounds[0] : bounds[-1]]
         if len(closing):
-            ends = offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())[closing]
-            offsets = pa.array(np.append(0, ends + sum(map(len, pending))), pa.int32())
-            gathered = pa.ListArray.from_arrays(offsets, np.concatenate([*pending, ids[: ends[-1]]]))
-            yield pa.record_batch({"doc": batch["doc"].take(closing), "ids": gathered})
-            pending, ids = [], ids[ends[-1] :]
-        pending.append(ids)
+            whole, pending = pending[: ends[-1]], pending[ends[-1] :]
+            ids = pa.ListArray.from_arrays(ends // 4, np.frombuffer(whole, "<i4"))
+            packed = pa.Array.from_buffers(pa.binary(), len(closing), [None, *map(pa.py_buffer, (ends, whole))])
+            yield pa.record_batch({"doc": batch["doc"].take(closing), "ids": ids, "packed_ids": packed})

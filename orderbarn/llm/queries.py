@@ -116,7 +116,7 @@ def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return byte_pairs.encode(_texts(spark, folder), ranks).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(byte_pairs.pack_ids(ids, ranks), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
 

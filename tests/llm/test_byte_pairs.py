@@ -15,6 +15,8 @@ from tests.llm.support import ODD_TEXTS, documents, frame, jumble
 from tests.support import keyed, rows, table_rows
 
 BYTES = [bytes([byte]) for byte in range(256)]
+# The split pattern as it is published with the vocabulary.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +25,7 @@ def ranks():
 
 
 def library(ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def assert_encodes_like_the_library(spark, texts, ranks, **options):
