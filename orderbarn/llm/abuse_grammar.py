@@ -87,7 +87,7 @@ Rule = Callable[[Hashable, Symbol], tuple[Hashable, Output]]
 
 @dataclass(frozen=True)
 class Transducer:
-    """A deterministic transducer that starts in state 0, as the next state and the output of ``arcs[state][symbol]``."""
+    """A deterministic transducer that starts in state 0, as the next state and output in ``arcs[state][symbol]``."""
 
     arcs: list[list[tuple[int, Output]]]
 
@@ -176,7 +176,7 @@ def _negation(state: tuple[int, bool], symbol: Symbol):
 
 
 def _reported_speech(state: tuple[bool, bool, int], symbol: Symbol):
-    """An attack in quotes, or after a verb of saying in the same sentence, is somebody else's; not so after "I said"."""
+    """An attack in quotes, or after a verb of saying in the same sentence, is somebody else's, unless "I" say."""
     is_reported, is_quoted, speaker = state
     output = _write(symbol, REPORTED if (is_reported or is_quoted) and symbol in ATTACKS else 1.0)
     if symbol is Symbol.STOP:

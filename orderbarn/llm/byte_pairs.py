@@ -79,7 +79,7 @@ def decode(ids: Column, ranks: Ranks) -> Column:
 
 
 def _encode_words(texts: DataFrame, dictionary: DataFrame, merged: Callable[[Column], Column]) -> DataFrame:
-    """The ``ids`` of each text's ``words``, a few in a row, and the ``doc`` in the last. Nothing shuffles their order."""
+    """The ``ids`` of each text's ``words``, a few in a row, and the ``doc`` in the last. They stay in order."""
     words, ids = ([f"{name}_{place}" for place in range(_WORDS_PER_ROW)] for name in ("word", "ids"))
     rows = texts.selectExpr("*", f"explode(sequence(0, size(words), {_WORDS_PER_ROW})) AS start").selectExpr(
         f"IF(start + {_WORDS_PER_ROW} > size(words), doc, NULL) AS doc",

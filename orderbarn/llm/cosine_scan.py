@@ -1,4 +1,4 @@
-"""Exact cosines inside a task: between the queries that visit a shard and the vectors of the leaves that they ask for."""
+"""Exact cosines inside a task: between the queries that visit a shard and the vectors of their leaves."""
 
 from collections.abc import Iterator
 from math import ceil

@@ -101,7 +101,7 @@ def _item_windows(benchmark: DataFrame, length: int) -> DataFrame:
 
 
 def _windows(benchmark: DataFrame, length: int) -> DataFrame:
-    """Each distinct window as ``phrase``, with its ``digest``. Hits carry its ``window_id``, however many items share it."""
+    """Each distinct window as ``phrase``, with its ``digest``. Hits carry its ``window_id``, not its items."""
     distinct = _item_windows(benchmark, length).select("phrase").distinct()
     return distinct.selectExpr("phrase", _WINDOW_ID, "xxhash64(transform(phrase, word -> xxhash64(word))) AS digest")
 

@@ -68,8 +68,8 @@ class LanguageModel:
     """The languages, from the most words to the fewest, and how far above the floor every feature scores in them.
 
     ``words`` has a ``gain`` by ``word`` and ``lang_no``, and ``ngrams``, by size in order of backoff, the same by
-    ``ngram``; one row of each n-gram ``is_first``. A language that lacks a feature has no row for it, so rows are narrow
-    however many languages there are. The tables last as long as the application.
+    ``ngram``; one row of each n-gram ``is_first``. A language that lacks a feature has no row for it, so rows are
+    narrow however many languages there are. The tables last as long as the application.
     """
 
     languages: list[str]
@@ -122,8 +122,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = docs.select(F.expr(_TEXT_HASH), score(F.expr(_WORDS)).alias("found"))
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.stage(scored.selectExpr("monotonically_increasing_id() AS text_no", "text_hash", "found.*"))
-        in_memory = texts.where("has_words").selectExpr("text_no", "text_hash", "posexplode(totals) AS (lang_no, total)")
-        parts = union_feeds(in_memory.where("total > 0 OR lang_no = 0"), _other_totals(texts, model, scratch))
+        in_memory = texts.selectExpr("text_no", "text_hash", "has_words", "posexplode(totals) AS (lang_no, total)")
+        in_memory = in_memory.where("has_words AND (total > 0 OR lang_no = 0)")
+        parts = union_feeds(in_memory, _other_totals(texts, model, scratch))
         verdicts = stage(_verdicts(parts, model.languages))
     judged = pack(docs, _TEXT_HASH).join(broadcast_if_small(verdicts), "text_hash", "left")
     return unpack(judged, lang_pred=f"nvl(verdict.lang, '{UNDETERMINED}')", score="nvl(verdict.score, 0D)")
@@ -154,7 +155,7 @@ def _other_totals(texts: DataFrame, model: LanguageModel, scratch: Scratch) -> D
 
 
 def _back_off(unseen: DataFrame, model: LanguageModel, scratch: Scratch) -> Iterator[DataFrame]:
-    """The ``gain`` by ``lang_no`` of each distinct unseen ``word``, from the longest n-grams of which it has known ones."""
+    """The ``gain`` by ``lang_no`` of each distinct unseen ``word``, from its longest known n-grams."""
     for size, gains in model.ngrams.items():
         if unseen.isEmpty():
             return

@@ -45,8 +45,8 @@ def group_near_duplicates(
     Words are split at ASCII white space, with A-Z in lower case. A bit is set if it is in the XXH64 of more than half
     of the shingles; a text of fewer words is one shingle. Fingerprints link at up to ``max_distance`` differing bits.
     Null and blank texts have fingerprint 0 and link like any other, and every shingle of a long text counts. Repeated
-    rows are repeated in the result, a null id is never the smallest, other columns are ignored, and an empty table gives
-    an empty one.
+    rows are repeated in the result, a null id is never the smallest, other columns are ignored, and an empty table
+    gives an empty one.
     """
     members = _members(docs, shingle_words, max_distance)
     smallest = aggregate(members, ["root"], "min(key.doc_id) AS component_id")
@@ -94,7 +94,7 @@ def shard_fingerprints(points: DataFrame, max_distance: int, shard_points: int =
 
 
 def link_fingerprints(points: DataFrame, max_distance: int, shard_points: int = SHARD_POINTS) -> DataFrame:
-    """Links (``id``, ``parent``) that connect the distinct ``fingerprint`` values just as all their near pairs would."""
+    """Links (``id``, ``parent``) that connect the distinct ``fingerprint`` values as all their near pairs would."""
     shards = shard_fingerprints(points, max_distance, shard_points).groupBy("leaf")
     return shards.applyInArrow(lambda shard: _link(shard, max_distance), "id bigint, parent bigint")
 
@@ -131,7 +131,9 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), signed=True)
 
 
-def _deal(max_distance: int, tree: ShardTree | int, rows: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _deal(
+    max_distance: int, tree: ShardTree | int, rows: pa.RecordBatch
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     shards, points = zip(*route(tree, rows["fingerprint"].to_numpy(), max_distance))
     yield pa.record_batch({"fingerprint": np.concatenate(points)}), np.repeat(shards, list(map(len, points)))
 

@@ -176,7 +176,8 @@ def test_a_name_is_masked_everywhere_but_ordinary_words_are_not(spark, folder, f
     texts = [row["text"] or "" for row in given]
     if flaw == "near copies":
         held = [text for text in texts if plain_spans(text)]
-        edited = (" ".join(word if chance.random() < 0.95 else "edit" for word in held[0].split(" ")) for _ in range(60))
+        words = held[0].split(" ")
+        edited = (" ".join(word if chance.random() < 0.95 else "edit" for word in words) for _ in range(60))
         texts += [*(f"{text} " for text in held), *edited]
     else:
         texts = [text + " info@shop.example" * (row["lang"] == "de") for text, row in zip(texts, given)]

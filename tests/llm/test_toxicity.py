@@ -89,7 +89,8 @@ def plain_evidence(sentence: list[str]) -> float:
 
 
 def test_scores_are_those_of_a_plain_reading(spark):
-    chance, words = random.Random(9), 'tree idiot total kill shoot an all your family i you him dich not said " ,'.split()
+    chance = random.Random(9)
+    words = 'tree idiot total kill shoot an all your family i you him dich not said " ,'.split()
     texts = [[chance.choices(words, k=chance.randint(1, 12)) for _ in range(2)] for _ in range(3000)]
     scored = score_toxicity(documents(spark, [" . ".join(map(" ".join, text)).title() for text in texts]))
     expected = [1 / (1 + exp(4.6) / (1 + sum(map(plain_evidence, text))) ** 8) for text in texts]
