@@ -38,7 +38,7 @@ def top_buyers(
     """
     months = sorted({(first.replace(day=1), last.replace(day=1)) for first, last in ranges})
     if not months or any(first > last for first, last in months) or not 0 < places <= capacity:
-        raise ValueError("Give at least one range, none of which ends before it begins, and no more places than counters.")
+        raise ValueError("Give at least one range, none of them backwards, and no more places than counters.")
     listed = ", ".join(f"struct(DATE '{first}' AS from_month, DATE '{last}' AS to_month)" for first, last in months)
     group, in_range = ["platform", "from_month", "to_month"], "month >= from_month AND month <= to_month"
     by_range = summaries.selectExpr("*", f"inline(array({listed}))").where(in_range)

@@ -23,7 +23,7 @@ _NO_LIMIT = 2**31 - 1
 NO_LIMITS = dict.fromkeys(("maxNestingDepth", "maxStringLen", "maxNumLen"), str(_NO_LIMIT))
 _UNLIMITED = literals(text for option in NO_LIMITS.items() for text in option)
 
-# Two Unicode noncharacters. Where a body holds the first itself, a mark is put after it, so removing all marks is exact.
+# Two Unicode noncharacters. Where a body holds the first itself, a mark follows it, so removing all marks is exact.
 _MARK = chr(0xFDD0) + chr(0xFDEF)
 _OWN_MARK = r"(?i)\x{FDD0}|\\uFDD0"
 _CONTENT = r'(?:[^"\\]++|\\.)*+'

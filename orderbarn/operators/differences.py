@@ -37,7 +37,9 @@ def changed_values(before: DataFrame, after: DataFrame, table: Table) -> DataFra
     change = f"CASE WHEN old IS NULL THEN 'added' WHEN {is_touched} THEN 'touched' ELSE 'changed' END AS change"
     paired = new_rows.join(before.selectExpr("id", "struct(*) AS old"), "id", "left")
     differing = paired.selectExpr("id", change, f"inline(array({cells}))").where("NOT old_value <=> new_value")
-    return differing.selectExpr(f"'{table.name}' AS table_name", "id", "column_name", "change", "old_value", "new_value")
+    return differing.selectExpr(
+        f"'{table.name}' AS table_name", "id", "column_name", "change", "old_value", "new_value"
+    )
 
 
 def apply_changed_values(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:

@@ -16,7 +16,8 @@ _PARTS = 256
 def summarise(rows: DataFrame, keys: list[str], item: str, capacity: int) -> DataFrame:
     """A summary of the non-null values of the column ``item`` for each group."""
     given = rows.where(f"{item} IS NOT NULL")
-    return _compress(given.selectExpr(*keys, f"{item} AS item", "1 AS count", "1 AS total", "0 AS error"), keys, capacity)
+    weights = given.selectExpr(*keys, f"{item} AS item", "1 AS count", "1 AS total", "0 AS error")
+    return _compress(weights, keys, capacity)
 
 
 def merge_summaries(summaries: DataFrame, keys: list[str], capacity: int) -> DataFrame:

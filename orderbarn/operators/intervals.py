@@ -15,7 +15,9 @@ _WIDTH_BITS = 4
 _OPEN_END_BITS = 62
 
 
-def join_intervals(points: DataFrame, intervals: DataFrame, keys: list[str], at: str, start: str, end: str) -> DataFrame:
+def join_intervals(
+    points: DataFrame, intervals: DataFrame, keys: list[str], at: str, start: str, end: str
+) -> DataFrame:
     """Pair each point with every interval of its keys for which ``start <= at < end``. Null keys match each other.
 
     The three are SQL for whole numbers. A null ``end`` is open; a null ``start`` or ``at`` matches nothing. Apart from
@@ -31,7 +33,8 @@ def join_intervals(points: DataFrame, intervals: DataFrame, keys: list[str], at:
     # There are at most 17 widths. A point outside all intervals of one is not even shuffled for it.
     reaches = aggregate(sized, ["_bits"], "min(_start)", "max(_end)").collect()
     widths = "".join(f", IF(_at >= {first} AND _at < {last}, {bits}, NULL)" for bits, first, last in reaches)
-    looks = points.selectExpr("*", f"bigint({at}) AS _at").selectExpr("*", f"explode(array(int(NULL){widths})) AS _bits")
+    placed = points.selectExpr("*", f"bigint({at}) AS _at")
+    looks = placed.selectExpr("*", f"explode(array(int(NULL){widths})) AS _bits")
     looks = looks.where("_bits IS NOT NULL").selectExpr("*", "shiftright(_at, _bits) AS _bucket")
     met = join_summary(looks, covering, [*keys, "_bits", "_bucket"], "inner")
     return met.where("_at >= _start AND _at < _end").drop("_at", "_start", "_end", "_bits", "_bucket")

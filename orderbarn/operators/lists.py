@@ -232,7 +232,7 @@ def order_sightings(pages: DataFrame, regular_limit: int = REGULAR_ROW_LIMIT) ->
 def try_selectors(pages: DataFrame, selectors: Iterable[str], platforms: Iterable[str] = tuple(PROFILES)) -> DataFrame:
     """What each selector would match, per ``source`` and platform, on the distinct pages that a list run would read.
 
-    ``blank_elements`` are the matches without visible text. A selector that cannot be read is refused with a ValueError.
+    ``blank_elements`` are the matches without visible text. A selector that cannot be read is a ValueError.
     """
     wanted = frozenset(selectors)
     readable = pages.where(f"lower(platform) IN ({literals(platforms)}) AND NOT {is_login_redirect('url')}")

@@ -27,7 +27,9 @@ _LACKS_ID = f"order_id IS NULL OR order_id RLIKE {literal(r'\A[A-Z]+-[0-9]+-[0-9
 _SHOP = ["user_id", "platform"]
 
 
-def match_rows(normalised: DataFrame, customers: DataFrame, orders: DataFrame, max_age: timedelta = MAX_AGE) -> DataFrame:
+def match_rows(
+    normalised: DataFrame, customers: DataFrame, orders: DataFrame, max_age: timedelta = MAX_AGE
+) -> DataFrame:
     """Each distinct normalised row with the ``order_id``, ``gap`` and ``same_name`` of its match, else nulls.
 
     A row that has no id, or only a stand-in, cannot get an order that another row of its run names. A row that has
@@ -47,7 +49,8 @@ def match_rows(normalised: DataFrame, customers: DataFrame, orders: DataFrame, m
             blocked = blocked.union(matches[-1].select(blocked.columns))
             unmatched = unmatched.join(matches[-1], "row_id", "left_anti")
         found = rows.join(union_feeds(*matches).drop("is_trial"), "row_id", "left")
-        return stage(found.selectExpr("row_id", "order_id", "gap", "same_name", "IF(is_trial, named_id, NULL) hidden_id"))
+        hidden_id = "IF(is_trial, named_id, NULL) AS hidden_id"
+        return stage(found.selectExpr("row_id", "order_id", "gap", "same_name", hidden_id))
 
 
 def measure_precision(matched: DataFrame, orders: DataFrame) -> DataFrame:
@@ -69,7 +72,8 @@ def measure_precision(matched: DataFrame, orders: DataFrame) -> DataFrame:
         "count(order_id) AS matched",
         "count_if(order_id = hidden_id) AS correct",
     )
-    return counts.selectExpr("*", "try_divide(correct, matched) AS precision", "try_divide(correct, findable) AS recall")
+    shares = "try_divide(correct, matched) AS precision", "try_divide(correct, findable) AS recall"
+    return counts.selectExpr("*", *shares)
 
 
 def _comparable(name: str) -> str:

@@ -23,7 +23,8 @@ def line_changes(parsed: DataFrame) -> DataFrame:
     are fetched and aligned only where the digests differ.
     """
     # Adding zero turns -0.0 into 0.0, which it equals.
-    fields = "line.product_id, line.product_name, line.unit, line.sku, line.quantity + 0, line.price + 0, line.subtotal + 0"
+    numbers = "line.quantity + 0, line.price + 0, line.subtotal + 0"
+    fields = f"line.product_id, line.product_name, line.unit, line.sku, {numbers}"
     line = f"struct(sha2(to_json(struct({fields})), 256) AS digest, line.product_name, line.quantity)"
     lines = f"transform({LINES}, line -> {line}) AS lines"
     versions = stage(accepted(parsed).selectExpr("doc_id", "order_id", "captured_at", lines))

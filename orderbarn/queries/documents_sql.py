@@ -273,7 +273,8 @@ def _changed_values(table: Table, loaded: str) -> str:
     return f"""
 SELECT '{table.name}' AS table_name, id, column_name,
        CASE WHEN is_new THEN 'added'
-            WHEN bool_and(column_name = 'updated_at') OVER (PARTITION BY id) THEN 'touched' ELSE 'changed' END AS change,
+            WHEN bool_and(column_name = 'updated_at') OVER (PARTITION BY id) THEN 'touched'
+            ELSE 'changed' END AS change,
        old_value, new_value
 FROM (SELECT l.id, s.id IS NULL AS is_new, unnest([{cells}], recursive := true)
       FROM ({loaded}) l LEFT JOIN {table.name} s ON s.id = l.id)

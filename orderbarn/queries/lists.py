@@ -131,5 +131,6 @@ def row_match_precision(spark: SparkSession, folder: str) -> DataFrame:
 def try_list_selectors(spark: SparkSession, folder: str, selectors: Sequence[str] = TRIED_SELECTORS) -> DataFrame:
     """How many pages and elements each CSS selector matches in the regular and in the redesigned order lists."""
     data = Dataset(spark, folder)
-    feeds = (spread(data.read(feed)).selectExpr("*", f"'{feed.name}' source") for feed in (LIST_PAGES, REDESIGNED_PAGES))
+    tables = LIST_PAGES, REDESIGNED_PAGES
+    feeds = (spread(data.read(feed)).selectExpr("*", f"'{feed.name}' AS source") for feed in tables)
     return lists.try_selectors(union_feeds(*feeds), selectors)

@@ -34,7 +34,8 @@ WITH captures AS (
           UNION ALL SELECT DISTINCT page_id, user_id, job_id, captured_at FROM list_pages
           UNION ALL SELECT DISTINCT doc_id, user_id, job_id, captured_at FROM order_documents)
 ), paused AS (
-    SELECT *, epoch_us(captured_at) - epoch_us(lag(captured_at) OVER (PARTITION BY user_id ORDER BY captured_at)) AS pause
+    SELECT *,
+        epoch_us(captured_at) - epoch_us(lag(captured_at) OVER (PARTITION BY user_id ORDER BY captured_at)) AS pause
     FROM captures
 )
 SELECT user_id, min(captured_at) AS started_at, max(captured_at) AS ended_at, count(*) AS captures,

@@ -36,7 +36,9 @@ _ATTEMPT_KEY = watching.RUN_LOG.key
 JUDGED = Table("judged_attempts", {"page_id": "bigint", "source": TEXT, "captured_at": INSTANT}, _ATTEMPT_KEY)
 TIMELY_ATTEMPTS = Table("timely_attempts", watching.RUN_LOG.columns)
 LATE_ATTEMPTS = Table("late_attempts", watching.RUN_LOG.columns, _ATTEMPT_KEY)
-CLOSED_WINDOWS = Table("failure_windows", {**_SHOP_WINDOW, **of_type(COUNT, "attempts", "failures"), "alarm": "boolean"})
+CLOSED_WINDOWS = Table(
+    "failure_windows", {**_SHOP_WINDOW, **of_type(COUNT, "attempts", "failures"), "alarm": "boolean"}
+)
 
 
 def watch_failures(
@@ -98,7 +100,8 @@ def _judge(responses: DataFrame, batch: DataFrame, store: Store, scratch: Scratc
     in_earlier_batches = " ".join(f"WHEN '{source}' THEN {newest.get(source, 'NULL')}" for source in _SOURCES)
     lag = f"greatest(newest_before, CASE source {in_earlier_batches} END) - {time}"
     in_order = with_earlier(attempts, "source", ["page_id"], scratch, newest_before=("max", time))
-    judged = scratch.stage(in_order.selectExpr(*watching.RUN_LOG.columns, f"nvl({lag}, 0) > {micros(LATENESS)} is_late"))
+    is_late = f"nvl({lag}, 0) > {micros(LATENESS)} AS is_late"
+    judged = scratch.stage(in_order.selectExpr(*watching.RUN_LOG.columns, is_late))
 
     judged.where("NOT is_late").drop("is_late").write.mode("append").parquet(f"{store.root}/{TIMELY_ATTEMPTS.name}")
     for source, latest in aggregate(judged, ["source"], f"max({time})").collect():

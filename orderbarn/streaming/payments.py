@@ -74,8 +74,8 @@ def watch_payments(
     # Each row moves the watermark by a copy of itself. It goes on without a time, and so can never be too late.
     clock = "explode(array(NULL, timestamp_micros(greatest(last_unpaid, last_other)))) AS clock"
     doubled = instants.mapInArrow(_sum_up, f"order_id string, {_STATE}").selectExpr("*", clock)
-    timeless = doubled.dropna("all", subset=["order_id", "clock"]).withWatermark("clock", "0 seconds").where("clock IS NULL")
-    woken = timeless.groupBy("order_id").applyInPandasWithState(
+    clocked = doubled.dropna("all", subset=["order_id", "clock"]).withWatermark("clock", "0 seconds")
+    woken = clocked.where("clock IS NULL").groupBy("order_id").applyInPandasWithState(
         lambda key, rows, state: _wake(micros(term), key, rows, state),
         outputStructType="order_id string, first_unpaid bigint",
         stateStructType=_STATE,
@@ -135,7 +135,8 @@ def _revise(term: timedelta, woken: DataFrame, store: Store, scratch: Scratch) -
 def _just_due(fetched: DataFrame, deadline: int) -> DataFrame | None:
     """Wake the orders that were unpaid in the millisecond before the deadline, which a timeout cannot tell from it."""
     unpaid = fetched.where(f"status = '{UNPAID}'")
-    close = unpaid.where(f"captured_at BETWEEN timestamp_micros({deadline - 1000}) AND timestamp_micros({deadline - 1})")
+    start, end = (f"timestamp_micros({instant})" for instant in (deadline - 1000, deadline))
+    close = unpaid.where(f"captured_at >= {start} AND captured_at < {end}")
     if close.isEmpty():
         return None
     first_unpaid = f"min(unix_micros({to_event_time('captured_at')})) AS first_unpaid"

@@ -41,10 +41,8 @@ def failure_windows(attempts: list[tuple[str, dict, str]]) -> list[tuple]:
         kind = "late" if newest[feed] - seen > timedelta(hours=72) else "saved" if outcome == "saved" else "failed"
         for earlier in range(4):
             counts[*shop, seen - (seen - epoch) % slide - earlier * slide][kind] += 1
-    return [
-        (*key, found["saved"] + found["failed"], found["failed"], found["late"], found["failed"] >= max(2, found["saved"]))
-        for key, found in counts.items()
-    ]
+    figures = ((key, found["saved"], found["failed"], found["late"]) for key, found in counts.items())
+    return [(*key, saved + failed, failed, late, failed >= max(2, saved)) for key, saved, failed, late in figures]
 
 
 def sessions(captures: list[dict]) -> list[tuple]:

@@ -4,9 +4,9 @@ import pytest
 
 from orderbarn.cli import main
 from orderbarn.plans.listing import LIST_ORDERS
-from orderbarn.schemas import CUSTOMERS, ORDERS
+from orderbarn.schemas import CUSTOMERS, LIST_PAGES, ORDERS
 from orderbarn.sources.store import Store
-from tests.support import at, body, keyed, order, rows
+from tests.support import at, body, keyed, order, page, rows
 
 
 @pytest.fixture
@@ -37,6 +37,14 @@ def test_a_query_is_shown(run, export, capsys):
     assert "the owner" in capsys.readouterr().out
 
 
+def test_months_and_selectors_are_taken_from_the_command_line(run, export, spark, tmp_path):
+    data = export(shop_orders=[order("A", customer_id="c")], list_pages=[page(1, "<li class=new>A<li>B")])
+    run(f"top-buyers --store {data.store().root} --months 2025-01:2025-06 2025-07:2025-07 --output {tmp_path}/buyers")
+    run(f"check-selectors --input {data.path(LIST_PAGES)} --selectors li li.new --output {tmp_path}/tried")
+    assert rows(spark.read.parquet(f"{tmp_path}/buyers"), "month(from_month)", "customer_id") == [(7, "c")]
+    assert keyed(spark.read.parquet(f"{tmp_path}/tried"), "selector", "elements") == {"li": 2, "li.new": 1}
+
+
 def test_an_unsupported_platform_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("collect-lists --input pages --store store --platforms marche")

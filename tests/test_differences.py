@@ -13,17 +13,7 @@ from orderbarn.plans import loading
 from orderbarn.queries import documents, documents_sql
 from orderbarn.queries.dataset import RUN_TIME
 from orderbarn.schemas import ORDER_DOCUMENTS
-from tests.support import (
-    assert_same_rows,
-    body,
-    customer,
-    document,
-    duck,
-    files_under,
-    line,
-    order,
-    rows,
-)
+from tests.support import assert_same_rows, body, customer, document, duck, files_under, line, order, rows
 
 
 def plain_script(old: list, new: list) -> list[tuple[int, int]]:
@@ -86,9 +76,8 @@ def test_a_line_inserted_into_a_long_order_is_one_change(export):
 
 
 def test_revisions_count_repeats_and_nulls(spark):
-    before, after = (
-        spark.createDataFrame(zip(values), "value string") for values in ([None, None, "", "a", "a"], [None, "a", "a", "b", "b"])
-    )
+    states = [None, None, "", "a", "a"], [None, "a", "a", "b", "b"]
+    before, after = (spark.createDataFrame(zip(values), "value string") for values in states)
     revised = revisions(before, after)
     assert_same_rows(revised, [(None, -1), ("", -1), ("b", 2)])
     assert_same_rows(standing(revisions(before.limit(0), before).union(revised)), rows(after))

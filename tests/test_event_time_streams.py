@@ -97,7 +97,8 @@ def test_a_key_that_never_rests_is_throttled_across_tasks(spark, settings):
     table = spark.createDataFrame(events, "key string, micros bigint, number int")
     with Scratch(spark) as scratch:
         given = scratch.stage(table.selectExpr("key", "struct(micros, number) AS event"))
-        assert keyed(throttle(given, timedelta(microseconds=10), scratch), "event.number n", "leader.number") == expected
+        throttled = throttle(given, timedelta(microseconds=10), scratch)
+        assert keyed(throttled, "event.number n", "leader.number") == expected
 
 
 def test_a_window_is_written_once_both_feeds_have_passed_it_and_late_attempts_stay_apart(spark, deliver, store):
@@ -137,7 +138,8 @@ def test_sessions_of_captures_in_any_order_and_of_an_owner_who_never_pauses(expo
         owner, job = chance.choice(["busy"] * 8 + ["u", "", None]), chance.choice([None, *"abcdefghijkl"])
         return {"user_id": owner, "job_id": job, "captured_at": at(600 * chance.randrange(120))}
 
-    pages, documents = [page(key, None, **sent()) for key in range(200)], [document(key, None, **sent()) for key in range(200)]
+    pages = [page(key, None, **sent()) for key in range(200)]
+    documents = [document(key, None, **sent()) for key in range(200)]
     data = export(detail_pages=pages + pages[:20], list_pages=pages[:50], order_documents=documents)
     expected = stream_models.sessions(pages + pages[:50] + documents)
     assert_same_rows(streams.stream_collection_sessions(data.spark, data.folder), expected)
@@ -149,7 +151,8 @@ def test_a_timeout_reports_a_silent_order_and_a_late_document_takes_the_report_b
         return document(doc_id, raw, captured_at=at(hours * HOUR))
 
     def run(*documents: dict) -> list[tuple]:
-        payments.watch_payments(deliver(ORDER_DOCUMENTS, *documents), store.root, state_partitions=1)[-1].awaitTermination()
+        arriving = deliver(ORDER_DOCUMENTS, *documents)
+        payments.watch_payments(arriving, store.root, state_partitions=1)[-1].awaitTermination()
         return sorted(rows(payments.read_overdue(reopened(store)), "order_id", "due_at", "total_amount", "next_status"))
 
     due = at(72 * HOUR), Decimal(50)

@@ -27,7 +27,8 @@ def test_points_meet_intervals_of_every_length_by_an_equi_join(spark, capsys):
 
     points = [(chance.choice(keys), instant()) for _ in range(400)] + [("hot", None)]
     intervals = [(chance.choice(keys), start := instant(), start + abs(instant())) for _ in range(60)]
-    intervals += [("hot", 5, None), (None, None, 5), ("hot", 7, 3), *((key, time, time + 1) for key, time in points[:9])]
+    intervals += [("hot", 5, None), (None, None, 5), ("hot", 7, 3)]
+    intervals += [(key, time, time + 1) for key, time in points[:9]]
     met = join_intervals(
         spark.createDataFrame(points, "shop string, time bigint"),
         spark.createDataFrame(intervals, "shop string, since bigint, until bigint"),

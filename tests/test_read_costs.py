@@ -39,14 +39,16 @@ def large_export(export, settings):
 
 def test_a_batch_of_the_summary_stream_reads_only_the_cells_of_its_ids(large_export, monkeypatch):
     moved = body("K7", total_amount=5, buyer={"id": "c7"}, orders=[{"amount": 3}])
-    data, looked_up, narrow = large_export(order_documents=[document(1, moved, user_id="new")]), [], live_summary.in_cells_of
+    data = large_export(order_documents=[document(1, moved, user_id="new")])
+    looked_up, narrow = [], live_summary.in_cells_of
     monkeypatch.setattr(live_summary, "in_cells_of", lambda *given: looked_up.append(narrow(*given)) or looked_up[-1])
     root = data.store().root
     for feeds, _ in data.deliveries(ORDER_DOCUMENTS, count=1):
         ingest.ingest_documents(*feeds, root, RUN_TIME, keep_summary=True).awaitTermination()
     assert [0 < rows_scanned(table, "cell") < 4000 / 3 for table in looked_up] == [True] * 3
     store = Store(data.spark, root)
-    assert_same_rows(store.read(serving.ORDER_SUMMARY), rows(order_summary(store.read(ORDERS), store.read(ORDER_ITEMS))))
+    recomputed = order_summary(store.read(ORDERS), store.read(ORDER_ITEMS))
+    assert_same_rows(store.read(serving.ORDER_SUMMARY), rows(recomputed))
 
 
 def test_a_late_document_of_a_deleted_order_does_not_move_the_summary(export):
