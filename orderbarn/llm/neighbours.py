@@ -20,21 +20,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderbarn.llm.batches import offsets_of, owners_of, ranges, records
 from orderbarn.llm.corpus import bounded_sample
 from orderbarn.llm.cosine_scan import FOUND, Vectors, matrix_of, scan_all, scan_shards
 from orderbarn.llm.kmeans_tree import KMeansTree, directions
-from orderbarn.llm.tiers import Growth, descend_tier, descend_top, grow, unrefined
+from orderbarn.llm.tiers import ROOT, Growth, descend_tier, descend_top, grow, leaf_names
 from orderbarn.operators.frames import aggregate, broadcast_if_small
 from orderbarn.sources.feeds import union_feeds
 from orderbarn.sources.files import stage
 
 _IS_USABLE = """vec_id IS NOT NULL AND exists(embedding, part -> part != 0)
     AND forall(embedding, part -> part IS NOT NULL AND abs(part) < double('inf'))"""
-_QUEUED = "vec_id bigint, nearness double"
-_BEST_FIRST = "OVER (PARTITION BY vec_id ORDER BY nearness DESC, leaf)"
+_LAYOUT = ("parent", "size", "first", "parts")
+# A query's whole queue is one row. A bin without a layout is no leaf yet, but has a subtree in the next tier.
+_QUEUE = f"vec_id bigint, bins array<struct<distance double, leaf bigint, {' bigint, '.join(_LAYOUT)} bigint>>"
+_FINAL_BINS = "sort_array(filter(bins, bin -> bin.size IS NOT NULL)) AS bins"
 # The size of a shard, in numbers of eight bytes.
 _SHARD_VALUES = 1 << 22
 _MIN_SHARD_ROWS = 1024
@@ -169,19 +174,28 @@ def _queue_length(visits: int, k: int) -> int:
     return length
 
 
-def _best_leaves(index: VectorIndex, queries: DataFrame, length: int) -> DataFrame:
-    """Each query's best ``leaves``, with their ``place`` in its queue."""
-
-    def shortened(queue: DataFrame) -> DataFrame:
-        return queue.selectExpr("* EXCEPT (parent)", f"row_number() {_BEST_FIRST} AS place").where(f"place <= {length}")
-
+def _queues(index: VectorIndex, queries: DataFrame, length: int) -> DataFrame:
+    """Each query's ``bins``: its best leaves with their layout, nearest first."""
     descent = partial(_open_bins, length)
-    queue = descend_top(index.top, queries, descent, _QUEUED)
+    top = index.top, ROOT, index.leaves.where(f"parent = {ROOT}").toArrow().to_pylist()
+    queues = descend_top(top, queries, descent, _QUEUE)
     for tier in index.tiers:
-        queue = stage(shortened(queue).drop("place"))
-        opening = queue.join(broadcast_if_small(tier.select("leaf")), "leaf", "left_semi").join(queries, "vec_id")
-        queue = union_feeds(descend_tier(tier, opening.drop("nearness"), descent, _QUEUED), unrefined(queue, tier))
-    return shortened(queue).join(broadcast_if_small(index.leaves), "leaf")
+        queues = stage(queues)
+        opening = queues.selectExpr("vec_id", "explode(filter(bins, bin -> bin.size IS NULL).leaf) AS leaf")
+        opened = descend_tier(_with_layouts(tier, index.leaves), opening.join(queries, "vec_id"), descent, _QUEUE)
+        best = f"slice(sort_array(flatten(collect_list(bins))), 1, {length}) AS bins"
+        queues = aggregate(union_feeds(queues.selectExpr("vec_id", _FINAL_BINS), opened), ["vec_id"], best)
+    return queues.selectExpr("vec_id", _FINAL_BINS)
+
+
+def _with_layouts(tier: DataFrame, leaves: DataFrame) -> DataFrame:
+    @F.arrow_udf("binary")
+    def bundled(trees: pa.Array, parents: pa.Array, layouts: pa.Array) -> pa.Array:
+        bundles = zip(map(cloudpickle.loads, trees.to_pylist()), parents.to_pylist(), layouts.to_pylist())
+        return pa.array(map(cloudpickle.dumps, bundles), pa.binary())
+
+    layouts = aggregate(leaves, ["parent"], "collect_list(struct(*))").toDF("leaf", "layout")
+    return stage(tier.join(layouts, "leaf", "left").withColumn("tree", bundled("tree", "leaf", "layout")))
 
 
 def _calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float, max_probes: int = 500) -> Calibration:
@@ -189,30 +203,32 @@ def _calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float, ma
     if not len(sample := probes.toArrow()):
         return Calibration(1, 1.0, 0.0)
     truth = _ranked(index.rows.mapInArrow(partial(scan_all, Vectors.of(sample), k), FOUND), k)
-    truth = stage(aggregate(truth, ["query_id AS vec_id", "leaf"], "count(*) AS neighbours"))
-    wanted, all_pairs = truth.selectExpr("sum(neighbours)").first()[0], len(sample) * index.rows.count()
+    truth = stage(aggregate(truth, ["query_id AS vec_id"], "collect_list(leaf) AS wanted"))
 
     @cache
-    def by_place(length: int) -> np.ndarray:
-        visited = _best_leaves(index, probes, length).join(F.broadcast(truth), ["vec_id", "leaf"], "left")
-        return np.array(aggregate(visited, ["place"], "nvl(sum(neighbours), 0)", "sum(size)").collect())
+    def measured(length: int) -> pa.Table:
+        """The places of each probe's true neighbours in its queue, 0 beyond it, and the sizes of its bins."""
+        queues = _queues(index, probes, length).join(F.broadcast(truth), "vec_id")
+        places = "transform(wanted, leaf -> array_position(bins.leaf, leaf)) AS places"
+        return queues.selectExpr(places, "bins.size AS sizes").toArrow()
 
     visits = 1
     while True:
-        figures = by_place(_queue_length(visits, k))
-        _, found, scored = figures[figures[:, 0] <= visits].sum(axis=0).tolist()
-        reached = found / wanted if wanted else 1.0
-        if reached == 1 or reached - 2 * sqrt(reached * (1 - reached) / wanted) >= recall:
-            return Calibration(visits, reached, scored / all_pairs)
+        figures = measured(_queue_length(visits, k))
+        places = pc.list_flatten(figures["places"]).to_numpy()
+        reached = float(np.mean((places > 0) & (places <= visits))) if len(places) else 1.0
+        if reached == 1 or reached - 2 * sqrt(reached * (1 - reached) / len(places)) >= recall:
+            scored = sum(sum(sizes[:visits]) for sizes in figures["sizes"].to_pylist())
+            return Calibration(visits, reached, scored / len(sample) / index.rows.count())
         visits = ceil(visits * 1.1)
 
 
 def _search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
-    placed = _best_leaves(index, queries, _queue_length(visits, k)).selectExpr("*", f"sum(size) {_BEST_FIRST} AS seen")
-    visited = placed.where(f"place <= {visits} OR seen - size <= {k}")
-    by_part = visited.selectExpr("*", "explode(sequence(first, first + parts - 1)) AS part")
-    plans = aggregate(by_part, ["vec_id", "xxhash64(parent, part) AS shard"], "collect_list(leaf) AS leaves")
-    visitors = plans.join(queries, "vec_id").selectExpr("shard", "true AS is_query", "leaves", "vec_id", "embedding")
+    columns = "vec_id bigint, parent bigint, part bigint, leaves array<bigint>"
+    plans = _queues(index, queries, _queue_length(visits, k)).mapInArrow(partial(_plan_visits, k, visits), columns)
+    visitors = plans.join(queries, "vec_id").selectExpr(
+        "xxhash64(parent, part) AS shard", "true AS is_query", "leaves", "vec_id", "embedding"
+    )
     candidates = index.rows.drop("parent").join(broadcast_if_small(index.leaves), "leaf").selectExpr(
         "xxhash64(parent, first + pmod(xxhash64(vec_id), parts))", "false", "array(leaf)", "vec_id", "embedding"
     )
@@ -230,10 +246,32 @@ def _file(tree: KMeansTree, rows: pa.RecordBatch) -> Iterator[tuple[pa.RecordBat
     yield rows, tree.leaves_of(matrix_of(rows["embedding"]))
 
 
-def _open_bins(length: int, tree: KMeansTree, queries: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    step = ceil(_BLOCK_BINS / length)
+def _open_bins(length: int, bundle: tuple, queries: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each query's queue in one tree, which comes with the leaf that it refines and the layout of its own leaves."""
+    (tree, parent, rows), step = bundle, ceil(_BLOCK_BINS / length)
+    layout = {name: pa.array([row[name] for row in rows or ()], pa.int64()) for name in ("leaf", *_LAYOUT)}
     for start in range(0, len(queries), step):
-        block = zip(*Vectors.of(queries[start : start + step]))
-        bins = [(key, *found) for key, vector in block for found in islice(tree.best_bins(vector), length)]
-        ids, leaves, nearness = map(np.array, zip(*bins))
-        yield pa.record_batch({"vec_id": ids, "nearness": nearness}), leaves
+        block = Vectors.of(queries[start : start + step])
+        found = np.array([list(islice(tree.best_bins(vector), length)) for vector in block.values])
+        numbers = found[:, :, 0].astype(np.int64)
+        leaves = leaf_names(parent, numbers.ravel())
+        known = pc.index_in(leaves, layout["leaf"])
+        placed = {name: layout[name].take(known) for name in _LAYOUT}
+        bins = records(distance=-found[:, :, 1].ravel(), leaf=leaves, **placed)
+        queues = pa.ListArray.from_arrays(np.arange(0, numbers.size + 1, numbers.shape[1]), bins)
+        yield pa.record_batch({"vec_id": block.ids, "bins": queues}), numbers[:, 0]
+
+
+def _plan_visits(k: int, visits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each query and shard, with the leaves to visit there."""
+    for batch in batches:
+        lengths, bins = batch["bins"].value_lengths().to_numpy(), batch["bins"].flatten()
+        leaf, parent, size, first, parts = (bins.field(name).to_numpy() for name in ("leaf", *_LAYOUT))
+        queries, passed = owners_of(lengths), offsets_of(size)[:-1]
+        starts = offsets_of(lengths)[queries]
+        shards = parts * ((np.arange(len(bins)) - starts < visits) | (passed - passed[starts] <= k))
+        visited = owners_of(shards)
+        asking = batch["vec_id"].take(queries[visited])
+        keys = {"vec_id": asking, "parent": parent[visited], "part": ranges(first, shards)}
+        by_shard = pa.table({**keys, "leaf": leaf[visited]}).group_by(list(keys), use_threads=False)
+        yield from by_shard.aggregate([("leaf", "list")]).rename_columns({"leaf_list": "leaves"}).to_batches()

@@ -21,7 +21,7 @@ from orderbarn.sources.feeds import union_feeds
 from orderbarn.sources.files import stage
 
 # The leaf that the top counts as refining.
-_ROOT = 0
+ROOT = 0
 
 # From a tree and a batch to some of the batch's rows, each with the number of a leaf of that tree.
 Descent = Callable[[object, pa.RecordBatch], Iterator[tuple[pa.RecordBatch, np.ndarray]]]
@@ -42,11 +42,16 @@ class Growth:
     file: Descent
 
 
+def leaf_names(parent: int, numbers: np.ndarray) -> pa.Array:
+    """A leaf is named by a hash of the way to it."""
+    return pa.array((np.array([parent], np.int64).view(np.uint64) * BASE).view(np.int64) + numbers + 1)
+
+
 def descend_top(top: object, rows: DataFrame, descent: Descent, columns: str) -> DataFrame:
     """The ``columns`` that a descent through the top gives, with each row's ``leaf`` and that leaf's ``parent``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_placed(_ROOT, *reached) for batch in batches for reached in descent(top, batch))
+        return (_placed(ROOT, *reached) for batch in batches for reached in descent(top, batch))
 
     return rows.mapInArrow(run, f"{columns}, parent bigint, leaf bigint")
 
@@ -71,11 +76,6 @@ def descend_tier(tier: DataFrame, rows: DataFrame, descent: Descent, columns: st
     return met.mapInArrow(run, f"{columns}, parent bigint, leaf bigint")
 
 
-def unrefined(rows: DataFrame, tier: DataFrame) -> DataFrame:
-    """The rows whose ``leaf`` has no subtree in the tier."""
-    return rows.join(broadcast_if_small(tier.select("leaf")), "leaf", "left_anti")
-
-
 def grow(top: object, rows: DataFrame, growth: Growth) -> tuple[DataFrame, list[DataFrame]]:
     """All rows with their final ``parent`` and ``leaf``, and the tiers below the top.
 
@@ -85,7 +85,7 @@ def grow(top: object, rows: DataFrame, growth: Growth) -> tuple[DataFrame, list[
     filed = stage(descend_top(top, rows, growth.file, columns))
     while not (crowded := stage(_crowded(filed, growth))).isEmpty():
         tiers.append(stage(_fit_tier(filed, crowded, growth)))
-        settled.append(unrefined(filed, tiers[-1]))
+        settled.append(filed.join(broadcast_if_small(tiers[-1].select("leaf")), "leaf", "left_anti"))
         filed = stage(descend_tier(tiers[-1], filed, growth.file, columns))
     return union_feeds(filed, *settled), tiers
 
@@ -94,7 +94,7 @@ def _crowded(filed: DataFrame, growth: Growth) -> DataFrame:
     points = f"least(count(*), approx_count_distinct(xxhash64({growth.point}))) AS points"
     leaves = aggregate(filed, ["parent", "leaf"], "count(*) AS size", points)
     shares = leaves.selectExpr("*", "points / sum(points) OVER (PARTITION BY parent) AS share")
-    return shares.where(f"points > {growth.most_points} AND (parent = {_ROOT} OR share < 0.9)")
+    return shares.where(f"points > {growth.most_points} AND (parent = {ROOT} OR share < 0.9)")
 
 
 def _fit_tier(filed: DataFrame, crowded: DataFrame, growth: Growth) -> DataFrame:
@@ -110,7 +110,5 @@ def _fit_tier(filed: DataFrame, crowded: DataFrame, growth: Growth) -> DataFrame
 
 
 def _placed(parent: int, rows: pa.RecordBatch, numbers: np.ndarray) -> pa.RecordBatch:
-    """A leaf is named by a hash of the way to it."""
-    parents = np.full(len(rows), parent, np.int64)
-    leaves = (parents.view(np.uint64) * BASE).view(np.int64) + numbers + 1
-    return rows.append_column("parent", pa.array(parents)).append_column("leaf", pa.array(leaves))
+    rows = rows.append_column("parent", pa.array(np.full(len(rows), parent, np.int64)))
+    return rows.append_column("leaf", leaf_names(parent, numbers))
