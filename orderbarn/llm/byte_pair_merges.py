@@ -2,81 +2,176 @@
 
 A word starts as single bytes. As long as two neighbouring parts spell a token, the pair with the lowest rank, and of
 those the leftmost, becomes one part. A token's rank is also its id.
+
+The fold's state is the word's *cuts*: one before each part, and one at the end. A cut is a single number that holds,
+from its high bits down, the rank of the token that removing it would make, its offset, and the id of the part after it.
+The smallest cut is therefore the next to go, and a merge looks at no bytes.
 """
 
 import json
 from collections.abc import Callable, Mapping
+from copy import copy
+from itertools import pairwise, product
 from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Ranks = Mapping[bytes, int]
-# The rank of some bytes, or null if they are no token.
-Lookup = Callable[[Column], Column]
-
-_LONGEST_WORD = 2**31 - 1
 
 
-def word_ids(word: Column, ranks: Ranks) -> Column:
+def word_ids(word: Column, merges: "Merges") -> Column:
     """The ids of a word, given as binary. A word that is a token itself is not merged, and an empty one has no ids."""
-    narrowest = 4 * max(map(len, ranks))
-    widths = sorted({min(narrowest * 16**step, _LONGEST_WORD) for step in range(9)})
-
-    def encode(word: Column, rank_map: Column) -> Column:
-        def rank(piece: Column) -> Column:
-            return _let(piece, lambda piece: F.get(rank_map, F.crc32(piece) % len(ranks))[F.hex(piece)])
+    narrowest = 4 * merges.longest_token
+    widths = sorted({min(narrowest * 16**step, merges.widest_window) for step in range(9)})
 
+    def encode(word: Column, merges: Merges) -> Column:
         def widen(ids: Column, width: Column) -> Column:
-            return F.coalesce(ids, _by_windows(word, width, rank))
+            return F.coalesce(ids, _by_windows(word, width, merges))
 
         widening = F.aggregate(F.lit(widths), F.lit(None).cast("array<int>"), widen)
-        at_once = _let(_merged_cuts(word, rank), lambda cuts: _ids_between(word, cuts, rank))
-        merged = F.when(F.length(word) <= narrowest, at_once).otherwise(widening)
-        return _let(rank(word), lambda own: F.when(own.isNull(), merged).otherwise(F.array(own)))
-
-    return _let(_rank_map(ranks), lambda rank_map: _let(word, lambda word: encode(word, rank_map)))
-
+        at_once, length = _let(merges.fold(word), merges.ids), F.length(word)
+        merged = F.when(length > narrowest, widening).when(length > 0, at_once).otherwise(F.array())
+        if not merges.unreachable:
+            return merged
+        own = _literal({piece.hex().upper(): [rank] for piece, rank in merges.unreachable}, "map<string, array<int>>")
+        return F.coalesce(own[F.hex(word)], merged)
 
-def _rank_map(ranks: Ranks) -> Column:
-    """The ranks as one literal. Spark searches a map entry by entry, so it is an array of tiny maps, picked by hash."""
-    buckets: list[dict[str, int]] = [{} for _ in ranks]
-    for piece, rank in ranks.items():
-        buckets[crc32(piece) % len(ranks)][piece.hex().upper()] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, int>>")
+    return merges.bind(lambda bound: _let(word, lambda word: encode(word, bound)))
 
 
-def _merged_cuts(word: Column, rank: Lookup) -> Column:
-    """The offsets at which the word's tokens begin, and its length.
+class Merges:
+    """A vocabulary as a literal map from two ids to the rank of their merge, and the fold that applies it.
 
-    The fold keeps, beside each cut, the rank of the token that removing it would make. A merge changes only two.
+    Until a token is made, no merge crosses its ends, so it is made of the same two parts wherever it stands. The map
+    needs only that pair for each token. Tokens that their own bytes do not merge to are ``unreachable``.
     """
 
-    def joined(cuts: Column, first: Column, last: Column) -> Column:
-        return rank(_between(word, F.get(cuts, first), F.get(cuts, last)))
-
-    def remove(cuts: Column, ranks: Column, at: Column) -> Column:
-        beside = F.array(joined(cuts, at - 2, at + 1), joined(cuts, at - 1, at + 2))
-        around = F.concat(F.slice(ranks, 1, at - 1), beside, F.slice(ranks, at + 3, F.size(ranks)))
-        return _record(cuts=F.array_remove(cuts, F.get(cuts, at)), ranks=around)
-
-    def merge(state: Column, _: Column) -> Column:
-        lowest = F.array_position(state.ranks, F.array_min(state.ranks)).cast("int") - 1
-        return _let(lowest, lambda at: F.when(at.isNull(), state).otherwise(remove(state.cuts, state.ranks, at)))
-
-    def fold(cuts: Column) -> Column:
-        unmerged = _record(cuts=cuts, ranks=F.transform(cuts, lambda cut: joined(cuts, cut - 1, cut + 1)))
-        return F.aggregate(cuts, unmerged, merge).cuts
-
-    return _let(F.sequence(F.lit(0), F.length(word)), fold)
-
-
-def _ids_between(word: Column, cuts: Column, rank: Lookup) -> Column:
-    ends = F.slice(cuts, 2, F.size(cuts))
-    return F.transform(ends, lambda end, number: rank(_between(word, F.get(cuts, number), end)))
-
-
-def _by_windows(word: Column, width: Column, rank: Lookup) -> Column:
+    def __init__(self, ranks: Ranks):
+        self._id_bits = (max(ranks.values()) + 1).bit_length()
+        if 3 * self._id_bits > 63:
+            raise ValueError("Ranks must lie below 2**21 - 1, so that three of them fit into one number.")
+        self._rank_shift = 63 - self._id_bits
+        # All bits of an id. No token has this one, so it also stands for "no part" and "no merge".
+        self._none = (1 << self._id_bits) - 1
+        self.longest_token = max(map(len, ranks))
+        self.widest_window = (1 << min(self._rank_shift - self._id_bits, 31)) - 1
+
+        halves = {piece: _last_parts(piece, ranks) for piece in ranks}
+        self.unreachable = [(piece, ranks[piece]) for piece, parts in halves.items() if len(parts) > 2]
+        pairs = {self._key(*map(ranks.get, parts)): ranks[piece] for piece, parts in halves.items() if len(parts) == 2}
+        self._moduli, slots = _cuckoo_slots(list(pairs))
+        self._rank_map = _literal([None if key is None else key + pairs[key] for key in slots], "array<bigint>")
+
+        def unmerged_cut(piece: bytes) -> int:
+            rank = ranks.get(piece, self._none) if len(piece) == 2 else self._none
+            return (rank << self._rank_shift) + (len(piece) - 1 << self._id_bits) + ranks[piece[-1:]]
+
+        # Spark has no function for the value of bytes, but the top of a CRC numbers all of one length without a gap.
+        by_length = (sorted(map(bytes, product(range(256), repeat=length)), key=crc32) for length in (1, 2))
+        self._first_cuts, self._inner_cuts = (_literal([*map(unmerged_cut, of)], "array<bigint>") for of in by_length)
+
+    def bind(self, body: Callable[["Merges"], Column]) -> Column:
+        """Give ``body`` these merges with the large literals as variables, so that a plan holds each only once."""
+
+        def with_variables(rank_map: Column, inner_cuts: Column) -> Column:
+            bound = copy(self)
+            bound._rank_map, bound._inner_cuts = rank_map, inner_cuts
+            return body(bound)
+
+        return _let(self._rank_map, lambda ranks: _let(self._inner_cuts, lambda cuts: with_variables(ranks, cuts)))
+
+    def fold(self, word: Column) -> Column:
+        """The cuts that are left of a word of one or more bytes when nothing more can be merged."""
+        no_merge, one_byte = self._none << self._rank_shift, F.lit(1 << self._id_bits).cast("bigint")
+
+        def unmerged(cuts: Column, start: Column | int, length: int) -> Column:
+            return cuts[F.shiftright(F.crc32(F.substring(word, start + 1, length)), 32 - 8 * length)]
+
+        def merge(cuts: Column, _: Column) -> Column:
+            return _let(F.array_min(cuts), lambda cut: F.when(cut < no_merge, self._remove(cuts, cut)).otherwise(cuts))
+
+        def merge_all(gaps: Column) -> Column:
+            inner = F.transform(gaps, lambda _, at: unmerged(self._inner_cuts, at, 2) + at * one_byte)
+            first, last = unmerged(self._first_cuts, 0, 1), F.length(word) * one_byte + (no_merge + self._none)
+            return F.aggregate(gaps, _chain(F.array(first), inner, F.array(last)), merge)
+
+        return _let(F.array_repeat(F.lit(0), F.length(word) - 1), merge_all)
+
+    def ids(self, cuts: Column) -> Column:
+        """The ids of the parts between the cuts."""
+        return F.transform(F.slice(cuts, 1, F.size(cuts) - 1), lambda cut: self._id(cut).cast("int"))
+
+    def offset(self, cut: Column) -> Column:
+        return F.shiftright(self._unranked(cut), self._id_bits).cast("int")
+
+    def _remove(self, cuts: Column, cut: Column) -> Column:
+        """A merge changes only the two cuts beside the one that it removes."""
+        token = F.shiftright(cut, self._rank_shift)
+        offset_bits = (1 << self._rank_shift) - 1 - self._none
+
+        def splice(at: Column) -> Column:
+            earlier, start, end = (F.get(cuts, at + step) for step in (-2, -1, 1))
+            beside = F.array(
+                self._rank(self._id(earlier), token) + start.bitwiseAND(offset_bits) + token,
+                self._rank(token, self._id(end)) + self._unranked(end),
+            )
+            return _chain(F.slice(cuts, 1, at - 1), beside, F.slice(cuts, at + 3, F.size(cuts)))
+
+        return _let(F.array_position(cuts, cut).cast("int") - 1, splice)
+
+    def _rank(self, left: Column, right: Column) -> Column:
+        """The high bits of the cut between two ids. Xor with its key leaves a slot's rank, and with another, more."""
+
+        def look_up(key: Column) -> Column:
+            slots = (self._rank_map[key % modulus] for modulus in self._moduli)
+            return F.least(*(slot.bitwiseXOR(key) for slot in slots), F.lit(self._none))
+
+        return F.shiftleft(_let(self._key(left, right), look_up), self._rank_shift)
+
+    def _key[Id: (int, Column)](self, left: Id, right: Id) -> Id:
+        return left * (1 << 2 * self._id_bits) + right * (1 << self._id_bits)
+
+    def _id(self, cut: Column) -> Column:
+        return cut.bitwiseAND(self._none)
+
+    def _unranked(self, cut: Column) -> Column:
+        return cut.bitwiseAND((1 << self._rank_shift) - 1)
+
+
+def _last_parts(piece: bytes, ranks: Ranks) -> list[bytes]:
+    """Merge a token's own bytes until only two parts are left, or no more can be merged."""
+    parts = [bytes([byte]) for byte in piece]
+    while len(parts) > 2:
+        found = [(ranks[left + right], at) for at, (left, right) in enumerate(pairwise(parts)) if left + right in ranks]
+        if not found:
+            break
+        at = min(found)[1]
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
+def _cuckoo_slots(keys: list[int]) -> tuple[tuple[int, int], list[int | None]]:
+    """Two moduli, and slots in which each key lies at one of its remainders. Spark's own maps are searched linearly."""
+    size = 5 * len(keys) // 2 + 3
+    while True:
+        first, second = size | 1, (size - size // 16 - 2) | 1
+        slots: list[int | None] = [None] * first
+        for key in keys:
+            place = key % first
+            for _ in range(100):
+                key, slots[place] = slots[place], key
+                if key is None:
+                    break
+                place = key % second if place == key % first else key % first
+            else:
+                break
+        else:
+            return (first, second), slots
+        size += size // 32 + 2
+
+
+def _by_windows(word: Column, width: Column, merges: Merges) -> Column:
     """The ids of a long word in linear time, or null if windows of this width are too narrow to prove them.
 
     Each window is merged by itself and gives the tokens of its first half; the next begins after those. A sequence of
@@ -84,25 +179,23 @@ def _by_windows(word: Column, width: Column, rank: Lookup) -> Column:
     exact if each window begins with the token that the window before had in that place.
     """
 
-    def accept(state: Column, window: Column, cuts: Column) -> Column:
+    def accept(state: Column, cuts: Column) -> Column:
         is_last = F.length(word) - state.start <= width
-        agrees = F.coalesce(state.expected == F.get(cuts, 1), F.lit(True))
+        agrees = F.coalesce(state.expected == merges.offset(F.get(cuts, 1)), F.lit(True))
 
         def after(kept: Column) -> Column:
+            end = merges.offset(F.get(kept, F.size(kept) - 1))
             return _record(
-                start=state.start + F.array_max(kept),
-                expected=F.get(cuts, F.size(kept)) - F.array_max(kept),
-                parts=F.concat(state.parts, F.array(_ids_between(window, kept, rank))),
+                start=state.start + end,
+                expected=merges.offset(F.get(cuts, F.size(kept))) - end,
+                parts=F.concat(state.parts, F.array(merges.ids(kept))),
             )
 
-        return F.when(agrees, _let(F.filter(cuts, lambda cut: is_last | (cut <= width / 2)), after))
+        return F.when(agrees, _let(F.filter(cuts, lambda cut: is_last | (merges.offset(cut) <= width / 2)), after))
 
     def advance(state: Column, _: Column) -> Column:
-        def merge(window: Column) -> Column:
-            return _let(_merged_cuts(window, rank), lambda cuts: accept(state, window, cuts))
-
-        window = F.substring(word, state.start + 1, width)
-        return F.when(state.start < F.length(word), _let(window, merge)).otherwise(state)
+        merged = _let(F.substring(word, state.start + 1, width), merges.fold)
+        return F.when(state.start < F.length(word), _let(merged, lambda cuts: accept(state, cuts))).otherwise(state)
 
     unread = _record(start=F.lit(0), expected=F.lit(None).cast("int"), parts=F.array().cast("array<array<int>>"))
     # No token is longer than a quarter of a window, so each window advances by at least that much.
@@ -110,8 +203,14 @@ def _by_windows(word: Column, width: Column, rank: Lookup) -> Column:
     return F.flatten(F.aggregate(steps, unread, advance).parts)
 
 
-def _between(word: Column, start: Column, end: Column) -> Column:
-    return F.substring(word, start + 1, end - start)
+def _literal(value: object, kind: str) -> Column:
+    """A large constant, sent as one string. Spark parses it once, when it plans the query."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+
+
+def _chain(*arrays: Column) -> Column:
+    """``concat``, which inside a lambda costs several times as much."""
+    return F.flatten(F.array(*arrays))
 
 
 def _record(**fields: Column) -> Column:

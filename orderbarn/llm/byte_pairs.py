@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderbarn.functions.text import literal
-from orderbarn.llm.byte_pair_merges import Ranks, word_ids
+from orderbarn.llm.byte_pair_merges import Merges, Ranks, word_ids
 from orderbarn.llm.corpus import PACKED_TEXT, pack, unpack
 from orderbarn.operators.frames import aggregate, compute_once
 from orderbarn.sources.files import Scratch, stage
@@ -55,11 +55,12 @@ def encode(
     """
     packed = pack(docs)
     split = f"regexp_extract_all({PACKED_TEXT}, {literal(_for_java(docs.sparkSession, pattern))}, 0)"
+    merges = Merges(ranks)
     as_bytes = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
 
     def merged(word: Column) -> Column:
         """Ids travel as bytes, which cost less than an array to broadcast, to copy and to join up."""
-        return _concatenate(word_ids(word.cast("binary"), ranks), as_bytes)
+        return _concatenate(word_ids(word.cast("binary"), merges), as_bytes)
 
     with Scratch(docs.sparkSession) as scratch:
         frequent = _frequent_words(packed.selectExpr(f"explode({split}) AS word"), dictionary_words, scratch)
@@ -95,9 +96,9 @@ def _encode_words(texts: DataFrame, dictionary: DataFrame, merged: Callable[[Col
 def _concatenate(ids: Column, pieces: Sequence[bytes | None]) -> Column:
     """Spark joins only arrays of strings, but neither the casts nor the join look at the bytes."""
     spelled = json.dumps([piece and b64encode(piece).decode() for piece in pieces], separators=(",", ":"))
-    table = F.from_json(F.lit(spelled), "array<binary>").cast("array<string>")
-    joined = F.array_join(F.transform(ids, lambda number: F.get(table, number)), "", "\N{REPLACEMENT CHARACTER}")
-    return F.coalesce(joined, F.lit("")).cast("binary")
+    table = F.from_json(F.lit(spelled), "array<binary>")
+    found = F.transform(ids, lambda number: F.get(table, number)).cast("array<string>")
+    return F.coalesce(F.array_join(found, "", "\N{REPLACEMENT CHARACTER}"), F.lit("")).cast("binary")
 
 
 def _for_java(spark: SparkSession, pattern: str) -> str:
@@ -114,14 +115,18 @@ def _for_java(spark: SparkSession, pattern: str) -> str:
 
 
 def _frequent_words(words: DataFrame, most: int, scratch: Scratch) -> DataFrame:
-    """The distinct words from some frequency on: all of them if there are at most ``most``, and never more."""
+    """The distinct words from some frequency on: all of them if there are at most ``most``, and never more.
+
+    The most frequent come first, so that they lie close together in the memory of whoever looks words up.
+    """
     short = words.where(f"octet_length(word) <= {_LONGEST_ENTRY}")
     graded = scratch.stage(aggregate(short, ["word"], "int(8 * log2(count(*))) AS grade"))
     grades = sorted(graded.groupBy("grade").count().collect(), reverse=True)
     totals = accumulate(count for _, count in grades)
     too_rare = next((grade for (grade, _), total in zip(grades, totals) if total > most), -1)
     cores = words.sparkSession.sparkContext.defaultParallelism
-    return graded.where(f"grade > {too_rare}").select("word").repartition(cores)
+    frequent = graded.where(f"grade > {too_rare}").repartition(cores)
+    return frequent.sortWithinPartitions(F.desc("grade")).select("word")
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
