@@ -8,20 +8,23 @@ same expression merges it where it stands. Only word counts are shuffled, never
 import json
 import os
 from base64 import b64decode, b64encode
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderbarn.functions.text import literal
+from orderbarn.llm.batches import offsets_of
 from orderbarn.llm.byte_pair_merges import Merges, Ranks, word_ids
-from orderbarn.llm.corpus import PACKED_TEXT, pack, unpack
-from orderbarn.operators.frames import aggregate, compute_once
-from orderbarn.sources.files import Scratch, stage
+from orderbarn.llm.corpus import PACKED_TEXT, attach, pack, unpack
+from orderbarn.operators.frames import aggregate
+from orderbarn.sources.files import Scratch
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The words within which tokens are merged: contractions, letters, digits, other signs, and white space.
@@ -29,8 +32,6 @@ SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 DICTIONARY_WORDS = 500_000
 # Longer words stay out of the dictionary, which bounds its size in bytes as well.
 _LONGEST_ENTRY = 48
-# Passing a row on costs more than looking a word up, so a row carries several words.
-_WORDS_PER_ROW = 8
 
 
 def load_ranks(path: str | None = None) -> Ranks:
@@ -64,10 +65,13 @@ def encode(
 
     with Scratch(docs.sparkSession) as scratch:
         frequent = _frequent_words(packed.selectExpr(f"explode({split}) AS word"), dictionary_words, scratch)
-        dictionary = stage(frequent.withColumn("ids", merged(F.col("word"))))
-    encoded = _encode_words(compute_once(packed, words=split), dictionary, merged)
-    schema = encoded.selectExpr("doc", "array(0) AS ids", "ids AS packed_ids").schema.toNullable()
-    return unpack(encoded.mapInArrow(_gather, schema), ids="ids", packed_ids="packed_ids")
+        dictionary = frequent.withColumn("ids", merged(F.col("word"))).toArrow()
+    look_up = _looking_up(docs.sparkSession.sparkContext.broadcast(dictionary))
+    runs = F.transform("runs", lambda run: F.concat(run.known_ids, merged(run.rare_word)))
+    joined = F.array_join(runs.cast("array<string>"), "").cast("binary")
+    encoded = attach(packed.withColumn("runs", look_up(F.expr(split))), F.struct(joined.alias("packed_ids")))
+    as_numbers = F.arrow_udf(_unpack_ids, "array<int>")
+    return unpack(encoded.withColumn("ids", as_numbers("packed_ids")), ids="ids", packed_ids="packed_ids")
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
@@ -79,18 +83,43 @@ def decode(ids: Column, ranks: Ranks) -> Column:
     return _concatenate(ids, [by_rank.get(rank) for rank in range(max(by_rank) + 1)])
 
 
-def _encode_words(texts: DataFrame, dictionary: DataFrame, merged: Callable[[Column], Column]) -> DataFrame:
-    """The ``ids`` of each text's ``words``, a few in a row, and the ``doc`` in the last. They stay in order."""
-    words, ids = ([f"{name}_{place}" for place in range(_WORDS_PER_ROW)] for name in ("word", "ids"))
-    rows = texts.selectExpr("*", f"explode(sequence(0, size(words), {_WORDS_PER_ROW})) AS start").selectExpr(
-        f"IF(start + {_WORDS_PER_ROW} > size(words), doc, NULL) AS doc",
-        *(f"get(words, start + {place}) AS {word}" for place, word in enumerate(words)),
-    )
-    for word, known in zip(words, ids):
-        rows = rows.join(F.broadcast(dictionary.toDF(word, known)), word, "left")
-    one_by_one = F.zip_with(F.array(*ids), F.array(*words), lambda known, word: F.coalesce(known, merged(word)))
-    joined = F.coalesce(F.concat(*ids), F.array_join(one_by_one.cast("array<string>"), "").cast("binary"))
-    return rows.select("doc", joined.alias("ids"))
+def _looking_up(dictionary: Broadcast) -> Callable[[Column], Column]:
+    """Cuts a text's words into runs: the ``known_ids`` of dictionary words up to a ``rare_word``, null in the last."""
+
+    @F.arrow_udf("array<struct<known_ids: binary, rare_word: string>>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        words = texts.flatten()
+        ids = _known_ids(words, dictionary.value)
+        rare, ends = np.flatnonzero(ids.is_null()), offsets_of(texts.value_lengths().to_numpy())[1:]
+        closing = np.searchsorted(rare, ends)
+        stops, is_last = np.insert(rare, closing, ends), np.insert(np.zeros(len(rare), bool), closing, True)
+        bounds = pa.py_buffer(_bounds(ids)[np.append(0, stops)])
+        known = pa.Array.from_buffers(pa.binary(), len(stops), [None, bounds, ids.buffers()[2]])
+        rare_words = words.take(pa.array(stops, mask=is_last))
+        runs = pa.StructArray.from_arrays([known, rare_words], ["known_ids", "rare_word"])
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(is_last) + 1), runs)
+
+    return look_up
+
+
+def _known_ids(words: pa.Array, dictionary: pa.Table) -> pa.BinaryArray:
+    """Each word's packed ids, or null. A batch has far fewer distinct words than the dictionary, so they are hashed."""
+    coded = words.dictionary_encode()
+    in_use = dictionary.filter(pc.is_in(dictionary["word"], coded.dictionary))
+    ids = in_use["ids"].cast(pa.binary()).combine_chunks()
+    return ids.take(pc.index_in(coded.dictionary, in_use["word"].combine_chunks())).take(coded.indices)
+
+
+def _unpack_ids(packed: pa.Array) -> pa.Array:
+    packed = packed.cast(pa.binary())
+    bounds = _bounds(packed)
+    ids = np.frombuffer(packed.buffers()[2][bounds[0] : bounds[-1]], "<i4")
+    return pa.ListArray.from_arrays((bounds - bounds[0]) // 4, ids)
+
+
+def _bounds(values: pa.BinaryArray) -> np.ndarray:
+    """Where each value begins in the array's data buffer, and where the last one ends."""
+    return np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, 4 * values.offset)
 
 
 def _concatenate(ids: Column, pieces: Sequence[bytes | None]) -> Column:
@@ -115,30 +144,11 @@ def _for_java(spark: SparkSession, pattern: str) -> str:
 
 
 def _frequent_words(words: DataFrame, most: int, scratch: Scratch) -> DataFrame:
-    """The distinct words from some frequency on: all of them if there are at most ``most``, and never more.
-
-    The most frequent come first, so that they lie close together in the memory of whoever looks words up.
-    """
+    """The distinct words from some frequency on: all of them if there are at most ``most``, and never more."""
     short = words.where(f"octet_length(word) <= {_LONGEST_ENTRY}")
     graded = scratch.stage(aggregate(short, ["word"], "int(8 * log2(count(*))) AS grade"))
     grades = sorted(graded.groupBy("grade").count().collect(), reverse=True)
     totals = accumulate(count for _, count in grades)
     too_rare = next((grade for (grade, _), total in zip(grades, totals) if total > most), -1)
     cores = words.sparkSession.sparkContext.defaultParallelism
-    frequent = graded.where(f"grade > {too_rare}").repartition(cores)
-    return frequent.sortWithinPartitions(F.desc("grade")).select("word")
-
-
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each row that has a ``doc`` its ids and those of the rows since the last that had one."""
-    pending = bytearray()
-    for batch in batches:
-        words, closing = batch["ids"].cast(pa.binary()), np.flatnonzero(batch["doc"].is_valid())
-        bounds = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1, 4 * words.offset)
-        ends = np.append(0, bounds[closing + 1] - bounds[0] + len(pending)).astype(np.int32)
-        pending += words.buffers()[2][bounds[0] : bounds[-1]]
-        if len(closing):
-            whole, pending = pending[: ends[-1]], pending[ends[-1] :]
-            ids = pa.ListArray.from_arrays(ends // 4, np.frombuffer(whole, "<i4"))
-            packed = pa.Array.from_buffers(pa.binary(), len(closing), [None, *map(pa.py_buffer, (ends, whole))])
-            yield pa.record_batch({"doc": batch["doc"].take(closing), "ids": ids, "packed_ids": packed})
+    return graded.where(f"grade > {too_rare}").select("word").repartition(cores)
