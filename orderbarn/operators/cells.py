@@ -1,7 +1,7 @@
 """Reading only those parts of a large table that hold a batch's keys.
 
 Keys are hashed into a fixed number of *cells*, and the table is sorted by cell. However large a batch is, the list of
-its cells is short enough to be handed to the scan, where Parquet skips every row group that has none of them.
+its cells is short enough to be handed to the scan, where Parquet skips the row groups and pages that have none.
 """
 
 from collections.abc import Mapping
@@ -21,6 +21,14 @@ def with_cell(rows: DataFrame, key: str) -> DataFrame:
     return rows.selectExpr("*", f"int(shiftrightunsigned(xxhash64({key}), {64 - _CELL_BITS})) AS cell")
 
 
+def in_cell_order(rows: DataFrame, key: str) -> DataFrame:
+    """Rows to add to a table in cells. Each file is sorted by itself, which takes no shuffle.
+
+    Parquet can then skip its pages. Unsorted, a large batch would be read whole by every batch after it.
+    """
+    return with_cell(rows, key).sortWithinPartitions("cell")
+
+
 def in_cells_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of the table that share a cell with a row of the batch, which includes all with one of its keys."""
     (cells,) = with_cell(batch.select(key), key).selectExpr("array_join(collect_set(cell), ',')").first()

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from orderbarn.operators import summary_updates
-from orderbarn.operators.cells import in_cells_of, table_in_cells, with_cell
+from orderbarn.operators.cells import in_cell_order, in_cells_of, table_in_cells, with_cell
 from orderbarn.operators.dashboard import SHOP, order_summary
 from orderbarn.operators.deletions import DELETIONS
 from orderbarn.operators.merge import narrow_changes, narrow_table, with_history
@@ -35,7 +35,6 @@ LINE_VERSIONS = table_in_cells("summary_lines", _version_of(_ITEMS))
 # A row is a version of an order, or by how much the number and the quantity of its lines have moved.
 ORDER_FIGURES = table_in_cells("summary_orders", {**_version_of(_ORDERS), "lines": COUNT, "quantity": TOTAL})
 CUSTOMER_ORDERS = table_in_cells("summary_customers", {**of_type(TEXT, *SHOP, "customer_id"), "orders": COUNT})
-LEDGERS = (LINE_VERSIONS, ORDER_FIGURES, CUSTOMER_ORDERS)
 
 
 def publish_summary(store: Store) -> None:
@@ -75,9 +74,9 @@ class SummaryUpdate:
         """Commit these together with the changes that cause them."""
         return [
             Write("replace", ORDER_SUMMARY, summary_updates.apply_changes(self._summary, self.shops)),
-            Write("add", LINE_VERSIONS, with_cell(self._lines, "id")),
-            Write("add", ORDER_FIGURES, with_cell(self._orders, "id")),
-            Write("add", CUSTOMER_ORDERS, with_cell(self._customers.where("orders != 0"), "customer_id")),
+            Write("add", LINE_VERSIONS, in_cell_order(self._lines, "id")),
+            Write("add", ORDER_FIGURES, in_cell_order(self._orders, "id")),
+            Write("add", CUSTOMER_ORDERS, in_cell_order(self._customers.where("orders != 0"), "customer_id")),
         ]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderbarn.functions.dates import utc_day
 from orderbarn.functions.urls import is_login_redirect
-from orderbarn.operators.cells import in_cells_of, table_in_cells, with_cell
+from orderbarn.operators.cells import in_cell_order, in_cells_of, table_in_cells
 from orderbarn.operators.frames import aggregate, join_summary
 from orderbarn.operators.merge import as_changes
 from orderbarn.operators.requests import job_status
@@ -56,7 +56,7 @@ def track_job_status(
         changes = as_changes(status, JOB_STATUS, "requested_at", "captures", datetime.now(UTC))
         return [
             Write("amend", JOB_STATUS, scratch.stage(changes)),
-            Write("add", JOB_EVENTS, with_cell(so_far.where("is_new"), "job_id")),
+            Write("add", JOB_EVENTS, in_cell_order(so_far.where("is_new"), "job_id")),
         ]
 
     return into_store(resumable(events, root, JOB_STATUS.name, interval), root, plan)

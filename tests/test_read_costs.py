@@ -4,7 +4,9 @@ from decimal import Decimal
 
 import pytest
 
+from orderbarn.operators.cells import in_cells_of
 from orderbarn.operators.dashboard import OrderFilter, order_summary
+from orderbarn.operators.merge import as_changes
 from orderbarn.plans import editing, live_summary, loading, serving
 from orderbarn.queries.dataset import RUN_TIME
 from orderbarn.schemas import (
@@ -16,6 +18,7 @@ from orderbarn.schemas import (
     ORDERS,
     STORED_TABLES,
 )
+from orderbarn.sources.files import Scratch
 from orderbarn.sources.store import Store
 from orderbarn.streaming import ingest
 from tests.support import assert_same_rows, at, body, customer, document, keyed, line, order, rows, write
@@ -51,6 +54,20 @@ def test_a_batch_of_the_summary_stream_reads_only_the_cells_of_its_ids(large_exp
     assert_same_rows(store.read(serving.ORDER_SUMMARY), rows(recomputed))
 
 
+def test_a_batch_skips_most_of_what_a_large_batch_before_it_has_added(spark, store):
+    count, sent = 200_000, ("timestamp_micros(0)", "0L", RUN_TIME)
+    keys = spark.range(count, numPartitions=1).selectExpr("string(id) AS id")
+    orders = as_changes(keys.selectExpr("id", "'base' AS platform", "2 AS total_amount"), ORDERS, *sent)
+    lines = as_changes(keys.selectExpr("id", "id AS order_id", "3 AS quantity"), ORDER_ITEMS, *sent)
+    with Scratch(spark) as scratch:
+        store.commit(*live_summary.SummaryUpdate(store, scratch, orders, lines).writes())
+    assert rows(store.read(serving.ORDER_SUMMARY)) == [(None, "base", count, 2 * count, 3 * count, 0)]
+    for table in (live_summary.LINE_VERSIONS, live_summary.ORDER_FIGURES):
+        found = in_cells_of(store.read(table), keys.where("id = '7'"), "id")
+        assert 0 < rows_scanned(found, "cell") < store.read(table).count() / 2
+        assert ("7",) in rows(found, "id")
+
+
 def test_a_late_document_of_a_deleted_order_does_not_move_the_summary(export):
     data = export(
         shop_orders=[order("A"), order("B")],
