@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from orderbarn.llm import byte_pairs, queries
+from orderbarn.llm.byte_pair_merges import Merges
 from tests.llm.support import ODD_TEXTS, documents, frame, jumble
 from tests.support import keyed, rows, table_rows
 
@@ -69,6 +70,31 @@ def test_ranks_need_not_follow_the_order_of_training(spark):
     assert_encodes_like_the_library(spark, texts, shuffled)
 
 
+@pytest.mark.parametrize("tokens", [{}, {b"ab": 300, b"abc": 70_000, b"cab": 511, b"xyz": 512}])
+def test_a_vocabulary_without_merges_or_with_gaps_and_a_token_that_no_merge_makes(spark, tokens):
+    vocabulary = {piece: rank for rank, piece in enumerate(reversed(BYTES))} | tokens
+    assert_encodes_like_the_library(spark, ["xyz", "xyzabcab", "a cab", "é"], vocabulary, dictionary_words=0)
+
+
+def test_a_batch_without_any_word(spark):
+    assert_encodes_like_the_library(spark, ["", None, ""], {piece: rank for rank, piece in enumerate(BYTES)})
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_an_empty_table_and_repeated_rows_with_clashing_columns(spark, copies):
+    columns = {"doc_id": pa.int64(), **dict.fromkeys(("text", "doc", "runs", "word", "ids"), pa.string())}
+    docs = frame(spark, columns, [(None, "hi", "d", "r", "w", "old")] * copies)
+    encoded = byte_pairs.encode(docs, {piece: rank for rank, piece in enumerate(BYTES)})
+    assert encoded.columns == [*columns, "packed_ids"]
+    expected = (None, "hi", "d", "r", "w", [*b"hi"], struct.pack("<2I", *b"hi"))
+    assert rows(encoded.where("size(ids) = 2")) == [expected] * copies
+
+
+def test_ranks_too_large_for_a_cut_are_refused():
+    with pytest.raises(ValueError, match="Ranks must lie below"):
+        Merges({piece: 2**21 + rank for rank, piece in enumerate(BYTES)})
+
+
 def test_decoding_odd_ids(spark, ranks):
     given = [(0, None), (1, []), (2, [ranks[b"a"], None, -1, 10**6]), (3, [ranks[b"\xff"]])]
     ids = frame(spark, {"key": pa.int32(), "ids": pa.list_(pa.int32())}, given)
