@@ -2,7 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from inspect import getmembers, isfunction
 
@@ -21,7 +21,7 @@ from orderbarn.session import build_session
 from orderbarn.sources.database import Database
 from orderbarn.sources.feeds import read_captured_files, read_stream, read_table, union_feeds, with_job
 from orderbarn.sources.store import Store
-from orderbarn.streaming import alarms, ingest, monitors, pairing, payments, repeats, sessions
+from orderbarn.streaming import alarms, ingest, live_pages, monitors, pairing, payments, repeats, sessions
 from orderbarn.vocabulary import PLATFORMS
 
 Command = Callable[[SparkSession, Namespace], object]
@@ -40,6 +40,7 @@ _GROWING_TABLES = (
     monitors.JOB_STATUS,
     monitors.DAILY_REDIRECTS,
     watching.RUN_LOG,
+    *live_pages.TABLES,
     pairing.PAIRS,
     pairing.UNANSWERED,
     repeats.DECISIONS,
@@ -62,6 +63,10 @@ def _month_range(text: str) -> tuple[date, date]:
     return first, last
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 _OPTIONS = {
     "store": {"required": True, "help": "folder of the order store"},
     "input": {"required": True, "nargs": "+", "help": "Parquet files or folders of the batch"},
@@ -93,6 +98,7 @@ _OPTIONS = {
     "max-files": {"type": int, "help": "files per batch"},
     "keep-summary": {"action": "store_true", "help": "keep the store's order_summary table current"},
     "ended": {"action": "store_true", "help": "no more input will come, so put out what is still waiting"},
+    "patience": {"type": _minutes, "default": pairing.PATIENCE, "help": "minutes that a page waits (default: 11 days)"},
     "selectors": {"required": True, "nargs": "+", "help": "CSS selectors"},
     "months": {"required": True, "nargs": "+", "type": _month_range, "help": "ranges such as 2025-01:2025-03"},
     "owner": {"help": "only this owner's orders"},
@@ -318,6 +324,16 @@ def stream_pages(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return ingest.collect_pages(arriving, responses, args.store, interval=args.interval)
 
 
+@_command(f"{_STREAM} responses patience ended")
+def stream_live_pages(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Load detail pages as they arrive, from API responses that arrive before or after them."""
+    responses = read_stream(spark, args.responses, schemas.ORDER_DOCUMENTS, args.max_files)
+    arriving = _arrivals(spark, args, schemas.DETAIL_PAGES)
+    return live_pages.collect_live_pages(
+        arriving, responses, args.store, interval=args.interval, has_ended=args.ended, patience=args.patience
+    )
+
+
 @_command(f"{_STREAM} row-limit")
 def stream_lists(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Scrape order lists as they arrive."""

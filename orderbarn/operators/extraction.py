@@ -143,6 +143,11 @@ def page_documents(pages: DataFrame, responses: DataFrame) -> DataFrame:
     ``doc_id`` is the page's id and ``raw`` its document. Without one, ``failure`` says why: 'bad_request' if no
     target was given, else 'no_html', 'login', 'no_script' or 'no_json'. Only those pages keep their ``html``.
     """
+    return found_documents(_prefer_responses(search_pages(pages), responses))
+
+
+def search_pages(pages: DataFrame) -> DataFrame:
+    """What each page, copies included, embeds, and on base pages the ``order_keys`` whose responses would be better."""
     candidates = f"IF({_IS_REQUESTED}, IF({_IS_BASE}, {_BASE_CANDIDATES}, {_GENERIC_CANDIDATES}), NULL)"
     failure = f"""CASE
         WHEN NOT {_IS_REQUESTED} THEN 'bad_request'
@@ -151,7 +156,7 @@ def page_documents(pages: DataFrame, responses: DataFrame) -> DataFrame:
         WHEN NOT exists(scripts, script -> script.body != '') THEN 'no_script'
         ELSE 'no_json'
     END"""
-    searched = _search(pages, candidates).selectExpr(
+    return _search(pages, candidates).selectExpr(
         "page_id",
         "url",
         *ENVELOPE,
@@ -161,7 +166,11 @@ def page_documents(pages: DataFrame, responses: DataFrame) -> DataFrame:
         "IF(method = 'none', html, NULL) AS html",
         f"IF({_IS_BASE} AND {_IS_REQUESTED}, {_ORDER_KEYS}, NULL) AS order_keys",
     )
-    return _prefer_responses(searched, responses).selectExpr(
+
+
+def found_documents(searched: DataFrame) -> DataFrame:
+    """Rows of ``search_pages`` as rows of ``page_documents``."""
+    return searched.selectExpr(
         "page_id AS doc_id",
         "url",
         *ENVELOPE,

@@ -230,9 +230,13 @@ def parse_pages(pages: DataFrame, responses: DataFrame) -> DataFrame:
 
 def page_writes(parsed: DataFrame, run_time: datetime, mode: UpsertMode, carry_owner: bool = False) -> list[Write]:
     """Everything that the staged result of ``parse_pages`` writes."""
+    return [*upserts(parsed.where("failure IS NULL"), run_time, mode, carry_owner), *page_archives(parsed)]
+
+
+def page_archives(parsed: DataFrame) -> list[Write]:
+    """Land the documents of parsed pages, and quarantine the refused documents and the pages without any."""
     found = parsed.where("failure IS NULL")
     return [
-        *upserts(found, run_time, mode, carry_owner),
         *PAGE_DOCUMENTS.land(found),
         PAGE_DOCUMENTS.quarantine(found),
         Write("append", QUARANTINED_PAGES, extraction.pages_without_json(parsed)),

@@ -11,7 +11,7 @@ from orderbarn.queries.dataset import RUN_TIME, Dataset
 from orderbarn.schemas import COLLECT_JOBS, DETAIL_PAGES, LIST_PAGES, ORDER_DOCUMENTS, ORDERS
 from orderbarn.sources.feeds import read_table
 from orderbarn.sources.store import Store
-from orderbarn.streaming import alarms, ingest, monitors, pairing, payments, repeats, sessions
+from orderbarn.streaming import alarms, ingest, live_pages, monitors, pairing, payments, repeats, sessions
 
 
 def stream_ingest_documents(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -41,6 +41,15 @@ def stream_collect_pages(spark: SparkSession, folder: str, run_time: datetime =
     return dashboard.order_list(*Store(spark, root).read_stored().values(), newest_first=False)
 
 
+def stream_collect_live_pages(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The order table of a store into which pages have streamed while their API responses were still arriving."""
+    data = Dataset(spark, folder)
+    root = data.empty_store().root
+    for feeds, is_last in data.deliveries(DETAIL_PAGES, ORDER_DOCUMENTS):
+        live_pages.collect_live_pages(*feeds, root, run_time, has_ended=is_last).awaitTermination()
+    return dashboard.order_list(*Store(spark, root).read_stored().values(), newest_first=False)
+
+
 def stream_list_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The flat order table after all order lists have streamed in."""
     data = Dataset(spark, folder)

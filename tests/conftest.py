@@ -4,7 +4,9 @@ from itertools import count
 import pytest
 
 from orderbarn.queries.dataset import Dataset
+from orderbarn.schemas import Table
 from orderbarn.session import build_session
+from orderbarn.sources.feeds import read_stream
 from orderbarn.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
@@ -48,6 +50,22 @@ def export(spark, tmp_path):
     return build
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Add rows to a feed's inbox, and return the stream that reads it."""
+    from tests.support import write_table
+
+    numbers = count()
+
+    def add(feed: Table, *arrived: dict):
+        (inbox := tmp_path / feed.name).mkdir(exist_ok=True)
+        if arrived:
+            write_table(inbox / f"{next(numbers)}.parquet", feed, list(arrived))
+        return read_stream(spark, str(inbox), feed)
+
+    return add
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

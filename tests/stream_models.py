@@ -21,6 +21,20 @@ def paired(pages: list[dict], responses: list[dict]) -> list[tuple]:
     return pairs
 
 
+def live_sources(pages: list[dict], responses: list[dict]) -> tuple[list[dict], list[dict]]:
+    """The pages that no response answers, and the responses that a page asks for."""
+
+    def questions(page: dict) -> set[tuple]:
+        asks = page["platform"] == "base" and page["target_url"] and page["job_id"] is not None
+        return {(page["job_id"], key) for key in models.page_keys(page) if key} if asks else set()
+
+    asked = set().union(*map(questions, pages))
+    used = [row for row in responses if (row["job_id"], row["order_key"]) in asked]
+    used = [row for row in used if models.holds_something(row["raw"])]
+    answered = {(row["job_id"], row["order_key"]) for row in used}
+    return [page for page in pages if not questions(page) & answered], used
+
+
 def suppressed(accepted: list[tuple]) -> list[tuple]:
     """From each request's time, job id, route, platform, owner and target."""
     runs, decisions = {}, []

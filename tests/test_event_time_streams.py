@@ -3,37 +3,20 @@
 import random
 from datetime import timedelta
 from decimal import Decimal
-from itertools import count
-
-import pytest
 
 from orderbarn.operators.throttling import throttle
 from orderbarn.queries import governance_sql, streams
-from orderbarn.schemas import COLLECT_JOBS, DETAIL_PAGES, LIST_PAGES, ORDER_DOCUMENTS, Table
-from orderbarn.sources.feeds import empty_table, read_stream
+from orderbarn.schemas import COLLECT_JOBS, DETAIL_PAGES, LIST_PAGES, ORDER_DOCUMENTS
+from orderbarn.sources.feeds import empty_table
 from orderbarn.sources.files import Scratch
 from orderbarn.sources.store import Store
 from orderbarn.streaming import alarms, pairing, payments, repeats, sessions
 from tests import stream_models
-from tests.support import assert_same_rows, at, body, document, keyed, page, rows, sql_rows, table_rows, write_table
+from tests.support import assert_same_rows, at, body, document, keyed, page, rows, sql_rows, table_rows
 
 HOUR = 3600
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Add rows to a feed's inbox, and return the stream that reads it."""
-    numbers = count()
-
-    def add(feed: Table, *arrived: dict):
-        (inbox := tmp_path / feed.name).mkdir(exist_ok=True)
-        if arrived:
-            write_table(inbox / f"{next(numbers)}.parquet", feed, list(arrived))
-        return read_stream(spark, str(inbox), feed)
-
-    return add
-
-
 def reopened(store: Store) -> Store:
     return Store(store.spark, store.root)
 
