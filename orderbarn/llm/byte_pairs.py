@@ -1,14 +1,14 @@
 """Byte-level BPE encoding and decoding, with the same ids as the tiktoken library.
 
-Texts are split into words, and the distinct words are counted. Spark's higher-order functions merge each of the most
-frequent ones once (see ``byte_pair_merges``), and that dictionary is broadcast. A word that it lacks is rare, so the
-same expression merges it where it stands. Only word counts are shuffled, never documents or ids.
+Texts are split into words (see ``word_split``), and the distinct words are counted. Spark's higher-order functions
+merge each of the most frequent ones once (see ``byte_pair_merges``), and that dictionary is broadcast. A word that it
+lacks is rare, so the same expression merges it where it stands. Only word counts are shuffled, never documents or ids.
 """
 
 import json
 import os
 from base64 import b64decode, b64encode
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 from pathlib import Path
 
@@ -16,19 +16,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderbarn.functions.text import literal
 from orderbarn.llm.batches import offsets_of
 from orderbarn.llm.byte_pair_merges import Merges, Ranks, word_ids
 from orderbarn.llm.corpus import PACKED_TEXT, attach, pack, unpack
+from orderbarn.llm.word_split import SPLIT_PATTERN, Splitter, splitter
 from orderbarn.operators.frames import aggregate
 from orderbarn.sources.files import Scratch
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
-# The words within which tokens are merged: contractions, letters, digits, other signs, and white space.
-SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DICTIONARY_WORDS = 500_000
 # Longer words stay out of the dictionary, which bounds its size in bytes as well.
 _LONGEST_ENTRY = 48
@@ -55,7 +53,7 @@ def encode(
     table an empty one. Input columns with the two names are replaced.
     """
     packed = pack(docs)
-    split = f"regexp_extract_all({PACKED_TEXT}, {literal(_for_java(docs.sparkSession, pattern))}, 0)"
+    split = splitter(docs.sparkSession, PACKED_TEXT, pattern)
     merges = Merges(ranks)
     as_bytes = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
 
@@ -64,12 +62,12 @@ def encode(
         return _concatenate(word_ids(word.cast("binary"), merges), as_bytes)
 
     with Scratch(docs.sparkSession) as scratch:
-        frequent = _frequent_words(packed.selectExpr(f"explode({split}) AS word"), dictionary_words, scratch)
+        frequent = _frequent_words(_word_counts(packed, split), dictionary_words, scratch)
         dictionary = frequent.withColumn("ids", merged(F.col("word"))).toArrow()
-    look_up = _looking_up(docs.sparkSession.sparkContext.broadcast(dictionary))
+    look_up = _looking_up(docs.sparkSession.sparkContext.broadcast(dictionary), split)
     runs = F.transform("runs", lambda run: F.concat(run.known_ids, merged(run.rare_word)))
     joined = F.array_join(runs.cast("array<string>"), "").cast("binary")
-    encoded = attach(packed.withColumn("runs", look_up(F.expr(split))), F.struct(joined.alias("packed_ids")))
+    encoded = attach(packed.withColumn("runs", look_up(F.expr(split.sql))), F.struct(joined.alias("packed_ids")))
     as_numbers = F.arrow_udf(_unpack_ids, "array<int>")
     return unpack(encoded.withColumn("ids", as_numbers("packed_ids")), ids="ids", packed_ids="packed_ids")
 
@@ -83,11 +81,12 @@ def decode(ids: Column, ranks: Ranks) -> Column:
     return _concatenate(ids, [by_rank.get(rank) for rank in range(max(by_rank) + 1)])
 
 
-def _looking_up(dictionary: Broadcast) -> Callable[[Column], Column]:
+def _looking_up(dictionary: Broadcast, split: Splitter) -> Callable[[Column], Column]:
     """Cuts a text's words into runs: the ``known_ids`` of dictionary words up to a ``rare_word``, null in the last."""
 
     @F.arrow_udf("array<struct<known_ids: binary, rare_word: string>>")
-    def look_up(texts: pa.Array) -> pa.Array:
+    def look_up(batch: pa.Array) -> pa.Array:
+        texts = split.words_of(batch)
         words = texts.flatten()
         ids = _known_ids(words, dictionary.value)
         rare, ends = np.flatnonzero(ids.is_null()), offsets_of(texts.value_lengths().to_numpy())[1:]
@@ -130,25 +129,23 @@ def _concatenate(ids: Column, pieces: Sequence[bytes | None]) -> Column:
     return F.coalesce(F.array_join(found, "", "\N{REPLACEMENT CHARACTER}"), F.lit("")).cast("binary")
 
 
-def _for_java(spark: SparkSession, pattern: str) -> str:
-    """The pattern with Unicode's white space, and with the letters and digits that are newer than Java 17.
+def _word_counts(docs: DataFrame, split: Splitter) -> DataFrame:
+    """The ``uses`` of each ``word`` that is short enough for the dictionary, once for each Arrow batch that has it."""
 
-    The ICU library that Spark ships lists those. They are consulted only for characters that Java does not know.
-    """
-    for category in "LN":
-        added = spark._jvm.com.ibm.icu.text.UnicodeSet(f"[[:{category}:]-[:age=13.0:]]")
-        spans = ((added.getRangeStart(number), added.getRangeEnd(number)) for number in range(added.getRangeCount()))
-        listed = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in spans)
-        pattern = pattern.replace(rf"\p{{{category}}}", rf"[\p{{{category}}}[\p{{Cn}}&&[{listed}]]]")
-    return f"(?U){pattern}"
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, uses = split.words_of(batch[0]).flatten().value_counts().flatten()
+            counted = pa.record_batch([words, uses], ["word", "uses"])
+            yield counted.filter(pc.less_equal(pc.binary_length(words), _LONGEST_ENTRY))
+
+    return docs.selectExpr(f"{split.sql} AS text").mapInArrow(count, "word string, uses bigint")
 
 
-def _frequent_words(words: DataFrame, most: int, scratch: Scratch) -> DataFrame:
+def _frequent_words(counts: DataFrame, most: int, scratch: Scratch) -> DataFrame:
     """The distinct words from some frequency on: all of them if there are at most ``most``, and never more."""
-    short = words.where(f"octet_length(word) <= {_LONGEST_ENTRY}")
-    graded = scratch.stage(aggregate(short, ["word"], "int(8 * log2(count(*))) AS grade"))
+    graded = scratch.stage(aggregate(counts, ["word"], "int(8 * log2(sum(uses))) AS grade"))
     grades = sorted(graded.groupBy("grade").count().collect(), reverse=True)
     totals = accumulate(count for _, count in grades)
     too_rare = next((grade for (grade, _), total in zip(grades, totals) if total > most), -1)
-    cores = words.sparkSession.sparkContext.defaultParallelism
+    cores = counts.sparkSession.sparkContext.defaultParallelism
     return graded.where(f"grade > {too_rare}").select("word").repartition(cores)
