@@ -40,7 +40,6 @@ _GROWING_TABLES = (
     monitors.JOB_STATUS,
     monitors.DAILY_REDIRECTS,
     watching.RUN_LOG,
-    *live_pages.TABLES,
     pairing.PAIRS,
     pairing.UNANSWERED,
     repeats.DECISIONS,
@@ -306,6 +305,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the tables that many batches have added to, and print the folders that are no longer used."""
     opened = Store(spark, args.store)
     opened.compact(*_GROWING_TABLES)
+    live_pages.forget_settled(opened)
     print(*opened.superseded_folders(), sep="\n")
 
 
@@ -334,6 +334,12 @@ def stream_live_pages(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
+@_command("store output")
+def waiting_pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the pages of stream-live-pages that still wait for an API response."""
+    return live_pages.waiting_pages(Store(spark, args.store)).select("page_id", "url", *schemas.ENVELOPE)
+
+
 @_command(f"{_STREAM} row-limit")
 def stream_lists(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Scrape order lists as they arrive."""

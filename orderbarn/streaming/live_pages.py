@@ -26,7 +26,7 @@ from orderbarn.plans import loading
 from orderbarn.schemas import DETAIL_PAGES, ENVELOPE, ORDER_DOCUMENTS, TEXT, Table, of_type
 from orderbarn.sources.feeds import union_feeds
 from orderbarn.sources.files import Scratch
-from orderbarn.sources.store import Store, Write
+from orderbarn.sources.store import Store, Write, sorted_replacement
 from orderbarn.streaming.event_time import end_of_input
 from orderbarn.streaming.pairing import PATIENCE
 from orderbarn.streaming.sinks import Progress, into_store, resumable
@@ -44,7 +44,6 @@ WAITING_PAGES = Table(
     },
     sorted_by=("captured_at",),
 )
-TABLES = (LOOKUPS, HELD_RESPONSES, WAITING_PAGES)
 
 _NAME = "live_pages"
 _BEFORE_ALL = -(2**60)
@@ -72,6 +71,28 @@ def collect_live_pages(
     return into_store(resumable(arrivals, root, _NAME, interval), root, partial(_plan, patience, run_time))
 
 
+def waiting_pages(store: Store) -> DataFrame:
+    """The distinct pages that have no answer yet and have not fallen back."""
+    *_, passed = store.progress(_NAME) or [_BEFORE_ALL]
+    pages = store.read(WAITING_PAGES).where(f"captured_at > timestamp_micros({passed})").distinct()
+    return _unanswered(pages, store.read(LOOKUPS).where("NOT is_question"))
+
+
+def held_responses(store: Store) -> DataFrame:
+    """The distinct usable responses that no page has asked for yet."""
+    asked = store.read(LOOKUPS).where("is_question").select("lookup")
+    return join_summary(store.read(HELD_RESPONSES).distinct(), asked, ["lookup"], "left_anti")
+
+
+def forget_settled(store: Store) -> bool:
+    """Cut the stream's own tables down to what still waits, which changes no later result.
+
+    Returns whether the store has any such tables. If a batch commits meanwhile, it raises ``ConcurrentCommit``.
+    """
+    left = {LOOKUPS: store.read(LOOKUPS), WAITING_PAGES: waiting_pages(store), HELD_RESPONSES: held_responses(store)}
+    return store.commit(*(sorted_replacement(table, rows) for table, rows in left.items() if store.has(table)))
+
+
 def _plan(
     patience: timedelta, run_time: datetime | None, batch: DataFrame, store: Store, scratch: Scratch
 ) -> Iterator[Write | Progress]:
@@ -86,15 +107,14 @@ def _plan(
     pages = captures.where("page_id IS NOT NULL").select(*WAITING_PAGES.columns)
     responses = captures.where("doc_id IS NOT NULL").select("lookup", *ORDER_DOCUMENTS.columns)
 
-    questions = pages.selectExpr("page_id", "explode(lookups) AS lookup")
-    states = scratch.stage(_lookup_states(questions, responses, store.read(LOOKUPS)))
+    states = scratch.stage(_lookup_states(_questions(pages), responses, store.read(LOOKUPS)))
     firsts = "stack(2, true, is_asked > was_asked, false, is_answered > was_answered) AS (is_question, is_first)"
     yield Write("add", LOOKUPS, in_cell_order(states.selectExpr("lookup", firsts).where("is_first"), "lookup"))
 
     def among(rows: DataFrame, condition: str) -> DataFrame:
         return join_summary(rows, states.where(condition).select("lookup"), ["lookup"], "left_semi")
 
-    unanswered = join_summary(pages, among(questions, "is_answered").select("page_id").distinct(), ["page_id"], "anti")
+    unanswered = _unanswered(pages, states.where("is_answered"))
     falls_back = f"size(lookups) = 0 OR {is_due}"
     yield Write("add", WAITING_PAGES, unanswered.where(f"NOT ({falls_back})").sortWithinPartitions("captured_at"))
     yield Write("add", HELD_RESPONSES, in_cell_order(among(responses, "NOT is_asked"), "lookup"))
@@ -129,6 +149,15 @@ def _read_once(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return searched.selectExpr("* EXCEPT (order_keys)", asked), usable_documents(keyed.where("lookup IS NOT NULL"))
 
 
+def _questions(pages: DataFrame) -> DataFrame:
+    return pages.selectExpr("page_id", "explode(lookups) AS lookup")
+
+
+def _unanswered(pages: DataFrame, answered: DataFrame) -> DataFrame:
+    served = join_summary(_questions(pages), answered.select("lookup"), ["lookup"], "left_semi")
+    return join_summary(pages, served.select("page_id").distinct(), ["page_id"], "left_anti")
+
+
 def _lookup_states(questions: DataFrame, responses: DataFrame, logged: DataFrame) -> DataFrame:
     """For each lookup of a batch, whether it had been asked and answered before the batch, and whether it has now."""
     arrived = questions.selectExpr("lookup", "true AS is_question").union(responses.selectExpr("lookup", "false"))

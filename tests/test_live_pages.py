@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import pytest
+
 from orderbarn import cli
 from orderbarn.operators.dashboard import order_list
 from orderbarn.plans import loading
@@ -9,7 +11,7 @@ from orderbarn.queries import streams
 from orderbarn.queries.dataset import RUN_TIME
 from orderbarn.schemas import DETAIL_PAGES, ORDER_DOCUMENTS, ORDERS
 from orderbarn.sources.store import Store
-from orderbarn.streaming.live_pages import collect_live_pages
+from orderbarn.streaming.live_pages import HELD_RESPONSES, WAITING_PAGES, collect_live_pages, forget_settled
 from tests import stream_models
 from tests.support import assert_same_rows, at, body, document, keyed, page, rows, table_rows
 
@@ -37,14 +39,16 @@ def test_whole_tables_give_the_store_that_batch_loads_of_the_right_sources_give(
     assert_same_rows(streams.stream_collect_live_pages(spark, folder), expected)
 
 
-def test_either_side_may_come_first_and_a_page_falls_back_only_when_its_patience_ends(spark, deliver, store):
+@pytest.mark.parametrize("forgets", [False, True])
+def test_either_side_may_come_first_and_a_page_falls_back_only_when_its_patience_ends(spark, deliver, store, forgets):
     def run(pages: list[dict], responses: list[dict], has_ended: bool = False) -> dict:
         feeds = deliver(DETAIL_PAGES, *pages), deliver(ORDER_DOCUMENTS, *responses)
         collect_live_pages(*feeds, store.root, has_ended=has_ended, patience=timedelta(days=1)).awaitTermination()
+        assert not forgets or forget_settled(Store(spark, store.root))
         return keyed(Store(spark, store.root).read(ORDERS), "id", "total_amount")
 
-    def ids(table) -> list[int]:
-        return sorted(key for key, in rows(Store(spark, store.root).read(table), *table.key))
+    def ids(table, column: str = "doc_id") -> list[int]:
+        return sorted(key for key, in rows(Store(spark, store.root).read(table), column))
 
     pages = [asks(1, "A", 1), asks(2, "B", 2), asks(3, "C", 3), asks(4, "D", None), asks(5, "E", 5, job_id=None)]
     responses = [answers(1, "A", 10), answers(2, "F", 60), answers(3, "C", None), answers(4, "C", 9, job_id="other")]
@@ -52,18 +56,26 @@ def test_either_side_may_come_first_and_a_page_falls_back_only_when_its_patience
 
     later = [*pages, asks(6, "F", 6, days=1), asks(7, "G", 7, days=1)]
     assert run(later, [*responses, answers(5, "B", 20, days=1)]) == {"A": 10, "B": 20, "C": 3, "E": 5, "F": 60}
+    assert not forgets or (ids(WAITING_PAGES, "page_id"), ids(HELD_RESPONSES)) == ([7], [4])
 
     final = run([], [answers(6, "C", 30), answers(7, "D", 40)], has_ended=True)
     assert final == {"A": 10, "B": 20, "C": 30, "D": 40, "E": 5, "F": 60, "G": 7}
     assert ids(loading.RESPONSES.landed) == [1, 2, 5, 6, 7]
-    assert ids(loading.PAGE_DOCUMENTS.landed) == [3, 5, 7] and ids(loading.QUARANTINED_PAGES) == [4]
+    assert ids(loading.PAGE_DOCUMENTS.landed) == [3, 5, 7] and ids(loading.QUARANTINED_PAGES, "page_id") == [4]
+
+
+def test_empty_feeds_give_an_empty_table_and_a_store_without_the_stream_has_nothing_to_forget(export, store):
+    data = export()
+    assert rows(streams.stream_collect_live_pages(data.spark, data.folder)) == [] and not forget_settled(store)
 
 
 def test_the_command_loads_a_key_with_thousands_of_pages_and_responses(spark, deliver, store, tmp_path):
-    deliver(DETAIL_PAGES, *(asks(number, "A", 1) for number in range(5000)))
+    deliver(DETAIL_PAGES, *(asks(number, "A", 1) for number in range(5000)), asks(5000, "B", 2))
     deliver(ORDER_DOCUMENTS, *(answers(number, "A", number + 1) for number in range(5000)))
     inboxes = ["--inbox", str(tmp_path / DETAIL_PAGES.name), "--responses", str(tmp_path / ORDER_DOCUMENTS.name)]
     cli.main(["stream-live-pages", "--store", store.root, *inboxes, "--patience", "5"], spark)
     loaded = Store(spark, store.root)
     assert keyed(loaded.read(ORDERS), "id", "total_amount") == {"A": 5000}
     assert loaded.read(loading.RESPONSES.landed).count() == 5000
+    cli.main(["waiting-pages", "--store", store.root, "--output", str(tmp_path / "waiting")], spark)
+    assert rows(spark.read.parquet(str(tmp_path / "waiting")), "page_id") == [(5000,)]
