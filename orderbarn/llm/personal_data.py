@@ -16,7 +16,7 @@ from orderbarn.functions.arrays import bind, running
 from orderbarn.functions.text import literal, literals
 from orderbarn.llm import secrets
 from orderbarn.llm.corpus import DOCUMENT_KEY, PACKED_TEXT, TEXT, pack, unpack
-from orderbarn.llm.disclosure import Evidence, disclosing_terms, sieve, sketch
+from orderbarn.llm.disclosure import Disclosures, Evidence, disclosing_terms, sieve, sketch
 from orderbarn.llm.spans import find_spans, replace_spans
 from orderbarn.operators.frames import aggregate, broadcast_if_small, compute_once, join_summary
 from orderbarn.sources.files import Scratch, stage
@@ -122,7 +122,7 @@ def _marked(docs: DataFrame, packed: DataFrame, policy: Policy) -> DataFrame:
         return compute_once(rows.selectExpr("*", f"{PACKED_TEXT} AS body"), spans=spans)
 
     with Scratch(docs.sparkSession) as scratch:
-        hits = stage(_term_hits(docs, scratch.stage(_disclosing_terms(docs, policy, scratch)), policy))
+        hits = stage(_term_hits(docs, _disclosing_terms(docs, policy, scratch), policy))
     entities, hit_keys = _entities(policy), broadcast_if_small(hits.select("key"))
     with_hits = join_summary(packed.join(hit_keys, "key", "left_semi"), hits, ["key"])
     marked = searched(with_hits, bind("entities", entities, f"entities || {_outside_entities(_term_spans())}"))
@@ -158,7 +158,7 @@ def _terms(text: str, policy: Policy) -> str:
     return bind("terms", f"array_distinct({terms})", f"terms || {concepts}")
 
 
-def _disclosing_terms(docs: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
+def _disclosing_terms(docs: DataFrame, policy: Policy, scratch: Scratch) -> Disclosures:
     """The terms and concepts that disclose some entity, by counts over all documents."""
     texts = docs.selectExpr("xxhash64(text) AS text_hash", f"{TEXT} AS body")
     entity = f"span.kind || ':' || IF(span.kind IN ('card', 'phone'), {_DIGITS}, lower(span.value))"
@@ -168,20 +168,22 @@ def _disclosing_terms(docs: DataFrame, policy: Policy, scratch: Scratch) -> Data
     )
     holders = aggregate(reduced, ["text_hash"], "count(*) AS copies", "any_value(found) AS found")
     holders = scratch.stage(holders.select("text_hash", "copies", "found.*"))
-    all_terms = texts.selectExpr(f"explode({_terms('body', policy)}) AS term")
+    all_terms = texts.selectExpr("text_hash", f"explode({_terms('body', policy)}) AS term")
     return disclosing_terms(holders, all_terms, docs.count(), policy.alpha, policy.evidence, scratch)
 
 
-def _term_hits(docs: DataFrame, disclosing: DataFrame, policy: Policy) -> DataFrame:
+def _term_hits(docs: DataFrame, disclosing: Disclosures, policy: Policy) -> DataFrame:
     """By document ``key``, the ``hits``: the words that are disclosing terms, each with its number in the text."""
-    unsafe = {row.term for row in disclosing.where(F.col("term").isin(list(policy.concepts))).collect()}
+    unsafe = {row.term for row in disclosing.terms.where(F.col("term").isin(list(policy.concepts))).collect()}
     safe = {term: [concept for concept in above if concept not in unsafe] for term, above in policy.ancestors.items()}
     table = literals(text for term, above in safe.items() if above for text in (term, above[0]))
     replacement = f"nvl(try_element_at(map({table}), term), '{REMOVED}')" if table else f"'{REMOVED}'"
 
     numbered = f"posexplode(regexp_extract_all({TEXT}, {literal(_TERM)}, 0)) AS (number, word)"
-    words = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text").selectExpr("key", numbered)
-    found = sieve(words.withColumn("term", F.lower("word")), disclosing).join(disclosing, "term")
+    keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "xxhash64(text) AS text_hash", "text")
+    # The lower case of a sigma depends on what follows it, so a word with one may be another term than in its text.
+    words = sieve(keyed, disclosing.texts, "text_hash", also="contains(text, 'Σ')").selectExpr("key", numbered)
+    found = sieve(words.withColumn("term", F.lower("word")), disclosing.terms).join(disclosing.terms, "term")
     hit = f"struct(number, word, {replacement} AS replacement)"
     return aggregate(found, ["key"], f"sort_array(collect_set({hit})) AS hits")
 

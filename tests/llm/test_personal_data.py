@@ -135,6 +135,11 @@ def test_terms_are_masked_in_documents_without_an_entity(spark):
     assert [cleaned[key] for key in range(2, len(texts))] == ["[REMOVED] alone", None, *FILLER]
 
 
+def test_a_name_is_masked_where_its_last_sigma_does_not_look_final_in_the_whole_text(spark):
+    texts = ["Ζορκος z@farm.example", "z@farm.example Ζορκος", "ΖΟΡΚΟΣ.Α", *FILLER]
+    assert keyed(sanitise(documents(spark, texts)), "doc_id", "text")[2] == "[REMOVED].Α"
+
+
 def test_every_occurrence_outside_an_entity_gets_a_span(spark):
     texts = ["Quibble quibble@farm.example", "quibble@farm.example Quibble", "🍅 İ QUIBBLE, quibbles\n𝒳 quibble!?"]
     found = located(keyed(find_personal_data(documents(spark, texts + FILLER)), "doc_id", "spans"))
