@@ -7,6 +7,10 @@ leaves a query visits is widened until a sample of the queries finds enough of i
 supplies. A crowd of equal vectors is indexed whole but scored only as far as it can be returned, so its members are
 never paired with one another.
 
+Both the queries and their queues grow with the table, so all queues together grow with its square. They stay in tasks
+that each take a bounded number of bins, and carry their query's vector: a join might broadcast them, since Spark takes
+them to be no larger than the queries.
+
 Tables have ``vec_id`` and ``embedding``; other columns are ignored. A row takes no part if its id is null, or if its
 vector is null, zero, or holds a null or non-finite component.
 """
@@ -38,7 +42,7 @@ _IS_USABLE = """vec_id IS NOT NULL AND exists(embedding, part -> part != 0)
     AND forall(embedding, part -> part IS NOT NULL AND abs(part) < double('inf'))"""
 _LAYOUT = ("parent", "size", "first", "parts")
 # A query's whole queue is one row. A bin without a layout is no leaf yet, but has a subtree in the next tier.
-_QUEUE = f"vec_id bigint, bins array<struct<distance double, leaf bigint, {' bigint, '.join(_LAYOUT)} bigint>>"
+_BINS = f"bins array<struct<distance double, leaf bigint, {' bigint, '.join(_LAYOUT)} bigint>>"
 _FINAL_BINS = "sort_array(filter(bins, bin -> bin.size IS NOT NULL)) AS bins"
 # The size of a shard, in numbers of eight bytes.
 _SHARD_VALUES = 1 << 22
@@ -47,6 +51,9 @@ _MIN_SAMPLE_PER_LEAF = 16
 # A leaf gets a subtree once it has this many times the rows that it should.
 _OVERFULL = 4
 _BLOCK_BINS = 1 << 16
+_BLOCK_PLANS = 1 << 10
+# The most bins in the queues of one task, and so in one staged file, which Spark may read as a single batch.
+_TASK_BINS = 1 << 20
 # Up to this many equal vectors are cheaper to score than to sort out.
 _FEW_COPIES = 128
 
@@ -175,17 +182,20 @@ def _queue_length(visits: int, k: int) -> int:
 
 
 def _queues(index: VectorIndex, queries: DataFrame, length: int) -> DataFrame:
-    """Each query's ``bins``: its best leaves with their layout, nearest first."""
-    descent = partial(_open_bins, length)
+    """Each query with its ``bins``: its best leaves with their layout, nearest first."""
+    descent, columns = partial(_open_bins, length), f"{queries.schema.toNullable().toDDL()}, {_BINS}"
+    bins, cores = queries.count() * length, queries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(bins // _TASK_BINS + 1, min(bins // _BLOCK_BINS, cores))
     top = index.top, ROOT, index.leaves.where(f"parent = {ROOT}").toArrow().to_pylist()
-    queues = descend_top(top, queries, descent, _QUEUE)
+    queues = descend_top(top, queries.repartition(tasks, "vec_id"), descent, columns)
     for tier in index.tiers:
         queues = stage(queues)
-        opening = queues.selectExpr("vec_id", "explode(filter(bins, bin -> bin.size IS NULL).leaf) AS leaf")
-        opened = descend_tier(_with_layouts(tier, index.leaves), opening.join(queries, "vec_id"), descent, _QUEUE)
+        opening = queues.selectExpr(*queries.columns, "explode(filter(bins, bin -> bin.size IS NULL).leaf) AS leaf")
+        opened = descend_tier(_with_layouts(tier, index.leaves), opening, descent, columns)
         best = f"slice(sort_array(flatten(collect_list(bins))), 1, {length}) AS bins"
-        queues = aggregate(union_feeds(queues.selectExpr("vec_id", _FINAL_BINS), opened), ["vec_id"], best)
-    return queues.selectExpr("vec_id", _FINAL_BINS)
+        pieces = union_feeds(queues.selectExpr(*queries.columns, _FINAL_BINS), opened).repartition(tasks, "vec_id")
+        queues = aggregate(pieces, ["vec_id"], "any_value(embedding) AS embedding", best)
+    return queues.selectExpr(*queries.columns, _FINAL_BINS)
 
 
 def _with_layouts(tier: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -206,27 +216,28 @@ def _calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float, ma
     truth = stage(aggregate(truth, ["query_id AS vec_id"], "collect_list(leaf) AS wanted"))
 
     @cache
-    def measured(length: int) -> pa.Table:
-        """The places of each probe's true neighbours in its queue, 0 beyond it, and the sizes of its bins."""
+    def measured(length: int) -> tuple[np.ndarray, DataFrame]:
+        """The places of the true neighbours in their probes' queues, 0 beyond them, and a table of bin ``sizes``."""
         queues = _queues(index, probes, length).join(F.broadcast(truth), "vec_id")
         places = "transform(wanted, leaf -> array_position(bins.leaf, leaf)) AS places"
-        return queues.selectExpr(places, "bins.size AS sizes").toArrow()
+        figures = stage(queues.selectExpr(places, "bins.size AS sizes"))
+        return pc.list_flatten(figures.select("places").toArrow()["places"]).to_numpy(), figures
 
     visits = 1
     while True:
-        figures = measured(_queue_length(visits, k))
-        places = pc.list_flatten(figures["places"]).to_numpy()
+        places, figures = measured(_queue_length(visits, k))
         reached = float(np.mean((places > 0) & (places <= visits))) if len(places) else 1.0
         if reached == 1 or reached - 2 * sqrt(reached * (1 - reached) / len(places)) >= recall:
-            scored = sum(sum(sizes[:visits]) for sizes in figures["sizes"].to_pylist())
+            visited = figures.selectExpr(f"explode(slice(sizes, 1, {visits})) AS size")
+            (scored,) = visited.selectExpr("nvl(sum(size), 0)").first()
             return Calibration(visits, reached, scored / len(sample) / index.rows.count())
         visits = ceil(visits * 1.1)
 
 
 def _search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
-    columns = "vec_id bigint, parent bigint, part bigint, leaves array<bigint>"
+    columns = f"{queries.schema.toNullable().toDDL()}, parent bigint, part bigint, leaves array<bigint>"
     plans = _queues(index, queries, _queue_length(visits, k)).mapInArrow(partial(_plan_visits, k, visits), columns)
-    visitors = plans.join(queries, "vec_id").selectExpr(
+    visitors = plans.selectExpr(
         "xxhash64(parent, part) AS shard", "true AS is_query", "leaves", "vec_id", "embedding"
     )
     candidates = index.rows.drop("parent").join(broadcast_if_small(index.leaves), "leaf").selectExpr(
@@ -251,19 +262,19 @@ def _open_bins(length: int, bundle: tuple, queries: pa.RecordBatch) -> Iterator[
     (tree, parent, rows), step = bundle, ceil(_BLOCK_BINS / length)
     layout = {name: pa.array([row[name] for row in rows or ()], pa.int64()) for name in ("leaf", *_LAYOUT)}
     for start in range(0, len(queries), step):
-        block = Vectors.of(queries[start : start + step])
-        found = np.array([list(islice(tree.best_bins(vector), length)) for vector in block.values])
+        block = queries[start : start + step]
+        found = np.array([list(islice(tree.best_bins(vector), length)) for vector in matrix_of(block["embedding"])])
         numbers = found[:, :, 0].astype(np.int64)
         leaves = leaf_names(parent, numbers.ravel())
         known = pc.index_in(leaves, layout["leaf"])
         placed = {name: layout[name].take(known) for name in _LAYOUT}
         bins = records(distance=-found[:, :, 1].ravel(), leaf=leaves, **placed)
         queues = pa.ListArray.from_arrays(np.arange(0, numbers.size + 1, numbers.shape[1]), bins)
-        yield pa.record_batch({"vec_id": block.ids, "bins": queues}), numbers[:, 0]
+        yield block.append_column("bins", queues), numbers[:, 0]
 
 
 def _plan_visits(k: int, visits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each query and shard, with the leaves to visit there."""
+    """One row for each query and shard, with the query's vector and the leaves to visit there."""
     for batch in batches:
         lengths, bins = batch["bins"].value_lengths().to_numpy(), batch["bins"].flatten()
         leaf, parent, size, first, parts = (bins.field(name).to_numpy() for name in ("leaf", *_LAYOUT))
@@ -271,7 +282,8 @@ def _plan_visits(k: int, visits: int, batches: Iterator[pa.RecordBatch]) -> Iter
         starts = offsets_of(lengths)[queries]
         shards = parts * ((np.arange(len(bins)) - starts < visits) | (passed - passed[starts] <= k))
         visited = owners_of(shards)
-        asking = batch["vec_id"].take(queries[visited])
-        keys = {"vec_id": asking, "parent": parent[visited], "part": ranges(first, shards)}
+        keys = {"query": queries[visited], "parent": parent[visited], "part": ranges(first, shards)}
         by_shard = pa.table({**keys, "leaf": leaf[visited]}).group_by(list(keys), use_threads=False)
-        yield from by_shard.aggregate([("leaf", "list")]).rename_columns({"leaf_list": "leaves"}).to_batches()
+        for plan in by_shard.aggregate([("leaf", "list")]).to_batches(_BLOCK_PLANS):
+            asking = {name: batch[name].take(plan["query"]) for name in ("vec_id", "embedding")}
+            yield pa.record_batch(dict(asking, parent=plan["parent"], part=plan["part"], leaves=plan["leaf_list"]))

@@ -91,6 +91,22 @@ def test_a_crowd_is_thinned_out_before_it_is_shuffled_together(spark, monkeypatc
     assert any("WindowGroupLimit" in line and "Partial" in line for line in capsys.readouterr().out.splitlines())
 
 
+def test_planned_visits_meet_no_join_that_could_broadcast_them(spark, capsys):
+    table = frame(spark, VECTORS, enumerate(np.random.default_rng(3).normal(size=(300, 4)).tolist()))
+    search(build_index(table, leaf_rows=16), table, 5, 4).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert len(joins) == 1 and "[leaf#" in joins[0]
+
+
+def test_queues_are_cut_into_bounded_tasks_without_changing_the_result(spark, monkeypatch):
+    table = frame(spark, VECTORS, enumerate(np.random.default_rng(4).normal(size=(600, 4)).tolist()))
+    index = build_index(table, leaf_rows=32, max_sample_values=4 * 32)
+    expected = sorted(rows(search(index, table, 5, 4)))
+    monkeypatch.setattr(neighbours, "_TASK_BINS", 1000)
+    assert index.tiers and neighbours._queues(index, table, 16).rdd.getNumPartitions() == 10
+    assert sorted(rows(search(index, table, 5, 4))) == expected and len(expected) == 3000
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, nan], [-inf, 1], [1, 1, 1]]
     usable = [(20, [1, 0]), (23, [1e200, 0]), (22, [1e-200, 0]), (21, [-1, 0]), *[(22, [1, 1])] * 9]
