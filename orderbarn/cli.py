@@ -48,6 +48,7 @@ _GROWING_TABLES = (
     sessions.CAPTURES,
     sessions.SESSIONS,
     payments.OVERDUE,
+    payments.AWAITED,
 )
 QUERIES = {
     name: function

@@ -18,6 +18,8 @@ from orderbarn.sources.store import Store
 RUN_TIME = datetime(2025, 8, 1, tzinfo=UTC)
 AS_OF = date(2025, 6, 30)
 VIEWER = "00000000-0000-4000-8000-000000000001"
+# Spark splits a file only between row groups. Small ones let all cores work on a batch that arrives in a few files.
+_ROW_GROUP_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,6 @@ class Dataset:
         inbox = Folder(self.spark, f"{scratch.path}/{feed.name}")
         earlier = set(inbox.names())
         for batch in batches:
-            batch.write.mode("append").parquet(inbox.path)
+            batch.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox.path)
         new_files = [name for name in inbox.names() if name.endswith(".parquet") and name not in earlier]
         return read_stream(self.spark, inbox.path, feed, max_files=ceil(len(new_files) / len(batches)))

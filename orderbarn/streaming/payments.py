@@ -1,8 +1,9 @@
 """Reporting the orders that stay unpaid for too long, even when no further document arrives for them.
 
-One stream parses the documents, once, into the narrow feed ``FETCHES``. A second keeps three instants for each order
-that was ever unpaid, and *wakes* the order when it gets a document or when an event-time timeout says that a payment
-may have fallen due. Only woken orders are looked at, from their first unpaid fetch on, and their reports revised.
+One stream parses the documents, once, into the narrow feed ``FETCHES``. A second keeps the time of each order's first
+unpaid fetch, in a streaming aggregate, and *wakes* the order when it gets a document. Only woken orders are looked at,
+from that fetch on, and their reports revised. A spell that lasts but is not due yet goes to the table ``AWAITED``,
+from where the batch that passes its ``due_at`` reports it.
 
 The state holds no history, so a document may be any time late and an order may have any number of them. Time is that of
 the newest capture, of whichever order.
@@ -12,13 +13,9 @@ from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderbarn.functions.dates import micros
 from orderbarn.operators.differences import revisions, standing
 from orderbarn.operators.documents import parse_documents
 from orderbarn.operators.frames import aggregate
@@ -27,7 +24,6 @@ from orderbarn.schemas import AMOUNT, COUNT, INSTANT, TEXT, Table, of_type
 from orderbarn.sources.feeds import read_stream, read_table
 from orderbarn.sources.files import Scratch
 from orderbarn.sources.store import Store, Write
-from orderbarn.streaming.event_time import from_event_time, to_event_time
 from orderbarn.streaming.sinks import Progress, into_feed, into_store, resumable, state_partitioned
 from orderbarn.vocabulary import UNPAID
 
@@ -47,10 +43,8 @@ OVERDUE = Table(
     },
     sorted_by=("unpaid_since",),
 )
-
-# An order's state, in microseconds of event time.
-_STATE = "first_unpaid bigint, last_unpaid bigint, last_other bigint"
-_NEVER = 2**62
+# Revisions of the spells that still lasted before they were due. Those that time has passed are no longer read.
+AWAITED = Table("awaited_payments", OVERDUE.columns, sorted_by=("due_at",))
 
 
 def watch_payments(
@@ -64,26 +58,11 @@ def watch_payments(
     spark = documents.sparkSession
     parsing = into_feed(fetches(parse_documents(documents)), root, FETCHES, interval)
 
-    time, is_unpaid = f"unix_micros({to_event_time('captured_at')})", f"status = '{UNPAID}'"
-    instants = read_stream(spark, f"{root}/{FETCHES.name}", FETCHES).selectExpr(
-        "order_id",
-        f"IF({is_unpaid}, {time}, {_NEVER}) AS first_unpaid",
-        f"IF({is_unpaid}, {time}, 0) AS last_unpaid",
-        f"IF({is_unpaid}, 0, {time}) AS last_other",
-    )
-    # Each row moves the watermark by a copy of itself. It goes on without a time, and so can never be too late.
-    clock = "explode(array(NULL, timestamp_micros(greatest(last_unpaid, last_other)))) AS clock"
-    doubled = instants.mapInArrow(_sum_up, f"order_id string, {_STATE}").selectExpr("*", clock)
-    clocked = doubled.dropna("all", subset=["order_id", "clock"]).withWatermark("clock", "0 seconds")
-    woken = clocked.where("clock IS NULL").groupBy("order_id").applyInPandasWithState(
-        lambda key, rows, state: _wake(micros(term), key, rows, state),
-        outputStructType="order_id string, first_unpaid bigint",
-        stateStructType=_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
+    arriving = read_stream(spark, f"{root}/{FETCHES.name}", FETCHES).where("order_id IS NOT NULL")
+    woken = aggregate(arriving, ["order_id"], f"min(IF(status = '{UNPAID}', captured_at, NULL)) AS first_unpaid")
+    writer = resumable(woken, root, AWAITED.name, interval).outputMode("update")
     with state_partitioned(spark, state_partitions):
-        return [parsing, into_store(resumable(woken, root, OVERDUE.name, interval), root, partial(_revise, term))]
+        return [parsing, into_store(writer, root, partial(_revise, term))]
 
 
 def read_overdue(store: Store) -> DataFrame:
@@ -91,53 +70,26 @@ def read_overdue(store: Store) -> DataFrame:
     return standing(store.read(OVERDUE))
 
 
-def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keyed state has no map-side step, so each Arrow batch first reduces itself to one row per order."""
-    figures = [("first_unpaid", "min"), ("last_unpaid", "max"), ("last_other", "max")]
-    for batch in batches:
-        summed = pa.table(batch).group_by("order_id", use_threads=False).aggregate(figures)
-        yield from summed.rename_columns({f"{name}_{how}": name for name, how in figures}).to_batches()
-
-
-def _wake(term: int, key: tuple[str], rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    first_unpaid, last_unpaid, last_other = state.getOption or (_NEVER, 0, 0)
-    for part in () if state.hasTimedOut else rows:
-        first_unpaid = min(first_unpaid, int(part["first_unpaid"].min()))
-        last_unpaid = max(last_unpaid, int(part["last_unpaid"].max()))
-        last_other = max(last_other, int(part["last_other"].max()))
-    if first_unpaid == _NEVER:
-        return
-    state.update((first_unpaid, last_unpaid, last_other))
-    # A spell that still lasts began after the last other status, and no later than the last unpaid fetch.
-    now = state.getCurrentWatermarkMs()
-    if last_unpaid >= last_other and now <= (last_unpaid + term) // 1000:
-        state.setTimeoutTimestamp(max((max(first_unpaid, last_other) + term) // 1000 - 1, now))
-    yield pd.DataFrame({"order_id": [key[0]], "first_unpaid": [first_unpaid]})
-
-
 def _revise(term: timedelta, woken: DataFrame, store: Store, scratch: Scratch) -> Iterator[Write | Progress]:
-    woken, fetched = scratch.stage(woken), read_table(store.spark, f"{store.root}/{FETCHES.name}", FETCHES)
-    before = store.progress(OVERDUE.name)
-    newest = fetched if before is None else fetched.where(f"captured_at >= timestamp_micros({before})")
+    woken = scratch.stage(woken.where("first_unpaid IS NOT NULL"))
+    fetched = read_table(store.spark, f"{store.root}/{FETCHES.name}", FETCHES)
+    newest, awaited = fetched, standing(store.read(AWAITED))
+    if (before := store.progress(OVERDUE.name)) is not None:
+        newest = fetched.where(f"captured_at >= timestamp_micros({before})")
+        awaited = awaited.where(f"due_at >= timestamp_micros({before})")
     if (now := newest.selectExpr("max(unix_micros(captured_at))").first()[0]) is None:
         return
     yield Progress(OVERDUE.name, now)
-    if now != before and (just_due := _just_due(fetched, now - micros(term))) is not None:
-        woken = woken.union(scratch.stage(just_due))
-    if (earliest := woken.selectExpr("min(first_unpaid)").first()[0]) is None:
+    is_overdue = f"nvl(ended_at, timestamp_micros({now})) > due_at"
+    timed_out = awaited.where(is_overdue).join(woken, "order_id", "left_anti")
+    if (earliest := woken.selectExpr("min(unix_micros(first_unpaid))").first()[0]) is None:
+        if not timed_out.isEmpty():
+            yield Write("add", OVERDUE, timed_out.selectExpr("*", "1L AS copies"))
         return
-    since = from_event_time(f"timestamp_micros({earliest})")
+    since = f"timestamp_micros({earliest})"
     spells = unpaid_spells(fetched.where(f"captured_at >= {since}").join(woken, "order_id", "left_semi"), term, scratch)
+    spells = scratch.stage(spells)
     reported = read_overdue(store).where(f"unpaid_since >= {since}").join(woken, "order_id", "left_semi")
-    yield Write("add", OVERDUE, revisions(reported, spells.where(f"nvl(ended_at, timestamp_micros({now})) > due_at")))
-
-
-def _just_due(fetched: DataFrame, deadline: int) -> DataFrame | None:
-    """Wake the orders that were unpaid in the millisecond before the deadline, which a timeout cannot tell from it."""
-    unpaid = fetched.where(f"status = '{UNPAID}'")
-    start, end = (f"timestamp_micros({instant})" for instant in (deadline - 1000, deadline))
-    close = unpaid.where(f"captured_at >= {start} AND captured_at < {end}")
-    if close.isEmpty():
-        return None
-    first_unpaid = f"min(unix_micros({to_event_time('captured_at')})) AS first_unpaid"
-    return aggregate(unpaid.join(close.select("order_id"), "order_id", "left_semi"), ["order_id"], first_unpaid)
+    yield Write("add", OVERDUE, revisions(reported, spells.where(is_overdue).unionByName(timed_out)))
+    lasting = spells.where(f"ended_at IS NULL AND NOT ({is_overdue})")
+    yield Write("add", AWAITED, revisions(awaited.join(woken, "order_id", "left_semi"), lasting))

@@ -142,3 +142,22 @@ def test_a_timeout_reports_a_silent_order_and_a_late_document_takes_the_report_b
     assert run(fetch(1, "A", "unpaid", 0), fetch(2, "B", "unpaid", 0), document(3, None, captured_at=due[0])) == []
     assert run(document(4, None, captured_at=at(72 * HOUR + 0.000001))) == [("A", *due, None), ("B", *due, None)]
     assert run(fetch(5, "A", "dispatched", 72), fetch(6, "B", "dispatched", 80)) == [("B", *due, "対応済")]
+
+
+def test_late_documents_move_or_end_an_awaited_spell_and_no_order_is_handed_to_python(deliver, store, capsys):
+    def run(*sent: tuple) -> list[tuple]:
+        documents = [
+            document(doc_id, body(order_id, orders=[{"status": status}]), captured_at=at(hours * HOUR))
+            for doc_id, order_id, status, hours in sent
+        ]
+        watching = payments.watch_payments(deliver(ORDER_DOCUMENTS, *documents), store.root, state_partitions=1)[-1]
+        watching.awaitTermination()
+        watching.explain()
+        plan = capsys.readouterr().out
+        assert "StateStoreSave" in plan and not [step for step in ("Pandas", "Arrow", "Python") if step in plan]
+        return sorted(rows(payments.read_overdue(reopened(store)), "order_id", "due_at"))
+
+    assert run(*((key, order_id, "unpaid", 10) for key, order_id in enumerate("ABCD"))) == []
+    moved = "A", at(72 * HOUR)
+    assert run((4, "A", "unpaid", 0), (5, "B", "dispatched", 20), (6, "E", "dispatched", 82)) == [moved]
+    assert run((7, "C", "unpaid", 90)) == [moved, ("C", at(82 * HOUR)), ("D", at(82 * HOUR))]
