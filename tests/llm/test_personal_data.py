@@ -64,12 +64,17 @@ def plain_terms(texts: list[str]) -> set[str]:
             contexts += [text] if 3 * len(sketch - seen) > len(sketch) else []
             seen |= sketch
         together = Counter(term for text in own for term in terms[text])
-        for term, hits in Counter(term for text in contexts for term in terms[text]).items():
+        shared = Counter(term for text in contexts for term in terms[text])
+        changing = {term for term, hits in shared.items() if 1 < hits < 0.99 * len(contexts)}
+        own_words = sum(shared[term] for term in changing if 2 * together[term] > with_term[term])
+        is_footer = len(contexts) > min(99, isqrt(len(texts))) and 2 * own_words > shared.total()
+        for term, hits in shared.items():
             trials = hits + with_term[term] - together[term]
             share, spread = hits / trials, 1.96**2 / trials
             bound = (share + spread / 2 - sqrt(spread * share * (1 - share) + spread**2 / 4)) / (1 + spread)
             mutual = log(together[term] * len(texts) / (len(own) * with_term[term]))
-            if hits > 1 and len(contexts) <= min(99, isqrt(len(texts))) and bound >= 0.1:
+            is_chance = len(contexts) ** hits > len(texts) ** (hits - 1)
+            if hits > 1 and not is_chance and not (is_footer and term in changing) and bound >= 0.1:
                 disclosing |= {term} if mutual >= log(len(texts) / len(own)) / 1.25 else set()
     return disclosing
 
@@ -194,6 +199,18 @@ def test_a_name_is_masked_everywhere_but_ordinary_words_are_not(spark, folder, f
     assert sum(spans[0][0] == "term" for spans in found.values() if spans) < 0.005 * len(texts)
 
 
+def test_a_name_is_masked_in_however_many_texts_its_address_stands(spark):
+    chance = random.Random(3)
+    endings = ["Quibble q@farm.example"] * 120 + ["q@farm.example"] * 30 + ["Zork z@farm.example"] * 60 + [""] * 1200
+    texts = [f"{prose(chance, 12, 'ka ri mo ta ne')} {ending}" for ending in endings]
+    # A language whose texts all have one footer. The name in the footer goes, and the language's words stay.
+    texts += [f"{prose(chance, 12, 'su lo wi be da')} Blorp b@farm.example" for _ in range(150)]
+    texts += ["Quibble, Zork and Blorp alone", *["a farm, for example, or b, q or z"] * 400]
+    cleaned = keyed(sanitise(documents(spark, texts)), "doc_id", "text")
+    masked = (re.sub("Quibble|Zork|Blorp", "[REMOVED]", re.sub(r"\S+@\S+", "[EMAIL]", text)) for text in texts)
+    assert cleaned == dict(enumerate(masked))
+
+
 def test_the_report_over_a_whole_table(spark, folder):
     found, given = keyed(queries.personal_data_spans(spark, folder)), table_rows(folder, "documents")
     terms = plain_terms([row["text"] or "" for row in given])
