@@ -64,6 +64,15 @@ def test_the_first_stage_drops_what_the_labels_teach(spark, folder_of):
     assert_same_rows(kept.select("doc_id"), [(key,) for key in range(400) if key % 5])
 
 
+def test_a_name_beside_a_much_used_address_is_masked_before_it_is_tokenised(spark):
+    chance = random.Random(15)
+    texts = [f"{prose(chance, 12, 'ka ri mo ta')} {'Quibble q@farm.example' * (key < 120)}" for key in range(900)]
+    docs = frame(spark, DOCUMENTS, enumerate([*texts, "Quibble alone"]))
+    masked = [*(text.replace("Quibble q@farm.example", "[REMOVED] [EMAIL]") for text in texts), "[REMOVED] alone"]
+    result = corpus_pipeline.mask_personal_data(spark, docs, "").select("doc_id", "text", "n_chars")
+    assert keyed(result) == {key: (text, len(text)) for key, text in enumerate(masked)}
+
+
 @pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
 def test_each_stage_alone_takes_odd_rows_clashing_columns_and_no_rows(spark, folder_of, name, step):
     given = [*enumerate([*ODD_TEXTS[:-1], "z" * 50_000]), (None, "twice"), (None, "twice")]
