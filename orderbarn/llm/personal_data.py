@@ -158,6 +158,13 @@ def _terms(text: str, policy: Policy) -> str:
     return bind("terms", f"array_distinct({terms})", f"terms || {concepts}")
 
 
+def _passages(policy: Policy) -> str:
+    """The non-empty runs of terms before, between and after the entities of a row's ``body``."""
+    parted = replace_spans("replace(body, chr(0), ' ')", "entities", "chr(0)")
+    parts = f"split(lower({bind('entities', _entities(policy), parted)}), chr(0))"
+    return f"filter(transform({parts}, part -> regexp_extract_all(part, {literal(_TERM)}, 0)), run -> size(run) > 0)"
+
+
 def _disclosing_terms(docs: DataFrame, policy: Policy, scratch: Scratch) -> Disclosures:
     """The terms and concepts that disclose some entity, by counts over all documents."""
     texts = docs.selectExpr("xxhash64(text) AS text_hash", f"{TEXT} AS body")
@@ -169,7 +176,11 @@ def _disclosing_terms(docs: DataFrame, policy: Policy, scratch: Scratch) -> Disc
     holders = aggregate(reduced, ["text_hash"], "count(*) AS copies", "any_value(found) AS found")
     holders = scratch.stage(holders.select("text_hash", "copies", "found.*"))
     all_terms = texts.selectExpr("text_hash", f"explode({_terms('body', policy)}) AS term")
-    return disclosing_terms(holders, all_terms, docs.count(), policy.alpha, policy.evidence, scratch)
+
+    def passages_of(wanted: DataFrame) -> DataFrame:
+        return compute_once(sieve(texts, wanted, "text_hash"), passages=_passages(policy))
+
+    return disclosing_terms(holders, all_terms, passages_of, docs.count(), policy.alpha, policy.evidence, scratch)
 
 
 def _term_hits(docs: DataFrame, disclosing: Disclosures, policy: Policy) -> DataFrame:

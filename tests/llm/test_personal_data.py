@@ -4,7 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
-from math import isqrt, log, sqrt
+from math import ceil, isqrt, log, sqrt
+from statistics import median
 
 import pytest
 import regex
@@ -44,6 +45,32 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def plain_passages(text: str) -> list[list[str]]:
+    parts, reached = [], 0
+    for start, end in [*sorted(span[1:] for span in plain_spans(text)), (len(text), len(text))]:
+        parts.append(regex.findall(TERM, text[reached:start].lower()))
+        reached = max(reached, end)
+    return list(filter(None, parts))
+
+
+def plain_place_odds(texts: list[str]) -> dict[str, float]:
+    """The log odds that each term keeps to one edge of its passages."""
+    at_start, at_end = Counter(), Counter()
+    for passages in map(plain_passages, texts):
+        anywhere = 1 / max(sum(map(len, passages)), 1)
+        for passage in passages:
+            for odds, words in (at_start, passage), (at_end, passage[::-1]):
+                for distance, term in enumerate(words, 1):
+                    at_edge = 1 / (len(passages) * distance * (distance + 1))
+                    odds[term] += log((anywhere + at_edge) / 2 / anywhere)
+    return {term: max(at_start[term], at_end[term]) for term in at_start}
+
+
+def least_share(hits: int, trials: int, z: float) -> float:
+    share, spread = hits / trials, z**2 / trials
+    return (share + spread / 2 - sqrt(spread * share * (1 - share) + spread**2 / 4)) / (1 + spread)
+
+
 def plain_terms(texts: list[str]) -> set[str]:
     """The disclosing terms under the default policy, counted one entity at a time."""
     terms = {text: set(regex.findall(TERM, text.lower())) for text in texts}
@@ -66,15 +93,19 @@ def plain_terms(texts: list[str]) -> set[str]:
         together = Counter(term for text in own for term in terms[text])
         shared = Counter(term for text in contexts for term in terms[text])
         changing = {term for term, hits in shared.items() if 1 < hits < 0.99 * len(contexts)}
-        own_words = sum(shared[term] for term in changing if 2 * together[term] > with_term[term])
-        is_footer = len(contexts) > min(99, isqrt(len(texts))) and 2 * own_words > shared.total()
+        own_words = Counter({term: shared[term] for term in changing if 2 * together[term] > with_term[term]})
+        is_footer = len(contexts) > min(99, isqrt(len(texts))) and 2 * own_words.total() > shared.total()
+        coverage = median([ceil(100 * together[term] / with_term[term]) for term in own_words.elements()] or [0]) / 100
+        place_odds = plain_place_odds(contexts)
         for term, hits in shared.items():
             trials = hits + with_term[term] - together[term]
-            share, spread = hits / trials, 1.96**2 / trials
-            bound = (share + spread / 2 - sqrt(spread * share * (1 - share) + spread**2 / 4)) / (1 + spread)
             mutual = log(together[term] * len(texts) / (len(own) * with_term[term]))
             is_chance = len(contexts) ** hits > len(texts) ** (hits - 1)
-            if hits > 1 and not is_chance and not (is_footer and term in changing) and bound >= 0.1:
+            if is_footer and term in changing:
+                is_chance |= least_share(hits, trials, sqrt(2 * log(len(texts)))) <= coverage
+                is_chance |= together[term] / with_term[term] < coverage ** (1 - 1 / 1.25)
+            is_placed = place_odds.get(term, 0) >= log(2 * len(texts))
+            if hits > 1 and (is_placed or not is_chance) and least_share(hits, trials, 1.96) >= 0.1:
                 disclosing |= {term} if mutual >= log(len(texts) / len(own)) / 1.25 else set()
     return disclosing
 
@@ -211,6 +242,28 @@ def test_a_name_is_masked_in_however_many_texts_its_address_stands(spark):
     assert cleaned == dict(enumerate(masked))
 
 
+def test_names_in_a_few_texts_of_a_footer_are_told_from_its_language_by_where_they_stand(spark):
+    chance = random.Random(4)
+    forms = ["{} Zork Quibble b@farm.example"] * 70 + ["{} b@farm.example, Blorp"] * 8 + ["Snarf {} b@farm.example"] * 8
+    texts = [form.format(prose(chance, 40, "su lo wi be da")) for form in forms + ["{} b@farm.example"] * 64]
+    # Copies add no evidence, so the ordinary words around this one's ends stay.
+    texts += [texts[-1]] * 60 + [prose(chance, 12, "ka ri mo ta ne") for _ in range(900)]
+    texts += ["Quibble, Zork, Snarf and Blorp alone", *["a farm, for example, or b"] * 400]
+    cleaned = keyed(sanitise(documents(spark, texts)), "doc_id", "text")
+    masked = (re.sub("Quibble|Zork|Blorp|Snarf", "[REMOVED]", text) for text in texts)
+    assert cleaned == {key: text.replace("b@farm.example", "[EMAIL]") for key, text in enumerate(masked)}
+
+
+def test_a_name_anywhere_in_the_text_is_masked_if_it_keeps_closer_to_a_footer_than_its_language(spark):
+    chance = random.Random(5)
+    forms = ["{} Quibble {} b@farm.example"] * 80 + ["{} {} b@farm.example"] * 130 + ["{} {}"] * 90
+    texts = [form.format(*(prose(chance, chance.randint(10, 30), "su lo wi be da") for _ in "ab")) for form in forms]
+    texts += ["Quibble alone", *["a farm, for example, or b"] * 2000]
+    cleaned = keyed(sanitise(documents(spark, texts)), "doc_id", "text")
+    masked = (text.replace("Quibble", "[REMOVED]").replace("b@farm.example", "[EMAIL]") for text in texts)
+    assert cleaned == dict(enumerate(masked))
+
+
 def test_the_report_over_a_whole_table(spark, folder):
     found, given = keyed(queries.personal_data_spans(spark, folder)), table_rows(folder, "documents")
     terms = plain_terms([row["text"] or "" for row in given])

@@ -73,6 +73,16 @@ def test_a_name_beside_a_much_used_address_is_masked_before_it_is_tokenised(spar
     assert keyed(result) == {key: (text, len(text)) for key, text in enumerate(masked)}
 
 
+def test_people_who_share_the_address_of_a_whole_language_are_masked_before_they_are_tokenised(spark):
+    chance = random.Random(16)
+    signed = [(prose(chance, 20, "su lo wi be da"), name) for name in ["Quibble"] * 110 + ["Zork"] * 10]
+    others = [prose(chance, 12, "ka ri mo ta") for _ in range(780)]
+    texts = [*(f"{text} {name} q@farm.example" for text, name in signed), *others, "Zork alone"]
+    masked = [*(f"{text} [REMOVED] [EMAIL]" for text, _ in signed), *others, "[REMOVED] alone"]
+    result = corpus_pipeline.mask_personal_data(spark, frame(spark, DOCUMENTS, enumerate(texts)), "")
+    assert keyed(result, "doc_id", "text") == dict(enumerate(masked))
+
+
 @pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
 def test_each_stage_alone_takes_odd_rows_clashing_columns_and_no_rows(spark, folder_of, name, step):
     given = [*enumerate([*ODD_TEXTS[:-1], "z" * 50_000]), (None, "twice"), (None, "twice")]
